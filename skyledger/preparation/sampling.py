@@ -1,0 +1,85 @@
+"""Samples for cheap exploration.
+
+Random numbers are drawn straight after the scan, before any shuffle, so a task that is run again
+draws the same rows.
+"""
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.schema import AIRLINE, PASSENGERS, STAGE_ID
+from skyledger.workspace import broadcast_if_small
+
+# The default sample: 2 % of the rows, drawn with seed 42.
+FRACTION = 0.02
+SEED = 42
+
+# The chance that a stratum's shortlist comes out too short is below exp(-_SHORTLIST_MARGIN).
+_SHORTLIST_MARGIN = 50
+
+
+def check_fraction(fraction: float) -> None:
+    """Reject a sampling fraction outside 0 to 1."""
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"The sampling fraction must lie between 0 and 1, not {fraction}.")
+
+
+def random_sample(rows: DataFrame, fraction: float = FRACTION, seed: int = SEED) -> DataFrame:
+    """Draw each row independently. The same files, settings and seed give the same rows.
+
+    At fraction 1 the rows are returned as they are, since a sample would stop filters from reaching
+    the scan.
+    """
+    check_fraction(fraction)
+    return rows if fraction == 1 else rows.sample(fraction=float(fraction), seed=seed)
+
+
+def keyed_sample(rows: DataFrame, fraction: float = FRACTION, seed: int = SEED, key: str = STAGE_ID) -> DataFrame:
+    """Draw rows by the MD5 digest of seed and key, whatever the cluster, file layout or delivery.
+
+    All rows of a key are drawn together, null keys never are, and a larger fraction contains a smaller.
+    """
+    check_fraction(fraction)
+    digest = F.md5(F.concat(F.lit(f"{seed}|"), F.col(key).cast("string")))
+    ticket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return rows.where(ticket < math.floor(fraction * 2**32))
+
+
+def stratified_sample(rows: DataFrame, size: int = 100, seed: int = SEED, stratum: str = AIRLINE) -> DataFrame:
+    """Draw ``size`` rows, or all if there are fewer, uniformly from each stratum.
+
+    ``stratum_rows`` is the stratum's size and ``weight`` the number of rows each drawn one stands for.
+
+    Every row gets a random ticket and the lowest tickets win. Tickets too high to win are discarded
+    before the shuffle (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013), so a
+    stratum of any size sends only a few hundred rows to its task.
+    """
+    shortlist = size + _SHORTLIST_MARGIN + math.sqrt(_SHORTLIST_MARGIN**2 + 2 * _SHORTLIST_MARGIN * size)
+    sizes = broadcast_if_small(rows.groupBy(F.col(stratum).alias("sized")).agg(F.count("*").alias("stratum_rows")))
+    stratum_rows = F.col("stratum_rows")
+    return (
+        rows.withColumn("ticket", F.rand(seed))
+        .join(sizes, F.col(stratum).eqNullSafe(F.col("sized")))
+        .where(F.col("ticket") * stratum_rows < shortlist)
+        .withColumn("place", F.row_number().over(Window.partitionBy(stratum).orderBy("ticket")))
+        .where(F.col("place") <= size)
+        .select(*rows.columns, stratum_rows, (stratum_rows / F.least(stratum_rows, F.lit(size))).alias("weight"))
+    )
+
+
+def estimate_passengers(sample: DataFrame, fraction: float = FRACTION, key: str = AIRLINE) -> DataFrame:
+    """Scale a clean :func:`random_sample` up to each group's total, with its standard error.
+
+    This is the Horvitz-Thompson estimator for rows drawn independently with probability ``fraction``.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError(f"A total cannot be estimated from a fraction of {fraction}.")
+    scale = 1 / fraction
+    passengers = F.col(PASSENGERS)
+    return sample.groupBy(key).agg(
+        F.count("*").alias("sampled_rows"),
+        F.round(F.sum(passengers) * scale).cast("bigint").alias("estimated_passengers"),
+        F.sqrt(F.sum(passengers.cast("double") * passengers) * (scale * (scale - 1))).alias("standard_error"),
+    )
