@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.analyses import bundles, geography, markets, operations, routes, sketches, traffic, trends
 from skyledger.preparation.cleaning import load_clean, load_commercial
 from skyledger.sources import tables
+from skyledger.sources.store import write_store
 from skyledger.workspace import new_folder
 
 
@@ -220,7 +221,5 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_by_year(spark: SparkSession, data_dir: str, sketch_dir: str | None = None) -> DataFrame:
     """Approximate numbers of routes, aircraft and stages, from yearly sketches stored in ``sketch_dir``."""
-    sketch_dir = sketch_dir or new_folder(spark, "sketches")
     yearly = sketches.yearly_sketches(load_commercial(spark, data_dir))
-    yearly.write.parquet(sketch_dir)
-    return sketches.distinct_counts(spark.read.schema(yearly.schema).parquet(sketch_dir))
+    return sketches.distinct_counts(write_store(yearly, sketch_dir or new_folder(spark, "sketches"), max_files=None))

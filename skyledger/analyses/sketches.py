@@ -71,14 +71,14 @@ def frequent_routes(stages: DataFrame, share: float = 0.005, tolerance: float =
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(route, {counters})").alias("sketch"), F.count("*").alias("flights"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row without input, where merging no sketches would be an error.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("flights").alias("flights")
     )
     origin_length = F.substring_index("item", ":", 1).cast("int")
     ends = F.substr("item", F.instr("item", ":") + 1)
     return (
-        merged.where(F.col("flights") > 0)
-        .select("flights", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_possible})")))
+        merged.select("flights", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_possible})")))
         .where(F.col("count") >= threshold * F.col("flights"))
         .select(
             F.left(ends, origin_length).alias(ORIGIN),

@@ -23,4 +23,4 @@ SELECT
 FROM yearly AS now
 LEFT JOIN yearly AS earlier
     ON earlier.sg_empresa_icao IS NOT DISTINCT FROM now.sg_empresa_icao
-    AND earlier.nr_ano_referencia = now.nr_ano_referencia - 1
+    AND earlier.nr_ano_referencia = CAST(now.nr_ano_referencia AS BIGINT) - 1

@@ -21,7 +21,7 @@ SELECT
     earlier.posicao AS previous_posicao
 FROM ranked AS now
 LEFT JOIN ranked AS earlier
-    ON earlier.nr_ano_referencia = now.nr_ano_referencia - 1
+    ON earlier.nr_ano_referencia = CAST(now.nr_ano_referencia AS BIGINT) - 1
     AND earlier.sg_icao_origem = now.sg_icao_origem
     AND earlier.sg_icao_destino = now.sg_icao_destino
 WHERE now.posicao <= 10

@@ -1,0 +1,76 @@
+"""Breadth-first searches that tasks run on a broadcast network, each from its own starting airports."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Tasks receive this module's code with their work, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+WORD_BITS = 64
+
+
+class Adjacency:
+    """Directed links in compressed form, over airports numbered in the order of their codes."""
+
+    def __init__(self, sources: pa.ChunkedArray, targets: pa.ChunkedArray):
+        self.codes = pc.unique(pa.chunked_array(sources.chunks + targets.chunks, sources.type)).sort()
+        starts, ends = self.numbers(sources), self.numbers(targets)
+        self.neighbours = ends[np.argsort(starts, kind="stable")]
+        self.degrees = np.bincount(starts, minlength=len(self.codes))
+        self.first_link = np.cumsum(self.degrees) - self.degrees
+
+    def numbers(self, codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The numbers of some airports."""
+        return pc.index_in(codes, self.codes).to_numpy()
+
+    def links_from(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two ends of every link that leaves ``nodes``."""
+        degrees = self.degrees[nodes]
+        jumps = self.first_link[nodes] - (np.cumsum(degrees) - degrees)
+        return np.repeat(nodes, degrees), self.neighbours[np.repeat(jumps, degrees) + np.arange(degrees.sum())]
+
+
+def newly_reached(backwards: Adjacency, goals: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For distance 1, 2 and so on: the airports that far from any of up to 64 ``goals``, and from how many.
+
+    Each goal is one bit of a word, so all are searched for at once along the reversed links.
+    """
+    seen = np.zeros(len(backwards.codes), np.uint64)
+    seen[goals] = np.uint64(1) << np.arange(len(goals), dtype=np.uint64)
+    fresh, frontier = seen.copy(), goals
+    while True:
+        starts, ends = backwards.links_from(frontier)
+        arriving = np.zeros_like(seen)
+        np.bitwise_or.at(arriving, ends, fresh[starts])
+        fresh = arriving & ~seen
+        frontier = np.flatnonzero(fresh)
+        if not frontier.size:
+            return
+        seen |= fresh
+        yield frontier, np.bitwise_count(fresh[frontier]).astype(np.int64)
+
+
+def dependencies(network: Adjacency, start: int) -> np.ndarray:
+    """For each airport, the summed fractions of the shortest paths from ``start`` that pass through it.
+
+    Paths are counted outwards level by level and credited on the way back (Brandes, 2001).
+    """
+    paths = np.zeros(len(network.codes))
+    paths[start] = 1
+    levels, frontier = [], np.array([start])
+    while frontier.size:
+        starts, ends = network.links_from(frontier)
+        onward = paths[ends] == 0
+        starts, ends = starts[onward], ends[onward]
+        np.add.at(paths, ends, paths[starts])
+        levels.append((starts, ends))
+        frontier = np.unique(ends)
+    credit = np.zeros_like(paths)
+    for starts, ends in reversed(levels[1:]):
+        np.add.at(credit, starts, paths[starts] / paths[ends] * (1 + credit[ends]))
+    return credit

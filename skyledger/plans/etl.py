@@ -1,6 +1,6 @@
 """From a folder of CSV files to the stored clean table and the analyses of it.
 
-The files are read once. Row counts are taken while the store is written, and every analysis reads the
+The files are read once. Their rows are counted on the way to the store, and every analysis reads the
 store, which is columnar and far smaller.
 """
 
@@ -76,7 +76,7 @@ def build_store(
     if files.is_within(spark, source, store):
         raise StoreError(f"Refusing to replace {store}: it holds the source {source}.")
     sampled = read_csv(spark, source, fraction=fraction, seed=seed, infer_types=settings.infer_types, dialect=settings.dialect)
-    counted, counts = observe(sampled, sampled=F.count("*"), kept=F.count_if(cleaning.is_commercial(settings.codes)))
+    counted, counts = observe(sampled, rows=F.count("*"))
     stages = write_store(
         cleaning.clean(counted, settings.codes),
         store,
@@ -84,7 +84,9 @@ def build_store(
         partition_by=settings.partition_by,
         built_from=_recipe(spark, source, fraction, seed, settings),
     )
-    build = Build(stages, len(sampled.columns), counts.get["sampled"], counts.get["kept"])
+    rows_kept = stages.count()
+    # When no row reaches the write, Spark may drop the part of the plan that did the counting.
+    build = Build(stages, len(sampled.columns), counts.get["rows"] if rows_kept else sampled.count(), rows_kept)
     log.info("%d columns; %d rows after sampling, %d after filtering", build.columns, build.rows_sampled, build.rows_kept)
     return build
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schema import OPERATION, REVISED_AT, REVISION_ID, STAGE_ID
+from skyledger.sources.store import write_store
 from skyledger.sources.versioned import VersionedTable
 from skyledger.workspace import broadcast_if_fits, checkpoint_measured, size_in_bytes
 
@@ -55,12 +56,12 @@ class RevisableStages:
         self.table.commit(stages.withColumns({name: F.lit(None).cast(data_type) for name, data_type in types}))
 
     def merge(self, feed: DataFrame, rejected_dir: str) -> None:
-        """Apply the valid revisions of ``feed``, and write the others to the new folder ``rejected_dir``.
+        """Apply the valid revisions of ``feed``, and store the others in ``rejected_dir``.
 
         A delete removes every row of its stage. An insert or update leaves exactly one, with the
         revision's values and null in the columns that the feed does not carry.
         """
-        feed.where(~is_valid()).write.parquet(str(rejected_dir))
+        write_store(feed.where(~is_valid()), rejected_dir, max_files=None)
         incoming = winners(feed.where(is_valid()))
         incoming, measured = checkpoint_measured(
             incoming, slices=F.collect_set(self.table.slice_by), size=size_in_bytes(incoming.select(STAGE_ID))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.preparation import cleaning, filings, sampling
 from skyledger.schema import CORE_COLUMNS, FILED_AT
 from skyledger.sources import tables
+from skyledger.sources.store import write_store
 from skyledger.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -42,9 +43,7 @@ def stage_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_filing_per_stage(spark: SparkSession, data_dir: str, unnumbered_dir: str | None = None) -> DataFrame:
     """The latest filing of each stage. Rows without a stage number are written to ``unnumbered_dir``."""
     stages = tables.stages(spark, data_dir)
-    unnumbered_dir = unnumbered_dir or new_folder(spark, "unnumbered")
-    filings.unnumbered_filings(stages).write.parquet(unnumbered_dir)
-    log.info("Rows without a stage number set aside in %s", unnumbered_dir)
+    write_store(filings.unnumbered_filings(stages), unnumbered_dir or new_folder(spark, "unnumbered"), max_files=None)
     return filings.latest_filings(stages.select(*CORE_COLUMNS, FILED_AT))
 
 

@@ -7,13 +7,12 @@ read lazily long after it was made, so nothing is removed here: give the folder
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from skyledger.sources import files
-
 FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 128 << 20
 _FIELD_BYTES = 16
@@ -27,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(FOLDER_SETTING, None)
     current = context.getCheckpointDir()
-    if current and (not configured or files.is_within(spark, current, configured)):
+    if current and (not configured or urlparse(configured).path.rstrip("/") + "/" in current):
         return current
     if not configured and not context.master.startswith("local"):
         raise RuntimeError(f"Set {FOLDER_SETTING} to a folder that every executor can reach.")
