@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analyses import traffic
@@ -88,8 +88,8 @@ def stack_exploration(results: Mapping[str, DataFrame]) -> DataFrame:
     for name, keys in _EXPLORATION_KEYS.items():
         result = results[name]
         figures = [column for column in (TOTAL_PASSENGERS, TOTAL_FLIGHTS, MARKET_SHARE) if column in result.columns]
-        time = F.col(keys[0]) if keys[0] in (YEAR, MONTH) else F.lit(0)
-        parts.append(result.select(F.lit(name).alias("analysis"), time.alias("time"), *_text_keys(keys), *figures))
+        time = keys[0] if keys[0] in (YEAR, MONTH) else "0"
+        parts.append(result.selectExpr(f"'{name}' AS analysis", f"{time} AS time", *_text_keys(keys), *figures))
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     order = [F.asc_nulls_first("time"), *largest_first(TOTAL_PASSENGERS, ["key_1", "key_2"])]
     return with_positions(stacked, order, within=["analysis"]).select(
@@ -100,12 +100,12 @@ def stack_exploration(results: Mapping[str, DataFrame]) -> DataFrame:
 def stack_report(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The main figure of every row of :func:`report`, as one long table for export."""
     parts = [
-        reports[name].select(F.lit(name).alias("report"), *_text_keys(keys), F.col(figure).cast("double").alias("valor"))
+        reports[name].selectExpr(f"'{name}' AS report", *_text_keys(keys), f"CAST({figure} AS double) AS valor")
         for name, (keys, figure) in _REPORT_KEYS_AND_FIGURE.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _text_keys(keys: Sequence[str]) -> list[Column]:
-    padded = [*keys, "NULL", "NULL"]
-    return [F.expr(f"CAST({padded[index]} AS STRING) AS key_{index + 1}") for index in range(2)]
+def _text_keys(keys: Sequence[str]) -> list[str]:
+    first, second, *_ = *keys, "NULL", "NULL"
+    return [f"CAST({first} AS string) AS key_1", f"CAST({second} AS string) AS key_2"]

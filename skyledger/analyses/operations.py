@@ -1,9 +1,11 @@
 """How aircraft and timetables are used."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.calendar import DAY_MICROS, MINUTE_MICROS, clock_micros
+from skyledger.functions.calendar import DAY_MICROS, MINUTE_MICROS, clock_micros, seconds_in
 from skyledger.functions.ratios import percent
 from skyledger.operators.ordered import describe, with_next
 from skyledger.schema import (
@@ -51,19 +53,19 @@ def turnarounds(stages: DataFrame, max_minutes: int = 360) -> DataFrame:
     """
     order = [DEPARTED_AT, ARRIVED_AT, *ROUTE]
     legs = _timed(stages, AIRCRAFT).select(AIRCRAFT, *order).distinct()
-    linked = with_next(legs, AIRCRAFT, order, period=F.trunc(F.to_date(DEPARTED_AT), "week"))
-    stops = linked.where(F.col(f"next.{ORIGIN}") == F.col(DESTINATION)).select(
-        F.col(DESTINATION).alias(AIRPORT),
-        F.year(ARRIVED_AT).alias("landing_year"),
-        (clock_micros(f"next.{DEPARTED_AT}") - clock_micros(ARRIVED_AT)).alias("ground"),
+    linked = with_next(legs, AIRCRAFT, order, F.trunc(F.to_date(DEPARTED_AT), "week"), [ORIGIN, DEPARTED_AT])
+    ground = F.col(f"next.{DEPARTED_AT}") - F.col(ARRIVED_AT)
+    stops = (
+        linked.where(F.col(f"next.{ORIGIN}") == F.col(DESTINATION))
+        .where(ground.between(timedelta(0), timedelta(minutes=max_minutes)))
+        .withColumns({AIRPORT: F.col(DESTINATION), "landing_year": F.year(ARRIVED_AT), "seconds": seconds_in(ground)})
     )
-    short_stops = stops.where(F.col("ground").between(0, max_minutes * MINUTE_MICROS))
-    return describe(short_stops, [AIRPORT, "landing_year"], "ground").select(
+    return describe(stops, [AIRPORT, "landing_year"], "seconds").select(
         AIRPORT,
         "landing_year",
         F.col("count").alias("turnarounds"),
-        (F.col("mean") / MINUTE_MICROS).alias("mean_minutes"),
-        (F.col("median") / MINUTE_MICROS).alias("median_minutes"),
+        (F.col("mean") / 60).alias("mean_minutes"),
+        (F.col("median") / 60).alias("median_minutes"),
     )
 
 
@@ -128,7 +130,7 @@ def _timeline(stages: DataFrame, shortest: int, longest: int) -> DataFrame:
         F.when(from_day_before["day"] != departure["day"], from_day_before),
     )
     return (
-        stages.select(AIRLINE, *ROUTE, clock_micros(DEPARTED_AT).alias("left"), clock_micros(ARRIVED_AT).alias("landed"))
+        stages.withColumns({"left": clock_micros(DEPARTED_AT), "landed": clock_micros(ARRIVED_AT)})
         .select(AIRLINE, F.inline(events))
         .where(F.isnotnull("time"))
         .groupBy(AIRLINE, AIRPORT, "day", "other_end", "time")

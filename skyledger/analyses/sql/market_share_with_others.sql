@@ -20,6 +20,7 @@ slices AS (
 )
 SELECT
     *,
-    round(CAST(total_passag_pagos AS DOUBLE) * 1000 / nullif(sum(total_passag_pagos) OVER (), 0)) / 10 AS market_share_pct
+    round(CAST(total_passag_pagos AS DOUBLE) * 1000 / nullif(sum(total_passag_pagos) OVER (), 0)) / 10
+        AS market_share_pct
 FROM slices
 ORDER BY posicao

@@ -5,7 +5,9 @@ WITH clean AS (
     WHERE cd_di IN ('0', '2')
 ),
 yearly AS (
-    SELECT nr_ano_referencia, sg_icao_origem, sg_icao_destino, CAST(sum(nr_passag_pagos) AS BIGINT) AS total_passag_pagos
+    SELECT
+        nr_ano_referencia, sg_icao_origem, sg_icao_destino,
+        CAST(sum(nr_passag_pagos) AS BIGINT) AS total_passag_pagos
     FROM clean
     WHERE nr_ano_referencia IS NOT NULL AND sg_icao_origem IS NOT NULL AND sg_icao_destino IS NOT NULL
     GROUP BY ALL

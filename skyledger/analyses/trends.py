@@ -36,7 +36,7 @@ def recovery_by_airport(stages: DataFrame, base_year: int = LAST_NORMAL_YEAR, la
     years = range(base_year, last_year + 1)
     period = at_both_ends(stages.where(F.col(YEAR).between(base_year, last_year))).where(F.isnotnull(AIRPORT))
     yearly = period.groupBy(AIRPORT).agg(
-        *(F.sum(F.when(F.col(YEAR) == year, F.col(PASSENGERS)).otherwise(0)).alias(f"passengers_{year}") for year in years)
+        *(F.expr(f"sum(IF({YEAR} = {year}, {PASSENGERS}, 0)) AS passengers_{year}") for year in years)
     )
     before, during = (F.col(f"passengers_{year}") for year in years[:2])
     recovered = (F.when(F.col(f"passengers_{year}") >= before, year) for year in years[2:])

@@ -47,11 +47,16 @@ def month_span(start: Column, end: Column) -> list[Column]:
     ]
 
 
+def seconds_in(duration: Column) -> Column:
+    """The exact length of the difference of two timestamps."""
+    return duration.cast("decimal(18, 6)")
+
+
 def clock_micros(time: str) -> Column:
     """Microseconds from 1970 to a zoneless timestamp column.
 
     Spark's own epoch functions pass through the session's time zone, whose daylight-saving changes
     would stretch or shorten the time between two filings.
     """
-    seconds = (F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18, 6)")
+    seconds = seconds_in(F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     return (seconds * 1_000_000).cast("bigint")

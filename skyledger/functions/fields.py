@@ -46,17 +46,21 @@ def fitting_types(text: str) -> str:
     def mask(*data_types: str) -> int:
         return sum(1 << INFERRED_TYPES.index(data_type) for data_type in data_types)
 
+    any_number = mask("int", "bigint", "double")
+    # Words and single digits, which most fields are, are told by comparisons instead of patterns.
     return f"""CASE
-        WHEN ascii({text}) > ascii('9') THEN IF(octet_length({text}) <= 5 AND lower({text}) IN ('true', 'false'), {mask("boolean")}, 0)
+        WHEN {text} >= ':' THEN
+            IF(octet_length({text}) <= 5 AND lower({text}) IN ('true', 'false'), {mask("boolean")}, 0)
+        WHEN {text} >= '0' AND octet_length({text}) = 1 THEN {any_number}
         WHEN {matches(text, _INTEGER)} THEN CASE
-            WHEN octet_length({text}) < 10 THEN {mask("int", "bigint", "double")}
-            WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {mask("int", "bigint", "double")}
+            WHEN octet_length({text}) < 10 THEN {any_number}
+            WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {any_number}
             WHEN try_cast({text} AS bigint) IS NOT NULL THEN {mask("bigint", "double")}
             ELSE {mask("double")} END
         WHEN {matches(text, _SPELLING["double"])} THEN {mask("double")}
-        WHEN {typed(text, "date")} IS NOT NULL THEN {mask("date", "timestamp_ntz")}
-        WHEN {typed(text, "timestamp_ntz")} IS NOT NULL THEN {mask("timestamp_ntz")}
-        ELSE 0 END"""
+        WHEN {typed(text, "timestamp_ntz")} IS NULL THEN 0
+        WHEN octet_length({text}) = 10 THEN {mask("date", "timestamp_ntz")}
+        ELSE {mask("timestamp_ntz")} END"""
 
 
 def narrowest_type(mask: str) -> str:

@@ -16,3 +16,8 @@ def percent(part: Column, whole: Column, decimals: int | None = None) -> Column:
 def percent_of_positive(part: Column, whole: Column) -> Column:
     """:func:`percent`, null unless ``whole`` is above 0. Negative filings can sink a total below it."""
     return F.when(whole > 0, percent(part, whole))
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` held within two bounds. Unlike with ``least`` and ``greatest``, null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -34,7 +34,7 @@ def closure_risk(stages: DataFrame, year: int = LAST_YEAR - 1) -> ClosureRisk:
     A logistic regression learns from all earlier years how closures follow from a route's frequency,
     regularity and history and from the state of its airline. Nothing after ``year`` affects the risk.
     """
-    services = checkpoint(_yearly_services(stages, year))
+    services = checkpoint(_yearly_services(stages, year)).rows
     features = _features()
     model = linear.fit(services.where(F.col(YEAR) < year), features, F.col(CLOSED), "binomial")
     # Without both outcomes to learn from, fewer flights simply mean more risk.
@@ -48,41 +48,44 @@ def closure_risk(stages: DataFrame, year: int = LAST_YEAR - 1) -> ClosureRisk:
 
 def areas_under_curve(rows: DataFrame, outcome: str, scores: Sequence[Column]) -> list[float | None]:
     """For each score, the chance that a true ``outcome`` outscores a false one, with ties counting half."""
+    all_scores = F.array(*(score.cast("double") for score in scores))
     levels = (
-        rows.select(outcome, F.posexplode(F.array(*(score.cast("double") for score in scores))).alias("which", "score"))
+        rows.select(outcome, F.posexplode(all_scores).alias("which", "score"))
         .groupBy("which", "score")
         .agg(F.count_if(outcome).alias("true_rows"), F.count_if(~F.col(outcome)).alias("false_rows"))
     )
     ranked = with_positions(levels, [F.col("score")], within=["which"], running_sums={"false_so_far": "false_rows"})
-    area = "try_divide(sum(true_rows * (false_so_far - false_rows / 2)) / sum(false_rows + 0D), sum(true_rows))"
-    areas = dict(ranked.groupBy("which").agg(F.expr(f"IF(sum(false_rows) > 0, {area}, NULL)")).collect())
+    pairs_won, pairs = "sum(true_rows * (false_so_far - false_rows / 2))", "double(sum(true_rows)) * sum(false_rows)"
+    areas = dict(ranked.groupBy("which").agg(F.expr(f"try_divide({pairs_won}, {pairs})")).collect())
     return [areas.get(which) for which in range(len(scores))]
 
 
 def _yearly_services(stages: DataFrame, last_year: int) -> DataFrame:
     """Per airline, route and year: how it was flown, how the airline fared, and whether it closed after."""
+    months_flown = F.expr(f"bit_count(bit_or(shiftleft(1, {MONTH})))")
     yearly = checkpoint(
         stages.where(in_calendar(FIRST_YEAR, last_year + 1))
         .dropna(subset=list(_SERVICE))
         .groupBy(*_SERVICE, YEAR)
-        .agg(F.count("*").alias("flights"), F.max(MONTH).alias("last_month"), F.expr(f"bit_count(bit_or(shiftleft(1, {MONTH}))) AS months"))
+        .agg(F.count("*").alias("flights"), F.max(MONTH).alias("last_month"), months_flown.alias("months"))
     )
 
     def flights_before(keys: Sequence[str], flights: str, years: int) -> Column:
-        return F.coalesce(F.sum(flights).over(Window.partitionBy(*keys).orderBy(YEAR).rangeBetween(-years, -1)), F.lit(0))
+        earlier = Window.partitionBy(*keys).orderBy(YEAR).rangeBetween(-years, -1)
+        return F.coalesce(F.sum(flights).over(earlier), F.lit(0))
 
-    airlines = (
-        yearly.groupBy(AIRLINE, YEAR)
+    airlines = checkpoint(
+        yearly.rows.groupBy(AIRLINE, YEAR)
         .agg(F.sum("flights").alias("airline_flights"), F.max("last_month").alias("airline_last_month"))
         .withColumn("airline_flights_before", flights_before([AIRLINE], "airline_flights", 1))
     )
     next_year_flown = F.lead(YEAR).over(Window.partitionBy(*_SERVICE).orderBy(YEAR))
-    return yearly.select(
+    return yearly.rows.select(
         "*",
         flights_before(_SERVICE, "flights", 1).alias("flights_before"),
         flights_before(_SERVICE, "flights", _HISTORY_YEARS).alias("flights_lately"),
         (~next_year_flown.eqNullSafe(F.col(YEAR) + 1)).alias(CLOSED),
-    ).join(airlines, [AIRLINE, YEAR])
+    ).join(airlines.as_lookup(), [AIRLINE, YEAR])
 
 
 def _features() -> dict[str, Column]:

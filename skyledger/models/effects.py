@@ -5,51 +5,54 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.workspace import broadcast_if_small, checkpoint_measured
+from skyledger.workspace import checkpoint
+
+_KEY = "group_key"
 
 
 class GroupEffects:
     """Predicts each target as its overall mean plus one effect for each grouping that a row falls in.
 
-    The rows are read once, into sums per combination of all keys. Groupings are then fitted in turn,
-    each on what the earlier ones leave unexplained. An effect is shrunk as if ``prior_rows`` average rows
-    had joined its group, so a rare route stays close to its airline. Null is a key like any other, an
-    unseen group has no effect, and null targets are not learned from.
+    The rows are read once, into ``cells``: each target's sum and count per combination of all keys.
+    Groupings are then fitted in turn, each on what the earlier ones leave unexplained. An effect is
+    shrunk as if ``prior_rows`` average rows had joined its group, so a rare route stays close to its
+    airline. Null is a key like any other, an unseen group has no effect, and null targets are skipped.
     """
 
     def __init__(
-        self, rows: DataFrame, targets: Mapping[str, Column], groupings: Sequence[Sequence[str]], prior_rows: float = 3
+        self, rows: DataFrame, targets: Mapping[str, Column], groupings: Sequence[Sequence[str]], prior_rows: int = 3
     ):
-        self.targets = list(targets)
-        self._effects: list[tuple[Sequence[str], DataFrame]] = []
         keys = dict.fromkeys(key for grouping in groupings for key in grouping)
-        cells = rows.groupBy(*keys).agg(
-            *(F.sum(value.cast("double")).alias(f"{name}_sum") for name, value in targets.items()),
-            *(F.count(value).alias(f"{name}_rows") for name, value in targets.items()),
-        )
-        self.cells, means = checkpoint_measured(
-            cells, **{name: F.expr(f"try_divide(sum({name}_sum), sum({name}_rows))") for name in targets}
+        cells = checkpoint(
+            rows.groupBy(*keys).agg(
+                *(F.sum(value.cast("double")).alias(f"{name}_sum") for name, value in targets.items()),
+                *(F.count(value).alias(f"{name}_rows") for name, value in targets.items()),
+            ),
+            **{name: F.expr(f"coalesce(try_divide(sum({name}_sum), sum({name}_rows)), 0)") for name in targets},
         )
-        self.means: dict[str, float] = {name: mean or 0.0 for name, mean in means.items()}
+        self.cells = cells.rows
+        self.means: dict[str, float] = cells.metrics
+        self._effects: list[tuple[Sequence[str], DataFrame]] = []
+
+        def shrunk_effect(name: str) -> Column:
+            unexplained = f"sum({name}_sum - {name}_rows * expected_{name})"
+            return F.expr(f"{unexplained} / (sum({name}_rows) + {prior_rows}) AS {name}_effect")
+
         for grouping in groupings:
-            effects = self.predict(self.cells).groupBy(_key(grouping)).agg(
-                *(
-                    F.expr(f"sum({name}_sum - {name}_rows * expected_{name}) / (sum({name}_rows) + {prior_rows}D) AS {name}_effect")
-                    for name in targets
-                )
-            )
-            self._effects.append((grouping, broadcast_if_small(effects)))
+            effects = self.predict(self.cells).groupBy(_key(grouping)).agg(*map(shrunk_effect, targets))
+            self._effects.append((grouping, checkpoint(effects).as_lookup()))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a non-null ``expected_<target>`` for each target."""
         rows = rows.withColumns({f"expected_{name}": F.lit(mean) for name, mean in self.means.items()})
-        adjusted = {f"expected_{name}": F.expr(f"expected_{name} + coalesce({name}_effect, 0)") for name in self.targets}
+        adjusted = {f"expected_{name}": F.expr(f"expected_{name} + nvl({name}_effect, 0)") for name in self.means}
         for grouping, effects in self._effects:
-            joined = rows.select("*", _key(grouping)).join(effects, "group_key", "left")
+            joined = rows.select("*", _key(grouping)).join(effects, _KEY, "left")
             rows = joined.withColumns(adjusted).drop(*effects.columns)
         return rows
 
 
 def _key(grouping: Sequence[str]) -> Column:
     """A 64-bit stand-in for the keys, which makes lookups small and lets null keys match."""
-    return F.expr(f"xxhash64({', '.join(f'{key}, {key} IS NULL' for key in grouping)}) AS group_key")
+    parts = ", ".join(f"{key}, {key} IS NULL" for key in grouping)
+    return F.expr(f"xxhash64({parts}) AS {_KEY}")

@@ -8,22 +8,25 @@ to lower, is decided by forecasting the last known year from the years before it
 
 import itertools
 import statistics
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import in_calendar
 from skyledger.operators.totals import totals_by
 from skyledger.schema import FIRST_YEAR, LAST_YEAR, MONTH, ORIGIN, TOTAL_FLIGHTS, TOTAL_PASSENGERS, YEAR
-from skyledger.workspace import checkpoint, checkpoint_measured
+from skyledger.workspace import checkpoint
 
 ACTUAL = "actual_passengers"
 PREVIOUS = "previous_passengers"
 FORECAST = "forecast_passengers"
 
-# The weight of a year against the one after it, and the planeloads taken off. The first pair is the default.
-_MEMORIES = (0.4, 0.1, 0.7)
+# The settings tried: the weight of a year against the one after it, and the planeloads taken off.
+# The first of each is used when there is no history to decide by.
+_MEMORIES = {"medium": 0.4, "short": 0.1, "long": 0.7}
 _PLANELOADS = (0.4, 0.0, 0.8)
 
 # The flights at which an airport's own seasonal pattern counts as much as the network's.
@@ -43,58 +46,90 @@ class Forecast:
 def forecast_year(stages: DataFrame, year: int = LAST_YEAR) -> Forecast:
     """Forecast ``year`` from earlier years only, for each origin that flew in the year before."""
     dated = stages.where(in_calendar(FIRST_YEAR, year) & F.isnotnull(ORIGIN))
-    monthly = checkpoint(totals_by(dated, [ORIGIN, YEAR, MONTH], TOTAL_FLIGHTS, TOTAL_PASSENGERS))
-    network = {(y, m): max(total, 0) for y, m, total in totals_by(monthly, [YEAR, MONTH], TOTAL_PASSENGERS).collect()}
+    monthly = checkpoint(totals_by(dated, [ORIGIN, YEAR, MONTH], TOTAL_FLIGHTS, TOTAL_PASSENGERS)).rows
+    # At most twelve rows for each year.
+    network = totals_by(monthly, [YEAR, MONTH], TOTAL_PASSENGERS).collect()
+
+    candidates = [_forecast(*setting) for setting in itertools.product(_MEMORIES, _PLANELOADS)]
+    rehearsal = _ingredients(monthly, _Network(network, year - 1))
+    errors = [round(error, 3) for error in rehearsal.agg(*map(_error, candidates)).first()]
+    best = candidates[errors.index(min(errors))]
+
+    months = checkpoint(
+        _ingredients(monthly, _Network(network, year)).select(ORIGIN, MONTH, ACTUAL, PREVIOUS, best.alias(FORECAST)),
+        model=_error(F.col(FORECAST)),
+        repeat=_error(F.col(PREVIOUS)),
+    )
+    return Forecast(months.rows, months.metrics["model"], months.metrics["repeat"])
+
+
+class _Network:
+    """What all airports together did before ``year``."""
+
+    def __init__(self, monthly_totals: Sequence[Row], year: int):
+        self.year = year
+        self._yearly: Counter[int] = Counter()
+        self._monthly: Counter[int] = Counter()
+        for past_year, month, passengers in monthly_totals:
+            if past_year < year and passengers > 0:
+                self._yearly[past_year] += passengers
+                self._monthly[month] += passengers
 
-    settings = list(itertools.product(range(len(_MEMORIES)), _PLANELOADS))
-    errors = _ingredients(monthly, network, year - 1).agg(*(_error(_forecast(*setting)) for setting in settings)).first()
-    best = min(zip(errors, settings), key=lambda trial: round(trial[0] or 0, 3))[1]
+    def pattern(self) -> list[float]:
+        """Each month's share of the year."""
+        return [self._monthly[month] / (self._monthly.total() or 1) for month in range(1, 13)]
 
-    months = _ingredients(monthly, network, year).select(ORIGIN, MONTH, ACTUAL, PREVIOUS, _forecast(*best).alias(FORECAST))
-    months, errors = checkpoint_measured(months, model=_error(F.col(FORECAST)), repeat=_error(F.col(PREVIOUS)))
-    return Forecast(months, errors["model"] or 0, errors["repeat"] or 0)
+    def scale(self, memory: float) -> float:
+        """The passengers expected in ``year``, per passenger of the past as weighted by ``memory``.
+
+        Growth is the median of the recent years, which a collapse and its rebound leave unmoved.
+        """
+        recent = (past for past in range(self.year - _GROWTH_YEARS, self.year) if self._yearly[past - 1])
+        growth = statistics.median([self._yearly[past] / self._yearly[past - 1] for past in recent] or [1])
+        weighted = sum(total * memory ** (self.year - 1 - past) for past, total in sorted(self._yearly.items()))
+        return self._yearly[self.year - 1] * growth / (weighted or 1)
 
 
 def _error(forecast: Column) -> Column:
-    return F.sum(F.abs(forecast - F.col(ACTUAL)))
+    return F.coalesce(F.sum(F.abs(forecast - F.col(ACTUAL))), F.lit(0))
 
 
-def _forecast(memory: int, planeloads: float) -> Column:
+def _forecast(memory: str, planeloads: float) -> Column:
     return F.expr(f"greatest(level_{memory} * pattern - {planeloads}D * planeload, 0D)")
 
 
-def _ingredients(monthly: DataFrame, network: dict[tuple[int, int], int], year: int) -> DataFrame:
-    """Per origin and month of ``year``: what happened, and all that a forecast needs from before it."""
-    past = {when: total for when, total in network.items() if when[0] < year}
-    yearly = [sum(past.get((y, m), 0) for m in range(1, 13)) for y in range(year - 1, FIRST_YEAR - 1, -1)] or [0]
-    changes = [later / earlier for later, earlier in itertools.pairwise(yearly[: _GROWTH_YEARS + 1]) if earlier]
-    next_year = yearly[0] * statistics.median(changes or [1])
-    network_pattern = [sum(past.get((y, m), 0) for y in range(FIRST_YEAR, year)) / (sum(yearly) or 1) for m in range(1, 13)]
-
-    def by_month(condition: str) -> str:
-        return "array(" + ", ".join(f"sum(IF({condition} AND {MONTH} = {m}, {TOTAL_PASSENGERS}, 0))" for m in range(1, 13)) + ")"
-
-    def level(memory: float) -> str:
-        whole = sum(total * memory**age for age, total in enumerate(yearly)) or 1
-        return f"sum(IF({YEAR} < {year}, {TOTAL_PASSENGERS} * pow({memory}D, {year - 1} - {YEAR}), 0)) * {next_year / whole}D"
-
-    figures = {
-        "actual": by_month(f"{YEAR} = {year}"),
-        "previous": by_month(f"{YEAR} = {year - 1}"),
-        "history": by_month(f"{YEAR} < {year}"),
-        "passengers": f"sum(IF({YEAR} < {year}, {TOTAL_PASSENGERS}, 0))",
-        "flights": f"sum(IF({YEAR} < {year}, {TOTAL_FLIGHTS}, 0))",
-        "is_active": f"bool_or({YEAR} = {year - 1})",
-        **{f"level_{index}": f"round({level(memory)}, 6)" for index, memory in enumerate(_MEMORIES)},
-    }
-    origins = monthly.groupBy(ORIGIN).agg(*(F.expr(sql).alias(name) for name, sql in figures.items())).where("is_active")
-    own_pattern = "IF(passengers > 0, history[i] / passengers, usual)"
-    return origins.select("*", F.posexplode(F.lit(network_pattern)).alias("i", "usual")).selectExpr(
-        ORIGIN,
-        f"i + 1 AS {MONTH}",
-        f"actual[i] AS {ACTUAL}",
-        f"previous[i] AS {PREVIOUS}",
-        f"(flights * {own_pattern} + {_PATTERN_FLIGHTS} * usual) / (flights + {_PATTERN_FLIGHTS}) AS pattern",
-        "greatest(passengers / flights, 0) AS planeload",
-        *(f"level_{index}" for index in range(len(_MEMORIES))),
+def _ingredients(monthly: DataFrame, network: _Network) -> DataFrame:
+    """Per origin and month of the network's year: what happened, and all that a forecast needs from before."""
+    year = network.year
+
+    def level(name: str) -> Column:
+        weighted = f"sum({TOTAL_PASSENGERS} * pow({_MEMORIES[name]}D, {year - 1} - {YEAR}))"
+        return F.expr(f"round({weighted} * {network.scale(_MEMORIES[name])}D, 6) AS level_{name}")
+
+    origins = (
+        monthly.where(F.col(YEAR) < year)
+        .groupBy(ORIGIN)
+        .agg(
+            F.max(YEAR).alias("last_year"),
+            F.sum(TOTAL_PASSENGERS).alias("passengers"),
+            F.sum(TOTAL_FLIGHTS).alias("flights"),
+            *map(level, _MEMORIES),
+        )
+        .where(F.col("last_year") == year - 1)
+    )
+    periods = {ACTUAL: f"= {year}", PREVIOUS: f"= {year - 1}", "history": f"< {year}"}
+    months = monthly.groupBy(ORIGIN, MONTH).agg(
+        *(F.expr(f"sum(IF({YEAR} {period}, {TOTAL_PASSENGERS}, 0)) AS {name}") for name, period in periods.items())
+    )
+    own_pattern = "IF(passengers > 0, history / passengers, usual)"
+    return (
+        origins.select("*", F.posexplode(F.lit(network.pattern())).alias("index", "usual"))
+        .withColumn(MONTH, F.col("index") + 1)
+        .join(months, [ORIGIN, MONTH], "left")
+        .fillna(0, list(periods))
+        .selectExpr(
+            "*",
+            f"(flights * {own_pattern} + {_PATTERN_FLIGHTS} * usual) / (flights + {_PATTERN_FLIGHTS}) AS pattern",
+            "greatest(passengers / flights, 0) AS planeload",
+        )
     )

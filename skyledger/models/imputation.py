@@ -5,14 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.ratios import clamp
 from skyledger.models.effects import GroupEffects
 from skyledger.schema import AIRLINE, MONTH, PASSENGERS, ROUTE, SEATS, STAGE_ID, YEAR
-from skyledger.workspace import broadcast_if_small, checkpoint_measured
+from skyledger.workspace import checkpoint, scratch_table
 
 HELD_OUT = "held_out"
 PREDICTED = "predicted_passengers"
 
 _GROUPINGS = ((AIRLINE,), (YEAR,), (MONTH,), ROUTE)
+_AIRLINE_MEAN = "airline_mean"
 
 
 @dataclass(frozen=True)
@@ -31,26 +33,23 @@ def impute_passengers(stages: DataFrame, hold_out_every: int = 10) -> Imputation
     are kept out of training, all filings of one stage together. An estimate is the seats times the load
     that is usual for the airline, year, month and route, or without seats the passengers usual for them.
     """
-    known, seats = F.isnotnull(PASSENGERS), F.col(SEATS)
-    stages = stages.withColumn(HELD_OUT, known & F.isnotnull(STAGE_ID) & (F.col(STAGE_ID) % hold_out_every == 0))
-    load = F.when(known & (seats > 0), F.least(F.greatest(F.col(PASSENGERS) / seats, F.lit(0)), F.lit(1)))
-    model = GroupEffects(stages.where(known & ~F.col(HELD_OUT)), {"load": load, "passengers": F.col(PASSENGERS)}, _GROUPINGS)
-    airline_means = model.cells.groupBy(AIRLINE).agg((F.sum("passengers_sum") / F.sum("passengers_rows")).alias("airline_mean"))
-
-    estimate = F.when(seats >= 0, seats * F.least("expected_load", F.lit(1))).otherwise(F.col("expected_passengers"))
-    estimates = (
-        model.predict(stages.where(~known | F.col(HELD_OUT)))
-        .join(broadcast_if_small(airline_means), AIRLINE, "left")
-        .select(
-            STAGE_ID,
-            AIRLINE,
-            PASSENGERS,
-            HELD_OUT,
-            F.greatest(estimate, F.lit(0.0)).alias(PREDICTED),
-            F.coalesce("airline_mean", F.lit(model.means["passengers"])).alias("airline_mean"),
-        )
+    passengers, seats, held_out = F.col(PASSENGERS), F.col(SEATS), F.col(HELD_OUT)
+    is_drawn = F.isnotnull(STAGE_ID) & (F.col(STAGE_ID) % hold_out_every == 0)
+    stages = stages.withColumn(HELD_OUT, passengers.isNotNull() & is_drawn)
+
+    targets = {"load": F.when(seats > 0, clamp(passengers / seats, 0, 1)), "passengers": passengers}
+    model = GroupEffects(stages.where(passengers.isNotNull() & ~held_out), targets, _GROUPINGS)
+    mean = F.expr("sum(passengers_sum) / sum(passengers_rows)")
+    airline_means = checkpoint(model.cells.groupBy(AIRLINE).agg(mean.alias(_AIRLINE_MEAN)))
+
+    from_seats = F.when(seats >= 0, seats * clamp(F.col("expected_load"), 0, 1))
+    estimate = F.coalesce(from_seats, F.greatest("expected_passengers", F.lit(0.0)))
+    baseline = F.coalesce(_AIRLINE_MEAN, F.lit(model.means["passengers"]))
+    estimates = scratch_table(
+        model.predict(stages.where(passengers.isNull() | held_out))
+        .join(airline_means.as_lookup(), AIRLINE, "left")
+        .select(STAGE_ID, AIRLINE, PASSENGERS, HELD_OUT, estimate.alias(PREDICTED), baseline.alias(_AIRLINE_MEAN)),
+        **{name: F.avg(F.abs(F.col(name) - passengers)) for name in (PREDICTED, _AIRLINE_MEAN)},
     )
-    estimates, errors = checkpoint_measured(
-        estimates, **{name: F.avg(F.abs(F.col(name) - F.col(PASSENGERS))) for name in (PREDICTED, "airline_mean")}
-    )
-    return Imputation(estimates.drop("airline_mean"), errors[PREDICTED], errors["airline_mean"])
+    errors = estimates.metrics
+    return Imputation(estimates.rows.drop(_AIRLINE_MEAN), errors[PREDICTED], errors[_AIRLINE_MEAN])

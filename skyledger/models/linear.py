@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.workspace import checkpoint_measured
+from skyledger.workspace import checkpoint
 
 _RIDGE = 1e-3
 
@@ -30,12 +30,11 @@ class LinearModel:
 
 def fit(rows: DataFrame, features: Mapping[str, Column], label: Column, family: str) -> LinearModel | None:
     """Fit a ``gaussian`` or ``binomial`` model on non-null values; ``None`` if the label never varies."""
-    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features.values())))
-    examples, seen = checkpoint_measured(
-        rows.select(vector.alias("features"), label.cast("double").alias("label")), lowest=F.min("label"), highest=F.max("label")
-    )
-    if seen["lowest"] == seen["highest"]:
+    values = rows.select(*(value.cast("double").alias(name) for name, value in {**features, "label": label}.items()))
+    examples = checkpoint(values, varies=F.expr("min(label) < max(label)"))
+    if not examples.metrics["varies"]:
         return None
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(examples)
+    vectors = examples.rows.select(array_to_vector(F.array(*features)).alias("features"), "label")
+    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(vectors)
     weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(features, model.coefficients)}
     return LinearModel(round(model.intercept, _DECIMALS), weights)

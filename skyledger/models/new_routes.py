@@ -28,7 +28,7 @@ from skyledger.schema import (
     TOTAL_PASSENGERS,
     YEAR,
 )
-from skyledger.workspace import checkpoint
+from skyledger.workspace import Stored, checkpoint
 
 DISTANCE = "distance_km"
 EXPECTED = "expected_passengers"
@@ -36,6 +36,7 @@ EXPECTED = "expected_passengers"
 # Nobody flies where the drive is shorter than the check-in.
 _SHORTEST_KM = 150
 _ROUNDING_SLACK = 1e-9
+_ENDS = ("_a", "_b")
 
 
 def suggest_routes(
@@ -46,54 +47,102 @@ def suggest_routes(
     A suggestion links two airports that the airline served in the last ``years`` years but did not
     connect then, and is no longer than its longest route. Airports need coordinates in the register.
     """
-    recent = stages.where(F.col(YEAR).between(last_year - years + 1, last_year) & F.isnotnull(AIRLINE) & joins_two_airports())
+    is_recent = F.col(YEAR).between(last_year - years + 1, last_year)
+    recent = stages.where(is_recent & F.isnotnull(AIRLINE) & joins_two_airports())
     served = checkpoint(totals_by(recent, [AIRLINE, *airport_pair()], TOTAL_PASSENGERS))
-    stations = checkpoint(_stations(served, airports))
-    flown = _with_ends(served.where(F.col(TOTAL_PASSENGERS) > 0), stations)
+    with_passengers = served.rows.where(F.col(TOTAL_PASSENGERS) > 0)
+    stations = checkpoint(_stations(with_passengers, airports))
+    flown = checkpoint(_with_ends(with_passengers, stations)).rows
     model = _fit_gravity(flown, years)
 
     strongest_first = Window.partitionBy(AIRLINE).orderBy(F.desc("strength"), AIRPORT)
-    stations = checkpoint(
-        stations.withColumn("strength", model.terms(_station_features("", F.lit(0))))
+    ranges = flown.groupBy(AIRLINE).agg(F.max(DISTANCE).alias("range_km"))
+    ranked = checkpoint(
+        stations.rows.withColumn("strength", model.terms(_station_features("", F.lit(0))))
         .withColumn("place", F.row_number().over(strongest_first))
-        .join(flown.groupBy(AIRLINE).agg(F.max(DISTANCE).alias("range_km")), AIRLINE)
+        .join(stations.as_lookup(ranges), AIRLINE)
     )
-    leads = _best_pairs(stations.withColumn("partners", F.lit(k + 1)), stations, served, model, k)
-    bar = leads.where(F.col(POSITION) == k).select(AIRLINE, F.col("log_demand").alias("bar"))
-    best = _best_pairs(_with_partners(stations, bar, model), stations, served, model, k)
-    return best.select(AIRLINE, POSITION, *PAIR, DISTANCE, F.exp(F.col("log_demand") + model.intercept).alias(EXPECTED))
+    search = _Search(ranked, served, model, k)
+    leads = search.best_pairs(ranked.rows.withColumn("partners", F.lit(k + 1)))
+    bars = checkpoint(leads.where(F.col(POSITION) == k).select(AIRLINE, F.col("log_demand").alias("bar")))
+    expected = F.exp(F.col("log_demand") + model.intercept).alias(EXPECTED)
+    return search.best_pairs(search.with_partners(bars)).select(AIRLINE, POSITION, *PAIR, DISTANCE, expected)
+
+
+class _Search:
+    """Scores pairs of an airline's stations, which are numbered by ``place`` from the strongest down."""
+
+    def __init__(self, stations: Stored, served: Stored, model: linear.LinearModel, k: int):
+        self.stations = stations
+        self.served = served
+        self.model = model
+        self.k = k
+
+    def best_pairs(self, seekers: DataFrame) -> DataFrame:
+        """Each airline's best unserved pairs of a seeker and one of the ``partners`` strongest stations."""
+        last_place = F.least("partners_a", F.col("place_a") - 1)
+        pairs = (
+            _suffixed(seekers, "_a")
+            .where(last_place > 0)
+            .withColumn("place_b", F.explode(F.sequence(F.lit(1), last_place)))
+            .join(self.stations.as_lookup(_suffixed(self.stations.rows, "_b")), [AIRLINE, "place_b"])
+        )
+        codes = [AIRPORT + end for end in _ENDS]
+        log_demand = F.col("strength_a") + F.col("strength_b") + self.model.terms(_pair_features())
+        best_first = Window.partitionBy(AIRLINE).orderBy(F.desc("log_demand"), *PAIR)
+        return (
+            _with_distance(pairs)
+            .where(F.col(DISTANCE).between(_SHORTEST_KM, F.col("range_km_a")))
+            .withColumns({PAIR[0]: F.least(*codes), PAIR[1]: F.greatest(*codes), "log_demand": log_demand})
+            .join(self.served.as_lookup(), [AIRLINE, *PAIR], "left_anti")
+            .withColumn(POSITION, F.row_number().over(best_first))
+            .where(F.col(POSITION) <= self.k)
+        )
+
+    def with_partners(self, bars: Stored) -> DataFrame:
+        """Each station with the number of stations strong enough to reach the airline's ``bar`` with it."""
+        weights, stations = self.model.weights, self.stations.rows
+        distance_terms = (weights["distance"] * math.log(km) for km in (_SHORTEST_KM, math.pi * EARTH_RADIUS_KM))
+        best_pair_term = max(distance_terms) + max(weights["domestic"], 0) + _ROUNDING_SLACK
+        needed = F.coalesce(F.col("bar") - best_pair_term - F.col("strength"), F.lit(-math.inf))
+        demands = stations.join(bars.as_lookup(), AIRLINE, "left").withColumn("level", needed)
+        supplies = stations.select(AIRLINE, F.col("strength").alias("level"), F.lit(1).alias("supply"))
+        strong_enough = F.count("supply").over(Window.partitionBy(AIRLINE).orderBy(F.desc("level")))
+        merged = demands.unionByName(supplies, allowMissingColumns=True)
+        return merged.withColumn("partners", strong_enough).where(F.isnull("supply"))
 
 
 def _stations(served: DataFrame, airports: DataFrame) -> DataFrame:
     """Each airline's located airports, with its own passengers there and those of all airlines."""
-    ends = served.where(F.col(TOTAL_PASSENGERS) > 0).withColumn(AIRPORT, F.explode(F.array(*PAIR)))
-    located = airports.dropna(subset=[LATITUDE, LONGITUDE]).select(F.col(AIRPORT_CODE).alias(AIRPORT), COUNTRY, LATITUDE, LONGITUDE)
+    located = airports.dropna(subset=[LATITUDE, LONGITUDE])
     return (
-        ends.groupBy(AIRLINE, AIRPORT)
+        served.withColumn(AIRPORT, F.explode(F.array(*PAIR)))
+        .groupBy(AIRLINE, AIRPORT)
         .agg(F.sum(TOTAL_PASSENGERS).alias("presence"))
         .withColumn("size", F.sum("presence").over(Window.partitionBy(AIRPORT)))
-        .join(located, AIRPORT)
+        .join(located.select(F.col(AIRPORT_CODE).alias(AIRPORT), COUNTRY, LATITUDE, LONGITUDE), AIRPORT)
     )
 
 
-def _suffixed(stations: DataFrame, suffix: str) -> DataFrame:
-    return stations.toDF(*(name if name == AIRLINE else name + suffix for name in stations.columns))
+def _suffixed(stations: DataFrame, end: str) -> DataFrame:
+    return stations.toDF(*(name if name == AIRLINE else name + end for name in stations.columns))
 
 
 def _with_distance(pairs: DataFrame) -> DataFrame:
-    places = (F.col(axis + suffix) for suffix in ("_a", "_b") for axis in (LATITUDE, LONGITUDE))
+    places = (F.col(axis + end) for end in _ENDS for axis in (LATITUDE, LONGITUDE))
     return pairs.withColumn(DISTANCE, great_circle_km(*places))
 
 
-def _with_ends(pairs: DataFrame, stations: DataFrame) -> DataFrame:
-    for end, suffix in zip(PAIR, ("_a", "_b")):
-        pairs = pairs.join(_suffixed(stations, suffix).withColumnRenamed(AIRPORT + suffix, end), [AIRLINE, end])
+def _with_ends(pairs: DataFrame, stations: Stored) -> DataFrame:
+    for code, end in zip(PAIR, _ENDS):
+        one_end = _suffixed(stations.rows, end).withColumnRenamed(AIRPORT + end, code)
+        pairs = pairs.join(stations.as_lookup(one_end), [AIRLINE, code])
     return _with_distance(pairs)
 
 
-def _station_features(suffix: str, own_passengers: Column) -> dict[str, Column]:
+def _station_features(end: str, own_passengers: Column) -> dict[str, Column]:
     """A route's own passengers are taken out, as a route that is not flown yet has none."""
-    return {name: F.log1p(F.col(name + suffix) - own_passengers) for name in ("presence", "size")}
+    return {name: F.log1p(F.col(name + end) - own_passengers) for name in ("presence", "size")}
 
 
 def _pair_features() -> dict[str, Column]:
@@ -105,43 +154,10 @@ def _pair_features() -> dict[str, Column]:
 
 def _fit_gravity(flown: DataFrame, years: int) -> linear.LinearModel:
     passengers = F.col(TOTAL_PASSENGERS)
-    one_end, other_end = (_station_features(suffix, passengers) for suffix in ("_a", "_b"))
+    one_end, other_end = (_station_features(end, passengers) for end in _ENDS)
     features = {name: one_end[name] + other_end[name] for name in one_end} | _pair_features()
     fitted = linear.fit(flown, features, F.log(passengers / years), "gaussian")
     if fitted:
         return fitted
-    (usual,) = flown.agg(F.max(passengers)).first()
-    return linear.LinearModel(math.log((usual or 1) / years), dict.fromkeys(features, 0.0))
-
-
-def _best_pairs(seekers: DataFrame, stations: DataFrame, served: DataFrame, model: linear.LinearModel, k: int) -> DataFrame:
-    """Each airline's ``k`` best unserved pairs of a seeker and one of its ``partners`` strongest stations."""
-    last_place = F.least("partners_a", F.col("place_a") - 1)
-    pairs = (
-        _suffixed(seekers, "_a")
-        .where(last_place > 0)
-        .withColumn("place_b", F.explode(F.sequence(F.lit(1), last_place)))
-        .join(_suffixed(stations, "_b"), [AIRLINE, "place_b"])
-    )
-    ends = (f"{AIRPORT}_a", f"{AIRPORT}_b")
-    log_demand = F.col("strength_a") + F.col("strength_b") + model.terms(_pair_features())
-    return (
-        _with_distance(pairs)
-        .where(F.col(DISTANCE).between(_SHORTEST_KM, F.col("range_km_a")))
-        .select(AIRLINE, F.least(*ends).alias(PAIR[0]), F.greatest(*ends).alias(PAIR[1]), DISTANCE, log_demand.alias("log_demand"))
-        .join(served, [AIRLINE, *PAIR], "left_anti")
-        .withColumn(POSITION, F.row_number().over(Window.partitionBy(AIRLINE).orderBy(F.desc("log_demand"), *PAIR)))
-        .where(F.col(POSITION) <= k)
-    )
-
-
-def _with_partners(stations: DataFrame, bar: DataFrame, model: linear.LinearModel) -> DataFrame:
-    """Add the number of stations strong enough to reach the airline's ``bar`` together with each one."""
-    distance_terms = (model.weights["distance"] * math.log(km) for km in (_SHORTEST_KM, math.pi * EARTH_RADIUS_KM))
-    best_pair_term = max(distance_terms) + max(model.weights["domestic"], 0) + _ROUNDING_SLACK
-    needed = F.coalesce(F.col("bar") - best_pair_term - F.col("strength"), F.lit(-math.inf))
-    demands = stations.join(bar, AIRLINE, "left").withColumn("level", needed).drop("bar")
-    supplies = stations.select(AIRLINE, F.col("strength").alias("level"), F.lit(1).alias("supply"))
-    at_least_as_strong = F.count("supply").over(Window.partitionBy(AIRLINE).orderBy(F.desc("level")))
-    merged = demands.unionByName(supplies, allowMissingColumns=True)
-    return merged.withColumn("partners", at_least_as_strong).where(F.isnull("supply")).drop("level", "supply")
+    (the_same_everywhere,) = flown.agg(F.max(passengers)).first()
+    return linear.LinearModel(math.log((the_same_everywhere or 1) / years), dict.fromkeys(features, 0.0))

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 def forecast_monthly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's departing passengers in the months of 2025, as forecast and as they turned out."""
     result = forecast.forecast_year(load_clean(spark, data_dir))
-    log.info("Total absolute error: forecast %.0f, repeating the year before %.0f", result.model_error, result.repeat_error)
+    log.info("Total absolute error: forecast %.0f, repeating 2024 %.0f", result.model_error, result.repeat_error)
     return result.months
 
 

@@ -13,7 +13,6 @@ from skyledger.workspace import checkpoint
 CLUSTER = "cluster_no"
 
 _KINDS = 4
-_MONTHS = range(12)
 _MAX_STEPS = 200
 
 Centres = Mapping[int, Sequence[float]]
@@ -34,28 +33,30 @@ def cluster_airports(stages: DataFrame, unsettled_share: float = 0.005) -> Seaso
     improve on that simple grouping. It ends when at most ``unsettled_share`` of the airports are nearer
     to another cluster's mean than to their own.
     """
-    airports = checkpoint(_profiles(stages))
-    cluster = F.expr("(peak_month - 1) DIV 3").cast("int")
-    centres, _ = _summarise(airports, cluster, cluster)
-    for _ in range(_MAX_STEPS if centres else 0):
-        centres = _with_missing_kind(airports, centres)
-        nearest = _nearest(centres)[CLUSTER]
-        centres, unsettled = _summarise(airports, nearest, cluster)
-        if unsettled <= unsettled_share:
+    profiled = checkpoint(_profiles(stages))
+    airports = profiled.rows
+    cluster = F.expr("CAST((peak_month - 1) DIV 3 AS int)")
+    centres, _ = _centres(airports, cluster, cluster)
+    for _ in range(_MAX_STEPS if profiled.count else 0):
+        allowed = unsettled_share * profiled.count if len(centres) == _KINDS else 0
+        nearest = _nearest(_with_missing_kind(airports, centres))[CLUSTER]
+        centres, unsettled = _centres(airports, nearest, previous=cluster)
+        if unsettled <= allowed:
             break
         cluster = nearest
 
     clustered = airports.withColumn(CLUSTER, cluster)
-    shares = clustered.select(CLUSTER, F.posexplode("profile").alias("index", "share"))
-    return SeasonalKinds(
-        clustered.drop("profile"),
-        shares.groupBy(CLUSTER, (F.col("index") + 1).alias(MONTH)).agg(F.count("*").alias("airports"), F.avg("share").alias("share")),
+    profiles = (
+        clustered.select(CLUSTER, F.posexplode("profile").alias("index", "share"))
+        .groupBy(CLUSTER, (F.col("index") + 1).alias(MONTH))
+        .agg(F.count("*").alias("airports"), F.avg("share").alias("share"))
     )
+    return SeasonalKinds(clustered.drop("profile"), profiles)
 
 
 def _profiles(stages: DataFrame) -> DataFrame:
     ends = at_both_ends(stages.where(F.col(MONTH).between(1, 12))).where(F.isnotnull(AIRPORT))
-    sums = ", ".join(f"sum(IF({MONTH} = {index + 1}, {PASSENGERS}, 0))" for index in _MONTHS)
+    sums = ", ".join(f"sum(IF({MONTH} = {month}, {PASSENGERS}, 0))" for month in range(1, 13))
     return (
         ends.groupBy(AIRPORT)
         .agg(F.expr(f"array({sums}) AS months"), F.sum(PASSENGERS).alias(TOTAL_PASSENGERS))
@@ -70,33 +71,33 @@ def _profiles(stages: DataFrame) -> DataFrame:
 
 
 def _nearest(centres: Centres) -> Column:
-    """The squared ``distance`` to the nearest centre and its cluster."""
+    """The squared ``distance`` to the nearest centre, and its cluster."""
 
-    def distance(centre: Sequence[float]) -> str:
-        values = ", ".join(f"{value!r}D" for value in centre)
-        return f"aggregate(zip_with(profile, array({values}), (a, b) -> (a - b) * (a - b)), 0D, (total, part) -> total + part)"
+    def option(number: int) -> str:
+        centre = ", ".join(f"{share!r}D" for share in centres[number])
+        squares = f"zip_with(profile, array({centre}), (a, b) -> (a - b) * (a - b))"
+        return f"struct(aggregate({squares}, 0D, (a, b) -> a + b) AS distance, {number} AS {CLUSTER})"
 
-    options = (f"named_struct('distance', {distance(centre)}, '{CLUSTER}', {number})" for number, centre in centres.items())
-    return F.expr(f"array_min(array({', '.join(options)}))")
+    return F.expr(f"array_min(array({', '.join(map(option, sorted(centres)))}))")
 
 
-def _summarise(airports: DataFrame, cluster: Column, previous: Column) -> tuple[Centres, float]:
-    """The mean profile of each cluster, and the share of airports that were in another one before."""
-    means = F.expr(f"array({', '.join(f'avg(profile[{index}])' for index in _MONTHS)})")
+def _centres(airports: DataFrame, cluster: Column, previous: Column) -> tuple[Centres, int]:
+    """The mean profile of each cluster, and the number of airports that were in another one before."""
+    means = ", ".join(f"avg(profile[{index}])" for index in range(12))
     clusters = (
         airports.select(cluster.alias(CLUSTER), previous.alias("previous"), "profile")
         .groupBy(CLUSTER)
-        .agg(means.alias("centre"), F.count("*").alias("airports"), F.expr(f"count_if({CLUSTER} != previous) AS moved"))
+        .agg(F.expr(f"array({means}) AS centre"), F.expr(f"count_if({CLUSTER} != previous) AS moved"))
         .collect()
     )
-    moved = sum(row.moved for row in clusters) / max(1, sum(row.airports for row in clusters))
-    return {row[CLUSTER]: row.centre for row in sorted(clusters)}, moved
+    return {row[CLUSTER]: row.centre for row in clusters}, sum(row.moved for row in clusters)
 
 
 def _with_missing_kind(airports: DataFrame, centres: Centres) -> Centres:
-    """Restart one empty cluster at the airport that its own cluster describes worst."""
-    missing = sorted(set(range(_KINDS)) - set(centres))
+    """Restart one empty cluster at the airport that is farthest from every centre."""
+    missing = set(range(_KINDS)) - set(centres)
     if not missing:
         return centres
-    worst = airports.select(_nearest(centres)["distance"].alias("distance"), "profile").orderBy(F.desc("distance"), "profile").first()
-    return {**centres, missing[0]: worst.profile} if worst.distance > 1e-18 else centres
+    distances = airports.select(_nearest(centres)["distance"].alias("distance"), "profile")
+    farthest = distances.orderBy(F.desc("distance"), "profile").first()
+    return {**centres, min(missing): farthest.profile} if farthest.distance > 1e-18 else centres

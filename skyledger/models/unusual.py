@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.calendar import MINUTE_MICROS, clock_micros
+from skyledger.functions.ratios import clamp
 from skyledger.models.effects import GroupEffects
 from skyledger.schema import (
     AIRCRAFT,
@@ -22,16 +22,20 @@ from skyledger.schema import (
 
 # The seats stand for the type of aircraft, and tell freighters from the rest.
 _GROUPINGS = (("distance_band",), (SEATS,), (YEAR,), (MONTH,), ROUTE)
+_SHOWN = (STAGE_ID, AIRLINE, AIRCRAFT, *ROUTE, YEAR, MONTH, SEATS, PASSENGERS, CARGO, "flight_minutes")
 
-# Per measure: the range to which training values are held, so that the outliers being sought do not
-# shift what is expected, and the smallest spread assumed.
+# The range to which each measure is held in training, so that outliers do not shift what is expected:
+# empty to full, 1 kg to about 270 t, and half to twice the nominal flight time.
 _PLAUSIBLE = {"passengers": (0.0, 1.0), "cargo": (0.0, 12.5), "flight_time": (-0.7, 0.7)}
-_SMALLEST_SPREAD = 0.01
+_IMPOSSIBLE = -10.0
 
-_MEDIAN_TO_DEVIATION = 1.4826
 _TAXI_MINUTES = 35
 _KM_PER_MINUTE = 14
 
+# The standard deviation of a normal distribution in median absolute deviations, and the least assumed.
+_DEVIATION_PER_MEDIAN = 1.4826
+_SMALLEST_DEVIATION = 0.01
+
 
 def score_stages(stages: DataFrame, threshold: float = 5) -> DataFrame:
     """Every stage with a ``score``, the ``reason`` for it, and whether it is ``flagged`` for inspection.
@@ -41,20 +45,20 @@ def score_stages(stages: DataFrame, threshold: float = 5) -> DataFrame:
     largest of the three. An unknown figure is not judged, nor is an empty hold.
     """
     stages = _with_measures(stages)
-    training = {name: F.when(F.isnotnull(name), F.least(F.greatest(name, F.lit(low)), F.lit(high))) for name, (low, high) in _PLAUSIBLE.items()}
+    training = {name: clamp(F.col(name), *bounds) for name, bounds in _PLAUSIBLE.items()}
     compared = GroupEffects(stages, training, _GROUPINGS).predict(stages)
+
     surprises = {name: F.col(name) - F.col(f"expected_{name}") for name in _PLAUSIBLE}
-    medians = compared.agg(*(F.percentile_approx(F.abs(surprise), 0.5, 1000) for surprise in surprises.values())).first()
+    medians = compared.agg(*(F.percentile_approx(F.abs(value), 0.5, 1_000) for value in surprises.values())).first()
     deviations = {
-        f"{name}_z": surprise / max(_MEDIAN_TO_DEVIATION * (median or 0), _SMALLEST_SPREAD)
+        f"{name}_z": surprise / max(_DEVIATION_PER_MEDIAN * (median or 0), _SMALLEST_DEVIATION)
         for (name, surprise), median in zip(surprises.items(), medians)
     }
     score = F.col("score")
     reason = F.coalesce(*(F.when(F.abs(f"{name}_z") == score, name) for name in _PLAUSIBLE))
-    filing = [STAGE_ID, AIRLINE, AIRCRAFT, *ROUTE, YEAR, MONTH, SEATS, PASSENGERS, CARGO, "flight_minutes"]
     return (
         compared.withColumns(deviations)
-        .select(*filing, *deviations, F.greatest(*map(F.abs, deviations), F.lit(0.0)).alias("score"))
+        .select(*_SHOWN, *deviations, F.greatest(*map(F.abs, deviations), F.lit(0.0)).alias("score"))
         .withColumns({"reason": reason, "flagged": score > threshold})
     )
 
@@ -63,14 +67,15 @@ def _with_measures(stages: DataFrame) -> DataFrame:
     """Each figure on a scale on which groups differ by a shift. Impossible values land far out on it."""
 
     def logarithm(value: Column) -> Column:
-        return F.when(value > 0, F.log(value)).when(value <= 0, -10.0)
+        return F.when(value > 0, F.log(value)).when(value <= 0, _IMPOSSIBLE)
 
     passengers, seats, cargo, distance = (F.col(name) for name in (PASSENGERS, SEATS, CARGO, DISTANCE))
-    minutes = (clock_micros(ARRIVED_AT) - clock_micros(DEPARTED_AT)) / MINUTE_MICROS
+    minutes = (F.col(ARRIVED_AT) - F.col(DEPARTED_AT)).cast("bigint") / 60
     nominal_minutes = F.when(distance >= 0, _TAXI_MINUTES + distance / _KM_PER_MINUTE)
+    on_a_freighter = (seats == 0) & (passengers != 0)
     return stages.withColumn("flight_minutes", minutes).withColumns(
         {
-            "passengers": F.when(seats > 0, passengers / seats).when((seats == 0) & (passengers != 0), passengers * 2.0),
+            "passengers": F.when(seats > 0, passengers / seats).when(on_a_freighter, -_IMPOSSIBLE),
             "cargo": F.when(~F.isnan(cargo) & (cargo != 0), logarithm(cargo)),
             "flight_time": logarithm(F.col("flight_minutes") / nominal_minutes),
             "distance_band": F.floor(F.log2(distance) * 2),

@@ -2,54 +2,62 @@
 
 Airports move to the neighbouring community that raises the modularity most; then each community becomes
 one node and the moves begin again. Moves are made in parallel, by a different half of the nodes in each
-sweep so that neighbours do not keep swapping places, and a sweep is kept only if it helped.
+sweep so that neighbours do not keep swapping places, and the best grouping seen is kept.
 """
 
 import itertools
 import logging
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.network.components import COMPONENT, connected_components
-from skyledger.network.links import NODE, SOURCE, TARGET, WEIGHT, both_ways, directed_links
+from skyledger.network.links import IS_LOOP, NODE, SOURCE, TARGET, WEIGHT, both_ways, directed_links
 from skyledger.schema import AIRPORT, AIRPORT_CODE, REGION, TOTAL_FLIGHTS
-from skyledger.workspace import scratch_table
+from skyledger.workspace import Stored, checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
 
 COMMUNITY = "community"
-_STRENGTH = "strength"
-_HALVES = 2
 
 
 def communities(stages: DataFrame, airports: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Each linked airport with its ``flights`` and its ``community``, named after the smallest code in it.
 
     Every community is connected, and the modularity is at least that of the register's regions. The
-    same input gives the same result. The search stops once a step gains less than ``min_gain``.
+    same input gives the same result. The search stops once sweeps gain less than ``min_gain`` each.
     """
-    flights = both_ways(directed_links(stages, TOTAL_FLIGHTS), with_loops=True)
-    graph = _Graph(flights.withColumn(WEIGHT, F.when(F.col(SOURCE) != F.col(TARGET), F.col(WEIGHT)).otherwise(0)))
-    members, modularity = _louvain(graph, graph.each_alone(), min_gain)
-
-    regions = airports.select(F.col(AIRPORT_CODE).alias(NODE), REGION)
-    # The prefix keeps a region's name apart from the empty name of the airports without one.
-    by_region = graph.each_alone().join(regions, NODE, "left").select(
-        NODE, _STRENGTH, F.coalesce(F.concat(F.lit("in "), REGION), F.lit("")).alias(COMMUNITY)
-    )
-    _, regional_modularity = graph.sweep(by_region, 0)
-    if modularity < regional_modularity:
-        members, modularity = _louvain(graph, by_region, min_gain)
-    log.info("Modularity %.4f, against %.4f for the regions", modularity, regional_modularity)
+    links = both_ways(directed_links(stages, TOTAL_FLIGHTS), with_loops=True)
+    graph = _Graph(links.withColumn(WEIGHT, F.expr(f"IF({IS_LOOP}, 0, {WEIGHT})")))
+    found = _louvain(graph, graph.each_alone(), min_gain)
+
+    # The prefix keeps a region with an empty name apart from the airports without a region.
+    regions = airports.select(F.col(AIRPORT_CODE).alias(NODE), F.concat(F.lit("in "), REGION).alias(COMMUNITY))
+    by_region = _members(graph.nodes().join(regions, NODE, "left").fillna("", COMMUNITY))
+    regional, _ = graph.sweep(by_region, 0)
+    if found.modularity < regional.modularity:
+        found = _louvain(graph, by_region, min_gain)
+    log.info("Modularity %.4f, against %.4f for the regions", found.modularity, regional.modularity)
 
     # Splitting a community into its connected parts never lowers the modularity.
-    inner_links = graph.between(members).where(F.col("source_community") == F.col("target_community"))
-    parts = connected_components(inner_links)
-    return members.join(parts, NODE).select(
-        F.col(NODE).alias(AIRPORT), F.col(_STRENGTH).alias("flights"), F.col(COMPONENT).alias(COMMUNITY)
-    )
+    parts = connected_components(graph.between(found.members).where("source_community = target_community"))
+    flights = found.members.as_lookup(found.members.rows.selectExpr(NODE, "strength AS flights"))
+    return parts.join(flights, NODE).select(F.col(NODE).alias(AIRPORT), "flights", F.col(COMPONENT).alias(COMMUNITY))
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """The rows of :func:`_members` and their modularity, exact so that no decision hangs on rounding."""
+
+    members: Stored
+    modularity: Fraction
+
+
+def _members(nodes: DataFrame, **metrics: Column) -> Stored:
+    """Store each ``node`` with its ``strength``, its ``community`` and the ``volume`` of that community."""
+    return checkpoint(nodes.withColumn("volume", F.expr(f"sum(strength) OVER (PARTITION BY {COMMUNITY})")), **metrics)
 
 
 class _Graph:
@@ -57,74 +65,77 @@ class _Graph:
 
     def __init__(self, links: DataFrame):
         merged = links.groupBy(SOURCE, TARGET).agg(F.sum(WEIGHT).alias(WEIGHT))
-        self.links, measured = scratch_table(
-            merged.withColumn(_STRENGTH, F.sum(WEIGHT).over(Window.partitionBy(SOURCE))), weight=F.sum(WEIGHT)
-        )
-        self.weight = measured["weight"] or 1
+        strength = F.sum(WEIGHT).over(Window.partitionBy(SOURCE))
+        stored = scratch_table(merged.withColumn("strength", strength), weight=F.sum(WEIGHT))
+        self.links = stored.rows
+        self.weight = stored.metrics["weight"] or 1
+
+    def nodes(self) -> DataFrame:
+        return self.links.where(IS_LOOP).selectExpr(f"{SOURCE} AS {NODE}", "strength")
 
-    def each_alone(self) -> DataFrame:
-        """Every node in a community of its own."""
-        loops = self.links.where(F.col(SOURCE) == F.col(TARGET))
-        return loops.selectExpr(f"{SOURCE} AS {NODE}", _STRENGTH, f"{SOURCE} AS {COMMUNITY}")
+    def each_alone(self) -> Stored:
+        return _members(self.nodes().withColumn(COMMUNITY, F.col(NODE)))
 
-    def between(self, members: DataFrame) -> DataFrame:
+    def between(self, members: Stored) -> DataFrame:
         """The links with the community at each end."""
         links = self.links
         for end in (SOURCE, TARGET):
-            links = links.join(members.selectExpr(f"{NODE} AS {end}", f"{COMMUNITY} AS {end}_community"), end)
+            labels = members.rows.selectExpr(f"{NODE} AS {end}", f"{COMMUNITY} AS {end}_community")
+            links = links.join(members.as_lookup(labels), end)
         return links
 
-    def contracted(self, members: DataFrame) -> "_Graph":
+    def contracted(self, members: Stored) -> "_Graph":
         """The graph whose nodes are the communities."""
-        links = self.between(members)
-        return _Graph(links.selectExpr(f"source_community AS {SOURCE}", f"target_community AS {TARGET}", WEIGHT))
+        ends = (f"{end}_community AS {end}" for end in (SOURCE, TARGET))
+        return _Graph(self.between(members).selectExpr(*ends, WEIGHT))
 
-    def sweep(self, members: DataFrame, number: int) -> tuple[DataFrame, Fraction]:
-        """The members after one sweep of moves, and their exact modularity before it."""
-        volumes = members.groupBy(COMMUNITY).agg(F.expr(f"sum({_STRENGTH}) AS volume"))
+    def sweep(self, members: Stored, number: int) -> tuple[_Grouping, Stored]:
+        """``members`` with their modularity, and the members after one sweep of moves, from one pass."""
+        neighbours = members.rows.selectExpr(f"{NODE} AS {TARGET}", COMMUNITY, "volume")
+        may_move = f"getbit(xxhash64({SOURCE}, {number // 2}), 0) = {number % 2}"
         options = (
-            self.links.join(members.selectExpr(f"{NODE} AS {TARGET}", COMMUNITY), TARGET)
-            .groupBy(SOURCE, _STRENGTH, COMMUNITY)
-            .agg(F.expr(f"sum({WEIGHT}) AS {WEIGHT}"), F.expr(f"max(IF({SOURCE} = {TARGET}, {WEIGHT}, NULL)) AS loop"))
-            .join(volumes, COMMUNITY)
-            .selectExpr("*", "loop IS NOT NULL AS is_own", f"CAST({_STRENGTH} AS double) / {self.weight} AS pull")
-            .where(f"is_own OR pmod(xxhash64({SOURCE}, {number // _HALVES}) + {number % _HALVES}, {_HALVES}) = 0")
+            self.links.join(members.as_lookup(neighbours), TARGET)
+            .groupBy(SOURCE, "strength", COMMUNITY, "volume")
+            .agg(F.expr(f"sum({WEIGHT}) AS pull"), F.expr(f"max(IF({IS_LOOP}, {WEIGHT}, NULL)) AS loop"))
+            .selectExpr("*", "loop IS NOT NULL AS is_own")
+            .where(f"is_own OR {may_move}")
         )
-        gain = f"IF(is_own, {WEIGHT} - loop - pull * (volume - {_STRENGTH}), {WEIGHT} - pull * volume)"
-        moved = options.groupBy(F.col(SOURCE).alias(NODE), _STRENGTH).agg(
+        # The weight that ties a node to the others in a community, less what chance would give.
+        gain = f"pull - coalesce(loop, 0) - strength / {self.weight} * (volume - IF(is_own, strength, 0))"
+        choices = options.groupBy(F.col(SOURCE).alias(NODE), "strength").agg(
             F.expr(f"max(struct({gain}, is_own, {COMMUNITY})).{COMMUNITY} AS {COMMUNITY}"),
-            F.expr(f"max(IF(is_own, {WEIGHT}, 0)) AS inside"),
+            F.expr("max(IF(is_own, pull, 0)) AS own_pull"),
             F.expr("max(IF(is_own, volume, 0)) AS own_volume"),
         )
-        moved, sums = scratch_table(
-            moved, inside=F.sum("inside"), expected=F.expr(f"sum(CAST({_STRENGTH} AS decimal(18, 0)) * own_volume)")
+        moved = _members(
+            choices,
+            inside=F.expr("coalesce(sum(own_pull), 0)"),
+            by_chance=F.expr("coalesce(sum(CAST(strength AS decimal(18, 0)) * own_volume), 0)"),
         )
-        modularity = Fraction(sums["inside"] or 0, self.weight) - Fraction(sums["expected"] or 0) / self.weight**2
-        return moved.select(NODE, _STRENGTH, COMMUNITY), modularity
+        inside, by_chance = (Fraction(moved.metrics[name]) for name in ("inside", "by_chance"))
+        return _Grouping(members, inside / self.weight - by_chance / self.weight**2), moved
 
 
-def _louvain(graph: _Graph, start: DataFrame, min_gain: float) -> tuple[DataFrame, Fraction]:
-    members, _, modularity = _settle(graph, start, min_gain)
-    coarse_members = members
+def _louvain(graph: _Graph, start: Stored, min_gain: float) -> _Grouping:
+    overall = coarse = _settle(graph, start, min_gain)
     while True:
-        graph = graph.contracted(coarse_members)
-        coarse_members, before, modularity = _settle(graph, graph.each_alone(), min_gain)
-        if modularity > before:
-            merged = coarse_members.selectExpr(f"{NODE} AS {COMMUNITY}", f"{COMMUNITY} AS merged")
-            members, _ = scratch_table(members.join(merged, COMMUNITY).selectExpr(NODE, _STRENGTH, f"merged AS {COMMUNITY}"))
-        if modularity - before <= min_gain:
-            return members, modularity
-
-
-def _settle(graph: _Graph, members: DataFrame, min_gain: float) -> tuple[DataFrame, Fraction, Fraction]:
-    """Sweep until both halves in turn have gained too little: the best members, first and best modularity."""
-    moved, first = graph.sweep(members, 0)
-    best, history = (members, first), [first]
-    for number in itertools.count(1):
-        members = moved
-        moved, modularity = graph.sweep(members, number)
-        if modularity > best[1]:
-            best = members, modularity
-        history.append(best[1])
-        if number >= _HALVES and history[-1] - history[-1 - _HALVES] <= min_gain * _HALVES:
-            return best[0], first, best[1]
+        graph = graph.contracted(coarse.members)
+        coarse = _settle(graph, graph.each_alone(), min_gain)
+        gain = coarse.modularity - overall.modularity
+        if gain > 0:
+            merges = coarse.members.rows.selectExpr(f"{NODE} AS {COMMUNITY}", f"{COMMUNITY} AS merged")
+            merged = overall.members.rows.join(coarse.members.as_lookup(merges), COMMUNITY)
+            members = _members(merged.selectExpr(NODE, "strength", f"merged AS {COMMUNITY}"))
+            overall = _Grouping(members, coarse.modularity)
+        if gain <= min_gain:
+            return overall
+
+
+def _settle(graph: _Graph, members: Stored, min_gain: float) -> _Grouping:
+    """Sweep until two sweeps in a row have together gained too little."""
+    best_so_far: list[_Grouping] = []
+    for number in itertools.count():
+        grouping, members = graph.sweep(members, number)
+        best_so_far.append(max([*best_so_far[-1:], grouping], key=lambda candidate: candidate.modularity))
+        if number >= 2 and best_so_far[-1].modularity - best_so_far[-3].modularity <= 2 * min_gain:
+            return best_so_far[-1]

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.network.links import NODE, SOURCE, TARGET, both_ways
+from skyledger.network.links import IS_LOOP, NODE, SOURCE, TARGET, both_ways
 from skyledger.schema import AIRPORT, DESTINATION, ORIGIN, ROUTE, YEAR
-from skyledger.workspace import scratch_table
+from skyledger.workspace import Stored, checkpoint, scratch_table
 
 COMPONENT = "component"
 
@@ -19,25 +19,33 @@ def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFr
     smallest pointer's pointer in the neighbourhood (Zhang, Azad and Hu, "FastSV", 2020). Pointers
     thereby skip ahead, and a chain settles in about the logarithm of its length.
     """
-    links, _ = scratch_table(both_ways(links.select(*within, SOURCE, TARGET), with_loops=True).distinct())
-    pointers, _ = scratch_table(links.groupBy(*within, F.col(SOURCE).alias(NODE)).agg(F.min(TARGET).alias(COMPONENT)))
-    own_pointer = F.max(F.when(F.col(SOURCE) == F.col(TARGET), F.col(COMPONENT))).alias("previous")
+    links = checkpoint(both_ways(links.select(*within, SOURCE, TARGET), with_loops=True).distinct()).rows
+    pointers = scratch_table(links.groupBy(*within, F.col(SOURCE).alias(NODE)).agg(F.min(TARGET).alias(COMPONENT)))
     while True:
-        onward = pointers.select(*within, F.col(NODE).alias(COMPONENT), F.col(COMPONENT).alias("onward"))
-        offers = pointers.join(onward, [*within, COMPONENT]).select(*within, F.col(NODE).alias(TARGET), COMPONENT, "onward")
-        best = links.join(offers, [*within, TARGET]).groupBy(*within, SOURCE).agg(F.min("onward").alias("best"), own_pointer)
-        takers = best.selectExpr(*within, "best", f"stack(2, {SOURCE}, previous, previous, NULL) AS ({NODE}, previous)")
-        pointers, step = scratch_table(
-            takers.groupBy(*within, NODE).agg(F.min("best").alias(COMPONENT), F.max("previous").alias("previous")),
-            moved=F.count_if(F.col(COMPONENT) != F.col("previous")),
-        )
-        if not step["moved"]:
-            return pointers.drop("previous")
+        pointers = scratch_table(_step(links, pointers, within), moved=F.expr(f"count_if({COMPONENT} != previous)"))
+        if not pointers.metrics["moved"]:
+            return pointers.rows.drop("previous")
 
 
 def yearly_components(stages: DataFrame) -> DataFrame:
     """Per year, each airport's component and its size. An airport that only flew to itself is one alone."""
-    links = stages.dropna(subset=[YEAR, *ROUTE]).select(YEAR, F.col(ORIGIN).alias(SOURCE), F.col(DESTINATION).alias(TARGET))
-    members = connected_components(links.distinct(), [YEAR])
+    known = stages.dropna(subset=[YEAR, *ROUTE])
+    links = known.select(YEAR, F.col(ORIGIN).alias(SOURCE), F.col(DESTINATION).alias(TARGET)).distinct()
+    members = connected_components(links, [YEAR]).withColumnRenamed(NODE, AIRPORT)
     sizes = members.groupBy(YEAR, COMPONENT).agg(F.count("*").alias("component_size"))
-    return members.join(sizes, [YEAR, COMPONENT]).select(YEAR, F.col(NODE).alias(AIRPORT), COMPONENT, "component_size")
+    return members.join(sizes, [YEAR, COMPONENT]).select(YEAR, AIRPORT, COMPONENT, "component_size")
+
+
+def _step(links: DataFrame, pointers: Stored, within: Sequence[str]) -> DataFrame:
+    """Each node's new pointer beside its ``previous`` one."""
+    onward = pointers.rows.selectExpr(*within, f"{NODE} AS {COMPONENT}", f"{COMPONENT} AS onward")
+    offers = pointers.rows.join(pointers.as_lookup(onward), [*within, COMPONENT]).selectExpr(
+        *within, f"{NODE} AS {TARGET}", COMPONENT, "onward"
+    )
+    best = (
+        links.join(pointers.as_lookup(offers, growth=2), [*within, TARGET])
+        .groupBy(*within, SOURCE)
+        .agg(F.expr("min(onward) AS best"), F.expr(f"max(IF({IS_LOOP}, {COMPONENT}, NULL)) AS previous"))
+    )
+    takers = best.selectExpr(*within, "best", f"stack(2, {SOURCE}, previous, previous, NULL) AS ({NODE}, previous)")
+    return takers.groupBy(*within, NODE).agg(F.expr(f"min(best) AS {COMPONENT}"), F.expr("max(previous) AS previous"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.routes import joins_two_airports
-from skyledger.operators.totals import aggregates
+from skyledger.operators.totals import totals_by
 from skyledger.schema import DESTINATION, ORIGIN
 
 SOURCE = "source"
@@ -14,11 +14,13 @@ TARGET = "target"
 WEIGHT = "weight"
 NODE = "node"
 
+IS_LOOP = f"{SOURCE} = {TARGET}"
+
 
 def directed_links(stages: DataFrame, weight: str, within: Sequence[str] = ()) -> DataFrame:
     """One link per route between two different known airports, weighted by one of the traffic totals."""
-    routes = stages.where(joins_two_airports()).groupBy(*within, F.col(ORIGIN).alias(SOURCE), F.col(DESTINATION).alias(TARGET))
-    return routes.agg(*aggregates(stages, [weight])).withColumnRenamed(weight, WEIGHT)
+    ends = [F.col(ORIGIN).alias(SOURCE), F.col(DESTINATION).alias(TARGET)]
+    return totals_by(stages.where(joins_two_airports()), [*within, *ends], weight).withColumnRenamed(weight, WEIGHT)
 
 
 def both_ways(links: DataFrame, with_loops: bool = False) -> DataFrame:
@@ -26,6 +28,9 @@ def both_ways(links: DataFrame, with_loops: bool = False) -> DataFrame:
 
     A node's link to itself lets one join deliver the node's own state beside that of its neighbours.
     """
-    ends = [(SOURCE, TARGET), (TARGET, SOURCE)] + [(SOURCE, SOURCE), (TARGET, TARGET)] * with_loops
+    ends = [(SOURCE, TARGET), (TARGET, SOURCE)]
+    if with_loops:
+        ends += [(SOURCE, SOURCE), (TARGET, TARGET)]
     copies = ", ".join(f"named_struct('{SOURCE}', {start}, '{TARGET}', {end})" for start, end in ends)
-    return links.selectExpr(*(name for name in links.columns if name not in (SOURCE, TARGET)), f"inline(array({copies}))")
+    others = [name for name in links.columns if name not in (SOURCE, TARGET)]
+    return links.selectExpr(*others, f"inline(array({copies}))")

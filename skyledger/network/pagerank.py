@@ -16,9 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.network.links import SOURCE, TARGET, WEIGHT, directed_links
+from skyledger.network.links import IS_LOOP, SOURCE, TARGET, WEIGHT, directed_links
 from skyledger.schema import AIRPORT, TOTAL_PASSENGERS
-from skyledger.workspace import broadcast_if_fits, checkpoint, checkpoint_measured, size_in_bytes
+from skyledger.workspace import Stored, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -34,49 +34,56 @@ def pagerank(stages: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must be from 0 to below 1, and the tolerance positive.")
+    links = _damped_links(stages, damping)
+    state = _measured(links.rows.where(IS_LOOP).selectExpr(SOURCE, "0D AS score", "1D AS residual_0"))
+    passes, extrapolate = 0, True
+    while state.count and state.metrics["error"] > tolerance / (2 + tolerance):
+        steps, products = _pass_on(links, state)
+        weights = _best_weights(products)
+        # Extrapolation can stall on lopsided networks, whereas plain steps always converge.
+        extrapolate = extrapolate and weights @ products @ weights <= damping ** (2 * _STEPS) * products[0, 0]
+        if not extrapolate:
+            weights = np.eye(_STEPS + 1)[-1]
+        score = F.col("score") + _blend(1 - np.cumsum(weights))
+        state = _measured(steps.select(SOURCE, score.alias("score"), _blend(weights).alias("residual_0")))
+        passes += _STEPS
+    log.info("PageRank of %d airports took %d passes over the links", state.count, passes)
+    score = F.col("score") / (state.metrics["total"] or 1.0)
+    return state.rows.select(F.col(SOURCE).alias(AIRPORT), score.alias("score"))
+
+
+def _damped_links(stages: DataFrame, damping: float) -> Stored:
+    """Each link with the ``share`` of its source's score that it passes on, and an empty loop per airport."""
     flows = checkpoint(directed_links(stages, TOTAL_PASSENGERS).where(F.col(WEIGHT) > 0))
-    ends = flows.selectExpr(f"stack(2, {SOURCE}, {WEIGHT}, {TARGET}, 0L) AS ({SOURCE}, outflow)")
-    nodes = ends.groupBy(SOURCE).agg(F.sum("outflow").alias("outflow"))
-    nodes, measured = checkpoint_measured(nodes, size=size_in_bytes(nodes) + F.count("*") * 8 * _STEPS)
-    # An empty link from each airport to itself carries its own figures through the join with its inflow.
-    links = checkpoint(
-        flows.join(broadcast_if_fits(nodes, measured["size"]), SOURCE)
-        .select(SOURCE, TARGET, (damping * F.col(WEIGHT) / F.col("outflow")).alias("share"))
-        .unionByName(nodes.selectExpr(SOURCE, f"{SOURCE} AS {TARGET}", "0D AS share"))
-    )
-
-    state = nodes.selectExpr(SOURCE, "0D AS score", "1D AS residual_0")
-    extrapolate = True
-    for cycle in itertools.count(1):
-        steps, products = _pass_on(links, state, measured["size"])
-        weights = _best_weights(products) if extrapolate else None
-        if weights is None or weights @ products @ weights > damping ** (2 * _STEPS) * products[0, 0]:
-            # Extrapolation can stall on lopsided networks, whereas plain steps always converge.
-            extrapolate, weights = False, np.eye(_STEPS + 1)[-1]
-        gains = 1 - np.cumsum(weights)
-        state = steps.select(SOURCE, (F.col("score") + _blend(gains)).alias("score"), _blend(weights).alias("residual_0"))
-        error, total = state.agg(F.max(F.abs("residual_0")), F.sum("score")).first()
-        if error is None or error <= tolerance / (2 + tolerance):
-            log.info("PageRank took %d passes over the links", cycle * _STEPS)
-            return state.select(F.col(SOURCE).alias(AIRPORT), (F.col("score") / (total or 1.0)).alias("score"))
-
-
-def _pass_on(links: DataFrame, state: DataFrame, state_bytes: int) -> tuple[DataFrame, np.ndarray]:
+    ends = flows.rows.selectExpr(f"stack(2, {SOURCE}, {WEIGHT}, {TARGET}, 0L) AS ({SOURCE}, outflow)")
+    airports = checkpoint(ends.groupBy(SOURCE).agg(F.sum("outflow").alias("outflow")))
+    share = damping * F.col(WEIGHT) / F.col("outflow")
+    shares = flows.rows.join(airports.as_lookup(), SOURCE).select(SOURCE, TARGET, share.alias("share"))
+    return checkpoint(shares.unionByName(airports.rows.selectExpr(SOURCE, f"{SOURCE} AS {TARGET}", "0D AS share")))
+
+
+def _measured(state: DataFrame) -> Stored:
+    return checkpoint(state, error=F.expr("max(abs(residual_0))"), total=F.sum("score"))
+
+
+def _pass_on(links: Stored, state: Stored) -> tuple[DataFrame, np.ndarray]:
     """The residuals after each of the next steps, and the dot products of every two of them."""
-    kept = [F.expr(f"max(IF({SOURCE} = {TARGET}, score, NULL)) AS score")]
+    rows = state.rows
+    own_figures = [F.expr(f"max(IF({IS_LOOP}, score, NULL)) AS score")]
     for step in range(_STEPS):
-        kept.append(F.expr(f"max(IF({SOURCE} = {TARGET}, residual_{step}, NULL)) AS residual_{step}"))
-        state = (
-            links.join(broadcast_if_fits(state, state_bytes), SOURCE)
-            .groupBy(F.expr(f"{TARGET} AS {SOURCE}"))
-            .agg(*kept, F.expr(f"sum(share * residual_{step}) AS residual_{step + 1}"))
-        )
-    sums = ", ".join(f"coalesce(sum(residual_{i} * residual_{j}), 0)" for i, j in _PAIRS_OF_STEPS)
-    state, measured = checkpoint_measured(state, products=F.expr(f"array({sums})"))
+        if links.is_small:
+            joined = rows.join(links.as_lookup(), SOURCE)
+        else:
+            joined = links.rows.join(state.as_lookup(rows, growth=len(rows.columns) / 3), SOURCE)
+        own_figures.append(F.expr(f"max(IF({IS_LOOP}, residual_{step}, NULL)) AS residual_{step}"))
+        inflow = F.expr(f"sum(share * residual_{step}) AS residual_{step + 1}")
+        rows = joined.groupBy(F.col(TARGET).alias(SOURCE)).agg(*own_figures, inflow)
+    sums = ", ".join(f"sum(residual_{i} * residual_{j})" for i, j in _PAIRS_OF_STEPS)
+    steps = checkpoint(rows, products=F.expr(f"array({sums})"))
     products = np.zeros((_STEPS + 1, _STEPS + 1))
-    for (i, j), product in zip(_PAIRS_OF_STEPS, measured["products"]):
+    for (i, j), product in zip(_PAIRS_OF_STEPS, steps.metrics["products"]):
         products[i, j] = products[j, i] = product
-    return state, products
+    return steps.rows, products
 
 
 def _best_weights(products: np.ndarray) -> np.ndarray:

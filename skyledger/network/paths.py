@@ -18,17 +18,16 @@ from skyledger.network.links import NODE, SOURCE, TARGET, WEIGHT, both_ways, dir
 from skyledger.network.searches import WORD_BITS, Adjacency, dependencies, newly_reached
 from skyledger.operators.ranking import with_positions
 from skyledger.schema import AIRPORT, POSITION, TOTAL_FLIGHTS, YEAR
-from skyledger.workspace import BROADCAST_LIMIT_BYTES, checkpoint_measured, scratch_table, size_in_bytes
+from skyledger.workspace import checkpoint, scratch_table
 
 
-def reach(stages: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def reach(stages: DataFrame) -> DataFrame:
     """Per year and departure airport: the airports one stage away, all reachable ones, and their distances."""
-    links = directed_links(stages.where(F.isnotnull(YEAR)), TOTAL_FLIGHTS, [YEAR]).drop(WEIGHT)
-    links, measured = checkpoint_measured(links, size=size_in_bytes(links))
-    search = _reach_in_tasks if measured["size"] <= broadcast_limit_bytes else _reach_by_joins
+    links = checkpoint(directed_links(stages.where(F.isnotnull(YEAR)), TOTAL_FLIGHTS, [YEAR]).drop(WEIGHT))
+    search = _reach_in_tasks if links.fits_broadcast else _reach_by_joins
     found, distance = F.col("found"), F.col("distance")
     return (
-        search(links)
+        search(links.rows)
         .groupBy(YEAR, F.col(NODE).alias(AIRPORT))
         .agg(
             F.sum(F.when(distance == 1, found)).alias("direct"),
@@ -39,18 +38,17 @@ def reach(stages: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES)
     )
 
 
-def betweenness(stages: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def betweenness(stages: DataFrame) -> DataFrame:
     """Per airport: its neighbours, and the summed fractions of other pairs' shortest paths through it.
 
     Direction, year and traffic do not matter, and the figure is not normalised.
     """
-    links = both_ways(directed_links(stages, TOTAL_FLIGHTS).drop(WEIGHT)).distinct()
-    links, measured = checkpoint_measured(links, size=size_in_bytes(links))
-    search = _credit_in_tasks if measured["size"] <= broadcast_limit_bytes else _credit_by_joins
-    neighbours = links.select(F.col(SOURCE).alias(NODE), F.lit(0.0).alias("credit"), F.lit(1).alias("links"))
+    links = checkpoint(both_ways(directed_links(stages, TOTAL_FLIGHTS).drop(WEIGHT)).distinct())
+    search = _credit_in_tasks if links.fits_broadcast else _credit_by_joins
+    neighbours = links.rows.selectExpr(f"{SOURCE} AS {NODE}", "0D AS credit", "1 AS links")
     # Each pair of airports is searched from both of its ends.
     return (
-        neighbours.unionByName(search(links), allowMissingColumns=True)
+        neighbours.unionByName(search(links.rows), allowMissingColumns=True)
         .groupBy(F.col(NODE).alias(AIRPORT))
         .agg(F.sum("links").alias("links"), (F.sum("credit") / 2).alias("betweenness"))
     )
@@ -58,25 +56,26 @@ def betweenness(stages: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_
 
 def _spread(starts: DataFrame) -> DataFrame:
     """One partition per core: these rows are tiny, but each stands for a whole search."""
-    return starts.repartition(starts.sparkSession.sparkContext.defaultParallelism, *starts.columns)
+    return starts.repartition(starts.sparkSession.sparkContext.defaultParallelism)
 
 
 def _reach_in_tasks(links: DataFrame) -> DataFrame:
+    """How many goals each airport has ``found`` at each ``distance``, in parts that add up."""
     shared = links.sparkSession.sparkContext.broadcast(links.toArrow())
-    schema = pa.schema({YEAR: pa.int32(), NODE: pa.string(), "distance": pa.int32(), "found": pa.int64()})
+
+    def search_year(year: int, goals: pa.Array) -> Iterator[pa.RecordBatch]:
+        network = shared.value.filter(shared.value[YEAR].to_numpy() == year)
+        backwards = Adjacency(network[TARGET], network[SOURCE])
+        for distance, nodes, found in newly_reached(backwards, backwards.numbers(goals)):
+            years, distances = (np.full(len(nodes), value, np.int32) for value in (year, distance))
+            airports = backwards.codes.take(nodes)
+            yield pa.record_batch({YEAR: years, NODE: airports, "distance": distances, "found": found})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_years = shared.value[YEAR].to_numpy()
         for batch in batches:
             years = batch[YEAR].to_numpy()
             for year in np.unique(years):
-                network = shared.value.filter(all_years == year)
-                backwards = Adjacency(network[TARGET], network[SOURCE])
-                goals = backwards.numbers(batch[TARGET].filter(years == year))
-                for first in range(0, len(goals), WORD_BITS):
-                    for distance, (nodes, found) in enumerate(newly_reached(backwards, goals[first : first + WORD_BITS]), 1):
-                        columns = [np.full(len(nodes), year), backwards.codes.take(nodes), np.full(len(nodes), distance), found]
-                        yield pa.record_batch(columns, schema=schema)
+                yield from search_year(year, batch[TARGET].filter(years == year))
 
     goals = _spread(links.select(YEAR, TARGET).distinct()).sortWithinPartitions(YEAR)
     return goals.mapInArrow(search, f"{YEAR} int, {NODE} string, distance int, found bigint")
@@ -89,22 +88,24 @@ def _reach_by_joins(links: DataFrame) -> DataFrame:
     state = goals.selectExpr(
         YEAR, f"{TARGET} AS {NODE}", f"{POSITION} DIV {WORD_BITS} AS word", f"{bit} AS seen", f"{bit} AS fresh"
     )
-    findings = []
+    frontier, findings = state, []
     for distance in itertools.count(1):
-        frontier = state.where("fresh != 0").withColumnRenamed(NODE, TARGET)
-        arriving = links.join(frontier, [YEAR, TARGET]).selectExpr(YEAR, f"{SOURCE} AS {NODE}", "word", "0L AS seen", "fresh")
-        state, step = scratch_table(
-            arriving.unionByName(state)
+        arriving = links.join(frontier.withColumnRenamed(NODE, TARGET), [YEAR, TARGET])
+        step = scratch_table(
+            arriving.selectExpr(YEAR, f"{SOURCE} AS {NODE}", "word", "0L AS seen", "fresh")
+            .unionByName(state)
             .groupBy(YEAR, NODE, "word")
             .agg(F.expr("bit_or(seen | fresh) AS seen"), F.expr("bit_or(fresh) & ~bit_or(seen) AS fresh")),
-            moved=F.count_if(F.col("fresh") != 0),
+            moved=F.expr("count_if(fresh != 0)"),
         )
-        findings.append(state.where("fresh != 0").selectExpr(YEAR, NODE, f"{distance} AS distance", "bit_count(fresh) AS found"))
-        if not step["moved"]:
+        state, frontier = step.rows, step.rows.where("fresh != 0")
+        findings.append(frontier.selectExpr(YEAR, NODE, f"{distance} AS distance", "bit_count(fresh) AS found"))
+        if not step.metrics["moved"]:
             return reduce(DataFrame.unionByName, findings)
 
 
 def _credit_in_tasks(links: DataFrame) -> DataFrame:
+    """Each airport's ``credit`` for the shortest paths through it, in parts that add up."""
     shared = links.sparkSession.sparkContext.broadcast(links.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,17 +126,18 @@ def _credit_by_joins(links: DataFrame) -> DataFrame:
         return moved.groupBy("start", F.col(TARGET).alias(NODE)).agg(F.expr(f"sum({value}) AS received"))
 
     starts = links.selectExpr(f"{SOURCE} AS start", f"{SOURCE} AS {NODE}", "1D AS paths").distinct()
-    levels = [scratch_table(starts)[0]]
+    levels = [scratch_table(starts).rows]
     while True:
         # Links go both ways, so a neighbour that is not new lies on one of the last two levels.
         known = reduce(DataFrame.unionByName, levels[-2:])
-        level, step = scratch_table(pass_on(levels[-1], "paths").join(known, search, "left_anti").toDF(*search, "paths"))
-        if not step["rows"]:
+        reached = pass_on(levels[-1], "paths").join(known, search, "left_anti")
+        level = scratch_table(reached.withColumnRenamed("received", "paths"))
+        if not level.count:
             break
-        levels.append(level)
+        levels.append(level.rows)
 
     credited = [levels[-1].withColumn("credit", F.lit(0.0))]
-    for level in reversed(levels[1:-1]):
-        owed = level.join(pass_on(credited[-1], "(1 + credit) / paths"), search, "left")
-        credited.append(scratch_table(owed.selectExpr(*search, "paths", "paths * coalesce(received, 0) AS credit"))[0])
+    for nearer in reversed(levels[1:-1]):
+        owed = nearer.join(pass_on(credited[-1], "(1 + credit) / paths"), search, "left")
+        credited.append(scratch_table(owed.selectExpr(*search, "paths", "paths * nvl(received, 0) AS credit")).rows)
     return reduce(DataFrame.unionByName, credited).select(NODE, "credit")

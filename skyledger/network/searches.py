@@ -1,5 +1,6 @@
 """Breadth-first searches that tasks run on a broadcast network, each from its own starting airports."""
 
+import itertools
 import sys
 from collections.abc import Iterator
 
@@ -35,24 +36,26 @@ class Adjacency:
         return np.repeat(nodes, degrees), self.neighbours[np.repeat(jumps, degrees) + np.arange(degrees.sum())]
 
 
-def newly_reached(backwards: Adjacency, goals: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For distance 1, 2 and so on: the airports that far from any of up to 64 ``goals``, and from how many.
+def newly_reached(backwards: Adjacency, goals: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Distances, each with the airports that lie that far from some of the ``goals``, and from how many.
 
-    Each goal is one bit of a word, so all are searched for at once along the reversed links.
+    Each goal is one bit of a word, so 64 are searched for at once along the reversed links.
     """
-    seen = np.zeros(len(backwards.codes), np.uint64)
-    seen[goals] = np.uint64(1) << np.arange(len(goals), dtype=np.uint64)
-    fresh, frontier = seen.copy(), goals
-    while True:
-        starts, ends = backwards.links_from(frontier)
-        arriving = np.zeros_like(seen)
-        np.bitwise_or.at(arriving, ends, fresh[starts])
-        fresh = arriving & ~seen
-        frontier = np.flatnonzero(fresh)
-        if not frontier.size:
-            return
-        seen |= fresh
-        yield frontier, np.bitwise_count(fresh[frontier]).astype(np.int64)
+    for first in range(0, len(goals), WORD_BITS):
+        frontier = goals[first : first + WORD_BITS]
+        fresh = np.zeros(len(backwards.codes), np.uint64)
+        fresh[frontier] = np.uint64(1) << np.arange(len(frontier), dtype=np.uint64)
+        seen = fresh.copy()
+        for distance in itertools.count(1):
+            starts, ends = backwards.links_from(frontier)
+            arriving = np.zeros_like(seen)
+            np.bitwise_or.at(arriving, ends, fresh[starts])
+            fresh = arriving & ~seen
+            frontier = np.flatnonzero(fresh)
+            if not frontier.size:
+                break
+            seen |= fresh
+            yield distance, frontier, np.bitwise_count(fresh[frontier]).astype(np.int64)
 
 
 def dependencies(network: Adjacency, start: int) -> np.ndarray:

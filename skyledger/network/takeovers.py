@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.ratios import percent
 from skyledger.operators.totals import grand_total, totals_by
 from skyledger.schema import AIRLINE, SUCCESSOR, TOTAL_PASSENGERS
-from skyledger.workspace import checkpoint, scratch_table
+from skyledger.workspace import Stored, checkpoint, scratch_table
 
 GROUP = "airline_group"
 
@@ -21,27 +21,22 @@ def final_owners(airlines: DataFrame) -> DataFrame:
     until one is as long as any chain can be and so lands on the end or inside the cycle.
     """
     taken_over = airlines.where(F.isnotnull(SUCCESSOR))
-    leaps, counted = scratch_table(taken_over.selectExpr(AIRLINE, f"{SUCCESSOR} AS ahead", f"{AIRLINE} AS smallest"))
-
-    def continued(walks: DataFrame) -> DataFrame:
-        onward = leaps.selectExpr(f"{AIRLINE} AS ahead", "ahead AS further", "smallest AS smallest_further")
-        return walks.join(onward, "ahead", "left")
-
+    leaps = scratch_table(taken_over.selectExpr(AIRLINE, f"{SUCCESSOR} AS ahead", f"{AIRLINE} AS smallest"))
     length = 1
-    while length < counted["rows"]:
-        walks = leaps
+    while length < leaps.count:
+        walks = leaps.rows
         for _ in range(_LEAPS_PER_STEP - 1):
-            walks = continued(walks).selectExpr(
+            walks = _continued(walks, leaps).selectExpr(
                 AIRLINE, "coalesce(further, ahead) AS ahead", "least(smallest, smallest_further) AS smallest"
             )
-        leaps, _ = scratch_table(walks)
+        leaps = scratch_table(walks)
         length *= _LEAPS_PER_STEP
-    return continued(leaps).select(AIRLINE, F.coalesce("smallest_further", "ahead").alias(GROUP))
+    return _continued(leaps.rows, leaps).select(AIRLINE, F.coalesce("smallest_further", "ahead").alias(GROUP))
 
 
 def group_share(stages: DataFrame, airlines: DataFrame) -> DataFrame:
     """Each known airline's passengers, its present-day group, and that group's share of all passengers."""
-    totals = checkpoint(totals_by(stages, [AIRLINE], TOTAL_PASSENGERS))
+    totals = checkpoint(totals_by(stages, [AIRLINE], TOTAL_PASSENGERS)).rows
     return (
         totals.where(F.isnotnull(AIRLINE))
         .join(final_owners(airlines), AIRLINE, "left")
@@ -49,3 +44,9 @@ def group_share(stages: DataFrame, airlines: DataFrame) -> DataFrame:
         .withColumn("group_passengers", F.sum(TOTAL_PASSENGERS).over(Window.partitionBy(GROUP)))
         .withColumn("group_share_pct", percent(F.col("group_passengers"), grand_total(totals, TOTAL_PASSENGERS)))
     )
+
+
+def _continued(walks: DataFrame, leaps: Stored) -> DataFrame:
+    """Each walk beside the leap that starts where it ends, if the chain goes on."""
+    onward = leaps.rows.selectExpr(f"{AIRLINE} AS ahead", "ahead AS further", "smallest AS smallest_further")
+    return walks.join(leaps.as_lookup(onward), "ahead", "left")

@@ -6,21 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_next(rows: DataFrame, key: str, order: Sequence[str], period: Column) -> DataFrame:
-    """Each row that has a successor within its ``key``, with that row's ``order`` columns as ``next``.
+def with_next(rows: DataFrame, key: str, order: Sequence[str], period: Column, wanted: Sequence[str]) -> DataFrame:
+    """Each row that has a successor within its ``key``, with that row's ``wanted`` columns as ``next``.
 
     ``period`` must never fall as ``order`` rises, like the week of a time. Rows are linked within their
     period, and only the first and last row of each period meet the rest of their key.
     """
-    following = F.lead(F.struct(*order))
-    inside = Window.partitionBy(key, "period").orderBy(*order)
+    following = F.lead(F.struct(*wanted))
+    # Sorting by a number is much faster than by a key whose first bytes are mostly the same.
+    inside = Window.partitionBy(F.xxhash64(key, "period"), key, "period").orderBy(*order)
+    overall = Window.partitionBy(F.xxhash64(key), key).orderBy(*order)
     linked = rows.withColumn("period", period).select(
         *rows.columns, following.over(inside).alias("next"), (F.row_number().over(inside) == 1).alias("opens")
     )
     closes = F.isnull("next")
     across = (
         linked.where(F.col("opens") | closes)
-        .withColumn("beyond", following.over(Window.partitionBy(key).orderBy(*order)))
+        .withColumn("beyond", following.over(overall))
         .where(closes & F.isnotnull("beyond"))
         .select(*rows.columns, F.col("beyond").alias("next"))
     )

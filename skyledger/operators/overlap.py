@@ -18,13 +18,13 @@ def intersections(holdings: DataFrame, owner: str, item: Sequence[str], within:
     The owners of an item are packed into bit masks, and each owner adds up the masks of its items bit
     by bit. Two owners first meet in one row in the result, however many items they have in common.
     """
-    holdings = checkpoint(holdings.select(within, owner, *item).distinct())
+    holdings = checkpoint(holdings.select(within, owner, *item).distinct()).rows
     owners = checkpoint(
         holdings.groupBy(within, owner)
         .agg(F.count("*").alias("size"))
         .withColumn("number", F.row_number().over(Window.partitionBy(within).orderBy(owner)) - 1)
     )
-    numbered = holdings.join(owners, [within, owner]).select(within, *item, "number")
+    numbered = holdings.join(owners.as_lookup(), [within, owner]).select(within, *item, "number")
     own_word = F.expr(f"number DIV {_WORD_BITS}")
     masks = numbered.groupBy(within, *item, own_word.alias("word")).agg(
         F.expr(f"bit_or(shiftleft(1, number % {_WORD_BITS}))").alias("mask")
@@ -41,5 +41,5 @@ def intersections(holdings: DataFrame, owner: str, item: Sequence[str], within:
     )
     for side in "ab":
         names = {owner: f"owner_{side}", "size": f"size_{side}", "number": f"number_{side}"}
-        shared = shared.join(owners.withColumnsRenamed(names), [within, f"number_{side}"])
+        shared = shared.join(owners.as_lookup(owners.rows.withColumnsRenamed(names)), [within, f"number_{side}"])
     return shared.select(within, "owner_a", "owner_b", "size_a", "size_b", "shared")

@@ -46,14 +46,12 @@ def totals_by_each(rows: DataFrame, key_sets: Sequence[Sequence[str]], *totals:
     keys = list(dict.fromkeys(key for key_set in key_sets for key in key_set))
     totals = totals or ALL_TOTALS
     grouped = rows.groupingSets([list(key_set) for key_set in key_sets], *keys)
-    stored = checkpoint(grouped.agg(F.grouping_id().alias("left_out"), *aggregates(rows, totals)))
+    stored = checkpoint(grouped.agg(F.grouping_id().alias("left_out"), *aggregates(rows, totals))).rows
 
     def left_out(key_set: Sequence[str]) -> int:
         return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in key_set)
 
-    return [
-        stored.where(F.col("left_out") == left_out(key_set)).select(*key_set, *totals) for key_set in key_sets
-    ]
+    return [stored.where(F.col("left_out") == left_out(key_set)).select(*key_set, *totals) for key_set in key_sets]
 
 
 def grand_total(totals: DataFrame, column: str) -> Column:

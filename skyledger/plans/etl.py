@@ -75,7 +75,9 @@ def build_store(
     """
     if files.is_within(spark, source, store):
         raise StoreError(f"Refusing to replace {store}: it holds the source {source}.")
-    sampled = read_csv(spark, source, fraction=fraction, seed=seed, infer_types=settings.infer_types, dialect=settings.dialect)
+    sampled = read_csv(
+        spark, source, fraction=fraction, seed=seed, infer_types=settings.infer_types, dialect=settings.dialect
+    )
     counted, counts = observe(sampled, rows=F.count("*"))
     stages = write_store(
         cleaning.clean(counted, settings.codes),
@@ -87,7 +89,7 @@ def build_store(
     rows_kept = stages.count()
     # When no row reaches the write, Spark may drop the part of the plan that did the counting.
     build = Build(stages, len(sampled.columns), counts.get["rows"] if rows_kept else sampled.count(), rows_kept)
-    log.info("%d columns; %d rows after sampling, %d after filtering", build.columns, build.rows_sampled, build.rows_kept)
+    log.info("%d columns; %d rows after sampling, %d after filtering", build.columns, build.rows_sampled, rows_kept)
     return build
 
 

@@ -11,7 +11,7 @@ from skyledger.preparation.cleaning import clean, is_commercial
 from skyledger.schema import MONTH, PASSENGERS, VERSION, YEAR
 from skyledger.sources import files
 from skyledger.sources.store import StoreError, partition_columns, read_store, replace_partitions
-from skyledger.workspace import broadcast_if_small
+from skyledger.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def differences(stages: DataFrame, reissues: DataFrame) -> DataFrame:
     Rows are compared on the columns that both tables have, and copies count one by one. Both sides go
     through one aggregate, which takes the place of a full outer join and combines copies early.
     """
-    versions = broadcast_if_small(_dated(reissues).groupBy(*BY_MONTH).agg(F.max(VERSION).alias(VERSION)))
+    versions = checkpoint(_dated(reissues).groupBy(*BY_MONTH).agg(F.max(VERSION).alias(VERSION))).as_lookup()
     compared = [name for name in reissues.columns if name in stages.columns and name != VERSION]
     before = stages.join(versions, BY_MONTH).select(*compared, VERSION, F.lit(False).alias("is_new"))
     after = reissues.join(versions, [*BY_MONTH, VERSION]).select(*compared, VERSION, F.lit(True).alias("is_new"))
@@ -78,7 +78,8 @@ def replace_months(reissues: DataFrame, store: str) -> int:
 def monthly_summary(spark: SparkSession, store: str) -> DataFrame:
     """The totals of each month in the store, with the version it holds; null if never reissued."""
     versions = _as_table(spark, _applied_versions(spark, store))
-    return totals_by(read_store(spark, store), BY_MONTH).join(versions, BY_MONTH, "left").select(*BY_MONTH, VERSION, *ALL_TOTALS)
+    totals = totals_by(read_store(spark, store), BY_MONTH)
+    return totals.join(versions, BY_MONTH, "left").select(*BY_MONTH, VERSION, *ALL_TOTALS)
 
 
 def _dated(reissues: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ deleted stage, so neither the order in which feeds arrive nor a feed that arrive
 """
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.schema import OPERATION, REVISED_AT, REVISION_ID, STAGE_ID
 from skyledger.sources.store import write_store
 from skyledger.sources.versioned import VersionedTable
-from skyledger.workspace import broadcast_if_fits, checkpoint_measured, size_in_bytes
+from skyledger.workspace import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -59,20 +58,23 @@ class RevisableStages:
         """Apply the valid revisions of ``feed``, and store the others in ``rejected_dir``.
 
         A delete removes every row of its stage. An insert or update leaves exactly one, with the
-        revision's values and null in the columns that the feed does not carry.
+        revision's values and null in the columns that the feed does not carry. If the numbers of the
+        revised stages fit a broadcast, the other stages are rewritten without any shuffle.
         """
         write_store(feed.where(~is_valid()), rejected_dir, max_files=None)
-        incoming = winners(feed.where(is_valid()))
-        incoming, measured = checkpoint_measured(
-            incoming, slices=F.collect_set(self.table.slice_by), size=size_in_bytes(incoming.select(STAGE_ID))
-        )
-        slices: Sequence[int] = measured["slices"]
+        incoming = scratch_table(winners(feed.where(is_valid())), slices=F.collect_set(self.table.slice_by))
+        slices = incoming.metrics["slices"]
         stored = self.table.read(slices)
         was_revised = F.isnotnull(OPERATION)
-        revised = winners(stored.where(was_revised).select(incoming.columns).unionByName(incoming))
-        revised_now = broadcast_if_fits(incoming.select(STAGE_ID), measured["size"])
-        untouched = stored.where(~was_revised).join(revised_now, STAGE_ID, "left_anti")
-        self.table.commit(untouched.unionByName(revised, allowMissingColumns=True).to(stored.schema), slices)
+
+        revised = winners(stored.where(was_revised).select(incoming.rows.columns).unionByName(incoming.rows))
+        revised = stored.limit(0).unionByName(revised, allowMissingColumns=True)
+        numbers = checkpoint(incoming.rows.select(STAGE_ID))
+        untouched = stored.where(~was_revised).join(numbers.as_lookup(), STAGE_ID, "left_anti")
+        if numbers.fits_broadcast:
+            self.table.commit(revised, slices, carried_over=untouched)
+        else:
+            self.table.commit(revised.unionByName(untouched), slices)
         log.info("Rewrote %d slices of %s; invalid revisions are in %s", len(slices), self.table.path, rejected_dir)
 
     def read(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.totals import ALL_TOTALS, totals_by
 from skyledger.schema import AIRLINE, MONTH, TOTAL_FLIGHTS, YEAR
 from skyledger.sources.versioned import VersionedTable
-from skyledger.workspace import checkpoint_measured
+from skyledger.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,8 @@ class RunningTotals:
             return False
         merged, slices = totals_by(rows, self.keys, *self.totals), None
         if self._sliced:
-            merged, touched = checkpoint_measured(merged, slices=F.collect_set(self.table.slice_by))
-            slices = touched["slices"]
+            added = checkpoint(merged, slices=F.collect_set(self.table.slice_by))
+            merged, slices = added.rows, added.metrics["slices"]
         if self.table.exists():
             merged = totals_by(merged.unionByName(self.table.read(slices)), self.keys, *self.totals)
         self.table.commit(merged.where(F.col(TOTAL_FLIGHTS) != 0), slices, delivery, number)

@@ -64,7 +64,7 @@ def row_counts(stages: DataFrame) -> DataFrame:
 
 def traffic_by_code(stages: DataFrame) -> DataFrame:
     """The traffic under each stage code of raw ``stages``, and whether cleaning keeps it."""
-    codes = checkpoint(totals_by(fill_measures(stages), [STAGE_CODE]))
+    codes = checkpoint(totals_by(fill_measures(stages), [STAGE_CODE])).rows
     return codes.select(
         STAGE_CODE,
         F.coalesce(is_commercial(), F.lit(False)).alias("kept"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.schema import AIRLINE, PASSENGERS, STAGE_ID
-from skyledger.workspace import broadcast_if_small
+from skyledger.workspace import checkpoint
 
 # The default sample: 2 % of the rows, drawn with seed 42.
 FRACTION = 0.02
@@ -57,11 +57,11 @@ def stratified_sample(rows: DataFrame, size: int = 100, seed: int = SEED, stratu
     stratum of any size sends only a few hundred rows to its task.
     """
     shortlist = size + _SHORTLIST_MARGIN + math.sqrt(_SHORTLIST_MARGIN**2 + 2 * _SHORTLIST_MARGIN * size)
-    sizes = broadcast_if_small(rows.groupBy(F.col(stratum).alias("sized")).agg(F.count("*").alias("stratum_rows")))
+    sizes = checkpoint(rows.groupBy(F.col(stratum).alias("sized")).agg(F.count("*").alias("stratum_rows")))
     stratum_rows = F.col("stratum_rows")
     return (
         rows.withColumn("ticket", F.rand(seed))
-        .join(sizes, F.col(stratum).eqNullSafe(F.col("sized")))
+        .join(sizes.as_lookup(), F.col(stratum).eqNullSafe(F.col("sized")))
         .where(F.col("ticket") * stratum_rows < shortlist)
         .withColumn("place", F.row_number().over(Window.partitionBy(stratum).orderBy("ticket")))
         .where(F.col("place") <= size)

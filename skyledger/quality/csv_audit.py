@@ -24,25 +24,20 @@ from skyledger.schema import (
     STAGE_TYPES,
     YEAR,
 )
-from skyledger.sources.csv_layouts import (
-    CSV_ENDING,
-    FILE_TABLE_LIMIT_BYTES,
-    HEADER,
-    LAYOUT,
-    Dialect,
-    Layouts,
-    layout_of,
-)
+from skyledger.sources.csv_layouts import CSV_ENDING, HEADER, LAYOUT, Dialect, Layouts, distinct_headers, layout_key
 from skyledger.sources.store import write_sorted_out
-from skyledger.workspace import broadcast_if_small, checkpoint, observe
+from skyledger.workspace import Stored, checkpoint, observe
 
 log = logging.getLogger(__name__)
 
 REASON = "reason"
 
-_WHOLE_NUMBER = r"-?[0-9]++(\.0++)?"
-_STRICT_NUMBERS = {CARGO: r"-?[0-9]++(\.[0-9]++)?", PASSENGERS: _WHOLE_NUMBER, YEAR: _WHOLE_NUMBER, MONTH: _WHOLE_NUMBER}
-_QUOTED_REST = r'(?:[^"]++|"")*+"'
+# How the figures that analyses rely on must be written.
+_STRICT_NUMBERS = {CARGO: r"-?[0-9]++(\.[0-9]++)?"} | dict.fromkeys((PASSENGERS, YEAR, MONTH), r"-?[0-9]++(\.0++)?")
+_REST_OF_QUOTED_FIELD = r'(?:[^"]++|"")*+"'
+
+# Lines compress so well that a scan may leave most cores idle. Up to this many per core, they are spread first.
+_LINES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -55,13 +50,15 @@ class StrictLoad:
     quarantined_records: int
 
 
-def check_headers(lines: DataFrame, needed: Sequence[str] = ANALYSIS_COLUMNS, dialect: Dialect = Dialect()) -> DataFrame:
-    """Per file: its columns, records, the ``needed`` columns it lacks, and whether its header is the usual one.
+def check_headers(
+    lines: DataFrame, needed: Sequence[str] = ANALYSIS_COLUMNS, dialect: Dialect = Dialect()
+) -> DataFrame:
+    """Per file: its columns and records, the ``needed`` columns it lacks, and whether its header is usual.
 
     The usual header is the one most files have; a tie goes to the header of the first path.
     """
     lines = _csv_only(lines)
-    headers = _headers(lines)
+    headers = _headers(lines, _first_lines(lines))
     usual = (
         headers.groupBy(HEADER)
         .agg(F.count("*").alias("files"), F.min(FILE_PATH).alias("first_file"))
@@ -93,34 +90,50 @@ def load_strictly(lines: DataFrame, output_dir: str, dialect: Dialect = Dialect(
     ``bad_number``. A column that a file lacks, or a value that is merely implausible, is no fault.
     """
     records, layouts = _split_records(lines, dialect)
-    judged = _with_reason(records, layouts)
     malformed = F.isnotnull(REASON)
-    place = [FILE_PATH, LINE_NO, LINE_BYTES, REASON]
-    table = layouts.to_table(judged.withColumn(LINE_BYTES, F.when(malformed, F.col(LINE_BYTES))), STAGE_TYPES, keep=place)
-    table, counts = observe(table, accepted=F.count_if(~malformed), quarantined=F.count_if(malformed))
+    judged = _with_reason(records, layouts).withColumn(LINE_BYTES, F.when(malformed, F.col(LINE_BYTES)))
+    evidence = [FILE_PATH, LINE_NO, LINE_BYTES, REASON]
+    judged, observation = observe(
+        judged.select(*evidence, LAYOUT, "fields"), accepted=F.count_if(~malformed), quarantined=F.count_if(malformed)
+    )
+    table = judged.selectExpr(*evidence, *layouts.columns(STAGE_TYPES, taken=evidence))
     accepted, quarantined = write_sorted_out(table, malformed, output_dir)
-    log.info("%(accepted)d records accepted, %(quarantined)d quarantined", counts.get)
-    return StrictLoad(accepted.drop(LINE_BYTES, REASON), quarantined.select(place), counts.get["accepted"], counts.get["quarantined"])
+    counts = observation.get
+    log.info("%(accepted)d records accepted, %(quarantined)d quarantined", counts)
+    return StrictLoad(
+        accepted.drop(LINE_BYTES, REASON), quarantined.select(evidence), counts["accepted"], counts["quarantined"]
+    )
 
 
 def _csv_only(lines: DataFrame) -> DataFrame:
     return lines.where(F.col(FILE_PATH).endswith(CSV_ENDING))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header`` and its ``header_no``. The bound on the line number lets the scan skip pages."""
-    first = broadcast_if_small(lines.groupBy(FILE_PATH).agg(F.min(LINE_NO).alias(LINE_NO)), FILE_TABLE_LIMIT_BYTES)
-    (last_header,) = first.agg(F.max(LINE_NO)).first()
-    found = lines.where(F.col(LINE_NO) <= F.lit(last_header)).join(first, [FILE_PATH, LINE_NO])
-    return checkpoint(found.select(FILE_PATH, F.col(LINE_NO).alias("header_no"), F.col(LINE_BYTES).alias(HEADER)))
+def _first_lines(lines: DataFrame) -> Stored:
+    """Each file's lowest line number, measured with the ``latest`` of them and the number of all ``lines``."""
+    per_file = lines.groupBy(FILE_PATH).agg(F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("lines"))
+    return checkpoint(per_file, latest=F.max(LINE_NO), lines=F.coalesce(F.sum("lines"), F.lit(0)))
+
+
+def _headers(lines: DataFrame, first_lines: Stored) -> DataFrame:
+    """Each file's ``header`` and ``header_no``. The bound on the line number lets the scan skip pages."""
+    early = lines.where(F.col(LINE_NO) <= F.lit(first_lines.metrics["latest"]))
+    found = early.join(first_lines.as_lookup(), [FILE_PATH, LINE_NO], "left_semi")
+    return checkpoint(found.withColumnsRenamed({LINE_NO: "header_no", LINE_BYTES: HEADER})).rows
 
 
 def _split_records(lines: DataFrame, dialect: Dialect) -> tuple[DataFrame, Layouts]:
     lines = _csv_only(lines)
-    headers = _headers(lines)
-    layouts = Layouts(headers, dialect)
-    file_table = broadcast_if_small(headers.select(FILE_PATH, "header_no", layout_of(HEADER)), FILE_TABLE_LIMIT_BYTES)
-    records = lines.join(file_table, FILE_PATH).where((F.col(LINE_NO) > F.col("header_no")) & (F.length(LINE_BYTES) > 0))
+    first_lines = _first_lines(lines)
+    headers = _headers(lines, first_lines)
+    layouts = Layouts(distinct_headers(headers), dialect)
+
+    per_file = headers.select(FILE_PATH, "header_no", layout_key(HEADER).alias(LAYOUT))
+    is_record = (F.col(LINE_NO) > F.col("header_no")) & (F.length(LINE_BYTES) > 0)
+    records = lines.join(first_lines.as_lookup(per_file), FILE_PATH).where(is_record)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if first_lines.metrics["lines"] < cores * _LINES_PER_TASK:
+        records = records.repartition(cores)
     return layouts.split(records), layouts
 
 
@@ -131,29 +144,29 @@ def _separator_pattern(dialect: Dialect) -> str:
 def _header_names(dialect: Dialect) -> Column:
     separator = _separator_pattern(dialect)
     line = F.concat(F.lit(dialect.separator), dialect.decode(HEADER))
-    fields = F.regexp_extract_all(line, F.lit(f'{separator}((?:"{_QUOTED_REST})?[^{separator}]*+)'))
+    fields = F.regexp_extract_all(line, F.lit(f'{separator}((?:"{_REST_OF_QUOTED_FIELD})?[^{separator}]*+)'))
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf'\A"{_QUOTED_REST}\z'), inner).otherwise(field)
+        return F.when(field.rlike(rf'\A"{_REST_OF_QUOTED_FIELD}\z'), inner).otherwise(field)
 
     return F.transform(fields, unquoted)
 
 
 def _with_reason(records: DataFrame, layouts: Layouts) -> DataFrame:
     dialect = layouts.dialect
-    opening_quote = f'"(?<![^{_separator_pattern(dialect)}]")'
+    closed_quoted_field = f'"(?<![^{_separator_pattern(dialect)}]"){_REST_OF_QUOTED_FIELD}'
     # With each closed quoted field blanked out, the separators that remain are the real ones.
-    records = records.withColumn("bare", F.regexp_replace(dialect.decode(LINE_BYTES), opening_quote + _QUOTED_REST, "_"))
+    records = records.withColumn("bare", F.regexp_replace(dialect.decode(LINE_BYTES), closed_quoted_field, "_"))
     bare = F.col("bare")
     widths = " ".join(f"WHEN {layout.key}L THEN {len(layout.names)}" for layout in layouts.layouts)
     separators = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(dialect.separator)))
     surplus = separators + 1 - F.expr(f"CASE {LAYOUT} {widths} END" if widths else "0")
-    bad_number = " OR ".join(f"NOT {matches(layouts.text_of(name), number)}" for name, number in _STRICT_NUMBERS.items())
-    return records.withColumn(
+    misspelt = (f"NOT {matches(layouts.text_of(name), number)}" for name, number in _STRICT_NUMBERS.items())
+    return records.withColumn("surplus", surplus).withColumn(
         REASON,
         F.when(bare.startswith('"') | bare.contains(f'{dialect.separator}"'), "bad_quotes")
-        .when(surplus < 0, "too_few_fields")
-        .when(surplus > 0, "too_many_fields")
-        .when(F.expr(bad_number), "bad_number"),
+        .when(F.col("surplus") < 0, "too_few_fields")
+        .when(F.col("surplus") > 0, "too_many_fields")
+        .when(F.expr(" OR ".join(misspelt)), "bad_number"),
     )

@@ -27,7 +27,8 @@ WITH columns_seen (column_name, filled, distinct_count, longest) AS (
     SELECT 'nr_mes_referencia', count(nr_mes_referencia), count(DISTINCT nr_mes_referencia), NULL
     FROM flight_stages
     UNION ALL
-    SELECT 'ds_natureza_etapa', count(ds_natureza_etapa), count(DISTINCT ds_natureza_etapa), max(length(ds_natureza_etapa))
+    SELECT 'ds_natureza_etapa', count(ds_natureza_etapa), count(DISTINCT ds_natureza_etapa),
+        max(length(ds_natureza_etapa))
     FROM flight_stages
     UNION ALL
     SELECT 'nr_voo', count(nr_voo), count(DISTINCT nr_voo), NULL

@@ -1,6 +1,8 @@
 """Plausibility rules for raw stages, and a quarantine for those that break them."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +49,9 @@ def rules() -> dict[str, Column]:
 
 def validate(stages: DataFrame, output_dir: str) -> Validated:
     """Store the passing rows and, with the list of their ``failed_rules``, the failing ones, in one pass."""
-    failed = F.concat_ws(",", *(F.when(fails, name) for name, fails in rules().items()))
-    checked = stages.withColumn(FAILED_RULES, F.when(failed != "", F.split(failed, ",")))
+    failures = rules()
+    names = F.concat_ws(",", *(F.when(fails, name) for name, fails in failures.items()))
+    checked = stages.withColumn(FAILED_RULES, F.when(reduce(or_, failures.values()), F.split(names, ",")))
     passed, quarantined = write_sorted_out(checked, F.isnotnull(FAILED_RULES), output_dir)
     return Validated(passed.drop(FAILED_RULES), quarantined)
 

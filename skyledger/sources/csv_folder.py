@@ -1,15 +1,20 @@
-"""Reading a folder tree of CSV files as one typed table."""
+"""Reading a folder tree of CSV files as one typed table.
+
+Tasks first read the header line of each file. The files of each layout are then read by Spark's own CSV
+reader, so a large file is split over many tasks and only the fields that a query uses are parsed.
+"""
 
 import io
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.preparation.sampling import SEED, check_fraction, random_sample
@@ -17,25 +22,33 @@ from skyledger.schema import FILE_PATH, LINE_BYTES, LINE_NO, STAGE_TYPES
 from skyledger.sources import files
 from skyledger.sources.csv_layouts import (
     CSV_ENDING,
-    FILE_TABLE_LIMIT_BYTES,
     HEADER,
     LAYOUT,
     CsvError,
     Dialect,
+    Layout,
     Layouts,
-    layout_of,
+    distinct_headers,
+    layout_key,
+    positional_schema,
 )
-from skyledger.workspace import broadcast_if_fits, checkpoint, checkpoint_measured, scratch_table, size_in_bytes
+from skyledger.workspace import checkpoint, scratch_table
 
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CSV_ENDING}"}
 
-_URI = "file_uri"
-_BLOCK_START = "_metadata.file_block_start"
+# Spark's CSV reader skips lines of only spaces and control characters, so every other reader here does.
+_CONTENT = r"[^\x00-\x20]"
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_LINE = f"CAST(value AS binary) AS {LINE_BYTES}"
+_PLACE = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS place")
 
 
 class NoCsvFiles(FileNotFoundError):
     """The source holds no CSV file with a header."""
 
+    def __init__(self, source: str):
+        super().__init__(f"No {CSV_ENDING} file with a header at {source}")
+
 
 def read_csv(
     spark: SparkSession,
@@ -64,23 +77,18 @@ def read_csv(
     :raises CsvError: if the files cannot be opened.
     """
     check_fraction(fraction)
-    paths = _existing_paths(spark, source, only_files)
     try:
-        headers, file_table = _read_headers(spark, source, paths)
-        layouts = Layouts(headers, dialect)
-        if not layouts.layouts:
-            raise NoCsvFiles(f"No {CSV_ENDING} file with a header under {source}")
+        folder = _Folder(spark, source, only_files, dialect, with_path)
+        layouts = folder.layouts
         if fraction == 1:
-            records = _scan_fields(spark, paths, layouts).join(file_table, _URI)
-        else:
-            drawn = random_sample(_scan_lines(spark, paths), fraction, seed).join(file_table, _URI)
-            drawn = drawn.where(_has_content() & (F.xxhash64(LINE_BYTES) != F.col(LAYOUT)))
-            records = layouts.split(checkpoint(drawn) if infer_types else drawn)
+            return folder.table(_completed(types, layouts, folder.draw(1, seed)) if infer_types else types)
+        drawn = folder.draw(fraction, seed)
         if infer_types:
-            types = {row.column_name: row.data_type for row in layouts.infer_types(records).collect()} | dict(types)
-        return layouts.to_table(records, types, keep=[FILE_PATH] if with_path else [])
+            drawn = checkpoint(drawn).rows
+            types = _completed(types, layouts, drawn)
+        return layouts.split(drawn).selectExpr(*folder.extras, *layouts.columns(types, folder.extras))
     except (PySparkException, Py4JJavaError) as error:
-        raise CsvError(f"Could not read the CSV files under {source}: {error}") from error
+        raise CsvError(f"Could not read the CSV files at {source}: {error}") from error
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -89,100 +97,119 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     Tasks read blocks of a file without knowing how many lines came before. So the lines are stored
     with their place in the block, and the sizes of the earlier blocks are added afterwards.
     """
-    lines, _ = scratch_table(
-        _reader(spark)
-        .text(_existing_paths(spark, source, None))
-        .select(
-            _relative_path(spark, source, F.col("_metadata.file_path")),
-            F.col(_BLOCK_START).alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").cast("binary").alias(LINE_BYTES),
-        )
-    )
+    text = spark.read.options(**LISTING_OPTIONS).text(_existing(spark, source))
+    lines = scratch_table(text.select(_relative_path(spark, source), *map(F.expr, (_LINE, *_PLACE))))
+    if not lines.count:
+        raise NoCsvFiles(source)
     up_to_block = F.sum("lines").over(Window.partitionBy(FILE_PATH).orderBy("block"))
-    blocks = (
-        lines.groupBy(FILE_PATH, "block")
+    shifts = checkpoint(
+        lines.rows.groupBy(FILE_PATH, "block")
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select(FILE_PATH, "block", (up_to_block - F.col("last_place")).alias("shift"))
     )
-    blocks, measured = checkpoint_measured(blocks, size=size_in_bytes(blocks))
-    if not measured["size"]:
-        raise NoCsvFiles(f"No {CSV_ENDING} file with a header under {source}")
-    return lines.join(broadcast_if_fits(blocks, measured["size"], FILE_TABLE_LIMIT_BYTES), [FILE_PATH, "block"]).select(
-        FILE_PATH, (F.col("place") + F.col("shift")).alias(LINE_NO), LINE_BYTES
-    )
-
-
-def _existing_paths(spark: SparkSession, source: str, only_files: Sequence[str] | None) -> list[str]:
-    if only_files is None and not files.exists(spark, source):
-        raise NoCsvFiles(f"No {CSV_ENDING} file: {source} does not exist")
-    return [files.literal(path) for path in ([source] if only_files is None else only_files)]
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**LISTING_OPTIONS)
+    numbered = lines.rows.join(shifts.as_lookup(), [FILE_PATH, "block"])
+    return numbered.select(FILE_PATH, (F.col("place") + F.col("shift")).alias(LINE_NO), LINE_BYTES)
+
+
+class _Folder:
+    """The files of a source by layout. Only their names are held here, as in any listing of Spark's."""
+
+    def __init__(
+        self, spark: SparkSession, source: str, only_files: Sequence[str] | None, dialect: Dialect, with_path: bool
+    ):
+        paths = [_existing(spark, source)] if only_files is None else list(map(files.literal, only_files))
+        headers = _headers_with_files(spark, paths)
+        if not headers:
+            raise NoCsvFiles(source)
+        self.spark = spark
+        self.layouts = Layouts(headers, dialect)
+        self.extras = {FILE_PATH: _relative_path(spark, source)} if with_path else {}
+        self._paths = {row[LAYOUT]: list(map(files.literal, sorted(row.paths))) for row in headers}
+
+    def table(self, types: Mapping[str, str]) -> DataFrame:
+        """All records, typed."""
+        dialect = self.layouts.dialect
+
+        def scan(layout: Layout) -> DataFrame:
+            reader = self.spark.read.options(header=True, encoding=dialect.encoding, **dialect.parser_options())
+            records = reader.schema(positional_schema(len(layout.names))).csv(self._paths[layout.key])
+            columns = self.layouts.columns(types, self.extras, layout)
+            return records.withColumns(self.extras).selectExpr(*self.extras, *columns)
+
+        return reduce(DataFrame.union, map(scan, self.layouts.layouts))
+
+    def draw(self, fraction: float, seed: int) -> DataFrame:
+        """A sample of the records as unparsed lines, tagged with their layout."""
+        scans = (
+            self.spark.read.text(paths).selectExpr(f"{key}L AS {LAYOUT}", _LINE).withColumns(self.extras)
+            for key, paths in self._paths.items()
+        )
+        lines = random_sample(reduce(DataFrame.union, scans), fraction, seed)
+        return lines.where(_has_content() & (layout_key(LINE_BYTES) != F.col(LAYOUT)))
 
 
-def _scan_fields(spark: SparkSession, paths: list[str], layouts: Layouts) -> DataFrame:
-    reader = _reader(spark).options(header=True, encoding=layouts.dialect.encoding, **layouts.dialect.parser_options())
-    return reader.schema(layouts.field_schema).csv(paths).selectExpr("*", f"_metadata.file_path AS {_URI}")
+def _completed(types: Mapping[str, str], layouts: Layouts, lines: DataFrame) -> dict[str, str]:
+    """``types`` with an inferred type for every other column."""
+    inferred = layouts.infer_types(layouts.split(lines)).collect()
+    return {row.column_name: row.data_type for row in inferred} | dict(types)
 
 
-def _scan_lines(spark: SparkSession, paths: list[str], *more: str) -> DataFrame:
-    lines = _reader(spark).text(paths)
-    return lines.selectExpr(f"_metadata.file_path AS {_URI}", f"CAST(value AS binary) AS {LINE_BYTES}", *more)
+def _existing(spark: SparkSession, source: str) -> str:
+    if not files.exists(spark, source):
+        raise NoCsvFiles(source)
+    return files.literal(source)
 
 
 def _has_content() -> Column:
-    """Spark's CSV reader skips lines of only spaces and control characters; the line scans do the same."""
-    return F.decode(LINE_BYTES, "iso-8859-1").rlike(r"[^\x00-\x20]")
+    return F.decode(LINE_BYTES, "iso-8859-1").rlike(_CONTENT)
 
 
-def _relative_path(spark: SparkSession, source: str, uri: Column) -> Column:
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    below = F.substr(path, F.lit(len(files.qualified(spark, source)) + 2))
-    return F.when(below != "", below).otherwise(F.substring_index(path, "/", -1)).alias(FILE_PATH)
+def _unescaped(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _read_headers(spark: SparkSession, source: str, paths: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Each file's header, and a lookup from file to layout and relative path.
+def _relative_path(spark: SparkSession, source: str) -> Column:
+    """The path, below ``source``, of the file that is being scanned; just its name if that is the source."""
+    scheme_and_host = r"^[^/]*(//[^/]*)?"
+    root = re.sub(scheme_and_host, "", files.qualified(spark, source))
+    below_or_name = f"{scheme_and_host}(\\Q{root}\\E/|.*/)"
+    return F.regexp_replace(_unescaped(F.input_file_name()), below_or_name, "").alias(FILE_PATH)
 
-    Tasks read only the first line of each file. Where Arrow cannot open the file system, Spark scans
-    the files for their first lines instead.
-    """
+
+def _headers_with_files(spark: SparkSession, paths: list[str]) -> list[Row]:
+    """The distinct headers with their ``paths``. Where Arrow cannot open the files, Spark scans them instead."""
+    listed = F.collect_list(_unescaped(F.col(FILE_PATH))).alias("paths")
     for first_lines in (_peek_first_lines, _scan_first_lines):
-        headers = first_lines(spark, paths).select("*", _relative_path(spark, source, F.col(_URI)), layout_of(HEADER))
-        lookup_columns = [_URI, FILE_PATH, LAYOUT]
-        headers, measured = checkpoint_measured(
-            headers, unopened=F.count_if(F.isnull(HEADER)), size=size_in_bytes(headers.select(lookup_columns))
-        )
-        if not measured["unopened"]:
+        headers = distinct_headers(first_lines(spark, paths), listed)
+        if all(row[HEADER] is not None for row in headers):
             break
-    return headers, broadcast_if_fits(headers.select(lookup_columns), measured["size"], FILE_TABLE_LIMIT_BYTES)
+    return [row for row in headers if row[HEADER]]
 
 
 def _peek_first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The first non-blank line of each file that has one; null for a file that Arrow cannot open."""
+    """The first non-blank line of each file: empty if it has none, null if Arrow cannot open it."""
 
     def first_line(uri: str) -> bytes | None:
         try:
             system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="%/:@")))
             with io.TextIOWrapper(system.open_input_stream(path), encoding="iso-8859-1") as text:
-                lines = (line.rstrip("\n").encode("iso-8859-1").removeprefix(b"\xef\xbb\xbf") for line in text)
-                return next((line for line in lines if re.search(rb"[^\x00-\x20]", line)), b"")
+                lines = (line.rstrip("\n").encode("iso-8859-1").removeprefix(_BYTE_ORDER_MARK) for line in text)
+                return next((line for line in lines if re.search(_CONTENT.encode(), line)), b"")
         except (OSError, pa.ArrowException):
             return None
 
     def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            headers = pa.array([first_line(uri) for uri in batch.column(0).to_pylist()], pa.binary())
-            yield batch.append_column(HEADER, headers)
+            headers = [first_line(uri) for uri in batch.column(0).to_pylist()]
+            yield batch.append_column(HEADER, pa.array(headers, pa.binary()))
 
-    listing = _reader(spark).format("binaryFile").load(paths).selectExpr(f"_metadata.file_path AS {_URI}")
-    return listing.mapInArrow(peek, f"{_URI} string, {HEADER} binary").where(F.isnull(HEADER) | (F.length(HEADER) > 0))
+    listing = spark.read.options(**LISTING_OPTIONS).format("binaryFile").load(paths)
+    uris = listing.selectExpr(f"_metadata.file_path AS {FILE_PATH}")
+    return uris.mapInArrow(peek, f"{FILE_PATH} string, {HEADER} binary")
 
 
 def _scan_first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines = _scan_lines(spark, paths, f"{_BLOCK_START} AS block", "monotonically_increasing_id() AS place")
+    text = spark.read.options(**LISTING_OPTIONS).text(paths)
+    lines = text.selectExpr(f"_metadata.file_path AS {FILE_PATH}", _LINE, *_PLACE)
     first_blocks = lines.where((F.col("block") == 0) & _has_content())
-    return first_blocks.groupBy(_URI).agg(F.min_by(LINE_BYTES, "place").alias(HEADER))
+    return first_blocks.groupBy(FILE_PATH).agg(F.min_by(LINE_BYTES, "place").alias(HEADER))

@@ -1,9 +1,8 @@
 """Matching CSV fields by name when files differ in their columns and in the order of them.
 
-Spark binds a CSV schema by position, and would silently misalign such files. So records are first
-split into positional text fields and tagged with the *layout*, a hash of the header, of their file.
-One projection then takes each named column from wherever that layout keeps it. However many layouts
-there are, the files are scanned once and only the fields that a query uses are parsed.
+Spark binds a CSV schema by position, and would silently misalign such files. So the distinct headers,
+called *layouts*, are gathered first. Together they give the table its columns, and each one says where
+its files keep them.
 """
 
 import csv
@@ -13,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions import fields
@@ -26,12 +25,9 @@ CSV_ENDING = ".csv"
 HEADER = "header"
 LAYOUT = "layout"
 
-# The distinct headers make up the table's schema. Far more than this means that files lack a header.
+# Far more distinct first lines than any table has versions: the files cannot have headers.
 MAX_LAYOUTS = 2_000
 
-# Spark already keeps a larger entry per file for its listing, so a table of files may be this big.
-FILE_TABLE_LIMIT_BYTES = 1 << 30
-
 
 class CsvError(RuntimeError):
     """The CSV files could not be read."""
@@ -62,75 +58,85 @@ class Dialect:
         return next(csv.reader([header.decode(self.encoding, "replace")], delimiter=self.separator)) or [""]
 
 
-def layout_of(header: str) -> Column:
-    """The layout that a binary header column stands for."""
-    return F.xxhash64(header).alias(LAYOUT)
-
-
 @dataclass(frozen=True)
 class Layout:
-    """One distinct header: its hash, its names in order and the number of files that have it."""
+    """One distinct header: its :func:`layout_key`, its names in order and the number of files that have it."""
 
     key: int
     names: Sequence[str]
     files: int
 
 
+def layout_key(line: str) -> Column:
+    """The short stand-in for the binary header in a column, with which records are tagged."""
+    return F.xxhash64(line)
+
+
+def distinct_headers(headers: DataFrame, *more: Column) -> list[Row]:
+    """From one row per file: each ``header`` with its ``layout`` and ``files``, the most common first."""
+    distinct = (
+        headers.groupBy(HEADER)
+        .agg(F.count("*").alias("files"), F.min(FILE_PATH).alias("first_file"), *more)
+        .withColumn(LAYOUT, layout_key(HEADER))
+        .orderBy(F.desc("files"), "first_file")
+        .take(MAX_LAYOUTS + 1)
+    )
+    if len(distinct) > MAX_LAYOUTS:
+        raise CsvError(f"The files have over {MAX_LAYOUTS} different first lines. Do they lack headers?")
+    return distinct
+
+
+def positional_schema(width: int) -> str:
+    """The text fields ``f0``, ``f1`` and so on."""
+    return ", ".join(f"f{position} string" for position in range(width))
+
+
 class Layouts:
-    """The distinct headers of a set of files, the most common first."""
-
-    def __init__(self, headers: DataFrame, dialect: Dialect):
-        """Gather them from one row per file with its ``file_path`` and binary ``header``."""
-        distinct = (
-            headers.groupBy(HEADER)
-            .agg(F.count("*").alias("files"), F.min(FILE_PATH).alias("first_file"))
-            .orderBy(F.desc("files"), "first_file")
-            .select(layout_of(HEADER), HEADER, "files")
-            .take(MAX_LAYOUTS + 1)
-        )
-        if len(distinct) > MAX_LAYOUTS:
-            raise CsvError(f"The files have over {MAX_LAYOUTS} different first lines. Do they lack headers?")
+    """The layouts of a set of files, from the rows of :func:`distinct_headers`."""
+
+    def __init__(self, headers: Sequence[Row], dialect: Dialect):
         self.dialect = dialect
-        self.layouts = [Layout(key, dialect.names(bytes(header)), files) for key, header, files in distinct]
-        self.width = max((len(layout.names) for layout in self.layouts), default=1)
-        self.positions: dict[str, dict[int, int]] = defaultdict(dict)
+        self.layouts = [Layout(row[LAYOUT], dialect.names(bytes(row[HEADER])), row.files) for row in headers]
+        self._positions: dict[str, dict[int, int]] = defaultdict(dict)
         for layout in self.layouts:
             for position, name in enumerate(layout.names):
-                self.positions[name].setdefault(layout.key, position)
-
-    @property
-    def field_schema(self) -> str:
-        """The positional text fields ``f0``, ``f1`` and so on, as many as the widest header has."""
-        return ", ".join(f"f{position} string" for position in range(self.width))
+                self._positions[name].setdefault(layout.key, position)
 
-    def split(self, records: DataFrame) -> DataFrame:
-        """Add the positional fields of a binary ``line_bytes`` column."""
-        parsed = F.from_csv(self.dialect.decode(LINE_BYTES), self.field_schema, self.dialect.parser_options())
+    def split(self, lines: DataFrame) -> DataFrame:
+        """Add the array ``fields`` to lines of any layout, given as ``layout`` and ``line_bytes``."""
+        width = max((len(layout.names) for layout in self.layouts), default=1)
+        record = F.from_csv(self.dialect.decode(LINE_BYTES), positional_schema(width), self.dialect.parser_options())
+        as_array = ", ".join(f"record.f{position}" for position in range(width))
         # A generator keeps later filters from being pushed down and parsing each line a second time.
-        return records.select("*", F.inline(F.array(parsed)))
+        return (
+            lines.withColumn("parsed", F.array(record))
+            .selectExpr("*", f"explode(transform(parsed, record -> array({as_array}))) AS fields")
+            .drop("parsed")
+        )
 
-    def text_of(self, name: str) -> str:
-        """SQL for the field called ``name``: null where the record's layout lacks it."""
-        keys_at = defaultdict(list)
-        for key, position in self.positions.get(name, {}).items():
-            keys_at[position].append(f"{key}L")
-        choices = " ".join(f"WHEN {LAYOUT} IN ({', '.join(keys)}) THEN f{position}" for position, keys in keys_at.items())
-        return f"CASE {choices} END" if choices else "CAST(NULL AS string)"
+    def text_of(self, name: str, layout: Layout | None = None) -> str:
+        """SQL for the field called ``name``, or null where there is none.
 
-    def to_table(self, records: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-        """Turn positional fields into named columns, after the columns in ``keep``.
+        It reads the :func:`positional_schema` of the one ``layout`` given, or else :meth:`split` lines.
+        """
+        positions = self._positions.get(name, {})
+        if layout:
+            return f"f{positions[layout.key]}" if layout.key in positions else "string(NULL)"
+        choices = " ".join(f"WHEN {key}L THEN {position}" for key, position in positions.items())
+        return f"get(fields, CASE {LAYOUT} {choices} END)" if choices else "string(NULL)"
+
+    def columns(self, types: Mapping[str, str], taken: Sequence[str] = (), layout: Layout | None = None) -> list[str]:
+        """SQL for the table's columns, none of them under a name that is already ``taken``.
 
-        Every name in ``types`` becomes a column of that type, even if no file has it; other names are text.
+        Every name in ``types`` is a column of that type, even if no file has it. All others are text.
         """
-        names = list(dict.fromkeys([*self.positions, *types]))
-        columns = dict(zip(names, _column_names(names, types, keep)))
-        texts = records.selectExpr(*keep, *(f"{self.text_of(name)} AS {quoted(column)}" for name, column in columns.items()))
-        return texts.selectExpr(
-            *keep,
-            *(f"{fields.typed(quoted(column), types.get(name, 'string'))} AS {quoted(column)}" for name, column in columns.items()),
-        )
+        names = list(dict.fromkeys([*self._positions, *types]))
+        return [
+            f"{fields.typed(self.text_of(name, layout), types.get(name, 'string'))} AS {quoted(column)}"
+            for name, column in zip(names, _column_names(names, types, taken))
+        ]
 
-    def infer_types(self, records: DataFrame) -> DataFrame:
+    def infer_types(self, split_lines: DataFrame) -> DataFrame:
         """Per name: the narrowest ``data_type`` that fits all its values, its ``files`` and ``filled`` values.
 
         Each task sends one type mask per layout and position to the shuffle, never a value.
@@ -138,25 +144,24 @@ class Layouts:
         files_of = {layout.key: layout.files for layout in self.layouts}
         places = [
             {LAYOUT: key, "position": position, "column_name": name, "files": files_of[key]}
-            for name, positions in self.positions.items()
+            for name, positions in self._positions.items()
             for key, position in positions.items()
         ]
-        schema = pa.schema({LAYOUT: pa.int64(), "position": pa.int32(), "column_name": pa.string(), "files": pa.int64()})
-        named = records.sparkSession.createDataFrame(pa.Table.from_pylist(places, schema))
-        values = ", ".join(f"f{position}" for position in range(self.width))
+        types = {LAYOUT: pa.int64(), "position": pa.int32(), "column_name": pa.string(), "files": pa.int64()}
+        named = split_lines.sparkSession.createDataFrame(pa.Table.from_pylist(places, pa.schema(types)))
         fits = (
-            records.selectExpr(LAYOUT, f"posexplode(array({values})) AS (position, value)")
+            split_lines.selectExpr(LAYOUT, "posexplode(fields) AS (position, value)")
             .where("value != ''")
             .groupBy(LAYOUT, "position")
-            .agg(F.expr(f"bit_and({fields.fitting_types('value')})").alias("fits"), F.count("*").alias("filled"))
+            .agg(F.expr(f"bit_and({fields.fitting_types('value')}) AS fits"), F.expr("count(*) AS filled"))
         )
         return (
             named.join(fits, [LAYOUT, "position"], "left")
             .groupBy("column_name")
             .agg(
                 F.expr(fields.narrowest_type("bit_and(fits)")).alias("data_type"),
-                F.sum("files").alias("files"),
-                F.coalesce(F.sum("filled"), F.lit(0)).alias("filled"),
+                F.expr("sum(files) AS files"),
+                F.expr("coalesce(sum(filled), 0) AS filled"),
             )
         )
 

@@ -5,6 +5,7 @@ manifest; a folder without one is the remains of a stopped write and counts as a
 """
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -23,7 +24,12 @@ DEFAULT_MAX_FILES = 8
 
 _MANIFEST = "_manifest.json"
 _JOB_MARKER = "_SUCCESS"
-_OUTCOME = "outcome"
+_QUARANTINED = "quarantined"
+_SALT = "write_salt"
+_TASKS_PER_VALUE = 8
+
+# What a Parquet write, finished or not, puts into its folder: markers, checksums, data files and partitions.
+_STORE_ENTRY = re.compile(r"_|part-|.*=|.*\.parquet|\..*\.crc$|\.spark-staging")
 
 
 class StoreError(RuntimeError):
@@ -42,26 +48,35 @@ def write_store(
 
     :param max_files: the most files to write. The default suits a sample. For a large table pass
         ``None``: every task then writes its own rows, without a shuffle.
-    :param partition_by: write one folder per value of these columns. Files are then sized by adaptive
-        execution, which splits a dominant value over several tasks, and ``max_files`` does not apply.
+    :param partition_by: write one folder per value of these columns; ``max_files`` then does not apply.
     :param built_from: plain values that :func:`find_store` compares before it reuses the store.
     :raises StoreError: if the write fails, or ``path`` holds something other than a store.
     """
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = gathered_by(rows, partition_by)
     elif max_files is not None:
-        # Coalescing is free but also caps the tasks that read the input, which only a small cluster can afford.
-        small_cluster = rows.sparkSession.sparkContext.defaultParallelism <= max_files
-        rows = rows.coalesce(max_files) if small_cluster else rows.repartition(max_files)
+        # Coalescing would save this shuffle, but leave the reading and parsing to as few tasks as files.
+        rows = rows.repartition(max_files)
     return _write(rows, path, partition_by, built_from)
 
 
+def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that a write partitioned by ``columns`` gives few files of a good size.
+
+    Each value is dealt over a few tasks. Adaptive execution then merges the small ones and splits
+    those of a dominant value further.
+    """
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % _TASKS_PER_VALUE)
+    return salted.hint("rebalance", *columns, _SALT).drop(_SALT)
+
+
 def write_sorted_out(rows: DataFrame, rejected: Column, path: str) -> tuple[DataFrame, DataFrame]:
-    """Store accepted and rejected rows in a folder each, in one pass, and return both read back."""
-    outcome = F.when(rejected, "quarantined").otherwise("accepted")
-    stored = _write(rows.withColumn(_OUTCOME, outcome), path, [_OUTCOME], None)
-    accepted, quarantined = (stored.where(F.col(_OUTCOME) == name) for name in ("accepted", "quarantined"))
-    return accepted.drop(_OUTCOME), quarantined.drop(_OUTCOME)
+    """Store rows under ``quarantined=false`` or, if ``rejected``, ``quarantined=true``; return both read back.
+
+    One pass writes both folders, so they are complete together or not at all.
+    """
+    stored = _write(rows.withColumn(_QUARANTINED, rejected), path, [_QUARANTINED], None)
+    return stored.where(~F.col(_QUARANTINED)).drop(_QUARANTINED), stored.where(_QUARANTINED).drop(_QUARANTINED)
 
 
 def find_store(spark: SparkSession, path: str, built_from: Mapping[str, Any]) -> DataFrame | None:
@@ -92,7 +107,7 @@ def replace_partitions(rows: DataFrame, path: str, emptied: Sequence[Mapping[str
     )
     aligned = blank.unionByName(rows, allowMissingColumns=True).to(blank.schema)
     try:
-        writer = aligned.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+        writer = gathered_by(aligned, partition_by).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(path), mode="overwrite", partitionBy=partition_by)
         for partition in emptied:
             folder = "/".join(f"{column}={int(partition[column])}" for column in partition_by)
@@ -123,7 +138,7 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], built_from:
 def _withdraw(spark: SparkSession, path: str) -> None:
     """Make sure that ``path`` holds nothing but a store, and stop vouching for that store."""
     names = files.names_in(spark, path)
-    foreign = [name for name in names if not (name.startswith(("_", ".", "part-")) or "=" in name or ".parquet" in name)]
+    foreign = [name for name in names if not _STORE_ENTRY.match(name)]
     if foreign:
         raise StoreError(f"Refusing to replace {path}: {foreign[0]} is not part of a Parquet store.")
     if _MANIFEST in names:

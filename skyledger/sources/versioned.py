@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources import files
+from skyledger.sources.store import gathered_by
 
 _SLICE = "slice_no"
 
@@ -50,12 +51,23 @@ class VersionedTable:
         return self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
 
     def commit(
-        self, rows: DataFrame, slices: Iterable[int] | None = None, source: str | None = None, number: int = 0
+        self,
+        rows: DataFrame,
+        slices: Iterable[int] | None = None,
+        source: str | None = None,
+        number: int = 0,
+        carried_over: DataFrame | None = None,
     ) -> None:
-        """Make ``rows`` the content of ``slices``, or of the whole table, and record their delivery."""
+        """Make ``rows`` the content of ``slices``, or of the whole table, and record their delivery.
+
+        ``rows`` are shuffled into a few files per slice. ``carried_over`` adds rows that come straight
+        from :meth:`read`, which lie together by slice already and are written without a shuffle.
+        """
         version = self._state["version"] + 1
         folder = f"data/{version}-{uuid.uuid4().hex}"
-        sliced = rows.withColumn(_SLICE, self.slice_by).hint("rebalance", _SLICE)
+        sliced = gathered_by(rows.withColumn(_SLICE, self.slice_by), [_SLICE])
+        if carried_over is not None:
+            sliced = sliced.unionByName(carried_over.withColumn(_SLICE, self.slice_by))
         sliced.write.parquet(f"{self.path}/{folder}", partitionBy=_SLICE)
 
         names = files.names_in(self.spark, f"{self.path}/{folder}")

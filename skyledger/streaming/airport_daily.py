@@ -1,10 +1,11 @@
 """Daily departures per airport, with filings that came too late set aside."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.calendar import DAY_MICROS, clock_micros
 from skyledger.plans.running_totals import RunningTotals
 from skyledger.preparation.cleaning import clean
 from skyledger.schema import DEPARTED_AT, FILED_AT, ORIGIN, TOTAL_FLIGHTS, TOTAL_PASSENGERS
@@ -37,8 +38,7 @@ class DailyDepartures:
 
     def apply_batch(self, stages: DataFrame, batch_no: int) -> None:
         """Set the late stages of a clean batch aside and add the others to the totals."""
-        delay = clock_micros(FILED_AT) - clock_micros(DEPARTED_AT)
-        late = F.isnotnull(FILED_AT) & (delay > self.grace_days * DAY_MICROS)
+        late = F.isnotnull(FILED_AT) & (F.col(FILED_AT) - F.col(DEPARTED_AT) > timedelta(days=self.grace_days))
         stages.where(late).write.parquet(job.batch_folder(self.late_table, batch_no), mode="overwrite")
         on_time = stages.where(~late).withColumn(DEPARTURE_DATE, F.col(DEPARTED_AT).cast("date"))
         self.totals.add(on_time, job.STREAM_SOURCE, batch_no)

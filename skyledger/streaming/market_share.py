@@ -31,7 +31,7 @@ class LiveMarketShare:
 
         The totals are computed exactly once, even on a replay, because that is what saves Spark's state.
         """
-        airlines = checkpoint(airlines)
+        airlines = checkpoint(airlines).rows
         share = percent(F.col(TOTAL_PASSENGERS), grand_total(airlines, TOTAL_PASSENGERS), 2)
         self.table.commit(ranking(airlines, TOTAL_PASSENGERS, [AIRLINE]).withColumn(MARKET_SHARE, share))
 

@@ -19,7 +19,7 @@ from skyledger.schema import (
 )
 from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming import job
-from skyledger.workspace import broadcast_if_fits, checkpoint, checkpoint_measured, size_in_bytes
+from skyledger.workspace import checkpoint
 
 _FIRST_PUBLICATION = "first publication"
 
@@ -54,21 +54,19 @@ class RevisedTotals:
         """
         if self.winners.has_applied(job.STREAM_SOURCE, batch_no):
             return
-        incoming = revisions.winners(batch)
-        incoming, seen = checkpoint_measured(
-            incoming,
+        incoming = checkpoint(
+            revisions.winners(batch),
             slices=F.collect_set(self.winners.slice_by),
             lowest=F.min(STAGE_ID),
             highest=F.max(STAGE_ID),
-            size=size_in_bytes(incoming.select(STAGE_ID)),
         )
-        before = self.winners.read(seen["slices"]) if self.winners.exists() else incoming.limit(0)
-        after = checkpoint(revisions.winners(before.unionByName(incoming)))
+        seen = incoming.metrics
+        before = self.winners.read(seen["slices"]) if self.winners.exists() else incoming.rows.limit(0)
+        after = checkpoint(revisions.winners(before.unionByName(incoming.rows))).rows
 
-        first_revised = incoming.select(STAGE_ID).join(before, STAGE_ID, "left_anti")
-        originals = self.stages.where(F.col(STAGE_ID).between(seen["lowest"], seen["highest"])).join(
-            broadcast_if_fits(first_revised, seen["size"]), STAGE_ID, "left_semi"
-        )
+        first_revised = incoming.rows.select(STAGE_ID).join(before, STAGE_ID, "left_anti")
+        in_range = self.stages.where(F.col(STAGE_ID).between(seen["lowest"], seen["highest"]))
+        originals = in_range.join(incoming.as_lookup(first_revised), STAGE_ID, "left_semi")
         standing = F.col(OPERATION) != revisions.DELETE
         change = (
             _contribution(originals, -1)
@@ -85,4 +83,5 @@ class RevisedTotals:
 
 def _contribution(stages: DataFrame, sign: int) -> DataFrame:
     passengers = F.coalesce(PASSENGERS, F.lit(0)) * sign
-    return stages.where(is_commercial()).select(AIRLINE, YEAR, F.lit(sign).alias(TOTAL_FLIGHTS), passengers.alias(TOTAL_PASSENGERS))
+    kept = stages.where(is_commercial())
+    return kept.select(AIRLINE, YEAR, F.lit(sign).alias(TOTAL_FLIGHTS), passengers.alias(TOTAL_PASSENGERS))

@@ -1,4 +1,4 @@
-"""Intermediate results that outlive an executor.
+"""Intermediate results that outlive an executor, and decisions that depend on their measured size.
 
 They all go to the shared folder that the cluster names in ``spark.checkpoint.dir``. A result may be
 read lazily long after it was made, so nothing is removed here: give the folder a retention rule.
@@ -6,18 +6,53 @@ read lazily long after it was made, so nothing is removed here: give the folder
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+
+from skyledger.functions.names import quoted
 
 FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 128 << 20
+BROADCAST_LIMIT_BYTES = 256 << 20
+
+# Up to this size, every further shuffle would cost more than the work it spreads.
+SMALL_BYTES = 8 << 20
+
 _FIELD_BYTES = 16
 
 
+@dataclass(frozen=True)
+class Stored:
+    """A result that has been computed once: its rows, their number and size, and any further ``metrics``."""
+
+    rows: DataFrame
+    count: int
+    size_bytes: int
+    metrics: dict[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are so few that they are read as one partition, as adaptive execution would."""
+        return self.size_bytes <= SMALL_BYTES
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether every executor can be sent all of the rows."""
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES
+
+    def as_lookup(self, derived: DataFrame | None = None, growth: float = 1) -> DataFrame:
+        """The rows, or ``derived`` ones at most ``growth`` times their size, marked for broadcast if they fit.
+
+        Spark cannot estimate the size of an aggregate, and would shuffle the large side of a join before
+        finding out. Above the limit the join stays a shuffle join, whose hot keys adaptive execution splits.
+        """
+        rows = self.rows if derived is None else derived
+        return F.broadcast(rows) if self.size_bytes * growth <= BROADCAST_LIMIT_BYTES else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -39,29 +74,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, so that its readers neither repeat the work nor see different rows."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
+def checkpoint(df: DataFrame, **metrics: Column) -> Stored:
+    """Compute ``df`` once, so that its readers neither repeat the work nor see different rows.
 
-def checkpoint_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`checkpoint`, with the named aggregates of the rows taken in the same pass."""
-    observed, observation = observe(df, **metrics)
-    return checkpoint(observed), observation.get
+    The named aggregates are taken in the same pass.
+    """
+    shared_folder(df.sparkSession)
+    observed, observation = observe(df, **_size_metrics(df), **metrics)
+    return _stored(observed.checkpoint(), observation.get)
 
 
-def scratch_table(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`checkpoint_measured`, through Parquet.
+def scratch_table(df: DataFrame, **metrics: Column) -> Stored:
+    """Like :func:`checkpoint`, through Parquet.
 
-    Loops that join a result with itself need this: a checkpoint inherits Spark's size estimate, which
-    every self-join squares, whereas a table has a true size by which to choose the next join.
+    This suits wide rows, and loops that join a result with itself: a checkpoint inherits Spark's size
+    estimate, which every self-join squares, whereas a table starts afresh from its true size.
     """
     spark = df.sparkSession
     path = new_folder(spark, "table")
-    observed, observation = observe(df, rows=F.count("*"), **metrics)
+    observed, observation = observe(df, **_size_metrics(df), **metrics)
     observed.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), observation.get
+    return _stored(spark.read.schema(df.schema).parquet(path), observation.get)
 
 
 def observe(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -70,23 +103,17 @@ def observe(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     return df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
 
 
-def size_in_bytes(df: DataFrame) -> Column:
-    """An aggregate for the memory that the rows of a flat DataFrame take."""
-    texts = [field.name for field in df.schema if isinstance(field.dataType, (StringType, BinaryType))]
-    row = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(0).cast("bigint"))
-    return F.coalesce(F.sum(row + _FIELD_BYTES * len(df.columns)), F.lit(0))
-
-
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute a lookup table and mark it for broadcast if its measured size allows.
-
-    Spark cannot estimate the size of an aggregate, and would shuffle the large side of a join before
-    finding out. Above the limit the join stays a shuffle join, whose hot keys adaptive execution splits.
-    """
-    stored, measured = checkpoint_measured(df, size=size_in_bytes(df))
-    return broadcast_if_fits(stored, measured["size"], limit_bytes)
+def _size_metrics(df: DataFrame) -> dict[str, Column]:
+    sizes = [f"{_FIELD_BYTES * len(df.dtypes)}L"]
+    for name, data_type in df.dtypes:
+        if data_type in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif "<" in data_type:
+            sizes.append(f"coalesce(octet_length(CAST({quoted(name)} AS string)), 0)")
+    return {"count": F.expr("count(*)"), "size_bytes": F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")}
 
 
-def broadcast_if_fits(df: DataFrame, measured_bytes: int, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark rows whose :func:`size_in_bytes` is already known for broadcast, if it is within the limit."""
-    return F.broadcast(df) if measured_bytes <= limit_bytes else df
+def _stored(rows: DataFrame, measured: dict[str, Any]) -> Stored:
+    metrics = dict(measured)
+    count, size_bytes = metrics.pop("count"), metrics.pop("size_bytes")
+    return Stored(rows.coalesce(1) if size_bytes <= SMALL_BYTES else rows, count, size_bytes, metrics)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from skyledger import workspace
 from tests import invented
 
 
@@ -44,12 +45,21 @@ def settings(spark):
 
 
 @pytest.fixture
-def like_a_cluster(settings):
-    """Keep small shuffles spread over many tasks and small joins shuffled, as large data would be."""
+def like_a_cluster(settings, monkeypatch):
+    """Treat every table as large: spread over many tasks, and never broadcast."""
+    monkeypatch.setattr(workspace, "SMALL_BYTES", -1)
+    monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture(params=["as small", "as large"])
+def either_size(request):
+    """Run a test once for each way of planning."""
+    if request.param == "as large":
+        request.getfixturevalue("like_a_cluster")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -72,4 +82,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
+    """Realistic tables, awkward ones that are treated as large, and empty ones."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("like_a_cluster")
     return request.getfixturevalue(request.param)

@@ -58,7 +58,9 @@ _SHORT_NAMES = {
     "revised": s.REVISED_AT,
     "version": s.VERSION,
 }
-_ORDINARY = {"airline": "AAA", "code": "0", "origin": "X", "destination": "Y", "passengers": 1, "year": 2019, "month": 1}
+_ORDINARY = {
+    "airline": "AAA", "code": "0", "origin": "X", "destination": "Y", "passengers": 1, "year": 2019, "month": 1
+}
 
 
 def stage(**values):
@@ -155,7 +157,9 @@ def awkward_tables(size=1_500, seed=7):
     airports = ["HUB"] * 8 + ["A", "AB", "BC", "C", "D", "hub ", "", "1:", "Ｚ", "𝐀", "ſ", None]
     years = [2018, 2019, 2019, 2020, 2021, 2022, 2023, 2024, 2024, 2025, 2000, 19, 2**31 - 1, -(2**31), None]
     # The first night is the start of daylight saving in the session's zone.
-    nights = [datetime(2018, 11, 3, 20), datetime(2019, 12, 29, 20), datetime(2021, 12, 31, 20), datetime(1969, 12, 31, 20)]
+    nights = [
+        datetime(2018, 11, 3, 20), datetime(2019, 12, 29, 20), datetime(2021, 12, 31, 20), datetime(1969, 12, 31, 20)
+    ]
 
     def maybe(value):
         return None if rng.random() < 0.05 else value
@@ -207,7 +211,13 @@ def awkward_tables(size=1_500, seed=7):
         "reissued_stages": reissued,
         "stage_csv_lines": archive(AWKWARD_FILES),
         "airports": [
-            {s.AIRPORT_CODE: code, s.REGION: region, s.COUNTRY: country, s.LATITUDE: 3.0 * index, s.LONGITUDE: maybe(1.0)}
+            {
+                s.AIRPORT_CODE: code,
+                s.REGION: region,
+                s.COUNTRY: country,
+                s.LATITUDE: 3.0 * index,
+                s.LONGITUDE: maybe(1.0),
+            }
             for index, (code, region, country) in enumerate(places)
         ],
         "airlines": [{s.AIRLINE: code, s.SUCCESSOR: successor} for code, successor in takeovers.items()],

@@ -41,7 +41,8 @@ def typed_records(lines):
     for path, (header, numbered) in csv_files(lines).items():
         for _, line in numbered:
             fields = dict.fromkeys(STAGE_TYPES) | dict(zip(split(header), split(line)))
-            yield {FILE_PATH: path} | {name: typed(text, STAGE_TYPES.get(name, "string")) for name, text in fields.items()}
+            values = {name: typed(text, STAGE_TYPES.get(name, "string")) for name, text in fields.items()}
+            yield {FILE_PATH: path} | values
 
 
 def clean_records(lines):

@@ -6,7 +6,17 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.schema import FILE_PATH, LINE_BYTES, LINE_NO, NATURE, PASSENGERS, REMARK, STAGE_CODE, STAGE_ID, STAGE_TYPES
+from skyledger.schema import (
+    FILE_PATH,
+    LINE_BYTES,
+    LINE_NO,
+    NATURE,
+    PASSENGERS,
+    REMARK,
+    STAGE_CODE,
+    STAGE_ID,
+    STAGE_TYPES,
+)
 from skyledger.sources import csv_folder, csv_layouts
 from skyledger.sources.csv_folder import read_csv, read_lines
 from skyledger.sources.csv_layouts import CsvError, Dialect
@@ -84,7 +94,9 @@ def test_sampling_is_repeatable_and_never_draws_a_header(spark, tmp_path):
 
 @pytest.mark.parametrize("fraction", [1, ALMOST_ALL])
 def test_inference_types_only_the_undocumented_columns(spark, tmp_path, fraction):
-    contents = {"types.csv": AWKWARD_FILES["types.csv"], "codes.csv": f"{STAGE_CODE},{PASSENGERS},count\n02,n/d,7\n0,5,-8"}
+    contents = {
+        "types.csv": AWKWARD_FILES["types.csv"], "codes.csv": f"{STAGE_CODE},{PASSENGERS},count\n02,n/d,7\n0,5,-8"
+    }
     table = read_csv(spark, write_files(tmp_path, contents), fraction=fraction, infer_types=True)
     inferred = {"flag": "boolean", "day": "date", "moment": "timestamp_ntz", "ratio": "double", "huge": "double"}
     assert dict(table.dtypes) == STAGE_TYPES | inferred | {"nothing": "string", "count": "int"}
@@ -94,7 +106,7 @@ def test_inference_types_only_the_undocumented_columns(spark, tmp_path, fraction
 
 @pytest.mark.parametrize("fraction", [1, ALMOST_ALL])
 def test_other_dialects_and_line_ends(spark, tmp_path, fraction):
-    content = f"﻿{NATURE};{PASSENGERS}\r\n\r\nDoméstica, 𝐀;5\r\n".encode()
+    content = f"\ufeff{NATURE};{PASSENGERS}\r\n\r\nDoméstica, 𝐀;5\r\n".encode()
     source = write_files(tmp_path, {"a.csv": content})
     table = read_csv(spark, source, fraction=fraction, dialect=Dialect("utf-8", ";"))
     assert rows(table, NATURE, PASSENGERS) == [("Doméstica, 𝐀", 5)]

@@ -37,7 +37,8 @@ def in_calendar(stages, *known):
 
 def with_another_2025(stages):
     is_2025 = F.col(YEAR).eqNullSafe(2025)
-    return stages.where(~is_2025 | (F.col(MONTH) < 4)).withColumn(PASSENGERS, F.when(is_2025, 7).otherwise(F.col(PASSENGERS)))
+    fewer = stages.where(~is_2025 | (F.col(MONTH) < 4))
+    return fewer.withColumn(PASSENGERS, F.when(is_2025, 7).otherwise(F.col(PASSENGERS)))
 
 
 def plain_auc(outcomes, scores):
@@ -51,7 +52,11 @@ def test_forecast_covers_every_month_of_active_airports(spark, data_dir):
         sums[row[ORIGIN], row[YEAR], row[MONTH]] += row[PASSENGERS] or 0
     active = {origin for origin, year, _ in sums if year == 2024}
     result = rows(queries.forecast_monthly_passengers(spark, data_dir))
-    expected = [(origin, month, sums[origin, 2025, month], sums[origin, 2024, month]) for origin in active for month in range(1, 13)]
+    expected = [
+        (origin, month, sums[origin, 2025, month], sums[origin, 2024, month])
+        for origin in active
+        for month in range(1, 13)
+    ]
     assert_same_rows([row[:4] for row in result], expected)
     assert all(0 <= row[4] < math.inf for row in result)
 
@@ -77,7 +82,9 @@ def test_forecast_follows_growth_and_season(spark):
 def test_forecast_and_risk_do_not_see_2025(spark, sample_dir):
     stages = load_clean(spark, sample_dir)
     both = (stages, with_another_2025(stages))
-    assert_same_rows(*(rows(forecast.forecast_year(version).months, ORIGIN, MONTH, forecast.FORECAST) for version in both))
+    assert_same_rows(
+        *(rows(forecast.forecast_year(version).months, ORIGIN, MONTH, forecast.FORECAST) for version in both)
+    )
     assert_same_rows(*(rows(closures.closure_risk(version).routes, AIRLINE, *ROUTE, closures.RISK) for version in both))
 
 
@@ -104,7 +111,9 @@ def test_imputation_beats_the_airline_mean_without_seeing_held_out_figures(spark
     result = imputation.impute_passengers(stages)
     held_out = [row for row in rows(result.estimates) if row[3]]
     assert result.model_error == pytest.approx(np.mean([abs(row[4] - row[2]) for row in held_out]))
-    assert result.airline_mean_error == pytest.approx(np.mean([abs(means.get(row[1], means[None]) - row[2]) for row in held_out]))
+    assert result.airline_mean_error == pytest.approx(
+        np.mean([abs(means.get(row[1], means[None]) - row[2]) for row in held_out])
+    )
     assert result.model_error < 0.8 * result.airline_mean_error
 
     altered = stages.withColumn(PASSENGERS, F.col(PASSENGERS) + F.when(F.col(STAGE_ID) % 10 == 0, 500).otherwise(0))
@@ -123,7 +132,9 @@ def test_clusters_are_settled_and_tighter_than_quarters(spark, data_dir, tmp_pat
         for airport in (row[end] for end in ROUTE if row[end] is not None and row[MONTH] in range(1, 13)):
             sums[airport][row[MONTH] - 1] += row[PASSENGERS] or 0
     result = rows(queries.cluster_airport_seasonality(spark, data_dir, str(tmp_path / "profiles")))
-    expected = [(airport, int(months.sum()), int(months.argmax()) + 1) for airport, months in sums.items() if months.min() > 0]
+    expected = [
+        (airport, int(months.sum()), int(months.argmax()) + 1) for airport, months in sums.items() if months.min() > 0
+    ]
     assert_same_rows([row[:3] for row in result], expected)
     if not result:
         return
@@ -132,7 +143,9 @@ def test_clusters_are_settled_and_tighter_than_quarters(spark, data_dir, tmp_pat
     clusters, quarters = np.array([row[3] for row in result]), np.array([(row[2] - 1) // 3 for row in result])
 
     def spread(groups):
-        return sum(((profiles[groups == group] - profiles[groups == group].mean(0)) ** 2).sum() for group in set(groups))
+        return sum(
+            ((profiles[groups == group] - profiles[groups == group].mean(0)) ** 2).sum() for group in set(groups)
+        )
 
     centres = np.array([profiles[clusters == cluster].mean(0) for cluster in range(4)])
     assert (((profiles[:, None] - centres) ** 2).sum(2).argmin(1) == clusters).mean() >= 0.99
@@ -180,21 +193,29 @@ def gravity_world(seed=11, size=40):
     """Airports and one airline's routes, whose passengers follow the sizes of both ends and their distance."""
     rng = random.Random(seed)
     airports = [
-        {AIRPORT_CODE: f"G{number:02}", COUNTRY: rng.choice(["Home", "Home", "Abroad", None]), LATITUDE: rng.uniform(-25, 0), LONGITUDE: rng.uniform(-60, -40)}
+        {
+            AIRPORT_CODE: f"G{number:02}",
+            COUNTRY: rng.choice(["Home", "Home", "Abroad", None]),
+            LATITUDE: rng.uniform(-25, 0),
+            LONGITUDE: rng.uniform(-60, -40),
+        }
         for number in range(size)
     ]
     mass = {airport[AIRPORT_CODE]: math.exp(rng.gauss(0, 1.2)) for airport in airports}
-    demand = {
-        (a[AIRPORT_CODE], b[AIRPORT_CODE]): 1e5 * mass[a[AIRPORT_CODE]] * mass[b[AIRPORT_CODE]] / math.sqrt(kilometres(a, b))
-        for a, b in itertools.combinations(airports, 2)
-    }
+    demand = {(a, b): 1e5 * mass[a] * mass[b] / math.sqrt(kilometres(*ends)) for (a, b), ends in pairs_of(airports)}
     served = [pair for pair in demand if rng.random() < 0.6]
-    return airports, demand, [stage(origin=a, destination=b, passengers=math.ceil(demand[a, b]), year=2025) for a, b in served]
+    stages = [stage(origin=a, destination=b, passengers=math.ceil(demand[a, b]), year=2025) for a, b in served]
+    return airports, demand, stages
+
+
+def pairs_of(airports):
+    return [((a[AIRPORT_CODE], b[AIRPORT_CODE]), (a, b)) for a, b in itertools.combinations(airports, 2)]
 
 
 def kilometres(a, b):
-    north_a, north_b, east = (math.radians(degrees) for degrees in (a[LATITUDE], b[LATITUDE], a[LONGITUDE] - b[LONGITUDE]))
-    return 6371 * math.acos(math.sin(north_a) * math.sin(north_b) + math.cos(north_a) * math.cos(north_b) * math.cos(east))
+    north_a, north_b, east = map(math.radians, (a[LATITUDE], b[LATITUDE], a[LONGITUDE] - b[LONGITUDE]))
+    cosine = math.sin(north_a) * math.sin(north_b) + math.cos(north_a) * math.cos(north_b) * math.cos(east)
+    return 6371 * math.acos(cosine)
 
 
 def test_suggestions_are_the_unserved_pairs_with_most_demand(spark):
@@ -215,14 +236,21 @@ def test_pruning_finds_what_scoring_every_pair_would(spark, monkeypatch, k, dist
     for row in stages:
         presence.update(dict.fromkeys((row[end] for end in ROUTE), row[PASSENGERS]))
     served = set(picked(stages, ROUTE))
-    pairs = {(a[AIRPORT_CODE], b[AIRPORT_CODE]): (a, b) for a, b in itertools.combinations(airports, 2)}
-    longest = max(kilometres(*pairs[pair]) for pair in served)
+    longest = max(kilometres(*ends) for pair, ends in pairs_of(airports) if pair in served)
+
+    def log_demand(a, b):
+        strengths = sum(0.9 * math.log1p(presence[end[AIRPORT_CODE]]) for end in (a, b))
+        is_domestic = a[COUNTRY] is not None and a[COUNTRY] == b[COUNTRY]
+        return strengths + distance_weight * math.log(kilometres(a, b)) + 0.4 * is_domestic
+
     scored = [
-        (sum(0.9 * math.log1p(presence[end]) for end in pair) + distance_weight * math.log(kilometres(a, b)) + 0.4 * (a[COUNTRY] == b[COUNTRY] is not None), pair)
-        for pair, (a, b) in pairs.items()
-        if pair not in served and 150 <= kilometres(a, b) <= longest
+        (log_demand(*ends), pair)
+        for pair, ends in pairs_of(airports)
+        if pair not in served and 150 <= kilometres(*ends) <= longest
+    ]
+    expected = [
+        (place, *pair, math.exp(score)) for place, (score, pair) in enumerate(sorted(scored, reverse=True)[:k], 1)
     ]
-    expected = [(place, *pair, math.exp(score)) for place, (score, pair) in enumerate(sorted(scored, reverse=True)[:k], 1)]
     result = new_routes.suggest_routes(frame(spark, stages), frame(spark, airports, "airports"), k)
     assert_same_rows(rows(result, "posicao", "airport_a", "airport_b", new_routes.EXPECTED), expected)
 

@@ -14,8 +14,6 @@ from tests.invented import frame, stage
 from tests.plain_csv import picked
 from tests.support import assert_same_rows, commercial_stages, rows, table_records
 
-BOTH_METHODS = pytest.mark.parametrize("limit", [1 << 20, -1], ids=["broadcast", "joins"])
-
 
 def flights(pairs, **values):
     return [stage(origin=origin, destination=destination, **values) for origin, destination in pairs]
@@ -95,7 +93,8 @@ def plain_betweenness(stages):
     distance = np.array([[found.get(name, np.nan) for name in names] for found, _ in searches])
     count = np.array([[found[name] for name in names] for _, found in searches], float)
     for index, name in enumerate(names):
-        through = (distance[:, [index]] + distance[[index], :] == distance) & (np.outer(distance[index], distance[index]) > 0)
+        between_others = np.outer(distance[index], distance[index]) > 0
+        through = between_others & (distance[:, [index]] + distance[[index], :] == distance)
         yield name, len(neighbours[name]), (np.outer(count[index], count[index])[through] / count[through]).sum() / 2
 
 
@@ -110,7 +109,8 @@ def assert_pagerank(result, stages):
     if names:
         weights = np.array([[max(flows[origin, destination], 0) for origin in names] for destination in names], float)
         weights[:, weights.sum(0) == 0] = 1
-        exact = np.linalg.solve(np.eye(len(names)) - 0.85 * weights / weights.sum(0), np.full(len(names), 0.15 / len(names)))
+        jumps = np.full(len(names), 0.15 / len(names))
+        exact = np.linalg.solve(np.eye(len(names)) - 0.85 * weights / weights.sum(0), jumps)
         assert [scores[name] for name in names] == pytest.approx(exact, rel=1e-4)
         assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
 
@@ -152,10 +152,9 @@ def test_betweenness_of_the_tables(spark, data_dir):
     assert_same_rows(rows(queries.airport_betweenness(spark, data_dir)), plain_betweenness(commercial_stages(data_dir)))
 
 
-@BOTH_METHODS
 @pytest.mark.parametrize("stages", [tangle(), flights([("A", "B")]), []], ids=["tangle", "pair", "nothing"])
-def test_both_search_methods_are_exact(spark, stages, limit):
-    reach, betweenness = paths.reach(frame(spark, stages), limit), paths.betweenness(frame(spark, stages), limit)
+def test_both_search_methods_are_exact(spark, stages, either_size):
+    reach, betweenness = paths.reach(frame(spark, stages)), paths.betweenness(frame(spark, stages))
     assert [kind for _, kind in reach.dtypes] == ["int", "string", "bigint", "bigint", "double", "int"]
     assert_same_rows(rows(reach), plain_reach(stages))
     assert_same_rows(rows(betweenness), plain_betweenness(stages))
@@ -173,7 +172,11 @@ def test_pagerank_of_the_tables(spark, data_dir):
 
 @pytest.mark.parametrize(
     "pairs",
-    [[("A", "B")], [("A", "B"), ("B", "A")], [(f"S{n}", "R0") for n in range(300)] + [(f"R{n}", f"R{(n + 1) % 30}") for n in range(30)]],
+    [
+        [("A", "B")],
+        [("A", "B"), ("B", "A")],
+        [(f"S{n}", "R0") for n in range(300)] + [(f"R{n}", f"R{(n + 1) % 30}") for n in range(30)],
+    ],
     ids=["dead end", "island", "one-way ring"],
 )
 def test_pagerank_of_awkward_shapes(spark, pairs):
@@ -192,10 +195,13 @@ def test_planted_communities_are_found_whatever_the_layout(spark, awkward_dir):
     stages = flights([pair for clique in cliques for pair in itertools.combinations(clique, 2)] + bridges)
     no_register = frame(spark, [], "airports")
     result = communities.communities(frame(spark, stages), no_register)
-    assert dict(rows(result, "aeroporto", "community")) == {airport: clique[0] for clique in cliques for airport in clique}
+    expected = {airport: clique[0] for clique in cliques for airport in clique}
+    assert dict(rows(result, "aeroporto", "community")) == expected
 
     awkward = load_clean(spark, awkward_dir)
-    assert_same_rows(*(rows(communities.communities(layout, no_register)) for layout in (awkward, awkward.repartition(5))))
+    assert_same_rows(
+        *(rows(communities.communities(layout, no_register)) for layout in (awkward, awkward.repartition(5)))
+    )
 
 
 def test_regions_are_the_floor_when_the_search_stops_early(spark):
@@ -210,5 +216,7 @@ def test_takeover_chains_and_cycles_of_any_length(spark, length):
     links = chain("T", length + 1)
     last, joined = links[-1][1], links[length // 2][0]
     for closing, end in [([], last), ([(last, joined)], min(code for link in links[length // 2 :] for code in link))]:
-        register = frame(spark, [{AIRLINE: code, SUCCESSOR: successor} for code, successor in links + closing], "airlines")
+        register = frame(
+            spark, [{AIRLINE: code, SUCCESSOR: successor} for code, successor in links + closing], "airlines"
+        )
         assert_same_rows(rows(takeovers.final_owners(register)), [(code, end) for code, _ in links + closing])

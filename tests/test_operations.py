@@ -14,7 +14,9 @@ INSTANT = timedelta(microseconds=1)
 
 
 def leg(origin, destination, departed, **values):
-    return stage(origin=origin, destination=destination, departed=departed, arrived=departed + timedelta(hours=1), **values)
+    return stage(
+        origin=origin, destination=destination, departed=departed, arrived=departed + timedelta(hours=1), **values
+    )
 
 
 def inbound(landing=LANDING, **values):
@@ -23,7 +25,12 @@ def inbound(landing=LANDING, **values):
 
 @pytest.mark.parametrize(
     ("wait", "connects"),
-    [(timedelta(minutes=45) - INSTANT, 0), (timedelta(minutes=45), 1), (timedelta(hours=4), 1), (timedelta(hours=4) + INSTANT, 0)],
+    [
+        (timedelta(minutes=45) - INSTANT, 0),
+        (timedelta(minutes=45), 1),
+        (timedelta(hours=4), 1),
+        (timedelta(hours=4) + INSTANT, 0),
+    ],
 )
 def test_connection_times_include_both_bounds(spark, wait, connects):
     result = operations.connections(frame(spark, [inbound(), leg("HUB", "B", LANDING + wait)]))
@@ -32,7 +39,9 @@ def test_connection_times_include_both_bounds(spark, wait, connects):
 
 def test_connections_multiply_copies_and_skip_returns_and_rivals(spark):
     soon = LANDING + timedelta(hours=1)
-    stages = [inbound()] * 300 + [leg("HUB", "B", soon)] * 200 + [leg("HUB", "A", soon), leg("HUB", "B", soon, airline="ZZZ")]
+    stages = [inbound()] * 300 + [leg("HUB", "B", soon)] * 200 + [
+        leg("HUB", "A", soon), leg("HUB", "B", soon, airline="ZZZ")
+    ]
     assert ("AAA", "HUB", 300, 60_000, 300) in rows(operations.connections(frame(spark, stages)))
 
 
@@ -43,7 +52,9 @@ def test_connections_can_wait_longer_than_a_day(spark):
 
 def test_a_turnaround_crosses_the_end_of_the_week(spark):
     landing = LANDING + timedelta(days=1)
-    stages = [inbound(landing, aircraft="P"), *[leg("HUB", "B", landing + timedelta(hours=6), aircraft="P", code="7")] * 2]
+    stages = [
+        inbound(landing, aircraft="P"), *[leg("HUB", "B", landing + timedelta(hours=6), aircraft="P", code="7")] * 2
+    ]
     assert rows(operations.turnarounds(frame(spark, stages))) == [("HUB", 2018, 1, 360.0, 360.0)]
 
 

@@ -24,7 +24,9 @@ keyed_numbers = st.lists(st.tuples(st.sampled_from(["hot", "hot", "a", "", None]
 
 
 def keyed(spark, pairs, value="value"):
-    columns = {"key": pa.array([key for key, _ in pairs], pa.string()), value: pa.array([v for _, v in pairs], pa.int32())}
+    columns = {
+        "key": pa.array([key for key, _ in pairs], pa.string()), value: pa.array([v for _, v in pairs], pa.int32())
+    }
     return spark.createDataFrame(pa.table(columns)).repartition(3)
 
 
@@ -58,7 +60,7 @@ def test_a_large_ranking_is_never_in_one_task(spark):
 @few_examples
 @given(keyed_numbers, st.integers(1, 30))
 def test_successors_are_found_across_periods(spark, pairs, period):
-    linked = with_next(keyed(spark, pairs), "key", ["value"], F.floor(F.col("value") / period))
+    linked = with_next(keyed(spark, pairs), "key", ["value"], F.floor(F.col("value") / period), ["value"])
     expected = [(key, *pair) for key, values in grouped(pairs).items() for pair in itertools.pairwise(values)]
     assert_same_rows(rows(linked, "key", "value", "next.value"), expected)
 
@@ -77,11 +79,15 @@ def test_spells_and_gaps_tile_the_filled_series(spark, pairs):
     monthly = keyed(spark, pairs, series.MONTH_INDEX).withColumn("amount", F.lit(1))
 
     def months(spans):
-        return [(key, month) for key, start, end in rows(spans, "key", "start", "end") for month in range(start, end + 1)]
+        return [
+            (key, month) for key, start, end in rows(spans, "key", "start", "end") for month in range(start, end + 1)
+        ]
 
     served, skipped = months(series.spells(monthly, ["key"])), months(series.gaps(monthly, ["key"]))
     assert_same_rows(served, pairs)
-    assert_same_rows(rows(series.fill_months(monthly, ["key"], "amount")), [(*p, 1) for p in served] + [(*p, 0) for p in skipped])
+    assert_same_rows(
+        rows(series.fill_months(monthly, ["key"], "amount")), [(*p, 1) for p in served] + [(*p, 0) for p in skipped]
+    )
     assert len(served) + len(skipped) == sum(values[-1] - values[0] + 1 for values in grouped(pairs).values())
 
 
@@ -89,7 +95,9 @@ def test_intersections_span_several_mask_words(spark):
     rng = random.Random(3)
     sets = {f"o{number:03}": {0, *rng.sample(range(40), 3)} if number % 3 else {100 + number} for number in range(100)}
     holdings = [(1, owner, item) for owner, items in sets.items() for item in items] * 2
-    result = intersections(spark.createDataFrame(holdings, "year int, owner string, item int"), "owner", ["item"], "year")
+    result = intersections(
+        spark.createDataFrame(holdings, "year int, owner string, item int"), "owner", ["item"], "year"
+    )
     expected = [
         (1, a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b]))
         for a, b in itertools.combinations(sets, 2)

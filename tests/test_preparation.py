@@ -47,7 +47,9 @@ def test_row_counts_are_reported(spark, awkward_dir, caplog):
 
 def test_latest_filing_is_one_whole_row(spark):
     early, late = datetime(2020, 1, 1), datetime(2020, 1, 2)
-    filed = [stage(id=1, passengers=9, filed=early), stage(id=1, passengers=None, filed=late), stage(id=1, passengers=99)]
+    filed = [
+        stage(id=1, passengers=9, filed=early), stage(id=1, passengers=None, filed=late), stage(id=1, passengers=99)
+    ]
     assert rows(filings.latest_filings(frame(spark, filed)), PASSENGERS, "filings") == [(None, 3)]
 
 
@@ -55,7 +57,8 @@ def test_unnumbered_filings_are_set_aside(spark, awkward_dir, tmp_path):
     latest = queries.latest_filing_per_stage(spark, awkward_dir, str(tmp_path / "aside"))
     aside = rows(spark.read.parquet(str(tmp_path / "aside")), STAGE_ID)
     assert set(aside) == {(None,)}
-    assert len(aside) + sum(count for (count,) in rows(latest, "filings")) == len(table_records(awkward_dir, "flight_stages"))
+    numbered = sum(count for (count,) in rows(latest, "filings"))
+    assert len(aside) + numbered == len(table_records(awkward_dir, "flight_stages"))
 
 
 def test_random_sample_is_fair_and_repeatable(spark, data_dir):
@@ -73,7 +76,8 @@ def test_fraction_and_seed_are_honoured(spark, awkward_dir):
     stages = tables.stages(spark, awkward_dir)
     assert sampling.random_sample(stages, 1).count() == stages.count()
     assert sampling.random_sample(stages, 0).count() == 0
-    assert rows(sampling.random_sample(stages, 0.3, 1), STAGE_ID) != rows(sampling.random_sample(stages, 0.3, 2), STAGE_ID)
+    one, other = (rows(sampling.random_sample(stages, 0.3, seed), STAGE_ID) for seed in (1, 2))
+    assert one != other
     with pytest.raises(ValueError, match="between 0 and 1"):
         sampling.random_sample(stages, 2)
 
@@ -110,7 +114,9 @@ def test_stratified_sample_spreads_over_a_dominant_stratum(spark):
 
 def test_estimates_follow_from_the_sample(spark):
     sample = frame(spark, [stage(passengers=3), stage(passengers=-4), stage(airline=None, passengers=0)])
-    assert_same_rows(rows(sampling.estimate_passengers(sample)), [("AAA", 2, -50, math.sqrt(2450 * 25)), (None, 1, 0, 0.0)])
+    assert_same_rows(
+        rows(sampling.estimate_passengers(sample)), [("AAA", 2, -50, math.sqrt(2450 * 25)), (None, 1, 0, 0.0)]
+    )
 
 
 def test_estimates_lie_near_the_true_totals(spark, larger_dir):

@@ -73,8 +73,12 @@ def test_header_check_matches_plain_python(spark, data_dir):
 
 
 def test_a_tie_for_the_usual_header_goes_to_the_first_path(spark):
-    result = csv_audit.check_headers(lines_of(spark, {"b.csv": "a", "a.csv": '"z, ""z""",', "c.csv": "\nx"}), ['z, "z"'])
-    assert_same_rows(rows(result), [("a.csv", 2, 0, "", True), ("b.csv", 1, 0, 'z, "z"', False), ("c.csv", 1, 1, 'z, "z"', False)])
+    result = csv_audit.check_headers(
+        lines_of(spark, {"b.csv": "a", "a.csv": '"z, ""z""",', "c.csv": "\nx"}), ['z, "z"']
+    )
+    assert_same_rows(
+        rows(result), [("a.csv", 2, 0, "", True), ("b.csv", 1, 0, 'z, "z"', False), ("c.csv", 1, 1, 'z, "z"', False)]
+    )
 
 
 def test_inferred_schema_matches_plain_python(spark, data_dir):
@@ -94,7 +98,9 @@ def test_one_odd_value_widens_a_type(spark):
     odd += ["2021-02-29", "2020-1-1", "2020-01-01 24:00:00", "2020-01-01T00:00:00", "-", "1d"]
     header = ",".join(f"c{index}" for index in range(2 * len(odd)))
     usual = ["1"] * len(odd) + ["2020-01-01"] * len(odd)
-    result = csv_audit.infer_schema(lines_of(spark, {"a.csv": f"{header}\n{','.join(usual)}", "b.csv": f"{header}\n{','.join(odd * 2)}"}))
+    result = csv_audit.infer_schema(
+        lines_of(spark, {"a.csv": f"{header}\n{','.join(usual)}", "b.csv": f"{header}\n{','.join(odd * 2)}"})
+    )
     expected = {f"c{index}": plain_type(pair) for index, pair in enumerate(zip(usual, odd * 2))}
     assert dict(rows(result, "column_name", "data_type")) == expected
 
@@ -112,14 +118,18 @@ def test_strict_load_matches_plain_python(spark, data_dir, tmp_path):
 
     load = csv_audit.load_strictly(tables.csv_lines(spark, data_dir), str(tmp_path))
     assert_same_rows(rows(load.quarantined, FILE_PATH, LINE_NO, LINE_BYTES, "reason"), malformed)
-    assert_same_rows(rows(load.accepted, FILE_PATH, *STAGE_TYPES), plain_csv.picked(accepted, [FILE_PATH, *STAGE_TYPES]))
+    assert_same_rows(
+        rows(load.accepted, FILE_PATH, *STAGE_TYPES), plain_csv.picked(accepted, [FILE_PATH, *STAGE_TYPES])
+    )
     assert (load.accepted_records, load.quarantined_records) == (len(accepted), len(malformed))
 
 
 def test_quotes_are_judged_as_a_parser_would(spark, tmp_path):
     # Made-up records with broken quoting.
     header = f"a,b,{PASSENGERS}"
-    lines = ['"open,b,1', 'a,"open"",1', 'a,b,"', '"a,"",",b,1', 'a"b,c"d,1', '"a"b,c,1', '"","","1"', '",",",",",",","']
+    lines = [
+        '"open,b,1', 'a,"open"",1', 'a,b,"', '"a,"",",b,1', 'a"b,c"d,1', '"a"b,c,1', '"","","1"', '",",",",",",","'
+    ]
     lines += ['"' + '""' * 50_000 + '",b,1', " ", 'a,b,"1,5"', "a,b, 1", "a,b,+1", "a,b,1."]
     load = csv_audit.load_strictly(lines_of(spark, {"a.csv": "\n".join([header, *lines])}), str(tmp_path))
     expected = [(line.encode(), reason) for line in lines if (reason := plain_reason(header, line))]
@@ -141,11 +151,12 @@ def test_every_stage_is_passed_or_quarantined(spark, awkward_dir, tmp_path):
     ("values", "failed"),
     [
         ({"cargo": float("nan"), "seats": None, "arrived": datetime(2020, 1, 1)}, []),
-        ({"origin": None, "month": 13, "passengers": 5, "seats": 4}, [(["missing_code", "bad_month", "over_capacity"],)]),
+        ({"origin": None, "month": 13, "seats": 0}, [(["missing_code", "bad_month", "over_capacity"],)]),
     ],
 )
 def test_the_quarantine_names_the_failed_rules(spark, tmp_path, values, failed):
-    assert rows(validation.validate(frame(spark, [stage(**values)]), str(tmp_path)).quarantined, "failed_rules") == failed
+    validated = validation.validate(frame(spark, [stage(**values)]), str(tmp_path))
+    assert rows(validated.quarantined, "failed_rules") == failed
 
 
 def test_any_table_can_be_profiled(spark):

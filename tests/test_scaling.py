@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger import workspace
 from skyledger.analyses import queries as analyses
 from skyledger.cli import available_queries
-from skyledger.schema import AIRLINE, PASSENGERS, STAGE_CODE, YEAR
+from skyledger.schema import AIRLINE, FILE_PATH, PASSENGERS, STAGE_CODE, YEAR
 from skyledger.sources.csv_folder import read_csv
 from tests.invented import AWKWARD_FILES, write_files
 from tests.support import executed_plan, rows
@@ -49,20 +49,29 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir, settings):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_csv_records_are_scanned_once_pruned_and_not_shuffled(spark, tmp_path, like_a_cluster):
-    plan = final_plan(read_csv(spark, write_files(tmp_path, AWKWARD_FILES)).select(PASSENGERS))
-    assert plan.count("FileScan csv") == 1 and "ReadSchema: struct<f3:string,f4:string>" in plan
-    assert "ShuffleQueryStage" not in plan
+@pytest.mark.parametrize("with_path", [False, True])
+def test_each_csv_layout_is_scanned_once_pruned_and_not_shuffled(spark, tmp_path, with_path):
+    table = read_csv(spark, write_files(tmp_path, AWKWARD_FILES), with_path=with_path)
+    plan = final_plan(table.select(PASSENGERS, *[FILE_PATH] * with_path))
+    assert sorted(re.findall(r"FileScan csv.*ReadSchema: struct<(.*)>", plan)) == ["", "", "f3:string", "f4:string"]
+    assert "Exchange" not in plan
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (9_999, False)])
-def test_only_a_lookup_within_its_limit_is_broadcast(spark, like_a_cluster, limit, broadcast):
-    lookup = workspace.broadcast_if_small(spark.range(10).withColumn("text", F.lit("x" * 968)), limit)
-    joined = spark.range(100).join(lookup, "id")
+def test_only_a_lookup_within_its_limit_is_broadcast(spark, like_a_cluster, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", limit)
+    lookup = workspace.checkpoint(spark.range(10).withColumn("text", F.lit("x" * 968)))
+    joined = spark.range(100).join(lookup.as_lookup(), "id")
     assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
     assert len(rows(joined)) == 10
 
 
+@pytest.mark.parametrize(("count", "partitions"), [(1_000, 1), (1_000_000, 4)])
+def test_only_a_small_result_becomes_one_partition(spark, count, partitions):
+    stored = workspace.checkpoint(spark.range(count, numPartitions=4))
+    assert (stored.count, stored.rows.rdd.getNumPartitions()) == (count, partitions)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     configured = Path(spark.conf.get(workspace.FOLDER_SETTING))
     spark.sparkContext.setCheckpointDir(str(tmp_path))

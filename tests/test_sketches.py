@@ -41,8 +41,8 @@ def test_distinct_counts_are_close(spark, data_dir):
 def test_sketches_of_two_deliveries_combine(spark, sample_dir):
     stages = load_commercial(spark, sample_dir)
     is_first = F.col(AIRLINE).eqNullSafe("YLS")
-    both = sketches.yearly_sketches(stages.where(is_first)).unionByName(sketches.yearly_sketches(stages.where(~is_first)))
-    assert_distinct_counts(rows(sketches.distinct_counts(both)), commercial_stages(sample_dir))
+    first, second = (sketches.yearly_sketches(stages.where(part)) for part in (is_first, ~is_first))
+    assert_distinct_counts(rows(sketches.distinct_counts(first.unionByName(second))), commercial_stages(sample_dir))
 
 
 def test_quantiles_hold_the_right_positions(spark, data_dir):
@@ -54,7 +54,8 @@ def test_quantiles_hold_the_right_positions(spark, data_dir):
     assert {row[0]: row[1] for row in result} == {airline: len(known) for airline, known in values.items()}
     for airline, count, *estimates in result:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            first, last = bisect.bisect_left(values[airline], estimate) + 1, bisect.bisect_right(values[airline], estimate)
+            first = bisect.bisect_left(values[airline], estimate) + 1
+            last = bisect.bisect_right(values[airline], estimate)
             assert first <= last and first - 0.01 * count - 1 <= share * count <= last + 0.01 * count + 1
 
 

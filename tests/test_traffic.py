@@ -15,7 +15,9 @@ ROUTES = [("SBGR", "SBRJ", 300), ("SBGR", "KMIA", 200), ("SBBR", "SBBR", 120), (
 ROUTES += [("SBSP", "SBRJ", 90), ("SBCF", "SBSP", 70), (None, "SBGR", 70), ("SBSP", None, 50), ("SBKP", "KMIA", 0)]
 YEARS = [(2017, 100, 1), (2018, 200, 1), (2019, 200, 1), (2020, 200, 4), (2021, 20, 1), (2024, 120, 1), (2025, 90, 1)]
 MONTHS = [(0, 20, "0"), (1, 370, "Jan"), (4, 100, "Abr"), (7, 290, "Jul"), (12, 120, "Dez"), (13, 50, "13")]
-AIRPORTS = [("SBGR", 670), ("SBRJ", 490), ("SBBR", 240), ("SBSP", 210), ("KMIA", 200), (None, 120), ("SBCF", 70), ("SBKP", 0)]
+AIRPORTS = [
+    ("SBGR", 670), ("SBRJ", 490), ("SBBR", 240), ("SBSP", 210), ("KMIA", 200), (None, 120), ("SBCF", 70), ("SBKP", 0)
+]
 CARGO = [("III", 5000.0), ("BBB", 900.0), ("AAA", 100.5), ("GGG", 40.0), ("FFF", 30.0)]
 CARGO += [("EEE", 20.0), ("CCC", 10.0), (None, 5.25), ("DDD", 0.0), ("HHH", 0.0)]
 
@@ -39,9 +41,15 @@ EXPECTED = {
     traffic.nature_distribution: [("Doméstica", 680, 7), ("Internacional", 270, 3), (None, 50, 1)],
     traffic.nature_shares: [("Doméstica", 680, 7, 71.6, 70.0), ("Internacional", 270, 3, 28.4, 30.0)],
     traffic.market_share: numbered((code, total, total / 10) for code, total in AIRLINES),
-    traffic.market_share_with_others: numbered((code, total, total / 10) for code, total in [*AIRLINES[:7], ("Outras", 70)]),
-    traffic.period_monthly_traffic: [(2018, 7, 200), (2019, 1, 200), (2020, 4, 100), (2020, 13, 50), (2021, 0, 20), (2024, 12, 120)],
-    traffic.period_year_series: [(2018, 1, "7:200"), (2019, 1, "1:200"), (2020, 2, "4:100,13:50"), (2021, 1, "0:20"), (2024, 1, "12:120")],
+    traffic.market_share_with_others: numbered(
+        (code, total, total / 10) for code, total in [*AIRLINES[:7], ("Outras", 70)]
+    ),
+    traffic.period_monthly_traffic: [
+        (2018, 7, 200), (2019, 1, 200), (2020, 4, 100), (2020, 13, 50), (2021, 0, 20), (2024, 12, 120)
+    ],
+    traffic.period_year_series: [
+        (2018, 1, "7:200"), (2019, 1, "1:200"), (2020, 2, "4:100,13:50"), (2021, 1, "0:20"), (2024, 1, "12:120")
+    ],
     traffic.dataset_summary: [(11, 9, 6, 5, 1000, 6105.75, 2017, 2025)],
 }
 
@@ -65,7 +73,7 @@ def edge(spark):
 
 
 @pytest.mark.parametrize("analysis", EXPECTED, ids=lambda analysis: analysis.__name__)
-def test_figures_worked_out_by_hand(edge, like_a_cluster, analysis):
+def test_figures_worked_out_by_hand(edge, either_size, analysis):
     assert rows(analysis(edge)) == EXPECTED[analysis]
 
 
@@ -88,7 +96,9 @@ def test_report_tables_equal_the_single_analyses(spark, data_dir):
 def test_stacked_report_has_the_main_figure_of_each_row(edge):
     stacked = rows(bundles.stack_report(bundles.report(edge)))
     assert len(stacked) == sum(len(EXPECTED[analysis]) for analysis in REPORT_TABLES.values())
-    assert {("summary", None, None, 11.0), ("period", "2020", "13", 50.0), ("share", "Outras", None, 70.0)} < set(stacked)
+    assert {
+        ("summary", None, None, 11.0), ("period", "2020", "13", 50.0), ("share", "Outras", None, 70.0)
+    } < set(stacked)
 
 
 def test_others_keep_their_place_behind_fewer_than_seven_airlines(spark):

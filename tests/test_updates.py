@@ -39,7 +39,7 @@ def stored(spark, tmp_path):
     return table
 
 
-def test_feeds_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
+def test_feeds_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path, either_size):
     table = RevisableStages(spark, str(tmp_path / "stages"))
     table.load(tables.stages(spark, awkward_dir).where(F.col(STAGE_ID).between(0, 999) | F.isnull(STAGE_ID)))
     messages = tables.revisions(spark, awkward_dir).where(F.col(STAGE_ID).between(0, 999))
@@ -52,7 +52,9 @@ def test_feeds_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
 def test_a_late_update_does_not_revive_a_deleted_stage(spark, stored, tmp_path):
     stored.merge(feed(spark, revision(1, "D", 5, id=2)), str(tmp_path / "first"))
     stored.merge(feed(spark, revision(2, "U", 4, id=2), revision(3, "I", None, id=2)), str(tmp_path / "second"))
-    assert_same_rows(rows(stored.read(), STAGE_ID, REMARK), [(1, "kept"), (FAR_APART, None), (None, None), (None, None)])
+    assert_same_rows(
+        rows(stored.read(), STAGE_ID, REMARK), [(1, "kept"), (FAR_APART, None), (None, None), (None, None)]
+    )
 
 
 def test_invalid_revisions_are_set_aside_and_other_slices_left_alone(spark, stored, tmp_path):
@@ -87,7 +89,9 @@ def months_in(spark, store):
 
 def test_reissues_replace_whole_months_and_nothing_else(spark, monthly):
     others = {path: state for path, state in files_under(monthly).items() if path.parent.name[-2:] not in ("=1", "=2")}
-    newer = reissue(spark, stage(version=2, passengers=5), stage(version=3, passengers=6), stage(month=2, version=2, code="D"))
+    newer = reissue(
+        spark, stage(version=2, passengers=5), stage(version=3, passengers=6), stage(month=2, version=2, code="D")
+    )
     assert reissues.replace_months(newer, monthly) == 2
     assert months_in(spark, monthly) == {(1, 3, 6), (3, None, 10), (None, None, 10)}
     assert len(others) == 2 and others.items() < files_under(monthly).items()
