@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import DAY_MICROS, MINUTE_MICROS, clock_micros, seconds_in
 from skyledger.functions.ratios import percent
-from skyledger.operators.ordered import describe, with_next
+from skyledger.operators.ordered import describe
+from skyledger.operators.rotations import legs, rotations, timed
 from skyledger.schema import (
     AIRCRAFT,
     AIRLINE,
@@ -18,7 +19,6 @@ from skyledger.schema import (
     DISTANCE,
     ORIGIN,
     PASSENGERS,
-    ROUTE,
     SEATS,
     TOTAL_FLIGHTS,
     YEAR,
@@ -44,6 +44,25 @@ def load_factor(stages: DataFrame) -> DataFrame:
     )
 
 
+def utilisation(stages: DataFrame) -> DataFrame:
+    """Per aircraft and year of departure: its flights, the days it flew on, and its hours from gate to gate.
+
+    Takes raw stages of any code; a stage filed twice counts once.
+    """
+    daily = (
+        legs(stages)
+        .groupBy(AIRCRAFT, F.to_date(DEPARTED_AT).alias("day"))
+        .agg(F.count("*").alias("flights"), F.sum(seconds_in(F.col(ARRIVED_AT) - F.col(DEPARTED_AT))).alias("seconds"))
+    )
+    hours = F.sum("seconds").cast("double") / 3600
+    return daily.groupBy(AIRCRAFT, F.year("day").alias("departure_year")).agg(
+        F.sum("flights").alias(TOTAL_FLIGHTS),
+        F.count("*").alias("days_flown"),
+        hours.alias("block_hours"),
+        (hours / F.count("*")).alias("hours_per_day_flown"),
+    )
+
+
 def turnarounds(stages: DataFrame, max_minutes: int = 360) -> DataFrame:
     """Ground times per airport and year of landing.
 
@@ -51,12 +70,10 @@ def turnarounds(stages: DataFrame, max_minutes: int = 360) -> DataFrame:
     landed within ``max_minutes``. Takes raw stages, since ferry and charter flights move the aircraft
     too; a stage filed twice counts once.
     """
-    order = [DEPARTED_AT, ARRIVED_AT, *ROUTE]
-    legs = _timed(stages, AIRCRAFT).select(AIRCRAFT, *order).distinct()
-    linked = with_next(legs, AIRCRAFT, order, F.trunc(F.to_date(DEPARTED_AT), "week"), [ORIGIN, DEPARTED_AT])
     ground = F.col(f"next.{DEPARTED_AT}") - F.col(ARRIVED_AT)
     stops = (
-        linked.where(F.col(f"next.{ORIGIN}") == F.col(DESTINATION))
+        rotations(stages, wanted=[ORIGIN, DEPARTED_AT])
+        .where(F.col(f"next.{ORIGIN}") == F.col(DESTINATION))
         .where(ground.between(timedelta(0), timedelta(minutes=max_minutes)))
         .withColumns({AIRPORT: F.col(DESTINATION), "landing_year": F.year(ARRIVED_AT), "seconds": seconds_in(ground)})
     )
@@ -93,7 +110,7 @@ def connections(stages: DataFrame, min_minutes: int = 45, max_minutes: int = 240
 
     landings, onward = F.col("landings"), F.col("onward")
     return (
-        _timeline(_timed(stages, AIRLINE), shortest, longest)
+        _timeline(timed(stages, AIRLINE), shortest, longest)
         .withColumn("onward", departures_in_reach() - departures_in_reach("other_end"))
         .where(landings > 0)
         .groupBy(AIRLINE, AIRPORT)
@@ -105,10 +122,6 @@ def connections(stages: DataFrame, min_minutes: int = 45, max_minutes: int = 240
     )
 
 
-def _timed(stages: DataFrame, operator: str) -> DataFrame:
-    return stages.where(F.col(ARRIVED_AT) > F.col(DEPARTED_AT)).dropna(subset=[operator, *ROUTE])
-
-
 def _timeline(stages: DataFrame, shortest: int, longest: int) -> DataFrame:
     """Landings and departures per instant. A departure is listed on each day whose landings can reach it."""
     day_length = max(DAY_MICROS, longest)

@@ -204,6 +204,11 @@ def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.turnarounds(tables.stages(spark, data_dir))
 
 
+def aircraft_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flights, days and hours each aircraft flew in each year."""
+    return operations.utilisation(tables.stages(spark, data_dir))
+
+
 def airport_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each airline's arrivals feed its own departures."""
     return operations.connections(load_commercial(spark, data_dir))

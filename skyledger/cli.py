@@ -1,4 +1,4 @@
-"""The command line: ``python -m skyledger``. Master, memory and the like are left to Spark's own settings."""
+"""The command line: ``python -m skyledger``."""
 
 import argparse
 import inspect
@@ -21,6 +21,9 @@ from skyledger.sources.store import DEFAULT_MAX_FILES, StoreError, write_store
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# A batch command should not open a web page unless it is asked to.
+_DEFAULT_SPARK_SETTINGS = {"spark.ui.enabled": "false"}
+
 
 def available_queries() -> dict[str, Query]:
     """The entry points of all packages, by name."""
@@ -42,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"skyledger {arguments.command}").getOrCreate()
+    settings = _DEFAULT_SPARK_SETTINGS | dict(arguments.conf)
+    spark = SparkSession.builder.appName(f"skyledger {arguments.command}").config(map=settings).getOrCreate()
     try:
         _deliver(arguments.run(spark, arguments), arguments.save, arguments.rows)
     except (FileNotFoundError, CsvError, StoreError, ValueError) as error:
@@ -81,6 +85,11 @@ def _deliver(results: Mapping[str, DataFrame], save_dir: str | None, rows: int)
         result.show(rows, truncate=40)
 
 
+def _name_and_value(setting: str) -> tuple[str, str]:
+    name, value = setting.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="Load, clean, store and analyse flight stages.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -91,6 +100,14 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         sub.add_argument("--save", metavar="DIR", help="also store each result as Parquet, in a folder of its name")
         sub.add_argument("--rows", type=int, default=30, help="rows to print of each result (default: 30)")
+        sub.add_argument(
+            "--conf",
+            action="append",
+            default=[],
+            type=_name_and_value,
+            metavar="NAME=VALUE",
+            help="a Spark setting, such as spark.master or spark.checkpoint.dir; may be repeated",
+        )
         return sub
 
     def add_store_arguments(sub: argparse.ArgumentParser, infer_types: bool) -> None:

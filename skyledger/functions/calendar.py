@@ -1,13 +1,17 @@
 """Months and clock times."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.schema import FIRST_YEAR, LAST_YEAR, MONTH, YEAR
+from skyledger.schema import DEPARTED_AT, FILED_AT, FIRST_YEAR, LAST_YEAR, MONTH, YEAR
 
 # The Portuguese month abbreviations shown in reports.
 MONTH_NAMES = ("Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez")
 
+GRACE_DAYS = 30
+
 MINUTE_MICROS = 60_000_000
 DAY_MICROS = 24 * 60 * MINUTE_MICROS
 
@@ -47,6 +51,11 @@ def month_span(start: Column, end: Column) -> list[Column]:
     ]
 
 
+def is_filed_late(grace_days: int = GRACE_DAYS) -> Column:
+    """Whether a stage was filed more than ``grace_days`` after it left; false if either time is unknown."""
+    return F.coalesce(F.col(FILED_AT) - F.col(DEPARTED_AT) > timedelta(days=grace_days), F.lit(False))
+
+
 def seconds_in(duration: Column) -> Column:
     """The exact length of the difference of two timestamps."""
     return duration.cast("decimal(18, 6)")

@@ -1,4 +1,4 @@
-"""Models over the tables of a data folder. Each logs how well it did on data that it had not seen."""
+"""Models over the tables of a data folder. Those that predict log how they did against a simple baseline."""
 
 import logging
 

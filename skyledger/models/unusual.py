@@ -1,6 +1,6 @@
 """Scoring filings whose figures do not fit their route, aircraft and season."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.ratios import clamp
@@ -25,12 +25,13 @@ _GROUPINGS = (("distance_band",), (SEATS,), (YEAR,), (MONTH,), ROUTE)
 _SHOWN = (STAGE_ID, AIRLINE, AIRCRAFT, *ROUTE, YEAR, MONTH, SEATS, PASSENGERS, CARGO, "flight_minutes")
 
 # The range to which each measure is held in training, so that outliers do not shift what is expected:
-# empty to full, 1 kg to about 270 t, and half to twice the nominal flight time.
-_PLAUSIBLE = {"passengers": (0.0, 1.0), "cargo": (0.0, 12.5), "flight_time": (-0.7, 0.7)}
-_IMPOSSIBLE = -10.0
+# empty to full, 1 kg to about 270 t, and an hour or two around the nominal flight time.
+_PLAUSIBLE = {"passengers": (0.0, 1.0), "cargo": (0.0, 12.5), "flight_time": (-6.0, 6.0)}
+_IMPOSSIBLE = 50.0
 
 _TAXI_MINUTES = 35
 _KM_PER_MINUTE = 14
+_DELAY_MINUTES = 120
 
 # The standard deviation of a normal distribution in median absolute deviations, and the least assumed.
 _DEVIATION_PER_MEDIAN = 1.4826
@@ -65,19 +66,19 @@ def score_stages(stages: DataFrame, threshold: float = 5) -> DataFrame:
 
 def _with_measures(stages: DataFrame) -> DataFrame:
     """Each figure on a scale on which groups differ by a shift. Impossible values land far out on it."""
-
-    def logarithm(value: Column) -> Column:
-        return F.when(value > 0, F.log(value)).when(value <= 0, _IMPOSSIBLE)
-
     passengers, seats, cargo, distance = (F.col(name) for name in (PASSENGERS, SEATS, CARGO, DISTANCE))
-    minutes = (F.col(ARRIVED_AT) - F.col(DEPARTED_AT)).cast("bigint") / 60
+    minutes = F.col("flight_minutes")
     nominal_minutes = F.when(distance >= 0, _TAXI_MINUTES + distance / _KM_PER_MINUTE)
-    on_a_freighter = (seats == 0) & (passengers != 0)
-    return stages.withColumn("flight_minutes", minutes).withColumns(
-        {
-            "passengers": F.when(seats > 0, passengers / seats).when(on_a_freighter, -_IMPOSSIBLE),
-            "cargo": F.when(~F.isnan(cargo) & (cargo != 0), logarithm(cargo)),
-            "flight_time": logarithm(F.col("flight_minutes") / nominal_minutes),
-            "distance_band": F.floor(F.log2(distance) * 2),
-        }
-    )
+    measures = {
+        "passengers": F.when(passengers < 0, -_IMPOSSIBLE)
+        .when(seats > 0, passengers / seats)
+        .when((seats == 0) & (passengers > 0), _IMPOSSIBLE),
+        "cargo": F.when(cargo < 0, -_IMPOSSIBLE).when(~F.isnan(cargo) & (cargo > 0), F.log(cargo)),
+        # Delays grow with the length of a flight, but far less than in proportion.
+        "flight_time": F.when(minutes <= 0, -_IMPOSSIBLE).otherwise(
+            (minutes - nominal_minutes) / F.sqrt(nominal_minutes + _DELAY_MINUTES)
+        ),
+        "distance_band": F.floor(F.log2(distance) * 2),
+    }
+    flown = (F.col(ARRIVED_AT) - F.col(DEPARTED_AT)).cast("bigint") / 60
+    return stages.withColumn("flight_minutes", flown).withColumns(measures)

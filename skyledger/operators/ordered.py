@@ -29,21 +29,26 @@ def with_next(rows: DataFrame, key: str, order: Sequence[str], period: Column, w
     return linked.where(~closes).drop("opens").unionByName(across)
 
 
-def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``count``, ``mean`` and exact ``median`` of a non-null column per group.
+def describe(rows: DataFrame, keys: Sequence[str], value: str, also_sum: Sequence[str] = ()) -> DataFrame:
+    """The ``count``, ``mean`` and exact ``median`` of a non-null column per group, and sums of others.
 
     The median is read from the group's histogram, so its task sees each distinct value once.
     """
+    sums = [F.sum(name).alias(name) for name in also_sum]
+    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("times"), *sums)
     group = Window.partitionBy(*keys)
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("times"))
-    doubled_reach = 2 * F.sum("times").over(group.orderBy(value)) - F.sum("times").over(group)
-    number, past_middle = F.col(value).cast("double"), F.col("past_middle")
+    # Twice the rows up to a value, less all rows: 0 where exactly half lie above it.
+    balance = 2 * F.sum("times").over(group.orderBy(value)) - F.sum("times").over(group)
+    number = F.col(value).cast("double")
+    lower_middle = F.min(F.when(F.col("balance") >= 0, number))
+    upper_middle = F.min(F.when(F.col("balance") > 0, number))
     return (
-        histogram.withColumn("past_middle", doubled_reach)
+        histogram.withColumn("balance", balance)
         .groupBy(*keys)
         .agg(
             F.sum("times").alias("count"),
             (F.sum(number * F.col("times")) / F.sum("times")).alias("mean"),
-            ((F.min(F.when(past_middle >= 0, number)) + F.min(F.when(past_middle > 0, number))) / 2).alias("median"),
+            ((lower_middle + upper_middle) / 2).alias("median"),
+            *sums,
         )
     )

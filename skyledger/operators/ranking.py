@@ -50,25 +50,24 @@ def with_positions(
     ``running_sums`` maps new column names to non-null columns that are summed up to and including
     each row.
 
-    A plain window would put a whole group into one task, so it is used only on rows measured to be few.
-    Others are cut into balanced ranges, each range is numbered by itself, and what the group's earlier
-    ranges hold is added. The ranges are stored, because their bounds come from a sample and must not
-    move between those two uses.
+    A plain window would put a whole group into one task. Here the rows are cut into balanced ranges, or
+    are one range if they are few. Each range is numbered by itself, and what the group's earlier ranges
+    hold is added. The ranges are stored, because their bounds come from a sample and must not move
+    between those two uses.
     """
     running_sums = running_sums or {}
     terms = {POSITION: F.lit(1), **{name: F.col(column) for name, column in running_sums.items()}}
-
-    def numbered(pieces: DataFrame, *piece: str) -> DataFrame:
-        so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return pieces.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+    so_far = Window.partitionBy(_RANGE, *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_range = {name: F.sum(term).over(so_far) for name, term in terms.items()}
 
     stored = checkpoint(rows)
     if stored.is_small:
-        result = numbered(stored.rows, *within)
+        numbered = stored.rows.withColumn(_RANGE, F.spark_partition_id()).withColumns(within_range)
     else:
-        ranges = checkpoint(stored.rows.repartitionByRange(*within, *order).withColumn(_RANGE, F.spark_partition_id()))
-        result = _add_earlier_ranges(numbered(ranges.rows, _RANGE, *within), ranges.rows, within, terms)
-    return result.select(POSITION, *rows.columns, *running_sums)
+        cut = stored.rows.repartitionByRange(*within, *order)
+        ranges = checkpoint(cut.withColumn(_RANGE, F.spark_partition_id())).rows
+        numbered = _add_earlier_ranges(ranges.withColumns(within_range), ranges, within, terms)
+    return numbered.select(POSITION, *rows.columns, *running_sums)
 
 
 def _add_earlier_ranges(

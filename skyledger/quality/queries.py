@@ -6,7 +6,7 @@ Checks that store rows write them to ``output_dir``, by default a new folder in
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.preparation.cleaning import keep_commercial
-from skyledger.quality import coverage, csv_audit, profile, validation
+from skyledger.quality import coverage, csv_audit, profile, timing, validation
 from skyledger.schema import FILE_PATH, LINE_NO
 from skyledger.sources import tables
 from skyledger.workspace import new_folder
@@ -39,6 +39,16 @@ def missing_filing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_filing_months(tables.stages(spark, data_dir))
 
 
+def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each airline takes to file its stages, and how often it is late."""
+    return timing.filing_delays(tables.stages(spark, data_dir))
+
+
+def overlapping_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stages whose aircraft is filed as leaving again before it has landed."""
+    return timing.overlapping_stages(tables.stages(spark, data_dir))
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV files that lack needed columns or have an unusual header."""
     return csv_audit.check_headers(tables.csv_lines(spark, data_dir))

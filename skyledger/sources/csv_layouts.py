@@ -107,12 +107,9 @@ class Layouts:
         width = max((len(layout.names) for layout in self.layouts), default=1)
         record = F.from_csv(self.dialect.decode(LINE_BYTES), positional_schema(width), self.dialect.parser_options())
         as_array = ", ".join(f"record.f{position}" for position in range(width))
+        parsed = lines.withColumn("record", record).selectExpr(*lines.columns, f"array({as_array}) AS parsed")
         # A generator keeps later filters from being pushed down and parsing each line a second time.
-        return (
-            lines.withColumn("parsed", F.array(record))
-            .selectExpr("*", f"explode(transform(parsed, record -> array({as_array}))) AS fields")
-            .drop("parsed")
-        )
+        return parsed.selectExpr(*lines.columns, "explode(array(parsed)) AS fields")
 
     def text_of(self, name: str, layout: Layout | None = None) -> str:
         """SQL for the field called ``name``, or null where there is none.

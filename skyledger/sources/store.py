@@ -20,6 +20,7 @@ from skyledger.sources import files
 
 log = logging.getLogger(__name__)
 
+# The number of files that suits a stored sample.
 DEFAULT_MAX_FILES = 8
 
 _MANIFEST = "_manifest.json"
@@ -28,8 +29,8 @@ _QUARANTINED = "quarantined"
 _SALT = "write_salt"
 _TASKS_PER_VALUE = 8
 
-# What a Parquet write, finished or not, puts into its folder: markers, checksums, data files and partitions.
-_STORE_ENTRY = re.compile(r"_|part-|.*=|.*\.parquet|\..*\.crc$|\.spark-staging")
+# What a write by Spark, finished or not, puts into its folder: markers, checksums, data files and partitions.
+_STORE_ENTRY = re.compile(r"_|part-|.*=|\..*\.crc$|\.spark-staging")
 
 
 class StoreError(RuntimeError):

@@ -70,8 +70,7 @@ class VersionedTable:
             sliced = sliced.unionByName(carried_over.withColumn(_SLICE, self.slice_by))
         sliced.write.parquet(f"{self.path}/{folder}", partitionBy=_SLICE)
 
-        names = files.names_in(self.spark, f"{self.path}/{folder}")
-        written = {name.removeprefix(f"{_SLICE}=") for name in names if name.startswith(_SLICE)}
+        written = {name.removeprefix(f"{_SLICE}=") for name in self._slices_in(folder)}
         replaced = {*self._state["folders"], *written} if slices is None else set(map(str, slices))
         if not written <= replaced:
             raise ValueError(f"Rows fall into slices {sorted(written - replaced)}, which are not being replaced.")
@@ -88,6 +87,18 @@ class VersionedTable:
         files.write_record(self.spark, record, state)
         self._state = state
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions, which an operator may clear out once no reader uses them."""
+        live = {f"{folder}/{_SLICE}={number}" for number, folder in self._state["folders"].items()}
+        names = files.names_in(self.spark, f"{self.path}/data")
+        # A folder numbered beyond this version belongs to a commit that may still be under way.
+        settled = [f"data/{name}" for name in names if int(name.split("-")[0]) <= self._state["version"]]
+        stored = [f"{folder}/{name}" for folder in settled for name in self._slices_in(folder)]
+        return [f"{self.path}/{folder}" for folder in stored if folder not in live]
+
+    def _slices_in(self, folder: str) -> list[str]:
+        return [name for name in files.names_in(self.spark, f"{self.path}/{folder}") if name.startswith(_SLICE)]
+
     def _latest_commit(self) -> dict[str, Any]:
         for name in reversed(files.names_in(self.spark, f"{self.path}/commits")):
             if state := files.read_record(self.spark, f"{self.path}/commits/{name}"):

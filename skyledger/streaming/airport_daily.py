@@ -1,14 +1,13 @@
 """Daily departures per airport, with filings that came too late set aside."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.calendar import GRACE_DAYS, is_filed_late
 from skyledger.plans.running_totals import RunningTotals
 from skyledger.preparation.cleaning import clean
-from skyledger.schema import DEPARTED_AT, FILED_AT, ORIGIN, TOTAL_FLIGHTS, TOTAL_PASSENGERS
+from skyledger.schema import DEPARTED_AT, ORIGIN, TOTAL_FLIGHTS, TOTAL_PASSENGERS
 from skyledger.sources import files
 from skyledger.streaming import job
 
@@ -23,7 +22,7 @@ class DailyDepartures:
     which a batch rewrites only the years it touches, instead of in ever-growing streaming state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 30):
+    def __init__(self, spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS):
         self.spark = spark
         self.folder = folder
         self.grace_days = grace_days
@@ -38,7 +37,7 @@ class DailyDepartures:
 
     def apply_batch(self, stages: DataFrame, batch_no: int) -> None:
         """Set the late stages of a clean batch aside and add the others to the totals."""
-        late = F.isnotnull(FILED_AT) & (F.col(FILED_AT) - F.col(DEPARTED_AT) > timedelta(days=self.grace_days))
+        late = is_filed_late(self.grace_days)
         stages.where(late).write.parquet(job.batch_folder(self.late_table, batch_no), mode="overwrite")
         on_time = stages.where(~late).withColumn(DEPARTURE_DATE, F.col(DEPARTED_AT).cast("date"))
         self.totals.add(on_time, job.STREAM_SOURCE, batch_no)

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.names import quoted
 
 FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 256 << 20
+BROADCAST_LIMIT_BYTES = 128 << 20
 
 # Up to this size, every further shuffle would cost more than the work it spreads.
 SMALL_BYTES = 8 << 20
 
-_FIELD_BYTES = 16
+# What a row takes in a hash table besides its text.
+_ROW_BYTES = 32
+_FIELD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ def observe(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
 
 
 def _size_metrics(df: DataFrame) -> dict[str, Column]:
-    sizes = [f"{_FIELD_BYTES * len(df.dtypes)}L"]
+    sizes = [f"{_ROW_BYTES + _FIELD_BYTES * len(df.dtypes)}L"]
     for name, data_type in df.dtypes:
         if data_type in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")

@@ -7,6 +7,16 @@ from pyspark.sql import SparkSession
 from skyledger import workspace
 from tests import invented
 
+# Thousands of tiny queries spend their time on compiling and bookkeeping, not on rows.
+QUICK_ON_TINY_DATA = {
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +24,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=QUICK_ON_TINY_DATA)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.checkpoint.dir", str(folder / "shared"))

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.preparation.cleaning import clean
 from skyledger.schema import (
     FILE_PATH,
     LINE_BYTES,
@@ -104,6 +105,13 @@ def test_inference_types_only_the_undocumented_columns(spark, tmp_path, fraction
     assert {("02", None, 7), ("0", 5, -8)} < set(rows(table, STAGE_CODE, PASSENGERS, "count"))
 
 
+@pytest.mark.parametrize(("codes", "kept_if_inferred"), [("0\n02\n1", 2), ("0.0\n2\n1", 0)])
+def test_an_inferred_stage_code_lets_one_row_decide_for_others(spark, tmp_path, codes, kept_if_inferred):
+    source = write_files(tmp_path, {"a.csv": f"{STAGE_CODE}\n{codes}"})
+    assert clean(read_csv(spark, source)).count() == 1
+    assert clean(read_csv(spark, source, infer_types=True, types={})).count() == kept_if_inferred
+
+
 @pytest.mark.parametrize("fraction", [1, ALMOST_ALL])
 def test_other_dialects_and_line_ends(spark, tmp_path, fraction):
     content = f"\ufeff{NATURE};{PASSENGERS}\r\n\r\nDoméstica, 𝐀;5\r\n".encode()

@@ -67,6 +67,7 @@ def test_a_stopped_build_is_built_again(spark, source, store, tmp_path):
     etl.load_or_build(spark, source, store)
     with stopping_before("_manifest"):
         etl.load_or_build(spark, other, store)
+    # Made-up remains of a killed write.
     write_files(store, {"part-99999.parquet": "cut off", "_temporary/0/task_1/part-0.parquet": "cut off"})
     assert_is_the_clean_table(etl.load_or_build(spark, source, store))
     assert_is_the_clean_table(spark.read.parquet(store))

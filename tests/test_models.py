@@ -289,6 +289,14 @@ def test_planted_errors_are_flagged_with_their_reason(spark):
     assert dict(rows(scored.where("flagged"), STAGE_ID, "reason")) == expected
 
 
+def test_impossible_filings_are_flagged_and_few_others(spark, larger_dir):
+    scored = unusual.score_stages(load_commercial(spark, larger_dir))
+    impossible = "flight_minutes <= 0 OR kg_carga_paga < 0 OR nr_passag_pagos NOT BETWEEN 0 AND 2 * nr_assentos"
+    shares = scored.groupBy(F.expr(f"({impossible}) IS TRUE")).agg(F.avg(F.col("flagged").cast("int")))
+    flagged_share = dict(rows(shares))
+    assert flagged_share[True] > 0.99 and flagged_share[False] < 0.01
+
+
 def test_every_stage_gets_a_score(spark, data_dir):
     scored = records(queries.unusual_stage_scores(spark, data_dir))
     assert len(scored) == len(commercial_stages(data_dir))

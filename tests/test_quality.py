@@ -94,6 +94,7 @@ def test_inferred_schema_matches_plain_python(spark, data_dir):
 
 
 def test_one_odd_value_widens_a_type(spark):
+    # Made-up values on and just beyond the edge of each type.
     odd = ["2147483647", "-2147483648", "2147483648", "0000000000001", "1.", "1e5", " 1", "NaN", "true", "2020-01-01"]
     odd += ["2021-02-29", "2020-1-1", "2020-01-01 24:00:00", "2020-01-01T00:00:00", "-", "1d"]
     header = ",".join(f"c{index}" for index in range(2 * len(odd)))

@@ -60,7 +60,7 @@ def test_each_csv_layout_is_scanned_once_pruned_and_not_shuffled(spark, tmp_path
 @pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (9_999, False)])
 def test_only_a_lookup_within_its_limit_is_broadcast(spark, like_a_cluster, monkeypatch, limit, broadcast):
     monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", limit)
-    lookup = workspace.checkpoint(spark.range(10).withColumn("text", F.lit("x" * 968)))
+    lookup = workspace.checkpoint(spark.range(10).withColumn("text", F.lit("x" * 952)))
     joined = spark.range(100).join(lookup.as_lookup(), "id")
     assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
     assert len(rows(joined)) == 10

@@ -48,12 +48,12 @@ def test_a_failed_write_is_an_error_and_leaves_no_store(spark, tmp_path):
         read_store(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("target", ["", "thesis.txt"])
-def test_only_a_store_is_ever_replaced(spark, tmp_path, target):
-    write_files(tmp_path, {"thesis.txt": "the only copy"})
+@pytest.mark.parametrize(("name", "target"), [("notes.txt", ""), ("notes.txt", "notes.txt"), ("airports.parquet", "")])
+def test_only_a_store_is_ever_replaced(spark, tmp_path, name, target):
+    write_files(tmp_path, {name: "the only copy"})
     with pytest.raises(StoreError, match="Refusing"):
         write_store(spark.range(1), str(tmp_path / target))
-    assert (tmp_path / "thesis.txt").read_text() == "the only copy"
+    assert (tmp_path / name).read_text() == "the only copy"
 
 
 def test_a_commit_rewrites_only_its_slices(spark, tmp_path):
@@ -65,6 +65,7 @@ def test_a_commit_rewrites_only_its_slices(spark, tmp_path):
     assert numbers(reopened.read()) == [2, 5, 8, 30]
     assert numbers(reopened.read([1])) == []
     assert first_files.items() < files_under(tmp_path).items()
+    assert reopened.superseded_folders() == sorted({str(path.parent) for path in first_files})[:2]
 
 
 def test_rows_outside_the_replaced_slices_are_refused(spark, tmp_path):
@@ -78,6 +79,7 @@ def test_a_stopped_commit_leaves_the_earlier_version(spark, tmp_path):
     VersionedTable(spark, tmp_path).commit(spark.range(2), source="feed", number=1)
     with stopping_before("commits/"):
         VersionedTable(spark, tmp_path).commit(spark.range(5), source="feed", number=2)
+    # A made-up record that breaks off, as that of a killed writer would.
     write_files(tmp_path, {"commits/0000000002.json": '{"version": 2, "fol'})
     table = VersionedTable(spark, tmp_path)
     assert (numbers(table.read()), table.has_applied("feed", 1), table.has_applied("feed", 2)) == ([0, 1], True, False)
