@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.analyses import queries as analyses
 from skyledger.models import queries as models
 from skyledger.network import queries as network
+from skyledger.operators import sampling
 from skyledger.plans import etl
 from skyledger.plans import queries as plans
 from skyledger.preparation import queries as preparation
-from skyledger.preparation import sampling
 from skyledger.quality import queries as quality
 from skyledger.sources.csv_layouts import CsvError, Dialect
 from skyledger.sources.store import DEFAULT_MAX_FILES, StoreError, write_store

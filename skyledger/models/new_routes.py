@@ -46,6 +46,7 @@ def suggest_routes(
 
     A suggestion links two airports that the airline served in the last ``years`` years but did not
     connect then, and is no longer than its longest route. Airports need coordinates in the register.
+    ``rival_passengers`` is what other airlines carry on the pair in a year, 0 if nobody flies it.
     """
     is_recent = F.col(YEAR).between(last_year - years + 1, last_year)
     recent = stages.where(is_recent & F.isnotnull(AIRLINE) & joins_two_airports())
@@ -65,8 +66,19 @@ def suggest_routes(
     search = _Search(ranked, served, model, k)
     leads = search.best_pairs(ranked.rows.withColumn("partners", F.lit(k + 1)))
     bars = checkpoint(leads.where(F.col(POSITION) == k).select(AIRLINE, F.col("log_demand").alias("bar")))
-    expected = F.exp(F.col("log_demand") + model.intercept).alias(EXPECTED)
-    return search.best_pairs(search.with_partners(bars)).select(AIRLINE, POSITION, *PAIR, DISTANCE, expected)
+    markets = served.as_lookup(totals_by(served.rows, PAIR, TOTAL_PASSENGERS))
+    return (
+        search.best_pairs(search.with_partners(bars))
+        .join(markets, list(PAIR), "left")
+        .select(
+            AIRLINE,
+            POSITION,
+            *PAIR,
+            DISTANCE,
+            F.exp(F.col("log_demand") + model.intercept).alias(EXPECTED),
+            (F.coalesce(TOTAL_PASSENGERS, F.lit(0)) / years).alias("rival_passengers"),
+        )
+    )
 
 
 class _Search:

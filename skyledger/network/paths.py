@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.network.links import NODE, SOURCE, TARGET, WEIGHT, both_ways, directed_links
-from skyledger.network.searches import WORD_BITS, Adjacency, dependencies, newly_reached
+from skyledger.network.searches import WORD_BITS, Adjacency, dependencies, distances_to
 from skyledger.operators.ranking import with_positions
 from skyledger.schema import AIRPORT, POSITION, TOTAL_FLIGHTS, YEAR
 from skyledger.workspace import checkpoint, scratch_table
@@ -25,15 +25,15 @@ def reach(stages: DataFrame) -> DataFrame:
     """Per year and departure airport: the airports one stage away, all reachable ones, and their distances."""
     links = checkpoint(directed_links(stages.where(F.isnotnull(YEAR)), TOTAL_FLIGHTS, [YEAR]).drop(WEIGHT))
     search = _reach_in_tasks if links.fits_broadcast else _reach_by_joins
-    found, distance = F.col("found"), F.col("distance")
     return (
         search(links.rows)
+        .where(F.col("reachable") > 0)
         .groupBy(YEAR, F.col(NODE).alias(AIRPORT))
         .agg(
-            F.sum(F.when(distance == 1, found)).alias("direct"),
-            F.sum(found).alias("reachable"),
-            (F.sum(found * distance) / F.sum(found)).alias("mean_stages"),
-            F.max(distance).alias("max_stages"),
+            F.sum("direct").alias("direct"),
+            F.sum("reachable").alias("reachable"),
+            (F.sum("total") / F.sum("reachable")).alias("mean_stages"),
+            F.max("farthest").cast("int").alias("max_stages"),
         )
     )
 
@@ -60,25 +60,21 @@ def _spread(starts: DataFrame) -> DataFrame:
 
 
 def _reach_in_tasks(links: DataFrame) -> DataFrame:
-    """How many goals each airport has ``found`` at each ``distance``, in parts that add up."""
+    """The figures of :func:`distances_to`, once for each task's share of a year's goals."""
     shared = links.sparkSession.sparkContext.broadcast(links.toArrow())
 
-    def search_year(year: int, goals: pa.Array) -> Iterator[pa.RecordBatch]:
-        network = shared.value.filter(shared.value[YEAR].to_numpy() == year)
-        backwards = Adjacency(network[TARGET], network[SOURCE])
-        for distance, nodes, found in newly_reached(backwards, backwards.numbers(goals)):
-            years, distances = (np.full(len(nodes), value, np.int32) for value in (year, distance))
-            airports = backwards.codes.take(nodes)
-            yield pa.record_batch({YEAR: years, NODE: airports, "distance": distances, "found": found})
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             years = batch[YEAR].to_numpy()
             for year in np.unique(years):
-                yield from search_year(year, batch[TARGET].filter(years == year))
+                network = shared.value.filter(shared.value[YEAR].to_numpy() == year)
+                backwards = Adjacency(network[TARGET], network[SOURCE])
+                figures = distances_to(backwards, backwards.numbers(batch[TARGET].filter(years == year)))
+                yield pa.record_batch({YEAR: np.full(len(backwards.codes), year), NODE: backwards.codes, **figures})
 
     goals = _spread(links.select(YEAR, TARGET).distinct()).sortWithinPartitions(YEAR)
-    return goals.mapInArrow(search, f"{YEAR} int, {NODE} string, distance int, found bigint")
+    figures = "direct bigint, reachable bigint, total bigint, farthest bigint"
+    return goals.mapInArrow(search, f"{YEAR} int, {NODE} string, {figures}")
 
 
 def _reach_by_joins(links: DataFrame) -> DataFrame:
@@ -99,9 +95,10 @@ def _reach_by_joins(links: DataFrame) -> DataFrame:
             moved=F.expr("count_if(fresh != 0)"),
         )
         state, frontier = step.rows, step.rows.where("fresh != 0")
-        findings.append(frontier.selectExpr(YEAR, NODE, f"{distance} AS distance", "bit_count(fresh) AS found"))
+        findings.append(frontier.selectExpr(YEAR, NODE, f"{distance} AS farthest", "bit_count(fresh) AS reachable"))
         if not step.metrics["moved"]:
-            return reduce(DataFrame.unionByName, findings)
+            found = reduce(DataFrame.unionByName, findings)
+            return found.selectExpr("*", "IF(farthest = 1, reachable, 0) AS direct", "farthest * reachable AS total")
 
 
 def _credit_in_tasks(links: DataFrame) -> DataFrame:

@@ -36,7 +36,18 @@ class Adjacency:
         return np.repeat(nodes, degrees), self.neighbours[np.repeat(jumps, degrees) + np.arange(degrees.sum())]
 
 
-def newly_reached(backwards: Adjacency, goals: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def distances_to(backwards: Adjacency, goals: np.ndarray) -> dict[str, np.ndarray]:
+    """Per airport: the goals one link away, all that it reaches, and the sum and greatest of their distances."""
+    direct, reachable, total, farthest = np.zeros((4, len(backwards.codes)), np.int64)
+    for distance, nodes, found in _newly_reached(backwards, goals):
+        direct[nodes] += found * (distance == 1)
+        reachable[nodes] += found
+        total[nodes] += found * distance
+        farthest[nodes] = np.maximum(farthest[nodes], distance)
+    return {"direct": direct, "reachable": reachable, "total": total, "farthest": farthest}
+
+
+def _newly_reached(backwards: Adjacency, goals: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Distances, each with the airports that lie that far from some of the ``goals``, and from how many.
 
     Each goal is one bit of a word, so 64 are searched for at once along the reversed links.

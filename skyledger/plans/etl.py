@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analyses import bundles
-from skyledger.preparation import cleaning, sampling
+from skyledger.operators import sampling
+from skyledger.preparation import cleaning
 from skyledger.sources import files
 from skyledger.sources.csv_folder import read_csv
 from skyledger.sources.csv_layouts import Dialect

@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.preparation import cleaning, filings, sampling
+from skyledger.operators import sampling
+from skyledger.preparation import cleaning, filings
 from skyledger.schema import CORE_COLUMNS, FILED_AT
 from skyledger.sources import tables
 from skyledger.sources.store import write_store

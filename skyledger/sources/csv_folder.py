@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.preparation.sampling import SEED, check_fraction, random_sample
+from skyledger.operators.sampling import SEED, check_fraction, random_sample
 from skyledger.schema import FILE_PATH, LINE_BYTES, LINE_NO, STAGE_TYPES
 from skyledger.sources import files
 from skyledger.sources.csv_layouts import (

@@ -25,6 +25,7 @@ from skyledger.schema import (
     STAGE_ID,
     YEAR,
 )
+from skyledger.sources import tables
 from tests.invented import frame, stage
 from tests.plain_csv import picked
 from tests.support import assert_same_rows, commercial_stages, records, rows
@@ -258,9 +259,25 @@ def test_pruning_finds_what_scoring_every_pair_would(spark, monkeypatch, k, dist
 def test_suggestions_are_never_routes_already_flown(spark, data_dir):
     recent = [row for row in commercial_stages(data_dir) if row[YEAR] in (2023, 2024, 2025)]
     flown = {(airline, frozenset(ends)) for airline, *ends in picked(recent, [AIRLINE, *ROUTE])}
-    for airline, position, a, b, _, passengers in rows(queries.suggest_new_routes(spark, data_dir)):
-        assert 1 <= position <= 10 and a < b and 0 < passengers < math.inf
+    markets = Counter()
+    for *ends, passengers in picked([row for row in recent if row[AIRLINE] is not None], [*ROUTE, PASSENGERS]):
+        markets[frozenset(ends)] += passengers or 0
+    for airline, position, a, b, _, expected, rivals in rows(queries.suggest_new_routes(spark, data_dir)):
+        assert 1 <= position <= 10 and a < b and 0 < expected < math.inf
         assert (airline, frozenset((a, b))) not in flown
+        assert rivals == pytest.approx(markets[frozenset((a, b))] / 3)
+
+
+def test_suggestions_are_opened_more_often_than_other_candidates(spark, larger_dir):
+    later = [row for row in commercial_stages(larger_dir) if row[YEAR] in (2016, 2017, 2018)]
+    opened = {(airline, frozenset(ends)) for airline, *ends in picked(later, [AIRLINE, *ROUTE])}
+    stages, airports = load_clean(spark, larger_dir), tables.airports(spark, larger_dir)
+    candidates = rows(new_routes.suggest_routes(stages, airports, k=10**6, last_year=2015))
+
+    def share_opened(suggestions):
+        return np.mean([(airline, frozenset((a, b))) in opened for airline, _, a, b, *_ in suggestions])
+
+    assert share_opened(row for row in candidates if row[1] <= 10) > 2 * share_opened(candidates)
 
 
 def test_planted_errors_are_flagged_with_their_reason(spark):

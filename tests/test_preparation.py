@@ -6,7 +6,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.preparation import cleaning, filings, queries, sampling
+from skyledger.operators import sampling
+from skyledger.preparation import cleaning, filings, queries
 from skyledger.schema import AIRLINE, CARGO, CORE_COLUMNS, PASSENGERS, STAGE_CODE, STAGE_ID, STAGE_TYPES, YEAR
 from skyledger.sources import tables
 from tests.invented import frame, stage
