@@ -37,7 +37,10 @@ class Settings:
 
 @dataclass(frozen=True)
 class Build:
-    """A freshly stored clean table, and the size of what went into it."""
+    """A freshly stored clean table, and the size of what went into it.
+
+    ``rows_sampled`` is counted while reading, so it is too high if lost work had to be read again.
+    """
 
     stages: DataFrame
     columns: int

@@ -79,4 +79,4 @@ class RevisableStages:
 
     def read(self) -> DataFrame:
         """The stages as they stand after all merges."""
-        return self.table.read().where(~F.col(OPERATION).eqNullSafe(DELETE)).drop(*MESSAGE_COLUMNS)
+        return self.table.read_latest().where(~F.col(OPERATION).eqNullSafe(DELETE)).drop(*MESSAGE_COLUMNS)

@@ -53,7 +53,7 @@ class RunningTotals:
 
     def read(self) -> DataFrame:
         """The totals of all deliveries so far."""
-        return self.table.read()
+        return self.table.read_latest()
 
 
 def monthly_airline_totals(spark: SparkSession, path: str) -> RunningTotals:

@@ -42,7 +42,7 @@ class VersionedTable:
         return self._state["applied"].get(source, -1) >= number
 
     def read(self, slices: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, or only those of some slices."""
+        """The rows of this version, or only those of some slices."""
         if not self.exists():
             raise FileNotFoundError(f"No committed table at {self.path}")
         folders = self._state["folders"]
@@ -50,6 +50,10 @@ class VersionedTable:
         paths = [files.literal(f"{self.path}/{folders[number]}/{_SLICE}={number}") for number in wanted]
         return self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
 
+    def read_latest(self) -> DataFrame:
+        """The rows of the newest version, even if another job has committed it since."""
+        return VersionedTable(self.spark, self.path).read()
+
     def commit(
         self,
         rows: DataFrame,

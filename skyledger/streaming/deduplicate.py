@@ -54,8 +54,11 @@ def _digest(rows: DataFrame) -> Column:
 
 
 def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Thin out copies inside each task. Streaming deduplication has no such step before its shuffle,
-    and would send a much repeated row to one task in full."""
+    """Thin out copies inside each task.
+
+    Streaming deduplication has no such step before its shuffle, and would send every copy of a much
+    repeated row to one task.
+    """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,7 +29,8 @@ class LiveMarketShare:
     def apply_batch(self, airlines: DataFrame, batch_no: int) -> None:
         """Publish the ranking of all totals so far.
 
-        The totals are computed exactly once, even on a replay, because that is what saves Spark's state.
+        A replayed batch is not skipped: computing it is what saves Spark's state, and publishing the same
+        ranking again does no harm.
         """
         airlines = checkpoint(airlines).rows
         share = percent(F.col(TOTAL_PASSENGERS), grand_total(airlines, TOTAL_PASSENGERS), 2)
@@ -37,4 +38,4 @@ class LiveMarketShare:
 
     def read(self) -> DataFrame:
         """The latest ranking."""
-        return self.table.read().orderBy(POSITION)
+        return self.table.read_latest().orderBy(POSITION)

@@ -29,7 +29,8 @@ class RevisedTotals:
 
     The stages themselves are never rewritten. Beside the totals, the job stores the winning revision
     of each revised stage. A batch takes back what its stages counted before, which is an earlier
-    revision or else their original rows, and adds what they count now.
+    revision or else their original rows, and adds what they count now. To find those rows it reads
+    five columns of the stages, within the range of stage numbers that it touches.
     """
 
     def __init__(self, stages: DataFrame, folder: str):

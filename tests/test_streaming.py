@@ -149,13 +149,13 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, folder):
     assert_same_rows(rows(loaded), plain_csv.picked(plain_csv.clean_records(archive(AWKWARD_FILES)), loaded.columns))
 
 
-def test_a_job_can_keep_running(spark, waves, folder):
-    job = LiveMarketShare(spark, folder)
+def test_a_reader_follows_a_job_that_keeps_running(spark, waves, folder):
+    dashboard = LiveMarketShare(spark, folder)
     arriving = waves([stage()] * 4)
-    query = job.start(next(arriving), every="100 milliseconds")
+    query = LiveMarketShare(spark, folder).start(next(arriving), every="100 milliseconds")
     try:
         next(arriving)
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(job.read()) == [(1, "AAA", 4, 4, 100.0)]
+    assert rows(dashboard.read()) == [(1, "AAA", 4, 4, 100.0)]
