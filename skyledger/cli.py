@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analyses import queries as analyses
@@ -16,7 +17,7 @@ from skyledger.plans import etl
 from skyledger.plans import queries as plans
 from skyledger.preparation import queries as preparation
 from skyledger.quality import queries as quality
-from skyledger.sources.csv_layouts import CsvError, Dialect
+from skyledger.sources.csv_layouts import ENCODINGS, CsvError, Dialect
 from skyledger.sources.store import DEFAULT_MAX_FILES, StoreError, write_store
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"skyledger {arguments.command}").config(map=settings).getOrCreate()
     try:
         _deliver(arguments.run(spark, arguments), arguments.save, arguments.rows)
-    except (FileNotFoundError, CsvError, StoreError, ValueError) as error:
+    except (FileNotFoundError, CsvError, StoreError, AnalysisException, ValueError) as error:
         print(f"skyledger: {error}", file=sys.stderr)
         return 1
     return 0
@@ -113,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_store_arguments(sub: argparse.ArgumentParser, infer_types: bool) -> None:
         sub.add_argument("source", help="a folder of CSV files, or a single file")
         sub.add_argument("store", help="the folder of the clean Parquet table")
-        sub.add_argument("--encoding", default=Dialect.encoding, choices=["iso-8859-1", "utf-8"])
+        sub.add_argument("--encoding", default=Dialect.encoding, choices=ENCODINGS)
         sub.add_argument("--separator", default=Dialect.separator)
         sub.add_argument(
             "--infer-types",

@@ -22,6 +22,7 @@ from skyledger.schema import FILE_PATH, LINE_BYTES
 log = logging.getLogger(__name__)
 
 CSV_ENDING = ".csv"
+ENCODINGS = ("iso-8859-1", "utf-8")
 HEADER = "header"
 LAYOUT = "layout"
 
@@ -37,12 +38,18 @@ class CsvError(RuntimeError):
 class Dialect:
     """How the files are written. Quoting follows RFC 4180, and no record spans lines.
 
-    The encoding is ``iso-8859-1`` or ``utf-8``, and the separator a single ASCII character.
+    The encoding is one of :data:`ENCODINGS`, and the separator a single ASCII character.
     """
 
     encoding: str = "iso-8859-1"
     separator: str = ","
 
+    def __post_init__(self) -> None:
+        if self.encoding.lower() not in ENCODINGS:
+            raise ValueError(f"The encoding must be one of {ENCODINGS}, not {self.encoding}.")
+        if len(self.separator) != 1 or not self.separator.isascii() or self.separator in '"\r\n':
+            raise ValueError(f"{self.separator!r} cannot separate fields.")
+
     def parser_options(self) -> dict[str, str]:
         """The options under which Spark's CSV parser reads this dialect."""
         return {"sep": self.separator, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}

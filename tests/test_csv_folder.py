@@ -62,6 +62,12 @@ def test_headers_are_found_where_arrow_cannot_open_the_files(spark, tmp_path, mo
     assert_reads_like_plain_python(read_csv(spark, write_files(tmp_path, AWKWARD_FILES), with_path=True), AWKWARD_FILES)
 
 
+@pytest.mark.parametrize("fraction", [1, ALMOST_ALL])
+def test_blank_lines_and_hidden_files_are_skipped(spark, tmp_path, fraction):
+    contents = {"a.csv": f" \n{STAGE_ID}\n\n \t\n1", "_draft.csv": f"{STAGE_ID}\n2", ".old/b.csv": f"{STAGE_ID}\n3"}
+    assert rows(read_csv(spark, write_files(tmp_path, contents), fraction=fraction), STAGE_ID) == [(1,)]
+
+
 def test_a_single_file_can_be_the_source(spark, tmp_path):
     write_files(tmp_path, {"one file.csv": EDGE_CSV, "other.csv": EDGE_CSV})
     assert rows(read_csv(spark, str(tmp_path / "one file.csv"), with_path=True), FILE_PATH) == [("one file.csv",)] * 15
@@ -120,6 +126,12 @@ def test_other_dialects_and_line_ends(spark, tmp_path, fraction):
     assert rows(table, NATURE, PASSENGERS) == [("Doméstica, 𝐀", 5)]
 
 
+@pytest.mark.parametrize("options", [{"encoding": "utf-16"}, {"separator": "||"}, {"separator": '"'}])
+def test_a_dialect_that_would_be_misread_is_refused(options):
+    with pytest.raises(ValueError):
+        Dialect(**options)
+
+
 def test_names_that_spark_cannot_tell_apart_stay_apart(spark, tmp_path):
     source = write_files(tmp_path, {"a.csv": "CD_DI,cd_di,,a.`b`,layout,f0,file_path\n1,2,3,4,5,6,7"})
     (record,) = read_csv(spark, source, with_path=True).toArrow().to_pylist()

@@ -109,3 +109,5 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, store, tmp_
     assert "airport_pagerank" in printed and "HUB" in printed
     assert cli.main(["etl", str(tmp_path / "nowhere"), store]) == 1
     assert "No .csv file" in capsys.readouterr().err
+    assert cli.main(["query", "top_airports", str(tmp_path)]) == 1
+    assert "flight_stages.parquet" in capsys.readouterr().err
