@@ -13,7 +13,7 @@ from skyledger.cli import available_queries
 from skyledger.schema import AIRLINE, FILE_PATH, PASSENGERS, STAGE_CODE, YEAR
 from skyledger.sources.csv_folder import read_csv
 from tests.invented import AWKWARD_FILES, write_files
-from tests.support import executed_plan, rows
+from tests.support import assert_same_rows, executed_plan, rows
 
 ANALYSES = {name: query for name, query in available_queries().items() if query.__module__ == analyses.__name__}
 
@@ -81,6 +81,16 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     assert sorted(path.name.split("-")[0] for path in set(configured.glob("*/*")) - before) == ["rdd", "table"]
 
 
+@pytest.mark.parametrize("name", ["stratified_sample", "route_cumulative_share", "network_components"])
+def test_a_result_is_the_same_after_all_shuffle_output_is_lost(spark, awkward_dir, like_a_cluster, name):
+    result = available_queries()[name](spark, awkward_dir)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert_same_rows(result.collect(), before)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.FOLDER_SETTING):
