@@ -7,6 +7,7 @@ read lazily long after it was made, so nothing is removed here: give the folder
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 from urllib.parse import urlparse
 
@@ -28,13 +29,22 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Stored:
-    """A result that has been computed once: its rows, their number and size, and any further ``metrics``."""
+    """A result that has been computed once: its rows, their number and size, and any further ``metrics``.
 
-    rows: DataFrame
+    ``parts`` are the rows in the partitions in which they were stored. Work that multiplies rows, or is
+    heavy on each, starts from these, since the size of its input says nothing about its cost.
+    """
+
+    parts: DataFrame
     count: int
     size_bytes: int
     metrics: dict[str, Any]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows for work in proportion to their size: one partition, which needs no shuffle, if they are few."""
+        return self.parts.coalesce(1) if self.is_small else self.parts
+
     @property
     def is_small(self) -> bool:
         """Whether the rows are so few that they are read as one partition, as adaptive execution would."""
@@ -118,4 +128,4 @@ def _size_metrics(df: DataFrame) -> dict[str, Column]:
 def _stored(rows: DataFrame, measured: dict[str, Any]) -> Stored:
     metrics = dict(measured)
     count, size_bytes = metrics.pop("count"), metrics.pop("size_bytes")
-    return Stored(rows.coalesce(1) if size_bytes <= SMALL_BYTES else rows, count, size_bytes, metrics)
+    return Stored(rows, count, size_bytes, metrics)
