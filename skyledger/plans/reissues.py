@@ -16,7 +16,7 @@ from skyledger.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 BY_MONTH = [YEAR, MONTH]
-_LEDGER = "_reissues.json"
+_LEDGER = "_reissues"
 
 
 def differences(stages: DataFrame, reissues: DataFrame) -> DataFrame:
@@ -48,13 +48,14 @@ def differences(stages: DataFrame, reissues: DataFrame) -> DataFrame:
 def replace_months(reissues: DataFrame, store: str) -> int:
     """Replace reissued months in a clean store split by year and month; return how many were replaced.
 
-    The files of other months are not touched. The store remembers each month's version, written last,
-    so a stopped run is simply repeated, and a version that is not newer changes nothing.
+    The files of other months are not touched. The store remembers each month's version in a new record,
+    written last, so a stopped run is simply repeated, and a version that is not newer changes nothing.
     """
     spark = reissues.sparkSession
     if partition_columns(spark, store) != BY_MONTH:
         raise StoreError(f"Months can only be replaced in a store partitioned by {BY_MONTH}, unlike {store}.")
-    applied = _applied_versions(spark, store)
+    ledger = _ledger(spark, store)
+    applied = _applied_versions(ledger)
     # One row per folder to be written.
     offered = (
         _dated(reissues)
@@ -69,15 +70,14 @@ def replace_months(reissues: DataFrame, store: str) -> int:
         versions = {(row[YEAR], row[MONTH]): row[VERSION] for row in newer}
         rows = clean(reissues.join(_as_table(spark, versions), [*BY_MONTH, VERSION], "left_semi"))
         replace_partitions(rows, store, emptied=[row.asDict() for row in newer if not row["kept"]])
-        ledger = [[*month, version] for month, version in sorted((applied | versions).items())]
-        files.write_record(spark, f"{store}/{_LEDGER}", {"versions": ledger})
+        ledger.append({"versions": [[*month, version] for month, version in sorted((applied | versions).items())]})
     log.info("Replaced %d of %d reissued months in %s", len(newer), len(offered), store)
     return len(newer)
 
 
 def monthly_summary(spark: SparkSession, store: str) -> DataFrame:
     """The totals of each month in the store, with the version it holds; null if never reissued."""
-    versions = _as_table(spark, _applied_versions(spark, store))
+    versions = _as_table(spark, _applied_versions(_ledger(spark, store)))
     totals = totals_by(read_store(spark, store), BY_MONTH)
     return totals.join(versions, BY_MONTH, "left").select(*BY_MONTH, VERSION, *ALL_TOTALS)
 
@@ -86,9 +86,13 @@ def _dated(reissues: DataFrame) -> DataFrame:
     return reissues.dropna(subset=[*BY_MONTH, VERSION])
 
 
-def _applied_versions(spark: SparkSession, store: str) -> dict[tuple[int, int], int]:
-    ledger = files.read_record(spark, f"{store}/{_LEDGER}") or {"versions": []}
-    return {(year, month): version for year, month, version in ledger["versions"]}
+def _ledger(spark: SparkSession, store: str) -> files.Journal:
+    return files.Journal(spark, f"{store}/{_LEDGER}")
+
+
+def _applied_versions(ledger: files.Journal) -> dict[tuple[int, int], int]:
+    latest = next(ledger.newest_first(), {"versions": []})
+    return {(year, month): version for year, month, version in latest["versions"]}
 
 
 def _as_table(spark: SparkSession, versions: dict[tuple[int, int], int]) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Of all revisions of a stage, the one made last counts. The table remembers that revision, also for a
 deleted stage, so neither the order in which feeds arrive nor a feed that arrives twice matters.
+
+A feed's stages lie all over the table, so rewriting their files would mean rewriting everything. A merge
+only appends the feed's winners, which readers resolve against the original rows. Compaction is a separate job.
 """
 
 import logging
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.schema import OPERATION, REVISED_AT, REVISION_ID, STAGE_ID
 from skyledger.sources.store import write_store
 from skyledger.sources.versioned import VersionedTable
-from skyledger.workspace import checkpoint, scratch_table
+from skyledger.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -22,8 +25,7 @@ INSERT, UPDATE, DELETE = "I", "U", "D"
 PRECEDENCE = (REVISED_AT, REVISION_ID)
 MESSAGE_COLUMNS = (*PRECEDENCE, OPERATION)
 
-_SLICES = 4096
-_NUMBER_BITS_PER_RUN = 22
+_ORIGINALS, _COMPACTED = 0, 1
 
 
 def is_valid() -> Column:
@@ -31,11 +33,6 @@ def is_valid() -> Column:
     return F.isnotnull(STAGE_ID) & F.isnotnull(OPERATION) & F.col(OPERATION).isin(INSERT, UPDATE, DELETE)
 
 
-def slice_by_stage() -> Column:
-    """Neighbouring stage numbers share a slice, so revisions of recent filings leave older files alone."""
-    return F.coalesce(F.pmod(F.shiftright(STAGE_ID, _NUMBER_BITS_PER_RUN), _SLICES), F.lit(-1))
-
-
 def winners(revisions: DataFrame) -> DataFrame:
     """The one revision that counts for each stage. An often revised stage is reduced before the shuffle."""
     values = [name for name in revisions.columns if name not in (STAGE_ID, *PRECEDENCE)]
@@ -47,7 +44,7 @@ class RevisableStages:
     """Raw stages under ``path``. A merge that stops part of the way leaves the earlier table in force."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, slice_by_stage())
+        self.table = VersionedTable(spark, path, F.when(F.isnull(OPERATION), _ORIGINALS).otherwise(_COMPACTED))
 
     def load(self, stages: DataFrame) -> None:
         """Start the table afresh from ``stages``."""
@@ -58,25 +55,29 @@ class RevisableStages:
         """Apply the valid revisions of ``feed``, and store the others in ``rejected_dir``.
 
         A delete removes every row of its stage. An insert or update leaves exactly one, with the
-        revision's values and null in the columns that the feed does not carry. If the numbers of the
-        revised stages fit a broadcast, the other stages are rewritten without any shuffle.
+        revision's values and null in the columns that the feed does not carry. The cost is that of the
+        feed, whatever the size of the table.
         """
         write_store(feed.where(~is_valid()), rejected_dir, max_files=None)
-        incoming = scratch_table(winners(feed.where(is_valid())), slices=F.collect_set(self.table.slice_by))
-        slices = incoming.metrics["slices"]
-        stored = self.table.read(slices)
-        was_revised = F.isnotnull(OPERATION)
-
-        revised = winners(stored.where(was_revised).select(incoming.rows.columns).unionByName(incoming.rows))
-        revised = stored.limit(0).unionByName(revised, allowMissingColumns=True)
-        numbers = checkpoint(incoming.rows.select(STAGE_ID))
-        untouched = stored.where(~was_revised).join(numbers.as_lookup(), STAGE_ID, "left_anti")
-        if numbers.fits_broadcast:
-            self.table.commit(revised, slices, carried_over=untouched)
-        else:
-            self.table.commit(revised.unionByName(untouched), slices)
-        log.info("Rewrote %d slices of %s; invalid revisions are in %s", len(slices), self.table.path, rejected_dir)
+        layout = self.table.read([])
+        incoming = layout.unionByName(winners(feed.where(is_valid())), allowMissingColumns=True)
+        self.table.append(incoming.to(layout.schema))
+        log.info("Merged a feed into %s; invalid revisions are in %s", self.table.path, rejected_dir)
+
+    def compact(self) -> None:
+        """Rewrite the table without superseded rows and revisions. Run it when merges have piled up."""
+        self.table.commit(_resolved(self.table))
 
     def read(self) -> DataFrame:
         """The stages as they stand after all merges."""
-        return self.table.read_latest().where(~F.col(OPERATION).eqNullSafe(DELETE)).drop(*MESSAGE_COLUMNS)
+        latest = VersionedTable(self.table.spark, self.table.path)
+        return _resolved(latest).where(~F.col(OPERATION).eqNullSafe(DELETE)).drop(*MESSAGE_COLUMNS)
+
+
+def _resolved(table: VersionedTable) -> DataFrame:
+    """The rows never revised and each other stage's winner. If those stages' numbers are few, the rows are not shuffled."""
+    originals = table.read([_ORIGINALS])
+    revisions = table.read([number for number in table.slices() if number != _ORIGINALS])
+    numbers = checkpoint(revisions.select(STAGE_ID).distinct())
+    untouched = originals.join(numbers.as_lookup(), STAGE_ID, "left_anti")
+    return untouched.unionByName(winners(revisions)).select(originals.columns)

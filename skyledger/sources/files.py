@@ -2,11 +2,22 @@
 
 import json
 import re
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, NamedTuple
+from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's qualified ``path``, the same escaped as a ``uri``, and its size in bytes."""
+
+    path: str
+    uri: str
+    size: int
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -42,10 +53,28 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Write a small JSON file."""
+def walk(spark: SparkSession, path: str) -> Iterator[File]:
+    """Every file at or below ``path``, also those whose names hide them from Spark's readers."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    waiting = [location]
+    while waiting:
+        for status in system.listStatus(waiting.pop()):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            else:
+                name = status.getPath().toString()
+                yield File(name, quote(name, safe="/:@"), status.getLen())
+
+
+def write_record(spark: SparkSession, path: str, record: dict[str, Any], exclusive: bool = False) -> None:
+    """Write a small JSON file. If ``exclusive``, raise ``FileExistsError`` rather than replace one."""
+    system, location = _locate(spark, path)
+    try:
+        stream = system.create(location, not exclusive)
+    except Py4JJavaError as error:
+        if exclusive and system.exists(location):
+            raise FileExistsError(path) from error
+        raise
     try:
         stream.write(json.dumps(record, indent=1).encode("ascii"))
     finally:
@@ -64,3 +93,34 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
     finally:
         stream.close()
+
+
+class Journal:
+    """Numbered records in a folder, as of the moment it was opened.
+
+    No record is ever written twice, so a writer that stops part of the way spoils only its own, and of two
+    writers that opened the journal together only one can add to it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._names = [name for name in names_in(spark, folder) if re.fullmatch(r"\d+\.json", name)]
+
+    @property
+    def next_number(self) -> int:
+        """The number that the next record gets."""
+        return int(self._names[-1].removesuffix(".json")) + 1 if self._names else 1
+
+    def newest_first(self) -> Iterator[dict[str, Any]]:
+        """The records that were written in full."""
+        records = (read_record(self._spark, f"{self._folder}/{name}") for name in reversed(self._names))
+        return filter(None, records)
+
+    def append(self, record: dict[str, Any]) -> None:
+        """Add a record."""
+        name = f"{self.next_number:010d}.json"
+        try:
+            write_record(self._spark, f"{self._folder}/{name}", record, exclusive=True)
+        except FileExistsError as error:
+            raise RuntimeError(f"Another job has written to {self._folder} since this one opened it.") from error
+        self._names.append(name)

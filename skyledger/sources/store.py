@@ -29,8 +29,13 @@ _QUARANTINED = "quarantined"
 _SALT = "write_salt"
 _TASKS_PER_VALUE = 8
 
-# What a write by Spark, finished or not, puts into its folder: markers, checksums, data files and partitions.
-_STORE_ENTRY = re.compile(r"_|part-|.*=|\..*\.crc$|\.spark-staging")
+# The files that writing a store, finished or not, leaves in its folder and its partitions: data files,
+# markers, checksums, the store's own records, and what lies in the folders of unfinished tasks.
+_STORE_FILE = re.compile(
+    r"([^/]+=[^/]*/)*"
+    r"(part-[^/]+\.parquet|_SUCCESS|_(started|committed)_\d+|\.[^/]+\.crc|_manifest\.json|_\w+/\d+\.json"
+    r"|(_temporary|\.spark-staging-[^/]+)/.+)"
+)
 
 
 class StoreError(RuntimeError):
@@ -80,10 +85,10 @@ def write_sorted_out(rows: DataFrame, rejected: Column, path: str) -> tuple[Data
     return stored.where(~F.col(_QUARANTINED)).drop(_QUARANTINED), stored.where(_QUARANTINED).drop(_QUARANTINED)
 
 
-def find_store(spark: SparkSession, path: str, built_from: Mapping[str, Any]) -> DataFrame | None:
-    """The store at ``path``, if it is complete and was built from exactly what is asked for."""
+def find_store(spark: SparkSession, path: str, *built_from: Mapping[str, Any]) -> DataFrame | None:
+    """The store at ``path``, if it is complete and was built from exactly one of the things asked for."""
     manifest = _manifest(spark, path)
-    if manifest is None or manifest["built_from"] != built_from:
+    if manifest is None or manifest["built_from"] not in built_from:
         return None
     return _scan(spark, path, manifest)
 
@@ -138,11 +143,13 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], built_from:
 
 def _withdraw(spark: SparkSession, path: str) -> None:
     """Make sure that ``path`` holds nothing but a store, and stop vouching for that store."""
-    names = files.names_in(spark, path)
-    foreign = [name for name in names if not _STORE_ENTRY.match(name)]
-    if foreign:
-        raise StoreError(f"Refusing to replace {path}: {foreign[0]} is not part of a Parquet store.")
-    if _MANIFEST in names:
+    if not files.exists(spark, path):
+        return
+    root = files.qualified(spark, path) + "/"
+    for file in files.walk(spark, path):
+        if not file.path.startswith(root) or not _STORE_FILE.fullmatch(file.path.removeprefix(root)):
+            raise StoreError(f"Refusing to replace {path}: {file.path} is not part of a Parquet store.")
+    if files.exists(spark, f"{path}/{_MANIFEST}"):
         files.write_record(spark, f"{path}/{_MANIFEST}", {})
 
 

@@ -8,7 +8,6 @@ a time.
 
 import uuid
 from collections.abc import Iterable
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,8 @@ class VersionedTable:
         self.spark = spark
         self.path = str(path)
         self.slice_by = F.lit(0) if slice_by is None else slice_by
-        self._state = self._latest_commit()
+        self._commits = files.Journal(spark, f"{self.path}/commits")
+        self._state = next(self._commits.newest_first(), {"version": 0, "folders": {}, "applied": {}})
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
@@ -41,6 +41,10 @@ class VersionedTable:
         """Whether the table includes delivery ``number`` of ``source``, whose numbers must rise."""
         return self._state["applied"].get(source, -1) >= number
 
+    def slices(self) -> list[int]:
+        """The slices that hold rows."""
+        return sorted(map(int, self._state["folders"]))
+
     def read(self, slices: Iterable[int] | None = None) -> DataFrame:
         """The rows of this version, or only those of some slices."""
         if not self.exists():
@@ -55,23 +59,22 @@ class VersionedTable:
         return VersionedTable(self.spark, self.path).read()
 
     def commit(
-        self,
-        rows: DataFrame,
-        slices: Iterable[int] | None = None,
-        source: str | None = None,
-        number: int = 0,
-        carried_over: DataFrame | None = None,
+        self, rows: DataFrame, slices: Iterable[int] | None = None, source: str | None = None, number: int = 0
     ) -> None:
         """Make ``rows`` the content of ``slices``, or of the whole table, and record their delivery.
 
-        ``rows`` are shuffled into a few files per slice. ``carried_over`` adds rows that come straight
-        from :meth:`read`, which lie together by slice already and are written without a shuffle.
+        The rows are shuffled into a few files per slice.
         """
-        version = self._state["version"] + 1
+        self._publish(gathered_by(rows.withColumn(_SLICE, self.slice_by), [_SLICE]), slices, source, number)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as a slice of their own, below all others in number. No stored row is read or rewritten."""
+        number = min([0, *self.slices()]) - 1
+        self._publish(rows.withColumn(_SLICE, F.lit(number)), [number], None, 0)
+
+    def _publish(self, sliced: DataFrame, slices: Iterable[int] | None, source: str | None, number: int) -> None:
+        version = self._commits.next_number
         folder = f"data/{version}-{uuid.uuid4().hex}"
-        sliced = gathered_by(rows.withColumn(_SLICE, self.slice_by), [_SLICE])
-        if carried_over is not None:
-            sliced = sliced.unionByName(carried_over.withColumn(_SLICE, self.slice_by))
         sliced.write.parquet(f"{self.path}/{folder}", partitionBy=_SLICE)
 
         written = {name.removeprefix(f"{_SLICE}=") for name in self._slices_in(folder)}
@@ -81,14 +84,11 @@ class VersionedTable:
         kept = {name: old for name, old in self._state["folders"].items() if name not in replaced}
         state = {
             "version": version,
-            "schema": rows.schema.jsonValue(),
+            "schema": sliced.drop(_SLICE).schema.jsonValue(),
             "folders": kept | dict.fromkeys(sorted(written), folder),
             "applied": self._state["applied"] | ({} if source is None else {source: number}),
         }
-        record = f"{self.path}/commits/{version:010d}.json"
-        if files.read_record(self.spark, record):
-            raise RuntimeError(f"Another job has committed to {self.path} since this one opened it.")
-        files.write_record(self.spark, record, state)
+        self._commits.append(state)
         self._state = state
 
     def superseded_folders(self) -> list[str]:
@@ -102,9 +102,3 @@ class VersionedTable:
 
     def _slices_in(self, folder: str) -> list[str]:
         return [name for name in files.names_in(self.spark, f"{self.path}/{folder}") if name.startswith(_SLICE)]
-
-    def _latest_commit(self) -> dict[str, Any]:
-        for name in reversed(files.names_in(self.spark, f"{self.path}/commits")):
-            if state := files.read_record(self.spark, f"{self.path}/commits/{name}"):
-                return state
-        return {"version": 0, "folders": {}, "applied": {}}

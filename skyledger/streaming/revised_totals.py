@@ -1,8 +1,16 @@
 """Yearly airline totals that follow a stream of corrections."""
 
-from pyspark.sql import DataFrame
+import json
+import sys
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skyledger.plans import revisions
 from skyledger.plans.running_totals import RunningTotals
@@ -11,78 +19,131 @@ from skyledger.schema import (
     AIRLINE,
     OPERATION,
     PASSENGERS,
-    STAGE_CODE,
+    REVISED_AT,
+    REVISION_ID,
     STAGE_ID,
     TOTAL_FLIGHTS,
     TOTAL_PASSENGERS,
     YEAR,
 )
-from skyledger.sources.versioned import VersionedTable
+from skyledger.sources import files
+from skyledger.sources.store import find_store, write_store
 from skyledger.streaming import job
-from skyledger.workspace import checkpoint
+
+# Tasks receive this module's code with their work, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FIRST_PUBLICATION = "first publication"
+_GROUP = f"{AIRLINE} string, {YEAR} int"
+_CHANGE = ["group", TOTAL_FLIGHTS, TOTAL_PASSENGERS]
+_ENTRY = [STAGE_ID, "is_revision", "made", "message", *_CHANGE]
+_EARLIEST = -(2**63)
+
+# Stages share a state entry with their neighbours in number, 256 at most, which saves most calls into Python.
+_NEIGHBOUR_BITS = 8
 
 
 class RevisedTotals:
     """Flights and passengers per airline and year of raw ``stages`` as revised so far.
 
-    The stages themselves are never rewritten. Beside the totals, the job stores the winning revision
-    of each revised stage. A batch takes back what its stages counted before, which is an earlier
-    revision or else their original rows, and adds what they count now. To find those rows it reads
-    five columns of the stages, within the range of stage numbers that it touches.
+    The stages are read once, at the first start. What each one counts for goes into the stream's keyed
+    state. A revision that outranks what is there replaces it, and passes the difference on to the totals,
+    so a batch costs what its revisions cost. The state grows with the stages: give it the RocksDB store.
     """
 
     def __init__(self, stages: DataFrame, folder: str):
-        spark = stages.sparkSession
+        self.spark = stages.sparkSession
         self.stages = stages
         self.folder = folder
-        self.totals = RunningTotals(spark, f"{folder}/totals", [AIRLINE, YEAR], [TOTAL_FLIGHTS, TOTAL_PASSENGERS])
-        self.winners = VersionedTable(spark, f"{folder}/winners", revisions.slice_by_stage())
+        self.totals = RunningTotals(self.spark, f"{folder}/totals", [AIRLINE, YEAR], [TOTAL_FLIGHTS, TOTAL_PASSENGERS])
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Count the original stages, unless an earlier run has, and follow a stream of revisions."""
-        self.totals.add(_contribution(self.stages, 1), _FIRST_PUBLICATION)
-        valid = feed.where(revisions.is_valid())
-        needed = valid.select(STAGE_ID, *revisions.MESSAGE_COLUMNS, STAGE_CODE, AIRLINE, YEAR, PASSENGERS)
-        return job.start(needed.writeStream.foreachBatch(self.apply_batch), self.folder, every)
-
-    def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        """Apply a batch of valid revisions.
-
-        The totals are committed before the winners. A replay after a stop in between therefore finds
-        the winners as they were, skips the totals and completes the batch.
-        """
-        if self.winners.has_applied(job.STREAM_SOURCE, batch_no):
-            return
-        incoming = checkpoint(
-            revisions.winners(batch),
-            slices=F.collect_set(self.winners.slice_by),
-            lowest=F.min(STAGE_ID),
-            highest=F.max(STAGE_ID),
+        counts = (is_commercial() & (F.col(OPERATION) != revisions.DELETE)).eqNullSafe(True).cast("long")
+        made = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), REVISED_AT)
+        revised = feed.where(revisions.is_valid()).select(
+            STAGE_ID,
+            F.lit(True).alias("is_revision"),
+            F.coalesce(made, F.lit(_EARLIEST)).alias("made"),
+            F.coalesce(REVISION_ID, F.lit(_EARLIEST)).alias("message"),
+            _group(),
+            counts.alias(TOTAL_FLIGHTS),
+            (counts * F.coalesce(PASSENGERS, F.lit(0))).alias(TOTAL_PASSENGERS),
         )
-        seen = incoming.metrics
-        before = self.winners.read(seen["slices"]) if self.winners.exists() else incoming.rows.limit(0)
-        after = checkpoint(revisions.winners(before.unionByName(incoming.rows))).rows
-
-        first_revised = incoming.rows.select(STAGE_ID).join(before, STAGE_ID, "left_anti")
-        in_range = self.stages.where(F.col(STAGE_ID).between(seen["lowest"], seen["highest"]))
-        originals = in_range.join(incoming.as_lookup(first_revised), STAGE_ID, "left_semi")
-        standing = F.col(OPERATION) != revisions.DELETE
-        change = (
-            _contribution(originals, -1)
-            .unionByName(_contribution(before.where(standing), -1))
-            .unionByName(_contribution(after.where(standing), 1))
+        changes = (
+            revised.mapInPandas(_latest_only, revised.schema)
+            .unionByName(self._originals())
+            .withColumn("neighbours", F.shiftright(STAGE_ID, _NEIGHBOUR_BITS))
+            .groupBy("neighbours")
+            .applyInPandasWithState(
+                _revise,
+                f"group string, {TOTAL_FLIGHTS} long, {TOTAL_PASSENGERS} long",
+                "stages string",
+                "append",
+                GroupStateTimeout.NoTimeout,
+            )
         )
-        self.totals.add(change, job.STREAM_SOURCE, batch_no)
-        self.winners.commit(after, seen["slices"], job.STREAM_SOURCE, batch_no)
+        return job.start(changes.writeStream.foreachBatch(self._add), self.folder, every)
 
     def read(self) -> DataFrame:
         """The current totals of every airline and year that still has stages."""
         return self.totals.read()
 
+    def _originals(self) -> DataFrame:
+        """Store and count what each original stage counts for, once, and return that as a stream."""
+        path, recipe = f"{self.folder}/originals", {"holds": _FIRST_PUBLICATION}
+        stored = find_store(self.spark, path, recipe)
+        if stored is None:
+            per_stage = self.stages.where(is_commercial()).groupBy(STAGE_ID, _group())
+            sums = F.count("*").alias(TOTAL_FLIGHTS), F.sum(F.coalesce(PASSENGERS, F.lit(0))).alias(TOTAL_PASSENGERS)
+            stored = write_store(per_stage.agg(*sums), path, max_files=None, built_from=recipe)
+        self.totals.add(_ungrouped(stored), _FIRST_PUBLICATION)
+        stream = self.spark.readStream.schema(stored.schema).parquet(files.literal(path)).where(F.isnotnull(STAGE_ID))
+        return stream.withColumns({"is_revision": F.lit(False), "made": F.lit(_EARLIEST), "message": F.lit(_EARLIEST)})
+
+    def _add(self, changes: DataFrame, batch_no: int) -> None:
+        if not self.totals.add(_ungrouped(changes), job.STREAM_SOURCE, batch_no):
+            # A replayed batch is in the totals already, but must run again to bring the state up to date.
+            changes.write.format("noop").mode("overwrite").save()
+
+
+def _group() -> Column:
+    """Airline and year as one text, which keeps nulls out of pandas."""
+    return F.to_json(F.struct(AIRLINE, YEAR)).alias("group")
+
+
+def _ungrouped(changes: DataFrame) -> DataFrame:
+    sums = changes.groupBy("group").agg(*(F.sum(name).alias(name) for name in _CHANGE[1:]))
+    return sums.select(F.from_json("group", _GROUP).alias("key"), *_CHANGE[1:]).select("key.*", *_CHANGE[1:])
+
+
+def _latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out a stage that is revised very often before it is shuffled."""
+    for batch in batches:
+        yield batch.sort_values(["made", "message"]).drop_duplicates(STAGE_ID, keep="last")
+
+
+def _revise(neighbours: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep each stage's ``[rank, contributions]`` current and emit the changes. Original rows have an empty rank."""
+    stages = json.loads(state.get[0]) if state.exists else {}
+    flights, passengers = Counter(), Counter()
+
+    def count(sign: int, contributions: list[list]) -> None:
+        for group, own_flights, own_passengers in contributions:
+            flights[group] += sign * own_flights
+            passengers[group] += sign * own_passengers
 
-def _contribution(stages: DataFrame, sign: int) -> DataFrame:
-    passengers = F.coalesce(PASSENGERS, F.lit(0)) * sign
-    kept = stages.where(is_commercial())
-    return kept.select(AIRLINE, YEAR, F.lit(sign).alias(TOTAL_FLIGHTS), passengers.alias(TOTAL_PASSENGERS))
+    for batch in batches:
+        for stage_id, is_revision, made, message, *contribution in zip(*(batch[name].tolist() for name in _ENTRY)):
+            rank, contributions = stages.setdefault(str(stage_id), [[], []])
+            if is_revision and [made, message] > rank:
+                count(-1, contributions)
+                count(1, [contribution])
+                stages[str(stage_id)] = [[made, message], [contribution]]
+            elif not is_revision and rank:
+                count(-1, [contribution])
+            elif not is_revision:
+                contributions.append(contribution)
+    state.update((json.dumps(stages, separators=(",", ":")),))
+    if flights:
+        yield pd.DataFrame([(group, flights[group], passengers[group]) for group in flights], columns=_CHANGE)

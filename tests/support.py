@@ -94,10 +94,10 @@ def stopping_before(record_name):
     """Kill the job, with its data files written, as it is about to write a record whose path holds this text."""
     write_record = files.write_record
 
-    def write_or_stop(spark, path, record):
+    def write_or_stop(spark, path, record, **options):
         if record and record_name in path:
             raise Stopped(path)
-        write_record(spark, path, record)
+        write_record(spark, path, record, **options)
 
     with patch.object(files, "write_record", write_or_stop), pytest.raises((Stopped, StreamingQueryException)):
         yield

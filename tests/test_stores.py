@@ -48,7 +48,13 @@ def test_a_failed_write_is_an_error_and_leaves_no_store(spark, tmp_path):
         read_store(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize(("name", "target"), [("notes.txt", ""), ("notes.txt", "notes.txt"), ("airports.parquet", "")])
+@pytest.mark.parametrize(
+    ("name", "target"),
+    [
+        ("notes.txt", "notes.txt"),
+        *((name, "") for name in ("notes.txt", "airports.parquet", "ano=2020/raw.csv", "_late.csv", "part-1.csv")),
+    ],
+)
 def test_only_a_store_is_ever_replaced(spark, tmp_path, name, target):
     write_files(tmp_path, {name: "the only copy"})
     with pytest.raises(StoreError, match="Refusing"):
@@ -92,3 +98,4 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
     VersionedTable(spark, tmp_path).commit(spark.range(1))
     with pytest.raises(RuntimeError, match="Another job"):
         slow.commit(spark.range(2))
+    assert numbers(VersionedTable(spark, tmp_path).read()) == [0]

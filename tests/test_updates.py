@@ -13,7 +13,7 @@ from skyledger.preparation.cleaning import clean, load_clean
 from skyledger.schema import AIRLINE, CORE_COLUMNS, MONTH, OPERATION, PASSENGERS, REMARK, REVISION_ID, STAGE_ID, YEAR
 from skyledger.sources import tables
 from skyledger.sources.store import StoreError, write_store
-from tests.invented import frame, stage
+from tests.invented import frame, stage, write_files
 from tests.support import assert_same_rows, files_under, rows, run_sql, sql_path, stopping_before
 
 FAR_APART = 10**9
@@ -57,13 +57,26 @@ def test_a_late_update_does_not_revive_a_deleted_stage(spark, stored, tmp_path):
     )
 
 
-def test_invalid_revisions_are_set_aside_and_other_slices_left_alone(spark, stored, tmp_path):
-    far_files = set(stored.table.read([FAR_APART >> 22]).inputFiles())
+def test_invalid_revisions_are_set_aside(spark, stored, tmp_path):
     messages = [revision(1, "U", 1, id=2, passengers=7), revision(2, "u", 2, id=2), revision(3, None, 2, id=1)]
     stored.merge(feed(spark, *messages, revision(4, "D", 2, id=None)), str(tmp_path / "invalid"))
     assert_same_rows(rows(spark.read.parquet(str(tmp_path / "invalid")), OPERATION), [("u",), (None,), ("D",)])
     assert rows(stored.read().where(F.col(STAGE_ID) == 2), PASSENGERS) == [(7,)]
-    assert far_files and far_files < set(stored.read().inputFiles())
+
+
+def test_a_merge_over_the_whole_table_stores_only_its_feed_until_compaction(spark, stored, tmp_path):
+    before = files_under(tmp_path / "stages")
+    for day in (1, 2):
+        messages = [revision(day, "U", day, id=1, passengers=day), revision(10 + day, "D", day, id=FAR_APART)]
+        stored.merge(feed(spark, *messages), str(tmp_path / "invalid"))
+    after, merged = files_under(tmp_path / "stages"), rows(stored.read())
+    assert before.items() < after.items() and not stored.table.superseded_folders()
+    assert spark.read.parquet(*map(str, after.keys() - before.keys())).count() == 4
+
+    stored.compact()
+    assert stored.table.read().count() == 6
+    stored.merge(feed(spark, revision(0, "U", 1, id=FAR_APART), revision(0, "U", 1, id=1)), str(tmp_path / "invalid"))
+    assert_same_rows(rows(stored.read()), merged)
 
 
 def test_a_stopped_merge_leaves_the_table_usable(spark, stored, tmp_path):
@@ -110,6 +123,16 @@ def test_a_stopped_replacement_can_be_repeated(spark, monthly):
     assert months_in(spark, monthly) == {(1, 2, 5), (3, None, 10), (None, None, 10)}
 
 
+def test_a_torn_ledger_record_loses_no_earlier_version(spark, monthly):
+    reissues.replace_months(reissue(spark, stage(version=3, passengers=6)), monthly)
+    # A made-up record that breaks off, as that of a killed writer would.
+    write_files(monthly, {"_reissues/0000000002.json": '{"versions": [[2019, '})
+    late = reissue(spark, stage(version=2, passengers=5), stage(month=2, version=2, passengers=7))
+    assert reissues.replace_months(late, monthly) == 1
+    assert months_in(spark, monthly) == {(1, 3, 6), (2, 2, 7), (3, None, 10), (None, None, 10)}
+    assert write_store(clean(frame(spark, [stage()])), monthly, partition_by=reissues.BY_MONTH).count() == 1
+
+
 def test_months_cannot_be_replaced_in_another_layout(spark, tmp_path):
     write_store(frame(spark, [stage()]), str(tmp_path), partition_by=[YEAR])
     with pytest.raises(StoreError, match="partitioned by"):
