@@ -111,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         return sub
 
-    def add_store_arguments(sub: argparse.ArgumentParser, infer_types: bool) -> None:
+    def add_store_arguments(sub: argparse.ArgumentParser) -> None:
         sub.add_argument("source", help="a folder of CSV files, or a single file")
         sub.add_argument("store", help="the folder of the clean Parquet table")
         sub.add_argument("--encoding", default=Dialect.encoding, choices=ENCODINGS)
@@ -119,19 +119,19 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument(
             "--infer-types",
             action=argparse.BooleanOptionalAction,
-            default=infer_types,
+            default=etl.Settings.infer_types,
             help="work out the types of undocumented columns instead of storing them as text",
         )
         sub.add_argument("--max-files", type=int, default=DEFAULT_MAX_FILES, help="0 for no limit, on large inputs")
         sub.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
 
     batch = command("etl", _etl, "store a cleaned sample of the CSV files and run the seven analyses on it")
-    add_store_arguments(batch, infer_types=True)
+    add_store_arguments(batch)
     batch.add_argument("--fraction", type=float, default=sampling.FRACTION)
     batch.add_argument("--seed", type=int, default=sampling.SEED)
 
     report = command("report", _report, "the ten report tables, from the store or else from all CSV files")
-    add_store_arguments(report, infer_types=False)
+    add_store_arguments(report)
     report.add_argument("--refresh", action="store_true", help="rebuild the store even if it is complete")
 
     query = command("query", _query, "run one query over a folder of Parquet tables")

@@ -1,7 +1,8 @@
 """From a folder of CSV files to the stored clean table and the analyses of it.
 
-The files are read once. Their rows are counted on the way to the store, and every analysis reads the
-store, which is columnar and far smaller.
+The files are read once for the types of their columns and once for their rows. These are counted on the way
+to the store, and every analysis reads the store, which is columnar and far smaller. Both jobs build the
+same store from the same settings, so a report reuses what a batch job over all records has left.
 """
 
 import logging
@@ -29,7 +30,7 @@ class Settings:
     """How the files are read and the store is laid out. See ``read_csv`` and ``write_store``."""
 
     dialect: Dialect = Dialect()
-    infer_types: bool = False
+    infer_types: bool = True
     codes: Sequence[str] = cleaning.COMMERCIAL_CODES
     max_files: int | None = DEFAULT_MAX_FILES
     partition_by: Sequence[str] = ()
@@ -108,10 +109,12 @@ def load_or_build(
 ) -> DataFrame:
     """The clean table, from ``store`` if that is complete and was built as asked, else built anew.
 
-    So a half-written store is never used, nor a sample mistaken for the whole. Reuse does not look at
-    the source at all: pass ``refresh`` when its files have changed.
+    So a half-written store is never used, nor a sample mistaken for the whole. A store with inferred
+    types also serves a caller who does not ask for them. Reuse does not look at the source at all: pass
+    ``refresh`` when its files have changed.
     """
-    stored = None if refresh else find_store(spark, store, _recipe(spark, source, fraction, seed, settings))
+    recipe = _recipe(spark, source, fraction, seed, settings)
+    stored = None if refresh else find_store(spark, store, recipe, recipe | {"infer_types": True})
     if stored is None:
         return build_store(spark, source, store, fraction, seed, settings).stages
     log.info("Reusing the store %s", store)
@@ -124,7 +127,7 @@ def run_etl(
     output: str,
     fraction: float = sampling.FRACTION,
     seed: int = sampling.SEED,
-    settings: Settings = Settings(infer_types=True),
+    settings: Settings = Settings(),
 ) -> EtlResult:
     """The batch job: store a cleaned sample of the files, with a type for every column, and explore it."""
     build = build_store(spark, source, output, fraction, seed, settings)

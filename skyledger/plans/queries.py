@@ -10,13 +10,19 @@ from skyledger.plans.revisions import RevisableStages
 from skyledger.preparation.cleaning import clean
 from skyledger.schema import CORE_COLUMNS
 from skyledger.sources import tables
-from skyledger.sources.store import write_store
+from skyledger.sources.store import DEFAULT_MAX_FILES, write_store
 from skyledger.workspace import new_folder
 
 
-def parquet_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the clean table as Parquet and return it read back."""
-    return write_store(clean(tables.whole_stages(spark, data_dir)), output_dir or new_folder(spark, "clean"))
+def parquet_roundtrip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = DEFAULT_MAX_FILES
+) -> DataFrame:
+    """Store the clean table as Parquet and return it read back.
+
+    For a large table pass ``max_files=None``, which lets every task write its own rows.
+    """
+    stages = clean(tables.whole_stages(spark, data_dir))
+    return write_store(stages, output_dir or new_folder(spark, "clean"), max_files=max_files)
 
 
 def upsert_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,16 @@ from skyledger.schema import (
     STAGE_TYPES,
     YEAR,
 )
-from skyledger.sources.csv_layouts import CSV_ENDING, HEADER, LAYOUT, Dialect, Layouts, distinct_headers, layout_key
+from skyledger.sources.csv_layouts import (
+    CSV_ENDING,
+    HEADER,
+    LAYOUT,
+    SLOTS,
+    Dialect,
+    Layouts,
+    distinct_headers,
+    layout_key,
+)
 from skyledger.sources.store import write_sorted_out
 from skyledger.workspace import Stored, checkpoint, observe
 
@@ -91,10 +100,13 @@ def load_strictly(lines: DataFrame, output_dir: str, dialect: Dialect = Dialect(
     """
     records, layouts = _split_records(lines, dialect)
     malformed = F.isnotnull(REASON)
-    judged = _with_reason(records, layouts).withColumn(LINE_BYTES, F.when(malformed, F.col(LINE_BYTES)))
+    judged = _with_reason(layouts.with_slots(records), layouts)
+    judged = judged.withColumn(LINE_BYTES, F.when(malformed, F.col(LINE_BYTES)))
     evidence = [FILE_PATH, LINE_NO, LINE_BYTES, REASON]
     judged, observation = observe(
-        judged.select(*evidence, LAYOUT, "fields"), accepted=F.count_if(~malformed), quarantined=F.count_if(malformed)
+        judged.select(*evidence, SLOTS, *layouts.fields),
+        accepted=F.count_if(~malformed),
+        quarantined=F.count_if(malformed),
     )
     table = judged.selectExpr(*evidence, *layouts.columns(STAGE_TYPES, taken=evidence))
     accepted, quarantined = write_sorted_out(table, malformed, output_dir)
@@ -159,9 +171,8 @@ def _with_reason(records: DataFrame, layouts: Layouts) -> DataFrame:
     # With each closed quoted field blanked out, the separators that remain are the real ones.
     records = records.withColumn("bare", F.regexp_replace(dialect.decode(LINE_BYTES), closed_quoted_field, "_"))
     bare = F.col("bare")
-    widths = " ".join(f"WHEN {layout.key}L THEN {len(layout.names)}" for layout in layouts.layouts)
     separators = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(dialect.separator)))
-    surplus = separators + 1 - F.expr(f"CASE {LAYOUT} {widths} END" if widths else "0")
+    surplus = separators + 1 - F.size(SLOTS)
     misspelt = (f"NOT {matches(layouts.text_of(name), number)}" for name, number in _STRICT_NUMBERS.items())
     return records.withColumn("surplus", surplus).withColumn(
         REASON,

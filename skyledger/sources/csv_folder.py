@@ -1,32 +1,25 @@
 """Reading a folder tree of CSV files as one typed table.
 
-Tasks first read the header line of each file. The files of each layout are then read by Spark's own CSV
-reader, so a large file is split over many tasks and only the fields that a query uses are parsed.
+Tasks first read the header line of each file. All files are then read by position in one scan of Spark's
+own CSV reader, so a large file is split over many tasks and only the fields that a query uses are parsed.
+A join with the files' layouts tells which field is which.
 """
 
-import io
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
-from urllib.parse import quote
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.fs
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.sampling import SEED, check_fraction, random_sample
 from skyledger.schema import FILE_PATH, LINE_BYTES, LINE_NO, STAGE_TYPES
-from skyledger.sources import files
+from skyledger.sources.csv_files import URI, CsvFiles, NoCsvFiles
 from skyledger.sources.csv_layouts import (
-    CSV_ENDING,
     HEADER,
     LAYOUT,
     CsvError,
     Dialect,
-    Layout,
     Layouts,
     distinct_headers,
     layout_key,
@@ -34,21 +27,6 @@ from skyledger.sources.csv_layouts import (
 )
 from skyledger.workspace import checkpoint, scratch_table
 
-LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CSV_ENDING}"}
-
-# Spark's CSV reader skips lines of only spaces and control characters, so every other reader here does.
-_CONTENT = r"[^\x00-\x20]"
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_LINE = f"CAST(value AS binary) AS {LINE_BYTES}"
-_PLACE = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS place")
-
-
-class NoCsvFiles(FileNotFoundError):
-    """The source holds no CSV file with a header."""
-
-    def __init__(self, source: str):
-        super().__init__(f"No {CSV_ENDING} file with a header at {source}")
-
 
 def read_csv(
     spark: SparkSession,
@@ -62,15 +40,14 @@ def read_csv(
     types: Mapping[str, str] = STAGE_TYPES,
     only_files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read every ``*.csv`` file under ``source``, at any depth, or the single file that it names.
+    """Read every ``*.csv`` file under ``source``, at any depth and of any name, or the single file that it names.
 
     Fields are matched by their file's header. Empty, absent and unparsable fields are null, surplus
-    ones are ignored, and blank lines are skipped. As everywhere in Spark, files and folders whose
-    names start with ``_`` or ``.`` are hidden.
+    ones are ignored, and blank lines are skipped. The numbers of files read and skipped are logged.
 
-    :param fraction: the chance of each record to be drawn. Only drawn lines are parsed.
-    :param infer_types: give the columns outside ``types`` the narrowest type that fits all records
-        read, instead of keeping them as text. Without sampling, this reads the files a second time.
+    :param fraction: the chance of each record to be drawn.
+    :param infer_types: give the columns outside ``types`` the narrowest type that fits all records, drawn
+        or not, instead of keeping them as text. This reads the files once more.
     :param with_path: add each record's ``file_path``, relative to ``source``.
     :param only_files: read just these files, which lie under ``source``.
     :raises NoCsvFiles: if there is nothing to read.
@@ -78,15 +55,20 @@ def read_csv(
     """
     check_fraction(fraction)
     try:
-        folder = _Folder(spark, source, only_files, dialect, with_path)
-        layouts = folder.layouts
-        if fraction == 1:
-            return folder.table(_completed(types, layouts, folder.draw(1, seed)) if infer_types else types)
-        drawn = folder.draw(fraction, seed)
+        found = CsvFiles(spark, source, only_files)
+        headers = found.headers()
+        filled = headers.rows.where(F.length(HEADER) > 0)
+        layouts = Layouts(distinct_headers(filled), dialect)
+        if not layouts.layouts:
+            raise NoCsvFiles(source)
+        per_file = headers.as_lookup(filled.select(URI, FILE_PATH, layout_key(HEADER).alias(LAYOUT)))
+        records = _records(found, layouts)
         if infer_types:
-            drawn = checkpoint(drawn).rows
-            types = _completed(types, layouts, drawn)
-        return layouts.split(drawn).selectExpr(*folder.extras, *layouts.columns(types, folder.extras))
+            inferred = layouts.infer_types(records.join(per_file, URI), but=types).collect()
+            types = {row.column_name: row.data_type for row in inferred} | dict(types)
+        drawn = layouts.with_slots(random_sample(records, fraction, seed).join(per_file, URI))
+        extras = [FILE_PATH] * with_path
+        return drawn.selectExpr(*extras, *layouts.columns(types, extras))
     except (PySparkException, Py4JJavaError) as error:
         raise CsvError(f"Could not read the CSV files at {source}: {error}") from error
 
@@ -97,8 +79,10 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     Tasks read blocks of a file without knowing how many lines came before. So the lines are stored
     with their place in the block, and the sizes of the earlier blocks are added afterwards.
     """
-    text = spark.read.options(**LISTING_OPTIONS).text(_existing(spark, source))
-    lines = scratch_table(text.select(_relative_path(spark, source), *map(F.expr, (_LINE, *_PLACE))))
+    found = CsvFiles(spark, source)
+    text, hidden = found.visible_lines(), found.hidden_lines()
+    text = text if hidden is None else text.unionByName(hidden)
+    lines = scratch_table(text.select(found.relative_path(), LINE_BYTES, "block", "place"))
     if not lines.count:
         raise NoCsvFiles(source)
     up_to_block = F.sum("lines").over(Window.partitionBy(FILE_PATH).orderBy("block"))
@@ -111,105 +95,15 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     return numbered.select(FILE_PATH, (F.col("place") + F.col("shift")).alias(LINE_NO), LINE_BYTES)
 
 
-class _Folder:
-    """The files of a source by layout. Only their names are held here, as in any listing of Spark's."""
-
-    def __init__(
-        self, spark: SparkSession, source: str, only_files: Sequence[str] | None, dialect: Dialect, with_path: bool
-    ):
-        paths = [_existing(spark, source)] if only_files is None else list(map(files.literal, only_files))
-        headers = _headers_with_files(spark, paths)
-        if not headers:
-            raise NoCsvFiles(source)
-        self.spark = spark
-        self.layouts = Layouts(headers, dialect)
-        self.extras = {FILE_PATH: _relative_path(spark, source)} if with_path else {}
-        self._paths = {row[LAYOUT]: list(map(files.literal, sorted(row.paths))) for row in headers}
-
-    def table(self, types: Mapping[str, str]) -> DataFrame:
-        """All records, typed."""
-        dialect = self.layouts.dialect
-
-        def scan(layout: Layout) -> DataFrame:
-            reader = self.spark.read.options(header=True, encoding=dialect.encoding, **dialect.parser_options())
-            records = reader.schema(positional_schema(len(layout.names))).csv(self._paths[layout.key])
-            columns = self.layouts.columns(types, self.extras, layout)
-            return records.withColumns(self.extras).selectExpr(*self.extras, *columns)
-
-        return reduce(DataFrame.union, map(scan, self.layouts.layouts))
-
-    def draw(self, fraction: float, seed: int) -> DataFrame:
-        """A sample of the records as unparsed lines, tagged with their layout."""
-        scans = (
-            self.spark.read.text(paths).selectExpr(f"{key}L AS {LAYOUT}", _LINE).withColumns(self.extras)
-            for key, paths in self._paths.items()
-        )
-        lines = random_sample(reduce(DataFrame.union, scans), fraction, seed)
-        return lines.where(_has_content() & (layout_key(LINE_BYTES) != F.col(LAYOUT)))
-
-
-def _completed(types: Mapping[str, str], layouts: Layouts, lines: DataFrame) -> dict[str, str]:
-    """``types`` with an inferred type for every other column."""
-    inferred = layouts.infer_types(layouts.split(lines)).collect()
-    return {row.column_name: row.data_type for row in inferred} | dict(types)
-
-
-def _existing(spark: SparkSession, source: str) -> str:
-    if not files.exists(spark, source):
-        raise NoCsvFiles(source)
-    return files.literal(source)
-
-
-def _has_content() -> Column:
-    return F.decode(LINE_BYTES, "iso-8859-1").rlike(_CONTENT)
-
-
-def _unescaped(uri: Column) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def _relative_path(spark: SparkSession, source: str) -> Column:
-    """The path, below ``source``, of the file that is being scanned; just its name if that is the source."""
-    scheme_and_host = r"^[^/]*(//[^/]*)?"
-    root = re.sub(scheme_and_host, "", files.qualified(spark, source))
-    below_or_name = f"{scheme_and_host}(\\Q{root}\\E/|.*/)"
-    return F.regexp_replace(_unescaped(F.input_file_name()), below_or_name, "").alias(FILE_PATH)
-
-
-def _headers_with_files(spark: SparkSession, paths: list[str]) -> list[Row]:
-    """The distinct headers with their ``paths``. Where Arrow cannot open the files, Spark scans them instead."""
-    listed = F.collect_list(_unescaped(F.col(FILE_PATH))).alias("paths")
-    for first_lines in (_peek_first_lines, _scan_first_lines):
-        headers = distinct_headers(first_lines(spark, paths), listed)
-        if all(row[HEADER] is not None for row in headers):
-            break
-    return [row for row in headers if row[HEADER]]
-
-
-def _peek_first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The first non-blank line of each file: empty if it has none, null if Arrow cannot open it."""
-
-    def first_line(uri: str) -> bytes | None:
-        try:
-            system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="%/:@")))
-            with io.TextIOWrapper(system.open_input_stream(path), encoding="iso-8859-1") as text:
-                lines = (line.rstrip("\n").encode("iso-8859-1").removeprefix(_BYTE_ORDER_MARK) for line in text)
-                return next((line for line in lines if re.search(_CONTENT.encode(), line)), b"")
-        except (OSError, pa.ArrowException):
-            return None
-
-    def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            headers = [first_line(uri) for uri in batch.column(0).to_pylist()]
-            yield batch.append_column(HEADER, pa.array(headers, pa.binary()))
-
-    listing = spark.read.options(**LISTING_OPTIONS).format("binaryFile").load(paths)
-    uris = listing.selectExpr(f"_metadata.file_path AS {FILE_PATH}")
-    return uris.mapInArrow(peek, f"{FILE_PATH} string, {HEADER} binary")
-
-
-def _scan_first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    text = spark.read.options(**LISTING_OPTIONS).text(paths)
-    lines = text.selectExpr(f"_metadata.file_path AS {FILE_PATH}", _LINE, *_PLACE)
-    first_blocks = lines.where((F.col("block") == 0) & _has_content())
-    return first_blocks.groupBy(FILE_PATH).agg(F.min_by(LINE_BYTES, "place").alias(HEADER))
+def _records(found: CsvFiles, layouts: Layouts) -> DataFrame:
+    """The ``uri`` and the fields by position of every record."""
+    dialect = layouts.dialect
+    # With one field that is never read, the parser fills short records with nulls without raising for each.
+    schema = positional_schema(layouts.width + 1)
+    scan = found.scan("csv", schema, header=True, encoding=dialect.encoding, **dialect.parser_options())
+    records = scan.selectExpr(f"_metadata.file_path AS {URI}", *layouts.fields)
+    hidden = found.hidden_lines(records_only=True)
+    if hidden is None:
+        return records
+    visible = records.where(found.is_visible())
+    return visible.union(layouts.split(hidden).select(URI, *layouts.fields))

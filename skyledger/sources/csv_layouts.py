@@ -8,13 +8,14 @@ its files keep them.
 import csv
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from skyledger import workspace
 from skyledger.functions import fields
 from skyledger.functions.names import quoted
 from skyledger.schema import FILE_PATH, LINE_BYTES
@@ -25,9 +26,7 @@ CSV_ENDING = ".csv"
 ENCODINGS = ("iso-8859-1", "utf-8")
 HEADER = "header"
 LAYOUT = "layout"
-
-# Far more distinct first lines than any table has versions: the files cannot have headers.
-MAX_LAYOUTS = 2_000
+SLOTS = "slots"
 
 
 class CsvError(RuntimeError):
@@ -79,18 +78,10 @@ def layout_key(line: str) -> Column:
     return F.xxhash64(line)
 
 
-def distinct_headers(headers: DataFrame, *more: Column) -> list[Row]:
+def distinct_headers(headers: DataFrame) -> list[Row]:
     """From one row per file: each ``header`` with its ``layout`` and ``files``, the most common first."""
-    distinct = (
-        headers.groupBy(HEADER)
-        .agg(F.count("*").alias("files"), F.min(FILE_PATH).alias("first_file"), *more)
-        .withColumn(LAYOUT, layout_key(HEADER))
-        .orderBy(F.desc("files"), "first_file")
-        .take(MAX_LAYOUTS + 1)
-    )
-    if len(distinct) > MAX_LAYOUTS:
-        raise CsvError(f"The files have over {MAX_LAYOUTS} different first lines. Do they lack headers?")
-    return distinct
+    distinct = headers.groupBy(HEADER).agg(F.count("*").alias("files"), F.min(FILE_PATH).alias("first_file"))
+    return sorted(distinct.withColumn(LAYOUT, layout_key(HEADER)).collect(), key=lambda row: (-row.files, row.first_file))
 
 
 def positional_schema(width: int) -> str:
@@ -99,62 +90,81 @@ def positional_schema(width: int) -> str:
 
 
 class Layouts:
-    """The layouts of a set of files, from the rows of :func:`distinct_headers`."""
+    """The layouts of a set of files, from the rows of :func:`distinct_headers`.
+
+    Records carry their text in the :attr:`fields` ``f0``, ``f1`` and so on. Their layout's ``slots`` say which
+    name, by its number, stands at each position. Expressions therefore grow with the positions that a name
+    takes, and not with the number of layouts.
+    """
 
     def __init__(self, headers: Sequence[Row], dialect: Dialect):
         self.dialect = dialect
         self.layouts = [Layout(row[LAYOUT], dialect.names(bytes(row[HEADER])), row.files) for row in headers]
+        self.width = max((len(layout.names) for layout in self.layouts), default=1)
+        self.fields = [f"f{position}" for position in range(self.width)]
         self._positions: dict[str, dict[int, int]] = defaultdict(dict)
         for layout in self.layouts:
             for position, name in enumerate(layout.names):
                 self._positions[name].setdefault(layout.key, position)
+        self._numbers = {name: number for number, name in enumerate(self._positions)}
 
     def split(self, lines: DataFrame) -> DataFrame:
-        """Add the array ``fields`` to lines of any layout, given as ``layout`` and ``line_bytes``."""
-        width = max((len(layout.names) for layout in self.layouts), default=1)
-        record = F.from_csv(self.dialect.decode(LINE_BYTES), positional_schema(width), self.dialect.parser_options())
-        as_array = ", ".join(f"record.f{position}" for position in range(width))
-        parsed = lines.withColumn("record", record).selectExpr(*lines.columns, f"array({as_array}) AS parsed")
+        """Add the :attr:`fields` to lines of any layout, given as ``line_bytes``."""
+        text, options = self.dialect.decode(LINE_BYTES), self.dialect.parser_options()
         # A generator keeps later filters from being pushed down and parsing each line a second time.
-        return parsed.selectExpr(*lines.columns, "explode(array(parsed)) AS fields")
-
-    def text_of(self, name: str, layout: Layout | None = None) -> str:
-        """SQL for the field called ``name``, or null where there is none.
+        return lines.select("*", F.inline(F.array(F.from_csv(text, positional_schema(self.width), options))))
 
-        It reads the :func:`positional_schema` of the one ``layout`` given, or else :meth:`split` lines.
-        """
-        positions = self._positions.get(name, {})
-        if layout:
-            return f"f{positions[layout.key]}" if layout.key in positions else "string(NULL)"
-        choices = " ".join(f"WHEN {key}L THEN {position}" for key, position in positions.items())
-        return f"get(fields, CASE {LAYOUT} {choices} END)" if choices else "string(NULL)"
-
-    def columns(self, types: Mapping[str, str], taken: Sequence[str] = (), layout: Layout | None = None) -> list[str]:
+    def with_slots(self, records: DataFrame) -> DataFrame:
+        """Add the ``slots`` of each record's ``layout``. A name that a header repeats has its first place only."""
+        slots = [
+            [self._numbers[name] if self._positions[name][layout.key] == at else -1 for at, name in enumerate(layout.names)]
+            for layout in self.layouts
+        ]
+        schema = pa.schema({LAYOUT: pa.int64(), SLOTS: pa.list_(pa.int32())})
+        table = pa.table([[layout.key for layout in self.layouts], slots], schema=schema)
+        lookup = records.sparkSession.createDataFrame(table)
+        return records.join(F.broadcast(lookup) if table.nbytes <= workspace.BROADCAST_LIMIT_BYTES else lookup, LAYOUT)
+
+    def text_of(self, name: str) -> str:
+        """SQL for the field called ``name`` in records :meth:`with_slots`, or null where there is none."""
+        places = self._positions.get(name, {})
+        positions = sorted(set(places.values()))
+        if len(positions) == 1 and len(places) == len(self.layouts):
+            return f"f{positions[0]}"
+        choices = " ".join(f"WHEN get({SLOTS}, {at}) = {self._numbers[name]} THEN f{at}" for at in positions)
+        return f"CASE {choices} END" if choices else "string(NULL)"
+
+    def columns(self, types: Mapping[str, str], taken: Sequence[str] = ()) -> list[str]:
         """SQL for the table's columns, none of them under a name that is already ``taken``.
 
         Every name in ``types`` is a column of that type, even if no file has it. All others are text.
         """
         names = list(dict.fromkeys([*self._positions, *types]))
         return [
-            f"{fields.typed(self.text_of(name, layout), types.get(name, 'string'))} AS {quoted(column)}"
+            f"{fields.typed(self.text_of(name), types.get(name, 'string'))} AS {quoted(column)}"
             for name, column in zip(names, _column_names(names, types, taken))
         ]
 
-    def infer_types(self, split_lines: DataFrame) -> DataFrame:
-        """Per name: the narrowest ``data_type`` that fits all its values, its ``files`` and ``filled`` values.
+    def infer_types(self, records: DataFrame, but: Collection[str] = ()) -> DataFrame:
+        """Per name ``but`` some: the narrowest ``data_type`` that fits all its values, its ``files`` and ``filled`` values.
 
         Each task sends one type mask per layout and position to the shuffle, never a value.
         """
         files_of = {layout.key: layout.files for layout in self.layouts}
+        wanted = {name: positions for name, positions in self._positions.items() if name not in but}
+        read = sorted({position for positions in wanted.values() for position in positions.values()}) or [0]
+        index = {position: number for number, position in enumerate(read)}
         places = [
-            {LAYOUT: key, "position": position, "column_name": name, "files": files_of[key]}
-            for name, positions in self._positions.items()
+            {LAYOUT: key, "position": index[position], "column_name": name, "files": files_of[key]}
+            for name, positions in wanted.items()
             for key, position in positions.items()
         ]
         types = {LAYOUT: pa.int64(), "position": pa.int32(), "column_name": pa.string(), "files": pa.int64()}
-        named = split_lines.sparkSession.createDataFrame(pa.Table.from_pylist(places, pa.schema(types)))
+        named = records.sparkSession.createDataFrame(pa.Table.from_pylist(places, pa.schema(types)))
+        # Built in a step of its own, the array leaves few enough columns for the rest to be compiled as one.
+        values = records.selectExpr(LAYOUT, f"explode(array(array({', '.join(f'f{at}' for at in read)}))) AS values")
         fits = (
-            split_lines.selectExpr(LAYOUT, "posexplode(fields) AS (position, value)")
+            values.selectExpr(LAYOUT, "posexplode(values) AS (position, value)")
             .where("value != ''")
             .groupBy(LAYOUT, "position")
             .agg(F.expr(f"bit_and({fields.fitting_types('value')}) AS fits"), F.expr("count(*) AS filled"))

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.preparation.cleaning import clean
 from skyledger.schema import FILE_PATH, STAGE_TYPES
 from skyledger.sources import files
-from skyledger.sources.csv_folder import LISTING_OPTIONS, NoCsvFiles, read_csv
-from skyledger.sources.csv_layouts import Dialect
+from skyledger.sources.csv_files import LISTING_OPTIONS, NoCsvFiles, is_hidden
+from skyledger.sources.csv_folder import read_csv
+from skyledger.sources.csv_layouts import CSV_ENDING, Dialect
 from skyledger.streaming import job
 
 log = logging.getLogger(__name__)
@@ -34,11 +35,18 @@ class CsvIngest:
 
         A stream has one schema whereas the files do not, so it carries only their paths, at most
         ``files_per_batch`` at a time. Each batch is then read by header, in parallel within each file.
+
+        Spark's stream does not see names that start with ``_`` or ``.``. Such files are looked for at the
+        start and after every batch, so a file that is still being written must not end in ``.csv``.
         """
 
         def apply_batch(arrived: DataFrame, batch_no: int) -> None:
-            self.apply_batch(inbox, [row.path for row in arrived.collect()], batch_no)
+            paths = [row.path for row in arrived.collect()]
+            hidden = is_hidden(self.spark, inbox, paths)
+            self.apply_batch(inbox, [path for path, skipped in zip(paths, hidden) if not skipped], batch_no)
+            self._load_hidden(inbox)
 
+        self._load_hidden(inbox)
         reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
         reader = reader.options(**LISTING_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         arrivals = reader.load(files.literal(inbox)).select("path")
@@ -53,6 +61,24 @@ class CsvIngest:
             return
         clean(records).write.parquet(job.batch_folder(self.table, batch_no), mode="overwrite")
 
+    def _load_hidden(self, inbox: str) -> None:
+        """Load new hidden files as a batch of a negative number. Its files are recorded first, so it can be redone."""
+        journal = files.Journal(self.spark, f"{self.folder}/hidden")
+        records = list(journal.newest_first())
+        known = {path for record in records for path in record["paths"]}
+        found = [file.path for file in files.walk(self.spark, inbox) if file.path.endswith(CSV_ENDING)]
+        new = [path for path, hidden in zip(found, is_hidden(self.spark, inbox, found)) if hidden and path not in known]
+
+        def carry_out(batch: dict) -> None:
+            self.apply_batch(inbox, batch["paths"], batch["number"])
+            journal.append({"paths": []})
+
+        if records and records[0]["paths"]:
+            carry_out(records[0])
+        if new:
+            journal.append(planned := {"paths": new, "number": -journal.next_number})
+            carry_out(planned)
+
     def read(self) -> DataFrame:
         """The stages loaded so far, with every column that any file had."""
         if not files.exists(self.spark, self.table):

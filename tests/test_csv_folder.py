@@ -1,5 +1,7 @@
 import csv
 import io
+import itertools
+import logging
 import random
 from datetime import date, datetime
 
@@ -18,15 +20,15 @@ from skyledger.schema import (
     STAGE_ID,
     STAGE_TYPES,
 )
-from skyledger.sources import csv_folder, csv_layouts
+from skyledger.sources import csv_files
 from skyledger.sources.csv_folder import read_csv, read_lines
 from skyledger.sources.csv_layouts import CsvError, Dialect
 from tests import plain_csv
 from tests.invented import AWKWARD_FILES, EDGE_CSV, archive, write_files
 from tests.support import assert_same_rows, rows
 
-# Large enough to draw every line of a test, small enough to take the path that samples before parsing.
-ALMOST_ALL = 1 - 1e-12
+# Tasks read the files in a hidden folder, and Spark's own reader those elsewhere.
+IN_EITHER_FOLDER = pytest.mark.parametrize("folder", ["2020", "_2020"])
 
 
 def assert_reads_like_plain_python(table, contents):
@@ -37,35 +39,54 @@ def numbered_file(count):
     return f"{STAGE_ID},{REMARK}\n" + "".join(f"{number},remark {number}\n" for number in range(count))
 
 
-@pytest.mark.parametrize("fraction", [1, ALMOST_ALL])
-def test_files_with_different_headers_are_matched_by_name(spark, tmp_path, fraction):
-    table = read_csv(spark, write_files(tmp_path / "in [1]", AWKWARD_FILES), fraction=fraction, with_path=True)
+@IN_EITHER_FOLDER
+def test_files_with_different_headers_are_matched_by_name(spark, tmp_path, folder):
+    contents = {f"{folder}/{name}": text for name, text in AWKWARD_FILES.items()}
+    table = read_csv(spark, write_files(tmp_path / "in [1]", contents), with_path=True)
     assert STAGE_TYPES.items() <= dict(table.dtypes).items()
     assert {"extra", "flag", "nothing"} < set(table.columns)
-    assert_reads_like_plain_python(table, AWKWARD_FILES)
+    assert_reads_like_plain_python(table, contents)
 
 
-@pytest.mark.parametrize("fraction", [1, ALMOST_ALL])
-def test_any_text_survives_a_write_and_read(spark, tmp_path, fraction):
+@IN_EITHER_FOLDER
+def test_any_text_survives_a_write_and_read(spark, tmp_path, folder):
     rng = random.Random(5)
     texts = [["".join(rng.choices('",\\ ;#\'aéÿ\t', k=rng.randrange(6))) for _ in range(3)] for _ in range(3_000)]
     written = io.StringIO()
     csv.writer(written).writerows([["a", "b", "c", "end"], *([*row, "."] for row in texts)])
-    table = read_csv(spark, write_files(tmp_path, {"texts.csv": written.getvalue()}), fraction=fraction)
+    table = read_csv(spark, write_files(tmp_path, {f"{folder}/texts.csv": written.getvalue()}))
     assert_same_rows(rows(table, "a", "b", "c"), [tuple(text or None for text in row) for row in texts])
 
 
 def test_headers_are_found_where_arrow_cannot_open_the_files(spark, tmp_path, monkeypatch):
-    peek = csv_folder._peek_first_lines
+    peek = csv_files._peeked
     unopened = F.lit(None).cast("binary")
-    monkeypatch.setattr(csv_folder, "_peek_first_lines", lambda *where: peek(*where).withColumn("header", unopened))
+    monkeypatch.setattr(csv_files, "_peeked", lambda uris: peek(uris).withColumn("header", unopened))
     assert_reads_like_plain_python(read_csv(spark, write_files(tmp_path, AWKWARD_FILES), with_path=True), AWKWARD_FILES)
+    with pytest.raises(CsvError, match="_late.csv"):
+        read_csv(spark, write_files(tmp_path, {"_late.csv": EDGE_CSV}))
 
 
-@pytest.mark.parametrize("fraction", [1, ALMOST_ALL])
-def test_blank_lines_and_hidden_files_are_skipped(spark, tmp_path, fraction):
-    contents = {"a.csv": f" \n{STAGE_ID}\n\n \t\n1", "_draft.csv": f"{STAGE_ID}\n2", ".old/b.csv": f"{STAGE_ID}\n3"}
-    assert rows(read_csv(spark, write_files(tmp_path, contents), fraction=fraction), STAGE_ID) == [(1,)]
+@IN_EITHER_FOLDER
+def test_blank_lines_are_skipped_but_not_a_record_that_repeats_its_header(spark, tmp_path, folder):
+    source = write_files(tmp_path, {f"{folder}/a.csv": f" \n{REMARK}\n\n \t\none\n{REMARK}"})
+    assert sorted(rows(read_csv(spark, source, fraction=1 - 1e-12), REMARK)) == [(REMARK,), ("one",)]
+
+
+def test_no_name_hides_a_file_and_all_are_counted(spark, tmp_path, caplog):
+    names = ["a.csv", "_late.csv", "_2020/b.csv", ".old/c.csv", "d/.e.csv", "_y=1/f.csv", "_metadata/g.csv"]
+    source = write_files(tmp_path, {name: f"{STAGE_ID}\n1" for name in [*names, "_SUCCESS", "notes.txt"]})
+    with caplog.at_level(logging.INFO, "skyledger"):
+        assert sorted(rows(read_csv(spark, source, with_path=True), FILE_PATH)) == [(name,) for name in sorted(names)]
+    assert "Reading 7 CSV files" in caplog.text and "skipping 2 other" in caplog.text
+    assert rows(read_csv(spark, f"{source}/_late.csv", with_path=True), FILE_PATH) == [("_late.csv",)]
+
+
+def test_one_odd_value_decides_the_type_in_every_sample(spark, tmp_path):
+    source = write_files(tmp_path, {"a.csv": "whole,mostly\n" + "1,2\n" * 500 + "1,2.5"})
+    for fraction, seed in [(0, 1), (0.02, 1), (0.02, 42), (1, 1)]:
+        types = dict(read_csv(spark, source, fraction=fraction, seed=seed, infer_types=True).dtypes)
+        assert (types["whole"], types["mostly"]) == ("int", "double")
 
 
 def test_a_single_file_can_be_the_source(spark, tmp_path):
@@ -73,17 +94,21 @@ def test_a_single_file_can_be_the_source(spark, tmp_path):
     assert rows(read_csv(spark, str(tmp_path / "one file.csv"), with_path=True), FILE_PATH) == [("one file.csv",)] * 15
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, settings):
+@IN_EITHER_FOLDER
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, settings, folder, line_end):
     settings("spark.sql.files.maxPartitionBytes", "4096")
-    source = write_files(tmp_path, {"large.csv": numbered_file(2_000), "small.csv": f"{REMARK},{STAGE_ID}\nx,-1"})
+    large = numbered_file(2_000).replace("\n", line_end)
+    source = write_files(tmp_path, {f"{folder}/large.csv": large, "small.csv": f"{REMARK},{STAGE_ID}\nx,-1"})
     table = read_csv(spark, source).withColumn("task", F.spark_partition_id())
     assert sorted(rows(table, STAGE_ID)) == [(number,) for number in range(-1, 2_000)]
-    assert len(set(rows(table, "task"))) > 5
+    assert len(set(rows(table, "task"))) >= min(6, spark.sparkContext.defaultParallelism)
 
 
-def test_lines_are_numbered_across_blocks(spark, tmp_path, settings):
+@IN_EITHER_FOLDER
+def test_lines_are_numbered_across_blocks(spark, tmp_path, settings, folder):
     settings("spark.sql.files.maxPartitionBytes", "4096")
-    contents = {"a/large.csv": numbered_file(2_000) + "\né", "edge.csv": EDGE_CSV}
+    contents = {f"{folder}/large.csv": numbered_file(2_000) + "\né", "edge.csv": EDGE_CSV}
     expected = [
         (path, number, line.encode("iso-8859-1"))
         for path, text in contents.items()
@@ -99,12 +124,12 @@ def test_sampling_is_repeatable_and_never_draws_a_header(spark, tmp_path):
     assert_same_rows(rows(read_csv(spark, source, fraction=0.5, infer_types=True), STAGE_ID), drawn)
 
 
-@pytest.mark.parametrize("fraction", [1, ALMOST_ALL])
-def test_inference_types_only_the_undocumented_columns(spark, tmp_path, fraction):
+@IN_EITHER_FOLDER
+def test_inference_types_only_the_undocumented_columns(spark, tmp_path, folder):
     contents = {
         "types.csv": AWKWARD_FILES["types.csv"], "codes.csv": f"{STAGE_CODE},{PASSENGERS},count\n02,n/d,7\n0,5,-8"
     }
-    table = read_csv(spark, write_files(tmp_path, contents), fraction=fraction, infer_types=True)
+    table = read_csv(spark, write_files(tmp_path, {f"{folder}/{name}": text for name, text in contents.items()}), infer_types=True)
     inferred = {"flag": "boolean", "day": "date", "moment": "timestamp_ntz", "ratio": "double", "huge": "double"}
     assert dict(table.dtypes) == STAGE_TYPES | inferred | {"nothing": "string", "count": "int"}
     assert (True, date(2020, 2, 29), datetime(2020, 2, 29), 1.0) in rows(table, "flag", "day", "moment", "ratio")
@@ -118,11 +143,11 @@ def test_an_inferred_stage_code_lets_one_row_decide_for_others(spark, tmp_path,
     assert clean(read_csv(spark, source, infer_types=True, types={})).count() == kept_if_inferred
 
 
-@pytest.mark.parametrize("fraction", [1, ALMOST_ALL])
-def test_other_dialects_and_line_ends(spark, tmp_path, fraction):
+@IN_EITHER_FOLDER
+def test_other_dialects_and_line_ends(spark, tmp_path, folder):
     content = f"\ufeff{NATURE};{PASSENGERS}\r\n\r\nDoméstica, 𝐀;5\r\n".encode()
-    source = write_files(tmp_path, {"a.csv": content})
-    table = read_csv(spark, source, fraction=fraction, dialect=Dialect("utf-8", ";"))
+    source = write_files(tmp_path, {f"{folder}/a.csv": content})
+    table = read_csv(spark, source, dialect=Dialect("utf-8", ";"))
     assert rows(table, NATURE, PASSENGERS) == [("Doméstica, 𝐀", 5)]
 
 
@@ -146,10 +171,10 @@ def test_no_csv_file_is_a_clear_error(spark, tmp_path, contents, read):
         read(spark, write_files(tmp_path / "in", contents))
 
 
-def test_files_without_headers_are_a_clear_error(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_layouts, "MAX_LAYOUTS", 2)
-    with pytest.raises(CsvError, match="lack headers"):
-        read_csv(spark, write_files(tmp_path, {f"{number}.csv": f"{number},x" for number in range(3)}))
+def test_thousands_of_different_headers_are_read(spark, tmp_path):
+    orders = itertools.islice(itertools.permutations("abcdefg"), 2_100)
+    contents = {f"{n}.csv": f"{','.join(order)}\n{','.join(order).upper()}" for n, order in enumerate(orders)}
+    assert rows(read_csv(spark, write_files(tmp_path, contents)), *"abcdefg") == [tuple("ABCDEFG")] * 2_100
 
 
 def test_a_failure_to_open_is_a_clear_error(spark, tmp_path):

@@ -12,7 +12,10 @@ from tests import plain_csv
 from tests.invented import AWKWARD_FILES, EDGE_CSV, archive, write_files
 from tests.support import assert_same_rows, files_under, rows, stopping_before
 
-CLEAN_RECORDS = plain_csv.clean_records(archive(AWKWARD_FILES))
+CLEAN_RECORDS = [
+    record | {"extra": record.get("extra") and int(record["extra"])}
+    for record in plain_csv.clean_records(archive(AWKWARD_FILES))
+]
 
 
 @pytest.fixture
@@ -26,6 +29,7 @@ def store(tmp_path):
 
 
 def assert_is_the_clean_table(stages):
+    assert dict(stages.dtypes)["extra"] == "bigint"
     assert set(stages.columns) >= {name for record in CLEAN_RECORDS for name in record} - {FILE_PATH}
     assert_same_rows(rows(stages), plain_csv.picked(CLEAN_RECORDS, stages.columns))
 
@@ -43,7 +47,7 @@ def test_the_batch_job_stores_counts_and_explores(spark, source, store, caplog):
 
 
 @pytest.mark.parametrize("fraction", [0, 0.3])
-@pytest.mark.parametrize("settings", [etl.Settings(infer_types=True, max_files=1), etl.Settings(partition_by=[YEAR])])
+@pytest.mark.parametrize("settings", [etl.Settings(max_files=1), etl.Settings(infer_types=False, partition_by=[YEAR])])
 def test_the_batch_job_analyses_its_sample_unscaled(spark, tmp_path, store, fraction, settings):
     source = write_files(tmp_path / "many", {f"{number}.csv": EDGE_CSV for number in range(30)})
     result = etl.run_etl(spark, source, store, fraction, settings=settings)
@@ -62,6 +66,15 @@ def test_a_complete_store_is_reused_without_the_files(spark, source, store, tmp_
     assert files_under(store) == before
 
 
+@pytest.mark.parametrize("settings", [etl.Settings(), etl.Settings(infer_types=False)])
+def test_the_report_reuses_the_typed_store_of_a_full_batch_job(spark, source, store, tmp_path, settings):
+    etl.run_etl(spark, source, store, fraction=1)
+    before = files_under(store)
+    (tmp_path / "csv").rename(tmp_path / "elsewhere")
+    assert_is_the_clean_table(etl.run_report(spark, source, store, settings).stages)
+    assert files_under(store) == before
+
+
 def test_a_stopped_build_is_built_again(spark, source, store, tmp_path):
     other = write_files(tmp_path / "other", {"a.csv": EDGE_CSV})
     etl.load_or_build(spark, source, store)

@@ -50,11 +50,11 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir, settings):
 
 
 @pytest.mark.parametrize("with_path", [False, True])
-def test_each_csv_layout_is_scanned_once_pruned_and_not_shuffled(spark, tmp_path, with_path):
+def test_all_csv_layouts_share_one_scan_that_is_pruned_and_not_shuffled(spark, tmp_path, with_path):
     table = read_csv(spark, write_files(tmp_path, AWKWARD_FILES), with_path=with_path)
     plan = final_plan(table.select(PASSENGERS, *[FILE_PATH] * with_path))
-    assert sorted(re.findall(r"FileScan csv.*ReadSchema: struct<(.*)>", plan)) == ["", "", "f3:string", "f4:string"]
-    assert "Exchange" not in plan
+    assert sorted(re.findall(r"FileScan csv.*ReadSchema: struct<(.*)>", plan)) == ["f3:string,f4:string"]
+    assert not re.search(r"(?<!Broadcast)Exchange", plan)
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (9_999, False)])

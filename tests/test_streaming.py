@@ -30,7 +30,7 @@ from skyledger.streaming.deduplicate import DeduplicatedStages
 from skyledger.streaming.market_share import LiveMarketShare
 from skyledger.streaming.revised_totals import RevisedTotals
 from tests import plain_csv
-from tests.invented import AWKWARD_FILES, archive, arrow_table, frame, stage, write_files
+from tests.invented import AWKWARD_FILES, EDGE_CSV, archive, arrow_table, frame, stage, write_files
 from tests.support import assert_same_rows, commercial_stages, rows, run_sql, sql_path, stopping_before, table_records
 
 
@@ -111,11 +111,12 @@ def test_what_counts_as_a_copy(spark, waves, folder):
     assert DeduplicatedStages(spark, folder).read().count() == 6
 
 
-def test_revised_totals_survive_a_stop_between_their_two_commits(spark, awkward_dir, waves, folder):
+def test_revised_totals_survive_stops_and_replays_and_read_the_stages_once(spark, awkward_dir, waves, folder):
     stages = tables.stages(spark, awkward_dir)
     for stream in waves(table_records(awkward_dir, "stage_revisions"), "stage_revisions"):
-        with stopping_before("winners/commits"):
+        with stopping_before("totals/commits"):
             RevisedTotals(stages, folder).start(stream).awaitTermination()
+        stages = stages.where(F.raise_error("The stages were read again.").isNull())
         RevisedTotals(stages, folder).start(stream).awaitTermination()
         forget_last_batch(folder)
     columns, revised = run_sql(sql_path(plans.upsert_revisions), awkward_dir)
@@ -137,16 +138,26 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, folder):
     CsvIngest(spark, folder).start(inbox).awaitTermination()
     assert CsvIngest(spark, folder).read().where(F.isnotnull(STAGE_CODE)).count() == 0
 
-    names = list(AWKWARD_FILES)
+    contents = {"_late.csv": EDGE_CSV, **AWKWARD_FILES, "_2020/b.csv": EDGE_CSV, "_y=1/c.csv": EDGE_CSV}
+    names = list(contents)
     for age, wave in enumerate((names[:2], names[2:])):
-        write_files(inbox, {name: AWKWARD_FILES[name] for name in wave})
+        write_files(inbox, {name: contents[name] for name in wave})
         for name in wave:
             os.utime(f"{inbox}/{name}", (0, 1_700_000_000 - age * 10**8))
         CsvIngest(spark, folder).start(inbox, files_per_batch=2).awaitTermination()
         forget_last_batch(folder)
     loaded = CsvIngest(spark, folder).read()
     assert "extra" in loaded.columns
-    assert_same_rows(rows(loaded), plain_csv.picked(plain_csv.clean_records(archive(AWKWARD_FILES)), loaded.columns))
+    assert_same_rows(rows(loaded), plain_csv.picked(plain_csv.clean_records(archive(contents)), loaded.columns))
+
+
+def test_a_hidden_file_alone_is_loaded_once_across_a_stop(spark, tmp_path, folder):
+    inbox = write_files(tmp_path / "inbox", {"_late.csv": EDGE_CSV})
+    with stopping_before("hidden/0000000002"):
+        CsvIngest(spark, folder).start(inbox).awaitTermination()
+    for _ in range(2):
+        CsvIngest(spark, folder).start(inbox).awaitTermination()
+        assert CsvIngest(spark, folder).read().count() == 11
 
 
 def test_a_reader_follows_a_job_that_keeps_running(spark, waves, folder):
