@@ -1,140 +1,173 @@
 """Shortest journeys: how far each airport reaches, and which airports journeys pass through.
 
-Both need a search from every airport. The links are measured first. If they fit a broadcast, Spark
-deals the searches out to tasks and adds up their findings. If not, all searches advance together, one
-join per stage of the journey. The results are the same and exact, with no limit on distance.
+Both need a breadth-first search from every airport. The searches run in batches, and those of a batch
+advance together by one join per *hop*. A finished batch is reduced to a row per airport, so what is held
+at once grows with the airports and not with their pairs. Results are exact, with no limit on distance.
+
+A search's rows are partitioned by the search. While the links fit a broadcast, hops then need no shuffle.
 """
 
 import itertools
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.network.links import NODE, SOURCE, TARGET, WEIGHT, both_ways, directed_links
-from skyledger.network.searches import WORD_BITS, Adjacency, dependencies, distances_to
 from skyledger.operators.ranking import with_positions
 from skyledger.schema import AIRPORT, POSITION, TOTAL_FLIGHTS, YEAR
-from skyledger.workspace import checkpoint, scratch_table
-
-
-def reach(stages: DataFrame) -> DataFrame:
-    """Per year and departure airport: the airports one stage away, all reachable ones, and their distances."""
-    links = checkpoint(directed_links(stages.where(F.isnotnull(YEAR)), TOTAL_FLIGHTS, [YEAR]).drop(WEIGHT))
-    search = _reach_in_tasks if links.fits_broadcast else _reach_by_joins
-    return (
-        search(links.rows)
-        .where(F.col("reachable") > 0)
-        .groupBy(YEAR, F.col(NODE).alias(AIRPORT))
-        .agg(
-            F.sum("direct").alias("direct"),
-            F.sum("reachable").alias("reachable"),
-            (F.sum("total") / F.sum("reachable")).alias("mean_stages"),
-            F.max("farthest").cast("int").alias("max_stages"),
+from skyledger.workspace import Stored, checkpoint, scratch_table
+
+SEARCHES_AT_ONCE = 2_048
+
+_WORD_BITS = 64
+
+# The hops that one Spark job makes before its result is stored.
+_LEG = 5
+
+
+def reach(stages: DataFrame, searches_at_once: int = SEARCHES_AT_ONCE) -> DataFrame:
+    """Per year and departure airport: the airports one stage away, all reachable ones, and their distances.
+
+    Searches run backwards from their goals. Each goal is one bit of a word, so a row stands for 64 searches.
+    """
+    links = checkpoint(directed_links(stages.where(F.isnotnull(YEAR)), TOTAL_FLIGHTS, [YEAR]).drop(WEIGHT)).rows
+    moves = _moves(links.selectExpr(YEAR, f"{TARGET} AS {SOURCE}", f"{SOURCE} AS {TARGET}"), YEAR)
+    goals = with_positions(links.select(YEAR, F.col(TARGET).alias(NODE)).distinct(), [F.col(NODE)], within=[YEAR])
+    goals = checkpoint(goals, most=F.coalesce(F.max(POSITION), F.lit(1)))
+    bit = f"shiftleft(1L, CAST({POSITION} % {_WORD_BITS} AS int))"
+
+    found = []
+    for first in range(1, goals.metrics["most"] + 1, searches_at_once):
+        state = goals.rows.where(F.col(POSITION).between(first, first + searches_at_once - 1)).selectExpr(
+            *(YEAR, NODE, f"{POSITION} DIV {_WORD_BITS} AS word", f"{bit} AS seen", f"{bit} AS fresh"),
+            *("0 AS farthest", "0L AS reachable", "0L AS total"),
         )
+        while True:
+            state = _by_search(state, YEAR, "word")
+            for _ in range(_LEG):
+                state = _spread_bits(state, moves)
+            leg = scratch_table(state, moving=F.count_if(F.col("fresh") != 0))
+            state = leg.parts
+            if not leg.metrics["moving"]:
+                break
+        found.append(checkpoint(_reach_totals(state.where("reachable > 0"))).rows)
+
+    direct = links.groupBy(YEAR, F.col(SOURCE).alias(NODE)).agg(F.count("*").alias("direct"))
+    return direct.join(_reach_totals(reduce(DataFrame.unionByName, found)), [YEAR, NODE]).selectExpr(
+        YEAR, f"{NODE} AS {AIRPORT}", "direct", "reachable", "total / reachable AS mean_stages", "farthest AS max_stages"
     )
 
 
-def betweenness(stages: DataFrame) -> DataFrame:
+def betweenness(stages: DataFrame, searches_at_once: int = SEARCHES_AT_ONCE) -> DataFrame:
     """Per airport: its neighbours, and the summed fractions of other pairs' shortest paths through it.
 
-    Direction, year and traffic do not matter, and the figure is not normalised.
+    Direction, year and traffic do not matter, and the figure is not normalised. Paths are counted outwards
+    from each start and credited on the way back (Brandes, "A Faster Algorithm for Betweenness Centrality", 2001).
     """
-    links = checkpoint(both_ways(directed_links(stages, TOTAL_FLIGHTS).drop(WEIGHT)).distinct())
-    search = _credit_in_tasks if links.fits_broadcast else _credit_by_joins
-    neighbours = links.rows.selectExpr(f"{SOURCE} AS {NODE}", "0D AS credit", "1 AS links")
+    links = checkpoint(both_ways(directed_links(stages, TOTAL_FLIGHTS).drop(WEIGHT)).distinct()).rows
+    degrees = links.groupBy(F.col(SOURCE).alias(NODE)).agg(F.count("*").alias("links"))
+    airports = checkpoint(with_positions(degrees, [F.col(NODE)]))
+
+    def numbered(rows: DataFrame, end: str) -> DataFrame:
+        numbers = airports.rows.select(F.col(NODE).alias("code"), F.col(POSITION).alias(end))
+        return rows.withColumnRenamed(end, "code").join(airports.as_lookup(numbers), "code").drop("code")
+
+    moves = _moves(numbered(numbered(links, SOURCE), TARGET))
+    credits = airports.rows.selectExpr(f"{POSITION} AS {NODE}", "0D AS credit")
+    for first in range(1, airports.count + 1, searches_at_once):
+        starts = airports.rows.where(F.col(POSITION).between(first, first + searches_at_once - 1))
+        earned = _credit_back(_count_paths(starts.select(F.col(POSITION).alias(NODE)), moves), moves)
+        credits = checkpoint(reduce(DataFrame.unionByName, earned, credits).groupBy(NODE).agg(F.sum("credit").alias("credit"))).rows
     # Each pair of airports is searched from both of its ends.
-    return (
-        neighbours.unionByName(search(links.rows), allowMissingColumns=True)
-        .groupBy(F.col(NODE).alias(AIRPORT))
-        .agg(F.sum("links").alias("links"), (F.sum("credit") / 2).alias("betweenness"))
+    return airports.rows.join(credits.withColumnRenamed(NODE, POSITION), POSITION).selectExpr(
+        f"{NODE} AS {AIRPORT}", "links", "credit / 2 AS betweenness"
     )
 
 
-def _spread(starts: DataFrame) -> DataFrame:
-    """One partition per core: these rows are tiny, but each stands for a whole search."""
-    return starts.repartition(starts.sparkSession.sparkContext.defaultParallelism)
+def _moves(links: DataFrame, *within: str) -> Stored:
+    """Where a row at ``node`` can go ``onward``: along a link or, if it ``stays``, to the same node."""
+    along = links.selectExpr(*within, f"{SOURCE} AS {NODE}", "false AS stays", f"{TARGET} AS onward")
+    nodes = links.selectExpr(*within, f"explode(array({SOURCE}, {TARGET})) AS {NODE}").distinct()
+    return checkpoint(along.unionByName(nodes.selectExpr("*", "true AS stays", f"{NODE} AS onward")))
 
 
-def _reach_in_tasks(links: DataFrame) -> DataFrame:
-    """The figures of :func:`distances_to`, once for each task's share of a year's goals."""
-    shared = links.sparkSession.sparkContext.broadcast(links.toArrow())
+def _by_search(state: DataFrame, *search: str) -> DataFrame:
+    return state.repartition(state.sparkSession.sparkContext.defaultParallelism, *search)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            years = batch[YEAR].to_numpy()
-            for year in np.unique(years):
-                network = shared.value.filter(shared.value[YEAR].to_numpy() == year)
-                backwards = Adjacency(network[TARGET], network[SOURCE])
-                figures = distances_to(backwards, backwards.numbers(batch[TARGET].filter(years == year)))
-                yield pa.record_batch({YEAR: np.full(len(backwards.codes), year), NODE: backwards.codes, **figures})
 
-    goals = _spread(links.select(YEAR, TARGET).distinct()).sortWithinPartitions(YEAR)
-    figures = "direct bigint, reachable bigint, total bigint, farthest bigint"
-    return goals.mapInArrow(search, f"{YEAR} int, {NODE} string, {figures}")
+def _hop(state: DataFrame, moves: Stored, moving: str, search: list[str], *aggregates: str) -> DataFrame:
+    """Keep every row and send the ``moving`` ones along their links, then aggregate what meets at each node.
 
+    The state is read only once, so hops can follow each other in one plan.
+    """
+    offers = state.selectExpr("*", f"explode(IF({moving}, array(true, false), array(true))) AS stays")
+    arrived = offers.join(moves.as_lookup(), [name for name in moves.parts.columns if name != "onward"])
+    return arrived.groupBy(*search, F.col("onward").alias(NODE)).agg(*map(F.expr, aggregates))
 
-def _reach_by_joins(links: DataFrame) -> DataFrame:
-    """The same search with 64 goals to a word, so a row stands for up to 64 pairs of airports."""
-    goals = with_positions(links.select(YEAR, TARGET).distinct(), [F.col(TARGET)], within=[YEAR])
-    bit = f"shiftleft(1L, CAST({POSITION} % {WORD_BITS} AS int))"
-    state = goals.selectExpr(
-        YEAR, f"{TARGET} AS {NODE}", f"{POSITION} DIV {WORD_BITS} AS word", f"{bit} AS seen", f"{bit} AS fresh"
-    )
-    frontier, findings = state, []
-    for distance in itertools.count(1):
-        arriving = links.join(frontier.withColumnRenamed(NODE, TARGET), [YEAR, TARGET])
-        step = scratch_table(
-            arriving.selectExpr(YEAR, f"{SOURCE} AS {NODE}", "word", "0L AS seen", "fresh")
-            .unionByName(state)
-            .groupBy(YEAR, NODE, "word")
-            .agg(F.expr("bit_or(seen | fresh) AS seen"), F.expr("bit_or(fresh) & ~bit_or(seen) AS fresh")),
-            moved=F.expr("count_if(fresh != 0)"),
-        )
-        state, frontier = step.rows, step.rows.where("fresh != 0")
-        findings.append(frontier.selectExpr(YEAR, NODE, f"{distance} AS farthest", "bit_count(fresh) AS reachable"))
-        if not step.metrics["moved"]:
-            found = reduce(DataFrame.unionByName, findings)
-            return found.selectExpr("*", "IF(farthest = 1, reachable, 0) AS direct", "farthest * reachable AS total")
-
-
-def _credit_in_tasks(links: DataFrame) -> DataFrame:
-    """Each airport's ``credit`` for the shortest paths through it, in parts that add up."""
-    shared = links.sparkSession.sparkContext.broadcast(links.toArrow())
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            network = Adjacency(shared.value[SOURCE], shared.value[TARGET])
-            credit = sum(dependencies(network, start) for start in network.numbers(batch[SOURCE]))
-            yield pa.record_batch({NODE: network.codes, "credit": credit})
 
-    return _spread(links.select(SOURCE).distinct()).mapInArrow(search, f"{NODE} string, credit double")
+def _own(name: str) -> str:
+    """The value that was at the node before the hop; null if nothing was."""
+    return f"max(IF(stays, {name}, NULL))"
 
 
-def _credit_by_joins(links: DataFrame) -> DataFrame:
-    """Brandes's two sweeps with one stored table per distance: ``start``, ``node`` and number of ``paths``."""
-    search = ["start", NODE]
+def _spread_bits(state: DataFrame, moves: Stored) -> DataFrame:
+    """A row with ``fresh`` bits has just found goals at its ``farthest`` distance, so its neighbours are one further."""
+    met = _hop(
+        *(state, moves, "fresh != 0", [YEAR, "word"]),
+        "bit_or(IF(stays, seen, 0L)) AS seen",
+        "bit_or(IF(stays, 0L, fresh)) & ~bit_or(IF(stays, seen, 0L)) AS fresh",
+        "max(IF(stays, 0, farthest + 1)) AS distance",
+        *(f"nvl({_own(name)}, 0) AS {name}" for name in ("farthest", "reachable", "total")),
+    )
+    return met.selectExpr(
+        *(YEAR, NODE, "word", "seen | fresh AS seen", "fresh", "IF(fresh != 0, distance, farthest) AS farthest"),
+        *("reachable + bit_count(fresh) AS reachable", "total + bit_count(fresh) * distance AS total"),
+    )
 
-    def pass_on(level: DataFrame, value: str) -> DataFrame:
-        moved = level.withColumnRenamed(NODE, SOURCE).join(links, SOURCE)
-        return moved.groupBy("start", F.col(TARGET).alias(NODE)).agg(F.expr(f"sum({value}) AS received"))
 
-    starts = links.selectExpr(f"{SOURCE} AS start", f"{SOURCE} AS {NODE}", "1D AS paths").distinct()
-    levels = [scratch_table(starts).rows]
-    while True:
+def _reach_totals(rows: DataFrame) -> DataFrame:
+    sums = ("sum(reachable) AS reachable", "sum(total) AS total", "max(farthest) AS farthest")
+    return rows.groupBy(YEAR, NODE).agg(*map(F.expr, sums))
+
+
+def _count_paths(starts: DataFrame, moves: Stored) -> list[Stored]:
+    """Leg by leg, each ``start`` with the nodes that it reaches, their ``distance`` and number of shortest ``paths``."""
+    state = starts.selectExpr(f"{NODE} AS start", NODE, "0 AS distance", "1D AS paths", "true AS fresh")
+    legs = []
+    for end in itertools.count(_LEG, _LEG):
+        state = _by_search(state, "start")
+        for _ in range(_LEG):
+            state = _hop(
+                *(state, moves, "fresh", ["start"]),
+                "min(distance + IF(stays, 0, 1)) AS distance",
+                f"nvl({_own('paths')}, sum(paths)) AS paths",
+                "NOT bool_or(stays) AS fresh",
+            )
+        legs.append(scratch_table(state.where(F.col("distance") > end - _LEG), deepest=F.max("distance")))
+        if legs[-1].metrics["deepest"] != end:
+            return [leg for leg in legs if leg.count]
         # Links go both ways, so a neighbour that is not new lies on one of the last two levels.
-        known = reduce(DataFrame.unionByName, levels[-2:])
-        reached = pass_on(levels[-1], "paths").join(known, search, "left_anti")
-        level = scratch_table(reached.withColumnRenamed("received", "paths"))
-        if not level.count:
-            break
-        levels.append(level.rows)
-
-    credited = [levels[-1].withColumn("credit", F.lit(0.0))]
-    for nearer in reversed(levels[1:-1]):
-        owed = nearer.join(pass_on(credited[-1], "(1 + credit) / paths"), search, "left")
-        credited.append(scratch_table(owed.selectExpr(*search, "paths", "paths * nvl(received, 0) AS credit")).rows)
-    return reduce(DataFrame.unionByName, credited).select(NODE, "credit")
+        state = legs[-1].parts.where(F.col("distance") >= end - 1)
+
+
+def _credit_back(legs: list[Stored], moves: Stored) -> list[DataFrame]:
+    """The ``credit`` of each leg's rows. A level passes on its own when its ``turn`` has counted down to zero."""
+    earned, beyond = [], None
+    for number, leg in reversed(list(enumerate(legs))):
+        nearest, deepest = number * _LEG + 1, leg.metrics["deepest"] + (beyond is not None)
+        state = leg.parts.selectExpr("start", NODE, "paths", "0D AS credit", f"{deepest} - distance AS turn")
+        state = _by_search(state if beyond is None else state.unionByName(beyond), "start")
+        for _ in range(deepest - nearest):
+            met = _hop(
+                *(state, moves, "turn = 0", ["start"]),
+                *(f"{_own(name)} AS {name}" for name in ("paths", "credit", "turn")),
+                "sum(IF(stays, 0D, (1 + credit) / paths)) AS owed",
+            )
+            state = met.where("turn IS NOT NULL").selectExpr(
+                "start", NODE, "paths", "IF(turn = 1, paths * owed, credit) AS credit", "turn - 1 AS turn"
+            )
+        credited = scratch_table(state.where(F.col("turn") > nearest - leg.metrics["deepest"] - 1)).parts
+        earned.append(credited.select(NODE, "credit"))
+        beyond = credited.where("turn = 0")
+    return earned

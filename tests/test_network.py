@@ -153,8 +153,8 @@ def test_betweenness_of_the_tables(spark, data_dir):
 
 
 @pytest.mark.parametrize("stages", [tangle(), flights([("A", "B")]), []], ids=["tangle", "pair", "nothing"])
-def test_both_search_methods_are_exact(spark, stages, either_size):
-    reach, betweenness = paths.reach(frame(spark, stages)), paths.betweenness(frame(spark, stages))
+def test_searches_are_exact_in_batches(spark, stages, either_size):
+    reach, betweenness = paths.reach(frame(spark, stages), 70), paths.betweenness(frame(spark, stages), 70)
     assert [kind for _, kind in reach.dtypes] == ["int", "string", "bigint", "bigint", "double", "int"]
     assert_same_rows(rows(reach), plain_reach(stages))
     assert_same_rows(rows(betweenness), plain_betweenness(stages))
