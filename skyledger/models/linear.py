@@ -28,13 +28,19 @@ class LinearModel:
         return sum((feature * self.weights[name] for name, feature in features.items()), F.lit(0.0))
 
 
-def fit(rows: DataFrame, features: Mapping[str, Column], label: Column, family: str) -> LinearModel | None:
-    """Fit a ``gaussian`` or ``binomial`` model on non-null values; ``None`` if the label never varies."""
-    values = rows.select(*(value.cast("double").alias(name) for name, value in {**features, "label": label}.items()))
+def fit(
+    rows: DataFrame, features: Mapping[str, Column], label: Column, family: str, offset: Column | None = None
+) -> LinearModel | None:
+    """Fit a ``gaussian`` or ``binomial`` model on non-null values; ``None`` if the label never varies.
+
+    ``offset`` is a term of fixed weight 1, which is no part of the model that is returned.
+    """
+    given = {**features, "label": label, "offset": F.lit(0) if offset is None else offset}
+    values = rows.select(*(value.cast("double").alias(name) for name, value in given.items()))
     examples = checkpoint(values, varies=F.expr("min(label) < max(label)"))
     if not examples.metrics["varies"]:
         return None
-    vectors = examples.rows.select(array_to_vector(F.array(*features)).alias("features"), "label")
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(vectors)
+    vectors = examples.rows.select(array_to_vector(F.array(*features)).alias("features"), "label", "offset")
+    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4, offsetCol="offset").fit(vectors)
     weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(features, model.coefficients)}
     return LinearModel(round(model.intercept, _DECIMALS), weights)

@@ -1,11 +1,12 @@
-"""Routes that an airline does not fly but probably could fill.
+"""Routes that an airline does not fly but probably will.
 
-A gravity model learns from the routes being flown how yearly passengers follow from the airline's
-presence at both ends, the size of both airports, their distance and whether they share a country.
+A logistic model learns from every year of the history which unserved pairs an airline opened the year
+after, given its flights at both ends, the size of both airports and of the airline, their distance and
+whether they share a country. It sees all openings, and a few of the other unserved pairs of each airport.
 
-The best unserved pairs are found exactly without scoring every pair. A pair's log demand is the
-*strength* of each end plus a bounded term for the pair. Pairing the few strongest airports with the
-rest shows what a suggestion must at least reach, and only pairs whose strengths allow that are scored.
+The best pairs are found exactly without scoring every pair. A pair's log odds are the *strength* of each
+end plus a bounded term for the pair. Pairing the few strongest airports with the rest shows what a
+suggestion must at least reach, and only pairs whose strengths allow that are scored.
 """
 
 import math
@@ -25,57 +26,69 @@ from skyledger.schema import (
     LATITUDE,
     LONGITUDE,
     POSITION,
+    TOTAL_FLIGHTS,
     TOTAL_PASSENGERS,
     YEAR,
 )
 from skyledger.workspace import Stored, checkpoint
 
 DISTANCE = "distance_km"
-EXPECTED = "expected_passengers"
+CHANCE = "opening_chance"
 
-# Nobody flies where the drive is shorter than the check-in.
+# Below this, distance no longer tells routes apart.
 _SHORTEST_KM = 150
 _ROUNDING_SLACK = 1e-9
 _ENDS = ("_a", "_b")
+_AS_OF = "as_of"
+_NETWORK = (_AS_OF, AIRLINE)
+
+# Each station is paired with this many others to show the model what was not opened.
+_CONTROLS = 4
 
 
 def suggest_routes(
     stages: DataFrame, airports: DataFrame, k: int = 10, last_year: int = LAST_YEAR, years: int = 3
 ) -> DataFrame:
-    """Each airline's ``k`` most promising new airport pairs, with the passengers expected per year.
+    """Each airline's ``k`` airport pairs most likely to be opened in the year after ``last_year``.
 
-    A suggestion links two airports that the airline served in the last ``years`` years but did not
-    connect then, and is no longer than its longest route. Airports need coordinates in the register.
-    ``rival_passengers`` is what other airlines carry on the pair in a year, 0 if nobody flies it.
+    An airline's network in any year is what it flew in the ``years`` years up to then. A suggestion links two
+    of its airports that it does not connect; they need coordinates in the register. ``reopened`` says that
+    it did connect them at some earlier time, and ``rival_passengers`` is what other airlines carry there in
+    a year. If no route was ever opened, the chance is null and pairs rank by the flights at both ends.
     """
-    is_recent = F.col(YEAR).between(last_year - years + 1, last_year)
-    recent = stages.where(is_recent & F.isnotnull(AIRLINE) & joins_two_airports())
-    served = checkpoint(totals_by(recent, [AIRLINE, *airport_pair()], TOTAL_PASSENGERS))
-    with_passengers = served.rows.where(F.col(TOTAL_PASSENGERS) > 0)
-    stations = checkpoint(_stations(with_passengers, airports))
-    flown = checkpoint(_with_ends(with_passengers, stations)).rows
-    model = _fit_gravity(flown, years)
-
+    known = stages.where((F.col(YEAR) <= last_year) & F.isnotnull(AIRLINE) & joins_two_airports())
+    flown = checkpoint(totals_by(known, [YEAR, AIRLINE, *airport_pair()], TOTAL_FLIGHTS, TOTAL_PASSENGERS))
+    year = F.col(YEAR).cast("long")
+    counting = flown.parts.withColumn(_AS_OF, F.explode(F.sequence(year, F.least(year + years - 1, F.lit(last_year)))))
+    served = checkpoint(totals_by(counting, [*_NETWORK, *PAIR], TOTAL_FLIGHTS, TOTAL_PASSENGERS))
+    stations = checkpoint(_stations(served.rows, airports))
+    fitted = _fit_openings(flown, served, stations, last_year)
+    model = fitted or linear.LinearModel(math.nan, dict.fromkeys(["size", "airline", "distance", "domestic"], 0.0) | {"presence": 1.0})
+
+    is_now = F.col(_AS_OF) == last_year
     strongest_first = Window.partitionBy(AIRLINE).orderBy(F.desc("strength"), AIRPORT)
-    ranges = flown.groupBy(AIRLINE).agg(F.max(DISTANCE).alias("range_km"))
     ranked = checkpoint(
-        stations.rows.withColumn("strength", model.terms(_station_features("", F.lit(0))))
+        stations.rows.where(is_now)
+        .withColumn("strength", model.terms(_station_features("")))
         .withColumn("place", F.row_number().over(strongest_first))
-        .join(stations.as_lookup(ranges), AIRLINE)
     )
     search = _Search(ranked, served, model, k)
     leads = search.best_pairs(ranked.rows.withColumn("partners", F.lit(k + 1)))
-    bars = checkpoint(leads.where(F.col(POSITION) == k).select(AIRLINE, F.col("log_demand").alias("bar")))
-    markets = served.as_lookup(totals_by(served.rows, PAIR, TOTAL_PASSENGERS))
+    bars = checkpoint(leads.where(F.col(POSITION) == k).select(AIRLINE, F.col("log_odds").alias("bar")))
+    markets = served.as_lookup(totals_by(served.rows.where(is_now), PAIR, TOTAL_PASSENGERS))
+    earlier = flown.as_lookup(flown.rows.groupBy(AIRLINE, *PAIR).agg(F.max(YEAR).alias("last_flown")))
+    chance = 1 / (1 + F.exp(-F.col("log_odds") - model.intercept)) if fitted else F.lit(None).cast("double")
     return (
         search.best_pairs(search.with_partners(bars))
         .join(markets, list(PAIR), "left")
+        .join(earlier, [AIRLINE, *PAIR], "left")
         .select(
             AIRLINE,
             POSITION,
             *PAIR,
             DISTANCE,
-            F.exp(F.col("log_demand") + model.intercept).alias(EXPECTED),
+            chance.alias(CHANCE),
+            F.isnotnull("last_flown").alias("reopened"),
             (F.coalesce(TOTAL_PASSENGERS, F.lit(0)) / years).alias("rival_passengers"),
         )
     )
@@ -94,19 +107,15 @@ class _Search:
         """Each airline's best unserved pairs of a seeker and one of the ``partners`` strongest stations."""
         last_place = F.least("partners_a", F.col("place_a") - 1)
         pairs = (
-            _suffixed(seekers, "_a")
-            .where(last_place > 0)
+            _spread(_suffixed(seekers, "_a").where(last_place > 0))
             .withColumn("place_b", F.explode(F.sequence(F.lit(1), last_place)))
-            .join(self.stations.as_lookup(_suffixed(self.stations.rows, "_b")), [AIRLINE, "place_b"])
+            .join(self.stations.as_lookup(_suffixed(self.stations.rows, "_b")), [*_NETWORK, "place_b"])
         )
-        codes = [AIRPORT + end for end in _ENDS]
-        log_demand = F.col("strength_a") + F.col("strength_b") + self.model.terms(_pair_features())
-        best_first = Window.partitionBy(AIRLINE).orderBy(F.desc("log_demand"), *PAIR)
+        log_odds = F.col("strength_a") + F.col("strength_b") + self.model.terms(_pair_features())
+        best_first = Window.partitionBy(AIRLINE).orderBy(F.desc("log_odds"), *PAIR)
         return (
-            _with_distance(pairs)
-            .where(F.col(DISTANCE).between(_SHORTEST_KM, F.col("range_km_a")))
-            .withColumns({PAIR[0]: F.least(*codes), PAIR[1]: F.greatest(*codes), "log_demand": log_demand})
-            .join(self.served.as_lookup(), [AIRLINE, *PAIR], "left_anti")
+            _unserved(pairs, self.served)
+            .withColumn("log_odds", log_odds)
             .withColumn(POSITION, F.row_number().over(best_first))
             .where(F.col(POSITION) <= self.k)
         )
@@ -125,36 +134,40 @@ class _Search:
 
 
 def _stations(served: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each airline's located airports, with its own passengers there and those of all airlines."""
+    """Each network's located airports, with the airline's flights there and in all, and those of all airlines there."""
     located = airports.dropna(subset=[LATITUDE, LONGITUDE])
+    network = Window.partitionBy(*_NETWORK)
+    at_random = network.orderBy(F.xxhash64(*_NETWORK, AIRPORT), AIRPORT)
     return (
         served.withColumn(AIRPORT, F.explode(F.array(*PAIR)))
-        .groupBy(AIRLINE, AIRPORT)
-        .agg(F.sum(TOTAL_PASSENGERS).alias("presence"))
-        .withColumn("size", F.sum("presence").over(Window.partitionBy(AIRPORT)))
+        .groupBy(*_NETWORK, AIRPORT)
+        .agg(F.sum(TOTAL_FLIGHTS).alias("presence"))
         .join(located.select(F.col(AIRPORT_CODE).alias(AIRPORT), COUNTRY, LATITUDE, LONGITUDE), AIRPORT)
+        .withColumn("size", F.sum("presence").over(Window.partitionBy(_AS_OF, AIRPORT)))
+        .withColumns({"airline": F.sum("presence").over(network), "stations": F.count("*").over(network)})
+        .withColumn("seat", F.row_number().over(at_random) - 1)
     )
 
 
 def _suffixed(stations: DataFrame, end: str) -> DataFrame:
-    return stations.toDF(*(name if name == AIRLINE else name + end for name in stations.columns))
+    return stations.toDF(*(name if name in _NETWORK else name + end for name in stations.columns))
 
 
-def _with_distance(pairs: DataFrame) -> DataFrame:
-    places = (F.col(axis + end) for end in _ENDS for axis in (LATITUDE, LONGITUDE))
-    return pairs.withColumn(DISTANCE, great_circle_km(*places))
+def _spread(seekers: DataFrame) -> DataFrame:
+    """Each of these rows is about to become many, so even few of them are dealt over all cores."""
+    return seekers.repartition(seekers.sparkSession.sparkContext.defaultParallelism, *_NETWORK, f"{AIRPORT}_a")
 
 
-def _with_ends(pairs: DataFrame, stations: Stored) -> DataFrame:
-    for code, end in zip(PAIR, _ENDS):
-        one_end = _suffixed(stations.rows, end).withColumnRenamed(AIRPORT + end, code)
-        pairs = pairs.join(stations.as_lookup(one_end), [AIRLINE, code])
-    return _with_distance(pairs)
+def _unserved(pairs: DataFrame, served: Stored) -> DataFrame:
+    """The pairs of stations that their network does not connect, with their codes in order and their distance."""
+    codes = [AIRPORT + end for end in _ENDS]
+    places = (F.col(axis + end) for end in _ENDS for axis in (LATITUDE, LONGITUDE))
+    ordered = pairs.withColumns({PAIR[0]: F.least(*codes), PAIR[1]: F.greatest(*codes), DISTANCE: great_circle_km(*places)})
+    return ordered.join(served.as_lookup(), [*_NETWORK, *PAIR], "left_anti")
 
 
-def _station_features(end: str, own_passengers: Column) -> dict[str, Column]:
-    """A route's own passengers are taken out, as a route that is not flown yet has none."""
-    return {name: F.log1p(F.col(name + end) - own_passengers) for name in ("presence", "size")}
+def _station_features(end: str) -> dict[str, Column]:
+    return {name: F.log(F.col(name + end)) for name in ("presence", "size", "airline")}
 
 
 def _pair_features() -> dict[str, Column]:
@@ -164,12 +177,30 @@ def _pair_features() -> dict[str, Column]:
     }
 
 
-def _fit_gravity(flown: DataFrame, years: int) -> linear.LinearModel:
-    passengers = F.col(TOTAL_PASSENGERS)
-    one_end, other_end = (_station_features(end, passengers) for end in _ENDS)
-    features = {name: one_end[name] + other_end[name] for name in one_end} | _pair_features()
-    fitted = linear.fit(flown, features, F.log(passengers / years), "gaussian")
-    if fitted:
-        return fitted
-    (the_same_everywhere,) = flown.agg(F.max(passengers)).first()
-    return linear.LinearModel(math.log((the_same_everywhere or 1) / years), dict.fromkeys(features, 0.0))
+def _fit_openings(flown: Stored, served: Stored, stations: Stored, last_year: int) -> linear.LinearModel | None:
+    """A case-control fit, whose examples grow with the stations and not with their pairs.
+
+    A network's stations sit in a ring in random order, and each is paired with the next few. That draws
+    every pair with a known chance, which the offset makes up for.
+    """
+    one_end, other_end = (_suffixed(stations.rows.where(F.col(_AS_OF) < last_year), end) for end in _ENDS)
+    next_year = flown.rows.select((F.col(YEAR).cast("long") - 1).alias(_AS_OF), AIRLINE, *PAIR)
+    cases = next_year
+    for code, end, ends in zip(PAIR, _ENDS, (one_end, other_end)):
+        cases = cases.withColumnRenamed(code, AIRPORT + end).join(stations.as_lookup(ends), [*_NETWORK, AIRPORT + end])
+
+    ring, step = F.col("stations_a"), F.col("step")
+    controls = (
+        _spread(one_end)
+        .withColumn("step", F.explode(F.lit(list(range(1, _CONTROLS + 1)))))
+        .where((2 * step < ring) | ((2 * step == ring) & (F.col("seat_a") < step)))
+        .withColumn("seat_b", (F.col("seat_a") + step) % ring)
+        .drop("step")
+        .join(stations.as_lookup(other_end), [*_NETWORK, "seat_b"])
+    )
+    controls = _unserved(controls, served).join(flown.as_lookup(next_year), [*_NETWORK, *PAIR], "left_anti")
+    examples = _unserved(cases, served).withColumn("opened", F.lit(1)).unionByName(controls.withColumn("opened", F.lit(0)))
+    a, b = (_station_features(end) for end in _ENDS)
+    features = {name: a[name] + b[name] for name in a} | _pair_features()
+    thinning = F.log(F.greatest((ring - 1) / (2 * _CONTROLS), F.lit(1.0)))
+    return linear.fit(examples, features, F.col("opened"), "binomial", offset=thinning)

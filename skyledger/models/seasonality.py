@@ -13,7 +13,6 @@ from skyledger.workspace import checkpoint
 CLUSTER = "cluster_no"
 
 _KINDS = 4
-_MAX_STEPS = 200
 
 Centres = Mapping[int, Sequence[float]]
 
@@ -31,13 +30,13 @@ def cluster_airports(stages: DataFrame, unsettled_share: float = 0.005) -> Seaso
 
     The search starts from the quarter of each airport's peak month, so it is repeatable and can only
     improve on that simple grouping. It ends when at most ``unsettled_share`` of the airports are nearer
-    to another cluster's mean than to their own.
+    to another cluster's mean than to their own. Every step lowers the summed distances, so it does end.
     """
     profiled = checkpoint(_profiles(stages))
     airports = profiled.rows
     cluster = F.expr("CAST((peak_month - 1) DIV 3 AS int)")
     centres, _ = _centres(airports, cluster, cluster)
-    for _ in range(_MAX_STEPS if profiled.count else 0):
+    while profiled.count:
         allowed = unsettled_share * profiled.count if len(centres) == _KINDS else 0
         nearest = _nearest(_with_missing_kind(airports, centres))[CLUSTER]
         centres, unsettled = _centres(airports, nearest, previous=cluster)

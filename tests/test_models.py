@@ -204,8 +204,13 @@ def gravity_world(seed=11, size=40):
     ]
     mass = {airport[AIRPORT_CODE]: math.exp(rng.gauss(0, 1.2)) for airport in airports}
     demand = {(a, b): 1e5 * mass[a] * mass[b] / math.sqrt(kilometres(*ends)) for (a, b), ends in pairs_of(airports)}
-    served = [pair for pair in demand if rng.random() < 0.6]
-    stages = [stage(origin=a, destination=b, passengers=math.ceil(demand[a, b]), year=2025) for a, b in served]
+    # Six pairs in ten are opened over the years, the sooner the higher their demand.
+    served = sorted(demand, key=lambda pair: -demand[pair] * math.exp(rng.gauss(0, 0.3)))[: len(demand) * 6 // 10]
+    stages = [
+        stage(origin=a, destination=b, year=year)
+        for place, (a, b) in enumerate(served)
+        for year in range(2020 + 6 * place // len(served), 2026)
+    ]
     return airports, demand, stages
 
 
@@ -230,54 +235,54 @@ def test_suggestions_are_the_unserved_pairs_with_most_demand(spark):
 @pytest.mark.parametrize("distance_weight", [-0.5, 0.3])
 def test_pruning_finds_what_scoring_every_pair_would(spark, monkeypatch, k, distance_weight):
     airports, _, stages = gravity_world()
-    weights = {"presence": 0.6, "size": 0.3, "distance": distance_weight, "domestic": 0.4}
-    monkeypatch.setattr(linear, "fit", lambda *_: linear.LinearModel(0.0, weights))
-
-    presence = Counter()
-    for row in stages:
-        presence.update(dict.fromkeys((row[end] for end in ROUTE), row[PASSENGERS]))
+    weights = {"presence": 0.6, "size": 0.3, "airline": 0.0, "distance": distance_weight, "domestic": 0.4}
+    monkeypatch.setattr(linear, "fit", lambda *_, **__: linear.LinearModel(-5.0, weights))
+    stages = stages + [stage(origin=row[ORIGIN], destination=f"X{n}", year=2025) for n, row in enumerate(stages[::7])]
+    presence = Counter(row[end] for row in stages if row[YEAR] >= 2023 for end in ROUTE)
     served = set(picked(stages, ROUTE))
-    longest = max(kilometres(*ends) for pair, ends in pairs_of(airports) if pair in served)
 
-    def log_demand(a, b):
-        strengths = sum(0.9 * math.log1p(presence[end[AIRPORT_CODE]]) for end in (a, b))
+    def chance(a, b):
+        strengths = sum(0.9 * math.log(presence[end[AIRPORT_CODE]]) for end in (a, b))
         is_domestic = a[COUNTRY] is not None and a[COUNTRY] == b[COUNTRY]
-        return strengths + distance_weight * math.log(kilometres(a, b)) + 0.4 * is_domestic
+        return 1 / (1 + math.exp(5 - strengths - distance_weight * math.log(max(kilometres(a, b), 150)) - 0.4 * is_domestic))
 
-    scored = [
-        (log_demand(*ends), pair)
-        for pair, ends in pairs_of(airports)
-        if pair not in served and 150 <= kilometres(*ends) <= longest
-    ]
-    expected = [
-        (place, *pair, math.exp(score)) for place, (score, pair) in enumerate(sorted(scored, reverse=True)[:k], 1)
-    ]
+    scored = [(chance(*ends), pair) for pair, ends in pairs_of(airports) if pair not in served and set(pair) <= set(presence)]
+    expected = [(place, *pair, score) for place, (score, pair) in enumerate(sorted(scored, reverse=True)[:k], 1)]
     result = new_routes.suggest_routes(frame(spark, stages), frame(spark, airports, "airports"), k)
-    assert_same_rows(rows(result, "posicao", "airport_a", "airport_b", new_routes.EXPECTED), expected)
+    assert_same_rows(rows(result, "posicao", "airport_a", "airport_b", new_routes.CHANCE), expected)
+
+
+def routes_flown(stages, first, last):
+    dated = [row for row in stages if row[YEAR] is not None and first <= row[YEAR] <= last]
+    return {(airline, frozenset(ends)) for airline, *ends in picked(dated, [AIRLINE, *ROUTE])}
 
 
-def test_suggestions_are_never_routes_already_flown(spark, data_dir):
-    recent = [row for row in commercial_stages(data_dir) if row[YEAR] in (2023, 2024, 2025)]
-    flown = {(airline, frozenset(ends)) for airline, *ends in picked(recent, [AIRLINE, *ROUTE])}
-    markets = Counter()
-    for *ends, passengers in picked([row for row in recent if row[AIRLINE] is not None], [*ROUTE, PASSENGERS]):
+def test_suggestions_are_not_being_flown_and_say_if_they_were(spark, data_dir):
+    stages = commercial_stages(data_dir)
+    flown, earlier, markets = routes_flown(stages, 2023, 2025), routes_flown(stages, -math.inf, 2022), Counter()
+    recent = [row for row in stages if row[YEAR] in (2023, 2024, 2025) and row[AIRLINE] is not None]
+    for *ends, passengers in picked(recent, [*ROUTE, PASSENGERS]):
         markets[frozenset(ends)] += passengers or 0
-    for airline, position, a, b, _, expected, rivals in rows(queries.suggest_new_routes(spark, data_dir)):
-        assert 1 <= position <= 10 and a < b and 0 < expected < math.inf
+    for airline, position, a, b, _, chance, reopened, rivals in rows(queries.suggest_new_routes(spark, data_dir)):
+        assert 1 <= position <= 10 and a < b and (chance is None or 0 <= chance <= 1)
         assert (airline, frozenset((a, b))) not in flown
+        assert reopened == ((airline, frozenset((a, b))) in earlier)
         assert rivals == pytest.approx(markets[frozenset((a, b))] / 3)
 
 
-def test_suggestions_are_opened_more_often_than_other_candidates(spark, larger_dir):
-    later = [row for row in commercial_stages(larger_dir) if row[YEAR] in (2016, 2017, 2018)]
-    opened = {(airline, frozenset(ends)) for airline, *ends in picked(later, [AIRLINE, *ROUTE])}
+def test_suggestions_name_more_openings_than_the_product_of_flights_at_both_ends(spark, larger_dir):
+    history = [row for row in commercial_stages(larger_dir) if row[ORIGIN] and row[ROUTE[1]] not in (None, row[ORIGIN])]
     stages, airports = load_clean(spark, larger_dir), tables.airports(spark, larger_dir)
-    candidates = rows(new_routes.suggest_routes(stages, airports, k=10**6, last_year=2015))
-
-    def share_opened(suggestions):
-        return np.mean([(airline, frozenset((a, b))) in opened for airline, _, a, b, *_ in suggestions])
-
-    assert share_opened(row for row in candidates if row[1] <= 10) > 2 * share_opened(candidates)
+    hits = Counter()
+    for year in (2010, 2014, 2018, 2022, 2024):
+        opened, by_airline = routes_flown(history, year + 1, year + 1), defaultdict(list)
+        flights = Counter((row[AIRLINE], row[end]) for row in history if row[YEAR] in range(year - 2, year + 1) for end in ROUTE)
+        for airline, position, a, b, *_ in rows(new_routes.suggest_routes(stages, airports, k=10**6, last_year=year)):
+            is_opened = (airline, frozenset((a, b))) in opened
+            hits["model"] += is_opened and position <= 10
+            by_airline[airline].append((-flights[airline, a] * flights[airline, b], a, b, is_opened))
+        hits["product"] += sum(pair[-1] for pairs in by_airline.values() for pair in sorted(pairs)[:10])
+    assert hits["model"] > hits["product"] > 0
 
 
 def test_planted_errors_are_flagged_with_their_reason(spark):
