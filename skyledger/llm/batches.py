@@ -44,10 +44,10 @@ def bound_transfers(spark: SparkSession) -> None:
         spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of rows that hold about ``BATCH_BYTES`` of text. No text is cut."""
+def slices(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
+    """Consecutive runs of rows that hold about ``size`` bytes of text. No text is cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    run = (np.cumsum(sizes) - sizes) // BATCH_BYTES
+    run = (np.cumsum(sizes) - sizes) // size
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 

@@ -7,25 +7,30 @@ any file system, however often a task is run again.
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyledger.llm.batches import as_bytes, bound_transfers, slices
+from skyledger.llm.batches import bound_transfers, lists, slices
 from skyledger.llm.range_coder import decode_block, encode_block
-from skyledger.llm.words import bounds_of
+from skyledger.llm.words import bounds_of, value_hashes
 from skyledger.sources.files import literal
 from skyledger.workspace import checkpoint
 
 BLOCK_IDS = 1 << 21
 
 _BLOCKS = "offset long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1 << 22, 96 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_WORDS_PER_CALL = 100
+
+# A word that is put between others so that their ids can be told apart.
+_FENCE = "~"
 
 
 def write_token_files(
@@ -35,7 +40,7 @@ def write_token_files(
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library; its special tokens are not added, and
     its truncation and padding are switched off. If it drops white space and never joins across it, set
-    ``by_word``: the ids are the same, and each task tokenises a word only the first time that it meets it.
+    ``by_word``: the ids are the same, and a worker tokenises a word only the first time that it meets it.
 
     A null or empty text is just the end id. Null ids come first, and rows that share an id are all written,
     ordered by a hash of their text. A block closes after the document with which it reaches ``block_ids``,
@@ -43,21 +48,24 @@ def write_token_files(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     end = end_id.to_bytes(4, "little")
+    # Each Python worker unpacks its own copy of a broadcast once, so what it puts here lasts from task to task.
+    shelf = docs.sparkSession.sparkContext.broadcast({})
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenise = _tokeniser(definition, by_word)
+        encoder = TextEncoder(definition, shelf.value)
+        tokenise = encoder.word_by_word if by_word else encoder.whole
         documents = (
             (doc_id, ids + end)
             for batch in batches
-            for rows in slices(batch["text"])
-            for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), tokenise(batch["text"][rows].to_pylist()))
+            for rows in slices(batch["text"], _TEXT_BYTES_AT_ONCE)
+            for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), tokenise(batch["text"][rows]))
         )
         return _blocks(documents, block_ids)
 
     bound_transfers(docs.sparkSession)
     order = [F.col("doc_id"), F.xxhash64("text")]
     (
-        docs.select(F.col("doc_id").cast("long"), as_bytes().alias("text"))
+        docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(write_part, _BLOCKS)
@@ -83,8 +91,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for start, doc_ids, lengths, block in zip(*batch.columns):
                 bounds = bounds_of(lengths.values.to_numpy())
-                buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(decode_block(block.as_py()))]
-                ids = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+                ids = _as_binary(decode_block(block.as_py()), bounds)
                 columns = [doc_ids.values, start.as_py() + bounds[:-1], lengths.values, ids]
                 yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
@@ -96,27 +103,76 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _tokeniser(definition: str, by_word: bool) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from texts to their ids, as little-endian 32-bit integers."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    known: dict[bytes, bytes] = {}
-
-    def whole(texts: list[bytes]) -> list[bytes]:
-        encoded = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encoded]
-
-    def word_by_word(texts: list[bytes]) -> list[bytes]:
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        known.update(zip(new, whole(new)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    return word_by_word if by_word else whole
+class WordMemory:
+    """Words with their ``ids``, in two Arrow arrays. A table by hash points at the latest word of each slot."""
+
+    def __init__(self) -> None:
+        self._words = self.ids = pa.array([b""], pa.binary())
+        self._slots = np.zeros(2 * _REMEMBERED_WORDS, np.int32)
+
+    def is_full(self) -> bool:
+        """Whether it is time to start afresh."""
+        return len(self._words) > _REMEMBERED_WORDS or self._words.nbytes + self.ids.nbytes > _REMEMBERED_BYTES
+
+    def places(self, words: pa.BinaryArray, encode: Callable[[pa.BinaryArray], pa.BinaryArray]) -> np.ndarray:
+        """Where the ids of some distinct words are, once those that were unknown have been encoded and added."""
+        slots = (value_hashes(words) % len(self._slots)).view(np.int64)
+        places = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False))
+        places[new] = self._slots[slots[new]] = len(self._words) + np.arange(len(new))
+        added = words.take(new)
+        self._words, self.ids = pa.concat_arrays([self._words, added]), pa.concat_arrays([self.ids, encode(added)])
+        return places
+
+
+class TextEncoder:
+    """Turns texts into their ids, as little-endian 32-bit integers. Its :class:`WordMemory` lives in ``shelf``."""
+
+    def __init__(self, definition: str, shelf: dict[str, WordMemory]):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._shelf = shelf
+
+    def whole(self, texts: pa.StringArray) -> list[bytes]:
+        """Give each text to the tokenizer."""
+        return [np.array(ids, "<u4").tobytes() for ids in self._ids(texts)]
+
+    def word_by_word(self, texts: pa.StringArray) -> list[bytes]:
+        """Give the tokenizer only the words that are new, and put the texts together from words."""
+        if not self._shelf or self._shelf["words"].is_full():
+            self._shelf["words"] = WordMemory()
+        memory, split = self._shelf["words"], pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        places = memory.places(words.dictionary.cast(pa.binary()), self._words)
+        spelled = lists(split.offsets.to_numpy(), memory.ids.take(places).take(words.indices))
+        return pc.binary_join(spelled, pa.scalar(b"", pa.binary())).to_pylist()
+
+    def _words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """A call costs as much as a word, so words go in runs with fences between, unless one looks like a fence."""
+        words, (fence,) = words.cast(pa.string()), self._ids(pa.array([_FENCE]))
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        runs = self._ids(pc.binary_join(lists(bounds, words), f" {_FENCE} "))
+        for number, (start, stop) in enumerate(zip(bounds, bounds[1:])):
+            run = np.array(runs[number] + fence, np.int64)
+            if len(fence) == 1 and np.count_nonzero(run == fence[0]) == stop - start:
+                runs[number] = np.where(run == fence[0], -1, run)
+            else:
+                runs[number] = [token for ids in self._ids(words[start:stop]) for token in (*ids, -1)]
+        ids = np.concatenate([np.empty(0, np.int64), *runs])
+        ends = np.flatnonzero(ids < 0)
+        return _as_binary(ids[ids >= 0].astype("<u4"), np.append(0, ends - np.arange(len(ends))))
+
+    def _ids(self, texts: pa.StringArray) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+
+def _as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Runs of 32-bit ids as binary values, without copying them."""
+    buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _blocks(documents: Iterable[tuple[int | None, bytes]], block_ids: int) -> Iterator[pa.RecordBatch]:

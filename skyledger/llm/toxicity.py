@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import as_bytes, bound_transfers, lists, over_texts, slices, struct, with_fields
 from skyledger.llm.labelled import SampleBound, labelled_sample, sigmoid
-from skyledger.llm.words import Words, bounds_of, owners, ranges, tally
+from skyledger.llm.words import Words, bounds_of, owners, ranges, tally, windows
 
 NEIGHBOURS = 15
 MAX_TERMS = 4096
@@ -210,7 +210,7 @@ def _occurrences(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of([text.decode(errors="replace").casefold().encode().translate(_TO_LINE_FEEDS) for text in texts])
     inside = words.data[: words.offsets[-1]] != ord("\n")
     at = np.flatnonzero(inside[1:-1] & inside[2:])
-    terms = np.concatenate([words.windows("<u4")[at].astype(np.int64), words.hashes().view(np.int64)])
+    terms = np.concatenate([windows(words.data, "<u4")[at].astype(np.int64), words.hashes().view(np.int64)])
     return terms, np.concatenate([owners(np.searchsorted(at, words.offsets - 1)), owners(words.bounds)])
 
 

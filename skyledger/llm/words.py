@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 # The odd number nearest to 2**64 divided by the golden ratio, and the multipliers of SplitMix64.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -66,23 +67,35 @@ class Words:
         starts, ends = edges[::2].copy(), edges[1::2].copy()
         return cls(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
-    def windows(self, dtype: str) -> np.ndarray:
-        """The number of this type that begins at each byte."""
-        count = len(self.data) - np.dtype(dtype).itemsize + 1
-        return np.ndarray(count, dtype, self.data, strides=(1,))
-
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken over all of its bytes, eight at a time."""
-        cells, sizes = self.windows("<u8"), self.ends - self.starts
-        result = scramble(cells[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
-        longer = np.flatnonzero(sizes > 8)
-        if len(longer):
-            counts = (sizes[longer] - 1) // 8
-            word, skip = np.repeat(longer, counts), 8 * ranges(np.ones_like(counts), counts)
-            rest = cells[self.starts[word] + skip] & _LOW_BYTES[np.minimum(sizes[word] - skip, 8)]
-            rest = scramble(scramble(rest) + skip.view(np.uint64) * GOLDEN)
-            result[longer] += np.add.reduceat(rest, bounds_of(counts)[:-1])
-        return scramble(result + sizes.view(np.uint64))
+        """A 64-bit hash of each word."""
+        return _span_hashes(self.data, self.starts, self.ends - self.starts)
+
+
+def windows(data: np.ndarray, dtype: str) -> np.ndarray:
+    """The number of this type that begins at each byte."""
+    return np.ndarray(len(data) - np.dtype(dtype).itemsize + 1, dtype, data, strides=(1,))
+
+
+def value_hashes(values: pa.BinaryArray) -> np.ndarray:
+    """A 64-bit hash of each value of an Arrow array without nulls."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
+    return _span_hashes(np.frombuffer(data.to_pybytes() + bytes(8), np.uint8), bounds[:-1], np.diff(bounds))
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash all bytes of each span, eight at a time. Eight spare bytes must follow the last."""
+    cells = windows(data, "<u8")
+    result = scramble(cells[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+    longer = np.flatnonzero(sizes > 8)
+    if len(longer):
+        counts = (sizes[longer] - 1) // 8
+        span, skip = np.repeat(longer, counts), 8 * ranges(np.ones_like(counts), counts)
+        rest = cells[starts[span] + skip] & _LOW_BYTES[np.minimum(sizes[span] - skip, 8)]
+        rest = scramble(scramble(rest) + skip.view(np.uint64) * GOLDEN)
+        result[longer] += np.add.reduceat(rest, bounds_of(counts)[:-1])
+    return scramble(result + sizes.view(np.uint64))
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "naïve ÉCOLE Straße İi ΟΔΟΣ é ́",
     "東京 😀 🧑‍🚀 no break\u0085\x1c",
     "nul\x00byte � \U0010ffff",
-    "<s> <unk> <0x41> <|endoftext|> ##ing it's 1,024.5%",
+    "<s> <unk> <0x41> <|endoftext|> ##ing it's 1,024.5% ~ a~ ~~",
     " " * 70 + "indented" + "=" * 70,
     "a" * 50_000,
     "long line of words " * 20_000,
