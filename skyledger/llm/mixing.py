@@ -97,8 +97,14 @@ class Mix:
         rate = self.tilting.rate(F.col("size"), F.col("tilt"))
         copies = self.tilting.copies(rate, F.col("draw"), F.col("cutoff"))
         return self.measured.join(self.rules.as_lookup(), "key").select(
-            *("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), "source"),
-            *(rate.alias("rate"), copies.alias("copies")),
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            (F.col("size") * copies).alias("taken"),
+            "source",
+            rate.alias("rate"),
+            copies.alias("copies"),
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
@@ -199,7 +205,10 @@ def _tilts(cells: DataFrame, targets: DataFrame, tilting: Tilting) -> Stored:
     sums = _exact_sum(words).alias("yield"), _exact_sum(F.when(responds, words * tilting.exposure(size))).alias("slope")
     produced = F.col("yield")
     is_open = F.abs(produced - target) > _TOLERANCE * (1 + target)
-    narrowed = {"low": F.when(produced < target, tilt).otherwise(low), "high": F.when(produced > target, tilt).otherwise(high)}
+    narrowed = {
+        "low": F.when(produced < target, tilt).otherwise(low),
+        "high": F.when(produced > target, tilt).otherwise(high),
+    }
     newton = tilt + F.try_divide((F.log(target) - F.log(produced)) * produced, F.col("slope"))
     step = F.when(~is_open, tilt).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
 
@@ -235,12 +244,13 @@ def _with_cutoffs(measured: DataFrame, tilts: Stored, tilting: Tilting) -> DataF
         .where((owed >= 0) & (owed < words))
         .select("key", "bin", "owed")
     )
+    end_of_bin = (F.col("bin") + 1) / _PRIORITY_BINS
     cutoffs = (
         queue.join(deciding.as_lookup(), ["key", "bin"])
         .groupBy("key", "bin", "owed", "priority")
         .agg(F.sum("size").alias("words"))
         .withColumn("overshoots", F.sum("words").over(source.orderBy("priority")) - words / 2 > owed)
         .groupBy("key")
-        .agg(F.min(F.when(F.col("overshoots"), F.col("priority")).otherwise((F.col("bin") + 1) / _PRIORITY_BINS)).alias("cutoff"))
+        .agg(F.min(F.when(F.col("overshoots"), F.col("priority")).otherwise(end_of_bin)).alias("cutoff"))
     )
     return rules.join(cutoffs, "key", "left").fillna(math.inf, "cutoff")

@@ -134,7 +134,9 @@ class Forest:
         return fits & ((rest[first] == rest[second]).sum(axis=1) >= math.floor(least))
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
+) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id (the smallest id that links reach), and kept (it has that id).
 
     A to Z are lower-cased, and words end at ASCII white space. A text of fewer words than a shingle is one
@@ -142,13 +144,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     that share an id are judged each by its own text, and a null id names a group only if it has no other.
     An empty table gives no rows.
     """
-    component_id = F.col("leader.doc_id")
-    return _with_leaders(docs, similarity, forest).select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
-    )
+    rows = _with_leaders(docs, similarity, forest)
+    named = rows.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
+    return named.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
+) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`, in its own columns: one with the smallest id."""
     member, leads = unused_name(), unused_name()
     surplus = checkpoint(
@@ -189,8 +192,8 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, forest: Forest) -> Da
     )
     labels = _components(docs, nodes, similarity, forest)
     grouped = _labelled(nodes.parts, labels, NODE, COMPONENT).where((F.col("copies") > 1) | F.col("linked"))
-    leaders = grouped.groupBy(COMPONENT).agg(F.min("member").alias("leader"))
-    followers = scratch_table(grouped.join(leaders, COMPONENT).select("digest", "leader"))
+    leaders = scratch_table(grouped.groupBy(COMPONENT).agg(F.min("member").alias("leader")))
+    followers = scratch_table(grouped.join(leaders.as_lookup(), COMPONENT).select("digest", "leader"))
     return rows.parts.join(followers.as_lookup(), "digest", "left").select(
         "member", "member.doc_id", "n_shingles", F.coalesce("leader", "member").alias("leader")
     )
@@ -232,7 +235,12 @@ def _full_sets(docs: DataFrame, nodes: Stored, proposals: DataFrame, similarity:
     named = proposals.select(F.explode(F.array(SOURCE, TARGET)).alias(NODE))
     wanted = scratch_table(nodes.rows.join(named, NODE, "semi").select(NODE, "member"))
     texts = docs.select(_member().alias("member"), "text").join(wanted.as_lookup(), "member").dropDuplicates([NODE])
-    return scratch_table(texts.select(NODE, over_texts(lambda: listed, "array<long>", as_bytes()).alias("shingles"))).parts
+    members = over_texts(lambda: listed, "array<long>", as_bytes())
+    return scratch_table(texts.select(NODE, members.alias("shingles"))).parts
+
+
+def _size(members: Column | str) -> Column:
+    return F.size(members).cast("long")
 
 
 def _labelled(rows: DataFrame, labels: Stored, node: str, name: str) -> DataFrame:
@@ -249,10 +257,10 @@ def _extended(labels: Stored, candidates: DataFrame, sets: DataFrame, similarity
     if not pairs.count:
         return labels
     # The sets meet under the pair's key, so the checks of a popular node are spread like any others.
-    needs = pairs.rows.withColumn(NODE, F.explode(F.array(SOURCE, TARGET)))
-    met = sets.join(pairs.as_lookup(needs, growth=3), NODE).groupBy(SOURCE, TARGET).agg(F.collect_list("shingles").alias("two"))
+    needs = pairs.as_lookup(pairs.rows.withColumn(NODE, F.explode(F.array(SOURCE, TARGET))), growth=3)
+    met = sets.join(needs, NODE).groupBy(SOURCE, TARGET).agg(F.collect_list("shingles").alias("two"))
     one, other = F.col("two")[0], F.col("two")[1]
-    linked = similarity.suffices(F.size(F.array_intersect(one, other)).cast("long"), F.size(one).cast("long") + F.size(other))
+    linked = similarity.suffices(_size(F.array_intersect(one, other)), _size(one) + _size(other))
     links = scratch_table(met.where(linked).drop("two"))
     if not links.count:
         return labels
@@ -267,7 +275,7 @@ def _sharing_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFram
     Detection", 2008). A passage that many documents hold comes last, and so brings no pairs together.
     """
     size, left = F.col("size"), F.col("left")
-    held = crowd.select(NODE, COMPONENT, F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    held = crowd.select(NODE, COMPONENT, _size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     # Shingles that stay within one component count as the rarest, and are never joined on.
     shared = scratch_table(
         held.groupBy("shingle")
@@ -290,7 +298,8 @@ def _sharing_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFram
         .agg(F.max(F.struct("count", COMPONENT))[COMPONENT].alias("largest"))
     )
     entry = F.struct(NODE, COMPONENT, size, left)
-    entries = prefixes.parts.join(prefixes.as_lookup(largest), "shingle").withColumn("inside", F.col(COMPONENT) == F.col("largest"))
+    entries = prefixes.parts.join(scratch_table(largest).as_lookup(), "shingle")
+    entries = entries.withColumn("inside", F.col(COMPONENT) == F.col("largest"))
     smaller = entries.where(similarity.suffices(left, 2 * size)).select("shingle", "inside", entry.alias("a"))
     may_meet = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
     larger = entries.select("shingle", entry.alias("b"), F.explode(may_meet).alias("inside"))

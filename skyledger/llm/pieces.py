@@ -112,7 +112,7 @@ class MergeGrammar:
                 return True
 
     def _history(self, piece: int) -> list[tuple[float, bytes, bytes]]:
-        """Per state on the way to a piece, the next merge's priority and the outer symbols; empty if there is no way."""
+        """Per state on the way to a piece, the next merge's priority and the outer symbols. Empty if there is none."""
         if piece not in self._histories:
             text = self._model.surfaces[piece].decode() if piece in self._model.scores else ""
             symbols, states = [character.encode() for character in text], []

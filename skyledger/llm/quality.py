@@ -8,6 +8,7 @@ the sum of the squares", so a document is scored in time linear in its features.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -167,8 +168,11 @@ def fit_quality(
 
     def extract(texts: list[bytes], tags: list[list[int]]) -> pa.Array:
         found = Features.of(texts, tags)
-        statistics = lists(np.arange(len(texts) + 1) * STATISTICS, found.statistics.ravel())
-        return struct(buckets=lists(found.bounds, found.buckets), values=lists(found.bounds, found.values), statistics=statistics)
+        return struct(
+            buckets=lists(found.bounds, found.buckets),
+            values=lists(found.bounds, found.values),
+            statistics=lists(np.arange(len(texts) + 1) * STATISTICS, found.statistics.ravel()),
+        )
 
     layout = "buckets array<int>, values array<float>, statistics array<double>"
     extracted = over_texts(lambda: extract, layout, F.col("text"), F.col("tags"))
@@ -190,16 +194,18 @@ def _statistics(texts: Sequence[bytes], words: Words, hashes: np.ndarray, owner:
     """The kinds of all bytes and of the first and last of words, then measures of length and repetition."""
     rows, counts = len(texts), np.diff(words.bounds)
     kinds = np.frombuffer(b"\n".join([b"", *texts, b""]).translate(_KIND_OF), np.uint8)
-    overall = np.array([np.bincount(kinds[a : b - 1], minlength=_KINDS) for a, b in zip(words.offsets, words.offsets[1:])])
-    first, last = (np.bincount(owner * _KINDS + kinds[at], minlength=rows * _KINDS) for at in (words.starts, words.ends - 1))
-    shares = [part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in (overall, first.reshape(rows, -1), last.reshape(rows, -1))]
+    tallies = [np.array([np.bincount(kinds[a : b - 1], minlength=_KINDS) for a, b in pairwise(words.offsets)])]
+    for edges in (words.starts, words.ends - 1):
+        tallies.append(np.bincount(owner * _KINDS + kinds[edges], minlength=rows * _KINDS).reshape(rows, _KINDS))
+    shares = [part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in tallies]
 
     def per_word(values: np.ndarray) -> np.ndarray:
         return np.bincount(owner, values, rows) / np.maximum(counts, 1)
 
     def repeated(keys: np.ndarray, of: np.ndarray) -> np.ndarray:
         distinct = tally(of << 32 | (keys >> 32).view(np.int64))[0] >> 32
-        return np.sqrt((np.bincount(of, minlength=rows) - np.bincount(distinct, minlength=rows)) / np.maximum(counts, 1))
+        repeats = np.bincount(of, minlength=rows) - np.bincount(distinct, minlength=rows)
+        return np.sqrt(repeats / np.maximum(counts, 1))
 
     lengths, same_text = words.ends - words.starts, owner[2:] == owner[:-2]
     triples = ((hashes[:-2] * GOLDEN + hashes[1:-1]) * GOLDEN + hashes[2:])[same_text]

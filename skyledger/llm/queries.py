@@ -42,7 +42,7 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others of highest inner product, with components in steps of 1/64."""
-    vectors = table(spark, data_dir, "embeddings").select("vec_id", search.quantised(F.col("embedding"), 64).alias("embedding"))
+    vectors = table(spark, data_dir, "embeddings").withColumn("embedding", search.quantised(F.col("embedding"), 64))
     return search.top_k(vectors, is_query=F.col("vec_id") % 20 == 0, k=20)
 
 
@@ -55,7 +55,8 @@ def as_pieces(docs: DataFrame) -> DataFrame:
     """doc_id, n_pieces, piece_ids and lossless, which is true if decoding gives the text back."""
     encoded = pieces.encode_and_decode(docs, pieces.PieceModel.read(tokenizer_file(PIECE_MODEL)))
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", lossless.alias("lossless"))
+    n_pieces = F.size("piece_ids").cast("long")
+    return encoded.select("doc_id", n_pieces.alias("n_pieces"), "piece_ids", lossless.alias("lossless"))
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token ids, then read back each document's place, length and checksum."""
     path, docs = new_folder(spark, "tokens"), table(spark, data_dir, "documents")
     token_files.write_token_files(docs, path, tokenizer_file(WORD_TOKENIZER), END_ID, by_word=True)
-    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,8 @@ def _search_tile(table: pa.Table, k: int, metric: str) -> pa.Table:
         while start < len(candidate_rows):
             # The first runs are short, because they are met before there is a score to beat.
             stop = min(start + min(start + k + 1, _CANDIDATES_AT_ONCE), len(candidate_rows))
-            query, candidate = survivors(queries, asking, candidates, np.arange(start, stop), scores[asking, -1], metric)
+            offered = np.arange(start, stop)
+            query, candidate = survivors(queries, asking, candidates, offered, scores[asking, -1], metric)
             score = _exact_scores(queries, query, candidates, candidate, metric)
             # Candidates come by ascending id, so one that only ties with the last place stays out.
             enters = (score > scores[query, -1]) & (query_rows[query] != candidate_rows[candidate])
@@ -154,7 +155,9 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return values.reshape(-1, width)
 
 
-def _exact_scores(queries: Block, query: np.ndarray, candidates: Block, candidate: np.ndarray, metric: str) -> np.ndarray:
+def _exact_scores(
+    queries: Block, query: np.ndarray, candidates: Block, candidate: np.ndarray, metric: str
+) -> np.ndarray:
     products = np.empty(len(query), np.int64)
     step = max(1, _CELLS_AT_ONCE // queries.values.shape[1])
     for start in range(0, len(query), step):

@@ -154,7 +154,8 @@ class ToxicityModel:
 
             return judge
 
-        return with_fields(docs, over_texts(prepare, f"score double, evidence {_EVIDENCE}", as_bytes()), ["score", "evidence"])
+        judged = over_texts(prepare, f"score double, evidence {_EVIDENCE}", as_bytes())
+        return with_fields(docs, judged, ["score", "evidence"])
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The documents that score below ``threshold``, in their own columns."""
@@ -286,7 +287,8 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 def _votes(neighbours: Vectors, labels: np.ndarray) -> np.ndarray:
     """The toxic share of each row's neighbours, each weighing its squared cosine."""
     owner, rows, weights = owners(neighbours.bounds), len(neighbours.bounds) - 1, neighbours.values**2
-    return np.bincount(owner, weights * labels[neighbours.terms], rows) / (_PRIOR_VOTE + np.bincount(owner, weights, rows))
+    toxic = np.bincount(owner, weights * labels[neighbours.terms], rows)
+    return toxic / (_PRIOR_VOTE + np.bincount(owner, weights, rows))
 
 
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:

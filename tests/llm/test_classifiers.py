@@ -26,7 +26,8 @@ def marks(spark, count=160):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"), [(queries.quality_scores, "quality", 4, 2), (queries.toxicity_scores, "toxic", 3, 1)]
+    ("query", "label", "folds", "fold"),
+    [(queries.quality_scores, "quality", 4, 2), (queries.toxicity_scores, "toxic", 3, 1)],
 )
 def test_held_out_documents_are_told_apart(spark, larger_dir, query, label, folds, fold):
     truth = {row["doc_id"]: row[label] for row in stored(larger_dir, "labels")}
@@ -76,17 +77,20 @@ def test_the_sample_is_bounded_and_ignores_doubtful_labels(spark):
     assert sorted(rows(labelled_sample(docs, given, SampleBound()))) == [(1, 1, b"a"), (5, 0, b"")]
     docs = documents(spark, marked_records())
     assert labelled_sample(docs, marks(spark), SampleBound(examples=30)).count() == 30
-    assert 9_000 < sum(len(text) for (text,) in rows(labelled_sample(docs, marks(spark), SampleBound(text_bytes=10_000)), "text")) <= 10_000
+    texts = rows(labelled_sample(docs, marks(spark), SampleBound(text_bytes=10_000)), "text")
+    assert 9_000 < sum(len(text) for (text,) in texts) <= 10_000
 
 
 def test_the_sum_of_squares_identity_gives_all_pairs():
     rng = np.random.default_rng(2)
     parameters = rng.normal(0, 0.1, (quality.FEATURES, 4)).astype(np.float32)
-    machine = quality.FactorisationMachine(np.array([0.3]), parameters, np.zeros(quality.STATISTICS), np.ones(quality.STATISTICS))
+    centre = np.zeros(quality.STATISTICS)
+    machine = quality.FactorisationMachine(np.array([0.3]), parameters, centre, scale=centre + 1)
     bounds, numbers, values = machine.entries(quality.Features.of([b"Some words, some MORE words", b""], [[1], [2]]))
     for logit, start, stop in zip(machine.forward(bounds, numbers, values)[0], bounds, bounds[1:]):
         own = [parameters[number] * value for number, value in zip(numbers[start:stop], values[start:stop])]
-        assert logit == pytest.approx(0.3 + sum(row[0] for row in own) + sum(a[1:] @ b[1:] for a, b in combinations(own, 2)), abs=1e-4)
+        pairs = sum(a[1:] @ b[1:] for a, b in combinations(own, 2))
+        assert logit == pytest.approx(0.3 + sum(row[0] for row in own) + pairs, abs=1e-4)
 
 
 def test_words_and_metadata_interact(spark):
@@ -95,14 +99,16 @@ def test_words_and_metadata_interact(spark):
     docs = documents(spark, given).withColumn("lang", F.expr("IF(doc_id % 4 < 2, 'en', NULL)"))
     truth = {n: int((n % 2 == 1) == (n % 4 < 2)) for n in range(400)}
     model = quality.fit_quality(docs, labels(spark, list(truth.items())[:300]), metadata=["lang"])
-    assert area_under_curve([(score, truth[n]) for n, score in rows(model.score(docs), "doc_id", "score") if n >= 300]) > 0.95
+    unseen = rows(model.score(docs.where("doc_id >= 300")), "doc_id", "score")
+    assert area_under_curve([(score, truth[n]) for n, score in unseen]) > 0.95
 
 
 def test_the_block_max_index_finds_the_exact_neighbours():
     rng = np.random.default_rng(3)
     counts = rng.integers(1, 4, (1_500, 40)) * (rng.random((1_500, 40)) < 0.3 / np.arange(1, 41) ** 0.5)
     idf = rng.uniform(1, 5, 40)
-    vectors = toxicity.Vectors(bounds_of((counts > 0).sum(axis=1)), np.nonzero(counts)[1], counts[counts > 0]).weighted(idf)
+    bounds = bounds_of((counts > 0).sum(axis=1))
+    vectors = toxicity.Vectors(bounds, np.nonzero(counts)[1], counts[counts > 0]).weighted(idf)
     dense = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * idf
     dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-30)
     found = toxicity.BlockMaxIndex(vectors.take(np.arange(1_300)), 40).search(vectors.take(np.arange(1_300, 1_500)), 9)

@@ -26,7 +26,8 @@ def test_fingerprints_are_equal_exactly_for_equal_multisets_of_paragraphs(spark)
 def test_a_fingerprint_is_updated_without_the_unchanged_paragraphs(spark):
     rng = random.Random(1)
     cases = [tuple("\n".join(prose(rng, 12) for _ in range(rng.randrange(4))) for _ in range(3)) for _ in range(40)]
-    parts = spark.createDataFrame([*cases, (None, None, None), (None, "new", None)], "stays string, new string, old string")
+    cases += [(None, None, None), (None, "new", None)]
+    parts = spark.createDataFrame(cases, "stays string, new string, old string")
     before, after = (fingerprint(F.concat_ws("\n", *names)) for names in (["old", "stays"], ["stays", "new"]))
     found = rows(parts.select(updated(before, F.col("new"), F.col("old")).alias("a"), after.alias("b")))
     assert len(found) == 42 and all(changed == afresh for changed, afresh in found)

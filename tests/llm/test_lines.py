@@ -29,8 +29,9 @@ def brute_force(records, min_sites, keep_first):
 def test_lines_on_enough_sites_go(spark, either_size, keep_first):
     rng = random.Random(1)
     pool = ["", " ", "row", "no id", " banner\r", "banner", *(f"line {number}" for number in range(90))]
+    sources = ["a", "a", "b", "c", "", None]
     records = odd_records() + [
-        (100 + number // 2, "\n".join(rng.choices(pool, k=rng.randrange(6))), rng.choice(["a", "a", "b", "c", "", None]))
+        (100 + number // 2, "\n".join(rng.choices(pool, k=rng.randrange(6))), rng.choice(sources))
         for number in range(120)
     ]
     cleaned = remove_boilerplate(with_clashes(documents(spark, records)), 3, keep_first)

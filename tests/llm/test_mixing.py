@@ -7,6 +7,7 @@ import pytest
 from skyledger.llm import queries
 from skyledger.llm.mixing import cycling_weights, named_weights, solve_mix
 from tests.llm.corpus import documents, odd_records, stored, with_clashes, words_of
+from tests.plain_csv import picked
 from tests.support import assert_same_rows, executed_plan, records, rows
 
 
@@ -25,7 +26,7 @@ def expected_targets(sizes):
 
 
 def assert_is_balanced(report, given):
-    assert_same_rows([(row["doc_id"], row["size"]) for row in report], [(i, len(words_of(text))) for i, text, _ in given])
+    assert_same_rows(picked(report, ["doc_id", "size"]), [(i, len(words_of(text))) for i, text, _ in given])
     by_source = defaultdict(list)
     for row in report:
         by_source[row["source"]].append(row)

@@ -80,7 +80,8 @@ def test_one_row_of_each_group_stays(spark):
 def test_a_crowd_gets_a_bounded_number_of_candidates():
     forest, rng = Forest(), np.random.default_rng(3)
     paths = sorted(bytes(6) + bytes((rng.random(24) < 0.1).astype(np.uint8)) for _ in range(3_000))
-    found = forest.neighbours(pa.record_batch({"node": range(3_000), "n_shingles": [100] * 3_000, "path": paths}), Similarity())
+    batch = pa.record_batch({"node": range(3_000), "n_shingles": [100] * 3_000, "path": paths})
+    found = forest.neighbours(batch, Similarity())
     assert 3_000 < found.num_rows < 3_000 * forest.leaf_size
 
 

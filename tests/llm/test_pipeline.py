@@ -44,7 +44,8 @@ def test_each_stage_does_its_part_on_what_the_last_one_kept(spark, tmp_path):
     assert ids("near_dedup") == harmless and len(after["near_dedup"]) == len(after["line_dedup"]) - 3
     assert ids("mixing") < harmless and len(after["mixing"]) > len(after["near_dedup"])
     assert all(words_of(row["text"]) for row in after["mixing"])
-    assert len(after["sentencepiece"]) == len(after["mixing"]) and all(row["lossless"] for row in after["sentencepiece"])
+    assert len(after["sentencepiece"]) == len(after["mixing"])
+    assert all(row["lossless"] for row in after["sentencepiece"])
 
 
 @pytest.mark.parametrize(("given", "expected"), [([], []), ([(1, "Hello", None), (2, None, None)], [(1, True)])])

@@ -34,7 +34,8 @@ def test_blocks_give_the_exact_ranking_through_ties_and_repeats(spark, like_a_cl
     rng = np.random.default_rng(3)
     vectors = [(i - 50, rng.integers(-spread, spread, rng.choice([0, 3, 40, 40])).tolist()) for i in range(200)]
     vectors += [(1000 + i, vectors[7][1]) for i in range(100)] + vectors[:12]
-    found = search.top_k(with_clashes(table(spark, vectors)), F.expr(IS_QUERY), 7, metric, query_block=25, candidate_block=90)
+    given = with_clashes(table(spark, vectors))
+    found = search.top_k(given, F.expr(IS_QUERY), 7, metric, query_block=25, candidate_block=90)
     assert_same_rows(rows(found), brute_force(vectors, 7, metric))
 
 

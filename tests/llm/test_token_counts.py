@@ -50,7 +50,8 @@ def test_the_corpus_is_counted_like_the_library_tokenises_it(spark, sample_dir,
 def test_odd_rows_are_counted_each_on_its_own(spark, vocabulary):
     # The library takes cubic time on a very long word, so that one is counted by hand below.
     records = [record for record in odd_records() if not (record[1] or "").startswith("aaa")]
-    counted, tokenizer = with_token_counts(with_clashes(documents(spark, records)), vocabulary), library_tokenizer(vocabulary)
+    counted = with_token_counts(with_clashes(documents(spark, records)), vocabulary)
+    tokenizer = library_tokenizer(vocabulary)
     expected = [(doc_id, *library_counts(tokenizer, text), "theirs") for doc_id, text, _ in records]
     assert_same_rows(rows(counted, "doc_id", "n_tokens", "n_unknown", "score"), expected)
 

@@ -65,7 +65,8 @@ def test_odd_rows_lie_end_to_end_in_id_order(spark, like_a_cluster, tmp_path, na
     assert list(doc_ids) == sorted(doc_ids, key=lambda doc_id: (doc_id is not None, doc_id))
     assert list(starts) == [0, *np.cumsum(lengths)[:-1]]
     library = Tokenizer.from_file(tokenizer)
-    assert_same_rows([(row[0], row[3]) for row in found], [(i, library_ids(library, text)) for i, text, _ in odd_records()])
+    expected = [(doc_id, library_ids(library, text)) for doc_id, text, _ in odd_records()]
+    assert_same_rows([(row[0], row[3]) for row in found], expected)
 
 
 def test_an_empty_table_reads_back_empty(spark, tmp_path):
