@@ -33,8 +33,9 @@ _LEAST_G, _LEAST_LIFT = 10.83, 8
 _FOLDS = 5
 _BLOCK_EXAMPLES = 64
 
-# The weight of a standing vote for "clean", which a few faint neighbours cannot outweigh.
-_PRIOR_VOTE = 0.5
+# The weight of a standing vote for "clean", which a few faint neighbours cannot outweigh. A text can match by
+# chance on few terms, so at this many the weight doubles, and it rises further below.
+_PRIOR_VOTE, _FEW_TERMS = 2, 4
 
 _BREAKS = (string.punctuation + string.whitespace).encode()
 _TO_LINE_FEEDS = bytes.maketrans(_BREAKS, b"\n" * len(_BREAKS))
@@ -147,9 +148,10 @@ class ToxicityModel:
             vocabulary = pd.Index(self.vocabulary)
 
             def judge(texts: list[bytes]) -> pa.Array:
-                found = self.index.search(Vectors.counted(texts, vocabulary).weighted(self.idf), self.neighbours)
+                vectors = Vectors.counted(texts, vocabulary).weighted(self.idf)
+                found = self.index.search(vectors, self.neighbours)
                 voters = struct(doc_id=self.doc_ids[found.terms], label=self.labels[found.terms], cosine=found.values)
-                score = sigmoid(self.calibration[0] + self.calibration[1] * _votes(found, self.labels))
+                score = sigmoid(self.calibration[0] + self.calibration[1] * _votes(vectors, found, self.labels))
                 return struct(score=score, evidence=lists(found.bounds, voters))
 
             return judge
@@ -199,8 +201,8 @@ def fit_toxicity(
     for fold in range(_FOLDS):
         vectors = counts.weighted(idf * selected[:, fold])
         held, others = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
-        found = BlockMaxIndex(vectors.take(others), len(idf)).search(vectors.take(held), neighbours)
-        votes[held] = _votes(found, marks[others])
+        index, asking = BlockMaxIndex(vectors.take(others), len(idf)), vectors.take(held)
+        votes[held] = _votes(asking, index.search(asking, neighbours), marks[others])
     idf = idf * selected[:, _FOLDS]
     index = BlockMaxIndex(counts.weighted(idf), len(idf))
     return ToxicityModel(vocabulary, idf, index, doc_ids, marks, _calibration(votes, marks), neighbours)
@@ -284,11 +286,12 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
-def _votes(neighbours: Vectors, labels: np.ndarray) -> np.ndarray:
-    """The toxic share of each row's neighbours, each weighing its squared cosine."""
+def _votes(texts: Vectors, neighbours: Vectors, labels: np.ndarray) -> np.ndarray:
+    """The toxic share of each text's neighbours, each weighing its squared cosine."""
     owner, rows, weights = owners(neighbours.bounds), len(neighbours.bounds) - 1, neighbours.values**2
     toxic = np.bincount(owner, weights * labels[neighbours.terms], rows)
-    return toxic / (_PRIOR_VOTE + np.bincount(owner, weights, rows))
+    standing = _PRIOR_VOTE * (1 + _FEW_TERMS / np.maximum(np.diff(texts.bounds), 1))
+    return toxic / (standing + np.bincount(owner, weights, rows))
 
 
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
