@@ -4,13 +4,13 @@ Each is one scan and one aggregate that combines rows before the shuffle, so a d
 hub costs nothing extra. Each also accepts totals that were already grouped by the columns it needs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import month_name
 from skyledger.functions.labels import route_label
 from skyledger.functions.ratios import percent
-from skyledger.operators.ranking import largest_first, ranking, top, top_with_remainder
+from skyledger.operators.ranking import largest_first, top, top_with_remainder
 from skyledger.operators.totals import ALL_TOTALS, aggregates, at_both_ends, grand_total, totals_by
 from skyledger.schema import (
     AIRLINE,
@@ -43,9 +43,12 @@ def total_passengers(stages: DataFrame) -> DataFrame:
 
 
 def passengers_by_airline(stages: DataFrame) -> DataFrame:
-    """All airlines ranked by paying passengers. Stages without an airline rank as one."""
-    airlines = totals_by(stages, [AIRLINE], TOTAL_PASSENGERS)
-    return ranking(airlines, TOTAL_PASSENGERS, [AIRLINE]).orderBy(POSITION)
+    """All airlines ranked by paying passengers. Stages without an airline rank as one.
+
+    There are only so many three-letter codes, whatever the number of stages, so one task numbers the totals.
+    """
+    position = F.row_number().over(Window.orderBy(*largest_first(TOTAL_PASSENGERS, [AIRLINE])))
+    return totals_by(stages, [AIRLINE], TOTAL_PASSENGERS).select(position.alias(POSITION), "*")
 
 
 def top_airlines(stages: DataFrame, k: int = TOP_ROWS) -> DataFrame:

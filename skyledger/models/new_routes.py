@@ -45,6 +45,8 @@ _NETWORK = (_AS_OF, AIRLINE)
 # Each station is paired with this many others to show the model what was not opened.
 _CONTROLS = 4
 
+_BY_FLIGHTS_ALONE = linear.LinearModel(0, {"presence": 1, "size": 0, "airline": 0, "distance": 0, "domestic": 0})
+
 
 def suggest_routes(
     stages: DataFrame, airports: DataFrame, k: int = 10, last_year: int = LAST_YEAR, years: int = 3
@@ -63,7 +65,7 @@ def suggest_routes(
     served = checkpoint(totals_by(counting, [*_NETWORK, *PAIR], TOTAL_FLIGHTS, TOTAL_PASSENGERS))
     stations = checkpoint(_stations(served.rows, airports))
     fitted = _fit_openings(flown, served, stations, last_year)
-    model = fitted or linear.LinearModel(math.nan, dict.fromkeys(["size", "airline", "distance", "domestic"], 0.0) | {"presence": 1.0})
+    model = fitted or _BY_FLIGHTS_ALONE
 
     is_now = F.col(_AS_OF) == last_year
     strongest_first = Window.partitionBy(AIRLINE).orderBy(F.desc("strength"), AIRPORT)
@@ -162,8 +164,8 @@ def _unserved(pairs: DataFrame, served: Stored) -> DataFrame:
     """The pairs of stations that their network does not connect, with their codes in order and their distance."""
     codes = [AIRPORT + end for end in _ENDS]
     places = (F.col(axis + end) for end in _ENDS for axis in (LATITUDE, LONGITUDE))
-    ordered = pairs.withColumns({PAIR[0]: F.least(*codes), PAIR[1]: F.greatest(*codes), DISTANCE: great_circle_km(*places)})
-    return ordered.join(served.as_lookup(), [*_NETWORK, *PAIR], "left_anti")
+    added = {PAIR[0]: F.least(*codes), PAIR[1]: F.greatest(*codes), DISTANCE: great_circle_km(*places)}
+    return pairs.withColumns(added).join(served.as_lookup(), [*_NETWORK, *PAIR], "left_anti")
 
 
 def _station_features(end: str) -> dict[str, Column]:
@@ -199,7 +201,8 @@ def _fit_openings(flown: Stored, served: Stored, stations: Stored, last_year: in
         .join(stations.as_lookup(other_end), [*_NETWORK, "seat_b"])
     )
     controls = _unserved(controls, served).join(flown.as_lookup(next_year), [*_NETWORK, *PAIR], "left_anti")
-    examples = _unserved(cases, served).withColumn("opened", F.lit(1)).unionByName(controls.withColumn("opened", F.lit(0)))
+    cases = _unserved(cases, served).withColumn("opened", F.lit(1))
+    examples = cases.unionByName(controls.withColumn("opened", F.lit(0)))
     a, b = (_station_features(end) for end in _ENDS)
     features = {name: a[name] + b[name] for name in a} | _pair_features()
     thinning = F.log(F.greatest((ring - 1) / (2 * _CONTROLS), F.lit(1.0)))

@@ -10,7 +10,7 @@ A search's rows are partitioned by the search. While the links fit a broadcast,
 import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.network.links import NODE, SOURCE, TARGET, WEIGHT, both_ways, directed_links
@@ -40,8 +40,14 @@ def reach(stages: DataFrame, searches_at_once: int = SEARCHES_AT_ONCE) -> DataFr
     found = []
     for first in range(1, goals.metrics["most"] + 1, searches_at_once):
         state = goals.rows.where(F.col(POSITION).between(first, first + searches_at_once - 1)).selectExpr(
-            *(YEAR, NODE, f"{POSITION} DIV {_WORD_BITS} AS word", f"{bit} AS seen", f"{bit} AS fresh"),
-            *("0 AS farthest", "0L AS reachable", "0L AS total"),
+            YEAR,
+            NODE,
+            f"{POSITION} DIV {_WORD_BITS} AS word",
+            f"{bit} AS seen",
+            f"{bit} AS fresh",
+            "0 AS farthest",
+            "0L AS reachable",
+            "0L AS total",
         )
         while True:
             state = _by_search(state, YEAR, "word")
@@ -54,9 +60,9 @@ def reach(stages: DataFrame, searches_at_once: int = SEARCHES_AT_ONCE) -> DataFr
         found.append(checkpoint(_reach_totals(state.where("reachable > 0"))).rows)
 
     direct = links.groupBy(YEAR, F.col(SOURCE).alias(NODE)).agg(F.count("*").alias("direct"))
-    return direct.join(_reach_totals(reduce(DataFrame.unionByName, found)), [YEAR, NODE]).selectExpr(
-        YEAR, f"{NODE} AS {AIRPORT}", "direct", "reachable", "total / reachable AS mean_stages", "farthest AS max_stages"
-    )
+    figures = ("direct", "reachable", "total / reachable AS mean_stages", "farthest AS max_stages")
+    totals = _reach_totals(reduce(DataFrame.unionByName, found))
+    return direct.join(totals, [YEAR, NODE]).selectExpr(YEAR, f"{NODE} AS {AIRPORT}", *figures)
 
 
 def betweenness(stages: DataFrame, searches_at_once: int = SEARCHES_AT_ONCE) -> DataFrame:
@@ -78,7 +84,8 @@ def betweenness(stages: DataFrame, searches_at_once: int = SEARCHES_AT_ONCE) ->
     for first in range(1, airports.count + 1, searches_at_once):
         starts = airports.rows.where(F.col(POSITION).between(first, first + searches_at_once - 1))
         earned = _credit_back(_count_paths(starts.select(F.col(POSITION).alias(NODE)), moves), moves)
-        credits = checkpoint(reduce(DataFrame.unionByName, earned, credits).groupBy(NODE).agg(F.sum("credit").alias("credit"))).rows
+        so_far = reduce(DataFrame.unionByName, earned, credits)
+        credits = checkpoint(so_far.groupBy(NODE).agg(F.sum("credit").alias("credit"))).rows
     # Each pair of airports is searched from both of its ends.
     return airports.rows.join(credits.withColumnRenamed(NODE, POSITION), POSITION).selectExpr(
         f"{NODE} AS {AIRPORT}", "links", "credit / 2 AS betweenness"
@@ -96,14 +103,18 @@ def _by_search(state: DataFrame, *search: str) -> DataFrame:
     return state.repartition(state.sparkSession.sparkContext.defaultParallelism, *search)
 
 
-def _hop(state: DataFrame, moves: Stored, moving: str, search: list[str], *aggregates: str) -> DataFrame:
-    """Keep every row and send the ``moving`` ones along their links, then aggregate what meets at each node.
+def _arrivals(state: DataFrame, moves: Stored, moving: str) -> DataFrame:
+    """One hop: every row where it was, and the ``moving`` ones also at the far end of each of their links.
 
     The state is read only once, so hops can follow each other in one plan.
     """
     offers = state.selectExpr("*", f"explode(IF({moving}, array(true, false), array(true))) AS stays")
     arrived = offers.join(moves.as_lookup(), [name for name in moves.parts.columns if name != "onward"])
-    return arrived.groupBy(*search, F.col("onward").alias(NODE)).agg(*map(F.expr, aggregates))
+    return arrived.withColumn(NODE, F.col("onward"))
+
+
+def _aggregated(groups: GroupedData, *aggregates: str) -> DataFrame:
+    return groups.agg(*map(F.expr, aggregates))
 
 
 def _own(name: str) -> str:
@@ -112,34 +123,40 @@ def _own(name: str) -> str:
 
 
 def _spread_bits(state: DataFrame, moves: Stored) -> DataFrame:
-    """A row with ``fresh`` bits has just found goals at its ``farthest`` distance, so its neighbours are one further."""
-    met = _hop(
-        *(state, moves, "fresh != 0", [YEAR, "word"]),
+    """A row with ``fresh`` bits has just found goals at its ``farthest`` distance; its neighbours are one further."""
+    met = _aggregated(
+        _arrivals(state, moves, "fresh != 0").groupBy(YEAR, "word", NODE),
         "bit_or(IF(stays, seen, 0L)) AS seen",
         "bit_or(IF(stays, 0L, fresh)) & ~bit_or(IF(stays, seen, 0L)) AS fresh",
         "max(IF(stays, 0, farthest + 1)) AS distance",
         *(f"nvl({_own(name)}, 0) AS {name}" for name in ("farthest", "reachable", "total")),
     )
     return met.selectExpr(
-        *(YEAR, NODE, "word", "seen | fresh AS seen", "fresh", "IF(fresh != 0, distance, farthest) AS farthest"),
-        *("reachable + bit_count(fresh) AS reachable", "total + bit_count(fresh) * distance AS total"),
+        YEAR,
+        NODE,
+        "word",
+        "seen | fresh AS seen",
+        "fresh",
+        "IF(fresh != 0, distance, farthest) AS farthest",
+        "reachable + bit_count(fresh) AS reachable",
+        "total + bit_count(fresh) * distance AS total",
     )
 
 
 def _reach_totals(rows: DataFrame) -> DataFrame:
-    sums = ("sum(reachable) AS reachable", "sum(total) AS total", "max(farthest) AS farthest")
-    return rows.groupBy(YEAR, NODE).agg(*map(F.expr, sums))
+    totals = ("sum(reachable) AS reachable", "sum(total) AS total", "max(farthest) AS farthest")
+    return _aggregated(rows.groupBy(YEAR, NODE), *totals)
 
 
 def _count_paths(starts: DataFrame, moves: Stored) -> list[Stored]:
-    """Leg by leg, each ``start`` with the nodes that it reaches, their ``distance`` and number of shortest ``paths``."""
+    """Leg by leg, the nodes that each ``start`` reaches, with their ``distance`` and number of shortest ``paths``."""
     state = starts.selectExpr(f"{NODE} AS start", NODE, "0 AS distance", "1D AS paths", "true AS fresh")
     legs = []
     for end in itertools.count(_LEG, _LEG):
         state = _by_search(state, "start")
         for _ in range(_LEG):
-            state = _hop(
-                *(state, moves, "fresh", ["start"]),
+            state = _aggregated(
+                _arrivals(state, moves, "fresh").groupBy("start", NODE),
                 "min(distance + IF(stays, 0, 1)) AS distance",
                 f"nvl({_own('paths')}, sum(paths)) AS paths",
                 "NOT bool_or(stays) AS fresh",
@@ -159,8 +176,8 @@ def _credit_back(legs: list[Stored], moves: Stored) -> list[DataFrame]:
         state = leg.parts.selectExpr("start", NODE, "paths", "0D AS credit", f"{deepest} - distance AS turn")
         state = _by_search(state if beyond is None else state.unionByName(beyond), "start")
         for _ in range(deepest - nearest):
-            met = _hop(
-                *(state, moves, "turn = 0", ["start"]),
+            met = _aggregated(
+                _arrivals(state, moves, "turn = 0").groupBy("start", NODE),
                 *(f"{_own(name)} AS {name}" for name in ("paths", "credit", "turn")),
                 "sum(IF(stays, 0D, (1 + credit) / paths)) AS owed",
             )

@@ -75,7 +75,7 @@ class RevisableStages:
 
 
 def _resolved(table: VersionedTable) -> DataFrame:
-    """The rows never revised and each other stage's winner. If those stages' numbers are few, the rows are not shuffled."""
+    """The rows never revised and each other stage's winner. While revised stages are few, no row is shuffled."""
     originals = table.read([_ORIGINALS])
     revisions = table.read([number for number in table.slices() if number != _ORIGINALS])
     numbers = checkpoint(revisions.select(STAGE_ID).distinct())

@@ -62,7 +62,8 @@ class CsvFiles:
         roots = [source] if only_files is None else only_files
         everything = [entry for root in roots for entry in files.walk(spark, root)]
         found = [entry for entry in everything if entry.path.endswith(CSV_ENDING)]
-        log.info("Reading %d CSV files at %s and skipping %d other files", len(found), source, len(everything) - len(found))
+        skipped = len(everything) - len(found)
+        log.info("Reading %d CSV files at %s and skipping %d other files", len(found), source, skipped)
         if not found:
             raise NoCsvFiles(source)
         self.spark, self.source = spark, source
@@ -83,7 +84,7 @@ class CsvFiles:
         return F.regexp_replace(unescaped, f"{scheme_and_host}(\\Q{root}\\E/|.*/)", "").alias(FILE_PATH)
 
     def is_visible(self) -> Column:
-        """Whether the file in column ``uri`` is Spark's to read. It lets some hidden names through, such as ``_a=1``."""
+        """Whether the file in column ``uri`` is left to Spark, whose own rule lets names like ``_a=1`` through."""
         return ~self.relative_path().rlike(_HIDDEN) if self._hidden else F.lit(True)
 
     def visible_lines(self) -> DataFrame:

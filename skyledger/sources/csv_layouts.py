@@ -81,7 +81,8 @@ def layout_key(line: str) -> Column:
 def distinct_headers(headers: DataFrame) -> list[Row]:
     """From one row per file: each ``header`` with its ``layout`` and ``files``, the most common first."""
     distinct = headers.groupBy(HEADER).agg(F.count("*").alias("files"), F.min(FILE_PATH).alias("first_file"))
-    return sorted(distinct.withColumn(LAYOUT, layout_key(HEADER)).collect(), key=lambda row: (-row.files, row.first_file))
+    rows = distinct.withColumn(LAYOUT, layout_key(HEADER)).collect()
+    return sorted(rows, key=lambda row: (-row.files, row.first_file))
 
 
 def positional_schema(width: int) -> str:
@@ -116,12 +117,12 @@ class Layouts:
 
     def with_slots(self, records: DataFrame) -> DataFrame:
         """Add the ``slots`` of each record's ``layout``. A name that a header repeats has its first place only."""
-        slots = [
-            [self._numbers[name] if self._positions[name][layout.key] == at else -1 for at, name in enumerate(layout.names)]
-            for layout in self.layouts
-        ]
+        slots = {layout.key: [-1] * len(layout.names) for layout in self.layouts}
+        for name, positions in self._positions.items():
+            for key, position in positions.items():
+                slots[key][position] = self._numbers[name]
         schema = pa.schema({LAYOUT: pa.int64(), SLOTS: pa.list_(pa.int32())})
-        table = pa.table([[layout.key for layout in self.layouts], slots], schema=schema)
+        table = pa.table([list(slots), list(slots.values())], schema=schema)
         lookup = records.sparkSession.createDataFrame(table)
         return records.join(F.broadcast(lookup) if table.nbytes <= workspace.BROADCAST_LIMIT_BYTES else lookup, LAYOUT)
 
@@ -146,9 +147,10 @@ class Layouts:
         ]
 
     def infer_types(self, records: DataFrame, but: Collection[str] = ()) -> DataFrame:
-        """Per name ``but`` some: the narrowest ``data_type`` that fits all its values, its ``files`` and ``filled`` values.
+        """Per name: the narrowest ``data_type`` that fits all its values, its ``files`` and ``filled`` values.
 
-        Each task sends one type mask per layout and position to the shuffle, never a value.
+        The names in ``but`` are left out. Each task sends one type mask per layout and position to the
+        shuffle, never a value.
         """
         files_of = {layout.key: layout.files for layout in self.layouts}
         wanted = {name: positions for name, positions in self._positions.items() if name not in but}

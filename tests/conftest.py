@@ -12,7 +12,7 @@ QUICK_ON_TINY_DATA = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.retainedExecutions": "30",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.shuffle.sort.bypassMergeThreshold": "1",
 }

@@ -129,7 +129,8 @@ def test_inference_types_only_the_undocumented_columns(spark, tmp_path, folder):
     contents = {
         "types.csv": AWKWARD_FILES["types.csv"], "codes.csv": f"{STAGE_CODE},{PASSENGERS},count\n02,n/d,7\n0,5,-8"
     }
-    table = read_csv(spark, write_files(tmp_path, {f"{folder}/{name}": text for name, text in contents.items()}), infer_types=True)
+    write_files(tmp_path / folder, contents)
+    table = read_csv(spark, str(tmp_path), infer_types=True)
     inferred = {"flag": "boolean", "day": "date", "moment": "timestamp_ntz", "ratio": "double", "huge": "double"}
     assert dict(table.dtypes) == STAGE_TYPES | inferred | {"nothing": "string", "count": "int"}
     assert (True, date(2020, 2, 29), datetime(2020, 2, 29), 1.0) in rows(table, "flag", "day", "moment", "ratio")

@@ -244,9 +244,11 @@ def test_pruning_finds_what_scoring_every_pair_would(spark, monkeypatch, k, dist
     def chance(a, b):
         strengths = sum(0.9 * math.log(presence[end[AIRPORT_CODE]]) for end in (a, b))
         is_domestic = a[COUNTRY] is not None and a[COUNTRY] == b[COUNTRY]
-        return 1 / (1 + math.exp(5 - strengths - distance_weight * math.log(max(kilometres(a, b), 150)) - 0.4 * is_domestic))
+        log_odds = strengths + distance_weight * math.log(max(kilometres(a, b), 150)) + 0.4 * is_domestic - 5
+        return 1 / (1 + math.exp(-log_odds))
 
-    scored = [(chance(*ends), pair) for pair, ends in pairs_of(airports) if pair not in served and set(pair) <= set(presence)]
+    unserved = [(pair, ends) for pair, ends in pairs_of(airports) if pair not in served and set(pair) <= set(presence)]
+    scored = [(chance(*ends), pair) for pair, ends in unserved]
     expected = [(place, *pair, score) for place, (score, pair) in enumerate(sorted(scored, reverse=True)[:k], 1)]
     result = new_routes.suggest_routes(frame(spark, stages), frame(spark, airports, "airports"), k)
     assert_same_rows(rows(result, "posicao", "airport_a", "airport_b", new_routes.CHANCE), expected)
@@ -276,7 +278,8 @@ def test_suggestions_name_more_openings_than_the_product_of_flights_at_both_ends
     hits = Counter()
     for year in (2010, 2014, 2018, 2022, 2024):
         opened, by_airline = routes_flown(history, year + 1, year + 1), defaultdict(list)
-        flights = Counter((row[AIRLINE], row[end]) for row in history if row[YEAR] in range(year - 2, year + 1) for end in ROUTE)
+        recent = [row for row in history if row[YEAR] in (year - 2, year - 1, year)]
+        flights = Counter((row[AIRLINE], row[end]) for row in recent for end in ROUTE)
         for airline, position, a, b, *_ in rows(new_routes.suggest_routes(stages, airports, k=10**6, last_year=year)):
             is_opened = (airline, frozenset((a, b))) in opened
             hits["model"] += is_opened and position <= 10

@@ -19,9 +19,28 @@ ANALYSES = {name: query for name, query in available_queries().items() if query.
 
 
 def final_plan(df):
-    """The executed plan without the initial plans, of the query and of its subqueries, that it replaced."""
+    return without_initial_plans(executed_plan(df))
+
+
+def plans_run_by(spark, run):
+    """The final plans of everything that ``run`` executes, also on the way to a checkpoint."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList()
+        return [listed.apply(index) for index in range(listed.size())]
+
+    before = max((execution.executionId() for execution in executions()), default=-1)
+    run()
+    plans = [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before]
+    return "\n".join(map(without_initial_plans, plans))
+
+
+def without_initial_plans(plan):
+    """A plan without the initial ones, of the query and of its subqueries, that adaptive execution replaced."""
     kept, skipping_below = [], None
-    for line in executed_plan(df).splitlines():
+    for line in plan.splitlines():
         depth = re.search(r"[^ :+-]|$", line).start()
         if skipping_below is not None and depth < skipping_below:
             skipping_below = None
@@ -35,8 +54,8 @@ def final_plan(df):
 @pytest.mark.parametrize("name", ANALYSES)
 def test_an_analysis_scans_the_stages_once_and_stays_in_the_jvm(spark, awkward_dir, settings, name):
     settings("spark.sql.maxMetadataStringLength", "1000")
-    plan = final_plan(ANALYSES[name](spark, awkward_dir))
-    assert len(re.findall(r"FileScan.*flight_stages", plan)) <= 1
+    plan = plans_run_by(spark, lambda: ANALYSES[name](spark, awkward_dir).collect())
+    assert len(re.findall(r"FileScan.*flight_stages", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
 
 
