@@ -1,5 +1,6 @@
 """Running Python over texts in batches of bounded size."""
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
@@ -10,17 +11,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 2 << 20
+# Operators make arrays of some fifty times the size of a batch, and a few kilobytes for even an empty text.
+BATCH_BYTES = 512 << 10
+_ROW_BYTES = 256
 
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_TRANSFER_BYTES = 8 << 20
+_TRANSFER_BYTES = 4 << 20
 _LONGEST_REMEMBERED_KEY = 64
 
 
 class Memo(dict):
-    """Results of ``compute`` by key. It starts afresh when it holds ``limit`` of them, and skips long keys."""
+    """Results of ``compute`` by key. It skips long keys, and holds ``limit`` results at most.
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 600_000):
+    The words met first are the common ones, so it is the later half that makes room.
+    """
+
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 300_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
@@ -28,7 +34,8 @@ class Memo(dict):
         value = self.compute(key)
         if len(key) <= _LONGEST_REMEMBERED_KEY:
             if len(self) >= self.limit:
-                self.clear()
+                for _ in range(self.limit // 2):
+                    self.popitem()
             self[key] = value
         return value
 
@@ -46,7 +53,7 @@ def bound_transfers(spark: SparkSession) -> None:
 
 def slices(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows that hold about ``size`` bytes of text. No text is cut."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
     run = (np.cumsum(sizes) - sizes) // size
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
@@ -65,6 +72,9 @@ def over_texts(prepare: Callable[[], Callable[..., pa.Array]], data_type: str, t
             columns = batch.flatten()
             for rows in slices(columns[0]):
                 yield compute(*(column[rows].to_pylist() for column in columns))
+        # The worker lives on for other jobs, which should find its memory free.
+        del compute
+        gc.collect()
 
     bound_transfers(SparkSession.active())
     inputs = (column.alias(f"input_{number}") for number, column in enumerate([text, *more]))

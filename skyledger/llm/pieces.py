@@ -140,7 +140,7 @@ class Transducer:
             state[_EMITS] = number
         self._longest = max(map(len, model.surfaces))
         self._weights = [0.0 if model.is_bpe else -model.scores.get(n, 0.0) for n in range(len(model.surfaces))]
-        self._allowed = Memo(MergeGrammar(model).allows if model.is_bpe else lambda pair: True, limit=400_000)
+        self._allowed = Memo(MergeGrammar(model).allows if model.is_bpe else lambda pair: True, limit=200_000)
         self._paths = Memo(self.shortest_path)
 
         spelled = np.frombuffer(_CUT.join(model.surfaces[number] for number in model.scores), np.uint8)
