@@ -2,7 +2,7 @@
 
 Three models predict each id: how often ids have occurred (order 0), what tends to follow the last id
 (order 1), and what tends to follow the last two (order 2). Their mixture drives a range coder. All models
-start empty in every block, so any block can be decoded alone, and all arithmetic is on integers.
+start empty in every block, so any block can be decoded alone, and all arithmetic is exact.
 
 A block is cut into lanes that advance together, each with its own coder and all feeding the same models.
 That makes every step an array operation. Its layout, little-endian throughout:
@@ -22,50 +22,62 @@ import pandas as pd
 from skyledger.llm.words import bounds_of
 
 MAGIC = b"TKC1"
-MAX_DISTINCT_IDS = (1 << 21) - 1
+
+# With no more than these, every interval fits a signed 32-bit integer.
+MAX_DISTINCT_IDS = (1 << 20) - 1
 
 # The magic, then the numbers of ids, distinct ids, lanes and table bytes, and the CRC-32 of the plain ids.
 _HEADER = "<4s5I"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _LANE_IDS, _MAX_LANES = 256, 8192
 _WEIGHT_BITS, _CONTEXT_BITS = 8, 18
+_CONTEXT_MULTIPLIER = 40_503
 _REFRESH_STEPS = 32
 _DIGIT = 1 << 32
 
-# A guess has a confidence of 0 to 3. It falls with a miss (first four) and rises with a hit (last four).
-_CONFIDENCE_CHANGE = np.array([0, -1, -1, -1, 1, 1, 1, 0])
-
 
 class CorruptBlock(ValueError):
     """A block is not what was written."""
 
 
+class Guesses:
+    """Per context, the symbol that tends to follow and a confidence of 0 to 3, packed into one integer."""
+
+    def __init__(self, contexts: int):
+        self._table = np.zeros(contexts, np.int32)
+
+    def look_up(self, context: np.ndarray) -> None:
+        """Set each lane's ``symbol`` and ``confidence``."""
+        self._context, self._entry = context, self._table.take(context)
+        self.symbol, self.confidence = self._entry >> 2, self._entry & 3
+
+    def learn(self, symbol: np.ndarray, hit: np.ndarray) -> None:
+        """A hit adds confidence and a miss takes it away. A guess that would fall below zero gives way."""
+        confidence = np.minimum(self.confidence + (hit << 1) - 1, 3)
+        gives_way = confidence >> 31
+        revised = self._entry - self.confidence + confidence
+        self._table[self._context] = (revised & ~gives_way) | (symbol << 2 & gives_way)
+
+
 class Mixture:
     """The adaptive distribution of each lane's next symbol, as intervals of ``2**bits``.
 
     Orders 1 and 2 each name one symbol. Their shares of the mixture, and that of order 0, follow how often
-    they were right before at the same confidences.
+    they were right before at the same confidences. For speed, symbols and intervals are 32-bit arrays, and
+    a comparison is made a mask by ``(a - b) >> 31``, which has all bits set where ``a < b``.
     """
 
     def __init__(self, symbols: int, lanes: int):
-        self._count_bits = max(16, symbols.bit_length() + 3)
+        self._count_bits = max(16, symbols.bit_length() + 2)
         self.bits = self._count_bits + _WEIGHT_BITS
         self._counts = np.zeros(symbols, np.int64)
         self._outcomes = np.tile([8, 1, 1, 1], 32)
-        self._order1, self._order2 = np.zeros(symbols, np.int64), np.zeros(1 << _CONTEXT_BITS, np.int32)
-        self._last, self._context = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self._first, self._second = Guesses(symbols), Guesses(1 << _CONTEXT_BITS)
+        self._last = np.zeros(lanes, np.int32)
         self._unseen: list[tuple[np.ndarray, np.ndarray]] = []
         self._steps = 0
         self._refresh()
-        self._predict()
-
-    def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each lane's symbol starts, and how wide it is."""
-        start = self._weight0 * self._starts.take(symbol)
-        start += self._mass1 * (self._guess1 < symbol) + self._mass2 * (self._guess2 < symbol)
-        width = self._weight0 * self._widths.take(symbol)
-        width += self._mass1 * (self._guess1 == symbol) + self._mass2 * (self._guess2 == symbol)
-        return start.view(np.uint64), width.view(np.uint64)
+        self._predict(self._last, self._last)
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds each lane's point.
@@ -75,21 +87,25 @@ class Mixture:
         """
         if self._by_slot is None:
             self._by_slot = np.repeat(np.arange(len(self._widths), dtype=np.int32), self._widths)
-        second_leads = self._guess2 <= self._guess1
-        start1 = self._weight0 * self._starts.take(self._guess1) + self._mass2 * second_leads
-        start2 = self._weight0 * self._starts.take(self._guess2) + self._mass1 * ~second_leads
+        guess1, guess2 = self._first.symbol, self._second.symbol
+        first_leads = (guess1 - guess2) >> 31
+        start1 = self._weight0 * self._starts.take(guess1) + (self._mass2 & ~first_leads)
+        start2 = self._weight0 * self._starts.take(guess2) + (self._mass1 & first_leads)
         below = np.minimum(np.maximum(point - start1, 0), self._mass1)
         below += np.minimum(np.maximum(point - start2, 0), self._mass2)
-        return self._by_slot.take((point - below) // self._weight0, mode="clip").astype(np.int64)
-
-    def learn(self, symbol: np.ndarray) -> None:
-        """Update all three orders with each lane's symbol, and predict the next."""
-        hit1, hit2 = self._guess1 == symbol, self._guess2 == symbol
-        self._order1[self._last] = _revised(self._entry1, hit1, symbol)
-        self._order2[self._context] = _revised(self._entry2, hit2, symbol)
-        self._unseen.append((symbol, self._state * 4 + (hit2.view(np.int8) * 2 + hit1)))
-        self._context = (self._last * 0x9E3779B1 + symbol) & ((1 << _CONTEXT_BITS) - 1)
-        self._last = symbol
+        return self._by_slot.take(((point - below) / self._weight0).astype(np.intp), mode="clip")
+
+    def advance(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each lane's symbol starts and how wide it is. Then all three orders learn it, and predict the next."""
+        guess1, guess2, index = self._first.symbol, self._second.symbol, symbol.astype(np.intp)
+        hit1, hit2 = (guess1 == symbol).astype(np.int32), (guess2 == symbol).astype(np.int32)
+        start = self._weight0 * self._starts.take(index)
+        start += (self._mass1 & ((guess1 - symbol) >> 31)) + (self._mass2 & ((guess2 - symbol) >> 31))
+        width = self._weight0 * self._widths.take(index) + self._mass1 * hit1 + self._mass2 * hit2
+
+        self._first.learn(symbol, hit1)
+        self._second.learn(symbol, hit2)
+        self._unseen.append((index, self._state << 2 | hit2 << 1 | hit1))
         self._steps += 1
         if self._steps % _REFRESH_STEPS == 0 or self._steps.bit_count() == 1:
             symbols, outcomes = map(np.concatenate, zip(*self._unseen))
@@ -97,26 +113,30 @@ class Mixture:
             self._outcomes += np.bincount(outcomes, minlength=len(self._outcomes))
             self._unseen = []
             self._refresh()
-        self._predict()
+        self._predict(index, (self._last * _CONTEXT_MULTIPLIER + symbol) & ((1 << _CONTEXT_BITS) - 1))
+        self._last = symbol
+        return start.astype(np.uint64), width.astype(np.uint64)
 
     def _refresh(self) -> None:
         counts, total = 4 * self._counts + 1, 1 << self._count_bits
-        self._widths = 1 + counts * (total - len(counts)) // counts.sum()
+        self._widths = (1 + counts * (total - len(counts)) // counts.sum()).astype(np.int32)
         self._widths[counts.argmax()] += total - self._widths.sum()
-        self._starts, self._by_slot = bounds_of(self._widths), None
+        self._starts, self._by_slot = bounds_of(self._widths).astype(np.int32), None
 
         neither, first, second, both = self._outcomes.reshape(-1, 4).T
         spare, seen = (1 << _WEIGHT_BITS) - 1, neither + first + second + both
         weights1, weights2 = first * spare // seen, (second + both) * spare // seen
-        self._weights0 = (1 << _WEIGHT_BITS) - weights1 - weights2
-        self._masses1, self._masses2 = weights1 << self._count_bits, weights2 << self._count_bits
+        self._weights = (weights1 << _WEIGHT_BITS | weights2).astype(np.int32)
 
-    def _predict(self) -> None:
-        self._entry1, self._entry2 = self._order1.take(self._last), self._order2.take(self._context).astype(np.int64)
-        self._guess1, self._guess2 = self._entry1 >> 2, self._entry2 >> 2
-        self._state = (self._entry1 & 3) * 8 + (self._entry2 & 3) * 2 + (self._guess1 == self._guess2)
-        self._weight0 = self._weights0.take(self._state)
-        self._mass1, self._mass2 = self._masses1.take(self._state), self._masses2.take(self._state)
+    def _predict(self, last: np.ndarray, last_two: np.ndarray) -> None:
+        first, second = self._first, self._second
+        first.look_up(last)
+        second.look_up(last_two.astype(np.intp))
+        self._state = first.confidence << 3 | second.confidence << 1 | (first.symbol == second.symbol)
+        both = self._weights.take(self._state)
+        weight1, weight2 = both >> _WEIGHT_BITS, both & ((1 << _WEIGHT_BITS) - 1)
+        self._weight0 = (1 << _WEIGHT_BITS) - weight1 - weight2
+        self._mass1, self._mass2 = weight1 << self._count_bits, weight2 << self._count_bits
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -149,43 +169,32 @@ def decode_block(block: bytes) -> np.ndarray:
     return ids
 
 
-def _revised(entry: np.ndarray, hit: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    """A context's guess and confidence after seeing ``symbol``. A guess that misses without confidence gives way."""
-    case = (entry & 3) + hit.view(np.int8) * 4
-    return entry + _CONFIDENCE_CHANGE.take(case) + (case == 0) * ((symbol << 2) - entry)
-
-
 def _encode_lanes(symbols: np.ndarray, alphabet: int, lanes: int) -> tuple[np.ndarray, np.ndarray]:
     steps = math.ceil(len(symbols) / lanes)
     by_step = np.pad(symbols.astype(np.int32), (0, lanes * steps - len(symbols))).reshape(lanes, steps).T.copy()
     model = Mixture(alphabet, lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, _DIGIT**2 - 1, np.uint64)
-    carry = np.zeros(lanes, bool)
     digits = np.zeros(lanes * (steps + 2), np.uint64)
     first = np.arange(lanes) * (steps + 2)
     cursor = first.copy()
 
     def shift_out(lane: np.ndarray) -> None:
-        digits[cursor[lane]] = (low[lane] >> 32) + carry[lane] * np.uint64(_DIGIT)
-        cursor[lane] += 1
-        carry[lane] = False
-        low[lane] <<= 32
+        place, value = cursor[lane], low[lane]
+        digits[place], cursor[lane], low[lane] = value >> 32, place + 1, value << 32
         span[lane] <<= 32
 
-    for step in by_step:
-        symbol = step.astype(np.int64)
-        start, width = model.interval(symbol)
+    for symbol in by_step:
+        start, width = model.advance(symbol)
         unit = span >> model.bits
         offset = unit * start
         low += offset
-        carry |= low < offset
+        digits[cursor[np.flatnonzero(low < offset)] - 1] += 1
         span = unit * width
         shift_out(np.flatnonzero(span < _DIGIT))
-        model.learn(symbol)
     for _ in range(2):
         shift_out(np.arange(lanes))
 
-    # A digit above 32 bits carries into the one before it. The first of a lane never does.
+    # A digit that carries took above 32 bits passes them on to the one before. The first of a lane never does.
     digits = digits[(np.arange(steps + 2) < (cursor - first)[:, None]).ravel()]
     while len(over := np.flatnonzero(digits >= _DIGIT)):
         digits[over] -= _DIGIT
@@ -200,13 +209,12 @@ def _decode_lanes(digits: np.ndarray, lengths: np.ndarray, alphabet: int, steps:
     by_step = np.empty((steps, len(lengths)), np.int32)
     for step in range(steps):
         unit = span >> model.bits
-        by_step[step] = symbol = model.symbol_at((code // unit).view(np.int64))
-        start, width = model.interval(symbol)
+        by_step[step] = symbol = model.symbol_at((code // unit).astype(np.int32))
+        start, width = model.advance(symbol)
         code -= unit * start
         span = unit * width
         lane = np.flatnonzero(span < _DIGIT)
-        code[lane] = code[lane] << 32 | digits[cursor[lane]]
+        place = cursor[lane]
+        code[lane], cursor[lane] = code[lane] << 32 | digits[place], place + 1
         span[lane] <<= 32
-        cursor[lane] += 1
-        model.learn(symbol)
     return by_step.T.ravel()
