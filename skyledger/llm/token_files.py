@@ -25,6 +25,15 @@ from skyledger.workspace import checkpoint
 BLOCK_IDS = 1 << 21
 
 _BLOCKS = "offset long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
+
+# Blocks are compressed already, and so large that Parquet must weigh each one to keep its row groups small.
+_FOR_LARGE_VALUES = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": 1,
+    "parquet.block.size": 32 << 20,
+}
+
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 1 << 22, 96 << 20
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 100
@@ -63,14 +72,16 @@ def write_token_files(
         return _blocks(documents, block_ids)
 
     bound_transfers(docs.sparkSession)
-    order = [F.col("doc_id"), F.xxhash64("text")]
+    # The last key lets the copies of a much repeated row go to several tasks.
+    order = [F.col("doc_id"), F.xxhash64("text"), F.col("origin")]
     (
         docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+        .withColumn("origin", F.spark_partition_id())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(write_part, _BLOCKS)
         .withColumn("part", F.spark_partition_id())
-        .write.options(compression="none", **{"parquet.enable.dictionary": "false"})
+        .write.options(**_FOR_LARGE_VALUES)
         .parquet(path)
     )
 
