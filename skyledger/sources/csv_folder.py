@@ -61,14 +61,16 @@ def read_csv(
         layouts = Layouts(distinct_headers(filled), dialect)
         if not layouts.layouts:
             raise NoCsvFiles(source)
-        per_file = headers.as_lookup(filled.select(URI, FILE_PATH, layout_key(HEADER).alias(LAYOUT)))
-        records = _records(found, layouts)
+        per_file = filled.select(URI, FILE_PATH, layout_key(HEADER).alias(LAYOUT))
+        records, inferred = _records(found, layouts), {}
         if infer_types:
-            inferred = layouts.infer_types(records.join(per_file, URI), but=types).collect()
-            types = {row.column_name: row.data_type for row in inferred} | dict(types)
-        drawn = layouts.with_slots(random_sample(records, fraction, seed).join(per_file, URI))
+            fitting = layouts.infer_types(records, but=types, files=headers.as_lookup(per_file))
+            inferred = {row.column_name: row.data_type for row in fitting.collect()}
+        # A slot takes four bytes, where the header that was measured has one at least.
+        slotted = headers.as_lookup(layouts.with_slots(per_file), growth=5)
         extras = [FILE_PATH] * with_path
-        return drawn.selectExpr(*extras, *layouts.columns(types, extras))
+        drawn = random_sample(records, fraction, seed).join(slotted, URI)
+        return drawn.selectExpr(*extras, *layouts.columns(types, extras, inferred))
     except (PySparkException, Py4JJavaError) as error:
         raise CsvError(f"Could not read the CSV files at {source}: {error}") from error
 

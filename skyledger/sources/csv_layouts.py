@@ -116,7 +116,7 @@ class Layouts:
         return lines.select("*", F.inline(F.array(F.from_csv(text, positional_schema(self.width), options))))
 
     def with_slots(self, records: DataFrame) -> DataFrame:
-        """Add the ``slots`` of each record's ``layout``. A name that a header repeats has its first place only."""
+        """Add the ``slots`` of each row's ``layout``. A name that a header repeats has its first place only."""
         slots = {layout.key: [-1] * len(layout.names) for layout in self.layouts}
         for name, positions in self._positions.items():
             for key, position in positions.items():
@@ -135,22 +135,29 @@ class Layouts:
         choices = " ".join(f"WHEN get({SLOTS}, {at}) = {self._numbers[name]} THEN f{at}" for at in positions)
         return f"CASE {choices} END" if choices else "string(NULL)"
 
-    def columns(self, types: Mapping[str, str], taken: Sequence[str] = ()) -> list[str]:
+    def columns(
+        self, types: Mapping[str, str], taken: Sequence[str] = (), inferred: Mapping[str, str] | None = None
+    ) -> list[str]:
         """SQL for the table's columns, none of them under a name that is already ``taken``.
 
-        Every name in ``types`` is a column of that type, even if no file has it. All others are text.
+        Every name in ``types`` is a column of that type, even if no file has it. The values of a name in
+        ``inferred`` are known to fit its type, so their spelling is not checked again. All others are text.
         """
+
+        def value(name: str) -> str:
+            if name in types:
+                return fields.typed(self.text_of(name), types[name])
+            return f"try_cast({self.text_of(name)} AS {(inferred or {}).get(name, 'string')})"
+
         names = list(dict.fromkeys([*self._positions, *types]))
-        return [
-            f"{fields.typed(self.text_of(name), types.get(name, 'string'))} AS {quoted(column)}"
-            for name, column in zip(names, _column_names(names, types, taken))
-        ]
+        chosen = _column_names(names, types, taken)
+        return [f"{value(name)} AS {quoted(column)}" for name, column in zip(names, chosen)]
 
-    def infer_types(self, records: DataFrame, but: Collection[str] = ()) -> DataFrame:
+    def infer_types(self, records: DataFrame, but: Collection[str] = (), files: DataFrame | None = None) -> DataFrame:
         """Per name: the narrowest ``data_type`` that fits all its values, its ``files`` and ``filled`` values.
 
-        The names in ``but`` are left out. Each task sends one type mask per layout and position to the
-        shuffle, never a value.
+        The names in ``but`` are left out. Records that lack a ``layout`` get it from ``files``, by the first
+        column of that. Each task sends one type mask per layout and position to the shuffle, never a value.
         """
         files_of = {layout.key: layout.files for layout in self.layouts}
         wanted = {name: positions for name, positions in self._positions.items() if name not in but}
@@ -164,7 +171,9 @@ class Layouts:
         types = {LAYOUT: pa.int64(), "position": pa.int32(), "column_name": pa.string(), "files": pa.int64()}
         named = records.sparkSession.createDataFrame(pa.Table.from_pylist(places, pa.schema(types)))
         # Built in a step of its own, the array leaves few enough columns for the rest to be compiled as one.
-        values = records.selectExpr(LAYOUT, f"explode(array(array({', '.join(f'f{at}' for at in read)}))) AS values")
+        key = LAYOUT if files is None else files.columns[0]
+        values = records.selectExpr(key, f"explode(array(array({', '.join(f'f{at}' for at in read)}))) AS values")
+        values = values if files is None else values.join(files, key)
         fits = (
             values.selectExpr(LAYOUT, "posexplode(values) AS (position, value)")
             .where("value != ''")
