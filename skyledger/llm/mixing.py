@@ -78,9 +78,10 @@ class Tilting:
         fraction = rate % 1
         return F.when(fraction > 0, draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw)))
 
-    def copies(self, rate: Column, draw: Column, cutoff: Column) -> Column:
-        """The rate rounded down, plus one for a place before the source's ``cutoff``."""
-        return (F.floor(rate) + F.when(self.priority(rate, draw) < cutoff, 1).otherwise(0)).cast("int")
+    def copies(self, rate: Column, draw: Column, cutoff: Column, filler: Column) -> Column:
+        """The rate rounded down, plus one for a place before the source's ``cutoff`` or at its ``filler``."""
+        place = self.priority(rate, draw)
+        return (F.floor(rate) + F.when((place < cutoff) | (place == filler), 1).otherwise(0)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ class Mix:
     def report(self) -> DataFrame:
         """Per row: doc_id, size, source_size, target, taken (its words times its copies), source, rate and copies."""
         rate = self.tilting.rate(F.col("size"), F.col("tilt"))
-        copies = self.tilting.copies(rate, F.col("draw"), F.col("cutoff"))
+        copies = self.tilting.copies(rate, F.col("draw"), F.col("cutoff"), F.col("filler"))
         return self.measured.join(self.rules.as_lookup(), "key").select(
             "doc_id",
             "size",
@@ -110,9 +111,9 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The documents that were measured, each as many times as the mix takes it, in their own columns."""
         key, rule, size, draw, copy = (unused_name() for _ in range(5))
-        rules = self.rules.rows.select(F.col("key").alias(key), F.struct("tilt", "cutoff").alias(rule))
+        rules = self.rules.rows.select(F.col("key").alias(key), F.struct("tilt", "cutoff", "filler").alias(rule))
         rate = self.tilting.rate(F.col(size), F.col(rule).tilt)
-        copies = self.tilting.copies(rate, F.col(draw), F.col(rule).cutoff)
+        copies = self.tilting.copies(rate, F.col(draw), F.col(rule).cutoff, F.col(rule).filler)
         return (
             docs.withColumns({key: _source_key(), size: _size(), draw: _draw(self.seed)})
             .join(self.rules.as_lookup(rules), key)
@@ -131,11 +132,11 @@ def solve_mix(
 ) -> Mix:
     """Work out how often to take each document, so that the sources divide ``share`` of all words by weight.
 
-    ``weights`` adds a ``weight`` to a table with one row per ``source``. No target exceeds ``max_copies``
-    times its source's size; the excess goes to the other sources, by weight. Rounding leaves each source
-    within half a document of its target. With ``length_power`` 1 the fewest documents change, since long
-    ones bear most of the tilt; with 0 all documents of a source have one rate, and lengths keep their
-    distribution.
+    ``weights`` adds a ``weight`` to a table with one row per ``source``. No target exceeds ``max_copies`` times
+    its source's size; the excess goes to the other sources, by weight. Rounding leaves each source within half
+    a document of its target, and mostly within a few words. With ``length_power`` 1 the fewest documents
+    change, since long ones bear most of the tilt; with 0 all documents of a source have one rate, and lengths
+    keep their distribution.
 
     A size is a number of words. Null and empty texts have none and are never taken. A null source is a
     source like any other. Rows that repeat an id and a text all count, and get the same number of copies.
@@ -222,9 +223,10 @@ def _tilts(cells: DataFrame, targets: DataFrame, tilting: Tilting) -> Stored:
 
 
 def _with_cutoffs(measured: DataFrame, tilts: Stored, tilting: Tilting) -> DataFrame:
-    """Each source's rule, with the place in its queue at which the extra copies have filled its target.
+    """Each source's rule, with the place in its queue at which an extra copy would overshoot its target.
 
-    The queue is summed in bins, and only the bin in which the target is reached is put in order.
+    The queue is summed in bins, and only the bin in which the target is reached is put in order. The gap
+    that remains is closed by a ``filler``: the waiting document whose size is nearest to it, if that helps.
     """
     rules = tilts.rows.select("key", "source_size", "target", "tilt")
     size, owed, words = F.col("size"), F.col("owed"), F.col("words")
@@ -244,13 +246,25 @@ def _with_cutoffs(measured: DataFrame, tilts: Stored, tilting: Tilting) -> DataF
         .where((owed >= 0) & (owed < words))
         .select("key", "bin", "owed")
     )
-    end_of_bin = (F.col("bin") + 1) / _PRIORITY_BINS
-    cutoffs = (
+    overshoots, gap = F.col("overshoots"), F.col("gap")
+    cutoffs = checkpoint(
         queue.join(deciding.as_lookup(), ["key", "bin"])
-        .groupBy("key", "bin", "owed", "priority")
+        .groupBy("key", "owed", "priority")
         .agg(F.sum("size").alias("words"))
-        .withColumn("overshoots", F.sum("words").over(source.orderBy("priority")) - words / 2 > owed)
-        .groupBy("key")
-        .agg(F.min(F.when(F.col("overshoots"), F.col("priority")).otherwise(end_of_bin)).alias("cutoff"))
+        .withColumn("overshoots", F.sum("words").over(source.orderBy("priority")) > owed)
+        .groupBy("key", "owed")
+        .agg(
+            F.min(F.when(overshoots, F.col("priority"))).alias("cutoff"),
+            (owed - F.sum(F.when(overshoots, 0).otherwise(words))).alias("gap"),
+        )
+    )
+    landings = (
+        queue.join(cutoffs.as_lookup(), "key")
+        .where(F.col("priority") >= F.col("cutoff"))
+        .groupBy("key", "cutoff", "gap", "priority")
+        .agg(F.sum("size").alias("words"))
+        .groupBy("key", "cutoff", "gap")
+        .agg(F.min(F.struct(F.abs(words - gap).alias("miss"), "priority")).alias("best"))
+        .select("key", "cutoff", F.when(F.col("best.miss") < gap, F.col("best.priority")).alias("filler"))
     )
-    return rules.join(cutoffs, "key", "left").fillna(math.inf, "cutoff")
+    return rules.join(landings, "key", "left").fillna(math.inf, "cutoff")

@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import queries
 from skyledger.llm.mixing import cycling_weights, named_weights, solve_mix
@@ -51,6 +52,8 @@ def test_the_corpus_is_mixed_to_its_targets(spark, sample_dir):
     given = [(doc["doc_id"], doc["text"], doc["source"]) for doc in stored(sample_dir, "documents")]
     report = queries.source_mix(spark, sample_dir)
     assert_is_balanced(records(report), given)
+    missed = report.groupBy("source", "target").agg(F.abs(F.sum("taken") / F.col("target") - 1).alias("share"))
+    assert max(rows(missed, "share")) < (0.01,)
     assert "Python" not in executed_plan(report)
 
 
