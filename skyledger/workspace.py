@@ -50,11 +50,6 @@ class Stored:
         """Whether the rows are so few that they are read as one partition, as adaptive execution would."""
         return self.size_bytes <= SMALL_BYTES
 
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether every executor can be sent all of the rows."""
-        return self.size_bytes <= BROADCAST_LIMIT_BYTES
-
     def as_lookup(self, derived: DataFrame | None = None, growth: float = 1) -> DataFrame:
         """The rows, or ``derived`` ones at most ``growth`` times their size, marked for broadcast if they fit.
 
