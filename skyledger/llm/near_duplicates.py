@@ -220,7 +220,7 @@ def _components(docs: DataFrame, nodes: Stored, similarity: Similarity, forest:
 
     labels = checkpoint(docs.sparkSession.createDataFrame([], f"{NODE} long, {COMPONENT} long"))
     labels = _extended(labels, best_supported, sets, similarity)
-    labels = _extended(labels, candidates, sets, similarity)
+    labels = _extended(labels, _unconnected(candidates, labels), sets, similarity)
     crowd = _labelled(sets.join(checkpoint(crowded).as_lookup(), NODE), labels, NODE, COMPONENT)
     return _extended(labels, _sharing_rare_shingles(crowd, similarity), sets, similarity)
 
@@ -249,11 +249,15 @@ def _labelled(rows: DataFrame, labels: Stored, node: str, name: str) -> DataFram
     return rows.join(known, node, "left").withColumns({"linked": F.isnotnull(name), name: F.coalesce(name, node)})
 
 
+def _unconnected(candidates: DataFrame, labels: Stored) -> DataFrame:
+    """The candidates whose ends lie in different components."""
+    return _labelled(_labelled(candidates, labels, SOURCE, "one"), labels, TARGET, "other").where("one != other")
+
+
 def _extended(labels: Stored, candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> Stored:
-    """The components after confirming those ``candidates`` that would join two of them."""
-    both = _labelled(_labelled(candidates, labels, SOURCE, "one"), labels, TARGET, "other")
+    """The components after confirming ``candidates``, each of which would join two of them."""
     ends = F.least(SOURCE, TARGET).alias(SOURCE), F.greatest(SOURCE, TARGET).alias(TARGET)
-    pairs = scratch_table(both.where("one != other").select(*ends).distinct())
+    pairs = scratch_table(candidates.select(*ends).distinct())
     if not pairs.count:
         return labels
     # The sets meet under the pair's key, so the checks of a popular node are spread like any others.
