@@ -280,19 +280,12 @@ def _sharing_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFram
     """
     size, left = F.col("size"), F.col("left")
     held = crowd.select(NODE, COMPONENT, _size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    # Shingles that stay within one component count as the rarest, and are never joined on.
-    shared = scratch_table(
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min(COMPONENT) != F.max(COMPONENT)).alias("crosses"))
-        .where("crosses")
-        .drop("crosses")
-    )
     from_the_end = Window.partitionBy(NODE).orderBy(F.desc("holders"), F.desc("shingle"))
     prefixes = scratch_table(
-        held.join(shared.as_lookup(), "shingle")
-        .withColumn("left", F.row_number().over(from_the_end).cast("long"))
+        held.join(_bundles(held).as_lookup(), "shingle")
+        .withColumn("left", F.sum("weight").over(from_the_end.rowsBetween(Window.unboundedPreceding, 0)))
         .where(left * 100 >= size * similarity.percent)
-        .drop("holders")
+        .drop("holders", "weight")
     )
     # The members of a shingle's largest component are kept from meeting each other.
     largest = (
@@ -314,3 +307,22 @@ def _sharing_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFram
         .where(similarity.suffices(F.least(a["left"], b["left"]), a["size"] + b["size"]))
         .select(a[NODE].alias(SOURCE), b[NODE].alias(TARGET))
     )
+
+
+def _bundles(held: DataFrame) -> Stored:
+    """One ``shingle`` for all that have the same ``holders``, with their number as its ``weight``.
+
+    Any two sets share a bundle whole or not at all, so a common phrase brings them together once and not
+    once for each of its shingles. Holders are compared by a 128-bit digest, which tasks aggregate in parts.
+    Shingles that stay within one component count as the rarest, and are never joined on.
+    """
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), NODE)) for half in range(2)))
+    crosses = F.min(COMPONENT) != F.max(COMPONENT)
+    return scratch_table(
+        held.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), digest.alias("digest"), crosses.alias("crosses"))
+        .where("crosses")
+        .groupBy("holders", "digest")
+        .agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+        .drop("digest")
+    )

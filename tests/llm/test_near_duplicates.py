@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import queries
+from skyledger.llm import near_duplicates, queries
 from skyledger.llm.near_duplicates import Forest, Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, odd_records, prose, stored, with_clashes, words_of
 from tests.support import assert_same_rows, rows
@@ -85,6 +85,27 @@ def test_a_crowd_gets_a_bounded_number_of_candidates():
     assert 3_000 < found.num_rows < 3_000 * forest.leaf_size
 
 
+def rare_shingle_pairs(spark, sets):
+    records = [(node, node, sorted(members)) for node, members in enumerate(sets)]
+    crowd = spark.createDataFrame(records, "node long, component long, shingles array<long>")
+    return [tuple(sorted(pair)) for pair in rows(near_duplicates._sharing_rare_shingles(crowd, Similarity()))]
+
+
+def test_a_shared_passage_brings_a_pair_together_once(spark):
+    passage = set(range(500))
+    assert rare_shingle_pairs(spark, [passage | {1_000}, passage | {1_001, 1_002}]) == [(0, 1)]
+
+
+def test_the_exact_join_alone_offers_every_link(spark):
+    rng = random.Random(4)
+    phrases = [range(10 * number, 10 * number + rng.randrange(1, 8)) for number in range(24)]
+    sets = [set().union(*rng.sample(phrases, rng.randrange(16, 23)), [1_000 + own]) for own in range(120)]
+    pairs = combinations(range(len(sets)), 2)
+    links = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(links) > 100
+    assert links <= set(rare_shingle_pairs(spark, sets))
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
 def test_an_empty_table_has_no_groups(spark, operator):
     assert rows(operator(documents(spark, []))) == []
