@@ -29,6 +29,7 @@ from skyledger.workspace import Stored, checkpoint, scratch_table
 
 _SHINGLES_AT_ONCE = 2048
 _SCREENING_ERRORS = 3.5
+_PARITY_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -226,17 +227,30 @@ def _components(docs: DataFrame, nodes: Stored, similarity: Similarity, forest:
 
 
 def _full_sets(docs: DataFrame, nodes: Stored, proposals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles`` of the nodes that the forest names, from one text each."""
+    """The ``shingles`` and ``parity`` of the nodes that the forest names, from one text each."""
 
     def listed(texts: list[bytes]) -> pa.Array:
         sets = similarity.sets(texts)
-        return lists(bounds_of([len(members) for members in sets]), np.concatenate(sets).view(np.int64))
+        return struct(
+            shingles=lists(bounds_of([len(members) for members in sets]), np.concatenate(sets).view(np.int64)),
+            parity=lists(bounds_of([_PARITY_WORDS] * len(sets)), np.concatenate(list(map(_parity, sets)))),
+        )
 
     named = proposals.select(F.explode(F.array(SOURCE, TARGET)).alias(NODE))
     wanted = scratch_table(nodes.rows.join(named, NODE, "semi").select(NODE, "member"))
     texts = docs.select(_member().alias("member"), "text").join(wanted.as_lookup(), "member").dropDuplicates([NODE])
-    members = over_texts(lambda: listed, "array<long>", as_bytes())
-    return scratch_table(texts.select(NODE, members.alias("shingles"))).parts
+    members = over_texts(lambda: listed, "shingles array<long>, parity array<long>", as_bytes())
+    return scratch_table(texts.select(NODE, members.alias("set")).select(NODE, "set.*")).parts
+
+
+def _parity(members: np.ndarray) -> np.ndarray:
+    """A bitmap in which each member flips one bit. Two sets differ in at least as many members as bits.
+
+    This is the bound of Sandes, Teodoro and Melo, "Bitmap Filter", 2020. It never rules out a link, and
+    spares most short texts that are alike just below the threshold a comparison of their full sets.
+    """
+    bits = 64 * _PARITY_WORDS
+    return np.packbits(np.bincount((members % bits).astype(np.intp), minlength=bits) & 1).view(np.int64)
 
 
 def _size(members: Column | str) -> Column:
@@ -272,14 +286,16 @@ def _extended(labels: Stored, candidates: DataFrame, sets: DataFrame, similarity
 
 
 def _sharing_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair from different components that could be linked, by prefix and position filtering.
+    """Every pair from different components that could be linked, by prefix, position and parity.
 
     Order all shingles from rare to common. From the first one that two linked sets share, enough must be
     ``left`` in both to make up their overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection", 2008). A passage that many documents hold comes last, and so brings no pairs together.
     """
     size, left = F.col("size"), F.col("left")
-    held = crowd.select(NODE, COMPONENT, _size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = crowd.select(
+        NODE, COMPONENT, "parity", _size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
     from_the_end = Window.partitionBy(NODE).orderBy(F.desc("holders"), F.desc("shingle"))
     prefixes = scratch_table(
         held.join(_bundles(held).as_lookup(), "shingle")
@@ -294,17 +310,20 @@ def _sharing_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFram
         .groupBy("shingle")
         .agg(F.max(F.struct("count", COMPONENT))[COMPONENT].alias("largest"))
     )
-    entry = F.struct(NODE, COMPONENT, size, left)
+    entry = F.struct(NODE, COMPONENT, "parity", size, left)
     entries = prefixes.parts.join(scratch_table(largest).as_lookup(), "shingle")
     entries = entries.withColumn("inside", F.col(COMPONENT) == F.col("largest"))
     smaller = entries.where(similarity.suffices(left, 2 * size)).select("shingle", "inside", entry.alias("a"))
     may_meet = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
     larger = entries.select("shingle", entry.alias("b"), F.explode(may_meet).alias("inside"))
     a, b = F.col("a"), F.col("b")
+    sizes = a["size"] + b["size"]
+    differing = sum(F.bit_count(a["parity"][word].bitwiseXOR(b["parity"][word])) for word in range(_PARITY_WORDS))
     return (
         smaller.join(larger, ["shingle", "inside"])
         .where((a[COMPONENT] != b[COMPONENT]) & (a["size"] <= b["size"]))
-        .where(similarity.suffices(F.least(a["left"], b["left"]), a["size"] + b["size"]))
+        .where(similarity.suffices(F.least(a["left"], b["left"]), sizes))
+        .where(similarity.suffices(sizes - differing, 2 * sizes))
         .select(a[NODE].alias(SOURCE), b[NODE].alias(TARGET))
     )
 

@@ -86,8 +86,9 @@ def test_a_crowd_gets_a_bounded_number_of_candidates():
 
 
 def rare_shingle_pairs(spark, sets):
-    records = [(node, node, sorted(members)) for node, members in enumerate(sets)]
-    crowd = spark.createDataFrame(records, "node long, component long, shingles array<long>")
+    parities = [near_duplicates._parity(np.array(list(members), np.uint64)).tolist() for members in sets]
+    records = [(node, node, sorted(members), parities[node]) for node, members in enumerate(sets)]
+    crowd = spark.createDataFrame(records, "node long, component long, shingles array<long>, parity array<long>")
     return [tuple(sorted(pair)) for pair in rows(near_duplicates._sharing_rare_shingles(crowd, Similarity()))]
 
 
@@ -103,7 +104,9 @@ def test_the_exact_join_alone_offers_every_link(spark):
     pairs = combinations(range(len(sets)), 2)
     links = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
     assert len(links) > 100
-    assert links <= set(rare_shingle_pairs(spark, sets))
+    offered = set(rare_shingle_pairs(spark, sets))
+    assert links <= offered
+    assert len(offered) < 1.5 * len(links)
 
 
 @pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
