@@ -2,7 +2,9 @@
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
@@ -66,6 +68,21 @@ def walk(spark: SparkSession, path: str) -> Iterator[File]:
                 yield File(name, quote(name, safe="/:@"), status.getLen())
 
 
+@contextmanager
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder whose path is ``prefix`` and a random ending, and on leaving remove it if it is still there.
+
+    This is the only way in which the library removes anything, so it never removes what it was given.
+    """
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any], exclusive: bool = False) -> None:
     """Write a small JSON file. If ``exclusive``, raise ``FileExistsError`` rather than replace one."""
     system, location = _locate(spark, path)
