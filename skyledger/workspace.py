@@ -97,11 +97,15 @@ def scratch_table(df: DataFrame, **metrics: Column) -> Stored:
     This suits wide rows, and loops that join a result with itself: a checkpoint inherits Spark's size
     estimate, which every self-join squares, whereas a table starts afresh from its true size.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "table")
     observed, observation = observe(df, **_size_metrics(df), **metrics)
-    observed.write.parquet(path)
-    return _stored(spark.read.schema(df.schema).parquet(path), observation.get)
+    return _stored(scratch_rows(observed), observation.get)
+
+
+def scratch_rows(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, without the cost of measuring it."""
+    path = new_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def observe(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
