@@ -59,6 +59,19 @@ def slices(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """A task's rows in tables of about ``size`` bytes of ``text``, whatever the size of the batches they came in."""
+    waiting, room = [], size
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], min(size, BATCH_BYTES))):
+        waiting.append(part)
+        room -= pc.sum(pc.binary_length(part["text"])).as_py() + _ROW_BYTES * len(part)
+        if room <= 0:
+            yield pa.Table.from_batches(waiting)
+            waiting, room = [], size
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def over_texts(prepare: Callable[[], Callable[..., pa.Array]], data_type: str, text: Column, *more: Column) -> Column:
     """A column computed batch by batch from the binary column ``text``.
 

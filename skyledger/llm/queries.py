@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs over a folder with ``documents``, ``labels`` and ``embeddings`` as Parquet tables.
+"""Ready-made corpus jobs over a folder of the Parquet tables ``documents``, ``labels``, ``embeddings``, ``benchmark``.
 
 Tokenizer files are looked for in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
@@ -8,7 +8,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import lines, mixing, near_duplicates, pieces, quality, search, token_counts, token_files, toxicity
+from skyledger.llm import (
+    language_model,
+    lexical,
+    lines,
+    mixing,
+    near_duplicates,
+    negatives,
+    pieces,
+    quality,
+    search,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from skyledger.llm.vectors import quantised
 from skyledger.workspace import new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -98,6 +112,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decided(model.score(docs), held_out, "evidence")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model that is learned without a held-out tenth of them."""
+    docs, held_out = table(spark, data_dir, "documents"), _held_out(folds=10, fold=0)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.lexicon.total).cast("long")
+    scored = model.score(docs).withColumns({"held_out": held_out, "train_tokens": train_tokens})
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector and its five best matches, ten rows of other labels at 30 to 90 % of their score.
+
+    Components are taken in steps of 1/256, and every seventh row counts under the next of the ten labels.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    shifted = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    steps = {"embedding": quantised(F.col("embedding"), 256), "label": shifted}
+    return negatives.mine_hard_negatives(table(spark, data_dir, "embeddings").withColumns(steps), vec_id % 100 == 0)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item of ``benchmark``, the 50 documents that BM25 ranks highest."""
+    return lexical.build_index(table(spark, data_dir, "documents")).search(table(spark, data_dir, "benchmark"), k=50)
+
+
 def _held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
