@@ -9,13 +9,14 @@ that, n-grams are sent to the tasks that map their shard, and only sums per text
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.llm import ngrams
@@ -24,7 +25,7 @@ from skyledger.llm.ngram_trie import STEPS, ShardCounts, Trie, base_probability
 from skyledger.llm.ngrams import Lexicon
 from skyledger.llm.words import scramble, tally
 from skyledger.sources import files, task_files
-from skyledger.workspace import Stored, checkpoint, new_folder, scratch_rows, scratch_table
+from skyledger.workspace import Stored, checkpoint, new_folder, scratch_table
 
 # A model of up to this size fits the page cache of every machine, which all of its tasks share.
 MAPPED_LIMIT_BYTES = 2 << 30
@@ -144,40 +145,62 @@ def fit_language_model(docs: DataFrame, order: int = 3, sharding: Sharding = Sha
     bound_transfers(spark)
     texts, folder = docs.select(as_bytes().alias("text")), new_folder(spark, "language-model")
     vocabulary = _vocabulary(texts)
-    common = vocabulary.parts.orderBy(F.desc("first"), "key").limit(sharding.common_words).toArrow()
+    common = vocabulary.parts.orderBy(F.desc("count"), "key").limit(sharding.common_words).toArrow()
     sizes = vocabulary.metrics["total"], vocabulary.count, sharding.shard_tokens
-    lexicon = Lexicon(common["key"].to_numpy(), common["first"].to_numpy(), *sizes)
+    lexicon = Lexicon(common["key"].to_numpy(), common["count"].to_numpy(), *sizes)
 
-    def counts_in(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return _merged(map(task_files.mapped, runs["path"].drop_null().to_pylist()), order)
+    def counts_in(runs: pa.Table) -> ShardCounts:
+        return ShardCounts(*_merged(map(task_files.mapped, runs["path"].drop_null().to_pylist()), order), lexicon)
 
-    def share(runs: pa.Table) -> pa.Table:
-        keys, first, second = map(np.concatenate, zip(*ShardCounts(*counts_in(runs), lexicon).partial_sums()))
-        shard = pa.repeat(runs["shard"][0], len(keys))
-        return pa.table({"shard": shard, "key": keys, "first": first, "second": second})
-
-    def build(runs: pa.Table, shared: pa.Table) -> pa.Table:
-        keys, sums = pd.Index(shared["key"].to_numpy()), np.array([shared["first"], shared["second"]])
-        counts = ShardCounts(*counts_in(runs), lexicon)
-        words = counts.trie(lambda wanted: sums[:, keys.get_indexer(wanted)])
+    def build(runs: pa.Table, replies: pa.Table) -> pa.Table:
+        sums, counts = _entries(replies), counts_in(runs)
+        keys = pd.Index(sums[0])
+        words = counts.trie(lambda wanted: sums[1:, keys.get_indexer(wanted)])
         task_files.write_once(_shard_file(folder, runs["shard"][0].as_py()), words.data)
         return pa.table({"ngrams": [len(counts)], "size_bytes": [words.nbytes]})
 
-    def by_shard(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(lexicon.shards, "shard").groupBy("shard")
-
     with files.own_folder(spark, f"{folder}-counts") as scratch:
         every_shard = spark.range(lexicon.shards).selectExpr("int(id) AS shard", "string(NULL) AS path")
-        runs = _count_ngrams(texts, lexicon, order, scratch).unionByName(every_shard)
-        parts = by_shard(runs).applyInArrow(share, "shard int, key long, first long, second long")
-        # A key has one row per shard at most.
-        sums = {name: F.coalesce(F.sum(name).over(Window.partitionBy("key")), F.lit(0)) for name in ("first", "second")}
-        shared = parts.unionByName(vocabulary.parts, allowMissingColumns=True).withColumns(sums).dropna(subset="shard")
-        shared = scratch_rows(shared)
-        built = by_shard(runs).cogroup(by_shard(shared)).applyInArrow(build, "ngrams long, size_bytes long")
+        runs = _one_task_each(_count_ngrams(texts, lexicon, order, scratch).unionByName(every_shard), "shard", lexicon)
+        replies = _one_task_each(_summed_over_shards(runs, counts_in, vocabulary.parts, lexicon), "shard", lexicon)
+        built = runs.cogroup(replies).applyInArrow(build, "ngrams long, size_bytes long")
         return LanguageModel(folder, order, lexicon, *built.groupBy().sum().first())
 
 
+def _summed_over_shards(
+    runs: GroupedData, counts_in: Callable[[pa.Table], ShardCounts], vocabulary: DataFrame, lexicon: Lexicon
+) -> DataFrame:
+    """Each ``shard``'s partial sums, completed: they go to the owners of their keys, who add them and reply."""
+
+    def ask(own: pa.Table) -> pa.Table:
+        entries = np.hstack(list(counts_in(own).partial_sums()))
+        owners, parts = zip(*ngrams.grouped(entries[0] % lexicon.shards))
+        route = {"owner": np.array(owners, np.int32), "shard": pa.repeat(own["shard"][0], len(parts))}
+        return pa.table(route | {"entries": [entries.T[part].tobytes() for part in parts]})
+
+    def reply(asked: pa.Table, words: pa.Table) -> pa.Table:
+        entries = _entries(asked)
+        known = np.hstack([entries, [words["key"], words["count"], np.zeros(len(words), np.int64)]])
+        entries[1:] = pd.DataFrame(known[1:].T).groupby(known[0]).transform("sum")[: entries.shape[1]].T
+        ends = np.cumsum(pc.binary_length(asked["entries"]).to_numpy())
+        parts = np.split(np.frombuffer(entries.T.tobytes(), np.uint8), ends)[:-1]
+        return pa.table({"shard": asked["shard"], "entries": pa.array(map(np.ndarray.tobytes, parts), pa.binary())})
+
+    asking = _one_task_each(runs.applyInArrow(ask, "owner int, shard int, entries binary"), "owner", lexicon)
+    rare = vocabulary.where(F.col("count") <= int(lexicon.counts.min(initial=lexicon.total)))
+    words = _one_task_each(rare.withColumn("owner", (F.col("key") % lexicon.shards).cast("int")), "owner", lexicon)
+    return asking.cogroup(words).applyInArrow(reply, "shard int, entries binary")
+
+
+def _entries(messages: pa.Table) -> np.ndarray:
+    """The keys in messages of partial sums, and below them their two numbers."""
+    return np.frombuffer(bytearray().join(messages["entries"].to_pylist()), np.int64).reshape(-1, 3).T
+
+
+def _one_task_each(rows: DataFrame, number: str, lexicon: Lexicon) -> GroupedData:
+    return rows.repartitionById(lexicon.shards, number).groupBy(number)
+
+
 def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/{shard // 1000}/{shard}.trie"
 
@@ -191,14 +214,14 @@ def _windows(block: pa.Table, lexicon: Lexicon, order: int) -> Iterator[tuple[np
 
 
 def _vocabulary(texts: DataFrame) -> Stored:
-    """The ``key`` of every token with its count as ``first``, and their ``total``."""
+    """The ``key`` of every token with its ``count``, and their ``total``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in regrouped(batches, 4 * _BLOCK_BYTES):
-            yield pa.record_batch(list(tally(ngrams.tokens(block["text"].combine_chunks()))), names=["key", "first"])
+            yield pa.record_batch(list(tally(ngrams.tokens(block["text"].combine_chunks()))), names=["key", "count"])
 
-    counted = texts.mapInArrow(count, "key long, first long").groupBy("key").agg(F.sum("first").alias("first"))
-    return scratch_table(counted, total=F.coalesce(F.sum("first"), F.lit(0)))
+    counted = texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    return scratch_table(counted, total=F.coalesce(F.sum("count"), F.lit(0)))
 
 
 def _count_ngrams(texts: DataFrame, lexicon: Lexicon, order: int, folder: str) -> DataFrame:

@@ -63,20 +63,20 @@ class ShardCounts:
     def __len__(self) -> int:
         return len(self._orders[-1].counts)
 
-    def partial_sums(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """This shard's part of what smoothing needs from all shards, as keys with two numbers each.
+    def partial_sums(self) -> Iterator[np.ndarray]:
+        """This shard's part of what smoothing needs from all shards, as a row of keys above two of numbers.
 
         Under a rare word's key, its count is asked for. Under minus a length are the n-grams seen once and
         twice. Under the key of a context that is spread over shards are its count and its successors.
         """
         rare = self._codes(np.unique(self._orders[0].grams[-1]))
         rare = rare[rare >= RARE]
-        yield rare, np.zeros_like(rare), np.zeros_like(rare)
+        yield np.pad(rare[None], ((0, 2), (0, 0)))
         for order in self._orders:
             yield np.array([[-len(order.grams)], [np.sum(order.counts == 1)], [np.sum(order.counts == 2)]])
             starts, totals, successors = order.contexts()
             spread, keys = self._spread_contexts(order, starts)
-            yield keys, totals[spread], successors[spread]
+            yield np.array([keys, totals[spread], successors[spread]])
 
     def trie(self, sums: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The words of this shard's :class:`Trie`, given the ``sums`` over all shards of :meth:`partial_sums`."""
