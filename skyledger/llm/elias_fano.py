@@ -8,7 +8,10 @@ from functools import cached_property
 
 import numpy as np
 
-from skyledger.llm.words import bounds_of
+from skyledger.llm.words import bounds_of, windows
+
+# So many bits from any position lie within the eight bytes that start with its own.
+_WINDOW_BITS = 57
 
 # For each byte, the positions of its set bits in ascending order.
 _SET_BITS = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").ravel()
@@ -46,9 +49,7 @@ class Packed:
         return words
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        word, shift = _split(at * self._width)
-        bits = self._bits[word] >> shift | self._bits[1:][word] << 1 << (63 - shift)
-        return (bits & ((1 << self._width) - 1)).view(np.int64) + self._least
+        return _read(self._bits, at * self._width, self._width) + self._least
 
 
 class EliasFano:
@@ -69,7 +70,7 @@ class EliasFano:
         most = int(values[-1]) if len(values) else 0
         width = max((most // max(len(values), 1)).bit_length() - 1, 0)
         buckets = (most >> width) + 1
-        high = np.zeros((len(values) + buckets + 2) // 64 * 64 + 64, bool)
+        high = np.zeros(((len(values) + buckets + 2) // 64 + 2) * 64, bool)
         high[(values >> width) + np.arange(1, len(values) + 1)] = True
         sizes, low = np.array([len(values), width, buckets], np.uint64), Packed.encode(values & ((1 << width) - 1))
         return joined([sizes, low, np.packbits(high, bitorder="little").view("<u8")])
@@ -78,22 +79,41 @@ class EliasFano:
         return self._count
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        return (self._select(at, ones=True) - at - 1) << self._width | self._low[at]
+        return self._value(at, self._select(at, ones=True))
+
+    def with_next(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value at each position, and the one after it."""
+        first, second = self._select_two(at, ones=True)
+        return self._value(at, first), self._value(at + 1, second)
 
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first value that is not below each wanted one, and whether it is equal."""
         bucket, low = np.minimum(wanted >> self._width, self._buckets), wanted & ((1 << self._width) - 1)
-        start, end = (self._select(opening, ones=False) - opening for opening in (bucket, bucket + 1))
-        searching = np.flatnonzero(start < end)
-        first, stop, sought = start[searching], end[searching], low[searching]
-        while len(searching):
-            middle = (first + stop) >> 1
-            below = self._low[middle] < sought
-            first, stop = np.where(below, middle + 1, first), np.where(below, stop, middle)
-            start[searching] = first
-            going_on = np.flatnonzero(first < stop)
-            searching, first, stop, sought = searching[going_on], first[going_on], stop[going_on], sought[going_on]
-        return start, (start < end) & (self._low[start] == low)
+        opening, closing = self._select_two(bucket, ones=False)
+        start, end = opening - bucket, closing - bucket - 1
+        # Larger buckets come first, so those that need another halving are always at the front.
+        halvings = np.frexp(np.maximum(end - start - 1, 0))[1].astype(np.int8)
+        order = np.argsort(-halvings, kind="stable")
+        first, size, sought = start[order], (end - start)[order], low[order]
+        for searching in len(order) - np.cumsum(np.bincount(halvings))[:-1]:
+            half = size[:searching] >> 1
+            first[:searching] += half * (self._low[first[:searching] + half - 1] < sought[:searching])
+            size[:searching] -= half
+        start[order] = first
+        filled, last = start < end, self._low[start]
+        return start + (filled & (last < low)), filled & (last == low)
+
+    def _value(self, at: np.ndarray, high_bit: np.ndarray) -> np.ndarray:
+        return (high_bit - at - 1) << self._width | self._low[at]
+
+    def _select_two(self, ranks: np.ndarray, ones: bool) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`_select` for each rank and the next, which mostly lies a few bits further on."""
+        first = self._select(ranks, ones)
+        ahead = _read(self._high, first + 1, _WINDOW_BITS)
+        skipped = np.bitwise_count((~ahead & ahead - 1 if ones else ahead & ~ahead - 1).view(np.uint64))
+        second, far = first + 1 + skipped, np.flatnonzero(skipped >= _WINDOW_BITS)
+        second[far] = self._select(ranks[far] + 1, ones)
+        return first, second
 
     @cached_property
     def _ones_before(self) -> np.ndarray:
@@ -120,3 +140,13 @@ class EliasFano:
 
 def _split(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions >> 6, (positions & 63).view(np.uint64)
+
+
+def _read(words: np.ndarray, positions: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` bits from each position on. A spare word must follow the last."""
+    if not width:
+        return np.zeros_like(positions)
+    if width <= _WINDOW_BITS:
+        return windows(words.view(np.uint8), "<i8")[positions >> 3] >> (positions & 7) & ((1 << width) - 1)
+    word, shift = _split(positions)
+    return ((words[word] >> shift | words[word + 1] << 1 << (63 - shift)) & ((1 << width) - 1)).view(np.int64)

@@ -185,7 +185,7 @@ class _Level:
         """Which of the labels exist under their parents, as which nodes, and at which ranks among their siblings."""
         asked = np.flatnonzero(labels >= 0)
         parents, run = _runs(parents[asked])
-        start, stop = self._pointers[parents], self._pointers[parents + 1]
+        start, stop = self._pointers.with_next(parents)
         wanted, same = _runs(self._labels[start][run] + 1 + labels[asked])
         position, equal = self._labels.successor(wanted)
         node = position[same] - 1

@@ -71,6 +71,7 @@ def test_compact_sequences_give_their_values_and_successors(values, others):
     ascending = np.array(sorted(values), np.int64)
     sequence, wanted = EliasFano(EliasFano.encode(ascending)), np.array([*values, *others, *range(302)], np.int64)
     assert sequence[np.arange(len(sequence))].tolist() == sorted(values)
+    assert sequence.with_next(np.arange(len(sequence) - 1))[1].tolist() == sorted(values)[1:]
     position, equal = sequence.successor(wanted)
     assert position.tolist() == np.searchsorted(ascending, wanted).tolist()
     assert equal.tolist() == np.isin(wanted, ascending).tolist()
