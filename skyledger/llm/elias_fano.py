@@ -49,7 +49,8 @@ class Packed:
         return words
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        return _read(self._bits, at * self._width, self._width) + self._least
+        distances = _read(self._bits, at * self._width, self._width)
+        return distances + self._least if self._least else distances
 
 
 class EliasFano:
@@ -86,20 +87,25 @@ class EliasFano:
         first, second = self._select_two(at, ones=True)
         return self._value(at, first), self._value(at + 1, second)
 
-    def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first value that is not below each wanted one, and whether it is equal."""
+    def successor(self, wanted: np.ndarray, within: Sequence[np.ndarray] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """The position of the first value that is not below each wanted one, and whether it is equal.
+
+        ``within`` narrows each search to the positions from a start up to a stop.
+        """
         bucket, low = np.minimum(wanted >> self._width, self._buckets), wanted & ((1 << self._width) - 1)
         opening, closing = self._select_two(bucket, ones=False)
         start, end = opening - bucket, closing - bucket - 1
+        if within:
+            start, end = np.clip(start, *within), np.clip(end, *within)
         # Larger buckets come first, so those that need another halving are always at the front.
         halvings = np.frexp(np.maximum(end - start - 1, 0))[1].astype(np.int8)
         order = np.argsort(-halvings, kind="stable")
-        first, size, sought = start[order], (end - start)[order], low[order]
+        before, size, sought = start[order] - 1, (end - start)[order], low[order]
         for searching in len(order) - np.cumsum(np.bincount(halvings))[:-1]:
             half = size[:searching] >> 1
-            first[:searching] += half * (self._low[first[:searching] + half - 1] < sought[:searching])
             size[:searching] -= half
-        start[order] = first
+            before[:searching] += half & (self._low[before[:searching] + half] - sought[:searching]) >> 63
+        start[order] = before + 1
         filled, last = start < end, self._low[start]
         return start + (filled & (last < low)), filled & (last == low)
 

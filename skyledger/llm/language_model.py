@@ -30,8 +30,9 @@ from skyledger.workspace import Stored, checkpoint, new_folder, scratch_table
 # A model of up to this size fits the page cache of every machine, which all of its tasks share.
 MAPPED_LIMIT_BYTES = 2 << 30
 
-_BLOCK_BYTES = 6 << 20
-_BLOCK_TOKENS = 5 << 18
+# A task deals this much text to the shards at a time, and sums what it is sent in runs of so many n-grams.
+_BLOCK_BYTES = 16 << 20
+_RUN_NGRAMS = 1 << 20
 _SUMS = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "lift": np.int64}
 _SUMS_SCHEMA = "n_tokens long, n_known long, base_score double, lift long"
 
@@ -110,11 +111,9 @@ class LanguageModel:
 
     def _questions(self, block: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each shard with the block's n-grams that fall into it, ascending, and the number of each one's text."""
-        for grams, text in _windows(block, self.lexicon, self.order):
+        for shard, grams, text in self.lexicon.by_shard(ngrams.tokens(block["text"]), self.order):
             order = ngrams.ascending(grams)
-            grams, text = grams.take(order, axis=1), text[order]
-            for shard, own in self.lexicon.by_shard(grams):
-                yield shard, grams.take(own, axis=1), text[own]
+            yield shard, grams.take(order, axis=1), text[order]
 
     def _trie(self, shard: int) -> Trie:
         return Trie(np.frombuffer(task_files.mapped(_shard_file(self.folder, shard)), np.uint64))
@@ -209,16 +208,13 @@ def _with_sums(names: dict[str, pa.Array], sums: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(names | {name: row.astype(kind) for (name, kind), row in zip(_SUMS.items(), sums)})
 
 
-def _windows(block: pa.Table, lexicon: Lexicon, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return lexicon.windows(ngrams.tokens(block["text"].combine_chunks()), order, _BLOCK_TOKENS)
-
-
 def _vocabulary(texts: DataFrame) -> Stored:
     """The ``key`` of every token with its ``count``, and their ``total``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in regrouped(batches, 4 * _BLOCK_BYTES):
-            yield pa.record_batch(list(tally(ngrams.tokens(block["text"].combine_chunks()))), names=["key", "count"])
+        for block in regrouped(batches, 2 * _BLOCK_BYTES):
+            keys = np.concatenate(list(ngrams.tokens(block["text"])))
+            yield pa.record_batch(list(tally(keys)), names=["key", "count"])
 
     counted = texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
     return scratch_table(counted, total=F.coalesce(F.sum("count"), F.lit(0)))
@@ -233,14 +229,15 @@ def _count_ngrams(texts: DataFrame, lexicon: Lexicon, order: int, folder: str) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in regrouped(batches, _BLOCK_BYTES):
-            for grams, text in _windows(block, lexicon, order):
+            # Text has a token in about six bytes, so this is some three times a shard's share.
+            heavy, messages = block["text"].nbytes // 2 // lexicon.shards + 256, []
+            for shard, grams, text in lexicon.by_shard(ngrams.tokens(block["text"]), order):
                 grams, counts = ngrams.summed(grams, np.ones_like(text))
-                heavy, messages = 4 * len(text) // lexicon.shards + 256, []
-                for shard, own in lexicon.by_shard(grams):
-                    piles = min(lexicon.shards, 1024) if len(own) > heavy else 1
-                    for pile, some in ngrams.grouped(scramble(grams[-2, own].view(np.uint64)) % piles):
-                        messages.append((shard, pile, ngrams.packed(grams.take(own[some], axis=1), counts[own[some]])))
-                yield pa.record_batch(list(zip(*messages)), names=["shard", "pile", "grams"])
+                piles = [(0, slice(None))]
+                if len(text) > heavy:
+                    piles = ngrams.grouped(scramble(grams[-2].view(np.uint64)) % min(lexicon.shards, 1024))
+                messages += [(shard, pile, ngrams.packed(grams[:, own], counts[own])) for pile, own in piles]
+            yield pa.record_batch(list(zip(*messages)), names=["shard", "pile", "grams"])
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, messages = key[1].as_py(), (message.as_buffer() for batch in batches for message in batch["grams"])
@@ -265,11 +262,11 @@ def _merged(messages: Iterable[pa.Buffer], order: int) -> tuple[np.ndarray, np.n
         runs.clear()
         return ngrams.summed(grams, counts)
 
-    runs, room = [], 2 * _BLOCK_TOKENS
+    runs, room = [], 2 * _RUN_NGRAMS
     for message in messages:
         runs.append(ngrams.unpacked(message))
         room -= len(runs[-1][1])
         if room < 0:
             runs = [summed(runs)]
-            room = max(len(runs[0][1]), _BLOCK_TOKENS)
+            room = max(len(runs[0][1]), _RUN_NGRAMS)
     return summed(runs)

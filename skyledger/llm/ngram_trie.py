@@ -53,7 +53,7 @@ class ShardCounts:
         ids, self._orders = ids.astype(np.int32), []
         while len(ids) > 2:
             shortened = np.delete(ids, -2, axis=0)
-            order = ascending(shortened.astype(np.int64))
+            order = ascending(shortened)
             opens, shorter = opens_run(shortened.take(order, axis=1)), np.empty(len(order), np.int32)
             shorter[order] = np.cumsum(opens) - 1
             self._orders.insert(0, _Order(ids, counts, shorter))
@@ -69,8 +69,7 @@ class ShardCounts:
         Under a rare word's key, its count is asked for. Under minus a length are the n-grams seen once and
         twice. Under the key of a context that is spread over shards are its count and its successors.
         """
-        rare = self._codes(np.unique(self._orders[0].grams[-1]))
-        rare = rare[rare >= RARE]
+        rare = self._rare[np.flatnonzero(np.bincount(self._orders[0].grams[-1])[self._first_rare :])]
         yield np.pad(rare[None], ((0, 2), (0, 0)))
         for order in self._orders:
             yield np.array([[-len(order.grams)], [np.sum(order.counts == 1)], [np.sum(order.counts == 2)]])
@@ -116,7 +115,8 @@ class ShardCounts:
 
     def _spread_contexts(self, order: _Order, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The contexts that other shards may have too, and their keys, which lie below those of words."""
-        spread = np.flatnonzero(self._lexicon.is_spread(self._codes(order.grams[0, starts])))
+        words, same = _distinct(order.grams[0, starts])
+        spread = np.flatnonzero(self._lexicon.is_spread(self._codes(words))[same])
         keys = np.zeros(len(spread), np.uint64)
         for row in order.grams[:-1]:
             keys = scramble(keys + GOLDEN + self._codes(row[starts[spread]]).view(np.uint64))
@@ -135,7 +135,7 @@ class Trie:
         """Each n-gram's lift in steps, and the count of the word before its last if that is rare, else 0.
 
         A context that was seen gives its successor's lift, or else adds its back-off weight to the lift so far.
-        N-grams may come in any order, but ascending ones share their searches.
+        N-grams may come in any order, but ascending ones need less sorting.
         """
         ids = self._ids(grams)
         lifts, counts = np.zeros((2, grams.shape[1]), np.int64)
@@ -156,8 +156,9 @@ class Trie:
     def _ids(self, codes: np.ndarray) -> np.ndarray:
         """The shard's id of each word; -1 for one that it certainly lacks."""
         ids, is_rare = np.where(codes < self._first_rare, codes, -1), codes >= RARE
-        rank, known = self._rare.successor(codes[is_rare] - RARE)
-        ids[is_rare] = np.where(known, self._first_rare + rank, -1)
+        keys, same = np.unique(codes[is_rare], return_inverse=True)
+        rank, known = self._rare.successor(keys - RARE)
+        ids[is_rare] = np.where(known, self._first_rare + rank, -1)[same]
         return ids
 
 
@@ -184,16 +185,29 @@ class _Level:
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which of the labels exist under their parents, as which nodes, and at which ranks among their siblings."""
         asked = np.flatnonzero(labels >= 0)
-        parents, run = _runs(parents[asked])
+        bits = int(labels.max(initial=0)).bit_length()
+        pairs, same = _distinct(parents[asked] << bits | labels[asked])
+        parents, run = _distinct(pairs >> bits)
         start, stop = self._pointers.with_next(parents)
-        wanted, same = _runs(self._labels[start][run] + 1 + labels[asked])
-        position, equal = self._labels.successor(wanted)
-        node = position[same] - 1
-        found = np.flatnonzero(equal[same] & (node < stop[run]))
-        return asked[found], node[found], node[found] - start[run[found]]
-
-
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One value for each run of equal ones, and the number of each value's run."""
+        raised_by, first = self._labels.with_next(start)
+
+        # Most parents have few children, so the first one often settles the matter.
+        label = pairs & ((1 << bits) - 1)
+        beyond_first = label - (first - raised_by - 1)[run]
+        start, size = start[run], (stop - start)[run]
+        rank, equal = np.zeros_like(label), beyond_first == 0
+        later = np.flatnonzero((beyond_first > 0) & (size > 1))
+        within = start[later] + 2, start[later] + 2 + np.minimum(size[later] - 1, beyond_first[later])
+        position, equal[later] = self._labels.successor(first[run[later]] + beyond_first[later], within)
+        rank[later] = position - 1 - start[later]
+        found = np.flatnonzero((equal & (size > 0))[same])
+        return asked[found], (start + rank)[same[found]], rank[same[found]]
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, so that a level is read front to back, and the place of each value."""
+    order = ascending(values[None]) if (values[1:] < values[:-1]).any() else slice(None)
+    values, places = values[order], np.empty_like(values)
     opens = opens_run(values[None])
-    return values[opens], np.cumsum(opens) - 1
+    places[order] = np.cumsum(opens) - 1
+    return values[opens], places

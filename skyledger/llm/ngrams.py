@@ -5,7 +5,7 @@ the word itself. In ascending order of those rows, the contexts of every length
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,15 +26,14 @@ END = RARE
 _WHOLE_WORDS = re.compile(rb"(?s).{1,%d}\S*" % BATCH_BYTES)
 
 
-def tokens(texts: pa.Array) -> np.ndarray:
-    """The keys of each text's words, with A to Z lower-cased, and after each text :data:`END`."""
-    found = [np.empty(0, np.int64)]
-    for rows in slices(texts):
-        *short, last = texts[rows].to_pylist()
-        # Only the last text of a slice can be long. It is split into words piece by piece.
+def tokens(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """The keys of each text's words, with A to Z lower-cased, and after each text :data:`END`, piece by piece."""
+    for *short, last in (chunk[rows].to_pylist() for chunk in texts.chunks for rows in slices(chunk)):
+        # Only the last text of a slice can be long.
         first, *rest = _WHOLE_WORDS.findall(last) or [b""]
-        found += [_keys([*short, first]), *(_keys([piece]) for piece in rest), np.array([END])]
-    return np.concatenate(found)
+        yield _keys([*short, first])
+        yield from (_keys([piece]) for piece in rest)
+        yield np.array([END])
 
 
 def _keys(texts: Sequence[bytes]) -> np.ndarray:
@@ -60,31 +59,22 @@ class Lexicon:
         """The number of shards."""
         return self.total // self.shard_tokens + 1
 
-    def windows(self, keys: np.ndarray, order: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The n-gram that ends at each of the :func:`tokens`, and the number of its text, ``size`` at a time."""
-        (end,), texts_before = self._codes(np.array([END])), 0
-        for start in range(0, len(keys), size):
-            own = keys[start : start + size]
-            codes = self._codes(np.concatenate([np.full(order, END), keys[max(start - order, 0) : start], own]))
-            grams = np.stack([codes[len(codes) - len(own) - back :][: len(own)] for back in (*range(1, order), 0)])
+    def by_shard(self, keys: Iterable[np.ndarray], order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each shard with its share of the n-grams that end at these :func:`tokens`, and the numbers of their texts."""
+        pieces, shards = [self._codes(np.full(order, END))], []
+        for piece in filter(len, keys):
+            pieces.append(self._codes(piece))
+            shards.append(self._shard_of(np.append(pieces[-2][-1], pieces[-1][:-1]), pieces[-1]))
+        codes = np.concatenate(pieces)
+        del pieces
+        end = codes[0]
+        lengths = np.diff(np.flatnonzero(codes[order - 1 :] == end), append=len(codes) - order)
+        texts = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        for shard, at in grouped(np.concatenate(shards)):
+            grams = np.stack([codes[order - back :][at] for back in (*range(1, order), 0)])
             for nearer, farther in zip(grams, grams[1:-1]):
                 farther[nearer == end] = end
-            ends = own == END
-            yield grams, texts_before + np.cumsum(ends) - ends
-            texts_before += ends.sum()
-
-    def by_shard(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that these n-grams fall into, with their positions in order.
-
-        Lay all training tokens in a line, word by word, and cut it into shards. An n-gram falls within the
-        stretch of the word before its last, where a hash of its last word says. So all that it can back off
-        to lies in one shard, and a word that fills a third of the corpus is spread over a third of them.
-        """
-        before, common = grams[0], grams[0] < RARE
-        stretch = np.minimum(before, len(self.keys))
-        hashes = (scramble(np.where(common, grams[-1], before).view(np.uint64)) >> 1).view(np.int64)
-        lengths = self._starts[stretch + 1] - self._starts[stretch]
-        return grouped((self._starts[stretch] + hashes % lengths) // self.shard_tokens)
+            yield shard, grams, texts[at].astype(np.int64)
 
     def is_spread(self, codes: np.ndarray) -> np.ndarray:
         """Whether the n-grams that follow a word can lie in several shards."""
@@ -108,6 +98,17 @@ class Lexicon:
     def _ranks(self) -> pd.Index:
         return pd.Index(self.keys)
 
+    def _shard_of(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Lay all training tokens in a line, word by word, and cut it into shards.
+
+        An n-gram falls within the stretch of the word ``before`` its last, where a hash of the ``last`` says. So all
+        that it can back off to lies in one shard, and a word that fills a third of the corpus has a third of them.
+        """
+        stretch = np.minimum(before, len(self.keys))
+        hashes = (scramble(np.where(before < RARE, last, before).view(np.uint64)) >> 1).view(np.int64)
+        shard = (self._starts[stretch] + hashes % self._counts[stretch]) // self.shard_tokens
+        return shard.astype(np.min_scalar_type(self.shards))
+
     def _codes(self, keys: np.ndarray) -> np.ndarray:
         ranks = self._ranks.get_indexer(keys)
         return np.where(ranks < 0, keys, ranks)
@@ -127,23 +128,34 @@ def opens_run(rows: np.ndarray) -> np.ndarray:
 
 def dense(codes: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
     """Small ids in the order of the codes, the first id of a rare word, and the keys of the ids from there on."""
-    is_rare = codes >= RARE
-    ids = np.where(is_rare, 0, codes)
+    ids = codes.flatten()
+    at = np.flatnonzero(ids >= RARE)
+    rare, ranks = np.unique(ids[at], return_inverse=True)
+    ids[at] = 0
     first_rare = int(ids.max(initial=0)) + 1
-    rare, ranks = np.unique(codes[is_rare], return_inverse=True)
-    ids[is_rare] = first_rare + ranks
-    return ids, first_rare, rare
+    ids[at] = first_rare + ranks
+    return ids.reshape(codes.shape), first_rare, rare
 
 
 def ascending(grams: np.ndarray) -> np.ndarray:
-    """The order that sorts n-grams. As many rows as fit are sorted as one number."""
-    key = np.zeros(grams.shape[1], np.int64)
-    for row in grams:
-        ids, first_rare, rare = dense(row)
-        if (int(key.max(initial=0)) + 1) * (first_rare + len(rare)) >= 1 << 63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * (first_rare + len(rare)) + ids
-    return np.argsort(key)
+    """The order that sorts n-grams.
+
+    NumPy sorts numbers much faster than it finds their order. So as many rows as fit are packed into one number
+    above each n-gram's position, the last rows first, as in a radix sort.
+    """
+    order = positions = np.arange(grams.shape[1])
+    position_bits = len(positions).bit_length()
+    key, used = positions.copy(), position_bits
+    for row in grams[::-1]:
+        ids = dense(row)[0] if row.max(initial=0) >= RARE else row.astype(np.int64)
+        ids -= ids.min(initial=RARE)
+        bits = int(ids.max(initial=0)).bit_length()
+        if used + bits > 63:
+            order = order[np.sort(key) & ((1 << position_bits) - 1)]
+            key, used = positions.copy(), position_bits
+        key |= (ids if order is positions else ids[order]) << used
+        used += bits
+    return order[np.sort(key) & ((1 << position_bits) - 1)]
 
 
 def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

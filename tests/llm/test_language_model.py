@@ -95,8 +95,7 @@ def test_a_word_that_fills_a_third_of_the_corpus_crowds_no_shard():
     keys = ngrams.RARE + np.where(np.arange(300_000) % 3 == 0, 1, rng.integers(2, 20_000, 300_000))
     distinct, counts = np.unique(keys, return_counts=True)
     lexicon = ngrams.Lexicon(distinct[:100], counts[:100], len(keys), len(distinct), shard_tokens=10_000)
-    ((grams, _),) = lexicon.windows(keys, 3, len(keys))
-    assert max(len(own) for _, own in lexicon.by_shard(grams)) < 12_000
+    assert max(len(text) for _, _, text in lexicon.by_shard([keys], 3)) < 12_000
 
 
 def test_the_query_is_kneser_ney_and_beats_single_words_on_held_out_texts(spark, sample_dir):
@@ -113,7 +112,8 @@ def test_the_query_is_kneser_ney_and_beats_single_words_on_held_out_texts(spark,
 
 @pytest.mark.parametrize("order", [2, 4])
 def test_odd_rows_score_alike_however_the_model_is_cut_and_reached(spark, like_a_cluster, monkeypatch, order):
-    monkeypatch.setattr(language_model, "_BLOCK_TOKENS", 30_000)
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(language_model, "_RUN_NGRAMS", 500)
     rng = random.Random(order)
     common_pair = " ".join(f"w{number} of the" for number in range(5_000))
     known = [*odd_records(), (50, common_pair), (51, "two words " * 60_000), *((n, prose(rng, 80)) for n in range(60))]
