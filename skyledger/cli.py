@@ -13,12 +13,14 @@ from skyledger.analyses import queries as analyses
 from skyledger.models import queries as models
 from skyledger.network import queries as network
 from skyledger.operators import sampling
-from skyledger.plans import etl
+from skyledger.plans import etl, folder_sync
 from skyledger.plans import queries as plans
 from skyledger.preparation import queries as preparation
 from skyledger.quality import queries as quality
+from skyledger.quality.inventory import take_inventory
+from skyledger.sources import compaction, swap
 from skyledger.sources.csv_layouts import ENCODINGS, CsvError, Dialect
-from skyledger.sources.store import DEFAULT_MAX_FILES, StoreError, write_store
+from skyledger.sources.store import DEFAULT_MAX_FILES, FILE_BYTES, StoreError, write_store
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -62,7 +64,29 @@ def _etl(spark: SparkSession, arguments: argparse.Namespace) -> Mapping[str, Dat
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> Mapping[str, DataFrame]:
-    return etl.run_report(spark, arguments.source, arguments.store, _settings(arguments), arguments.refresh).tables
+    reuse = arguments.refresh, arguments.check_source
+    return etl.run_report(spark, arguments.source, arguments.store, _settings(arguments), *reuse).tables
+
+
+def _sync(spark: SparkSession, arguments: argparse.Namespace) -> Mapping[str, DataFrame]:
+    options = {"trust_times": not arguments.hash_all, "dialect": Dialect(arguments.encoding, arguments.separator)}
+    found = folder_sync.sync_store(spark, arguments.source, arguments.store, **options).files
+    return {"differences": found.where(found[folder_sync.STATUS] != folder_sync.UNCHANGED)}
+
+
+def _files(spark: SparkSession, arguments: argparse.Namespace) -> Mapping[str, DataFrame]:
+    return {"files": take_inventory(spark, arguments.source).files}
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> Mapping[str, DataFrame]:
+    compaction.compact(spark, arguments.store, arguments.file_mb << 20)
+    return {"folders": compaction.files_by_folder(spark, arguments.store)}
+
+
+def _leftovers(spark: SparkSession, arguments: argparse.Namespace) -> Mapping[str, DataFrame]:
+    for folder in swap.leftovers(spark, arguments.store):
+        print(folder)
+    return {}
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> Mapping[str, DataFrame]:
@@ -75,6 +99,7 @@ def _settings(arguments: argparse.Namespace) -> etl.Settings:
         infer_types=arguments.infer_types,
         max_files=arguments.max_files or None,
         partition_by=arguments.partition_by,
+        file_bytes=arguments.file_mb << 20,
     )
 
 
@@ -111,28 +136,48 @@ def _parser() -> argparse.ArgumentParser:
         )
         return sub
 
-    def add_store_arguments(sub: argparse.ArgumentParser) -> None:
-        sub.add_argument("source", help="a folder of CSV files, or a single file")
+    def add_load_arguments(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("source", help="a folder of CSV files")
         sub.add_argument("store", help="the folder of the clean Parquet table")
         sub.add_argument("--encoding", default=Dialect.encoding, choices=ENCODINGS)
         sub.add_argument("--separator", default=Dialect.separator)
+
+    def add_file_size(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="the size of file to aim at")
+
+    def add_store_arguments(sub: argparse.ArgumentParser, max_files: int) -> None:
+        add_load_arguments(sub)
+        add_file_size(sub)
         sub.add_argument(
             "--infer-types",
             action=argparse.BooleanOptionalAction,
             default=etl.Settings.infer_types,
             help="work out the types of undocumented columns instead of storing them as text",
         )
-        sub.add_argument("--max-files", type=int, default=DEFAULT_MAX_FILES, help="0 for no limit, on large inputs")
+        sub.add_argument("--max-files", type=int, default=max_files, help="0 for as many as their size calls for")
         sub.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
 
     batch = command("etl", _etl, "store a cleaned sample of the CSV files and run the seven analyses on it")
-    add_store_arguments(batch)
+    add_store_arguments(batch, DEFAULT_MAX_FILES)
     batch.add_argument("--fraction", type=float, default=sampling.FRACTION)
     batch.add_argument("--seed", type=int, default=sampling.SEED)
 
     report = command("report", _report, "the ten report tables, from the store or else from all CSV files")
-    add_store_arguments(report)
+    add_store_arguments(report, max_files=0)
     report.add_argument("--refresh", action="store_true", help="rebuild the store even if it is complete")
+    report.add_argument("--check-source", action="store_true", help="rebuild it if a CSV file has changed since")
+
+    sync = command("sync", _sync, "bring a store in step with a folder, reading only added and changed files")
+    add_load_arguments(sync)
+    sync.add_argument("--hash-all", action="store_true", help="also compare files whose size and time are unchanged")
+
+    command("files", _files, "report the files that a load would find, and repeated records").add_argument("source")
+
+    merge = command("compact", _compact, "merge the small files of a store")
+    merge.add_argument("store")
+    add_file_size(merge)
+
+    command("leftovers", _leftovers, "name the folders with what a store no longer needs").add_argument("store")
 
     query = command("query", _query, "run one query over a folder of Parquet tables")
     query.add_argument("name", choices=available_queries(), metavar="name")

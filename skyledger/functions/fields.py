@@ -67,3 +67,8 @@ def narrowest_type(mask: str) -> str:
     """The name of the first type in a :func:`fitting_types` mask; ``string`` for an empty or null one."""
     choices = " ".join(f"WHEN getbit({mask}, {bit}) = 1 THEN '{name}'" for bit, name in enumerate(INFERRED_TYPES))
     return f"CASE {choices} ELSE 'string' END"
+
+
+def type_of(mask: int | None) -> str:
+    """What :func:`narrowest_type` gives, for a mask that is already known."""
+    return next((name for bit, name in enumerate(INFERRED_TYPES) if (mask or 0) >> bit & 1), "string")

@@ -1,8 +1,8 @@
 """From a folder of CSV files to the stored clean table and the analyses of it.
 
-The files are read once for the types of their columns and once for their rows. These are counted on the way
-to the store, and every analysis reads the store, which is columnar and far smaller. Both jobs build the
-same store from the same settings, so a report reuses what a batch job over all records has left.
+The files are parsed once, for the types of all records and the rows that are drawn. Every analysis reads the
+store, which is columnar and far smaller. Both jobs build the same table from the same settings, so a report
+reuses what a batch job over all records has left.
 """
 
 import logging
@@ -11,19 +11,31 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.analyses import bundles
 from skyledger.operators import sampling
 from skyledger.preparation import cleaning
-from skyledger.sources import files
-from skyledger.sources.csv_folder import read_csv
+from skyledger.schema import MONTH, YEAR
+from skyledger.sources import files, listing
+from skyledger.sources.csv_files import CsvFiles
+from skyledger.sources.csv_folder import stage_csv
 from skyledger.sources.csv_layouts import Dialect
-from skyledger.sources.store import DEFAULT_MAX_FILES, StoreError, find_store, write_store
-from skyledger.workspace import observe
+from skyledger.sources.store import (
+    DEFAULT_MAX_FILES,
+    FILE_BYTES,
+    StoreError,
+    describe_store,
+    find_store,
+    read_attachment,
+    write_store,
+)
+from skyledger.workspace import shared_folder
 
 log = logging.getLogger(__name__)
 
+# The attachment in which a store keeps the path, size and time of each file that it was built from.
+SOURCES = "sources"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -34,19 +46,26 @@ class Settings:
     codes: Sequence[str] = cleaning.COMMERCIAL_CODES
     max_files: int | None = DEFAULT_MAX_FILES
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = (YEAR, MONTH)
+    file_bytes: int = FILE_BYTES
+
+
+# For all records: as many files as their size calls for, written without a shuffle.
+FULL_WIDTH = Settings(max_files=None)
 
 
 @dataclass(frozen=True)
 class Build:
-    """A freshly stored clean table, and the size of what went into it.
+    """A freshly stored clean table, the size of what went into it, and the documented columns that no file has.
 
-    ``rows_sampled`` is counted while reading, so it is too high if lost work had to be read again.
+    Both row counts come from committed files, so they are exact even if lost work had to be done again.
     """
 
     stages: DataFrame
     columns: int
     rows_sampled: int
     rows_kept: int
+    absent_columns: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -76,26 +95,27 @@ def build_store(
 ) -> Build:
     """Read, sample and clean the files under ``source``, and replace ``store`` with all their columns.
 
-    An earlier store is left alone if there turns out to be nothing to read.
+    An earlier store stays readable until the new one is complete, and for good if that fails.
     """
-    if files.is_within(spark, source, store):
-        raise StoreError(f"Refusing to replace {store}: it holds the source {source}.")
-    sampled = read_csv(
-        spark, source, fraction=fraction, seed=seed, infer_types=settings.infer_types, dialect=settings.dialect
-    )
-    counted, counts = observe(sampled, rows=F.count("*"))
-    stages = write_store(
-        cleaning.clean(counted, settings.codes),
-        store,
-        max_files=settings.max_files,
-        partition_by=settings.partition_by,
-        built_from=_recipe(spark, source, fraction, seed, settings),
-    )
-    rows_kept = stages.count()
-    # When no row reaches the write, Spark may drop the part of the plan that did the counting.
-    build = Build(stages, len(sampled.columns), counts.get["rows"] if rows_kept else sampled.count(), rows_kept)
-    log.info("%d columns; %d rows after sampling, %d after filtering", build.columns, build.rows_sampled, rows_kept)
-    return build
+    refuse_source_within(spark, source, store)
+    found = CsvFiles(spark, source)
+    with files.own_folder(spark, f"{shared_folder(spark)}/load") as scratch:
+        options = {"infer_types": settings.infer_types, "dialect": settings.dialect}
+        staged = stage_csv(found, f"{scratch}/records", fraction=fraction, seed=seed, **options)
+        stages = write_store(
+            cleaning.clean(staged.records, settings.codes),
+            store,
+            max_files=settings.max_files,
+            volume=staged.volume,
+            file_bytes=settings.file_bytes,
+            partition_by=settings.partition_by,
+            cluster_by=settings.cluster_by,
+            built_from=_recipe(spark, source, fraction, seed, settings),
+            attachments={SOURCES: found.listed().select(listing.STATE)},
+        )
+    sizes = len(stages.columns), staged.volume.rows, describe_store(spark, store).rows
+    log.info("%d columns; %d rows after sampling, %d after filtering", *sizes)
+    return Build(stages, *sizes, staged.absent)
 
 
 def load_or_build(
@@ -106,21 +126,34 @@ def load_or_build(
     seed: int = sampling.SEED,
     settings: Settings = Settings(),
     refresh: bool = False,
+    check_source: bool = False,
 ) -> DataFrame:
     """The clean table, from ``store`` if that is complete and was built as asked, else built anew.
 
     So a half-written store is never used, nor a sample mistaken for the whole. A store with inferred
-    types also serves a caller who does not ask for them. Reuse does not look at the source at all: pass
-    ``refresh`` when its files have changed.
+    types also serves a caller who does not ask for them. Reuse does not look at the source at all, unless
+    ``check_source`` asks to rebuild a store that :func:`is_stale`. ``refresh`` rebuilds it in any case.
     """
     recipe = _recipe(spark, source, fraction, seed, settings)
     stored = None if refresh else find_store(spark, store, recipe, recipe | {"infer_types": True})
-    if stored is None:
+    if stored is None or (check_source and is_stale(spark, source, store)):
         return build_store(spark, source, store, fraction, seed, settings).stages
     log.info("Reusing the store %s", store)
     return stored
 
 
+def is_stale(spark: SparkSession, source: str, store: str) -> bool:
+    """Whether a CSV file has come, gone or changed its size or time since ``store`` was built. None is opened."""
+    recorded = read_attachment(spark, store, SOURCES)
+    return recorded is None or listing.differ(recorded, CsvFiles(spark, source).listed())
+
+
+def refuse_source_within(spark: SparkSession, source: str, store: str) -> None:
+    """Raise if replacing ``store`` would take the source files with it."""
+    if files.is_within(spark, source, store):
+        raise StoreError(f"Refusing to replace {store}: it holds the source {source}.")
+
+
 def run_etl(
     spark: SparkSession,
     source: str,
@@ -135,11 +168,16 @@ def run_etl(
 
 
 def run_report(
-    spark: SparkSession, source: str, store: str, settings: Settings = Settings(), refresh: bool = False
+    spark: SparkSession,
+    source: str,
+    store: str,
+    settings: Settings = FULL_WIDTH,
+    refresh: bool = False,
+    check_source: bool = False,
 ) -> Report:
     """The report job: the ten report tables over every record, from the store when there is one."""
-    stages = load_or_build(spark, source, store, settings=settings, refresh=refresh)
-    report = Report(stages, stages.count(), bundles.report(stages))
+    stages = load_or_build(spark, source, store, settings=settings, refresh=refresh, check_source=check_source)
+    report = Report(stages, describe_store(spark, store).rows, bundles.report(stages))
     log.info("The clean table has %d rows and the schema %s", report.rows, stages.schema.simpleString())
     return report
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from skyledger.operators.totals import ALL_TOTALS, totals_by
 from skyledger.preparation.cleaning import clean, is_commercial
 from skyledger.schema import MONTH, PASSENGERS, VERSION, YEAR
-from skyledger.sources import files
-from skyledger.sources.store import StoreError, partition_columns, read_store, replace_partitions
+from skyledger.sources import files, swap
+from skyledger.sources.store import StoreError, describe_store, read_store, replace_partitions
 from skyledger.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,8 @@ def replace_months(reissues: DataFrame, store: str) -> int:
     written last, so a stopped run is simply repeated, and a version that is not newer changes nothing.
     """
     spark = reissues.sparkSession
-    if partition_columns(spark, store) != BY_MONTH:
+    swap.finish(spark, store)
+    if describe_store(spark, store).partition_by != BY_MONTH:
         raise StoreError(f"Months can only be replaced in a store partitioned by {BY_MONTH}, unlike {store}.")
     ledger = _ledger(spark, store)
     applied = _applied_versions(ledger)

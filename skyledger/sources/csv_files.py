@@ -10,17 +10,18 @@ import logging
 import re
 import sys
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schema import FILE_PATH, LINE_BYTES
-from skyledger.sources import files
+from skyledger.sources import files, listing, task_files
 from skyledger.sources.csv_layouts import CSV_ENDING, HEADER, CsvError
+from skyledger.sources.listing import BLOCK, PATH, SIZE
 from skyledger.workspace import Stored, checkpoint
 
 # Tasks receive this module's code with their work, so executors need not have the package installed.
@@ -28,15 +29,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
-LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CSV_ENDING}"}
-URI = "uri"
+PLACE = "place"
 
-_HIDDEN = r"(^|/)[_.]|\._COPYING_/"
+# What Spark would skip, and the endings of the files that it would unpack instead of reading them as they are.
+_HIDDEN = r"(^|/)[_.]|\._COPYING_(/|$)|(?i:\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd))$"
 
 # A line is blank unless it has a byte above the space, as in Spark's CSV reader.
 _CONTENT = r"[^\x00-\x20]"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _HIDDEN_BLOCK_BYTES = 32 << 20
+_FILES_PER_TASK = 256
 
 
 class NoCsvFiles(FileNotFoundError):
@@ -46,114 +48,113 @@ class NoCsvFiles(FileNotFoundError):
         super().__init__(f"No {CSV_ENDING} file with a header at {source}")
 
 
-def is_hidden(spark: SparkSession, source: str, paths: Sequence[str]) -> list[bool]:
-    """For each qualified path under ``source``, whether a name on the way to it hides it from Spark."""
-    root = files.qualified(spark, source) + "/"
-    below = (path.removeprefix(root) if path.startswith(root) else path.rpartition("/")[2] for path in paths)
-    return [re.search(_HIDDEN, path) is not None for path in below]
+def is_csv() -> Column:
+    """Whether a load reads the file at ``file_path``."""
+    return F.col(FILE_PATH).endswith(CSV_ENDING)
+
+
+def has_content() -> Column:
+    """Whether the ``line_bytes`` are more than a blank line."""
+    return F.decode(LINE_BYTES, "iso-8859-1").rlike(_CONTENT)
 
 
 class CsvFiles:
-    """The CSV files under ``source``, or ``only_files`` of them. Only the names of hidden ones are held here."""
+    """The ``listing`` of all files under ``source``, or of ``only_files`` there, and how many are read and skipped."""
 
     def __init__(self, spark: SparkSession, source: str, only_files: Sequence[str] | None = None):
         if only_files is None and not files.exists(spark, source):
             raise NoCsvFiles(source)
-        roots = [source] if only_files is None else only_files
-        everything = [entry for root in roots for entry in files.walk(spark, root)]
-        found = [entry for entry in everything if entry.path.endswith(CSV_ENDING)]
-        skipped = len(everything) - len(found)
-        log.info("Reading %d CSV files at %s and skipping %d other files", len(found), source, skipped)
-        if not found:
-            raise NoCsvFiles(source)
         self.spark, self.source = spark, source
-        self._roots = list(map(files.literal, roots))
-        flags = is_hidden(spark, source, [entry.path for entry in found])
-        self._hidden = [entry for entry, hidden in zip(found, flags) if hidden]
-
-    def scan(self, file_format: str, schema: str | None = None, **options: str | bool) -> DataFrame:
-        """The files that Spark can see, read by one of its own readers."""
-        reader = self.spark.read.options(**LISTING_OPTIONS, **options)
-        return reader.load(self._roots, file_format, schema)
-
-    def relative_path(self) -> Column:
-        """The path below the source of the file in column ``uri``; just its name if that is the source."""
-        scheme_and_host = r"^[^/]*(//[^/]*)?"
-        root = re.sub(scheme_and_host, "", files.qualified(self.spark, self.source))
-        unescaped = F.url_decode(F.replace(URI, F.lit("+"), F.lit("%2B")))
-        return F.regexp_replace(unescaped, f"{scheme_and_host}(\\Q{root}\\E/|.*/)", "").alias(FILE_PATH)
-
-    def is_visible(self) -> Column:
-        """Whether the file in column ``uri`` is left to Spark, whose own rule lets names like ``_a=1`` through."""
-        return ~self.relative_path().rlike(_HIDDEN) if self._hidden else F.lit(True)
-
-    def visible_lines(self) -> DataFrame:
-        """``uri`` and ``line_bytes`` of the files that are not hidden, by ``block`` and ``place`` in it."""
-        lines = self.scan("text").selectExpr(
-            f"_metadata.file_path AS {URI}",
-            f"CAST(value AS binary) AS {LINE_BYTES}",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS place",
-        )
-        return lines.where(self.is_visible())
-
-    def hidden_lines(self, records_only: bool = False) -> DataFrame | None:
-        """The same for the hidden files, if there are any; with ``records_only``, no header or blank line."""
-        limit = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        size = min(limit, _HIDDEN_BLOCK_BYTES)
-        blocks = [(entry.uri, start) for entry in self._hidden for start in range(0, entry.size, size)]
-        if not blocks:
+        self._roots = [source] if only_files is None else [f"{source}/{name}" for name in only_files]
+        hidden = F.col(FILE_PATH).rlike(_HIDDEN)
+        try:
+            self.listing = listing.list_files(
+                spark,
+                source,
+                only_files,
+                read=F.count_if(is_csv()),
+                hidden=F.count_if(hidden),
+                hidden_bytes=F.sum(F.when(hidden, F.col(SIZE))),
+                hidden_csv=F.min(F.when(hidden & is_csv(), F.col(PATH))),
+            )
+        except (PySparkException, Py4JJavaError) as error:
+            raise CsvError(f"Could not read the CSV files at {source}: {error}") from error
+        self.read = self.listing.metrics["read"]
+        self.skipped = self.listing.count - self.read
+        log.info("Reading %d CSV files at %s and skipping %d other files", self.read, source, self.skipped)
+
+    def listed(self) -> DataFrame:
+        """The listing of the files that are read."""
+        return self.listing.rows.where(is_csv())
+
+    def scan(self, file_format: str, schema: str | None, every_file: bool = False, **options: str | bool) -> DataFrame:
+        """The CSV files that are not hidden, or ``every_file`` that is not, with their ``file_path``."""
+        reader = self.spark.read.options(recursiveFileLookup=True, **options)
+        reader = reader if every_file else reader.option("pathGlobFilter", f"*{CSV_ENDING}")
+        rows = reader.load(list(map(files.literal, self._roots)), file_format, schema)
+        rows = rows.withColumn(FILE_PATH, listing.relative_path(self.spark, self.source))
+        # Spark's own rule lets names like ``_a=1`` through.
+        return rows.where(~F.col(FILE_PATH).rlike(_HIDDEN)) if self._has_hidden(every_file) else rows
+
+    def lines(self, every_file: bool = False) -> DataFrame:
+        """``file_path`` and ``line_bytes`` of the CSV files, or of ``every_file``, by ``block`` and ``place`` in it."""
+        visible, hidden = self._visible_lines(every_file), self.hidden_lines(every_file=every_file)
+        return visible if hidden is None else visible.unionByName(hidden)
+
+    def hidden_lines(self, records_only: bool = False, every_file: bool = False) -> DataFrame | None:
+        """The :meth:`lines` of the hidden files, if there are any; with ``records_only``, no header or blank line."""
+        if not self._has_hidden(every_file):
             return None
+        size = min(self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _HIDDEN_BLOCK_BYTES)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for uri, start in (row for batch in batches for row in zip(*batch.to_pydict().values())):
-                lines = _lines_from(uri, start, start + size)
+            for block in (row for batch in batches for row in batch.to_pylist()):
+                start = block[BLOCK]
+                lines = _lines_from(block[PATH], start, start + size)
                 if records_only:
                     lines = [line for line in lines if re.search(_CONTENT.encode(), line)][start == 0 :]
                 if lines:
-                    columns = [[uri] * len(lines), lines, [start] * len(lines), range(len(lines))]
-                    yield pa.record_batch(list(map(pa.array, columns)), names=[URI, LINE_BYTES, "block", "place"])
+                    columns = [[block[FILE_PATH]] * len(lines), lines, [start] * len(lines), range(len(lines))]
+                    yield pa.record_batch(list(map(pa.array, columns)), names=[FILE_PATH, LINE_BYTES, BLOCK, PLACE])
 
-        listed = self.spark.createDataFrame(pa.table(list(zip(*blocks)), names=[URI, "block"]))
-        return listed.mapInArrow(read, f"{URI} string, {LINE_BYTES} binary, block long, place long")
+        hidden = (self.listing.rows if every_file else self.listed()).where(F.col(FILE_PATH).rlike(_HIDDEN))
+        tasks = self.listing.metrics["hidden_bytes"] // size + self.listing.metrics["hidden"] // _FILES_PER_TASK
+        blocks = listing.in_blocks(hidden, size, tasks)
+        return blocks.mapInArrow(read, f"{FILE_PATH} string, {LINE_BYTES} binary, {BLOCK} long, {PLACE} long")
 
     def headers(self) -> Stored:
-        """Per file: its ``uri``, ``file_path`` and first non-blank line as ``header``, empty if it has none.
+        """Per file: its ``file_path`` and its first non-blank line as ``header``, empty if it has none.
 
         Tasks read just the start of each file. Where Arrow cannot open the files, Spark scans them instead.
         """
-        for first_lines in (self._peek_first_lines, self._scan_first_lines):
-            found = checkpoint(first_lines().select("*", self.relative_path()), unread=F.count_if(F.isnull(HEADER)))
-            if not found.metrics["unread"]:
-                return found
-        raise CsvError(f"Neither Spark nor Arrow can open hidden files such as {self._hidden[0].path}")
-
-    def _peek_first_lines(self) -> DataFrame:
-        visible = self.scan("binaryFile").selectExpr(f"_metadata.file_path AS {URI}")
-        return self._with_hidden_headers(_peeked(visible.where(self.is_visible())))
-
-    def _scan_first_lines(self) -> DataFrame:
-        filled = F.decode(LINE_BYTES, "iso-8859-1").rlike(_CONTENT)
-        first_blocks = self.visible_lines().where((F.col("block") == 0) & filled)
-        return self._with_hidden_headers(first_blocks.groupBy(URI).agg(F.min_by(LINE_BYTES, "place").alias(HEADER)))
-
-    def _with_hidden_headers(self, headers: DataFrame) -> DataFrame:
-        if not self._hidden:
-            return headers
-        return headers.union(_peeked(self.spark.createDataFrame(pa.table({URI: [file.uri for file in self._hidden]}))))
-
-
-def _opened(uri: str) -> pa.NativeFile:
-    system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="%/:@")))
-    return system.open_input_file(path)
+        tasks = self.read // _FILES_PER_TASK
+        listed = self.listed().repartition(tasks, FILE_PATH) if tasks > 1 else self.listed()
+        peeked = checkpoint(_peeked(listed), unread=F.count_if(F.isnull(HEADER)))
+        if not peeked.metrics["unread"]:
+            return peeked
+        if example := self.listing.metrics["hidden_csv"]:
+            raise CsvError(f"Neither Spark nor Arrow can open hidden files such as {example}")
+        first_blocks = self._visible_lines().where((F.col(BLOCK) == 0) & has_content())
+        return checkpoint(first_blocks.groupBy(FILE_PATH).agg(F.min_by(LINE_BYTES, PLACE).alias(HEADER)))
+
+    def _has_hidden(self, every_file: bool = False) -> bool:
+        return bool(self.listing.metrics["hidden" if every_file else "hidden_csv"])
+
+    def _visible_lines(self, every_file: bool = False) -> DataFrame:
+        return self.scan("text", None, every_file).selectExpr(
+            FILE_PATH,
+            f"CAST(value AS binary) AS {LINE_BYTES}",
+            f"_metadata.file_block_start AS {BLOCK}",
+            f"monotonically_increasing_id() AS {PLACE}",
+        )
 
 
-def _peeked(uris: DataFrame) -> DataFrame:
-    """Add each file's first non-blank line: empty if it has none, null if Arrow cannot open it."""
+def _peeked(listed: DataFrame) -> DataFrame:
+    """Each file's first non-blank line: empty if it has none, null if Arrow cannot open it."""
 
-    def first_line(uri: str) -> bytes | None:
+    def first_line(path: str) -> bytes | None:
         try:
-            with io.TextIOWrapper(_opened(uri), encoding="iso-8859-1") as text:
+            with io.TextIOWrapper(task_files.opened(path), encoding="iso-8859-1") as text:
                 lines = (line.rstrip("\n").encode("iso-8859-1").removeprefix(_BYTE_ORDER_MARK) for line in text)
                 return next((line for line in lines if re.search(_CONTENT.encode(), line)), b"")
         except (OSError, pa.ArrowException):
@@ -161,14 +162,15 @@ def _peeked(uris: DataFrame) -> DataFrame:
 
     def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column(HEADER, pa.array(list(map(first_line, batch[URI].to_pylist())), pa.binary()))
+            headers = pa.array(list(map(first_line, batch[PATH].to_pylist())), pa.binary())
+            yield pa.record_batch({FILE_PATH: batch[FILE_PATH], HEADER: headers})
 
-    return uris.mapInArrow(peek, f"{URI} string, {HEADER} binary")
+    return listed.mapInArrow(peek, f"{FILE_PATH} string, {HEADER} binary")
 
 
-def _lines_from(uri: str, start: int, stop: int) -> list[bytes]:
+def _lines_from(path: str, start: int, stop: int) -> list[bytes]:
     """The lines that begin in a range of bytes, the last one read to its end."""
-    with _opened(uri) as file:
+    with task_files.opened(path) as file:
         file.seek(max(start - 1, 0))
         data = file.read(stop - file.tell())
         while not data.endswith((b"\n", b"\r")) and (more := file.read(1 << 16)):

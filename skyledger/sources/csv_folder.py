@@ -1,20 +1,25 @@
 """Reading a folder tree of CSV files as one typed table.
 
-Tasks first read the header line of each file. All files are then read by position in one scan of Spark's
-own CSV reader, so a large file is split over many tasks and only the fields that a query uses are parsed.
-A join with the files' layouts tells which field is which.
+Tasks first list the files and read the header line of each. All files are then read by position in one scan
+of Spark's own CSV reader, so a large file is split over many tasks and only the fields that a query uses are
+parsed. A join with the files' layouts tells which field is which.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.sampling import SEED, check_fraction, random_sample
+from skyledger.functions import fields
+from skyledger.functions.names import quoted
+from skyledger.operators.sampling import SEED, check_fraction
 from skyledger.schema import FILE_PATH, LINE_BYTES, LINE_NO, STAGE_TYPES
-from skyledger.sources.csv_files import URI, CsvFiles, NoCsvFiles
+from skyledger.sources import files
+from skyledger.sources.csv_files import PLACE, CsvFiles, NoCsvFiles
 from skyledger.sources.csv_layouts import (
     HEADER,
     LAYOUT,
@@ -25,7 +30,20 @@ from skyledger.sources.csv_layouts import (
     layout_key,
     positional_schema,
 )
-from skyledger.workspace import checkpoint, scratch_table
+from skyledger.sources.listing import BLOCK
+from skyledger.sources.store import Volume
+from skyledger.workspace import checkpoint, new_folder, observe, scratch_table
+
+_TICKET = "ticket"
+
+
+@dataclass(frozen=True)
+class StagedCsv:
+    """Drawn ``records`` that lie in Parquet files, their ``volume``, and the declared columns that no file has."""
+
+    records: DataFrame
+    volume: Volume
+    absent: list[str]
 
 
 def read_csv(
@@ -47,32 +65,58 @@ def read_csv(
 
     :param fraction: the chance of each record to be drawn.
     :param infer_types: give the columns outside ``types`` the narrowest type that fits all records, drawn
-        or not, instead of keeping them as text. This reads the files once more.
+        or not, instead of keeping them as text. The files are then read at once; see :func:`stage_csv`.
     :param with_path: add each record's ``file_path``, relative to ``source``.
-    :param only_files: read just these files, which lie under ``source``.
+    :param only_files: read just the files at these relative paths.
     :raises NoCsvFiles: if there is nothing to read.
     :raises CsvError: if the files cannot be opened.
     """
-    check_fraction(fraction)
-    try:
-        found = CsvFiles(spark, source, only_files)
-        headers = found.headers()
-        filled = headers.rows.where(F.length(HEADER) > 0)
-        layouts = Layouts(distinct_headers(filled), dialect)
-        if not layouts.layouts:
-            raise NoCsvFiles(source)
-        per_file = filled.select(URI, FILE_PATH, layout_key(HEADER).alias(LAYOUT))
-        records, inferred = _records(found, layouts), {}
-        if infer_types:
-            fitting = layouts.infer_types(records, but=types, files=headers.as_lookup(per_file))
-            inferred = {row.column_name: row.data_type for row in fitting.collect()}
-        # A slot takes four bytes, where the header that was measured has one at least.
-        slotted = headers.as_lookup(layouts.with_slots(per_file), growth=5)
+    found = CsvFiles(spark, source, only_files)
+    if infer_types:
+        options = {"fraction": fraction, "seed": seed, "with_path": with_path, "dialect": dialect, "types": types}
+        return stage_csv(found, new_folder(spark, "records"), **options).records
+    with _reading(found):
+        records, layouts = _records(found, dialect, fraction, seed)
         extras = [FILE_PATH] * with_path
-        drawn = random_sample(records, fraction, seed).join(slotted, URI)
-        return drawn.selectExpr(*extras, *layouts.columns(types, extras, inferred))
-    except (PySparkException, Py4JJavaError) as error:
-        raise CsvError(f"Could not read the CSV files at {source}: {error}") from error
+        return _drawn(records, fraction).selectExpr(*extras, *layouts.columns(types, extras))
+
+
+def stage_csv(
+    found: CsvFiles,
+    folder: str,
+    *,
+    fraction: float = 1.0,
+    seed: int = SEED,
+    infer_types: bool = True,
+    with_path: bool = False,
+    dialect: Dialect = Dialect(),
+    types: Mapping[str, str] = STAGE_TYPES,
+) -> StagedCsv:
+    """Parse the files once, and keep the drawn records in a new ``folder``. The options are those of :func:`read_csv`.
+
+    A column's type is known only after the last record, so undeclared columns are kept as text and cast when
+    they are read back. On the way, every record, drawn or not, narrows a mask per column of the types that
+    still fit. Narrowing twice changes nothing, and the records are counted in the files that tasks committed,
+    so work that is lost and done again alters neither the types nor the count.
+    """
+    spark, extras = found.spark, [FILE_PATH] * with_path
+    with _reading(found):
+        records, layouts = _records(found, dialect, fraction, seed)
+        columns = layouts.column_names(types, extras)
+        unknown = [name for name in columns if infer_types and name not in types]
+        if unknown:
+            texts = f"array({', '.join(map(layouts.text_of, unknown))})"
+            masks = f"transform({texts}, text -> IF(text != '', {fields.fitting_types('text')}, NULL))"
+            narrowed = ", ".join(f"bit_and(masks[{number}])" for number in range(len(unknown)))
+            records, seen = observe(records.withColumn("masks", F.expr(masks)), masks=F.expr(f"array({narrowed})"))
+        drawn = _drawn(records, fraction).selectExpr(*extras, *layouts.columns(types, extras))
+        drawn.write.parquet(folder)
+        staged = spark.read.schema(drawn.schema).parquet(files.literal(folder))
+        volume = Volume(staged.count(), files.size_of(spark, folder))
+
+    inferred = dict(zip(map(columns.get, unknown), map(fields.type_of, seen.get["masks"]))) if unknown else {}
+    cast = (f"try_cast({quoted(name)} AS {inferred.get(name, kind)}) AS {quoted(name)}" for name, kind in staged.dtypes)
+    return StagedCsv(staged.selectExpr(*cast), volume, [name for name in types if name not in layouts.names])
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -81,31 +125,50 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     Tasks read blocks of a file without knowing how many lines came before. So the lines are stored
     with their place in the block, and the sizes of the earlier blocks are added afterwards.
     """
-    found = CsvFiles(spark, source)
-    text, hidden = found.visible_lines(), found.hidden_lines()
-    text = text if hidden is None else text.unionByName(hidden)
-    lines = scratch_table(text.select(found.relative_path(), LINE_BYTES, "block", "place"))
+    lines = scratch_table(CsvFiles(spark, source).lines())
     if not lines.count:
         raise NoCsvFiles(source)
-    up_to_block = F.sum("lines").over(Window.partitionBy(FILE_PATH).orderBy("block"))
+    up_to_block = F.sum("lines").over(Window.partitionBy(FILE_PATH).orderBy(BLOCK))
     shifts = checkpoint(
-        lines.rows.groupBy(FILE_PATH, "block")
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select(FILE_PATH, "block", (up_to_block - F.col("last_place")).alias("shift"))
+        lines.rows.groupBy(FILE_PATH, BLOCK)
+        .agg(F.count("*").alias("lines"), F.max(PLACE).alias("last_place"))
+        .select(FILE_PATH, BLOCK, (up_to_block - F.col("last_place")).alias("shift"))
     )
-    numbered = lines.rows.join(shifts.as_lookup(), [FILE_PATH, "block"])
-    return numbered.select(FILE_PATH, (F.col("place") + F.col("shift")).alias(LINE_NO), LINE_BYTES)
+    numbered = lines.rows.join(shifts.as_lookup(), [FILE_PATH, BLOCK])
+    return numbered.select(FILE_PATH, (F.col(PLACE) + F.col("shift")).alias(LINE_NO), LINE_BYTES)
 
 
-def _records(found: CsvFiles, layouts: Layouts) -> DataFrame:
-    """The ``uri`` and the fields by position of every record."""
-    dialect = layouts.dialect
+@contextmanager
+def _reading(found: CsvFiles) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raise CsvError(f"Could not read the CSV files at {found.source}: {error}") from error
+
+
+def _records(found: CsvFiles, dialect: Dialect, fraction: float, seed: int) -> tuple[DataFrame, Layouts]:
+    """The ``file_path``, ``slots`` and fields by position of every record, and the layouts that the slots are from."""
+    check_fraction(fraction)
+    headers = found.headers()
+    filled = headers.rows.where(F.length(HEADER) > 0)
+    layouts = Layouts(distinct_headers(filled), dialect)
+    if not layouts.layouts:
+        raise NoCsvFiles(found.source)
+
     # With one field that is never read, the parser fills short records with nulls without raising for each.
     schema = positional_schema(layouts.width + 1)
     scan = found.scan("csv", schema, header=True, encoding=dialect.encoding, **dialect.parser_options())
-    records = scan.selectExpr(f"_metadata.file_path AS {URI}", *layouts.fields)
-    hidden = found.hidden_lines(records_only=True)
-    if hidden is None:
-        return records
-    visible = records.where(found.is_visible())
-    return visible.union(layouts.split(hidden).select(URI, *layouts.fields))
+    # Tickets depend on where a record lies and not on any shuffle, so a task that runs again draws the same.
+    sides = [(scan, F.rand(seed))]
+    if (hidden := found.hidden_lines(records_only=True)) is not None:
+        sides.append((layouts.split(hidden), F.xxhash64(F.lit(seed), FILE_PATH, BLOCK, PLACE) / 2.0**64 + 0.5))
+    kept = [FILE_PATH, *layouts.fields, *[_TICKET] * (fraction < 1)]
+    records, *more = (side.withColumn(_TICKET, ticket).selectExpr(*kept) for side, ticket in sides)
+
+    # A slot takes four bytes, where the header that was measured has one at least.
+    slots = headers.as_lookup(layouts.with_slots(filled.select(FILE_PATH, layout_key(HEADER).alias(LAYOUT))), growth=5)
+    return (records.union(*more) if more else records).join(slots, FILE_PATH), layouts
+
+
+def _drawn(records: DataFrame, fraction: float) -> DataFrame:
+    return records.where(F.col(_TICKET) < fraction) if fraction < 1 else records

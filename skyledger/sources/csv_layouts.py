@@ -8,7 +8,7 @@ its files keep them.
 import csv
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -107,7 +107,8 @@ class Layouts:
         for layout in self.layouts:
             for position, name in enumerate(layout.names):
                 self._positions[name].setdefault(layout.key, position)
-        self._numbers = {name: number for number, name in enumerate(self._positions)}
+        self.names = list(self._positions)
+        self._numbers = {name: number for number, name in enumerate(self.names)}
 
     def split(self, lines: DataFrame) -> DataFrame:
         """Add the :attr:`fields` to lines of any layout, given as ``line_bytes``."""
@@ -135,45 +136,33 @@ class Layouts:
         choices = " ".join(f"WHEN get({SLOTS}, {at}) = {self._numbers[name]} THEN f{at}" for at in positions)
         return f"CASE {choices} END" if choices else "string(NULL)"
 
-    def columns(
-        self, types: Mapping[str, str], taken: Sequence[str] = (), inferred: Mapping[str, str] | None = None
-    ) -> list[str]:
-        """SQL for the table's columns, none of them under a name that is already ``taken``.
+    def column_names(self, types: Mapping[str, str], taken: Sequence[str] = ()) -> dict[str, str]:
+        """The table's column for each name in a header or in ``types``, none under a name that is ``taken``."""
+        names = list(dict.fromkeys([*self.names, *types]))
+        return dict(zip(names, _column_names(names, types, taken)))
 
-        Every name in ``types`` is a column of that type, even if no file has it. The values of a name in
-        ``inferred`` are known to fit its type, so their spelling is not checked again. All others are text.
-        """
-
-        def value(name: str) -> str:
-            if name in types:
-                return fields.typed(self.text_of(name), types[name])
-            return f"try_cast({self.text_of(name)} AS {(inferred or {}).get(name, 'string')})"
-
-        names = list(dict.fromkeys([*self._positions, *types]))
-        chosen = _column_names(names, types, taken)
-        return [f"{value(name)} AS {quoted(column)}" for name, column in zip(names, chosen)]
+    def columns(self, types: Mapping[str, str], taken: Sequence[str] = ()) -> list[str]:
+        """SQL for the :meth:`column_names`: those in ``types`` have that type, and all others are text."""
+        return [
+            f"{fields.typed(self.text_of(name), types.get(name, 'string'))} AS {quoted(column)}"
+            for name, column in self.column_names(types, taken).items()
+        ]
 
-    def infer_types(self, records: DataFrame, but: Collection[str] = (), files: DataFrame | None = None) -> DataFrame:
+    def infer_types(self, records: DataFrame) -> DataFrame:
         """Per name: the narrowest ``data_type`` that fits all its values, its ``files`` and ``filled`` values.
 
-        The names in ``but`` are left out. Records that lack a ``layout`` get it from ``files``, by the first
-        column of that. Each task sends one type mask per layout and position to the shuffle, never a value.
+        Each task sends one type mask per layout and position to the shuffle, never a value.
         """
         files_of = {layout.key: layout.files for layout in self.layouts}
-        wanted = {name: positions for name, positions in self._positions.items() if name not in but}
-        read = sorted({position for positions in wanted.values() for position in positions.values()}) or [0]
-        index = {position: number for number, position in enumerate(read)}
         places = [
-            {LAYOUT: key, "position": index[position], "column_name": name, "files": files_of[key]}
-            for name, positions in wanted.items()
+            {LAYOUT: key, "position": position, "column_name": name, "files": files_of[key]}
+            for name, positions in self._positions.items()
             for key, position in positions.items()
         ]
         types = {LAYOUT: pa.int64(), "position": pa.int32(), "column_name": pa.string(), "files": pa.int64()}
         named = records.sparkSession.createDataFrame(pa.Table.from_pylist(places, pa.schema(types)))
         # Built in a step of its own, the array leaves few enough columns for the rest to be compiled as one.
-        key = LAYOUT if files is None else files.columns[0]
-        values = records.selectExpr(key, f"explode(array(array({', '.join(f'f{at}' for at in read)}))) AS values")
-        values = values if files is None else values.join(files, key)
+        values = records.selectExpr(LAYOUT, f"explode(array(array({', '.join(self.fields)}))) AS values")
         fits = (
             values.selectExpr(LAYOUT, "posexplode(values) AS (position, value)")
             .where("value != ''")

@@ -3,21 +3,20 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, NamedTuple
-from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class File(NamedTuple):
-    """A file's qualified ``path``, the same escaped as a ``uri``, and its size in bytes."""
+    """A file's qualified ``path``, its size in bytes, and when it was modified, in nanoseconds."""
 
     path: str
-    uri: str
     size: int
+    modified: int
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -64,8 +63,32 @@ def walk(spark: SparkSession, path: str) -> Iterator[File]:
             if status.isDirectory():
                 waiting.append(status.getPath())
             else:
-                name = status.getPath().toString()
-                yield File(name, quote(name, safe="/:@"), status.getLen())
+                yield File(status.getPath().toString(), status.getLen(), status.getModificationTime() * 1_000_000)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Rename each file or folder, in order and never onto another. One that has been moved already is passed over."""
+    if not targets:
+        return
+    system, _ = _locate(spark, next(iter(targets)))
+    hadoop_path, made = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), set()
+    for source, target in targets.items():
+        old, new = hadoop_path(source), hadoop_path(target)
+        if system.exists(new):
+            if system.exists(old):
+                raise FileExistsError(f"Cannot move {source} onto {target}. Is another job writing there?")
+            continue
+        if (parent := target.rstrip("/").rpartition("/")[0]) not in made:
+            system.mkdirs(new.getParent())
+            made.add(parent)
+        if not system.rename(old, new):
+            raise OSError(f"Could not move {source} to {target}")
 
 
 @contextmanager

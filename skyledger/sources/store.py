@@ -1,12 +1,17 @@
-"""Plain Parquet tables that say when they are complete and what they were built from.
+"""Plain Parquet tables that say when they are complete, what they hold and what they were built from.
 
-A store is an ordinary Parquet folder that any tool can read. Once all data is written it gets a
-manifest; a folder without one is the remains of a stopped write and counts as absent.
+A store is an ordinary Parquet folder that any tool can read, with a manifest; a folder without one counts
+as absent. Every write goes to a draft first, is counted and checked there, and is then swapped in (see
+:mod:`skyledger.sources.swap`). So a write that fails or is stopped never costs the table that was there.
 """
 
 import logging
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -16,25 +21,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.names import quoted
-from skyledger.sources import files
+from skyledger.schema import FILE_PATH
+from skyledger.sources import files, listing, swap
 
 log = logging.getLogger(__name__)
 
-# The number of files that suits a stored sample.
+# The number of files that suits a stored sample, and the size of file that suits a large table.
 DEFAULT_MAX_FILES = 8
+FILE_BYTES = 128 << 20
 
 _MANIFEST = "_manifest.json"
 _JOB_MARKER = "_SUCCESS"
+_ATTACHMENTS = "_attachments"
 _QUARANTINED = "quarantined"
 _SALT = "write_salt"
 _TASKS_PER_VALUE = 8
+_ROW_GROUPS_PER_FILE = 8
 
-# The files that writing a store, finished or not, leaves in its folder and its partitions: data files,
-# markers, checksums, the store's own records, and what lies in the folders of unfinished tasks.
+_DATA_FILE = r"^([^/]+=[^/]*/)*[^_./][^/]*$"
+
+# The files that Spark's own writes, finished or not, leave in a folder and its partitions: data files,
+# markers, checksums, a store's records, and what lies in the folders of unfinished tasks.
 _STORE_FILE = re.compile(
     r"([^/]+=[^/]*/)*"
     r"(part-[^/]+\.parquet|_SUCCESS|_(started|committed)_\d+|\.[^/]+\.crc|_manifest\.json|_\w+/\d+\.json"
-    r"|(_temporary|\.spark-staging-[^/]+)/.+)"
+    r"|(_temporary|_attachments|\.spark-staging-[^/]+)/.+)"
 )
 
 
@@ -42,28 +53,64 @@ class StoreError(RuntimeError):
     """A store could not be written."""
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """What a store records about itself. ``rows`` is counted in its finished files, so no retry can inflate it."""
+
+    schema: dict[str, Any]
+    built_from: Mapping[str, Any] | None
+    partition_by: list[str]
+    cluster_by: list[str] = field(default_factory=list)
+    file_bytes: int = FILE_BYTES
+    attachments: dict[str, dict[str, Any]] = field(default_factory=dict)
+    rows: int | None = None
+
+
+@dataclass(frozen=True)
+class Volume:
+    """The measured number of some rows, and their size as Parquet."""
+
+    rows: int
+    size_bytes: int
+
+
 def write_store(
     rows: DataFrame,
     path: str,
     *,
     max_files: int | None = DEFAULT_MAX_FILES,
+    volume: Volume | None = None,
+    file_bytes: int = FILE_BYTES,
     partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
     built_from: Mapping[str, Any] | None = None,
+    attachments: Mapping[str, DataFrame] | None = None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Replace the store at ``path`` with ``rows``, mark it complete and return it read back.
 
     :param max_files: the most files to write. The default suits a sample. For a large table pass
         ``None``: every task then writes its own rows, without a shuffle.
+    :param volume: without ``max_files``, make the files about ``file_bytes`` large, but leave no core idle.
     :param partition_by: write one folder per value of these columns; ``max_files`` then does not apply.
+    :param cluster_by: sort each file by these columns, in row groups that a filter on them can skip.
     :param built_from: plain values that :func:`find_store` compares before it reuses the store.
+    :param attachments: side tables by name, which are replaced together with the rows.
+    :param check: is given the written rows, and may raise to keep them from replacing the store.
     :raises StoreError: if the write fails, or ``path`` holds something other than a store.
     """
+    rows_per_file = 0
     if partition_by:
         rows = gathered_by(rows, partition_by)
     elif max_files is not None:
         # Coalescing would save this shuffle, but leave the reading and parsing to as few tasks as files.
         rows = rows.repartition(max_files)
-    return _write(rows, path, partition_by, built_from)
+    elif volume is not None:
+        count = max(math.ceil(volume.size_bytes / file_bytes), 1)
+        rows = rows.coalesce(max(count, rows.sparkSession.sparkContext.defaultParallelism))
+        rows_per_file = math.ceil(1.5 * volume.rows / count)
+    manifest = Manifest(rows.schema.jsonValue(), built_from, list(partition_by), list(cluster_by), file_bytes)
+    return _replace(rows, path, manifest, attachments or {}, check, rows_per_file)
 
 
 def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -81,92 +128,200 @@ def write_sorted_out(rows: DataFrame, rejected: Column, path: str) -> tuple[Data
 
     One pass writes both folders, so they are complete together or not at all.
     """
-    stored = _write(rows.withColumn(_QUARANTINED, rejected), path, [_QUARANTINED], None)
+    marked = rows.withColumn(_QUARANTINED, rejected)
+    stored = _replace(marked, path, Manifest(marked.schema.jsonValue(), None, [_QUARANTINED]), {})
     return stored.where(~F.col(_QUARANTINED)).drop(_QUARANTINED), stored.where(_QUARANTINED).drop(_QUARANTINED)
 
 
-def find_store(spark: SparkSession, path: str, *built_from: Mapping[str, Any]) -> DataFrame | None:
-    """The store at ``path``, if it is complete and was built from exactly one of the things asked for."""
-    manifest = _manifest(spark, path)
-    if manifest is None or manifest["built_from"] not in built_from:
-        return None
-    return _scan(spark, path, manifest)
+def append_to_store(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to a store, all or none. Every task writes its own files, and no stored one is touched."""
+    rewrite_files(rows.sparkSession, path, [], lambda none: none.unionByName(rows, allowMissingColumns=True))
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store at ``path``, with its columns in the order and types in which they were written."""
-    return _scan(spark, path, _required_manifest(spark, path))
+def rewrite_files(
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str],
+    change: Callable[[DataFrame], DataFrame],
+    *,
+    keeps_rows: bool = False,
+    attachments: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Replace some of the :func:`data_files` with what ``change`` makes of their rows, and attachments with new ones.
+
+    Every task writes its own files. The change may add columns, which are null in all other rows, but not alter
+    or drop any. If it ``keeps_rows``, the new files are only accepted when they hold as many as the old.
+    """
+    with _draft(spark, path) as draft:
+        manifest = describe_store(spark, path)
+        old = _scan(spark, path, manifest, names)
+        new = change(old)
+        if new.dtypes[: len(old.columns)] != old.dtypes:
+            raise StoreError(f"The columns of {path} are {old.dtypes}, which {new.dtypes} does not begin with.")
+        manifest = replace(manifest, schema=new.schema.jsonValue())
+        gained = _write(new, draft, manifest).count() - old.count()
+        if keeps_rows and gained:
+            raise StoreError(f"Rewriting files of {path} would change its rows by {gained:+}.")
+        _exchange(draft, manifest, gained, names, _names_of_data_files(spark, draft.content), attachments or {})
 
 
 def replace_partitions(rows: DataFrame, path: str, emptied: Sequence[Mapping[str, int]] = ()) -> None:
-    """Replace the partitions that occur in ``rows``, and those in ``emptied`` by nothing.
+    """Replace the partitions that occur in ``rows``, and those in ``emptied`` by nothing, all or none.
 
-    No other file is touched, and repeating a stopped call ends in the same table. Columns that
-    ``rows`` lacks are null.
+    No other file is touched. Columns that ``rows`` lacks are null.
     """
     spark = rows.sparkSession
-    manifest = _required_manifest(spark, path)
-    partition_by = manifest["partition_by"]
-    columns = StructType.fromJson(manifest["schema"])
-    blank = spark.range(0, numPartitions=1).selectExpr(
-        *(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in columns)
-    )
-    aligned = blank.unionByName(rows, allowMissingColumns=True).to(blank.schema)
-    try:
-        writer = gathered_by(aligned, partition_by).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(path), mode="overwrite", partitionBy=partition_by)
-        for partition in emptied:
-            folder = "/".join(f"{column}={int(partition[column])}" for column in partition_by)
-            blank.drop(*partition_by).write.parquet(f"{path}/{folder}", mode="overwrite")
-    except (PySparkException, Py4JJavaError) as error:
-        raise StoreError(f"Could not replace partitions of {path}: {error}") from error
+    with _draft(spark, path) as draft:
+        manifest = describe_store(spark, path)
+        blank = _scan(spark, path, manifest, [])
+        aligned = blank.unionByName(rows, allowMissingColumns=True).to(blank.schema)
+        written = _write(gathered_by(aligned, manifest.partition_by), draft, manifest)
+        incoming = sorted({name.rpartition("/")[0] for name in _names_of_data_files(spark, draft.content)})
+        empty = ["/".join(f"{column}={int(values[column])}" for column in manifest.partition_by) for values in emptied]
+        outgoing = [folder for folder in sorted({*incoming, *empty}) if files.exists(spark, f"{path}/{folder}")]
+        gained = written.count() - _scan(spark, path, manifest, outgoing).count()
+        _exchange(draft, manifest, gained, outgoing, incoming, {})
 
 
-def partition_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns by which the store at ``path`` is split into folders."""
-    return _required_manifest(spark, path)["partition_by"]
+def find_store(spark: SparkSession, path: str, *built_from: Mapping[str, Any]) -> DataFrame | None:
+    """The store at ``path``, if it is complete and, where any are given, was built from exactly one of these."""
+    folders, manifest = _opened(spark, path)
+    if manifest is None or (built_from and manifest.built_from not in built_from):
+        return None
+    return reduce(DataFrame.union, (_scan(spark, folder, manifest) for folder in folders))
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], built_from: Mapping[str, Any] | None) -> DataFrame:
-    spark = rows.sparkSession
-    manifest = {"built_from": built_from, "partition_by": list(partition_by), "schema": rows.schema.jsonValue()}
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The store at ``path``, with its columns in the order and types in which they were written.
+
+    Even in the middle of a stopped swap this is a whole table, the earlier one or the new one.
+    """
+    return _required(find_store(spark, path), path)
+
+
+def describe_store(spark: SparkSession, path: str) -> Manifest:
+    """The manifest of the store at ``path``. If that has no row count, the rows are counted."""
+    manifest = _required(_opened(spark, path)[1], path)
+    return replace(manifest, rows=read_store(spark, path).count()) if manifest.rows is None else manifest
+
+
+def read_attachment(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    """A side table of the store at ``path``, if it has one of that name."""
+    folders, manifest = _opened(spark, path)
+    if name not in _required(manifest, path).attachments:
+        return None
+    reader = spark.read.schema(StructType.fromJson(manifest.attachments[name]))
+    return reader.parquet(files.literal(_located(spark, folders, f"{_ATTACHMENTS}/{name}")))
+
+
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The listing of the files that hold a store's rows."""
+    return listing.list_files(spark, path).rows.where(F.col(FILE_PATH).rlike(_DATA_FILE))
+
+
+@contextmanager
+def _draft(spark: SparkSession, path: str) -> Iterator[swap.Draft]:
     try:
-        _withdraw(spark, path)
-        rows.write.options(**options).parquet(str(path), mode="overwrite", partitionBy=list(partition_by))
-        files.write_record(spark, f"{path}/{_MANIFEST}", manifest)
+        with swap.draft(spark, path) as draft:
+            yield draft
     except (PySparkException, Py4JJavaError) as error:
         raise StoreError(f"Could not write the store {path}: {error}") from error
-    log.info("Stored %d columns in %s", len(rows.columns), path)
+
+
+def _replace(
+    rows: DataFrame,
+    path: str,
+    manifest: Manifest,
+    attachments: Mapping[str, DataFrame],
+    check: Callable[[DataFrame], None] | None = None,
+    rows_per_file: int = 0,
+) -> DataFrame:
+    spark = rows.sparkSession
+    with _draft(spark, path) as draft:
+        _refuse_other_content(spark, path)
+        written = _write(rows, draft, manifest, rows_per_file)
+        manifest = replace(manifest, rows=written.count())
+        if check:
+            check(written)
+        _complete(draft, manifest, attachments)
+        draft.replace_all()
+    log.info("Stored %d rows of %d columns in %s", manifest.rows, len(rows.columns), path)
     return _scan(spark, path, manifest)
 
 
-def _withdraw(spark: SparkSession, path: str) -> None:
-    """Make sure that ``path`` holds nothing but a store, and stop vouching for that store."""
-    if not files.exists(spark, path):
+def _exchange(
+    draft: swap.Draft,
+    manifest: Manifest,
+    gained_rows: int,
+    outgoing: Sequence[str],
+    incoming: Sequence[str],
+    attachments: Mapping[str, DataFrame],
+) -> None:
+    _complete(draft, replace(manifest, rows=manifest.rows + gained_rows), attachments)
+    # The marker goes first and comes last, so that other tools can tell when the folder alone is not whole.
+    records = [_JOB_MARKER, _MANIFEST, *(f"{_ATTACHMENTS}/{name}" for name in attachments)]
+    draft.exchange([*records, *outgoing], [*incoming, *reversed(records)])
+
+
+def _write(rows: DataFrame, draft: swap.Draft, manifest: Manifest, rows_per_file: int = 0) -> DataFrame:
+    """Write rows into a draft, and return them as its files have them."""
+    options = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        "maxRecordsPerFile": rows_per_file,
+    }
+    if manifest.cluster_by:
+        rows = rows.sortWithinPartitions(*map(quoted, dict.fromkeys([*manifest.partition_by, *manifest.cluster_by])))
+        options["parquet.block.size"] = manifest.file_bytes // _ROW_GROUPS_PER_FILE
+    rows.write.options(**options).parquet(draft.content, partitionBy=manifest.partition_by)
+    return _scan(draft.spark, draft.content, manifest)
+
+
+def _complete(draft: swap.Draft, manifest: Manifest, attachments: Mapping[str, DataFrame]) -> None:
+    for name, rows in attachments.items():
+        rows.write.parquet(f"{draft.content}/{_ATTACHMENTS}/{name}")
+    schemas = manifest.attachments | {name: rows.schema.jsonValue() for name, rows in attachments.items()}
+    files.write_record(draft.spark, f"{draft.content}/{_MANIFEST}", asdict(replace(manifest, attachments=schemas)))
+
+
+def _refuse_other_content(spark: SparkSession, path: str) -> None:
+    """Make sure that ``path`` holds nothing but a store, or the remains of a Parquet write."""
+    if not files.exists(spark, path) or _opened(spark, path)[1]:
         return
     root = files.qualified(spark, path) + "/"
     for file in files.walk(spark, path):
         if not file.path.startswith(root) or not _STORE_FILE.fullmatch(file.path.removeprefix(root)):
             raise StoreError(f"Refusing to replace {path}: {file.path} is not part of a Parquet store.")
-    if files.exists(spark, f"{path}/{_MANIFEST}"):
-        files.write_record(spark, f"{path}/{_MANIFEST}", {})
 
 
-def _manifest(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    if not files.exists(spark, f"{path}/{_JOB_MARKER}"):
-        return None
-    return files.read_record(spark, f"{path}/{_MANIFEST}") or None
+def _opened(spark: SparkSession, path: str) -> tuple[list[str], Manifest | None]:
+    folders = swap.whole_content(spark, path)
+    marker, manifest = (_located(spark, folders, name) for name in (_JOB_MARKER, _MANIFEST))
+    record = marker and manifest and files.read_record(spark, manifest)
+    return folders, Manifest(**record) if record else None
+
+
+def _located(spark: SparkSession, folders: Sequence[str], name: str) -> str | None:
+    return next((f"{folder}/{name}" for folder in folders if files.exists(spark, f"{folder}/{name}")), None)
 
 
-def _required_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
-    manifest = _manifest(spark, path)
-    if manifest is None:
+def _required(found: Any, path: str) -> Any:
+    if found is None:
         raise FileNotFoundError(f"No complete store at {path}")
-    return manifest
+    return found
+
+
+def _names_of_data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files of one write, which the driver is about to rename one by one, as it did to commit them."""
+    return sorted(data_files(spark, folder).select(FILE_PATH).toArrow()[FILE_PATH].to_pylist())
 
 
-def _scan(spark: SparkSession, path: str, manifest: Mapping[str, Any]) -> DataFrame:
-    schema = StructType.fromJson(manifest["schema"])
-    stored = spark.read.schema(schema).parquet(files.literal(path))
-    return stored.selectExpr(*map(quoted, schema.names)) if manifest["partition_by"] else stored
+def _scan(spark: SparkSession, folder: str, manifest: Manifest, names: Sequence[str] | None = None) -> DataFrame:
+    """The rows in a folder, or only in some of its files and partitions."""
+    schema = StructType.fromJson(manifest.schema)
+    if names is None:
+        stored = spark.read.schema(schema).parquet(files.literal(folder))
+    else:
+        reader = spark.read.schema(schema).option("basePath", str(folder))
+        stored = reader.parquet(*(files.literal(f"{folder}/{name}") for name in names))
+    return stored.selectExpr(*map(quoted, schema.names)) if manifest.partition_by else stored

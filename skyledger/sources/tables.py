@@ -16,6 +16,11 @@ def _read(spark: SparkSession, data_dir: str, name: str, types: Mapping[str, str
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def empty(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    """A table of these columns without rows."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in types.items()))
+
+
 def stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stages in their documented columns. Declaring these saves a job that reads the schema."""
     return _read(spark, data_dir, "flight_stages", schema.STAGE_TYPES)

@@ -28,6 +28,13 @@ def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return system, root.rstrip("/") + inner
 
 
+def entries_of(system: pyarrow.fs.FileSystem, folder: str) -> list[pyarrow.fs.FileInfo]:
+    """What lies directly in a folder, but for the checksums that Hadoop keeps beside local files."""
+    entries = system.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
+    checksums = {f".{entry.base_name}.crc" for entry in entries}
+    return [entry for entry in entries if entry.base_name not in checksums]
+
+
 def opened(path: str) -> pa.NativeFile:
     """A file opened for reading at any position."""
     system, inner = locate(path)

@@ -38,7 +38,7 @@ class DailyDepartures:
     def apply_batch(self, stages: DataFrame, batch_no: int) -> None:
         """Set the late stages of a clean batch aside and add the others to the totals."""
         late = is_filed_late(self.grace_days)
-        stages.where(late).write.parquet(job.batch_folder(self.late_table, batch_no), mode="overwrite")
+        job.append_once(stages.where(late), self.late_table, batch_no)
         on_time = stages.where(~late).withColumn(DEPARTURE_DATE, F.col(DEPARTED_AT).cast("date"))
         self.totals.add(on_time, job.STREAM_SOURCE, batch_no)
 

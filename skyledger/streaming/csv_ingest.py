@@ -7,19 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.preparation.cleaning import clean
 from skyledger.schema import FILE_PATH, STAGE_TYPES
-from skyledger.sources import files
-from skyledger.sources.csv_files import LISTING_OPTIONS, NoCsvFiles, is_hidden
+from skyledger.sources import files, tables
+from skyledger.sources.csv_files import NoCsvFiles
 from skyledger.sources.csv_folder import read_csv
 from skyledger.sources.csv_layouts import CSV_ENDING, Dialect
 from skyledger.streaming import job
+from skyledger.streaming.arrivals import arrivals
 
 log = logging.getLogger(__name__)
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# By default Spark ignores a file that is a week older than the newest, as a copied one may well be.
-_ANY_AGE = "36500d"
-
 
 class CsvIngest:
     """Appends the clean records of each new CSV file, with its ``file_path``, to ``folder/stages`` once."""
@@ -31,57 +27,37 @@ class CsvIngest:
         self.dialect = dialect
 
     def start(self, inbox: str, every: str | None = None, files_per_batch: int = 1_000) -> StreamingQuery:
-        """Watch ``inbox`` at any depth. Files must appear there whole, for instance by being renamed.
+        """Watch ``inbox`` at any depth, for files of any name and age.
 
-        A stream has one schema whereas the files do not, so it carries only their paths, at most
-        ``files_per_batch`` at a time. Each batch is then read by header, in parallel within each file.
-
-        Spark's stream does not see names that start with ``_`` or ``.``. Such files are looked for at the
-        start and after every batch, so a file that is still being written must not end in ``.csv``.
+        Files must appear there whole, for instance by being renamed; one that is still being written must not
+        end in ``.csv``. A stream has one schema whereas the files do not, so it carries only their paths. These
+        are read by header, at most ``files_per_batch`` at a time and in parallel within each file.
         """
 
-        def apply_batch(arrived: DataFrame, batch_no: int) -> None:
-            paths = [row.path for row in arrived.collect()]
-            hidden = is_hidden(self.spark, inbox, paths)
-            self.apply_batch(inbox, [path for path, skipped in zip(paths, hidden) if not skipped], batch_no)
-            self._load_hidden(inbox)
+        def load(deliveries: DataFrame, _: int) -> None:
+            for number, paths in deliveries.toLocalIterator():
+                self.apply_batch(inbox, paths, number)
 
-        self._load_hidden(inbox)
-        reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-        reader = reader.options(**LISTING_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-        arrivals = reader.load(files.literal(inbox)).select("path")
-        return job.start(arrivals.writeStream.foreachBatch(apply_batch), self.folder, every)
+        stream = arrivals(self.spark, inbox, f"{self.folder}/arrivals", CSV_ENDING, files_per_batch)
+        writer = stream.writeStream.foreachBatch(load)
+        if not every and job.was_interrupted(self.spark, self.folder):
+            # Spark catches up with such a source in a single batch, which would be just the interrupted one.
+            job.start(writer, self.folder, every).awaitTermination()
+        return job.start(writer, self.folder, every)
 
     def apply_batch(self, inbox: str, paths: list[str], batch_no: int) -> None:
-        """Load some files of ``inbox`` as one batch."""
+        """Load the files at these relative paths of ``inbox`` as one batch, unless that has been loaded."""
+        if files.exists(self.spark, job.batch_folder(self.table, batch_no)):
+            return
         try:
             records = read_csv(self.spark, inbox, only_files=paths, with_path=True, dialect=self.dialect)
         except NoCsvFiles:
             log.info("Batch %d has only empty files", batch_no)
             return
-        clean(records).write.parquet(job.batch_folder(self.table, batch_no), mode="overwrite")
-
-    def _load_hidden(self, inbox: str) -> None:
-        """Load new hidden files as a batch of a negative number. Its files are recorded first, so it can be redone."""
-        journal = files.Journal(self.spark, f"{self.folder}/hidden")
-        records = list(journal.newest_first())
-        known = {path for record in records for path in record["paths"]}
-        found = [file.path for file in files.walk(self.spark, inbox) if file.path.endswith(CSV_ENDING)]
-        new = [path for path, hidden in zip(found, is_hidden(self.spark, inbox, found)) if hidden and path not in known]
-
-        def carry_out(batch: dict) -> None:
-            self.apply_batch(inbox, batch["paths"], batch["number"])
-            journal.append({"paths": []})
-
-        if records and records[0]["paths"]:
-            carry_out(records[0])
-        if new:
-            journal.append(planned := {"paths": new, "number": -journal.next_number})
-            carry_out(planned)
+        job.append_once(clean(records), self.table, batch_no)
 
     def read(self) -> DataFrame:
         """The stages loaded so far, with every column that any file had."""
-        if not files.exists(self.spark, self.table):
-            columns = {FILE_PATH: "string", **STAGE_TYPES}
-            return self.spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+        if not any(name.startswith(job.BATCH) for name in files.names_in(self.spark, self.table)):
+            return tables.empty(self.spark, {FILE_PATH: "string"} | STAGE_TYPES)
         return self.spark.read.parquet(files.literal(self.table), mergeSchema=True).drop(job.BATCH)

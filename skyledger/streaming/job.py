@@ -1,7 +1,10 @@
 """What the streaming jobs have in common."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.sources import files, swap
+
 BATCH = "batch_no"
 STREAM_SOURCE = "stream"
 
@@ -12,6 +15,21 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
+def was_interrupted(spark: SparkSession, folder: str) -> bool:
+    """Whether the job's last run began a batch that it did not finish."""
+    begun, finished = (files.names_in(spark, f"{folder}/progress/{log}") for log in ("offsets", "commits"))
+    return max(filter(str.isdigit, begun), key=int, default=None) not in [*finished, None]
+
+
 def batch_folder(table: str, batch_no: int) -> str:
-    """A batch's own partition of an append-only table. Overwriting it makes a replay harmless."""
+    """A batch's own partition of an append-only table."""
     return f"{table}/{BATCH}={batch_no}"
+
+
+def append_once(rows: DataFrame, table: str, batch_no: int) -> None:
+    """Make ``rows`` appear whole in the batch's partition. A replayed batch finds it there, and adds nothing."""
+    spark, folder = rows.sparkSession, batch_folder(table, batch_no)
+    if not files.exists(spark, folder):
+        with swap.draft(spark, folder) as draft:
+            rows.write.parquet(draft.content)
+            draft.replace_all()

@@ -2,7 +2,7 @@
 
 import csv
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 from skyledger.schema import CARGO, FILE_PATH, LINE_BYTES, LINE_NO, PASSENGERS, STAGE_CODE, STAGE_TYPES
@@ -55,3 +55,17 @@ def clean_records(lines):
 
 def picked(records, columns):
     return [tuple(record.get(name) for name in columns) for record in records]
+
+
+def file_report(lines):
+    """Per file: its path, whether it is read, its lines, bytes, records, shared records and first partner."""
+    texts = defaultdict(list)
+    for row in sorted(lines, key=lambda row: row[LINE_NO]):
+        texts[row[FILE_PATH]].append(row[LINE_BYTES])
+    read = {path: [line for line in own[1:] if max(line, default=0) > 32] for path, own in texts.items()}
+    read = {path: Counter(own) for path, own in read.items() if path.endswith(".csv")}
+    for path, own in texts.items():
+        mine = read.get(path, Counter())
+        partners = [other for other in read if other != path and read[other].keys() & mine.keys()]
+        shared = sum(copies for line, copies in mine.items() if any(line in read[other] for other in partners))
+        yield path, path in read, len(own), sum(map(len, own)), mine.total(), shared, min(partners, default=None)

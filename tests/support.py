@@ -1,7 +1,9 @@
 """Comparing results with plain Python and with SQL."""
 
 import inspect
+import itertools
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -80,6 +82,35 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_run_by(spark, run):
+    """The final plans of everything that ``run`` executes, also on the way to a checkpoint."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList()
+        return [listed.apply(index) for index in range(listed.size())]
+
+    before = max((execution.executionId() for execution in executions()), default=-1)
+    run()
+    plans = [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before]
+    return "\n".join(map(without_initial_plans, plans))
+
+
+def without_initial_plans(plan):
+    """A plan without the initial ones, of the query and of its subqueries, that adaptive execution replaced."""
+    kept, skipping_below = [], None
+    for line in plan.splitlines():
+        depth = re.search(r"[^ :+-]|$", line).start()
+        if skipping_below is not None and depth < skipping_below:
+            skipping_below = None
+        if skipping_below is None and "== Initial Plan ==" in line:
+            skipping_below = depth
+        if skipping_below is None:
+            kept.append(line)
+    return "\n".join(kept)
+
+
 def files_under(folder):
     """The size and change time of every data file, to tell whether any was rewritten."""
     return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in Path(folder).rglob("*.parquet")}
@@ -101,3 +132,21 @@ def stopping_before(record_name):
 
     with patch.object(files, "write_record", write_or_stop), pytest.raises((Stopped, StreamingQueryException)):
         yield
+
+
+def runs_to_the_end(job, renames):
+    """Run a job, but kill it as it is about to rename anything after so many ``renames``."""
+    move, done = files.move, itertools.count()
+
+    def move_or_stop(spark, targets):
+        for source, target in targets.items():
+            if files.exists(spark, source) and next(done) == renames:
+                raise Stopped(source)
+            move(spark, {source: target})
+
+    with patch.object(files, "move", move_or_stop):
+        try:
+            job()
+        except Stopped:
+            return False
+    return True

@@ -1,16 +1,21 @@
 """The batch job and the report job, from files on disk to their results."""
 
+import dataclasses
 import logging
+import os
+import re
+from pathlib import Path
 
 import pytest
 
 from skyledger import cli
 from skyledger.plans import etl
+from skyledger.preparation import cleaning
 from skyledger.schema import FILE_PATH, STAGE_TYPES, YEAR
 from skyledger.sources.store import StoreError, read_store
 from tests import plain_csv
 from tests.invented import AWKWARD_FILES, EDGE_CSV, archive, write_files
-from tests.support import assert_same_rows, files_under, rows, stopping_before
+from tests.support import assert_same_rows, files_under, plans_run_by, rows, stopping_before
 
 CLEAN_RECORDS = [
     record | {"extra": record.get("extra") and int(record["extra"])}
@@ -42,7 +47,7 @@ def test_the_batch_job_stores_counts_and_explores(spark, source, store, caplog):
     assert f"{raw_records} rows after sampling" in caplog.text
     assert dict(build.stages.dtypes)["extra"] == "bigint"
     assert_same_rows(rows(spark.read.parquet(store), *STAGE_TYPES), plain_csv.picked(CLEAN_RECORDS, STAGE_TYPES))
-    assert len(files_under(store)) <= 8
+    assert len(spark.read.parquet(store).inputFiles()) <= 8
     assert len(result.analyses) == 7 and rows(result.analyses["market_share"])[0][:3] == (1, "AAA", 600)
 
 
@@ -77,13 +82,60 @@ def test_the_report_reuses_the_typed_store_of_a_full_batch_job(spark, source, st
 
 def test_a_stopped_build_is_built_again(spark, source, store, tmp_path):
     other = write_files(tmp_path / "other", {"a.csv": EDGE_CSV})
-    etl.load_or_build(spark, source, store)
-    with stopping_before("_manifest"):
-        etl.load_or_build(spark, other, store)
     # Made-up remains of a killed write.
     write_files(store, {"part-99999.parquet": "cut off", "_temporary/0/task_1/part-0.parquet": "cut off"})
     assert_is_the_clean_table(etl.load_or_build(spark, source, store))
+    with stopping_before("_manifest"):
+        etl.load_or_build(spark, other, store)
     assert_is_the_clean_table(spark.read.parquet(store))
+    assert etl.load_or_build(spark, other, store).count() == 11
+
+
+@pytest.mark.parametrize("fraction", [0.5, 1])
+def test_the_files_are_parsed_once_and_their_staged_copy_is_not_left_behind(spark, source, store, fraction):
+    plans = plans_run_by(spark, lambda: etl.run_etl(spark, source, store, fraction))
+    assert len(re.findall("FileScan csv", plans)) == 1
+    assert dict(read_store(spark, store).dtypes)["extra"] == "bigint"
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/load-*"))
+
+
+def test_counts_are_exact_when_shuffle_output_is_lost_in_mid_job(spark, tmp_path, store, monkeypatch):
+    clean, environment = cleaning.clean, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def clean_through_a_lost_shuffle(records, codes):
+        shuffled = clean(records, codes).repartition(3).checkpoint(eager=False)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return shuffled
+
+    monkeypatch.setattr(cleaning, "clean", clean_through_a_lost_shuffle)
+    source = write_files(tmp_path / "many", {f"{number}.csv": EDGE_CSV for number in range(30)})
+    build = etl.build_store(spark, source, store)
+    assert (build.rows_sampled, build.rows_kept, build.stages.count()) == (450, 330, 330)
+
+
+def test_the_report_job_writes_a_large_store_at_full_width_without_a_shuffle(spark, tmp_path, store, settings):
+    settings("spark.sql.files.maxPartitionBytes", "1m")
+    source = write_files(tmp_path / "many", {f"{number}.csv": EDGE_CSV for number in range(30)})
+    layout = dataclasses.replace(etl.FULL_WIDTH, file_bytes=8_000)
+    plans = plans_run_by(spark, lambda: etl.run_report(spark, source, store, layout))
+    assert len({path.name.split("-")[1] for path in Path(store).glob("part-*")}) > 8 and "RoundRobin" not in plans
+    assert read_store(spark, store).count() == 330
+
+
+def test_a_stale_store_is_noticed_on_request_without_reading_a_file(spark, tmp_path, store):
+    source = write_files(tmp_path / "csv", {"a.csv": EDGE_CSV, "_b.csv": EDGE_CSV})
+    etl.load_or_build(spark, source, store)
+    write_files(source, {"notes.txt": "no data"})
+    before = files_under(store)
+    plans = plans_run_by(spark, lambda: etl.load_or_build(spark, source, store, check_source=True))
+    assert files_under(store) == before and not re.search("FileScan (csv|text)|peek", plans)
+
+    write_files(source, {"_b.csv": EDGE_CSV.replace("AAA,1,", "AAA,0,")})
+    assert etl.load_or_build(spark, source, store).count() == 22
+    assert etl.load_or_build(spark, source, store, check_source=True).count() == 23
+    assert not etl.is_stale(spark, source, store)
+    os.rename(f"{source}/a.csv", f"{source}/a.csv.bak")
+    assert etl.is_stale(spark, source, store)
 
 
 def test_a_store_of_a_sample_or_another_source_is_built_again(spark, source, store, tmp_path):
@@ -124,3 +176,12 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, store, tmp_
     assert "No .csv file" in capsys.readouterr().err
     assert cli.main(["query", "top_airports", str(tmp_path)]) == 1
     assert "flight_stages.parquet" in capsys.readouterr().err
+
+
+def test_the_command_line_looks_after_a_store(spark, source, store, capsys):
+    assert cli.main(["files", source]) == 0
+    assert "deep/er/still/deeper/copy.csv" in capsys.readouterr().out
+    assert cli.main(["sync", source, store]) == cli.main(["compact", store]) == cli.main(["leftovers", store]) == 0
+    printed = capsys.readouterr().out
+    assert "added" in printed and ".store.replaced-" in printed
+    assert len(read_store(spark, store).inputFiles()) == 1

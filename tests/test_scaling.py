@@ -13,7 +13,7 @@ from skyledger.cli import available_queries
 from skyledger.schema import AIRLINE, FILE_PATH, PASSENGERS, STAGE_CODE, YEAR
 from skyledger.sources.csv_folder import read_csv
 from tests.invented import AWKWARD_FILES, write_files
-from tests.support import assert_same_rows, executed_plan, rows
+from tests.support import assert_same_rows, executed_plan, plans_run_by, rows, without_initial_plans
 
 ANALYSES = {name: query for name, query in available_queries().items() if query.__module__ == analyses.__name__}
 
@@ -22,35 +22,6 @@ def final_plan(df):
     return without_initial_plans(executed_plan(df))
 
 
-def plans_run_by(spark, run):
-    """The final plans of everything that ``run`` executes, also on the way to a checkpoint."""
-    history = spark._jsparkSession.sharedState().statusStore()
-
-    def executions():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = history.executionsList()
-        return [listed.apply(index) for index in range(listed.size())]
-
-    before = max((execution.executionId() for execution in executions()), default=-1)
-    run()
-    plans = [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before]
-    return "\n".join(map(without_initial_plans, plans))
-
-
-def without_initial_plans(plan):
-    """A plan without the initial ones, of the query and of its subqueries, that adaptive execution replaced."""
-    kept, skipping_below = [], None
-    for line in plan.splitlines():
-        depth = re.search(r"[^ :+-]|$", line).start()
-        if skipping_below is not None and depth < skipping_below:
-            skipping_below = None
-        if skipping_below is None and "== Initial Plan ==" in line:
-            skipping_below = depth
-        if skipping_below is None:
-            kept.append(line)
-    return "\n".join(kept)
-
-
 @pytest.mark.parametrize("name", ANALYSES)
 def test_an_analysis_scans_the_stages_once_and_stays_in_the_jvm(spark, awkward_dir, settings, name):
     settings("spark.sql.maxMetadataStringLength", "1000")

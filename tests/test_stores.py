@@ -1,12 +1,23 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.preparation.cleaning import load_clean
 from skyledger.schema import YEAR
-from skyledger.sources.store import StoreError, find_store, read_store, write_store
+from skyledger.sources import swap
+from skyledger.sources.store import (
+    StoreError,
+    Volume,
+    append_to_store,
+    describe_store,
+    find_store,
+    read_attachment,
+    read_store,
+    write_store,
+)
 from skyledger.sources.versioned import VersionedTable
 from tests.invented import write_files
-from tests.support import assert_same_rows, executed_plan, files_under, rows, stopping_before
+from tests.support import assert_same_rows, executed_plan, files_under, rows, runs_to_the_end, stopping_before
 
 
 def numbers(df):
@@ -39,13 +50,72 @@ def test_a_period_reads_only_its_years(spark, awkward_dir, tmp_path):
     assert f"PartitionFilters: [isnotnull({YEAR}" in plan
 
 
-def test_a_failed_write_is_an_error_and_leaves_no_store(spark, tmp_path):
-    write_store(spark.range(5), str(tmp_path), built_from={"run": 1})
+def test_a_failed_write_is_an_error_that_costs_nothing_and_leaves_nothing(spark, tmp_path):
+    store, failing = str(tmp_path / "store"), spark.range(9).select(F.assert_true(F.col("id") < 8).cast("int"))
     with pytest.raises(StoreError, match="Could not write"):
-        write_store(spark.range(5).select(F.assert_true(F.col("id") < 3).cast("int")), str(tmp_path))
-    assert find_store(spark, str(tmp_path), {"run": 1}) is None
+        write_store(failing, store, max_files=None)
     with pytest.raises(FileNotFoundError):
-        read_store(spark, str(tmp_path))
+        read_store(spark, store)
+
+    write_store(spark.range(5), store, built_from={"run": 1})
+    before = files_under(tmp_path)
+    with pytest.raises(StoreError, match="Could not write"):
+        write_store(failing, store, max_files=None)
+    assert numbers(find_store(spark, store, {"run": 1})) == numbers(spark.read.parquet(store)) == list(range(5))
+    assert files_under(tmp_path) == before
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_replacement_stopped_at_any_step_leaves_a_whole_table_with_its_own_attachment(spark, tmp_path, renames):
+    store = str(tmp_path / "store")
+
+    def write(count):
+        write_store(spark.range(count), store, max_files=2, attachments={"copy": spark.range(count)})
+
+    write(3)
+    assert not runs_to_the_end(lambda: write(5), renames)
+    expected = list(range(3 if renames < 2 else 5))
+    assert numbers(read_store(spark, store)) == numbers(read_attachment(spark, store, "copy")) == expected
+    assert describe_store(spark, store).rows == len(expected)
+    write(7)
+    assert numbers(spark.read.parquet(store)) == list(range(7))
+
+
+def test_a_store_can_be_rebuilt_from_itself_and_what_it_replaces_is_kept(spark, tmp_path):
+    store = str(tmp_path / "in [1]")
+    write_store(write_store(spark.range(4), store).where("id > 1"), store)
+    (kept,) = swap.leftovers(spark, store)
+    assert numbers(read_store(spark, store)) == [2, 3]
+    assert numbers(read_store(spark, f"{kept}/outgoing")) == [0, 1, 2, 3]
+    assert read_attachment(spark, store, "none") is None
+
+
+def test_the_draft_of_a_killed_job_is_ignored_and_named(spark, tmp_path):
+    # Made-up remains of a killed write.
+    write_files(tmp_path, {".store.draft-1/incoming/part-0.parquet": "cut off"})
+    assert numbers(write_store(spark.range(2), str(tmp_path / "store"))) == [0, 1]
+    assert swap.leftovers(spark, str(tmp_path / "store")) == [f"file:{tmp_path}/.store.draft-1"]
+
+
+def test_appended_rows_may_bring_columns_but_not_change_them(spark, tmp_path):
+    store = str(tmp_path / "in [1]")
+    write_store(spark.range(2).selectExpr("id", "'a b' AS part"), store, partition_by=["part"])
+    before = files_under(store)
+    append_to_store(spark.range(2, 3).selectExpr("'new' AS extra", "id"), store)
+    assert sorted(rows(read_store(spark, store))) == [(0, "a b", None), (1, "a b", None), (2, None, "new")]
+    assert before.items() < files_under(store).items() and describe_store(spark, store).rows == 3
+    with pytest.raises(StoreError, match="columns of"):
+        append_to_store(spark.range(1).selectExpr("0.5D AS id"), store)
+
+
+def test_files_follow_the_volume_and_a_period_skips_most_row_groups(spark, tmp_path):
+    wide = spark.range(120_000, numPartitions=60).selectExpr("md5(string(id)) AS text", f"int(id % 25) AS {YEAR}")
+    sizes = {"volume": Volume(120_000, 4_000_000), "file_bytes": 200_000}
+    assert write_store(wide, str(tmp_path), max_files=None, cluster_by=[YEAR], **sizes).count() == 120_000
+    assert len(files_under(tmp_path)) == max(20, min(60, spark.sparkContext.defaultParallelism))
+    footers = list(map(pq.read_metadata, files_under(tmp_path)))
+    years = [footer.row_group(n).column(1).statistics for footer in footers for n in range(footer.num_row_groups)]
+    assert sum(span.min <= 20 and span.max >= 18 for span in years) < 0.4 * len(years)
 
 
 @pytest.mark.parametrize(

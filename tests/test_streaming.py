@@ -3,9 +3,11 @@
 import os
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger.analyses import traffic
@@ -15,6 +17,7 @@ from skyledger.preparation.cleaning import clean, fill_measures, keep_commercial
 from skyledger.schema import (
     AIRLINE,
     DEPARTED_AT,
+    FILE_PATH,
     FILED_AT,
     ORIGIN,
     PASSENGERS,
@@ -24,6 +27,7 @@ from skyledger.schema import (
     YEAR,
 )
 from skyledger.sources import tables
+from skyledger.streaming import arrivals
 from skyledger.streaming.airport_daily import DailyDepartures
 from skyledger.streaming.csv_ingest import CsvIngest
 from skyledger.streaming.deduplicate import DeduplicatedStages
@@ -31,7 +35,16 @@ from skyledger.streaming.market_share import LiveMarketShare
 from skyledger.streaming.revised_totals import RevisedTotals
 from tests import plain_csv
 from tests.invented import AWKWARD_FILES, EDGE_CSV, archive, arrow_table, frame, stage, write_files
-from tests.support import assert_same_rows, commercial_stages, rows, run_sql, sql_path, stopping_before, table_records
+from tests.support import (
+    assert_same_rows,
+    commercial_stages,
+    rows,
+    run_sql,
+    runs_to_the_end,
+    sql_path,
+    stopping_before,
+    table_records,
+)
 
 
 @pytest.fixture
@@ -153,13 +166,42 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, folder):
 
 def test_a_hidden_file_alone_is_loaded_once_across_a_stop(spark, tmp_path, folder):
     inbox = write_files(tmp_path / "inbox", {"_late.csv": EDGE_CSV})
-    with stopping_before("hidden/0000000002"):
-        CsvIngest(spark, folder).start(inbox).awaitTermination()
+    with pytest.raises(StreamingQueryException):
+        runs_to_the_end(lambda: CsvIngest(spark, folder).start(inbox).awaitTermination(), renames=0)
+    assert CsvIngest(spark, folder).read().count() == 0
     for _ in range(2):
         CsvIngest(spark, folder).start(inbox).awaitTermination()
         assert CsvIngest(spark, folder).read().count() == 11
 
 
+def test_a_running_job_loads_a_lone_hidden_file(spark, tmp_path, folder):
+    query = CsvIngest(spark, folder).start(str(tmp_path / "inbox"), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        os.rename(write_files(tmp_path / "written", {"_late.csv": EDGE_CSV}), tmp_path / "inbox")
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(CsvIngest(spark, folder).read(), FILE_PATH) == [("_late.csv",)] * 11
+
+
+def test_a_poll_reads_no_earlier_delivery_and_lists_only_folders_that_changed(tmp_path, monkeypatch):
+    inbox = write_files(tmp_path / "inbox", {f"{year}/{name}": "" for year in range(5) for name in ("a.csv", "b.txt")})
+    os.utime(f"{inbox}/3", (0, 0))
+    places = f"file:{inbox}", f"file:{tmp_path}/log", ".csv", 2
+    assert arrivals.Watch(*places).poll() == 3
+
+    monkeypatch.setattr(arrivals, "_SETTLING_SECONDS", 0)
+    restarted, listed = arrivals.Watch(*places), Mock(wraps=arrivals.entries_of)
+    monkeypatch.setattr(arrivals, "_paths_of", None)
+    assert restarted.poll() == 3
+    monkeypatch.setattr(arrivals, "entries_of", listed)
+    write_files(inbox, {"3/.new.csv": ""})
+    assert restarted.poll() == restarted.poll() == 4 and listed.call_count == 1
+    assert (tmp_path / "log/3.json").read_text() == '["3/.new.csv"]'
+
+
 def test_a_reader_follows_a_job_that_keeps_running(spark, waves, folder):
     dashboard = LiveMarketShare(spark, folder)
     arriving = waves([stage()] * 4)
