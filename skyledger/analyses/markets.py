@@ -8,7 +8,18 @@ from skyledger.functions.routes import PAIR, airport_pair, joins_two_airports
 from skyledger.operators.overlap import intersections
 from skyledger.operators.series import year_before
 from skyledger.operators.totals import totals_by
-from skyledger.schema import AIRLINE, MARKET_SHARE, NATURE, POSITION, ROUTE, TOTAL_PASSENGERS, YEAR
+from skyledger.schema import (
+    AIRLINE,
+    FIRST_YEAR,
+    LAST_YEAR,
+    MARKET_SHARE,
+    NATURE,
+    POSITION,
+    ROUTE,
+    TOTAL_FLIGHTS,
+    TOTAL_PASSENGERS,
+    YEAR,
+)
 
 
 def yearly_growth(stages: DataFrame) -> DataFrame:
@@ -27,6 +38,39 @@ def yearly_growth(stages: DataFrame) -> DataFrame:
     )
 
 
+def change_by_cause(stages: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """Each airline's change in passengers from the year before, split into four effects that add up to it.
+
+    They are those of new routes, of dropped routes and, on routes flown in both years, of the number of flights
+    and of the passengers per flight. These two are told apart by what this year's flights would have carried at
+    last year's load, rounded down in exact arithmetic. The year after an airline's last also has a row.
+    """
+    in_period = stages.where(F.col(YEAR).between(first_year, last_year))
+    own = f"{TOTAL_FLIGHTS}, {TOTAL_PASSENGERS}"
+    figures = ["flights", "passengers", "flights_before", "passengers_before"]
+    in_two_years = f"stack(2, {YEAR}, {own}, 0L, 0L, {YEAR} + 1, 0L, 0L, {own}) AS ({YEAR}, {', '.join(figures)})"
+    scaled = "CAST(flights AS decimal(18)) * passengers_before"
+    at_old_load = f"({scaled} - pmod({scaled}, flights_before)) div flights_before"
+    effects = {
+        "previous_passengers": "passengers_before",
+        TOTAL_PASSENGERS: "passengers",
+        "new_routes_effect": "IF(flights_before = 0, passengers, 0)",
+        "dropped_routes_effect": "IF(flights = 0, -passengers_before, 0)",
+        "flights_effect": "coalesce(expected - passengers_before, 0)",
+        "per_flight_effect": "coalesce(passengers - expected, 0)",
+    }
+    return (
+        totals_by(in_period, [AIRLINE, *ROUTE, YEAR], TOTAL_FLIGHTS, TOTAL_PASSENGERS)
+        .selectExpr(AIRLINE, *ROUTE, in_two_years)
+        .where(F.col(YEAR).between(first_year + 1, last_year))
+        .groupBy(AIRLINE, *ROUTE, YEAR)
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .withColumn("expected", F.expr(f"IF(flights > 0 AND flights_before > 0, {at_old_load}, NULL)"))
+        .groupBy(AIRLINE, YEAR)
+        .agg(*(F.expr(f"sum({term})").alias(name) for name, term in effects.items()))
+    )
+
+
 def concentration(stages: DataFrame) -> DataFrame:
     """How concentrated each year's domestic and international market is.
 

@@ -86,6 +86,47 @@ def turnarounds(stages: DataFrame, max_minutes: int = 360) -> DataFrame:
     )
 
 
+def peak_hours(stages: DataFrame, minutes: int = 60) -> DataFrame:
+    """Per airport and year: its movements, and its busiest stretch of ``minutes`` by movements and by passengers.
+
+    A stage is a movement at its origin when it leaves, and another at its destination when it lands. A stretch
+    starts at any movement, excludes its end, and belongs to the year of its start; the earliest wins a tie.
+
+    What lies in a stretch is the difference of two running sums. The timeline is cut into days, each of which
+    also sees the first movements of the next, so a hub's year is spread over hundreds of tasks.
+    """
+    length = minutes * MINUTE_MICROS
+    if not 0 < length <= DAY_MICROS:
+        raise ValueError(f"A stretch lasts from a minute to a day, not {minutes} minutes.")
+    timeline = Window.partitionBy(AIRPORT, "day").orderBy("time")
+
+    def in_stretch(measure: str) -> Column:
+        to_end, to_start = (timeline.rangeBetween(Window.unboundedPreceding, last) for last in (length - 1, 0))
+        return F.sum(measure).over(to_end) - F.sum(measure).over(to_start) + F.col(measure)
+
+    since_midnight = F.pmod("time", F.lit(DAY_MICROS))
+    own_day = F.col("time") - since_midnight
+    days = F.when(since_midnight < length, F.array(own_day, own_day - DAY_MICROS)).otherwise(F.array(own_day))
+    both_ends = f"stack(2, {ORIGIN}, {DEPARTED_AT}, {DESTINATION}, {ARRIVED_AT}) AS ({AIRPORT}, start)"
+    return (
+        stages.selectExpr(both_ends, PASSENGERS)
+        .dropna(subset=[AIRPORT, "start"])
+        .withColumn("time", clock_micros("start"))
+        .withColumn("day", F.explode(days))
+        .groupBy(AIRPORT, "day", "time", "start")
+        .agg(F.count("*").alias("movements"), F.sum(PASSENGERS).alias(PASSENGERS))
+        .withColumns({"busy": in_stretch("movements"), "crowd": in_stretch(PASSENGERS)})
+        .where(F.col("day") == own_day)
+        .groupBy(AIRPORT, F.year("start").alias("movement_year"))
+        .agg(
+            F.sum("movements").alias("movements"),
+            F.max("busy").alias("peak_movements"),
+            F.min(F.struct(-F.col("busy"), "start"))["start"].alias("peak_start"),
+            F.max("crowd").alias("peak_passengers"),
+        )
+    )
+
+
 def connections(stages: DataFrame, min_minutes: int = 45, max_minutes: int = 240) -> DataFrame:
     """Per airline and airport: its landings, the onward flights they feed, and the landings that feed any.
 

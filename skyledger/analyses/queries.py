@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analyses import bundles, geography, markets, operations, routes, sketches, traffic, trends
+from skyledger.analyses import bundles, geography, markets, operations, routes, sketches, stability, traffic, trends
 from skyledger.preparation.cleaning import load_clean, load_commercial
 from skyledger.sources import tables
 from skyledger.sources.store import write_store
@@ -214,6 +214,21 @@ def airport_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.connections(load_commercial(spark, data_dir))
 
 
+def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's busiest sixty minutes of every year, in movements and in passengers."""
+    return operations.peak_hours(load_clean(spark, data_dir))
+
+
+def traffic_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's yearly change in passengers, split by routes, flights and passengers per flight."""
+    return markets.change_by_cause(load_clean(spark, data_dir))
+
+
+def sample_ranking_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten airlines, routes and airports of fifty disjoint 2 % samples, against the full data."""
+    return stability.ranking_stability(load_clean(spark, data_dir))
+
+
 def approx_passenger_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of passengers per stage for each airline."""
     return sketches.passenger_quantiles(load_commercial(spark, data_dir))

@@ -6,7 +6,7 @@ draws the same rows.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.schema import AIRLINE, PASSENGERS, STAGE_ID
@@ -42,9 +42,17 @@ def keyed_sample(rows: DataFrame, fraction: float = FRACTION, seed: int = SEED,
     All rows of a key are drawn together, null keys never are, and a larger fraction contains a smaller.
     """
     check_fraction(fraction)
+    return rows.where(_keyed_ticket(key, seed) < math.floor(fraction * 2**32))
+
+
+def sample_number(samples: int, seed: int = SEED, key: str = STAGE_ID) -> Column:
+    """Which of so many disjoint keyed samples a row is in; null for a null key. The first is :func:`keyed_sample`."""
+    return F.shiftright(_keyed_ticket(key, seed) * samples, 32)
+
+
+def _keyed_ticket(key: str, seed: int) -> Column:
     digest = F.md5(F.concat(F.lit(f"{seed}|"), F.col(key).cast("string")))
-    ticket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return rows.where(ticket < math.floor(fraction * 2**32))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
 def stratified_sample(rows: DataFrame, size: int = 100, seed: int = SEED, stratum: str = AIRLINE) -> DataFrame:

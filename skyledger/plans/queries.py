@@ -6,6 +6,7 @@ Each job keeps its tables in ``output_dir``, by default a new folder in the shar
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import reissues
+from skyledger.plans.current import build_current
 from skyledger.plans.revisions import RevisableStages
 from skyledger.preparation.cleaning import clean
 from skyledger.schema import CORE_COLUMNS
@@ -45,3 +46,9 @@ def replace_reissued_months(spark: SparkSession, data_dir: str, output_dir: str
 def reissue_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the latest reissue of each month changed against its first publication."""
     return reissues.differences(tables.stages(spark, data_dir), tables.reissues(spark, data_dir))
+
+
+def current_traffic_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the clean table with all reissues and revisions applied, and give its totals after each step."""
+    sources = tables.stages(spark, data_dir), tables.reissues(spark, data_dir), tables.revisions(spark, data_dir)
+    return build_current(*sources, output_dir or new_folder(spark, "current")).reconciliation

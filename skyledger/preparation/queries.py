@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import sampling
-from skyledger.preparation import cleaning, filings
+from skyledger.preparation import cleaning, filings, repairs
 from skyledger.schema import CORE_COLUMNS, FILED_AT
 from skyledger.sources import tables
 from skyledger.sources.store import write_store
@@ -48,6 +48,14 @@ def latest_filing_per_stage(spark: SparkSession, data_dir: str, unnumbered_dir:
     return filings.latest_filings(stages.select(*CORE_COLUMNS, FILED_AT))
 
 
+def repair_stages_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair miswritten codes, periods and natures, then clean, and store the rows with a log of the changes."""
+    registers = tables.airlines(spark, data_dir), tables.airports(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "repaired")
+    repaired = repairs.repair_and_store(tables.whole_stages(spark, data_dir), *registers, output_dir)
+    return repaired.stages.select(*CORE_COLUMNS, repairs.REPAIRS)
+
+
 def sample_stages(
     spark: SparkSession, data_dir: str, fraction: float = sampling.FRACTION, seed: int = sampling.SEED
 ) -> DataFrame:

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +93,55 @@ def infer_schema(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     return layouts.infer_types(records).replace("timestamp_ntz", "timestamp", "data_type")
 
 
+def column_dependencies(
+    lines: DataFrame, documented: Sequence[str] = ANALYSIS_COLUMNS, dialect: Dialect = Dialect()
+) -> DataFrame:
+    """For each ``documented`` column and each other name: how nearly the first one's text decides the second's.
+
+    Only the ``records`` with both values count. ``exceptions`` is the fewest of them to remove for every one of
+    the ``documented_values`` to go with a single value, and ``baseline_exceptions`` the fewest for there to be a
+    single value at all. ``strength`` is the share of the latter that knowing the documented value saves: 1 for a
+    name or label of it, near 0 for an unrelated column, and null for a constant one.
+
+    All pairs are counted in one scan, by three aggregates that each combine their input before it is shuffled.
+    """
+    records, layouts = _split_records(lines, dialect)
+    others = [name for name in layouts.names if name not in documented]
+
+    def texts(names: Sequence[str]) -> str:
+        return f"CAST(array({', '.join(map(layouts.text_of, names))}) AS array<string>)"
+
+    # The generator builds both arrays in a step of its own, which leaves few enough columns to compile the rest.
+    cells = (
+        layouts.with_slots(records)
+        .selectExpr(f"inline(array(struct({texts(documented)} AS keys, {texts(others)} AS texts)))")
+        .selectExpr("keys", "posexplode(texts) AS (other, text)")
+        .where("text != ''")
+        .selectExpr("other", "text", "posexplode(keys) AS (own, key)")
+        .where("key != ''")
+        .groupBy(F.expr(f"own * {len(others)} + other AS pair"), "key", "text")
+        .count()
+    )
+    figures = {
+        "records": "sum(IF(is_key, total, 0))",
+        "documented_values": "count_if(is_key)",
+        "exceptions": "sum(IF(is_key, total - commonest, 0))",
+        "baseline_exceptions": "sum(IF(is_key, total, 0)) - max(IF(is_key, 0, total))",
+    }
+    measured = (
+        cells.selectExpr("pair", "count", "stack(2, true, key, false, text) AS (is_key, value)")
+        .groupBy("pair", "is_key", "value")
+        .agg(F.sum("count").alias("total"), F.max("count").alias("commonest"))
+        .groupBy("pair")
+        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+    )
+    names = {"documented_column": [own for own in documented for _ in others], "column_name": others * len(documented)}
+    pairs = pa.table(names, pa.schema(dict.fromkeys(names, pa.string())))
+    numbered = lines.sparkSession.createDataFrame(pairs.append_column("pair", pa.array(range(len(pairs)), pa.int32())))
+    every_pair = numbered.join(measured, "pair", "left").drop("pair").fillna(0)
+    return every_pair.withColumn("strength", 1 - F.try_divide("exceptions", "baseline_exceptions"))
+
+
 def load_strictly(lines: DataFrame, output_dir: str, dialect: Dialect = Dialect()) -> StrictLoad:
     """Store well-formed records as a typed table, and the others with their bytes and a ``reason``.
 

@@ -1,5 +1,6 @@
 """What each column holds, and how much exact repeats add to the totals."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,18 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def column_types(rows: DataFrame, name: str = "data_type") -> DataFrame:
+    """Each ``column_name`` with its type under ``name``. A timestamp is called so with or without a zone."""
+    types = [data_type.removesuffix("_ntz") for _, data_type in rows.dtypes]
+    return rows.sparkSession.createDataFrame(pa.table({"column_name": rows.columns, name: types}))
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Per column: its ``data_type``, its ``filled`` values, and how many of them are distinct in that type."""
+    counts = "total_rows - null_count AS filled", "distinct_count AS distinct_values"
+    return column_types(rows).join(column_profile(rows).selectExpr("column_name", *counts), "column_name")
+
+
 def repeated_row_impact(stages: DataFrame) -> DataFrame:
     """Per airline and year with exact repeats: its traffic, and the part that surplus copies add.
 

@@ -63,3 +63,8 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load the archived CSV files strictly, and list the malformed records with their place and reason."""
     load = csv_audit.load_strictly(tables.csv_lines(spark, data_dir), output_dir or new_folder(spark, "strict-load"))
     return load.quarantined.select(FILE_PATH, LINE_NO, csv_audit.REASON)
+
+
+def csv_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each undocumented column of the archived CSV files merely describes a documented one."""
+    return csv_audit.column_dependencies(tables.csv_lines(spark, data_dir))
