@@ -69,6 +69,11 @@ def narrowest_type(mask: str) -> str:
     return f"CASE {choices} ELSE 'string' END"
 
 
-def type_of(mask: int | None) -> str:
-    """What :func:`narrowest_type` gives, for a mask that is already known."""
-    return next((name for bit, name in enumerate(INFERRED_TYPES) if (mask or 0) >> bit & 1), "string")
+def ruled_out(text: str) -> str:
+    """The complement of :func:`fitting_types`, as an ASCII character. No value fits every type, so it is never 0."""
+    return f"char({(1 << len(INFERRED_TYPES)) - 1} - {fitting_types(text)})"
+
+
+def type_left(misfits: int) -> str:
+    """The narrowest type after the bitwise OR of :func:`ruled_out` over a column; ``string`` if it has no values."""
+    return next((name for bit, name in enumerate(INFERRED_TYPES) if misfits and not misfits >> bit & 1), "string")

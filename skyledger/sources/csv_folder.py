@@ -23,6 +23,7 @@ from skyledger.sources.csv_files import PLACE, CsvFiles, NoCsvFiles
 from skyledger.sources.csv_layouts import (
     HEADER,
     LAYOUT,
+    SLOTS,
     CsvError,
     Dialect,
     Layouts,
@@ -34,7 +35,8 @@ from skyledger.sources.listing import BLOCK
 from skyledger.sources.store import Volume
 from skyledger.workspace import checkpoint, new_folder, observe, scratch_table
 
-_TICKET = "ticket"
+_TICKET, _TEXTS = "ticket", "texts"
+_BITMAP_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -94,29 +96,38 @@ def stage_csv(
 ) -> StagedCsv:
     """Parse the files once, and keep the drawn records in a new ``folder``. The options are those of :func:`read_csv`.
 
-    A column's type is known only after the last record, so undeclared columns are kept as text and cast when
-    they are read back. On the way, every record, drawn or not, narrows a mask per column of the types that
-    still fit. Narrowing twice changes nothing, and the records are counted in the files that tasks committed,
-    so work that is lost and done again alters neither the types nor the count.
+    A column's type is known only after the last record, so the fields are kept as text and cast when they are
+    read back. On the way, every record, drawn or not, rules out the types that its values do not fit. Doing that
+    twice changes nothing, and the records are counted in the files that tasks committed, so work that is lost
+    and done again alters neither the types nor the count.
     """
     spark, extras = found.spark, [FILE_PATH] * with_path
     with _reading(found):
-        records, layouts = _records(found, dialect, fraction, seed)
-        columns = layouts.column_names(types, extras)
-        unknown = [name for name in columns if infer_types and name not in types]
-        if unknown:
-            texts = f"array({', '.join(map(layouts.text_of, unknown))})"
-            masks = f"transform({texts}, text -> IF(text != '', {fields.fitting_types('text')}, NULL))"
-            narrowed = ", ".join(f"bit_and(masks[{number}])" for number in range(len(unknown)))
-            records, seen = observe(records.withColumn("masks", F.expr(masks)), masks=F.expr(f"array({narrowed})"))
-        drawn = _drawn(records, fraction).selectExpr(*extras, *layouts.columns(types, extras))
+        records, layouts = _records(found, dialect, fraction, seed, as_array=True)
+        # A byte per column, with a bit for each type that is ruled out. One bitmap holds so many of them.
+        misfits = f"transform({_TEXTS}, text -> IF(text != '', {fields.ruled_out('text')}, char(0)))"
+        starts = range(1, len(layouts.names) + 1, _BITMAP_BYTES)
+        merged = F.concat(*(F.bitmap_or_agg(F.col("misfits").substr(start, _BITMAP_BYTES)) for start in starts))
+        if infer_types:
+            records = records.withColumn("misfits", F.array_join(F.expr(misfits), "").cast("binary"))
+            records, seen = observe(records, misfits=merged)
+        texts = (f"{_TEXTS}[{number}] AS text_{number}" for number in range(len(layouts.names)))
+        drawn = _drawn(records, fraction).selectExpr(*extras, *texts)
         drawn.write.parquet(folder)
         staged = spark.read.schema(drawn.schema).parquet(files.literal(folder))
         volume = Volume(staged.count(), files.size_of(spark, folder))
 
-    inferred = dict(zip(map(columns.get, unknown), map(fields.type_of, seen.get["masks"]))) if unknown else {}
-    cast = (f"try_cast({quoted(name)} AS {inferred.get(name, kind)}) AS {quoted(name)}" for name, kind in staged.dtypes)
-    return StagedCsv(staged.selectExpr(*cast), volume, [name for name in types if name not in layouts.names])
+    inferred = dict(zip(layouts.names, map(fields.type_left, seen.get["misfits"]))) if infer_types else {}
+    numbers = {name: number for number, name in enumerate(layouts.names)}
+
+    def value(name: str) -> str:
+        text = f"text_{numbers[name]}" if name in numbers else "string(NULL)"
+        if name in types:
+            return fields.typed(text, types[name])
+        return f"try_cast({text} AS {inferred.get(name, 'string')})"
+
+    columns = (f"{value(name)} AS {quoted(column)}" for name, column in layouts.column_names(types, extras).items())
+    return StagedCsv(staged.selectExpr(*extras, *columns), volume, [name for name in types if name not in numbers])
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -146,8 +157,14 @@ def _reading(found: CsvFiles) -> Iterator[None]:
         raise CsvError(f"Could not read the CSV files at {found.source}: {error}") from error
 
 
-def _records(found: CsvFiles, dialect: Dialect, fraction: float, seed: int) -> tuple[DataFrame, Layouts]:
-    """The ``file_path``, ``slots`` and fields by position of every record, and the layouts that the slots are from."""
+def _records(
+    found: CsvFiles, dialect: Dialect, fraction: float, seed: int, as_array: bool = False
+) -> tuple[DataFrame, Layouts]:
+    """The ``file_path``, ``slots`` and fields by position of every record, and the layouts that the slots are from.
+
+    Where no field will be pruned, they are better taken ``as_array``, in the order of the layouts' names. That
+    keeps the rows narrow, so Spark does not generate code for a hundred columns at every step.
+    """
     check_fraction(fraction)
     headers = found.headers()
     filled = headers.rows.where(F.length(HEADER) > 0)
@@ -162,12 +179,19 @@ def _records(found: CsvFiles, dialect: Dialect, fraction: float, seed: int) -> t
     sides = [(scan, F.rand(seed))]
     if (hidden := found.hidden_lines(records_only=True)) is not None:
         sides.append((layouts.split(hidden), F.xxhash64(F.lit(seed), FILE_PATH, BLOCK, PLACE) / 2.0**64 + 0.5))
-    kept = [FILE_PATH, *layouts.fields, *[_TICKET] * (fraction < 1)]
+    values = [f"array({', '.join(layouts.fields)}) AS {_TEXTS}"] if as_array else layouts.fields
+    kept = [FILE_PATH, *values, *[_TICKET] * (fraction < 1)]
     records, *more = (side.withColumn(_TICKET, ticket).selectExpr(*kept) for side, ticket in sides)
+    records = records.union(*more) if more else records
 
     # A slot takes four bytes, where the header that was measured has one at least.
-    slots = headers.as_lookup(layouts.with_slots(filled.select(FILE_PATH, layout_key(HEADER).alias(LAYOUT))), growth=5)
-    return (records.union(*more) if more else records).join(slots, FILE_PATH), layouts
+    per_file, growth = layouts.with_slots(filled.select(FILE_PATH, layout_key(HEADER).alias(LAYOUT))), 5
+    if not as_array:
+        return records.join(headers.as_lookup(per_file, growth), FILE_PATH), layouts
+    places = f"transform(sequence(0, {len(layouts.names) - 1}), name -> int(array_position({SLOTS}, name)) - 1)"
+    growth = 1 + 5 * len(layouts.names) * headers.count / headers.size_bytes
+    placed = records.join(headers.as_lookup(per_file.selectExpr(FILE_PATH, f"{places} AS places"), growth), FILE_PATH)
+    return placed.withColumn(_TEXTS, F.expr(f"transform(places, at -> get({_TEXTS}, at))")).drop("places"), layouts
 
 
 def _drawn(records: DataFrame, fraction: float) -> DataFrame:
