@@ -1,6 +1,7 @@
 """Running Python over texts in batches of bounded size."""
 
 import gc
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
@@ -18,6 +19,7 @@ _ROW_BYTES = 256
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TRANSFER_BYTES = 4 << 20
 _LONGEST_REMEMBERED_KEY = 64
+_WHOLE_WORDS = re.compile(rb"(?s).{1,%d}\S*" % BATCH_BYTES)
 
 
 class Memo(dict):
@@ -59,6 +61,11 @@ def slices(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def cut_between_words(text: bytes) -> list[bytes]:
+    """A text in one or more parts of about the size of a batch."""
+    return _WHOLE_WORDS.findall(text) or [b""]
+
+
 def regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """A task's rows in tables of about ``size`` bytes of ``text``, whatever the size of the batches they came in."""
     waiting, room = [], size

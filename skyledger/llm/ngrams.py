@@ -4,7 +4,6 @@ A set of n-grams is a matrix with a column for each. Its rows are the words befo
 the word itself. In ascending order of those rows, the contexts of every length are runs.
 """
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 
-from skyledger.llm.batches import BATCH_BYTES, slices
+from skyledger.llm.batches import cut_between_words, slices
 from skyledger.llm.words import Words, bounds_of, scramble
 
 # A word's key is a hash of at least this value. Codes below it are the ranks of common words.
@@ -23,14 +22,12 @@ RARE = 1 << 62
 # The key of the token that ends a text, and stands for whatever lies before its start.
 END = RARE
 
-_WHOLE_WORDS = re.compile(rb"(?s).{1,%d}\S*" % BATCH_BYTES)
-
 
 def tokens(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
     """The keys of each text's words, with A to Z lower-cased, and after each text :data:`END`, piece by piece."""
     for *short, last in (chunk[rows].to_pylist() for chunk in texts.chunks for rows in slices(chunk)):
         # Only the last text of a slice can be long.
-        first, *rest = _WHOLE_WORDS.findall(last) or [b""]
+        first, *rest = cut_between_words(last)
         yield _keys([*short, first])
         yield from (_keys([piece]) for piece in rest)
         yield np.array([END])

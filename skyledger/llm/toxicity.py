@@ -5,9 +5,10 @@ The vocabulary holds the terms that are markedly commoner in toxic examples; wit
 would share a topic and not a tone. The neighbours by cosine are exact. They come from an inverted index
 that knows each term's highest weight in each block of examples (Ding and Suel, "Faster Top-k Document
 Retrieval Using Block-Max Indexes", 2011), and so skips blocks that cannot hold one. They vote by their
-nearness, and the vote is calibrated on examples that had no part in the vocabulary or the index.
+nearness. The rule of the vote and its calibration are fitted by cross-validation within the labelled sample.
 """
 
+import itertools
 import math
 import string
 from collections.abc import Callable, Iterator, Sequence
@@ -20,22 +21,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import as_bytes, bound_transfers, lists, over_texts, slices, struct, with_fields
+from skyledger.llm.batches import (
+    as_bytes,
+    bound_transfers,
+    cut_between_words,
+    lists,
+    over_texts,
+    slices,
+    struct,
+    with_fields,
+)
 from skyledger.llm.labelled import SampleBound, labelled_sample, sigmoid
 from skyledger.llm.words import Words, bounds_of, owners, ranges, tally, windows
 
 NEIGHBOURS = 15
-MAX_TERMS = 4096
 THRESHOLD = 0.7
 
 # A term is selected if a G-test passes at the 0.1 % level, and it is this many times as common in toxic texts.
 _LEAST_G, _LEAST_LIFT = 10.83, 8
 _FOLDS = 5
-_BLOCK_EXAMPLES = 64
 
-# The weight of a standing vote for "clean", which a few faint neighbours cannot outweigh. A text can match by
-# chance on few terms, so at this many the weight doubles, and it rises further below.
-_PRIOR_VOTE, _FEW_TERMS = 2, 4
+# A block has so many examples, or more where the index would otherwise hold more than so many bounds.
+_BLOCK_EXAMPLES, _MOST_BOUNDS = 64, 1 << 22
+
+# The values that are tried for both constants of the standing vote.
+_STANDING_CHOICES = (0, *(2.0**power for power in range(-3, 6)))
 
 _BREAKS = (string.punctuation + string.whitespace).encode()
 _TO_LINE_FEEDS = bytes.maketrans(_BREAKS, b"\n" * len(_BREAKS))
@@ -53,10 +63,12 @@ class Vectors:
     @classmethod
     def counted(cls, texts: Sequence[bytes], vocabulary: pd.Index) -> "Vectors":
         """How often each text holds each term of the vocabulary."""
-        terms, owner = _occurrences(texts)
-        numbers, width = vocabulary.get_indexer(terms), max(len(vocabulary), 1)
-        found = np.flatnonzero(numbers >= 0)
-        keys, counts = tally(owner[found] * width + numbers[found])
+        cells, width = [], max(len(vocabulary), 1)
+        for terms, owner in _occurrences(texts):
+            numbers = vocabulary.get_indexer(terms)
+            found = np.flatnonzero(numbers >= 0)
+            cells.append(owner[found] * width + numbers[found])
+        keys, counts = tally(np.concatenate(cells))
         return cls(np.searchsorted(keys, np.arange(len(texts) + 1) * width), keys % width, counts)
 
     def weighted(self, idf: np.ndarray) -> "Vectors":
@@ -75,7 +87,7 @@ class Vectors:
 
 
 class BlockMaxIndex:
-    """Posting lists cut at every ``_BLOCK_EXAMPLES`` examples, with the highest weight in each cut."""
+    """Posting lists cut at the ends of blocks of examples, with the highest weight in each cut."""
 
     def __init__(self, examples: Vectors, terms: int):
         # Examples with the same heaviest term share blocks, which keeps the other blocks' bounds low.
@@ -84,9 +96,10 @@ class BlockMaxIndex:
         self._rows = filled[np.argsort(heaviest, kind="stable")]
         examples = examples.take(self._rows)
 
-        self._blocks = math.ceil(len(filled) / _BLOCK_EXAMPLES)
+        block_examples = max(_BLOCK_EXAMPLES, math.ceil(len(filled) * terms / _MOST_BOUNDS))
+        self._blocks = math.ceil(len(filled) / block_examples)
         slots = owners(examples.bounds)
-        cuts = examples.terms * self._blocks + slots // _BLOCK_EXAMPLES
+        cuts = examples.terms * self._blocks + slots // block_examples
         order = np.argsort(cuts, kind="stable")
         self._slots, self._weights = slots[order].astype(np.int32), examples.values[order]
         self._starts = np.searchsorted(cuts[order], np.arange(terms * self._blocks + 1)).astype(np.int32)
@@ -124,16 +137,46 @@ class BlockMaxIndex:
         return Vectors(bounds_of(sizes), np.concatenate(rows), np.concatenate(cosines))
 
 
+@dataclass(frozen=True)
+class Vote:
+    """How the :func:`_ballots` of a text become its chance of being toxic.
+
+    Beside the neighbours there is a ``standing`` vote for clean, which faint ones cannot outweigh. A text can match
+    by chance on few terms, so ``on_few_terms`` more is shared by its terms. A logistic curve calibrates the result.
+    """
+
+    standing: float
+    on_few_terms: float
+    intercept: float = 0
+    slope: float = 0
+
+    @classmethod
+    def fitted(cls, ballots: np.ndarray, labels: np.ndarray) -> "Vote":
+        """The vote of least log loss."""
+        rules = itertools.starmap(cls, itertools.product(_STANDING_CHOICES, repeat=2))
+        votes = (cls(rule.standing, rule.on_few_terms, *_calibration(rule.share(ballots), labels)) for rule in rules)
+        return min(votes, key=lambda vote: np.logaddexp(0, (1 - 2 * labels) * vote.logit(ballots)).sum())
+
+    def share(self, ballots: np.ndarray) -> np.ndarray:
+        """The toxic share of the votes on each text."""
+        toxic, cast, terms = ballots
+        return toxic / np.maximum(cast + self.standing + self.on_few_terms / np.maximum(terms, 1), 1e-12)
+
+    def logit(self, ballots: np.ndarray) -> np.ndarray:
+        """The log odds of each text being toxic."""
+        return self.intercept + self.slope * self.share(ballots)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vocabulary with its ``idf``, the indexed examples, and the intercept and slope that calibrate a vote."""
+    """The vocabulary with its ``idf``, the indexed examples, and how their votes count."""
 
     vocabulary: np.ndarray
     idf: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
-    calibration: np.ndarray
+    vote: Vote
     neighbours: int
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -141,7 +184,8 @@ class ToxicityModel:
 
         Whole texts are scored, each row on its own and without a shuffle. A text without any term of the
         vocabulary, such as a null or empty one, has no evidence and the lowest score. Of equally near
-        examples, those with the smaller ids vote.
+        examples, those with the smaller ids vote. A very long text is counted part by part, with the same result.
+        An empty table gives no rows.
         """
 
         def prepare() -> Callable[[list[bytes]], pa.Array]:
@@ -151,7 +195,7 @@ class ToxicityModel:
                 vectors = Vectors.counted(texts, vocabulary).weighted(self.idf)
                 found = self.index.search(vectors, self.neighbours)
                 voters = struct(doc_id=self.doc_ids[found.terms], label=self.labels[found.terms], cosine=found.values)
-                score = sigmoid(self.calibration[0] + self.calibration[1] * _votes(vectors, found, self.labels))
+                score = sigmoid(self.vote.logit(_ballots(vectors, found, self.labels)))
                 return struct(score=score, evidence=lists(found.bounds, voters))
 
             return judge
@@ -166,20 +210,16 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    neighbours: int = NEIGHBOURS,
-    max_terms: int = MAX_TERMS,
-    bound: SampleBound = SampleBound(),
+    docs: DataFrame, labels: DataFrame, neighbours: int = NEIGHBOURS, bound: SampleBound = SampleBound()
 ) -> ToxicityModel:
     """Index a :func:`labelled_sample` within ``bound``. Document frequencies are counted over all of ``docs``.
 
-    The vocabulary has the ``max_terms`` most telling terms at most. If it is empty, as with no labels or
+    The vocabulary has every term of the sample that leans to toxic. If it is empty, as with no labels or
     only one kind, every score is about the smoothed share of label 1.
     """
     bound_transfers(docs.sparkSession)
     sample = labelled_sample(docs, labels, bound).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
-    vocabulary, selected = _telling_terms(sample, max_terms)
+    vocabulary, selected = _telling_terms(sample)
     idf = _inverse_frequencies(docs, vocabulary)
 
     def prepare() -> Callable[[list[bytes]], pa.Array]:
@@ -197,18 +237,26 @@ def fit_toxicity(
     bounds = bounds_of(pc.list_value_length(table["found.terms"]).to_numpy())
     counts = Vectors(bounds, *(pc.list_flatten(table[name]).to_numpy() for name in ("found.terms", "found.counts")))
 
-    votes = np.zeros(len(marks))
+    ballots = np.zeros((3, len(marks)))
     for fold in range(_FOLDS):
         vectors = counts.weighted(idf * selected[:, fold])
         held, others = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
         index, asking = BlockMaxIndex(vectors.take(others), len(idf)), vectors.take(held)
-        votes[held] = _votes(asking, index.search(asking, neighbours), marks[others])
+        ballots[:, held] = _ballots(asking, index.search(asking, neighbours), marks[others])
     idf = idf * selected[:, _FOLDS]
     index = BlockMaxIndex(counts.weighted(idf), len(idf))
-    return ToxicityModel(vocabulary, idf, index, doc_ids, marks, _calibration(votes, marks), neighbours)
+    return ToxicityModel(vocabulary, idf, index, doc_ids, marks, Vote.fitted(ballots, marks), neighbours)
+
+
+def _occurrences(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The :func:`_terms` of a batch. Only its last text can be long; all but the start of that follows in parts."""
+    start, *rest = cut_between_words(texts[-1])
+    yield _terms([*texts[:-1], start])
+    for terms, owner in (_terms([part]) for part in rest):
+        yield terms, owner + len(texts) - 1
 
 
-def _occurrences(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Every term as a 64-bit number, and the text that it stands in. A piece may include a word's two edges."""
     words = Words.of([text.decode(errors="replace").casefold().encode().translate(_TO_LINE_FEEDS) for text in texts])
     inside = words.data[: words.offsets[-1]] != ord("\n")
@@ -217,13 +265,17 @@ def _occurrences(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return terms, np.concatenate([owners(np.searchsorted(at, words.offsets - 1)), owners(words.bounds)])
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Terms, and for each whether it is selected without each fold in turn and, last, with all of them."""
     groups = [f"group_{number}" for number in range(2 * _FOLDS)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            terms, owner = _occurrences(part["text"].to_pylist())
+            found = _occurrences(part["text"].to_pylist())
+            (terms, owner), further = next(found), np.empty(0, np.int64)
+            for more, _ in found:
+                further = pd.unique(np.append(further, more))
+            terms, owner = np.append(terms, further), np.append(owner, np.full(len(further), len(part) - 1))
             numbers, distinct = pd.factorize(terms)
             number, owner = np.divmod(tally(numbers * len(part) + owner)[0], len(part))
             cells = part["group"].to_numpy()[owner] * len(distinct) + number
@@ -243,14 +295,13 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
         .groupBy("term")
         .agg(*(F.sum(group).alias(group) for group in groups))
         .where(f"{' + '.join(groups[1::2])} > 1")
-        .select("term", F.array(*map(g_without, range(_FOLDS + 1))).alias("g"))
-        .orderBy(F.array_max("g").desc(), "term")
-        .limit(max_terms)
+        # The generator keeps the filter from repeating the long expression.
+        .select("term", F.explode(F.array(F.array(*map(g_without, range(_FOLDS + 1))))).alias("g"))
+        .where(F.array_max("g") >= _LEAST_G)
         .toArrow()
+        .sort_by("term")
     )
-    selected = pc.list_flatten(chosen["g"]).to_numpy().reshape(-1, _FOLDS + 1) >= _LEAST_G
-    used = selected.any(axis=1)
-    return chosen["term"].to_numpy()[used], selected[used]
+    return chosen["term"].to_numpy(), pc.list_flatten(chosen["g"]).to_numpy().reshape(-1, _FOLDS + 1) >= _LEAST_G
 
 
 def _g_statistic(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -> Column:
@@ -286,12 +337,11 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
-def _votes(texts: Vectors, neighbours: Vectors, labels: np.ndarray) -> np.ndarray:
-    """The toxic share of each text's neighbours, each weighing its squared cosine."""
+def _ballots(texts: Vectors, neighbours: Vectors, labels: np.ndarray) -> np.ndarray:
+    """Per text: the weight of its toxic neighbours and of all, each its squared cosine, and its number of terms."""
     owner, rows, weights = owners(neighbours.bounds), len(neighbours.bounds) - 1, neighbours.values**2
     toxic = np.bincount(owner, weights * labels[neighbours.terms], rows)
-    standing = _PRIOR_VOTE * (1 + _FEW_TERMS / np.maximum(np.diff(texts.bounds), 1))
-    return toxic / (standing + np.bincount(owner, weights, rows))
+    return np.array([toxic, np.bincount(owner, weights, rows), np.diff(texts.bounds)])
 
 
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -1,5 +1,8 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import quality, queries, toxicity
 from skyledger.llm.labelled import SampleBound, labelled_sample
-from skyledger.llm.words import bounds_of
+from skyledger.llm.words import Words, bounds_of
 from tests.llm.corpus import area_under_curve, documents, insulting, labels, odd_records, prose, stored, with_clashes
 from tests.support import assert_same_rows, records, rows
 
@@ -93,6 +96,21 @@ def test_the_sum_of_squares_identity_gives_all_pairs():
         assert logit == pytest.approx(0.3 + sum(row[0] for row in own) + pairs, abs=1e-4)
 
 
+def test_a_quality_score_is_the_sum_over_all_pairs_of_the_features_of_its_text(spark):
+    given = marked_records()
+    model = quality.fit_quality(documents(spark, given), marks(spark))
+    machine, first_statistic = model.machine, quality.FEATURES - quality.STATISTICS
+    for text, score in rows(model.score(documents(spark, given[-4:])), "text", "score"):
+        hashes = (int(Words.of([word.encode()]).hashes()[0]) for word in text.lower().split())
+        words = {bucket: math.log1p(n) for bucket, n in Counter(h % quality.WORD_BUCKETS for h in hashes).items()}
+        (measured,) = quality.Features.of([text.encode()], [[]]).statistics
+        values = dict(enumerate(np.clip((measured - machine.centre) / machine.scale, -5, 5), first_statistic))
+        values |= {bucket: value / math.hypot(*words.values()) for bucket, value in words.items()}
+        own = [machine.parameters[feature].astype(float) * value for feature, value in values.items()]
+        logit = machine.bias[0] + sum(row[0] for row in own) + sum(a[1:] @ b[1:] for a, b in combinations(own, 2))
+        assert math.log(score / (1 - score)) == pytest.approx(logit, abs=1e-3)
+
+
 def test_words_and_metadata_interact(spark):
     """Neither the word nor the language tells anything alone."""
     given = [(n, f"{'yes' if n % 2 else 'nay'} {n:03}") for n in range(400)]
@@ -118,6 +136,35 @@ def test_the_block_max_index_finds_the_exact_neighbours():
         assert found.values[start:stop] == pytest.approx(cosines[expected])
 
 
+def test_neighbours_and_scores_follow_from_the_raw_texts(spark):
+    given = [*marked_records(), (1, "filler words " * 100_000 + "grobniks " + "more filler " * 50_000 + "zarfwit")]
+    model = toxicity.fit_toxicity(documents(spark, given), marks(spark), neighbours=200)
+
+    def terms_of(text):
+        words = re.findall("[a-z]+", text.lower())
+        return Counter([*zip(words), *(f" {word} "[at : at + 4] for word in words for at in range(len(word) - 1))])
+
+    held = {doc_id: terms_of(text) for doc_id, text in given}
+    holders = Counter(term for terms in held.values() for term in terms)
+    toxic, clean = (Counter(t for i in range(100, 260) if bool(i % 4) == side for t in held[i]) for side in (0, 1))
+
+    def leans(term):
+        share = (toxic[term] + clean[term]) / 160
+        cells = [(toxic[term], 40 * share), (40 - toxic[term], 40 * (1 - share))]
+        cells += [(clean[term], 120 * share), (120 - clean[term], 120 * (1 - share))]
+        return 3 * toxic[term] >= 8 * clean[term] and 2 * sum(n * math.log(n / mean) for n, mean in cells if n) >= 10.83
+
+    idf = {term: 1 + math.log((1 + len(given)) / (1 + holders[term])) for term in filter(leans, toxic)}
+    vectors = {i: np.array([(1 + math.log(held[i][t])) * idf[t] if held[i][t] else 0 for t in idf]) for i in held}
+    vectors = {i: vector / (np.linalg.norm(vector) or 1) for i, vector in vectors.items()}
+    for doc_id, score, evidence in rows(model.score(documents(spark, given)), "doc_id", "score", "evidence"):
+        near = {i: cosine for i in range(100, 260) if (cosine := vectors[doc_id] @ vectors[i])}
+        assert {voter["doc_id"]: voter["cosine"] for voter in evidence} == pytest.approx(near)
+        against = model.vote.standing + model.vote.on_few_terms / (np.count_nonzero(vectors[doc_id]) or 1)
+        share = sum(near[i] ** 2 for i in near if i % 4 == 0) / (against + sum(near[i] ** 2 for i in near) or 1)
+        assert score == pytest.approx(1 / (1 + math.exp(-model.vote.intercept - model.vote.slope * share)))
+
+
 def test_toxic_documents_are_dropped_with_labelled_neighbours_as_evidence(spark):
     docs = with_clashes(documents(spark, [*marked_records(), (1, None), (None, "")]))
     model = toxicity.fit_toxicity(docs, marks(spark), neighbours=5)
