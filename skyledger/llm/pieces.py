@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding with a weighted finite-state transducer.
 
-A model file is compiled into a cascade. The *normaliser* rewrites spaces. The *lexicon* is a byte trie
-whose final arcs emit pieces, with fallback arcs that emit single bytes. The *grammar* weighs pieces. A
-text is composed with the cascade on the fly, and its encoding is the shortest path in the tropical
+A model file is compiled into a cascade. The *normaliser* rewrites characters and spaces. The *lexicon* is a
+byte trie whose final arcs emit pieces, with fallback arcs that emit single bytes. The *grammar* weighs pieces.
+A text is composed with the cascade on the fly, and its encoding is the shortest path in the tropical
 semiring, where weights add along a path and the least sum wins.
 
 In a unigram model a piece weighs minus its score. The scores of a BPE model are merge priorities, whose
@@ -13,7 +13,6 @@ One path stays finite, and it has the ids that the SentencePiece library gives.
 """
 
 import math
-import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -26,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from skyledger.llm.batches import Memo, as_bytes, bound_transfers, lists, over_texts, struct, with_fields
+from skyledger.llm.batches import BATCH_BYTES, Memo, as_bytes, bound_transfers, lists, over_texts, struct, with_fields
+from skyledger.llm.normaliser import Normaliser
 from skyledger.llm.words import bounds_of
 
-_SPACE_MARK = "▁".encode()
 _START, _EMITS = -1, 256
 
 # Two bytes that valid UTF-8 never holds.
@@ -38,15 +37,14 @@ _CUT, _TEXT_END = b"\xff", b"\xfe"
 
 @dataclass(frozen=True)
 class PieceModel:
-    """What each id decodes to, the ``scores`` of the ordinary pieces by id, and the normaliser's switches."""
+    """What each id decodes to, the ``scores`` of the ordinary pieces by id, and the ``normaliser``."""
 
     surfaces: list[bytes]
     scores: dict[int, float]
     byte_ids: list[int]
     unknown_id: int
     is_bpe: bool
-    adds_space: bool
-    squeezes_spaces: bool
+    normaliser: Normaliser
 
     @classmethod
     def read(cls, path: str) -> "PieceModel":
@@ -57,7 +55,7 @@ class PieceModel:
         unsupported = {
             "a type other than BPE or unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
             "no byte fallback": not trainer.byte_fallback,
-            "a character map": normaliser.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap,
+            "a character map for decoding": model.denormalizer_spec.precompiled_charsmap,
             "unescaped or trailing spaces": trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces,
             "user-defined or unused pieces": any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in model.pieces),
             "characters that are no piece themselves": not {"▁", *"".join(ordinary)} <= ordinary,
@@ -73,15 +71,9 @@ class PieceModel:
                 surfaces[number] = bytes.fromhex(piece.piece[3:5])
                 byte_ids[surfaces[number][0]] = number
         surfaces[trainer.unk_id] = trainer.unk_surface.encode()
-        switches = normaliser.add_dummy_prefix, normaliser.remove_extra_whitespaces
-        return cls(surfaces, scores, byte_ids, trainer.unk_id, trainer.model_type == trainer.BPE, *switches)
-
-    def normalise(self, text: bytes) -> bytes:
-        """The text as the lexicon reads it, with plain spaces for space marks."""
-        text = text.decode(errors="replace").encode()
-        if self.squeezes_spaces:
-            text = re.sub(b"  +", b" ", text.strip(b" ")).replace(_SPACE_MARK, b" ").rstrip(b" ")
-        return b" " * (self.adds_space and bool(text)) + text.replace(_SPACE_MARK, b" ")
+        rules = normaliser.precompiled_charsmap, normaliser.add_dummy_prefix, normaliser.remove_extra_whitespaces
+        is_bpe = trainer.model_type == trainer.BPE
+        return cls(surfaces, scores, byte_ids, trainer.unk_id, is_bpe, Normaliser.compile(*rules))
 
 
 class MergeGrammar:
@@ -153,9 +145,15 @@ class Transducer:
         Between two bytes that no piece holds side by side, all paths meet in one state. Texts are cut there,
         and the shortest path of a stretch is searched only the first time that it occurs.
         """
-        data = np.frombuffer(_TEXT_END.join(map(self._model.normalise, texts)), np.uint8)
-        cut = np.insert(data, np.flatnonzero(self._separates[_byte_pairs(data)]) + 1, _CUT[0]).tobytes()
-        paths = [b"".join(map(self._paths.__getitem__, text.split(_CUT))) for text in cut.split(_TEXT_END)]
+        data = np.frombuffer(_TEXT_END.join([*map(self._model.normaliser, texts), b""]), np.uint8)
+        paths, unfinished = [bytearray()], b""
+        for start in range(0, len(data), BATCH_BYTES):
+            cuts = np.flatnonzero(self._separates[_byte_pairs(data[start : start + BATCH_BYTES + 1])]) + 1
+            marked = np.insert(data[start : start + BATCH_BYTES], cuts, _CUT[0]).tobytes()
+            finished, _, unfinished = (unfinished + marked).rpartition(_CUT)
+            first, *rest = (b"".join(map(self._paths.__getitem__, t.split(_CUT))) for t in finished.split(_TEXT_END))
+            paths[-1] += first
+            paths += map(bytearray, rest)
         return lists(bounds_of([len(path) // 4 for path in paths]), np.frombuffer(b"".join(paths), np.int32))
 
     def shortest_path(self, text: bytes) -> bytes:
@@ -197,7 +195,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """The documents with the ``piece_ids`` of their whole text.
 
     Null and empty texts have no pieces. Characters outside the vocabulary are spelled in bytes. Each row
-    is encoded on its own, whatever its id, and nothing is shuffled.
+    is encoded on its own, whatever its id, and nothing is shuffled. A very long text is searched half a megabyte
+    at a time, with the same result. An empty table gives no rows.
     """
     return docs.withColumn("piece_ids", over_texts(lambda: Transducer(model).encode, "array<int>", as_bytes()))
 
@@ -246,7 +245,7 @@ def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
         ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, model.unknown_id)
         bounds = bounds_of(pc.list_value_length(rows).fill_null(0).to_numpy())
         spelled = pc.binary_join(lists(bounds, surfaces.take(ids)), pa.scalar(b"", pa.binary())).to_pylist()
-        added = b" " * model.adds_space
+        added = b" " * model.normaliser.adds_space
         return pa.array([text.removeprefix(added).decode(errors="replace") for text in spelled], pa.string())
 
     return to_text

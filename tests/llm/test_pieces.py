@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 import sentencepiece
@@ -6,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from skyledger.llm import pieces, queries
+from skyledger.llm import normaliser, pieces, queries
 from tests.llm.corpus import documents, odd_records, stored, with_clashes
 from tests.support import assert_same_rows, rows
 
@@ -63,6 +64,27 @@ def test_a_unigram_path_is_as_likely_as_that_of_the_library(as_unigram, text):
     assert sum(map(library.get_score, ids)) == pytest.approx(sum(map(library.get_score, expected)))
 
 
+@pytest.fixture(scope="module", params=[("nmt_nfkc", True), ("nfkc_cf", False)], ids=["default", "case folding"])
+def with_character_map(path, tmp_path_factory, request):
+    rule, squeezes = request.param
+    rules = sentencepiece.SentencePieceNormalizer(rule_name=rule).serialized_model_proto()
+
+    def change(model):
+        model.normalizer_spec.precompiled_charsmap = type(model).FromString(rules).normalizer_spec.precompiled_charsmap
+        model.normalizer_spec.remove_extra_whitespaces = squeezes
+
+    return compiled(altered(path, tmp_path_factory.mktemp("mapped"), change))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(TEXTS | st.text("Ae \t\x00\x01\u0301\u0323\u00a8\u00a0\u3000ﬁ①ｶﾞ\u1100\u1161\u11a8ﷺ"), max_size=4))
+def test_a_character_map_is_applied_as_the_library_does_wherever_texts_are_cut(with_character_map, texts):
+    transducer, library = with_character_map
+    with patch.object(normaliser, "_BYTES_AT_ONCE", 7), patch.object(pieces, "BATCH_BYTES", 5):
+        found = transducer.encode([text.encode() for text in [*texts, ""]]).to_pylist()
+    assert found == library.encode([*texts, ""])
+
+
 def test_the_corpus_is_encoded_like_the_library_does_and_comes_back(spark, sample_dir, both):
     encoded = [(doc["doc_id"], both[1].encode(doc["text"])) for doc in stored(sample_dir, "documents")]
     assert_same_rows(rows(queries.sentence_pieces(spark, sample_dir)), [(i, len(ids), ids, True) for i, ids in encoded])
@@ -87,7 +109,7 @@ def test_an_empty_table_has_no_pieces(spark):
 
 def test_a_model_that_would_be_misread_is_refused(path, tmp_path):
     def add_map(model):
-        model.normalizer_spec.precompiled_charsmap = b"made up"
+        model.denormalizer_spec.precompiled_charsmap = b"made up"
 
     with pytest.raises(ValueError, match="character map"):
         pieces.PieceModel.read(altered(path, tmp_path, add_map))
