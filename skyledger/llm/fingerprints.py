@@ -25,7 +25,7 @@ IDENTITY_LANES = 32
 LIKENESS_LANES = 512
 SHINGLE_WORDS = 3
 
-_VECTOR = np.dtype([("identity", "<u4", IDENTITY_LANES), ("likeness", "<i2", LIKENESS_LANES)])
+_VECTOR = np.dtype([("identity", "<u4", IDENTITY_LANES), ("likeness", "<i4", LIKENESS_LANES)])
 _PARAGRAPHS_AT_ONCE = 20_000
 
 
@@ -33,7 +33,8 @@ def with_fingerprint(docs: DataFrame) -> DataFrame:
     """The documents with the ``fingerprint`` of their text, in Base64.
 
     Null and empty texts have the fingerprint of all zeros. A repeated paragraph counts each time. Texts
-    may be of any length; each row is hashed on its own, whatever its id, and nothing is shuffled.
+    may be of any length; each row is hashed on its own, whatever its id, and nothing is shuffled. An empty
+    table gives no rows.
     """
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
 
@@ -102,7 +103,7 @@ def _add_paragraphs(vectors: np.ndarray, paragraphs: list[bytes], text_of: np.nd
     hashes, bounds = shingles(words.hashes(), words.bounds, SHINGLE_WORDS)
     cell = np.repeat(text_of, np.diff(bounds)) * 2 * LIKENESS_LANES + (hashes % (2 * LIKENESS_LANES)).view(np.int64)
     counts = np.bincount(cell, minlength=len(vectors) * 2 * LIKENESS_LANES).reshape(-1, 2, LIKENESS_LANES)
-    vectors["likeness"] += (counts[:, 0] - counts[:, 1]).astype(np.int16)
+    vectors["likeness"] += (counts[:, 0] - counts[:, 1]).astype(np.int32)
 
 
 def _likeness(first: np.ndarray, second: np.ndarray) -> np.ndarray:

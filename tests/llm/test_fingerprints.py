@@ -1,5 +1,8 @@
 import base64
+import hashlib
+import math
 import random
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,5 +48,18 @@ def test_likeness_estimates_the_share_of_common_wording(spark):
         assert near == pytest.approx(share, abs=0.15) and (near == 1) == (share == 1)
 
 
+def test_the_identity_lanes_are_sums_of_paragraph_digests_and_likeness_is_a_cosine(spark):
+    repeated = "one line of text\n" * 70_000
+    texts = [repeated + "end", repeated[: len(repeated) // 2] + "another end"]
+    pair = spark.createDataFrame([texts], "a string, b string").select(compared(F.col("a"), b=F.col("b")).alias("both"))
+    ((*written, near),), sketches = rows(pair.select("both.*")), []
+    for text, lanes in zip(texts, (struct.unpack("<32I512i", base64.b64decode(value)) for value in written)):
+        digests = [struct.unpack("<32I", hashlib.shake_128(line.encode()).digest(128)) for line in paragraphs(text)]
+        assert lanes[:32] == tuple(sum(lane) % 2**32 for lane in zip(*digests))
+        sketches.append(lanes[32:])
+    cosine = sum(a * b for a, b in zip(*sketches)) / math.hypot(*sketches[0]) / math.hypot(*sketches[1])
+    assert near == pytest.approx(cosine) and near > 0.99
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert rows(with_fingerprint(documents(spark, []))) == []
