@@ -32,7 +32,8 @@ def remove_boilerplate(
     Lines end at line feeds and are compared without surrounding blanks. Blank lines always stay. With
     ``keep_first``, a line also stays in the document of the smallest id that has it, so that a widely
     copied text survives once. A null source is one site, and repeated rows add none. Every row is returned,
-    whatever its id: a null text stays null, and a text that loses all its lines becomes empty.
+    whatever its id: a null text stays null, and a text that loses all its lines becomes empty. Texts may be of
+    any length, and an empty table gives no rows.
     """
     if min_sites < 1:
         raise ValueError("A line is on one site at least.")
@@ -76,7 +77,8 @@ def _widespread(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> Sto
     """The lines on enough sites, each with its ``first_doc_id``.
 
     Every task reduces a line to one HyperLogLog sketch of its sites before the shuffle, so the commonest
-    line costs no more than any other. Only lines whose estimate is near the threshold are counted exactly.
+    line costs no more than any other. Only lines whose estimate is near the threshold are counted exactly,
+    and a line reaches that join once per site, however often it occurs.
     """
     margin = 1 + min_sites * _DOUBT * 1.04 / math.sqrt(1 << sketch_bits)
     estimated = checkpoint(
@@ -89,9 +91,11 @@ def _widespread(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> Sto
     )
     certain = F.col("sites") >= min_sites + margin
     counted = (
-        occurrences.join(estimated.as_lookup(estimated.rows.where(~certain)), "line")
+        occurrences.select("line", "site")
+        .distinct()
+        .join(estimated.as_lookup(estimated.rows.where(~certain)), "line")
         .groupBy("line", "first_doc_id")
-        .agg(F.count_distinct("site").alias("sites"))
+        .agg(F.count("*").alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
     return checkpoint(estimated.rows.where(certain).unionByName(counted).drop("sites"))
