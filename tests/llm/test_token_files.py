@@ -1,3 +1,4 @@
+import base64
 import zlib
 
 import numpy as np
@@ -23,6 +24,14 @@ def test_any_ids_make_the_round_trip(ids):
     assert decode_block(encode_block(np.array(ids, np.uint32))).tolist() == ids
 
 
+def test_a_block_that_was_stored_earlier_can_still_be_read():
+    stored_block = base64.b64decode(
+        "t3SNrVRLQzJYAgAABQAAAAMAAAAWAAAAVjDWK3icY2BgYGBEw6xAzA7EHEAMAAEMABkeun4oUGLgrlnCCSeSwxRKnl4eXH0klbQxuwZxOMRX"
+        "RSGQG/4fSVyw/cArZAAUKN8hnOInJ/sgIVmzlRql3DsxtgfG215jTYXKg3uSUmCKzw=="
+    )
+    assert decode_block(stored_block).tolist() == [n * n % 7 if n < 300 else n % 5 for n in range(600)]
+
+
 @pytest.mark.parametrize("distinct", [1, 50_000, 2**32])
 def test_large_blocks_make_the_round_trip(distinct):
     ids = np.random.default_rng(1).integers(0, distinct, 300_007).astype(np.uint32)
