@@ -138,9 +138,10 @@ def solve_mix(
     change, since long ones bear most of the tilt; with 0 all documents of a source have one rate, and lengths
     keep their distribution.
 
-    A size is a number of words. Null and empty texts have none and are never taken. A null source is a
-    source like any other. Rows that repeat an id and a text all count, and get the same number of copies.
-    An empty table gives an empty mix, and the same rows and seed always give the same one.
+    A size is the number of words of a whole text, however long; a text is never taken in part. Null and empty
+    texts have none and are never taken. A null source is a source like any other. Rows that repeat an id and a
+    text all count, and get the same number of copies. An empty table gives an empty mix, and the same rows and
+    seed always give the same one.
     """
     if max_copies < 1 or share < 0 or not 0 <= length_power <= 1:
         raise ValueError("max_copies must be at least 1, share at least 0 and length_power from 0 to 1.")

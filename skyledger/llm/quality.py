@@ -147,7 +147,8 @@ class QualityModel:
         """The documents with ``score``, the chance of label 1.
 
         Whole texts are scored, each row on its own and without a shuffle. A null text scores as an empty
-        one, by its statistics alone, and a null in the metadata is a category like any other.
+        one, by its statistics alone, and a null in the metadata is a category like any other. An empty
+        table gives no rows.
         """
         machine = self.machine
 

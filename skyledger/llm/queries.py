@@ -56,7 +56,7 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others of highest inner product, with components in steps of 1/64."""
-    vectors = table(spark, data_dir, "embeddings").withColumn("embedding", search.quantised(F.col("embedding"), 64))
+    vectors = table(spark, data_dir, "embeddings").withColumn("embedding", quantised(F.col("embedding"), 64))
     return search.top_k(vectors, is_query=F.col("vec_id") % 20 == 0, k=20)
 
 
@@ -122,14 +122,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples for every hundredth row of ``embeddings``."""
+    return as_triples(table(spark, data_dir, "embeddings"))
+
+
+def as_triples(vectors: DataFrame) -> DataFrame:
     """For every hundredth vector and its five best matches, ten rows of other labels at 30 to 90 % of their score.
 
-    Components are taken in steps of 1/256, and every seventh row counts under the next of the ten labels.
+    Components are taken in steps of 1/256.
     """
-    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
-    shifted = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
-    steps = {"embedding": quantised(F.col("embedding"), 256), "label": shifted}
-    return negatives.mine_hard_negatives(table(spark, data_dir, "embeddings").withColumns(steps), vec_id % 100 == 0)
+    steps = vectors.withColumn("embedding", quantised(F.col("embedding"), 256))
+    return negatives.mine_hard_negatives(steps, is_anchor=F.col("vec_id") % 100 == 0)
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:

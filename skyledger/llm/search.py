@@ -15,22 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.words import ranges
+from skyledger.llm.vectors import NO_SCORE, Leaders, exact_type, is_complete, matrix
 from skyledger.workspace import scratch_table
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 SEGMENT_LENGTHS = (32, 8, 2)
 
-# Below this squared norm, every score fits a 64-bit integer.
-_NORM_LIMIT = 2.0**60
 _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE, _CELLS_AT_ONCE = 128, 1024, 1 << 17
 _ROUNDING_ALLOWANCE = 1e-9
-_NO_SCORE = np.iinfo(np.int64).min
-
-
-def quantised(vector: Column, scale: float) -> Column:
-    """Each component as ``floor(scale * x)``. Components that are not finite become null."""
-    return F.transform(vector.cast("array<double>"), lambda x: F.when(F.abs(x) < math.inf, F.floor(scale * x)))
 
 
 def top_k(
@@ -43,11 +35,12 @@ def top_k(
 ) -> DataFrame:
     """For each row that ``is_query``, the ``k`` other rows of highest score: query_id, rank, vec_id and score.
 
-    ``embedding`` holds integers; see :func:`quantised`. The score is the inner product or, for
+    ``embedding`` holds integers; see ``vectors.quantised``. The score is the inner product or, for
     ``EUCLIDEAN``, minus the squared distance. Ties go to the smaller ``vec_id``, and a query with fewer
-    than ``k`` candidates gets them all. A row takes no part if its id, its vector or a component is null,
-    or if its norm reaches 2**30. Shorter vectors count as padded with zeros. Repeated rows are each a
-    query and each other's candidates. A table without queries gives no rows.
+    than ``k`` candidates gets them all. A row takes no part if its id, its vector or a component is null.
+    Shorter vectors count as padded with zeros. Repeated rows are each a query and each other's candidates.
+    A table without queries gives no rows. Vectors may have any norm; only a leading score that itself
+    exceeds 64 bits is an error.
 
     Queries and candidates are dealt into blocks by a hash of their row number, and each pair of blocks is
     searched in one task. So no task grows with the table, however many vectors are equal.
@@ -57,8 +50,7 @@ def top_k(
     rows = vectors.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<long>"), is_query.alias("is_query")
     )
-    squared_norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.isnotnull("vec_id") & (squared_norm < _NORM_LIMIT))
+    usable = rows.where(F.isnotnull("vec_id") & is_complete("embedding"))
     stored = scratch_table(usable.withColumn("row", F.monotonically_increasing_id()), queries=F.count_if("is_query"))
     query_blocks = max(1, math.ceil(stored.metrics["queries"] / query_block))
     candidate_blocks = max(1, math.ceil(stored.count / candidate_block))
@@ -78,7 +70,7 @@ def top_k(
     candidates = dealt(stored.rows, False, tile[1], candidate_blocks, tile[0], query_blocks)
 
     def search(table: pa.Table) -> pa.Table:
-        return _search_tile(table, k, metric)
+        return search_tile(table, k, metric)
 
     found = (
         queries.unionByName(candidates)
@@ -95,7 +87,7 @@ class Block:
 
     def __init__(self, values: np.ndarray):
         self.values = values
-        self.norms = np.einsum("ij,ij->i", values, values)
+        self.norms = np.einsum("ij,ij->i", values, values, dtype=np.float64)
         self.statistics = []
         for length in SEGMENT_LENGTHS:
             segments = values.reshape(len(values), values.shape[1] // length, length)
@@ -108,7 +100,7 @@ def survivors(
     """The pairs of an ``asking`` query and an ``offered`` candidate that no resolution proves below ``to_beat``."""
     alive = np.ones((len(asking), len(offered)), bool)
     for own, other in zip(queries.statistics, candidates.statistics):
-        norms = queries.norms[asking, None] + candidates.norms[offered].astype(np.float64)
+        norms = queries.norms[asking, None] + candidates.norms[offered]
         least_distance = norms * (1 - _ROUNDING_ALLOWANCE) - 2 * own[asking] @ other[offered].T
         highest_score = -least_distance if metric == EUCLIDEAN else (norms - least_distance) / 2
         alive &= highest_score >= to_beat[:, None]
@@ -119,59 +111,47 @@ def survivors(
     return asking[rows], offered[columns]
 
 
-def _search_tile(table: pa.Table, k: int, metric: str) -> pa.Table:
-    table = table.sort_by("vec_id")
-    values = _matrix(table["embedding"].combine_chunks())
+def search_tile(table: pa.Table, k: int, metric: str) -> pa.Table:
+    """The best candidates of one tile for each of its queries.
+
+    Long candidates come first. They set a high inner product to beat, and a query is finished as soon as the
+    norms alone rule out the candidates that are left.
+    """
+    longest = pc.max(pc.list_value_length(table["embedding"])).as_py()
+    width = SEGMENT_LENGTHS[0] * max(1, math.ceil(longest / SEGMENT_LENGTHS[0]))
+    values = matrix(table["embedding"].combine_chunks(), width)
     asks, ids, rows = (table[name].to_numpy() for name in ("asks", "vec_id", "row"))
-    queries, candidates = Block(values[asks]), Block(values[~asks])
-    query_rows, candidate_rows = rows[asks], rows[~asks]
-    scores = np.full((len(query_rows), k), _NO_SCORE)
-    best = np.zeros_like(scores)
-
-    for first in range(0, len(query_rows), _QUERIES_AT_ONCE):
-        asking = np.arange(first, min(first + _QUERIES_AT_ONCE, len(query_rows)))
-        start = 0
-        while start < len(candidate_rows):
+    order = np.argsort(-np.einsum("ij,ij->i", values, values, dtype=np.float64))
+    own, others = np.flatnonzero(asks), order[~asks[order]]
+    queries, candidates, leaders = Block(values[own]), Block(values[others]), Leaders(len(own), k)
+
+    for first in range(0, len(own), _QUERIES_AT_ONCE):
+        asking, start = np.arange(first, min(first + _QUERIES_AT_ONCE, len(own))), 0
+        while start < len(others) and len(asking):
             # The first runs are short, because they are met before there is a score to beat.
-            stop = min(start + min(start + k + 1, _CANDIDATES_AT_ONCE), len(candidate_rows))
-            offered = np.arange(start, stop)
-            query, candidate = survivors(queries, asking, candidates, offered, scores[asking, -1], metric)
-            score = _exact_scores(queries, query, candidates, candidate, metric)
-            # Candidates come by ascending id, so one that only ties with the last place stays out.
-            enters = (score > scores[query, -1]) & (query_rows[query] != candidate_rows[candidate])
-            _admit(scores, best, query[enters], candidate[enters], score[enters])
+            stop = min(start + min(start + k + 1, _CANDIDATES_AT_ONCE), len(others))
+            to_beat = np.where(leaders.to_beat(asking) == NO_SCORE, -np.inf, leaders.to_beat(asking))
+            query, candidate = survivors(queries, asking, candidates, np.arange(start, stop), to_beat, metric)
+            differ = rows[own[query]] != rows[others[candidate]]
+            query, candidate = query[differ], candidate[differ]
+            leaders.offer(query, ids[others[candidate]], _exact_scores(queries, query, candidates, candidate, metric))
+            if metric == INNER_PRODUCT:
+                reach = np.sqrt(queries.norms[asking] * candidates.norms[stop - 1]) * (1 + _ROUNDING_ALLOWANCE)
+                asking = asking[reach >= leaders.to_beat(asking)]
             start = stop
 
-    query, place = np.nonzero(scores != _NO_SCORE)
-    found = query_rows[query], ids[asks][query], ids[~asks][best[query, place]], scores[query, place]
-    return pa.table(list(found), names=["query_row", "query_id", "vec_id", "score"])
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    sizes = pc.list_value_length(vectors).to_numpy()
-    width = SEGMENT_LENGTHS[0] * max(1, math.ceil(sizes.max() / SEGMENT_LENGTHS[0]))
-    values = np.zeros(len(sizes) * width, np.int64)
-    values[ranges(np.arange(len(sizes)) * width, sizes)] = vectors.flatten().to_numpy()
-    return values.reshape(-1, width)
+    query, found, scores = leaders.entries()
+    return pa.table({"query_row": rows[own[query]], "query_id": ids[own[query]], "vec_id": found, "score": scores})
 
 
 def _exact_scores(
     queries: Block, query: np.ndarray, candidates: Block, candidate: np.ndarray, metric: str
 ) -> np.ndarray:
-    products = np.empty(len(query), np.int64)
+    largest = 2 * (queries.norms[query] + candidates.norms[candidate]).max(initial=0)
+    scores = np.empty(len(query), object if exact_type(largest) is object else np.int64)
     step = max(1, _CELLS_AT_ONCE // queries.values.shape[1])
     for start in range(0, len(query), step):
         some = slice(start, start + step)
-        products[some] = np.einsum("ij,ij->i", queries.values[query[some]], candidates.values[candidate[some]])
-    return 2 * products - queries.norms[query] - candidates.norms[candidate] if metric == EUCLIDEAN else products
-
-
-def _admit(scores: np.ndarray, best: np.ndarray, query: np.ndarray, candidate: np.ndarray, score: np.ndarray) -> None:
-    """Merge new entries into the queries' ranked lists."""
-    changed, k = np.unique(query), scores.shape[1]
-    query = np.concatenate([np.repeat(changed, k), query])
-    candidate = np.concatenate([best[changed].ravel(), candidate])
-    score = np.concatenate([scores[changed].ravel(), score])
-    order = np.lexsort((candidate, ~score, query))
-    kept = order[np.searchsorted(query[order], changed)[:, None] + np.arange(k)]
-    scores[changed], best[changed] = score[kept], candidate[kept]
+        own, other = queries.values[query[some]].astype(scores.dtype, copy=False), candidates.values[candidate[some]]
+        scores[some] = np.einsum("ij,ij->i", *((own - other, other - own) if metric == EUCLIDEAN else (own, other)))
+    return scores

@@ -115,7 +115,7 @@ def with_token_counts(docs: DataFrame, vocabulary: Iterable[str], lower_case: bo
 
     Words end at white space and around each punctuation mark, and may be of any length. A word that the
     vocabulary cannot spell is one unknown token. Null and empty texts have no tokens. Every row is
-    counted on its own, whatever its id, and nothing is shuffled.
+    counted on its own, whatever its id, and nothing is shuffled. An empty table gives no rows.
     """
     automaton = Automaton.compile(vocabulary)
 

@@ -4,10 +4,13 @@ import random
 import re
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows, rows, sql_path
+
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
@@ -59,11 +62,11 @@ def insulting(rng: random.Random, words: int) -> str:
 def as_table(records):
     """Documents from (doc_id, text) or (doc_id, text, source)."""
     filled = [(*record, "web")[:3] for record in records]
-    rows = [
+    listed = [
         {"doc_id": i, "text": text, "source": source, "n_chars": None if text is None else len(text)}
         for i, text, source in filled
     ]
-    return pa.Table.from_pylist(rows, DOCUMENTS)
+    return pa.Table.from_pylist(listed, DOCUMENTS)
 
 
 def documents(spark, records):
@@ -88,6 +91,15 @@ def stored(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def assert_matches_sql(spark, query, data_dir):
+    connection = duckdb.connect()
+    for table in ("documents", "embeddings", "benchmark"):
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+    cursor, result = connection.execute(sql_path(query).read_text()), query(spark, data_dir)
+    assert result.columns == [column[0] for column in cursor.description]
+    assert_same_rows(rows(result), cursor.fetchall())
+
+
 def area_under_curve(scored):
     """The chance that a (score, 1) outranks a (score, 0)."""
     high, low = ([score for score, label in scored if label == wanted] for wanted in (1, 0))

@@ -1,18 +1,9 @@
-import duckdb
 import pytest
 
 from skyledger.llm import queries
-from tests.support import assert_same_rows, rows, sql_path
+from tests.llm.corpus import assert_matches_sql
 
 
-@pytest.mark.parametrize(
-    "query",
-    [queries.top_inner_products, queries.without_boilerplate, queries.hard_negatives, queries.benchmark_matches],
-)
+@pytest.mark.parametrize("query", [queries.top_inner_products, queries.without_boilerplate, queries.benchmark_matches])
 def test_query_matches_its_sql(spark, sample_dir, query):
-    connection = duckdb.connect()
-    for table in ("documents", "embeddings", "benchmark"):
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{sample_dir}/{table}.parquet'")
-    cursor, result = connection.execute(sql_path(query).read_text()), query(spark, sample_dir)
-    assert result.columns == [column[0] for column in cursor.description]
-    assert_same_rows(rows(result), cursor.fetchall())
+    assert_matches_sql(spark, query, sample_dir)

@@ -5,19 +5,20 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skyledger.llm import queries
 from skyledger.llm.cover_tree import BASE, CoverTree, Queries, Rows
 from skyledger.llm.negatives import Tiling, mine_hard_negatives
 from skyledger.llm.vectors import Leaders, quantised
-from tests.llm.corpus import CLASHING_NAMES
+from tests.llm.corpus import CLASHING_NAMES, stored
 from tests.support import assert_same_rows, rows
 
 IS_ANCHOR = "vec_id % 10 = 0"
 
 
-def brute_force(vectors, positives, negatives):
+def brute_force(vectors, positives, negatives, every=10):
     found = []
     for row, (anchor_id, anchor, label) in enumerate(vectors):
-        if anchor_id % 10:
+        if anchor_id % every:
             continue
         others = vectors[:row] + vectors[row + 1 :]
         scored = sorted((-sum(x * y for x, y in zip(anchor, other)), i, own == label) for i, other, own in others)
@@ -50,6 +51,12 @@ def test_tiles_give_the_exact_triples_through_ties_and_repeats(spark, like_a_clu
     assert_same_rows(rows(found), brute_force(vectors, 3, 4))
 
 
+def test_the_query_gives_the_triples_of_comparing_all_pairs(spark, sample_dir):
+    given = stored(sample_dir, "embeddings")
+    vectors = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]], row["label"]) for row in given]
+    assert_same_rows(rows(queries.hard_negatives(spark, sample_dir)), brute_force(vectors, 5, 10, every=100))
+
+
 def test_both_ends_of_the_window_count_and_unusable_rows_do_not(spark):
     usable = [(0, [1.0], 1), (1, [100.0], 1), (2, [30.0], 2), (3, [90.9], 2)]
     usable += [(i, [float(i)], 2) for i in (29, 31, 91)]

@@ -1,10 +1,14 @@
 import math
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger.llm import search
+from skyledger.llm.vectors import quantised
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows, rows
 
@@ -41,12 +45,33 @@ def test_blocks_give_the_exact_ranking_through_ties_and_repeats(spark, like_a_cl
 
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [0.5, -0.51]), (1, [1.0, 0.0]), (2, [])]
-    unusable = [(5, None), (10, [1.0, None]), (15, [math.nan]), (20, [math.inf]), (25, [1e30]), (None, [1.0])]
+    unusable = [(5, None), (10, [1.0, None]), (15, [math.nan]), (20, [math.inf]), (None, [1.0])]
     floats = spark.createDataFrame(usable + unusable, "vec_id long, embedding array<float>")
-    steps = floats.withColumn("embedding", search.quantised(F.col("embedding"), 64))
+    steps = floats.withColumn("embedding", quantised(F.col("embedding"), 64))
     assert sorted(rows(search.top_k(steps, F.expr(IS_QUERY), 20))) == [(0, 1, 1, 2048), (0, 2, 2, 0)]
 
 
+def test_vectors_of_any_norm_are_scored_unless_a_result_exceeds_64_bits(spark):
+    large = [(0, [64, 0]), (1, [32, 0]), (2, [128 * 10**7, 0]), (20, [128 * 10**7, 64]), (25, [1, 2**55])]
+    found = search.top_k(table(spark, large), F.expr(IS_QUERY), 20)
+    assert_same_rows(rows(found), brute_force(large, 20, search.INNER_PRODUCT))
+    with pytest.raises(PySparkException, match="does not fit"):
+        search.top_k(table(spark, [(0, [2**40]), (1, [-(2**40)])]), F.expr(IS_QUERY), 1).collect()
+    with pytest.raises(PySparkException, match="does not fit"):
+        spark.range(1).select(quantised(F.array(F.lit(1e30)), 64)).collect()
+
+
+def test_short_candidates_are_never_looked_at_when_norms_differ(monkeypatch):
+    rng = np.random.default_rng(5)
+    values = (rng.normal(0, 100, (20_000, 16)) * rng.lognormal(0, 1, (20_000, 1))).astype(np.int64)
+    numbers = np.arange(len(values))
+    tile = pa.table({"row": numbers, "vec_id": numbers, "embedding": list(values), "asks": numbers < 20})
+    monkeypatch.setattr(search, "survivors", bounded := Mock(wraps=search.survivors))
+    found = search.search_tile(tile, 5, search.INNER_PRODUCT)["score"].to_numpy().reshape(20, 5)
+    assert (found == -np.sort(-values[:20] @ values[20:].T)[:, :5]).all()
+    assert sum(len(call.args[1]) * len(call.args[3]) for call in bounded.call_args_list) < 0.1 * 20 * len(values)
+
+
 @pytest.mark.parametrize("vectors", [[], [(0, [1])], [(1, [1]), (2, [2])]], ids=["empty", "alone", "no query"])
 def test_nothing_to_find(spark, vectors):
     assert rows(search.top_k(table(spark, vectors), F.expr(IS_QUERY), 3)) == []
