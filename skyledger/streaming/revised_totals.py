@@ -1,8 +1,6 @@
 """Yearly airline totals that follow a stream of corrections."""
 
-import json
 import sys
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,19 +34,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _FIRST_PUBLICATION = "first publication"
 _GROUP = f"{AIRLINE} string, {YEAR} int"
 _CHANGE = ["group", TOTAL_FLIGHTS, TOTAL_PASSENGERS]
-_ENTRY = [STAGE_ID, "is_revision", "made", "message", *_CHANGE]
+_ENTRY = ["made", "message", *_CHANGE]
+_CHANGE_TYPES = f"group string, {TOTAL_FLIGHTS} long, {TOTAL_PASSENGERS} long"
 _EARLIEST = -(2**63)
 
-# Stages share a state entry with their neighbours in number, 256 at most, which saves most calls into Python.
-_NEIGHBOUR_BITS = 8
-
 
 class RevisedTotals:
     """Flights and passengers per airline and year of raw ``stages`` as revised so far.
 
-    The stages are read once, at the first start. What each one counts for goes into the stream's keyed
-    state. A revision that outranks what is there replaces it, and passes the difference on to the totals,
-    so a batch costs what its revisions cost. The state grows with the stages: give it the RocksDB store.
+    The stages are read once, at the first start. What each one counts for waits in the state of a join, and is
+    taken back when the stage is first revised. A revised stage also has an entry with its winning revision, and
+    one that outranks it passes on the difference. All state is keyed by stage, so a batch touches only the entries
+    of its own revisions. The state grows with the stages: give it the RocksDB store.
     """
 
     def __init__(self, stages: DataFrame, folder: str):
@@ -70,19 +67,13 @@ class RevisedTotals:
             counts.alias(TOTAL_FLIGHTS),
             (counts * F.coalesce(PASSENGERS, F.lit(0))).alias(TOTAL_PASSENGERS),
         )
-        changes = (
-            revised.mapInPandas(_latest_only, revised.schema)
-            .unionByName(self._originals())
-            .withColumn("neighbours", F.shiftright(STAGE_ID, _NEIGHBOUR_BITS))
-            .groupBy("neighbours")
-            .applyInPandasWithState(
-                _revise,
-                f"group string, {TOTAL_FLIGHTS} long, {TOTAL_PASSENGERS} long",
-                "stages string",
-                "append",
-                GroupStateTimeout.NoTimeout,
-            )
+        revised = revised.mapInPandas(_latest_only, revised.schema)
+        state = f"made long, message long, {_CHANGE_TYPES}"
+        differences = revised.groupBy(STAGE_ID).applyInPandasWithState(
+            _revise, _CHANGE_TYPES, state, "append", GroupStateTimeout.NoTimeout
         )
+        superseded = self._originals().join(revised.select(STAGE_ID).dropDuplicates(), STAGE_ID)
+        changes = differences.union(superseded.select("group", -F.col(TOTAL_FLIGHTS), -F.col(TOTAL_PASSENGERS)))
         return job.start(changes.writeStream.foreachBatch(self._add), self.folder, every)
 
     def read(self) -> DataFrame:
@@ -98,8 +89,7 @@ class RevisedTotals:
             sums = F.count("*").alias(TOTAL_FLIGHTS), F.sum(F.coalesce(PASSENGERS, F.lit(0))).alias(TOTAL_PASSENGERS)
             stored = write_store(per_stage.agg(*sums), path, max_files=None, built_from=recipe)
         self.totals.add(_ungrouped(stored), _FIRST_PUBLICATION)
-        stream = self.spark.readStream.schema(stored.schema).parquet(files.literal(path)).where(F.isnotnull(STAGE_ID))
-        return stream.withColumns({"is_revision": F.lit(False), "made": F.lit(_EARLIEST), "message": F.lit(_EARLIEST)})
+        return self.spark.readStream.schema(stored.schema).parquet(files.literal(path)).where(F.isnotnull(STAGE_ID))
 
     def _add(self, changes: DataFrame, batch_no: int) -> None:
         if not self.totals.add(_ungrouped(changes), job.STREAM_SOURCE, batch_no):
@@ -123,27 +113,14 @@ def _latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.sort_values(["made", "message"]).drop_duplicates(STAGE_ID, keep="last")
 
 
-def _revise(neighbours: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep each stage's ``[rank, contributions]`` current and emit the changes. Original rows have an empty rank."""
-    stages = json.loads(state.get[0]) if state.exists else {}
-    flights, passengers = Counter(), Counter()
-
-    def count(sign: int, contributions: list[list]) -> None:
-        for group, own_flights, own_passengers in contributions:
-            flights[group] += sign * own_flights
-            passengers[group] += sign * own_passengers
-
-    for batch in batches:
-        for stage_id, is_revision, made, message, *contribution in zip(*(batch[name].tolist() for name in _ENTRY)):
-            rank, contributions = stages.setdefault(str(stage_id), [[], []])
-            if is_revision and [made, message] > rank:
-                count(-1, contributions)
-                count(1, [contribution])
-                stages[str(stage_id)] = [[made, message], [contribution]]
-            elif not is_revision and rank:
-                count(-1, [contribution])
-            elif not is_revision:
-                contributions.append(contribution)
-    state.update((json.dumps(stages, separators=(",", ":")),))
-    if flights:
-        yield pd.DataFrame([(group, flights[group], passengers[group]) for group in flights], columns=_CHANGE)
+def _revise(stage: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a stage's winning revision. When it changes, emit what the new one counts for, less what the old one did."""
+    offered = max(entry for batch in batches for entry in zip(*(batch[name].tolist() for name in _ENTRY)))
+    changes = [offered[2:]]
+    if state.exists:
+        made, message, group, flights, passengers = state.get
+        if offered[:2] <= (made, message):
+            return
+        changes.append((group, -flights, -passengers))
+    state.update(offered)
+    yield pd.DataFrame(changes, columns=_CHANGE)

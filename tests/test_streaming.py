@@ -138,6 +138,17 @@ def test_revised_totals_survive_stops_and_replays_and_read_the_stages_once(spark
     assert_same_rows(rows(RevisedTotals(stages, folder).read()), rows(expected))
 
 
+def test_a_batch_of_revisions_from_all_over_the_table_touches_only_its_own_state(spark, waves, folder):
+    stages = frame(spark, [stage(id=number) for number in range(10_000)])
+    messages = [stage(message=number, operation="U", id=250 * number, passengers=3) for number in range(40)]
+    for stream in waves(messages, "stage_revisions"):
+        query = RevisedTotals(stages, folder).start(stream)
+        query.awaitTermination()
+    updated = [sum(operator.numRowsUpdated for operator in batch.stateOperators) for batch in query.recentProgress]
+    assert updated == [30, 30]
+    assert rows(RevisedTotals(stages, folder).read()) == [("AAA", 2019, 10_000, 10_080)]
+
+
 def test_a_group_whose_last_stage_is_deleted_disappears(spark, waves, folder):
     stages = frame(spark, [stage(id=1), stage(id=1), stage(id=2, airline="BBB")])
     messages = [stage(message=1, operation="X", id=2), stage(message=2, operation="D", id=1)]
