@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and works on all
 that the stage before it kept. All but the last return the columns that they were given. A null text is
-treated as an empty one, a null source as one more source, and an empty table passes through as one.
+treated as an empty one, a null source as one more source, and an empty table passes through as one. Texts
+of any length are taken whole, and further columns, whatever their names, pass through and affect nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled examples make them likely to be toxic.
 
     Texts without words stay. The examples are those of ``docs`` that the table ``labels`` covers.
+    Repeated rows stay or go together, a long text is judged whole, and other columns are kept as they are.
     """
     return toxicity.fit_toxicity(docs, queries.labels(spark, sf_dir, "toxic")).drop_toxic(docs)
 
@@ -24,19 +26,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that many sources share from all documents but the first, and bring ``n_chars`` up to date.
 
-    A document goes only if that leaves it without words; one that had none stays.
+    A document goes only if that leaves it without words; one that had none stays. Repeated rows are cut alike
+    and add no source. Every line of a long text counts, and other columns are kept as they are.
     """
     removed = unused_name()
     cleaned = lines.remove_boilerplate(docs, keep_first=True, count_column=removed)
     edited = F.col(removed) > 0
-    n_chars = F.when(edited, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.where(~edited | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).drop(removed)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.when(edited, F.length("text")).otherwise(F.col("n_chars")))
+    return cleaned.where(~edited | F.col("text").rlike(r"\S")).drop(removed)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of texts that share 80 % of their five-word shingles.
 
-    Repeated rows become one. Texts without words belong to no group, and stay.
+    Repeated rows become one. Texts without words belong to no group, and stay. Long texts are compared whole,
+    and other columns are kept as they are.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
@@ -44,13 +49,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents until the sources have their target shares of the words.
 
-    Copies keep their document's id. Texts without words are not taken.
+    All documents of a source have the same rate, so long ones are not lost first. Copies keep their document's id
+    and other columns. Repeated rows each count, and texts without words are not taken.
     """
-    return mixing.solve_mix(docs, mixing.cycling_weights(queries.SOURCE_WEIGHTS)).apply(docs)
+    return mixing.solve_mix(docs, mixing.cycling_weights(queries.SOURCE_WEIGHTS), length_power=0).apply(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece ids, checked by decoding them. Every copy is a row of its own."""
+    """Each row's SentencePiece ids, checked by decoding them. Every copy is a row of its own.
+
+    A null text has no ids, a long one is encoded whole, and other columns are left behind.
+    """
     return queries.as_pieces(docs)
 
 
