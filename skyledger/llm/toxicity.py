@@ -347,17 +347,19 @@ def _ballots(texts: Vectors, neighbours: Vectors, labels: np.ndarray) -> np.ndar
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Platt scaling: the intercept and slope of a logistic curve, fitted to softened labels. It never falls."""
     toxic, clean = labels.sum(), len(labels) - labels.sum()
-    targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
+    # Examples whose votes agree to three decimals are fitted as one, which makes a fit cheap enough to repeat.
+    votes, place, counts = np.unique(votes.round(3), return_inverse=True, return_counts=True)
+    targets = np.bincount(place, np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2)))
     design = np.column_stack([np.ones(len(votes)), votes])
     flat = fitted = np.array([math.log((toxic + 1) / (clean + 1)), 0.0])
 
     def loss(curve: np.ndarray) -> float:
-        return (np.logaddexp(0, design @ curve) - targets * (design @ curve)).sum()
+        return (counts * np.logaddexp(0, design @ curve) - targets * (design @ curve)).sum()
 
     while True:
         chance = sigmoid(design @ fitted)
-        curvature = (design.T * chance * (1 - chance)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - chance))
+        curvature = (design.T * counts * chance * (1 - chance)) @ design + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (targets - counts * chance))
         better = min((fitted + step / 2**halvings for halvings in range(20)), key=loss)
         if loss(better) > loss(fitted) - 1e-9:
             return fitted if fitted[1] >= 0 else flat
