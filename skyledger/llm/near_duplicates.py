@@ -4,8 +4,8 @@ A forest (Bawa, Condie and Ganesan, "LSH Forest", 2005) sorts the signatures sev
 starting from another part of them. Similar sets share long prefixes, and so lie side by side. The rows
 that share a short prefix form a *region*. In a sparse region all are candidates for each other. In a
 crowded one the prefix is lengthened until few rows share it, so that no row has more than a handful of
-candidates. The sets of crowded regions then also go through an exact join on their rarest shingles, which
-finds whatever links the longer prefixes hid.
+candidates. The sets of crowded regions then also go through the exact search of :mod:`skyledger.llm.crowds`,
+which finds whatever links the longer prefixes hid.
 
 Every link is confirmed on the full sets. Only groups are wanted, so candidates are confirmed in waves, and
 those whose ends an earlier wave has connected are skipped: a million near copies cost about a million checks.
@@ -18,18 +18,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import as_bytes, lists, over_texts, struct, unused_name
+from skyledger.llm.crowds import links_between_groups
 from skyledger.llm.words import GOLDEN, Words, bounds_of, owners, scramble, shingles, tally
 from skyledger.network.components import COMPONENT, connected_components
 from skyledger.network.links import NODE, SOURCE, TARGET
-from skyledger.workspace import Stored, checkpoint, scratch_table
+from skyledger.workspace import Stored, checkpoint, scratch_rows, scratch_table
 
 _SHINGLES_AT_ONCE = 2048
 _SCREENING_ERRORS = 3.5
-_PARITY_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -60,13 +60,15 @@ class Forest:
 
     A link of similarity ``s`` shares no region with a chance of ``(1 - s**region_depth)**trees``. By default
     that is under one in 10,000 at 0.8, about one in a million at 0.85, and falls fast above. For lower
-    thresholds take a shorter ``region_depth``.
+    thresholds take a shorter ``region_depth``. If ``exact``, every set also goes through the search that crowded
+    ones get, which misses no link at any threshold but shuffles every shingle.
     """
 
     trees: int = 24
     region_depth: int = 5
     depth: int = 29
     leaf_size: int = 8
+    exact: bool = False
 
     def __post_init__(self) -> None:
         if not (0 < self.region_depth < self.depth <= self.trees * self.region_depth and self.trees <= 256):
@@ -120,7 +122,7 @@ class Forest:
         kept = kept[self._plausible(paths, sizes, first[kept], second[kept], similarity)]
 
         # The outermost regions may go on in another batch, so their size is unknown.
-        crowded = nodes[(population > self.leaf_size) | (region == 0) | (region == region[-1])]
+        crowded = nodes[(population > self.leaf_size) | (region == 0) | (region == region[-1]) | self.exact]
         links = {SOURCE: nodes[first[kept]], TARGET: nodes[second[kept]], "support": support[kept]}
         marks = {SOURCE: crowded, TARGET: crowded, "support": np.zeros_like(crowded)}
         return pa.record_batch({name: np.concatenate([links[name], marks[name]]) for name in links})
@@ -222,35 +224,23 @@ def _components(docs: DataFrame, nodes: Stored, similarity: Similarity, forest:
     labels = checkpoint(docs.sparkSession.createDataFrame([], f"{NODE} long, {COMPONENT} long"))
     labels = _extended(labels, best_supported, sets, similarity)
     labels = _extended(labels, _unconnected(candidates, labels), sets, similarity)
-    crowd = _labelled(sets.join(checkpoint(crowded).as_lookup(), NODE), labels, NODE, COMPONENT)
-    return _extended(labels, _sharing_rare_shingles(crowd, similarity), sets, similarity)
+    sizes = nodes.rows.join(crowded, NODE, "semi").select(NODE, "n_shingles")
+    measured = checkpoint(sizes, shingles=F.coalesce(F.sum("n_shingles"), F.lit(0)))
+    crowd = _labelled(sets.join(measured.as_lookup(), NODE, "semi"), labels, NODE, COMPONENT).drop("linked")
+    return _merged(labels, links_between_groups(crowd, measured.metrics["shingles"], similarity.percent))
 
 
 def _full_sets(docs: DataFrame, nodes: Stored, proposals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles`` and ``parity`` of the nodes that the forest names, from one text each."""
+    """The ``shingles`` of the nodes that the forest names, from one text each."""
 
     def listed(texts: list[bytes]) -> pa.Array:
         sets = similarity.sets(texts)
-        return struct(
-            shingles=lists(bounds_of([len(members) for members in sets]), np.concatenate(sets).view(np.int64)),
-            parity=lists(bounds_of([_PARITY_WORDS] * len(sets)), np.concatenate(list(map(_parity, sets)))),
-        )
+        return lists(bounds_of([len(members) for members in sets]), np.concatenate(sets).view(np.int64))
 
     named = proposals.select(F.explode(F.array(SOURCE, TARGET)).alias(NODE))
     wanted = scratch_table(nodes.rows.join(named, NODE, "semi").select(NODE, "member"))
     texts = docs.select(_member().alias("member"), "text").join(wanted.as_lookup(), "member").dropDuplicates([NODE])
-    members = over_texts(lambda: listed, "shingles array<long>, parity array<long>", as_bytes())
-    return scratch_table(texts.select(NODE, members.alias("set")).select(NODE, "set.*")).parts
-
-
-def _parity(members: np.ndarray) -> np.ndarray:
-    """A bitmap in which each member flips one bit. Two sets differ in at least as many members as bits.
-
-    This is the bound of Sandes, Teodoro and Melo, "Bitmap Filter", 2020. It never rules out a link, and
-    spares most short texts that are alike just below the threshold a comparison of their full sets.
-    """
-    bits = 64 * _PARITY_WORDS
-    return np.packbits(np.bincount((members % bits).astype(np.intp), minlength=bits) & 1).view(np.int64)
+    return scratch_rows(texts.select(NODE, over_texts(lambda: listed, "array<long>", as_bytes()).alias("shingles")))
 
 
 def _size(members: Column | str) -> Column:
@@ -279,69 +269,12 @@ def _extended(labels: Stored, candidates: DataFrame, sets: DataFrame, similarity
     met = sets.join(needs, NODE).groupBy(SOURCE, TARGET).agg(F.collect_list("shingles").alias("two"))
     one, other = F.col("two")[0], F.col("two")[1]
     linked = similarity.suffices(_size(F.array_intersect(one, other)), _size(one) + _size(other))
-    links = scratch_table(met.where(linked).drop("two"))
+    return _merged(labels, met.where(linked).drop("two"))
+
+
+def _merged(labels: Stored, confirmed: DataFrame) -> Stored:
+    """The components with some more links."""
+    links = scratch_table(confirmed)
     if not links.count:
         return labels
     return scratch_table(connected_components(links.rows.union(labels.rows.select(NODE, COMPONENT))))
-
-
-def _sharing_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair from different components that could be linked, by prefix, position and parity.
-
-    Order all shingles from rare to common. From the first one that two linked sets share, enough must be
-    ``left`` in both to make up their overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008). A passage that many documents hold comes last, and so brings no pairs together.
-    """
-    size, left = F.col("size"), F.col("left")
-    held = crowd.select(
-        NODE, COMPONENT, "parity", _size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    from_the_end = Window.partitionBy(NODE).orderBy(F.desc("holders"), F.desc("shingle"))
-    prefixes = scratch_table(
-        held.join(_bundles(held).as_lookup(), "shingle")
-        .withColumn("left", F.sum("weight").over(from_the_end.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(left * 100 >= size * similarity.percent)
-        .drop("holders", "weight")
-    )
-    # The members of a shingle's largest component are kept from meeting each other.
-    largest = (
-        prefixes.rows.groupBy("shingle", COMPONENT)
-        .count()
-        .groupBy("shingle")
-        .agg(F.max(F.struct("count", COMPONENT))[COMPONENT].alias("largest"))
-    )
-    entry = F.struct(NODE, COMPONENT, "parity", size, left)
-    entries = prefixes.parts.join(scratch_table(largest).as_lookup(), "shingle")
-    entries = entries.withColumn("inside", F.col(COMPONENT) == F.col("largest"))
-    smaller = entries.where(similarity.suffices(left, 2 * size)).select("shingle", "inside", entry.alias("a"))
-    may_meet = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
-    larger = entries.select("shingle", entry.alias("b"), F.explode(may_meet).alias("inside"))
-    a, b = F.col("a"), F.col("b")
-    sizes = a["size"] + b["size"]
-    differing = sum(F.bit_count(a["parity"][word].bitwiseXOR(b["parity"][word])) for word in range(_PARITY_WORDS))
-    return (
-        smaller.join(larger, ["shingle", "inside"])
-        .where((a[COMPONENT] != b[COMPONENT]) & (a["size"] <= b["size"]))
-        .where(similarity.suffices(F.least(a["left"], b["left"]), sizes))
-        .where(similarity.suffices(sizes - differing, 2 * sizes))
-        .select(a[NODE].alias(SOURCE), b[NODE].alias(TARGET))
-    )
-
-
-def _bundles(held: DataFrame) -> Stored:
-    """One ``shingle`` for all that have the same ``holders``, with their number as its ``weight``.
-
-    Any two sets share a bundle whole or not at all, so a common phrase brings them together once and not
-    once for each of its shingles. Holders are compared by a 128-bit digest, which tasks aggregate in parts.
-    Shingles that stay within one component count as the rarest, and are never joined on.
-    """
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), NODE)) for half in range(2)))
-    crosses = F.min(COMPONENT) != F.max(COMPONENT)
-    return scratch_table(
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), digest.alias("digest"), crosses.alias("crosses"))
-        .where("crosses")
-        .groupBy("holders", "digest")
-        .agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
-        .drop("digest")
-    )

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import near_duplicates, queries
+from skyledger.llm import crowds, queries
 from skyledger.llm.near_duplicates import Forest, Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, odd_records, prose, stored, with_clashes, words_of
 from tests.support import assert_same_rows, rows
@@ -85,28 +85,59 @@ def test_a_crowd_gets_a_bounded_number_of_candidates():
     assert 3_000 < found.num_rows < 3_000 * forest.leaf_size
 
 
-def rare_shingle_pairs(spark, sets):
-    parities = [near_duplicates._parity(np.array(list(members), np.uint64)).tolist() for members in sets]
-    records = [(node, node, sorted(members), parities[node]) for node, members in enumerate(sets)]
-    crowd = spark.createDataFrame(records, "node long, component long, shingles array<long>, parity array<long>")
-    return [tuple(sorted(pair)) for pair in rows(near_duplicates._sharing_rare_shingles(crowd, Similarity()))]
+def groups_of(count, links):
+    groups = [{number} for number in range(count)]
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            groups[a] |= groups[b]
+            for member in groups[a]:
+                groups[member] = groups[a]
+    return list(map(min, groups))
+
+
+def exact_links(spark, sets):
+    table = pa.table({"node": range(len(sets)), "component": range(len(sets)), "shingles": list(map(sorted, sets))})
+    return rows(crowds.links_between_groups(spark.createDataFrame(table), sum(map(len, sets)), 80))
 
 
 def test_a_shared_passage_brings_a_pair_together_once(spark):
     passage = set(range(500))
-    assert rare_shingle_pairs(spark, [passage | {1_000}, passage | {1_001, 1_002}]) == [(0, 1)]
+    assert list(map(sorted, exact_links(spark, [passage | {1_000}, passage | {1_001, 1_002}]))) == [[0, 1]]
 
 
-def test_the_exact_join_alone_offers_every_link(spark):
+def test_the_exact_search_alone_gives_the_groups_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "TILE_SHINGLES", 1_000)
     rng = random.Random(4)
     phrases = [range(10 * number, 10 * number + rng.randrange(1, 8)) for number in range(24)]
-    sets = [set().union(*rng.sample(phrases, rng.randrange(16, 23)), [1_000 + own]) for own in range(120)]
+    sets = [set().union(*rng.sample(phrases, rng.randrange(8, 19)), [1_000 + own]) for own in range(300)]
     pairs = combinations(range(len(sets)), 2)
-    links = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
-    assert len(links) > 100
-    offered = set(rare_shingle_pairs(spark, sets))
-    assert links <= offered
-    assert len(offered) < 1.5 * len(links)
+    expected = groups_of(300, ((a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])))
+    assert 50 < len(set(expected)) < 280
+    assert groups_of(300, exact_links(spark, sets)) == expected
+
+
+@pytest.mark.parametrize("count", [800, 3_200])
+def test_pages_of_one_template_travel_once_per_tile_and_not_once_per_pair(spark, monkeypatch, count):
+    """Each of 125 slots has one of two fillings, which makes pairs about 0.74 alike and a few of them links."""
+    fillings = np.random.default_rng(5).integers(0, 2, (count, 125))
+    own = 1_000 + 6 * np.arange(125)[:, None] + 3 * fillings[:, :, None] + np.arange(3)
+    sets = [[*range(875), *shingles.ravel().tolist()] for shingles in own]
+    shared = 875 + 3 * (fillings @ fillings.T.astype(float) + (1.0 - fillings) @ (1 - fillings.T))
+    expected = groups_of(count, np.argwhere(np.triu(180 * shared >= 80 * 2_500, 1)).tolist())
+
+    planned, plan = [], crowds.trips_to_tiles
+    monkeypatch.setattr(crowds, "trips_to_tiles", lambda prefixes: planned.append(plan(prefixes)) or planned[0])
+    links = exact_links(spark, sets)
+    assert groups_of(count, links) == expected and 1 < len(set(expected)) < count
+    assert len(links) < planned[0].count <= count * (count * 1_250 // crowds.TILE_SHINGLES + 1)
+
+
+def test_the_exact_mode_finds_links_far_below_the_reach_of_the_forest(spark):
+    rng = random.Random(6)
+    originals = [prose(rng, 40) for _ in range(60)]
+    records = list(enumerate(originals + [edited(rng, text, 8) for text in originals]))
+    found = near_duplicate_groups(documents(spark, records), Similarity(3, 30), Forest(exact=True))
+    assert_same_rows(rows(found), brute_force(records, 3, 30))
 
 
 @pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
