@@ -21,7 +21,7 @@ import pandas as pd
 
 from skyledger.llm.words import bounds_of
 
-MAGIC = b"TKC2"
+MAGIC = b"TKC1"
 
 # With no more than these, every interval fits a signed 32-bit integer.
 MAX_DISTINCT_IDS = (1 << 20) - 1
@@ -54,13 +54,15 @@ class Guesses:
     def learn(self, symbol: np.ndarray, hit: np.ndarray) -> None:
         """A hit adds confidence and a miss takes it away. A guess that would fall below zero gives way.
 
-        Where several lanes share a context, the highest of their entries stands.
+        Where several lanes share a context, they all write the entry of the last of them.
         """
         confidence = np.minimum(self.confidence + (hit << 1) - 1, 3)
         gives_way = confidence >> 31
         revised = self._entry - self.confidence + confidence
+        entries = (revised & ~gives_way) | (symbol << 2 & gives_way)
         self._table[self._context] = 0
-        np.maximum.at(self._table, self._context, (revised & ~gives_way) | (symbol << 2 & gives_way))
+        np.maximum.at(self._table, self._context, np.arange(len(entries), dtype=np.int32))
+        self._table[self._context] = entries.take(self._table.take(self._context))
 
 
 class Mixture:

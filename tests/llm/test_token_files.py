@@ -26,8 +26,8 @@ def test_any_ids_make_the_round_trip(ids):
 
 def test_a_block_that_was_stored_earlier_can_still_be_read():
     stored_block = base64.b64decode(
-        "t3SNrVRLQzJYAgAABQAAAAMAAAAWAAAAVjDWK3icY2BgYGBEw6xAzA7EHEAMAAEMABkeun4oUGLgrlnCCSeSwxRKnl4eXH0klbQxuwZxOMRX"
-        "RSGQG/4fSVyw/cArZAAUKN8hnOInJ/sgIVmzlRql3DsxtgfG215jTYXKg3uSUmCKzw=="
+        "qRr/BFRLQzFYAgAABQAAAAMAAAAWAAAAVjDWK3icY2BgYGBEw2xAzArE7EAMAAEEABeNZ01K5NMYe/1S1VseNOKUI+7X/BRM/sY0ap60cVR8"
+        "7tMXCedUhQ6pCWNetllEp0kcwMWLnM3u/cVI2mv13Xa5LMp8y3m2cKk="
     )
     assert decode_block(stored_block).tolist() == [n * n % 7 if n < 300 else n % 5 for n in range(600)]
 
