@@ -6,7 +6,7 @@ the sum of the squares", so a document is scored in time linear in its features.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import as_bytes, lists, over_texts, struct
+from skyledger.llm.batches import as_bytes, cut_between_words, lists, over_texts, struct
 from skyledger.llm.labelled import SampleBound, labelled_sample, sigmoid
 from skyledger.llm.words import GOLDEN, Words, bounds_of, owners, ranges, tally
 
@@ -40,7 +40,8 @@ _KINDS = len(_BYTE_KINDS) + 1
 _KIND_OF = bytes(next((n for n, kind in enumerate(_BYTE_KINDS) if byte in kind), _KINDS - 1) for byte in range(256))
 
 STATISTICS = 3 * _KINDS + 7
-FEATURES = WORD_BUCKETS + METADATA_BUCKETS + STATISTICS
+_HASHED = WORD_BUCKETS + METADATA_BUCKETS
+FEATURES = _HASHED + STATISTICS
 
 _BATCH_ROWS, _LEAST_STEPS, _EPOCHS = 128, 400, 4
 _LEARNING_RATE, _PENALTY, _SPARSE_PENALTY = 0.1, 1e-3, 2e-2
@@ -58,19 +59,17 @@ class Features:
 
     @classmethod
     def of(cls, texts: Sequence[bytes], metadata: Sequence[Sequence[int]]) -> "Features":
-        """The features of whole texts, and of the hashes of their metadata."""
-        words = Words.of([text.lower() for text in texts])
-        hashes, owner = words.hashes(), owners(words.bounds)
-        width = WORD_BUCKETS + METADATA_BUCKETS
+        """The features of whole texts, and of the hashes of their metadata. Only the last text may be long."""
+        found = _Tally.of(texts)
         tags = WORD_BUCKETS + np.array(metadata, np.int64).reshape(len(texts), -1) % METADATA_BUCKETS
-        tags += np.arange(len(texts))[:, None] * width
-        keys, counts = tally(np.concatenate([owner * width + (hashes % WORD_BUCKETS).view(np.int64), tags.ravel()]))
-        row, buckets = np.divmod(keys, width)
+        tags += np.arange(len(texts))[:, None] * _HASHED
+        keys, counts = _summed((found.buckets, found.counts), tally(tags.ravel()))
+        row, buckets = np.divmod(keys, _HASHED)
         is_word, values = buckets < WORD_BUCKETS, np.log1p(counts)
         norms = np.sqrt(np.bincount(row, is_word * values**2, len(texts)))
         values = np.where(is_word, values / np.maximum(norms, 1e-9)[row], 1.0).astype(np.float32)
         bounds = np.searchsorted(row, np.arange(len(texts) + 1))
-        return cls(bounds, buckets.astype(np.int32), values, _statistics(texts, words, hashes, owner))
+        return cls(bounds, buckets.astype(np.int32), values, found.statistics())
 
     def take(self, rows: np.ndarray) -> "Features":
         """Some of the documents."""
@@ -147,8 +146,8 @@ class QualityModel:
         """The documents with ``score``, the chance of label 1.
 
         Whole texts are scored, each row on its own and without a shuffle. A null text scores as an empty
-        one, by its statistics alone, and a null in the metadata is a category like any other. An empty
-        table gives no rows.
+        one, by its statistics alone, and a null in the metadata is a category like any other. A very long
+        text is counted part by part, with the same result. An empty table gives no rows.
         """
         machine = self.machine
 
@@ -191,32 +190,92 @@ def _hashed(metadata: Sequence[str]) -> Column:
     return F.array(*hashes).cast("array<long>")
 
 
-def _statistics(texts: Sequence[bytes], words: Words, hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The kinds of all bytes and of the first and last of words, then measures of length and repetition."""
-    rows, counts = len(texts), np.diff(words.bounds)
+@dataclass(frozen=True)
+class _Tally:
+    """What is counted in a batch of texts.
+
+    Per text, ``sums`` has the kinds of all bytes and of the first and last of words, then its words, their bytes,
+    and the short and long ones among them. The keys of ``buckets``, which have ``counts``, and of the distinct
+    ``words`` and ``triples`` of words are ascending, and begin with the number of their text.
+    """
+
+    sums: np.ndarray
+    buckets: np.ndarray
+    counts: np.ndarray
+    words: np.ndarray
+    triples: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes]) -> "_Tally":
+        """Count the texts. A long last one is taken in parts, of which only the distinct keys are kept."""
+        parts = cls._parts(texts)
+        first = next(parts)
+        sums, buckets, words, triples = first.sums, (first.buckets, first.counts), [first.words], [first.triples]
+        for part in parts:
+            sums[-1] += part.sums[0]
+            buckets = _summed(buckets, (part.buckets, part.counts))
+            words.append(part.words)
+            triples.append(part.triples)
+        return cls(sums, *buckets, _union(words), _union(triples)) if len(words) > 1 else first
+
+    @classmethod
+    def _parts(cls, texts: Sequence[bytes]) -> Iterator["_Tally"]:
+        start, *rest = cut_between_words(texts[-1])
+        run, run_owner = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for part in [[*texts[:-1], start], *zip(rest)]:
+            words = Words.of([text.lower() for text in part])
+            hashes, owner = words.hashes(), owners(words.bounds) + len(texts) - len(part)
+            # The last two words of one part begin triples that end in the next.
+            run, run_owner = np.append(run[-2:], hashes), np.append(run_owner[-2:], owner)
+            same_text = run_owner[2:] == run_owner[:-2]
+            triples = ((run[:-2] * GOLDEN + run[1:-1]) * GOLDEN + run[2:])[same_text]
+            yield cls(
+                _sums(part, words),
+                *tally(owner * _HASHED + (hashes % WORD_BUCKETS).view(np.int64)),
+                words=_union([owner << 32 | (hashes >> 32).view(np.int64)]),
+                triples=_union([run_owner[2:][same_text] << 32 | (triples >> 32).view(np.int64)]),
+            )
+
+    def statistics(self) -> np.ndarray:
+        """The shares of the kinds of bytes, then measures of length and repetition."""
+        *kinds, totals = np.split(self.sums, [_KINDS, 2 * _KINDS, 3 * _KINDS], axis=1)
+        shares = [part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in kinds]
+        count, length, short, long = totals.T
+        edges, divisor = np.arange(len(count) + 1) << 32, np.maximum(count, 1)
+        words, triples = (np.diff(np.searchsorted(keys, edges)) for keys in (self.words, self.triples))
+        measures = [
+            np.log1p(count),
+            1 / np.sqrt(1 + count),
+            np.log1p(length / divisor),
+            short / divisor,
+            np.sqrt(long / divisor),
+            np.sqrt((count - words) / divisor),
+            np.sqrt((np.maximum(count - 2, 0) - triples) / divisor),
+        ]
+        return np.column_stack([*map(np.sqrt, shares), *measures])
+
+
+def _sums(texts: Sequence[bytes], words: Words) -> np.ndarray:
+    rows, owner, lengths = len(texts), owners(words.bounds), words.ends - words.starts
     kinds = np.frombuffer(b"\n".join([b"", *texts, b""]).translate(_KIND_OF), np.uint8)
-    tallies = [np.array([np.bincount(kinds[a : b - 1], minlength=_KINDS) for a, b in pairwise(words.offsets)])]
+    sums = [np.array([np.bincount(kinds[a : b - 1], minlength=_KINDS) for a, b in pairwise(words.offsets)])]
     for edges in (words.starts, words.ends - 1):
-        tallies.append(np.bincount(owner * _KINDS + kinds[edges], minlength=rows * _KINDS).reshape(rows, _KINDS))
-    shares = [part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in tallies]
-
-    def per_word(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, values, rows) / np.maximum(counts, 1)
-
-    def repeated(keys: np.ndarray, of: np.ndarray) -> np.ndarray:
-        distinct = tally(of << 32 | (keys >> 32).view(np.int64))[0] >> 32
-        repeats = np.bincount(of, minlength=rows) - np.bincount(distinct, minlength=rows)
-        return np.sqrt(repeats / np.maximum(counts, 1))
-
-    lengths, same_text = words.ends - words.starts, owner[2:] == owner[:-2]
-    triples = ((hashes[:-2] * GOLDEN + hashes[1:-1]) * GOLDEN + hashes[2:])[same_text]
-    measures = [
-        np.log1p(counts),
-        1 / np.sqrt(1 + counts),
-        np.log1p(per_word(lengths)),
-        per_word(lengths <= 3),
-        np.sqrt(per_word(lengths > 20)),
-        repeated(hashes, owner),
-        repeated(triples, owner[2:][same_text]),
-    ]
-    return np.column_stack([*map(np.sqrt, shares), *measures])
+        sums.append(np.bincount(owner * _KINDS + kinds[edges], minlength=rows * _KINDS).reshape(rows, _KINDS))
+    per_word = (np.bincount(owner, values, rows) for values in (lengths, lengths <= 3, lengths > 20))
+    return np.column_stack([*sums, np.diff(words.bounds), *per_word]).astype(np.int64)
+
+
+def _summed(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Several tallies of ascending keys as one."""
+    keys, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[first]], np.add.reduceat(counts[order], first)
+
+
+def _union(parts: list[np.ndarray]) -> np.ndarray:
+    """The distinct keys in ascending order. The list is emptied, which frees its memory early."""
+    keys = np.concatenate(parts)
+    parts.clear()
+    keys.sort()
+    return keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
