@@ -1,11 +1,10 @@
 """Toxicity from the nearest labelled examples, with those examples as evidence.
 
-A text is a TF-IDF vector over words and the four-byte pieces of words, which carry over to unseen forms.
-The vocabulary holds the terms that are markedly commoner in toxic examples; with all terms, neighbours
-would share a topic and not a tone. The neighbours by cosine are exact. They come from an inverted index
-that knows each term's highest weight in each block of examples (Ding and Suel, "Faster Top-k Document
-Retrieval Using Block-Max Indexes", 2011), and so skips blocks that cannot hold one. They vote by their
-nearness. The rule of the vote and its calibration are fitted by cross-validation within the labelled sample.
+A text is a TF-IDF vector over every word of the examples. With equal weights, neighbours would share a topic
+and not a tone, so the words that are markedly commoner in toxic examples are emphasised. Four-byte pieces of
+words that lean the same way are added as terms, since they carry over to unseen forms. The neighbours by cosine
+are exact, and come from a block-max inverted index. They vote by their nearness. The rule of the vote and its
+calibration are fitted by cross-validation within the labelled sample.
 """
 
 import itertools
@@ -31,172 +30,121 @@ from skyledger.llm.batches import (
     struct,
     with_fields,
 )
+from skyledger.llm.block_max import BlockMaxIndex, SharedArray, Vectors
 from skyledger.llm.labelled import SampleBound, labelled_sample, sigmoid
-from skyledger.llm.words import Words, bounds_of, owners, ranges, tally, windows
+from skyledger.llm.words import Words, bounds_of, owners, tally, windows
+from skyledger.sources import files
+from skyledger.workspace import new_folder
 
 NEIGHBOURS = 15
+EMPHASIS = 8
 THRESHOLD = 0.7
 
-# A term is selected if a G-test passes at the 0.1 % level, and it is this many times as common in toxic texts.
+# A term leans to toxic if a G-test passes at the 0.1 % level, and it is this many times as common in toxic texts.
 _LEAST_G, _LEAST_LIFT = 10.83, 8
-_FOLDS = 5
 
-# A block has so many examples, or more where the index would otherwise hold more than so many bounds.
-_BLOCK_EXAMPLES, _MOST_BOUNDS = 64, 1 << 22
+# The index has a view without each fold, and then one of all examples.
+_FOLDS = _WHOLE_VIEW = 5
 
-# The values that are tried for both constants of the standing vote.
-_STANDING_CHOICES = (0, *(2.0**power for power in range(-3, 6)))
+# The values that are tried for the constants of the vote.
+_POWER_CHOICES = (1, 2, 4)
+_STANDING_CHOICES = (0, *(2.0**power for power in range(-4, 6)))
 
 _BREAKS = (string.punctuation + string.whitespace).encode()
 _TO_LINE_FEEDS = bytes.maketrans(_BREAKS, b"\n" * len(_BREAKS))
 _EVIDENCE = "array<struct<doc_id: long, label: int, cosine: double>>"
+_SIGN = np.int64(-1 << 63)
 
 
-@dataclass(frozen=True)
-class Vectors:
-    """Sparse vectors: row ``i`` has the ``terms`` and ``values`` from ``bounds[i]`` up to ``bounds[i + 1]``."""
+class Vocabulary:
+    """Numbers for ascending terms. Pieces have a table of their own, which is small and asked far more often."""
 
-    bounds: np.ndarray
-    terms: np.ndarray
-    values: np.ndarray
+    def __init__(self, terms: SharedArray):
+        known = terms.mapped()
+        self._words, self._pieces = map(pd.Index, np.split(known, [np.searchsorted(known, 0)]))
 
-    @classmethod
-    def counted(cls, texts: Sequence[bytes], vocabulary: pd.Index) -> "Vectors":
-        """How often each text holds each term of the vocabulary."""
-        cells, width = [], max(len(vocabulary), 1)
+    def __len__(self) -> int:
+        return len(self._words) + len(self._pieces)
+
+    def count(self, texts: Sequence[bytes]) -> Vectors:
+        """How often each text holds each term."""
+        cells, width = [], max(len(self), 1)
         for terms, owner in _occurrences(texts):
-            numbers = vocabulary.get_indexer(terms)
-            found = np.flatnonzero(numbers >= 0)
-            cells.append(owner[found] * width + numbers[found])
+            words = np.count_nonzero(terms < 0)
+            kinds = (self._words, slice(words), 0), (self._pieces, slice(words, None), len(self._words))
+            for table, own, first in kinds:
+                numbers = table.get_indexer(terms[own])
+                found = np.flatnonzero(numbers >= 0)
+                cells.append(owner[own][found] * width + numbers[found] + first)
         keys, counts = tally(np.concatenate(cells))
-        return cls(np.searchsorted(keys, np.arange(len(texts) + 1) * width), keys % width, counts)
-
-    def weighted(self, idf: np.ndarray) -> "Vectors":
-        """Counts as TF-IDF vectors of length 1, without the terms whose ``idf`` is zero."""
-        kept = idf[self.terms] > 0
-        owner, terms = owners(self.bounds)[kept], self.terms[kept]
-        values = (1 + np.log(self.values[kept])) * idf[terms]
-        values /= np.sqrt(np.bincount(owner, values**2))[owner]
-        return Vectors(np.searchsorted(owner, np.arange(len(self.bounds))), terms, values)
-
-    def take(self, rows: np.ndarray) -> "Vectors":
-        """Some of the rows."""
-        sizes = np.diff(self.bounds)[rows]
-        at = ranges(self.bounds[rows], sizes)
-        return Vectors(bounds_of(sizes), self.terms[at], self.values[at])
-
-
-class BlockMaxIndex:
-    """Posting lists cut at the ends of blocks of examples, with the highest weight in each cut."""
-
-    def __init__(self, examples: Vectors, terms: int):
-        # Examples with the same heaviest term share blocks, which keeps the other blocks' bounds low.
-        filled = np.flatnonzero(np.diff(examples.bounds))
-        heaviest = examples.terms[np.lexsort((-examples.values, owners(examples.bounds)))][examples.bounds[filled]]
-        self._rows = filled[np.argsort(heaviest, kind="stable")]
-        examples = examples.take(self._rows)
-
-        block_examples = max(_BLOCK_EXAMPLES, math.ceil(len(filled) * terms / _MOST_BOUNDS))
-        self._blocks = math.ceil(len(filled) / block_examples)
-        slots = owners(examples.bounds)
-        cuts = examples.terms * self._blocks + slots // block_examples
-        order = np.argsort(cuts, kind="stable")
-        self._slots, self._weights = slots[order].astype(np.int32), examples.values[order]
-        self._starts = np.searchsorted(cuts[order], np.arange(terms * self._blocks + 1)).astype(np.int32)
-        self._highest = np.zeros((terms, self._blocks))
-        np.maximum.at(self._highest.reshape(-1), cuts, examples.values)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and cosines of the ``k`` nearest examples that share a term. Ties go to the earlier row."""
-        bounds = weights @ self._highest[terms]
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        rows, cosines, at_once = np.empty(0, np.int64), np.empty(0), 4
-        while len(waiting):
-            cuts = (terms[:, None] * self._blocks + waiting[:at_once]).ravel()
-            sizes = self._starts[cuts + 1] - self._starts[cuts]
-            at = ranges(self._starts[cuts], sizes)
-            products = self._weights[at] * np.repeat(weights, sizes.reshape(len(terms), -1).sum(axis=1))
-            totals = np.bincount(self._slots[at], products)
-            met = np.flatnonzero(totals)
-            rows, cosines = np.append(rows, self._rows[met]), np.append(cosines, totals[met].round(12))
-            best = np.lexsort((rows, -cosines))[:k]
-            rows, cosines, waiting, at_once = rows[best], cosines[best], waiting[at_once:], 4 * at_once
-            if len(rows) == k:
-                waiting = waiting[bounds[waiting] >= cosines[-1] - 1e-11]
-        return rows, cosines
-
-    def search(self, queries: Vectors, k: int) -> Vectors:
-        """Per query, the rows of its neighbours as ``terms`` and their cosines as ``values``, nearest first."""
-        sizes, rows, cosines = np.zeros(len(queries.bounds) - 1, np.int64), [np.empty(0, np.int64)], [np.empty(0)]
-        for query in np.flatnonzero(np.diff(queries.bounds)):
-            own = slice(queries.bounds[query], queries.bounds[query + 1])
-            found, nearness = self.nearest(queries.terms[own], queries.values[own], k)
-            sizes[query] = len(found)
-            rows.append(found)
-            cosines.append(nearness)
-        return Vectors(bounds_of(sizes), np.concatenate(rows), np.concatenate(cosines))
+        return Vectors(np.searchsorted(keys, np.arange(len(texts) + 1) * width), keys % width, counts)
 
 
 @dataclass(frozen=True)
 class Vote:
-    """How the :func:`_ballots` of a text become its chance of being toxic.
+    """How the cosines and labels of a text's neighbours, a row of each per text, become its chance of being toxic.
 
-    Beside the neighbours there is a ``standing`` vote for clean, which faint ones cannot outweigh. A text can match
-    by chance on few terms, so ``on_few_terms`` more is shared by its terms. A logistic curve calibrates the result.
+    A neighbour weighs its cosine to a ``power``. Beside them is a ``standing`` vote for clean, which faint
+    neighbours cannot outweigh. A logistic curve calibrates the toxic share of all votes.
     """
 
+    power: int
     standing: float
-    on_few_terms: float
     intercept: float = 0
     slope: float = 0
 
     @classmethod
-    def fitted(cls, ballots: np.ndarray, labels: np.ndarray) -> "Vote":
-        """The vote of least log loss."""
-        rules = itertools.starmap(cls, itertools.product(_STANDING_CHOICES, repeat=2))
-        votes = (cls(rule.standing, rule.on_few_terms, *_calibration(rule.share(ballots), labels)) for rule in rules)
-        return min(votes, key=lambda vote: np.logaddexp(0, (1 - 2 * labels) * vote.logit(ballots)).sum())
+    def fitted(cls, cosines: np.ndarray, labels: np.ndarray, truth: np.ndarray) -> "Vote":
+        """The vote of least :meth:`loss`."""
+        rules = itertools.starmap(cls, itertools.product(_POWER_CHOICES, _STANDING_CHOICES))
+        votes = (cls(rule.power, rule.standing, *_calibration(rule.share(cosines, labels), truth)) for rule in rules)
+        return min(votes, key=lambda vote: vote.loss(cosines, labels, truth))
 
-    def share(self, ballots: np.ndarray) -> np.ndarray:
+    def share(self, cosines: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The toxic share of the votes on each text."""
-        toxic, cast, terms = ballots
-        return toxic / np.maximum(cast + self.standing + self.on_few_terms / np.maximum(terms, 1), 1e-12)
+        weights = cosines**self.power
+        return (weights * labels).sum(axis=1) / np.maximum(weights.sum(axis=1) + self.standing, 1e-300)
 
-    def logit(self, ballots: np.ndarray) -> np.ndarray:
+    def logit(self, cosines: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The log odds of each text being toxic."""
-        return self.intercept + self.slope * self.share(ballots)
+        return self.intercept + self.slope * self.share(cosines, labels)
+
+    def loss(self, cosines: np.ndarray, labels: np.ndarray, truth: np.ndarray) -> float:
+        """The mean log loss on texts whose own labels are ``truth``."""
+        return np.logaddexp(0, (1 - 2 * truth) * self.logit(cosines, labels)).sum() / max(len(truth), 1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vocabulary with its ``idf``, the indexed examples, and how their votes count."""
+    """The ``terms`` and the ``index`` of the examples, both in the shared folder, and how their votes count.
 
-    vocabulary: np.ndarray
-    idf: np.ndarray
-    index: BlockMaxIndex
-    doc_ids: np.ndarray
-    labels: np.ndarray
-    vote: Vote
+    ``loss`` is the log loss of the cross-validation, by which settings can be compared without further labels.
+    """
+
+    terms: SharedArray
+    index: dict[str, SharedArray]
     neighbours: int
+    vote: Vote
+    loss: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The documents with ``score``, the chance of being toxic, and the neighbours that voted as ``evidence``.
 
-        Whole texts are scored, each row on its own and without a shuffle. A text without any term of the
-        vocabulary, such as a null or empty one, has no evidence and the lowest score. Of equally near
-        examples, those with the smaller ids vote. A very long text is counted part by part, with the same result.
+        Whole texts are scored, each row on its own and without a shuffle. A text that shares no term with any
+        example, such as a null or empty one, has no evidence and the lowest score. Of equally near examples,
+        those with the smaller ids vote. A very long text is counted part by part, with the same result.
         An empty table gives no rows.
         """
 
         def prepare() -> Callable[[list[bytes]], pa.Array]:
-            vocabulary = pd.Index(self.vocabulary)
+            vocabulary, index = Vocabulary(self.terms), BlockMaxIndex.mapped(self.index)
 
             def judge(texts: list[bytes]) -> pa.Array:
-                vectors = Vectors.counted(texts, vocabulary).weighted(self.idf)
-                found = self.index.search(vectors, self.neighbours)
-                voters = struct(doc_id=self.doc_ids[found.terms], label=self.labels[found.terms], cosine=found.values)
-                score = sigmoid(self.vote.logit(_ballots(vectors, found, self.labels)))
-                return struct(score=score, evidence=lists(found.bounds, voters))
+                slots, cosines = index.search(vocabulary.count(texts), self.neighbours, _WHOLE_VIEW)
+                votes, labels = cosines > 0, _labels_of(index, slots, cosines)
+                voters = struct(doc_id=index.ids[slots[votes]], label=labels[votes], cosine=cosines[votes])
+                score = sigmoid(self.vote.logit(cosines, labels))
+                return struct(score=score, evidence=lists(bounds_of(votes.sum(axis=1)), voters))
 
             return judge
 
@@ -210,42 +158,80 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, neighbours: int = NEIGHBOURS, bound: SampleBound = SampleBound()
+    docs: DataFrame,
+    labels: DataFrame,
+    neighbours: int = NEIGHBOURS,
+    bound: SampleBound = SampleBound(),
+    emphasis: float = EMPHASIS,
 ) -> ToxicityModel:
     """Index a :func:`labelled_sample` within ``bound``. Document frequencies are counted over all of ``docs``.
 
-    The vocabulary has every term of the sample that leans to toxic. If it is empty, as with no labels or
-    only one kind, every score is about the smoothed share of label 1.
+    Terms that lean to toxic weigh ``emphasis`` times as much as other words. Without labels, or with only one
+    kind, every score is about the smoothed share of label 1.
     """
-    bound_transfers(docs.sparkSession)
+    spark = docs.sparkSession
+    bound_transfers(spark)
+    folder = files.qualified(spark, new_folder(spark, "examples"))
     sample = labelled_sample(docs, labels, bound).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
-    vocabulary, selected = _telling_terms(sample)
-    idf = _inverse_frequencies(docs, vocabulary)
+    known, leans = _terms_of(sample)
+    terms = SharedArray.write(f"{folder}/terms", known)
+    weights = np.where(leans, float(emphasis), known < 0)
+    weights *= _inverse_frequencies(docs, terms)
+    index = _index_of(sample, terms, weights).write(folder)
+    ballots = _cross_validated(sample, terms, index, neighbours)
+    vote = Vote.fitted(*ballots)
+    return ToxicityModel(terms, index, neighbours, vote, vote.loss(*ballots))
+
 
+def _index_of(sample: DataFrame, terms: SharedArray, weights: np.ndarray) -> BlockMaxIndex:
     def prepare() -> Callable[[list[bytes]], pa.Array]:
-        known = pd.Index(vocabulary)
+        vocabulary = Vocabulary(terms)
 
         def count(texts: list[bytes]) -> pa.Array:
-            found = Vectors.counted(texts, known)
-            return struct(terms=lists(found.bounds, found.terms), counts=lists(found.bounds, found.values))
+            found = vocabulary.count(texts)
+            numbers, counts = (lists(found.bounds, values.astype(np.int32)) for values in (found.terms, found.values))
+            return struct(terms=numbers, counts=counts)
 
         return count
 
-    counted = over_texts(prepare, "terms array<long>, counts array<long>", F.col("text")).alias("found")
-    table = sample.select(F.col("doc_id").cast("long"), "label", "fold", counted).toArrow().flatten().sort_by("doc_id")
-    doc_ids, marks, folds = (table[name].to_numpy() for name in ("doc_id", "label", "fold"))
+    counted = over_texts(prepare, "terms array<int>, counts array<int>", F.col("text")).alias("found")
+    table = sample.select(F.col("doc_id").cast("long"), "label", "fold", counted).toArrow().flatten()
+    ids, labels, folds = (np.array(table[name]) for name in ("doc_id", "label", "fold"))
     bounds = bounds_of(pc.list_value_length(table["found.terms"]).to_numpy())
     counts = Vectors(bounds, *(pc.list_flatten(table[name]).to_numpy() for name in ("found.terms", "found.counts")))
+    del table
+    return BlockMaxIndex.build(counts, ids, labels, weights, visible=folds != np.arange(len(weights))[:, None])
 
-    ballots = np.zeros((3, len(marks)))
-    for fold in range(_FOLDS):
-        vectors = counts.weighted(idf * selected[:, fold])
-        held, others = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
-        index, asking = BlockMaxIndex(vectors.take(others), len(idf)), vectors.take(held)
-        ballots[:, held] = _ballots(asking, index.search(asking, neighbours), marks[others])
-    idf = idf * selected[:, _FOLDS]
-    index = BlockMaxIndex(counts.weighted(idf), len(idf))
-    return ToxicityModel(vocabulary, idf, index, doc_ids, marks, Vote.fitted(ballots, marks), neighbours)
+
+def _cross_validated(
+    sample: DataFrame, terms: SharedArray, written: dict[str, SharedArray], k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each example, the cosines and the labels of its neighbours in the view without its fold; and its label."""
+
+    def prepare() -> Callable[[list[bytes], list[int]], pa.Array]:
+        vocabulary, index = Vocabulary(terms), BlockMaxIndex.mapped(written)
+
+        def poll(texts: list[bytes], folds: list[int]) -> pa.Array:
+            counts = vocabulary.count(texts)
+            slots, cosines = np.zeros((len(texts), k), np.int64), np.zeros((len(texts), k))
+            for fold in set(folds):
+                rows = np.flatnonzero(np.equal(folds, fold))
+                slots[rows], cosines[rows] = index.search(counts.take(rows), k, view=fold)
+            bounds, labels = np.arange(len(texts) + 1) * k, _labels_of(index, slots, cosines)
+            return struct(cosines=lists(bounds, cosines.ravel()), labels=lists(bounds, labels.ravel()))
+
+        return poll
+
+    polled = over_texts(prepare, "cosines array<double>, labels array<int>", F.col("text"), F.col("fold"))
+    table = sample.select("doc_id", "label", polled.alias("near")).toArrow().flatten().sort_by("doc_id")
+    cosines, labels = (pc.list_flatten(table[name]).to_numpy() for name in ("near.cosines", "near.labels"))
+    return cosines.reshape(-1, k), labels.reshape(-1, k), table["label"].to_numpy()
+
+
+def _labels_of(index: BlockMaxIndex, slots: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    labels = np.zeros(slots.shape, np.int32)
+    labels[cosines > 0] = index.labels[slots[cosines > 0]]
+    return labels
 
 
 def _occurrences(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -257,16 +243,16 @@ def _occurrences(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarra
 
 
 def _terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every term as a 64-bit number, and the text that it stands in. A piece may include a word's two edges."""
+    """Every word as a negative number, then every piece, which may include a word's edges; and the text of each."""
     words = Words.of([text.decode(errors="replace").casefold().encode().translate(_TO_LINE_FEEDS) for text in texts])
     inside = words.data[: words.offsets[-1]] != ord("\n")
     at = np.flatnonzero(inside[1:-1] & inside[2:])
-    terms = np.concatenate([windows(words.data, "<u4")[at].astype(np.int64), words.hashes().view(np.int64)])
-    return terms, np.concatenate([owners(np.searchsorted(at, words.offsets - 1)), owners(words.bounds)])
+    terms = np.concatenate([words.hashes().view(np.int64) | _SIGN, windows(words.data, "<u4")[at]])
+    return terms, np.concatenate([owners(words.bounds), owners(np.searchsorted(at, words.offsets - 1))])
 
 
-def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Terms, and for each whether it is selected without each fold in turn and, last, with all of them."""
+def _terms_of(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All words and the pieces that lean to toxic, ascending, and per view whether each leans in its examples."""
     groups = [f"group_{number}" for number in range(2 * _FOLDS)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,18 +276,21 @@ def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         holders = [F.expr(" + ".join(groups[number] for number in side)) for side in (clean, toxic)]
         return _g_statistic(*holders, *(sum(sizes.get(number, 0) for number in side) for side in (clean, toxic)))
 
+    views = sum((g_without(view) >= _LEAST_G).cast("int") * (1 << view) for view in range(_FOLDS + 1))
+    may_lean, is_word = F.expr(f"{' + '.join(groups[1::2])} > 1"), F.col("term") < 0
     chosen = (
         grouped.mapInArrow(count, ", ".join(["term long", *(f"{group} int" for group in groups)]))
         .groupBy("term")
         .agg(*(F.sum(group).alias(group) for group in groups))
-        .where(f"{' + '.join(groups[1::2])} > 1")
+        .where(is_word | may_lean)
         # The generator keeps the filter from repeating the long expression.
-        .select("term", F.explode(F.array(F.array(*map(g_without, range(_FOLDS + 1))))).alias("g"))
-        .where(F.array_max("g") >= _LEAST_G)
+        .select("term", F.explode(F.array(F.when(may_lean, views).otherwise(0))).alias("views"))
+        .where(is_word | (F.col("views") > 0))
         .toArrow()
         .sort_by("term")
     )
-    return chosen["term"].to_numpy(), pc.list_flatten(chosen["g"]).to_numpy().reshape(-1, _FOLDS + 1) >= _LEAST_G
+    views = chosen["views"].to_numpy().astype(np.uint8)
+    return chosen["term"].to_numpy(), np.unpackbits(views[None], 0, _FOLDS + 1, "little").view(bool)
 
 
 def _g_statistic(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -> Column:
@@ -320,30 +309,24 @@ def _g_statistic(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -
     return F.when(leans, 2 * (cells - by_term - by_label + overall)).otherwise(0.0)
 
 
-def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+def _inverse_frequencies(docs: DataFrame, terms: SharedArray) -> np.ndarray:
     """Smoothed inverse document frequencies. Each task sends one count per term, and one of its documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, holders = pd.Index(vocabulary), np.zeros(len(vocabulary) + 1, np.int64)
+        vocabulary = Vocabulary(terms)
+        holders = np.zeros(len(vocabulary) + 1, np.int64)
         for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
-            holders += np.bincount(Vectors.counted(texts.to_pylist(), known).terms, minlength=len(holders))
+            np.add.at(holders, vocabulary.count(texts.to_pylist()).terms, 1)
             holders[-1] += len(texts)
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     counts = docs.select(as_bytes().alias("text")).mapInArrow(count, "term long, holders long")
-    holders = np.zeros(len(vocabulary) + 1)
-    for term, total in counts.groupBy("term").sum("holders").collect():
-        holders[term] = total
+    totals = counts.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
+    holders = np.zeros(terms.shape[0] + 1)
+    holders[totals["term"].to_numpy()] = totals["holders"].to_numpy()
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
-def _ballots(texts: Vectors, neighbours: Vectors, labels: np.ndarray) -> np.ndarray:
-    """Per text: the weight of its toxic neighbours and of all, each its squared cosine, and its number of terms."""
-    owner, rows, weights = owners(neighbours.bounds), len(neighbours.bounds) - 1, neighbours.values**2
-    toxic = np.bincount(owner, weights * labels[neighbours.terms], rows)
-    return np.array([toxic, np.bincount(owner, weights, rows), np.diff(texts.bounds)])
-
-
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Platt scaling: the intercept and slope of a logistic curve, fitted to softened labels. It never falls."""
     toxic, clean = labels.sum(), len(labels) - labels.sum()

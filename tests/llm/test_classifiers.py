@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import quality, queries, toxicity
 from skyledger.llm.labelled import SampleBound, labelled_sample
-from skyledger.llm.words import Words, bounds_of
+from skyledger.llm.words import Words
 from tests.llm.corpus import area_under_curve, documents, insulting, labels, odd_records, prose, stored, with_clashes
 from tests.support import assert_same_rows, records, rows
 
@@ -121,19 +122,22 @@ def test_words_and_metadata_interact(spark):
     assert area_under_curve([(score, truth[n]) for n, score in unseen]) > 0.95
 
 
-def test_the_block_max_index_finds_the_exact_neighbours():
-    rng = np.random.default_rng(3)
-    counts = rng.integers(1, 4, (1_500, 40)) * (rng.random((1_500, 40)) < 0.3 / np.arange(1, 41) ** 0.5)
-    idf = rng.uniform(1, 5, 40)
-    bounds = bounds_of((counts > 0).sum(axis=1))
-    vectors = toxicity.Vectors(bounds, np.nonzero(counts)[1], counts[counts > 0]).weighted(idf)
-    dense = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * idf
-    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-30)
-    found = toxicity.BlockMaxIndex(vectors.take(np.arange(1_300)), 40).search(vectors.take(np.arange(1_300, 1_500)), 9)
-    for cosines, start, stop in zip((dense[1_300:] @ dense[:1_300].T).round(12), found.bounds, found.bounds[1:]):
-        expected = [row for row in np.argsort(-cosines, kind="stable")[:9] if cosines[row] > 0]
-        assert found.terms[start:stop].tolist() == expected
-        assert found.values[start:stop] == pytest.approx(cosines[expected])
+def test_quality_features_are_the_same_however_a_text_is_cut(monkeypatch):
+    texts = [b"short one", b"", (prose(random.Random(2), 300) + " " * 40 + "X" * 30 + " One two, é! " * 9).encode()]
+    whole = quality.Features.of(texts, [[7]] * 3)
+    monkeypatch.setattr(quality, "cut_between_words", re.compile(rb"(?s).{1,9}\S*").findall)
+    in_parts = quality.Features.of(texts, [[7]] * 3)
+    assert all(map(np.array_equal, vars(whole).values(), vars(in_parts).values()))
+
+
+def test_quality_features_of_a_very_long_text_take_a_few_times_its_size():
+    text = np.random.default_rng(1).choice(np.frombuffer(b"abcdefghijklmnopqrstuvwx    ", np.uint8), 16 << 20).tobytes()
+    tracemalloc.start()
+    try:
+        quality.Features.of([text], [[]])
+        assert tracemalloc.get_traced_memory()[1] < 6 * len(text)
+    finally:
+        tracemalloc.stop()
 
 
 def test_neighbours_and_scores_follow_from_the_raw_texts(spark):
@@ -154,17 +158,26 @@ def test_neighbours_and_scores_follow_from_the_raw_texts(spark):
         cells += [(clean[term], 120 * share), (120 - clean[term], 120 * (1 - share))]
         return 3 * toxic[term] >= 8 * clean[term] and 2 * sum(n * math.log(n / mean) for n, mean in cells if n) >= 10.83
 
-    idf = {term: 1 + math.log((1 + len(given)) / (1 + holders[term])) for term in filter(leans, toxic)}
+    emphasis = {term: 1 for term in toxic + clean if isinstance(term, tuple)}
+    emphasis |= dict.fromkeys(filter(leans, toxic), toxicity.EMPHASIS)
+    idf = {term: emphasis[term] * (1 + math.log((1 + len(given)) / (1 + holders[term]))) for term in emphasis}
     vectors = {i: np.array([(1 + math.log(held[i][t])) * idf[t] if held[i][t] else 0 for t in idf]) for i in held}
     vectors = {i: vector / (np.linalg.norm(vector) or 1) for i, vector in vectors.items()}
     for doc_id, score, evidence in rows(model.score(documents(spark, given)), "doc_id", "score", "evidence"):
         near = {i: cosine for i in range(100, 260) if (cosine := vectors[doc_id] @ vectors[i])}
-        assert {voter["doc_id"]: voter["cosine"] for voter in evidence} == pytest.approx(near)
-        against = model.vote.standing + model.vote.on_few_terms / (np.count_nonzero(vectors[doc_id]) or 1)
-        share = sum(near[i] ** 2 for i in near if i % 4 == 0) / (against + sum(near[i] ** 2 for i in near) or 1)
+        assert near and {voter["doc_id"]: voter["cosine"] for voter in evidence} == pytest.approx(near)
+        votes = {i: cosine**model.vote.power for i, cosine in near.items()}
+        share = sum(votes[i] for i in votes if i % 4 == 0) / (model.vote.standing + sum(votes.values()))
         assert score == pytest.approx(1 / (1 + math.exp(-model.vote.intercept - model.vote.slope * share)))
 
 
+def test_no_example_votes_on_itself_in_the_cross_validation(spark):
+    """Labels that have nothing to do with the texts can be guessed no better than by a coin."""
+    rng = random.Random(5)
+    docs = documents(spark, [(n, prose(rng, 60)) for n in range(200)])
+    assert toxicity.fit_toxicity(docs, labels(spark, [(n, n % 2) for n in range(200)])).loss > 0.95 * math.log(2)
+
+
 def test_toxic_documents_are_dropped_with_labelled_neighbours_as_evidence(spark):
     docs = with_clashes(documents(spark, [*marked_records(), (1, None), (None, "")]))
     model = toxicity.fit_toxicity(docs, marks(spark), neighbours=5)
