@@ -4,10 +4,12 @@ Cut two vectors into segments of length ``l``. Their squared distance is at leas
 squared differences of the segments' means and standard deviations (Hwang, Han and Ahn, "A Fast Nearest
 Neighbor Search Algorithm by Nonlinear Embedding", 2012). As the norms are known, that also bounds their
 inner product from above. Long segments give a cheap, loose bound and short ones a tight one; only the
-pairs that survive every resolution are scored exactly.
+pairs that survive every resolution are scored exactly. The coarsest bound of all, by the norms alone, decides
+which blocks of candidates a query is sent to.
 """
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.vectors import NO_SCORE, Leaders, exact_type, is_complete, matrix
-from skyledger.workspace import scratch_table
+from skyledger.workspace import checkpoint, scratch_rows, scratch_table
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 SEGMENT_LENGTHS = (32, 8, 2)
@@ -24,6 +26,12 @@ SEGMENT_LENGTHS = (32, 8, 2)
 _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE, _CELLS_AT_ONCE = 128, 1024, 1 << 17
 _ROUNDING_ALLOWANCE = 1e-9
 
+# Norms are graded in steps of about 4 %. Whatever the table, 64-bit components allow some 1,300 grades at most.
+_GRADES_PER_DOUBLING = 16
+
+# A resolution that rules out nothing in a full run of candidates is left out of so many runs after it.
+_IDLE_RUNS = 3
+
 
 def top_k(
     vectors: DataFrame,
@@ -42,8 +50,9 @@ def top_k(
     A table without queries gives no rows. Vectors may have any norm; only a leading score that itself
     exceeds 64 bits is an error.
 
-    Queries and candidates are dealt into blocks by a hash of their row number, and each pair of blocks is
-    searched in one task. So no task grows with the table, however many vectors are equal.
+    Candidates are put in blocks by their norm. A query first meets its likeliest block, and takes the score to
+    beat from there to those blocks whose norms can reach it. Equal norms are dealt by a hash of the row number,
+    and so are the queries that a block must meet. So no task grows with the table, however many vectors are equal.
     """
     if metric not in (INNER_PRODUCT, EUCLIDEAN) or k < 1:
         raise ValueError(f"The metric must be {INNER_PRODUCT} or {EUCLIDEAN}, and k at least 1.")
@@ -51,35 +60,96 @@ def top_k(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<long>"), is_query.alias("is_query")
     )
     usable = rows.where(F.isnotnull("vec_id") & is_complete("embedding"))
-    stored = scratch_table(usable.withColumn("row", F.monotonically_increasing_id()), queries=F.count_if("is_query"))
-    query_blocks = max(1, math.ceil(stored.metrics["queries"] / query_block))
-    candidate_blocks = max(1, math.ceil(stored.count / candidate_block))
-
-    def dealt(side: DataFrame, asks: bool, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return side.select(
-            "row",
-            "vec_id",
-            "embedding",
-            F.lit(asks).alias("asks"),
-            F.pmod(F.xxhash64("row"), F.lit(own_blocks)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    numbered = usable.withColumns({"row": F.monotonically_increasing_id(), "norm": F.sqrt(squares)})
+    stored = scratch_table(numbered).rows
+    blocks = NormBlocks(stored, candidate_block)
+    candidates = stored.withColumn("block", blocks.of_row())
+    queries = candidates.where("is_query").withColumn("floor", F.lit(None).cast("long"))
+    if metric == INNER_PRODUCT:
+        queries = queries.withColumn("block", F.lit(blocks.count - 1))
+
+    found = search_blocks(queries, candidates, k, metric, query_block)
+    if blocks.count > 1:
+        found = scratch_rows(found)
+        floors = found.groupBy(F.col("query_row").alias("row")).agg(
+            F.when(F.count("*") == k, F.min("score")).alias("floor")
         )
+        further = (
+            queries.select("row", "vec_id", "embedding", "norm", F.col("block").alias("met"))
+            .join(floors, "row", "left")
+            .withColumn("block", F.explode(blocks.between(*_norms_in_reach(metric))))
+            .where("block != met")
+        )
+        found = found.unionByName(search_blocks(further, candidates, k, metric, query_block))
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+class NormBlocks:
+    """Rows in ``count`` blocks of about equal size, whose numbers rise with the ``norm``."""
+
+    def __init__(self, rows: DataFrame, most_rows: int):
+        sizes = dict(rows.groupBy(self._grade(F.col("norm"))).count().collect())
+        self._below = [0, *accumulate(sizes.get(grade, 0) for grade in range(max(sizes, default=0) + 1))]
+        self.count = max(1, math.ceil(self._below[-1] / most_rows))
+        self._size = max(1, math.ceil(self._below[-1] / self.count))
+
+    def of_row(self) -> Column:
+        """The block of a row, by its ``norm`` and ``row`` number."""
+        grade = self._grade(F.col("norm"))
+        first, stop = self._rows_below(grade), self._rows_below(grade + 1)
+        return self._block_at(first + F.pmod(F.xxhash64("row"), stop - first))
+
+    def between(self, shortest: Column, longest: Column) -> Column:
+        """The blocks that may hold a norm in this range."""
+        first, stop = self._rows_below(self._grade(shortest)), self._rows_below(self._grade(longest) + 1)
+        return F.when(first < stop, F.sequence(self._block_at(first), self._block_at(stop - 1)))
+
+    @staticmethod
+    def _grade(norm: Column) -> Column:
+        return F.floor(_GRADES_PER_DOUBLING * F.log2(F.greatest(norm, F.lit(1.0)))).cast("int")
+
+    def _rows_below(self, grade: Column) -> Column:
+        return F.lit(np.array(self._below, np.int64))[F.least(grade, F.lit(len(self._below) - 1))]
+
+    def _block_at(self, position: Column) -> Column:
+        return F.floor(position / self._size).cast("int")
 
-    tile = ["query_block", "candidate_block"]
-    queries = dealt(stored.rows.where("is_query"), True, tile[0], query_blocks, tile[1], candidate_blocks)
-    candidates = dealt(stored.rows, False, tile[1], candidate_blocks, tile[0], query_blocks)
+
+def _norms_in_reach(metric: str) -> tuple[Column, Column]:
+    """The least and greatest norm of a candidate that scores a query's ``floor``. Without a floor, any will do."""
+    norm, floor = F.col("norm"), F.coalesce(F.col("floor").cast("double"), F.lit(-1e200))
+    low, high = 1 - _ROUNDING_ALLOWANCE, 1 + _ROUNDING_ALLOWANCE
+    if metric == INNER_PRODUCT:
+        return low * floor / F.greatest(norm, F.lit(1.0)), F.lit(1e100)
+    return low * norm - high * F.sqrt(-floor), high * (norm + F.sqrt(-floor))
+
+
+def search_blocks(queries: DataFrame, candidates: DataFrame, k: int, metric: str, query_block: int) -> DataFrame:
+    """Each query's best candidates in its ``block``, but for those below its ``floor``.
+
+    A block is copied once per tile of about ``query_block`` queries, so one that none asks for is not shuffled.
+    """
+    wanted = queries.groupBy("block").agg(F.ceil(F.count("*") / query_block).alias("tiles"))
+    wanted = checkpoint(wanted, all_tiles=F.sum("tiles"))
+    shared = ["block", "row", "vec_id", "embedding"]
+    asking = queries.join(wanted.as_lookup(), "block").select(
+        *shared, "floor", F.lit(True).alias("asks"), F.pmod(F.xxhash64("row", "block"), "tiles").alias("tile")
+    )
+    offered = candidates.join(wanted.as_lookup(), "block").select(
+        *shared, F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    )
 
     def search(table: pa.Table) -> pa.Table:
-        return search_tile(table, k, metric)
+        return search_tile(table, k, Sieve(metric))
 
-    found = (
-        queries.unionByName(candidates)
-        .repartition(query_blocks * candidate_blocks, *tile)
-        .groupBy(*tile)
+    return (
+        asking.unionByName(offered, allowMissingColumns=True)
+        .repartition(wanted.metrics["all_tiles"] or 1, "block", "tile")
+        .groupBy("block", "tile")
         .applyInArrow(search, "query_row long, query_id long, vec_id long, score long")
     )
-    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 class Block:
@@ -94,25 +164,41 @@ class Block:
             self.statistics.append(math.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)]))
 
 
-def survivors(
-    queries: Block, asking: np.ndarray, candidates: Block, offered: np.ndarray, to_beat: np.ndarray, metric: str
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of an ``asking`` query and an ``offered`` candidate that no resolution proves below ``to_beat``."""
-    alive = np.ones((len(asking), len(offered)), bool)
-    for own, other in zip(queries.statistics, candidates.statistics):
-        norms = queries.norms[asking, None] + candidates.norms[offered]
-        least_distance = norms * (1 - _ROUNDING_ALLOWANCE) - 2 * own[asking] @ other[offered].T
-        highest_score = -least_distance if metric == EUCLIDEAN else (norms - least_distance) / 2
-        alive &= highest_score >= to_beat[:, None]
-        rows, columns = alive.any(axis=1), alive.any(axis=0)
-        if not (rows.all() and columns.all()):
-            asking, to_beat, offered, alive = asking[rows], to_beat[rows], offered[columns], alive[rows][:, columns]
-    rows, columns = np.nonzero(alive)
-    return asking[rows], offered[columns]
-
-
-def search_tile(table: pa.Table, k: int, metric: str) -> pa.Table:
-    """The best candidates of one tile for each of its queries.
+class Sieve:
+    """Rules out pairs, coarse to fine. Per resolution it counts the pairs that it has ``met`` and ``pruned``."""
+
+    def __init__(self, metric: str):
+        self.metric = metric
+        self.met, self.pruned, self._idle = np.zeros((3, len(SEGMENT_LENGTHS)), np.int64)
+
+    def survivors(
+        self, queries: Block, asking: np.ndarray, candidates: Block, offered: np.ndarray, to_beat: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of an ``asking`` query and an ``offered`` candidate that are not proved below ``to_beat``."""
+        alive, is_full_run = np.ones((len(asking), len(offered)), bool), len(offered) == _CANDIDATES_AT_ONCE
+        for level, (own, other) in enumerate(zip(queries.statistics, candidates.statistics)):
+            if self._idle[level]:
+                self._idle[level] -= 1
+                continue
+            norms = queries.norms[asking, None] + candidates.norms[offered]
+            least_distance = norms * (1 - _ROUNDING_ALLOWANCE) - 2 * own[asking] @ other[offered].T
+            highest_score = -least_distance if self.metric == EUCLIDEAN else (norms - least_distance) / 2
+            met = np.count_nonzero(alive)
+            alive &= highest_score >= to_beat[:, None]
+            pruned = met - np.count_nonzero(alive)
+            self.met[level] += met
+            self.pruned[level] += pruned
+            if pruned:
+                rows, columns = alive.any(axis=1), alive.any(axis=0)
+                asking, to_beat, offered, alive = asking[rows], to_beat[rows], offered[columns], alive[rows][:, columns]
+            elif met and is_full_run:
+                self._idle[level] = _IDLE_RUNS
+        rows, columns = np.nonzero(alive)
+        return asking[rows], offered[columns]
+
+
+def search_tile(table: pa.Table, k: int, sieve: Sieve) -> pa.Table:
+    """The best candidates of one tile for each of its queries, but for those below its ``floor``.
 
     Long candidates come first. They set a high inner product to beat, and a query is finished as soon as the
     norms alone rule out the candidates that are left.
@@ -124,20 +210,26 @@ def search_tile(table: pa.Table, k: int, metric: str) -> pa.Table:
     order = np.argsort(-np.einsum("ij,ij->i", values, values, dtype=np.float64))
     own, others = np.flatnonzero(asks), order[~asks[order]]
     queries, candidates, leaders = Block(values[own]), Block(values[others]), Leaders(len(own), k)
+    floors, metric = table["floor"].fill_null(NO_SCORE).to_numpy()[own], sieve.metric
+
+    def to_beat(query: np.ndarray) -> np.ndarray:
+        score = np.maximum(leaders.to_beat(query), floors[query])
+        return np.where(score == NO_SCORE, -np.inf, score)
 
     for first in range(0, len(own), _QUERIES_AT_ONCE):
         asking, start = np.arange(first, min(first + _QUERIES_AT_ONCE, len(own))), 0
         while start < len(others) and len(asking):
-            # The first runs are short, because they are met before there is a score to beat.
+            # The first runs are short, because they may be met before there is a score to beat.
             stop = min(start + min(start + k + 1, _CANDIDATES_AT_ONCE), len(others))
-            to_beat = np.where(leaders.to_beat(asking) == NO_SCORE, -np.inf, leaders.to_beat(asking))
-            query, candidate = survivors(queries, asking, candidates, np.arange(start, stop), to_beat, metric)
+            query, candidate = sieve.survivors(queries, asking, candidates, np.arange(start, stop), to_beat(asking))
             differ = rows[own[query]] != rows[others[candidate]]
             query, candidate = query[differ], candidate[differ]
-            leaders.offer(query, ids[others[candidate]], _exact_scores(queries, query, candidates, candidate, metric))
+            scores = _exact_scores(queries, query, candidates, candidate, metric)
+            high = (scores >= floors[query]) | (floors[query] == NO_SCORE)
+            leaders.offer(query[high], ids[others[candidate[high]]], scores[high])
             if metric == INNER_PRODUCT:
                 reach = np.sqrt(queries.norms[asking] * candidates.norms[stop - 1]) * (1 + _ROUNDING_ALLOWANCE)
-                asking = asking[reach >= leaders.to_beat(asking)]
+                asking = asking[reach >= to_beat(asking)]
             start = stop
 
     query, found, scores = leaders.entries()

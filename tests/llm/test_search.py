@@ -61,17 +61,43 @@ def test_vectors_of_any_norm_are_scored_unless_a_result_exceeds_64_bits(spark):
         spark.range(1).select(quantised(F.array(F.lit(1e30)), 64)).collect()
 
 
-def test_short_candidates_are_never_looked_at_when_norms_differ(monkeypatch):
+def test_short_candidates_are_never_looked_at_when_norms_differ():
     rng = np.random.default_rng(5)
     values = (rng.normal(0, 100, (20_000, 16)) * rng.lognormal(0, 1, (20_000, 1))).astype(np.int64)
     numbers = np.arange(len(values))
     tile = pa.table({"row": numbers, "vec_id": numbers, "embedding": list(values), "asks": numbers < 20})
-    monkeypatch.setattr(search, "survivors", bounded := Mock(wraps=search.survivors))
-    found = search.search_tile(tile, 5, search.INNER_PRODUCT)["score"].to_numpy().reshape(20, 5)
+    tile, sieve = tile.append_column("floor", pa.nulls(len(values), pa.int64())), search.Sieve(search.INNER_PRODUCT)
+    sieve.survivors = bounded = Mock(wraps=sieve.survivors)
+    found = search.search_tile(tile, 5, sieve)["score"].to_numpy().reshape(20, 5)
     assert (found == -np.sort(-values[:20] @ values[20:].T)[:, :5]).all()
     assert sum(len(call.args[1]) * len(call.args[3]) for call in bounded.call_args_list) < 0.1 * 20 * len(values)
 
 
+@pytest.mark.parametrize(("metric", "share"), [(search.INNER_PRODUCT, 0.1), (search.EUCLIDEAN, 0.4)])
+def test_most_blocks_are_never_sent_a_query_when_norms_differ(spark, monkeypatch, metric, share):
+    rng = np.random.default_rng(6)
+    vectors = list(enumerate((rng.normal(0, 100, (1_000, 4)) * rng.lognormal(0, 1.5, (1_000, 1))).astype(int).tolist()))
+    monkeypatch.setattr(search, "search_blocks", searched := Mock(wraps=search.search_blocks))
+    found = search.top_k(table(spark, vectors), F.expr(IS_QUERY), 3, metric, candidate_block=50)
+    assert_same_rows(rows(found), brute_force(vectors, 3, metric))
+    assert sum(call.args[0].count() for call in searched.call_args_list) < share * 200 * 20
+
+
+@pytest.mark.parametrize("metric", [search.INNER_PRODUCT, search.EUCLIDEAN])
+def test_a_query_meets_all_blocks_if_its_first_has_too_few_candidates(spark, metric):
+    vectors = [(i, [(-3) ** i * min(i, 1), i]) for i in range(12)]
+    found = search.top_k(table(spark, vectors), F.expr(IS_QUERY), 9, metric, candidate_block=2)
+    assert_same_rows(rows(found), brute_force(vectors, 9, metric))
+
+
+def test_a_resolution_that_prunes_nothing_is_mostly_left_out():
+    values = np.random.default_rng(7).choice([-8, 8], (1_024, 64))
+    block, sieve = search.Block(values), search.Sieve(search.INNER_PRODUCT)
+    for _ in range(8):
+        sieve.survivors(block, np.arange(4), block, np.arange(1_024), np.full(4, 1_500))
+    assert sieve.pruned[0] == 0 < sieve.pruned[-1] and 4 * sieve.met[0] == 8 * 4 * 1_024
+
+
 @pytest.mark.parametrize("vectors", [[], [(0, [1])], [(1, [1]), (2, [2])]], ids=["empty", "alone", "no query"])
 def test_nothing_to_find(spark, vectors):
     assert rows(search.top_k(table(spark, vectors), F.expr(IS_QUERY), 3)) == []
@@ -81,5 +107,5 @@ def test_the_bounds_prune_most_of_smooth_vectors_and_nothing_that_matters():
     values = np.random.default_rng(4).integers(-3, 4, (600, 64)).cumsum(axis=1)
     scores = -((values[:20, None] - values) ** 2).sum(axis=2)
     to_beat, block = np.sort(scores)[:, -10], search.Block(values)
-    alive = set(zip(*search.survivors(block, np.arange(20), block, np.arange(600), to_beat, search.EUCLIDEAN)))
+    alive = set(zip(*search.Sieve(search.EUCLIDEAN).survivors(block, np.arange(20), block, np.arange(600), to_beat)))
     assert set(zip(*np.nonzero(scores >= to_beat[:, None]))) <= alive and len(alive) < 0.05 * scores.size
