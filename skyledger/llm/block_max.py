@@ -25,7 +25,7 @@ _MOST_COLUMNS, _LEAST_COLUMN_SHARE = 512, 0.05
 
 # Adjacent blocks are read along with the most promising one if their bounds reach this share of its own.
 _AS_PROMISING = 0.25
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE, _EXAMPLES_AT_ONCE = 128, 512
 
 # Bounds and first estimates are in single precision, and rule out only what stays below this share of a cosine.
 _SAFELY_BELOW = 1 - 1e-4
@@ -50,7 +50,7 @@ class Vectors:
 
     def damped(self) -> np.ndarray:
         """The values, which are counts, as logarithmic term frequencies."""
-        return (1 + np.log(self.values)).astype(np.float32)
+        return (1 + np.log(self.values, dtype=np.float64)).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -125,8 +125,10 @@ class BlockMaxIndex:
             frequencies=np.zeros(holders.sum(), np.float32),
         )
         index.columns[common], index.starts[0] = np.arange(len(common)), bounds_of(holders)[:-1]
-        for block in range(len(blocks) - 1):
-            index._fill(block, counts.take(rows[blocks[block] : blocks[block + 1]]))
+        for block, (start, stop) in enumerate(zip(blocks, blocks[1:])):
+            index.starts[block + 1] = index.starts[block]
+            for first in range(start, stop, _EXAMPLES_AT_ONCE):
+                index._append(block, first, counts.take(rows[first : min(first + _EXAMPLES_AT_ONCE, stop)]))
         return index
 
     def write(self, folder: str) -> dict[str, SharedArray]:
@@ -155,8 +157,9 @@ class BlockMaxIndex:
                 found[first + query, : len(slots)], cosines[first + query, : len(slots)] = slots, nearness
         return found, cosines
 
-    def _fill(self, block: int, counts: Vectors) -> None:
-        first, owner, frequencies = self.blocks[block], owners(counts.bounds), counts.damped()
+    def _append(self, block: int, first: int, counts: Vectors) -> None:
+        """Put examples in the slots from ``first`` on, which are the next free ones of ``block``."""
+        owner, frequencies = owners(counts.bounds), counts.damped().astype(np.float64)
         scales = self.scales[:, first : first + len(counts)]
         norms = np.sqrt([np.bincount(owner, (frequencies * weights[counts.terms]) ** 2) for weights in self.weights])
         scales /= np.where(norms > 0, norms, np.inf)
@@ -166,18 +169,18 @@ class BlockMaxIndex:
         self.matrix[first + owner[common], column[common]] = frequencies[common]
         rare = rare[np.argsort(counts.terms[rare], kind="stable")]
         terms, sizes = tally(counts.terms[rare])
-        starts = self.starts[block, terms].astype(np.int64)
+        starts = self.starts[block + 1, terms].astype(np.int64)
         at = ranges(starts, sizes)
         self.slots[at], self.frequencies[at] = first + owner[rare], frequencies[rare]
-        self.starts[block + 1] = self.starts[block]
         self.starts[block + 1, terms] = starts + sizes
         scaled = frequencies[rare] * scales.max(axis=0)[owner[rare]]
-        self.highest[terms, block] = np.maximum.reduceat(scaled, bounds_of(sizes)[:-1])
+        highest = np.maximum.reduceat(scaled, bounds_of(sizes)[:-1])
+        self.highest[terms, block] = np.maximum(self.highest[terms, block], highest)
 
     def _factors(self, counts: Vectors, view: int) -> tuple[np.ndarray, Vectors]:
         """What each query multiplies an example's scaled frequencies by: in the matrix, and in the posting lists."""
         owner, weights, column = owners(counts.bounds), self.weights[view][counts.terms], self.columns[counts.terms]
-        values = counts.damped() * weights
+        values = counts.damped().astype(np.float64) * weights
         norms = np.sqrt(np.bincount(owner, values**2))
         factors = values * weights / np.where(norms > 0, norms, np.inf)[owner]
         common, rare = np.zeros((len(counts), self.matrix.shape[1])), np.flatnonzero(column < 0)

@@ -175,7 +175,7 @@ def fit_toxicity(
     sample = labelled_sample(docs, labels, bound).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
     known, leans = _terms_of(sample)
     terms = SharedArray.write(f"{folder}/terms", known)
-    weights = np.where(leans, float(emphasis), known < 0)
+    weights = np.where(leans, np.float32(emphasis), known < 0)
     weights *= _inverse_frequencies(docs, terms)
     index = _index_of(sample, terms, weights).write(folder)
     ballots = _cross_validated(sample, terms, index, neighbours)
@@ -198,8 +198,12 @@ def _index_of(sample: DataFrame, terms: SharedArray, weights: np.ndarray) -> Blo
     table = sample.select(F.col("doc_id").cast("long"), "label", "fold", counted).toArrow().flatten()
     ids, labels, folds = (np.array(table[name]) for name in ("doc_id", "label", "fold"))
     bounds = bounds_of(pc.list_value_length(table["found.terms"]).to_numpy())
-    counts = Vectors(bounds, *(pc.list_flatten(table[name]).to_numpy() for name in ("found.terms", "found.counts")))
-    del table
+    numbers, values = (pc.list_flatten(table[name]) for name in ("found.terms", "found.counts"))
+    narrowest = pa.from_numpy_dtype(np.min_scalar_type(pc.max(values).as_py() or 0))
+    counts = Vectors(bounds, numbers.to_numpy(), values.cast(narrowest).to_numpy())
+    # The index is about to take as much memory again.
+    del table, numbers, values
+    pa.default_memory_pool().release_unused()
     return BlockMaxIndex.build(counts, ids, labels, weights, visible=folds != np.arange(len(weights))[:, None])
 
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from skyledger.llm import block_max
 from skyledger.llm.block_max import BlockMaxIndex, Vectors
 from skyledger.llm.words import bounds_of
 
@@ -27,7 +28,8 @@ def assert_exact(index, view, counts, ids, weights, visible, k=9):
         assert found[found > 0] == pytest.approx(cosines[expected])
 
 
-def test_each_view_of_a_stored_index_finds_the_exact_neighbours(tmp_path):
+def test_each_view_of_a_stored_index_finds_the_exact_neighbours(tmp_path, monkeypatch):
+    monkeypatch.setattr(block_max, "_EXAMPLES_AT_ONCE", 25)
     rng = np.random.default_rng(3)
     counts, ids = term_counts(rng), rng.permutation(EXAMPLES)
     weights = rng.uniform(1, 5, (3, TERMS)) * rng.choice([0, 1, 1, 1, 8], (3, TERMS))
