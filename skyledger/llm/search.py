@@ -67,7 +67,8 @@ def top_k(
     candidates = stored.withColumn("block", blocks.of_row())
     queries = candidates.where("is_query").withColumn("floor", F.lit(None).cast("long"))
     if metric == INNER_PRODUCT:
-        queries = queries.withColumn("block", F.lit(blocks.count - 1))
+        # The last block. As a plain constant it would turn the join on it into a nested loop.
+        queries = queries.withColumn("block", F.greatest("block", F.lit(blocks.count - 1)))
 
     found = search_blocks(queries, candidates, k, metric, query_block)
     if blocks.count > 1:

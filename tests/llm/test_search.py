@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import search
 from skyledger.llm.vectors import quantised
 from tests.llm.corpus import with_clashes
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, executed_plan, rows
 
 IS_QUERY = "vec_id % 5 = 0"
 
@@ -90,6 +90,11 @@ def test_a_query_meets_all_blocks_if_its_first_has_too_few_candidates(spark, met
     assert_same_rows(rows(found), brute_force(vectors, 9, metric))
 
 
+def test_queries_reach_their_block_by_a_join_on_keys(spark):
+    plan = executed_plan(search.top_k(table(spark, [(0, [1]), (1, [2])]), F.expr(IS_QUERY), 1))
+    assert "Join" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_a_resolution_that_prunes_nothing_is_mostly_left_out():
     values = np.random.default_rng(7).choice([-8, 8], (1_024, 64))
     block, sieve = search.Block(values), search.Sieve(search.INNER_PRODUCT)
