@@ -1,126 +1,90 @@
 """Yearly airline totals that follow a stream of corrections."""
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from skyledger.operators.totals import totals_by
 from skyledger.plans import revisions
 from skyledger.plans.running_totals import RunningTotals
 from skyledger.preparation.cleaning import is_commercial
-from skyledger.schema import (
-    AIRLINE,
-    OPERATION,
-    PASSENGERS,
-    REVISED_AT,
-    REVISION_ID,
-    STAGE_ID,
-    TOTAL_FLIGHTS,
-    TOTAL_PASSENGERS,
-    YEAR,
-)
+from skyledger.schema import AIRLINE, OPERATION, PASSENGERS, STAGE_ID, TOTAL_FLIGHTS, TOTAL_PASSENGERS, YEAR
 from skyledger.sources import files
-from skyledger.sources.store import find_store, write_store
+from skyledger.sources.store import find_store, read_store, write_store
 from skyledger.streaming import job
-
-# Tasks receive this module's code with their work, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from skyledger.workspace import checkpoint
 
 _FIRST_PUBLICATION = "first publication"
-_GROUP = f"{AIRLINE} string, {YEAR} int"
-_CHANGE = ["group", TOTAL_FLIGHTS, TOTAL_PASSENGERS]
-_ENTRY = ["made", "message", *_CHANGE]
-_CHANGE_TYPES = f"group string, {TOTAL_FLIGHTS} long, {TOTAL_PASSENGERS} long"
-_EARLIEST = -(2**63)
+_GROUP = [AIRLINE, YEAR]
+_TOTALS = [TOTAL_FLIGHTS, TOTAL_PASSENGERS]
 
 
 class RevisedTotals:
     """Flights and passengers per airline and year of raw ``stages`` as revised so far.
 
-    The stages are read once, at the first start. What each one counts for waits in the state of a join, and is
-    taken back when the stage is first revised. A revised stage also has an entry with its winning revision, and
-    one that outranks it passes on the difference. All state is keyed by stage, so a batch touches only the entries
-    of its own revisions. The state grows with the stages: give it the RocksDB store.
+    The stages are read once, at the first start, into a narrow table of what each one counts for. The stream's
+    state has one entry per revised stage, its winning revision. A batch stores the winners of its own stages,
+    adds them to the totals, and takes back what those stages counted for until then. It finds that by a join with
+    the narrow table and the earlier winners, so a stage that is never revised is never held in memory.
     """
 
     def __init__(self, stages: DataFrame, folder: str):
         self.spark = stages.sparkSession
         self.stages = stages
         self.folder = folder
-        self.totals = RunningTotals(self.spark, f"{folder}/totals", [AIRLINE, YEAR], [TOTAL_FLIGHTS, TOTAL_PASSENGERS])
+        self.totals = RunningTotals(self.spark, f"{folder}/totals", _GROUP, _TOTALS)
+        self._originals, self._winners = f"{folder}/originals", f"{folder}/winners"
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Count the original stages, unless an earlier run has, and follow a stream of revisions."""
-        counts = (is_commercial() & (F.col(OPERATION) != revisions.DELETE)).eqNullSafe(True).cast("long")
-        made = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), REVISED_AT)
-        revised = feed.where(revisions.is_valid()).select(
-            STAGE_ID,
-            F.lit(True).alias("is_revision"),
-            F.coalesce(made, F.lit(_EARLIEST)).alias("made"),
-            F.coalesce(REVISION_ID, F.lit(_EARLIEST)).alias("message"),
-            _group(),
-            counts.alias(TOTAL_FLIGHTS),
-            (counts * F.coalesce(PASSENGERS, F.lit(0))).alias(TOTAL_PASSENGERS),
-        )
-        revised = revised.mapInPandas(_latest_only, revised.schema)
-        state = f"made long, message long, {_CHANGE_TYPES}"
-        differences = revised.groupBy(STAGE_ID).applyInPandasWithState(
-            _revise, _CHANGE_TYPES, state, "append", GroupStateTimeout.NoTimeout
-        )
-        superseded = self._originals().join(revised.select(STAGE_ID).dropDuplicates(), STAGE_ID)
-        changes = differences.union(superseded.select("group", -F.col(TOTAL_FLIGHTS), -F.col(TOTAL_PASSENGERS)))
-        return job.start(changes.writeStream.foreachBatch(self._add), self.folder, every)
+        self._count_originals()
+        counts = (is_commercial() & (F.col(OPERATION) != revisions.DELETE)).eqNullSafe(True)
+        winners = revisions.winners(feed.where(revisions.is_valid()).select(*revisions.PRECEDENCE, *_entry(counts)))
+        writer = winners.drop(*revisions.PRECEDENCE).writeStream.outputMode("update")
+        return job.start(writer.foreachBatch(self._add), self.folder, every)
 
     def read(self) -> DataFrame:
         """The current totals of every airline and year that still has stages."""
         return self.totals.read()
 
-    def _originals(self) -> DataFrame:
-        """Store and count what each original stage counts for, once, and return that as a stream."""
-        path, recipe = f"{self.folder}/originals", {"holds": _FIRST_PUBLICATION}
-        stored = find_store(self.spark, path, recipe)
+    def _count_originals(self) -> None:
+        recipe = {"holds": _FIRST_PUBLICATION}
+        stored = find_store(self.spark, self._originals, recipe)
         if stored is None:
-            per_stage = self.stages.where(is_commercial()).groupBy(STAGE_ID, _group())
-            sums = F.count("*").alias(TOTAL_FLIGHTS), F.sum(F.coalesce(PASSENGERS, F.lit(0))).alias(TOTAL_PASSENGERS)
-            stored = write_store(per_stage.agg(*sums), path, max_files=None, built_from=recipe)
-        self.totals.add(_ungrouped(stored), _FIRST_PUBLICATION)
-        return self.spark.readStream.schema(stored.schema).parquet(files.literal(path)).where(F.isnotnull(STAGE_ID))
-
-    def _add(self, changes: DataFrame, batch_no: int) -> None:
-        if not self.totals.add(_ungrouped(changes), job.STREAM_SOURCE, batch_no):
-            # A replayed batch is in the totals already, but must run again to bring the state up to date.
-            changes.write.format("noop").mode("overwrite").save()
-
-
-def _group() -> Column:
-    """Airline and year as one text, which keeps nulls out of pandas."""
-    return F.to_json(F.struct(AIRLINE, YEAR)).alias("group")
-
-
-def _ungrouped(changes: DataFrame) -> DataFrame:
-    sums = changes.groupBy("group").agg(*(F.sum(name).alias(name) for name in _CHANGE[1:]))
-    return sums.select(F.from_json("group", _GROUP).alias("key"), *_CHANGE[1:]).select("key.*", *_CHANGE[1:])
-
-
-def _latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out a stage that is revised very often before it is shuffled."""
-    for batch in batches:
-        yield batch.sort_values(["made", "message"]).drop_duplicates(STAGE_ID, keep="last")
+            entries = self.stages.where(is_commercial()).select(_entry(F.lit(True)))
+            stored = write_store(entries, self._originals, max_files=None, built_from=recipe)
+        self.totals.add(stored, _FIRST_PUBLICATION)
+
+    def _add(self, winners: DataFrame, batch_no: int) -> None:
+        own_folder = job.batch_folder(self._winners, batch_no)
+        if files.exists(self.spark, own_folder):
+            # A replayed batch has stored its winners already, but must run again to bring the state up to date.
+            winners.write.format("noop").mode("overwrite").save()
+        job.append_once(winners, self._winners, batch_no)
+        added = self.spark.read.schema(winners.schema).parquet(files.literal(own_folder))
+        taken_back = self._superseded(added, batch_no).withColumns({name: -F.col(name) for name in _TOTALS})
+        self.totals.add(added.unionByName(taken_back), job.STREAM_SOURCE, batch_no)
+
+    def _superseded(self, added: DataFrame, batch_no: int) -> DataFrame:
+        """What the stages of a batch counted for before it: their last stored winner, or else their original rows."""
+        revised = checkpoint(added.select(STAGE_ID), lowest=F.min(STAGE_ID), highest=F.max(STAGE_ID))
+        originals = read_store(self.spark, self._originals).withColumn(job.BATCH, F.lit(-1))
+        winners = self.spark.read.schema(originals.schema).parquet(files.literal(self._winners))
+        earlier = (
+            originals.unionByName(winners.where(F.col(job.BATCH) < batch_no))
+            .where(F.col(STAGE_ID).between(revised.metrics["lowest"], revised.metrics["highest"]))
+            .join(revised.as_lookup(), STAGE_ID, "left_semi")
+        )
+        return (
+            totals_by(earlier, [STAGE_ID, job.BATCH, *_GROUP], *_TOTALS)
+            .withColumn("latest", F.max(job.BATCH).over(Window.partitionBy(STAGE_ID)))
+            .where(F.col(job.BATCH) == F.col("latest"))
+            .select(added.columns)
+        )
 
 
-def _revise(stage: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a stage's winning revision. When it changes, emit what the new one counts for, less what the old one did."""
-    offered = max(entry for batch in batches for entry in zip(*(batch[name].tolist() for name in _ENTRY)))
-    changes = [offered[2:]]
-    if state.exists:
-        made, message, group, flights, passengers = state.get
-        if offered[:2] <= (made, message):
-            return
-        changes.append((group, -flights, -passengers))
-    state.update(offered)
-    yield pd.DataFrame(changes, columns=_CHANGE)
+def _entry(counts: Column) -> list[Column | str]:
+    """A stage, its airline and year, and what it adds to their totals, which is nothing unless it ``counts``."""
+    flights = counts.cast("long")
+    passengers = flights * F.coalesce(PASSENGERS, F.lit(0))
+    return [STAGE_ID, *_GROUP, flights.alias(TOTAL_FLIGHTS), passengers.alias(TOTAL_PASSENGERS)]

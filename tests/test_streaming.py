@@ -145,10 +145,26 @@ def test_a_batch_of_revisions_from_all_over_the_table_touches_only_its_own_state
         query = RevisedTotals(stages, folder).start(stream)
         query.awaitTermination()
     updated = [sum(operator.numRowsUpdated for operator in batch.stateOperators) for batch in query.recentProgress]
-    assert updated == [30, 30]
+    assert updated == [10, 10]
     assert rows(RevisedTotals(stages, folder).read()) == [("AAA", 2019, 10_000, 10_080)]
 
 
+def test_only_revised_stages_are_held_in_state_and_none_passes_through_python(spark, waves, folder):
+    stages = frame(spark, [stage(id=number) for number in [*range(1_000), 7, None]])
+    messages = [
+        stage(message=2, operation="U", id=7, airline="BBB", passengers=20),
+        stage(message=4, operation="D", id=8),
+        stage(message=3, operation="U", id=7, airline=None, passengers=30),
+        stage(message=1, operation="D", id=7),
+    ]
+    for stream in waves(messages, "stage_revisions"):
+        query = RevisedTotals(stages, folder).start(stream)
+        query.awaitTermination()
+    state = [(operator.operatorName, operator.numRowsTotal) for operator in query.lastProgress.stateOperators]
+    assert state == [("stateStoreSave", 2)]
+    assert_same_rows(rows(RevisedTotals(stages, folder).read()), [("AAA", 2019, 999, 999), (None, 2019, 1, 30)])
+
+
 def test_a_group_whose_last_stage_is_deleted_disappears(spark, waves, folder):
     stages = frame(spark, [stage(id=1), stage(id=1), stage(id=2, airline="BBB")])
     messages = [stage(message=1, operation="X", id=2), stage(message=2, operation="D", id=1)]
