@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.fields import matches
+from skyledger.operators.contingency import pair_figures
 from skyledger.schema import (
     ANALYSIS_COLUMNS,
     CARGO,
@@ -89,8 +90,8 @@ def check_headers(
 
 def infer_schema(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Per column name: the narrowest type that fits every value in every file, its files and filled values."""
-    records, layouts = _split_records(lines, dialect)
-    return layouts.infer_types(records).replace("timestamp_ntz", "timestamp", "data_type")
+    records, layouts, _ = _records(lines, dialect)
+    return layouts.infer_types(layouts.split(records)).replace("timestamp_ntz", "timestamp", "data_type")
 
 
 def column_dependencies(
@@ -103,38 +104,13 @@ def column_dependencies(
     single value at all. ``strength`` is the share of the latter that knowing the documented value saves: 1 for a
     name or label of it, near 0 for an unrelated column, and null for a constant one.
 
-    All pairs are counted in one scan, by three aggregates that each combine their input before it is shuffled.
+    All pairs are counted exactly, in one scan; see :mod:`skyledger.operators.contingency`.
     """
-    records, layouts = _split_records(lines, dialect)
+    records, layouts, count = _records(lines, dialect)
     others = [name for name in layouts.names if name not in documented]
-
-    def texts(names: Sequence[str]) -> str:
-        return f"CAST(array({', '.join(map(layouts.text_of, names))}) AS array<string>)"
-
-    # The generator builds both arrays in a step of its own, which leaves few enough columns to compile the rest.
-    cells = (
-        layouts.with_slots(records)
-        .selectExpr(f"inline(array(struct({texts(documented)} AS keys, {texts(others)} AS texts)))")
-        .selectExpr("keys", "posexplode(texts) AS (other, text)")
-        .where("text != ''")
-        .selectExpr("other", "text", "posexplode(keys) AS (own, key)")
-        .where("key != ''")
-        .groupBy(F.expr(f"own * {len(others)} + other AS pair"), "key", "text")
-        .count()
-    )
-    figures = {
-        "records": "sum(IF(is_key, total, 0))",
-        "documented_values": "count_if(is_key)",
-        "exceptions": "sum(IF(is_key, total - commonest, 0))",
-        "baseline_exceptions": "sum(IF(is_key, total, 0)) - max(IF(is_key, 0, total))",
-    }
-    measured = (
-        cells.selectExpr("pair", "count", "stack(2, true, key, false, text) AS (is_key, value)")
-        .groupBy("pair", "is_key", "value")
-        .agg(F.sum("count").alias("total"), F.max("count").alias("commonest"))
-        .groupBy("pair")
-        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
-    )
+    keys, texts = (list(map(layouts.text_of, names)) for names in (documented, others))
+    measured = pair_figures(layouts.split(layouts.with_slots(records)), keys, texts, count)
+    measured = measured.withColumnRenamed("distinct_keys", "documented_values")
     names = {"documented_column": [own for own in documented for _ in others], "column_name": others * len(documented)}
     pairs = pa.table(names, pa.schema(dict.fromkeys(names, pa.string())))
     numbered = lines.sparkSession.createDataFrame(pairs.append_column("pair", pa.array(range(len(pairs)), pa.int32())))
@@ -148,9 +124,9 @@ def load_strictly(lines: DataFrame, output_dir: str, dialect: Dialect = Dialect(
     The reason is the first that applies of ``bad_quotes``, ``too_few_fields``, ``too_many_fields`` and
     ``bad_number``. A column that a file lacks, or a value that is merely implausible, is no fault.
     """
-    records, layouts = _split_records(lines, dialect)
+    records, layouts, _ = _records(lines, dialect)
     malformed = F.isnotnull(REASON)
-    judged = _with_reason(layouts.with_slots(records), layouts)
+    judged = _with_reason(layouts.split(layouts.with_slots(records)), layouts)
     judged = judged.withColumn(LINE_BYTES, F.when(malformed, F.col(LINE_BYTES)))
     evidence = [FILE_PATH, LINE_NO, LINE_BYTES, REASON]
     judged, observation = observe(
@@ -184,7 +160,8 @@ def _headers(lines: DataFrame, first_lines: Stored) -> DataFrame:
     return checkpoint(found.withColumnsRenamed({LINE_NO: "header_no", LINE_BYTES: HEADER})).rows
 
 
-def _split_records(lines: DataFrame, dialect: Dialect) -> tuple[DataFrame, Layouts]:
+def _records(lines: DataFrame, dialect: Dialect) -> tuple[DataFrame, Layouts, int]:
+    """The lines that are records, each with its ``layout``, those layouts, and the number of all lines."""
     lines = _csv_only(lines)
     first_lines = _first_lines(lines)
     headers = _headers(lines, first_lines)
@@ -196,7 +173,7 @@ def _split_records(lines: DataFrame, dialect: Dialect) -> tuple[DataFrame, Layou
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if first_lines.metrics["lines"] < cores * _LINES_PER_TASK:
         records = records.repartition(cores)
-    return layouts.split(records), layouts
+    return records, layouts, first_lines.metrics["lines"]
 
 
 def _separator_pattern(dialect: Dialect) -> str:

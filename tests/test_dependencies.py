@@ -1,5 +1,9 @@
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pytest
+
+from skyledger.operators import contingency
 from skyledger.quality import queries
 from skyledger.schema import ANALYSIS_COLUMNS
 from tests.plain_csv import csv_files, split
@@ -22,3 +26,23 @@ def test_dependencies_between_columns_are_those_counted_in_plain_python(spark, d
             strength = 1 - exceptions / baseline if baseline else None
             expected.append((own, other, overall.total(), len(by_key), exceptions, baseline, strength))
     assert_same_rows(rows(queries.csv_column_dependencies(spark, data_dir)), expected)
+
+
+def test_a_task_sends_a_row_per_distinct_text_and_not_per_record_and_pair():
+    chunk = pa.table({"a": ["x", "y", None] * 500, "b": ["x", None, "x"] * 500, "text": ["p", "p", "q"] * 500})
+    (sent,) = contingency._by_text(chunk.columns[:2], chunk.columns[2:])
+    assert sent.to_pylist() == [
+        {"column": 0, "text": "p", "pairs": [0, 0, 1], "keys": ["x", "y", "x"], "counts": [500, 500, 500]},
+        {"column": 0, "text": "q", "pairs": [1], "keys": ["x"], "counts": [500]},
+    ]
+
+
+@pytest.mark.parametrize("cells_in_memory", [0, 40, 10_000])
+def test_figures_are_exact_whichever_groups_outgrow_their_memory(spark, monkeypatch, cells_in_memory):
+    monkeypatch.setattr(contingency, "_CELLS_IN_MEMORY", cells_in_memory)
+    monkeypatch.setattr(contingency, "_RECORDS_PER_GROUP", 10)
+    records = spark.range(120, numPartitions=4)
+    texts = ["IF(id < 90, 'common', string(id))", "string(id % 6)", "''"]
+    found = contingency.pair_figures(records, ["string(id % 3)", "string(id)"], texts, 120)
+    expected = [(0, 120, 3, 30, 30), (1, 120, 3, 60, 100), (3, 120, 120, 0, 30), (4, 120, 120, 0, 100)]
+    assert_same_rows(rows(found), expected)
