@@ -37,6 +37,8 @@ _QUARANTINED = "quarantined"
 _SALT = "write_salt"
 _TASKS_PER_VALUE = 8
 _ROW_GROUPS_PER_FILE = 8
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+_FEW_PARTITIONS = 4
 
 _DATA_FILE = r"^([^/]+=[^/]*/)*[^_./][^/]*$"
 
@@ -126,10 +128,12 @@ def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def write_sorted_out(rows: DataFrame, rejected: Column, path: str) -> tuple[DataFrame, DataFrame]:
     """Store rows under ``quarantined=false`` or, if ``rejected``, ``quarantined=true``; return both read back.
 
-    One pass writes both folders, so they are complete together or not at all.
+    One pass writes both folders, so they are complete together or not at all. A task keeps a file open in each,
+    and so holds no more than a row group of either, however many rows it is given.
     """
     marked = rows.withColumn(_QUARANTINED, rejected)
-    stored = _replace(marked, path, Manifest(marked.schema.jsonValue(), None, [_QUARANTINED]), {})
+    with _unsorted_partitions(rows.sparkSession):
+        stored = _replace(marked, path, Manifest(marked.schema.jsonValue(), None, [_QUARANTINED]), {})
     return stored.where(~F.col(_QUARANTINED)).drop(_QUARANTINED), stored.where(_QUARANTINED).drop(_QUARANTINED)
 
 
@@ -219,6 +223,17 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.list_files(spark, path).rows.where(F.col(FILE_PATH).rlike(_DATA_FILE))
 
 
+@contextmanager
+def _unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let a task write a few partitions side by side. By default it first sorts all of its rows by partition."""
+    before = spark.conf.get(_OPEN_WRITERS)
+    spark.conf.set(_OPEN_WRITERS, max(int(before), _FEW_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_WRITERS, before)
+
+
 @contextmanager
 def _draft(spark: SparkSession, path: str) -> Iterator[swap.Draft]:
     try:

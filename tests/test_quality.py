@@ -20,7 +20,7 @@ from skyledger.sources import tables
 from skyledger.sources.csv_folder import read_lines
 from tests import plain_csv
 from tests.invented import AWKWARD_FILES, archive, frame, stage, write_files
-from tests.support import assert_same_rows, rows, table_records
+from tests.support import assert_same_rows, plans_run_by, rows, table_records
 
 
 def lines_of(spark, contents):
@@ -125,6 +125,18 @@ def test_strict_load_matches_plain_python(spark, data_dir, tmp_path):
     assert (load.accepted_records, load.quarantined_records) == (len(accepted), len(malformed))
 
 
+def test_good_and_bad_rows_are_stored_apart_without_sorting_them(spark, tmp_path):
+    # Made-up records, of which the second is broken.
+    lines = lines_of(spark, {"a.csv": f"a,{PASSENGERS}" + "\nx,1\ny,many" * 50})
+    stages = frame(spark, [stage(), stage(month=13)] * 50)
+    plans = plans_run_by(spark, lambda: csv_audit.load_strictly(lines, str(tmp_path / "records")))
+    plans += plans_run_by(spark, lambda: validation.validate(stages, str(tmp_path / "stages")))
+    assert plans.count("WriteFiles") == 2 and not re.search(r"Sort \[quarantined", plans)
+    stored = spark.read.parquet(str(tmp_path / "records"))
+    assert Counter(rows(stored, "a", "quarantined")) == {("x", "false"): 50, ("y", "true"): 50}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_quotes_are_judged_as_a_parser_would(spark, tmp_path):
     # Made-up records with broken quoting.
     header = f"a,b,{PASSENGERS}"
