@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.names import quoted
+from skyledger.operators.ranking import with_positions
 from skyledger.schema import FILE_PATH
 from skyledger.sources import files, listing, swap
+from skyledger.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +41,9 @@ _TASKS_PER_VALUE = 8
 _ROW_GROUPS_PER_FILE = 8
 _OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _FEW_PARTITIONS = 4
+_SPAN = "write_span"
+_RUNS_PER_FILE = 24
+_SORTED_FIELD_BYTES = 8
 
 _DATA_FILE = r"^([^/]+=[^/]*/)*[^_./][^/]*$"
 
@@ -94,16 +99,20 @@ def write_store(
     :param max_files: the most files to write. The default suits a sample. For a large table pass
         ``None``: every task then writes its own rows, without a shuffle.
     :param volume: without ``max_files``, make the files about ``file_bytes`` large, but leave no core idle.
+        With ``max_files``, it tells whether a file's rows are too many to sort in memory.
     :param partition_by: write one folder per value of these columns; ``max_files`` then does not apply.
-    :param cluster_by: sort each file by these columns, in row groups that a filter on them can skip.
+    :param cluster_by: sort each file by these columns, in row groups that a filter on them can skip. Rows that
+        are too many to sort are written in narrow ranges of these columns instead, which a filter skips as well.
     :param built_from: plain values that :func:`find_store` compares before it reuses the store.
     :param attachments: side tables by name, which are replaced together with the rows.
     :param check: is given the written rows, and may raise to keep them from replacing the store.
     :raises StoreError: if the write fails, or ``path`` holds something other than a store.
     """
-    rows_per_file = 0
+    rows_per_file, in_runs = 0, False
     if partition_by:
         rows = gathered_by(rows, partition_by)
+    elif max_files and cluster_by and volume and _bytes_to_sort(rows, volume) > max_files * file_bytes:
+        rows, in_runs = _in_runs(rows, cluster_by, max_files * _RUNS_PER_FILE).coalesce(max_files), True
     elif max_files is not None:
         # Coalescing would save this shuffle, but leave the reading and parsing to as few tasks as files.
         rows = rows.repartition(max_files)
@@ -112,7 +121,7 @@ def write_store(
         rows = rows.coalesce(max(count, rows.sparkSession.sparkContext.defaultParallelism))
         rows_per_file = math.ceil(1.5 * volume.rows / count)
     manifest = Manifest(rows.schema.jsonValue(), built_from, list(partition_by), list(cluster_by), file_bytes)
-    return _replace(rows, path, manifest, attachments or {}, check, rows_per_file)
+    return _replace(rows, path, manifest, attachments or {}, check, rows_per_file, in_runs)
 
 
 def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -223,6 +232,28 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.list_files(spark, path).rows.where(F.col(FILE_PATH).rlike(_DATA_FILE))
 
 
+def _bytes_to_sort(rows: DataFrame, volume: Volume) -> int:
+    """The least that the rows take in memory, where they are not compressed and even a null fills a word."""
+    return max(volume.size_bytes, volume.rows * len(rows.columns) * _SORTED_FIELD_BYTES)
+
+
+def _in_runs(rows: DataFrame, columns: Sequence[str], runs: int) -> DataFrame:
+    """Shuffle rows into ``runs`` partitions of equal size that follow the order of ``columns``, without sorting them.
+
+    A common value is dealt over several. Its places come from counting these columns alone, whereas Spark's range
+    partitioning would compute every column twice.
+    """
+    key = F.struct(*map(quoted, columns))
+    sizes = rows.groupBy(key.alias("key")).agg(F.count("*").alias("size"))
+    placed = with_positions(sizes, [F.col("key")], running_sums={"stop": "size"})
+    span = F.col(_SPAN)
+    spans = checkpoint(placed.select(F.struct("key", "size", "stop").alias(_SPAN)), rows=F.max(span["stop"]))
+    hashable = (quoted(name) for name, data_type in rows.dtypes if not re.search("map<|variant", data_type))
+    place = span["stop"] - 1 - F.pmod(F.xxhash64(*hashable), span["size"])
+    run = (place * runs / (spans.metrics["rows"] or 1)).cast("int")
+    return rows.join(spans.as_lookup(), key == span["key"], "left").repartitionById(runs, run).drop(_SPAN)
+
+
 @contextmanager
 def _unsorted_partitions(spark: SparkSession) -> Iterator[None]:
     """Let a task write a few partitions side by side. By default it first sorts all of its rows by partition."""
@@ -250,11 +281,12 @@ def _replace(
     attachments: Mapping[str, DataFrame],
     check: Callable[[DataFrame], None] | None = None,
     rows_per_file: int = 0,
+    in_runs: bool = False,
 ) -> DataFrame:
     spark = rows.sparkSession
     with _draft(spark, path) as draft:
         _refuse_other_content(spark, path)
-        written = _write(rows, draft, manifest, rows_per_file)
+        written = _write(rows, draft, manifest, rows_per_file, in_runs)
         manifest = replace(manifest, rows=written.count())
         if check:
             check(written)
@@ -278,15 +310,18 @@ def _exchange(
     draft.exchange([*records, *outgoing], [*incoming, *reversed(records)])
 
 
-def _write(rows: DataFrame, draft: swap.Draft, manifest: Manifest, rows_per_file: int = 0) -> DataFrame:
-    """Write rows into a draft, and return them as its files have them."""
+def _write(
+    rows: DataFrame, draft: swap.Draft, manifest: Manifest, rows_per_file: int = 0, in_runs: bool = False
+) -> DataFrame:
+    """Write rows into a draft, and return them as its files have them. Rows that come ``in_runs`` need no sort."""
     options = {
         "partitionOverwriteMode": "static",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
         "maxRecordsPerFile": rows_per_file,
     }
-    if manifest.cluster_by:
+    if manifest.cluster_by and not in_runs:
         rows = rows.sortWithinPartitions(*map(quoted, dict.fromkeys([*manifest.partition_by, *manifest.cluster_by])))
+    if manifest.cluster_by:
         options["parquet.block.size"] = manifest.file_bytes // _ROW_GROUPS_PER_FILE
     rows.write.options(**options).parquet(draft.content, partitionBy=manifest.partition_by)
     return _scan(draft.spark, draft.content, manifest)

@@ -17,7 +17,15 @@ from skyledger.sources.store import (
 )
 from skyledger.sources.versioned import VersionedTable
 from tests.invented import write_files
-from tests.support import assert_same_rows, executed_plan, files_under, rows, runs_to_the_end, stopping_before
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    files_under,
+    plans_run_by,
+    rows,
+    runs_to_the_end,
+    stopping_before,
+)
 
 
 def numbers(df):
@@ -118,6 +126,21 @@ def test_files_follow_the_volume_and_a_period_skips_most_row_groups(spark, tmp_p
     assert sum(span.min <= 20 and span.max >= 18 for span in years) < 0.4 * len(years)
 
 
+def test_a_large_table_in_few_files_is_not_sorted_and_a_period_still_skips_most_row_groups(spark, tmp_path):
+    year = f"IF(id % 2 = 0, NULL, int(id % 25)) AS {YEAR}"
+    wide = spark.range(120_000, numPartitions=4).selectExpr("md5(string(id div 50)) AS text", year)
+    layout = {"max_files": 4, "cluster_by": [YEAR], "volume": Volume(120_000, 4_000_000), "file_bytes": 200_000}
+    plans = plans_run_by(spark, lambda: write_store(wide, str(tmp_path), **layout))
+    assert f"Sort [{YEAR}" not in plans
+    stored = read_store(spark, str(tmp_path))
+    assert stored.count() == 120_000 and stored.exceptAll(wide).isEmpty()
+    footers = list(map(pq.read_metadata, files_under(tmp_path)))
+    assert len(footers) == 4 and max(footer.num_rows for footer in footers) < 45_000
+    years = [footer.row_group(n).column(1).statistics for footer in footers for n in range(footer.num_row_groups)]
+    known = [span for span in years if span.has_min_max]
+    assert sum(span.min <= 20 and span.max >= 18 for span in known) < 0.4 * len(known)
+
+
 @pytest.mark.parametrize(
     ("name", "target"),
     [
