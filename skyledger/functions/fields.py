@@ -19,6 +19,19 @@ _SPELLING = {
 # The types that inference tries, narrowest first. Every value fits a string.
 INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp_ntz")
 
+# Days that every year has. Whether a 29 February exists is left to Spark.
+_SURE_DATE = r"[1-9][0-9]{3}-((0[1-9]|1[0-2])-(0[1-9]|1[0-9]|2[0-8])|(0[13-9]|1[0-2])-(29|30)|(0[13578]|1[02])-31)"
+
+# All texts that match the same one of these patterns have the same :func:`fitting_types`.
+SPELLED_ALIKE = (
+    r"[+-]?[0-9]{1,9}",
+    r"[^\x00-9tTfF].*|[tTfF].{5,}",
+    r"[+-]?[0-9]+\.[0-9]+",
+    r"[+-]?[1-9][0-9]{10,17}",
+    _SURE_DATE,
+    _SURE_DATE + r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
+)
+
 
 def matches(text: str, pattern: str) -> str:
     """Whether the whole of ``text`` matches a regular expression."""
@@ -69,9 +82,13 @@ def narrowest_type(mask: str) -> str:
     return f"CASE {choices} ELSE 'string' END"
 
 
-def ruled_out(text: str) -> str:
-    """The complement of :func:`fitting_types`, as an ASCII character. No value fits every type, so it is never 0."""
-    return f"char({(1 << len(INFERRED_TYPES)) - 1} - {fitting_types(text)})"
+def ruled_out(texts: str) -> str:
+    """The types that some of an array of non-empty ``texts`` do not fit, as a mask in an ASCII character.
+
+    No value fits every type, so it is 0 only for an empty array.
+    """
+    misfits = f"{(1 << len(INFERRED_TYPES)) - 1} - {fitting_types('text')}"
+    return f"char(aggregate({texts}, 0, (mask, text) -> mask | ({misfits})))"
 
 
 def type_left(misfits: int) -> str:

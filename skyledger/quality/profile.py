@@ -1,5 +1,8 @@
 """What each column holds, and how much exact repeats add to the totals."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,29 +10,25 @@ from pyspark.sql import functions as F
 from skyledger.functions.names import quoted
 from skyledger.schema import AIRLINE, PASSENGERS, TOTAL_FLIGHTS, TOTAL_PASSENGERS, YEAR
 
+# Spark compiles a scan together with its aggregate only up to a hundred fields.
+_COLUMNS_PER_SCAN = 64
+
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, the exact number of distinct values and the longest text.
 
-    One scan turns each row into one cell per column. A cell has a slot for each data type in the
-    table, so values are compared in their own type, and equal cells are combined before the shuffle.
+    The columns of each data type are scanned together, so values are compared in their own type, and equal ones
+    are combined before the shuffle. Every column is read once; store rows that are costly to compute first.
     """
-    types = list(dict.fromkeys(data_type for _, data_type in rows.dtypes))
-    slots = [f"slot_{index}" for index in range(len(types))]
-
-    def cell(position: int, name: str, data_type: str) -> str:
-        values = (quoted(name) if slot_type == data_type else f"CAST(NULL AS {slot_type})" for slot_type in types)
-        return ", ".join([str(position), *values])
-
-    cells = ", ".join(cell(position, *column) for position, column in enumerate(rows.dtypes))
-    values = (
-        rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (position, {', '.join(slots)})")
-        .groupBy("position", *slots)
-        .agg(F.count("*").alias("times"))
+    by_type: dict[str, list[int]] = {}
+    for position, (_, data_type) in enumerate(rows.dtypes):
+        by_type.setdefault(data_type, []).append(position)
+    scans = (
+        _distinct_values(rows, positions[start : start + _COLUMNS_PER_SCAN], data_type == "string")
+        for data_type, positions in by_type.items()
+        for start in range(0, len(positions), _COLUMNS_PER_SCAN)
     )
-    length = F.length(slots[types.index("string")]) if "string" in types else F.lit(None).cast("int")
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
-    seen = values.select("position", "times", is_null.alias("is_null"), length.alias("length"))
+    seen = reduce(DataFrame.union, scans)
     every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
         F.col("id").cast("int").alias("position"), F.lit(0).alias("times"), F.lit(True).alias("is_null")
     )
@@ -45,6 +44,22 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_values(rows: DataFrame, positions: Sequence[int], is_text: bool) -> DataFrame:
+    """A row for each distinct value, null included, of the columns at ``positions``, which have one type."""
+    columns = ", ".join(quoted(rows.columns[position]) for position in positions)
+    return (
+        rows.selectExpr(f"posexplode(array({columns})) AS (place, value)")
+        .groupBy("place", "value")
+        .agg(F.count("*").alias("times"))
+        .selectExpr(
+            f"array({', '.join(map(str, positions))})[place] AS position",
+            "times",
+            "value IS NULL AS is_null",
+            f"{'length(value)' if is_text else 'int(NULL)'} AS length",
+        )
+    )
+
+
 def column_types(rows: DataFrame, name: str = "data_type") -> DataFrame:
     """Each ``column_name`` with its type under ``name``. A timestamp is called so with or without a zone."""
     types = [data_type.removesuffix("_ntz") for _, data_type in rows.dtypes]

@@ -11,19 +11,20 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import fields
 from skyledger.functions.names import quoted
+from skyledger.functions.packing import packed
 from skyledger.operators.sampling import SEED, check_fraction
 from skyledger.schema import FILE_PATH, LINE_BYTES, LINE_NO, STAGE_TYPES
 from skyledger.sources import files
+from skyledger.sources.csv_batches import EXAMPLES, by_name
 from skyledger.sources.csv_files import PLACE, CsvFiles, NoCsvFiles
 from skyledger.sources.csv_layouts import (
     HEADER,
     LAYOUT,
-    SLOTS,
     CsvError,
     Dialect,
     Layouts,
@@ -35,7 +36,7 @@ from skyledger.sources.listing import BLOCK
 from skyledger.sources.store import Volume
 from skyledger.workspace import checkpoint, new_folder, observe, scratch_table
 
-_TICKET, _TEXTS = "ticket", "texts"
+_TICKET = "ticket"
 _BITMAP_BYTES = 4096
 
 
@@ -80,7 +81,7 @@ def read_csv(
     with _reading(found):
         records, layouts = _records(found, dialect, fraction, seed)
         extras = [FILE_PATH] * with_path
-        return _drawn(records, fraction).selectExpr(*extras, *layouts.columns(types, extras))
+        return records.where(_is_drawn(fraction)).selectExpr(*extras, *layouts.columns(types, extras))
 
 
 def stage_csv(
@@ -103,16 +104,17 @@ def stage_csv(
     """
     spark, extras = found.spark, [FILE_PATH] * with_path
     with _reading(found):
-        records, layouts = _records(found, dialect, fraction, seed, as_array=True)
+        records, layouts = _records(found, dialect, fraction, seed, as_one=True)
+        examined = set(layouts.names) - set(types) if infer_types else ()
+        records = by_name(records, layouts, _is_drawn(fraction), extras, examined)
         # A byte per column, with a bit for each type that is ruled out. One bitmap holds so many of them.
-        misfits = f"transform({_TEXTS}, text -> IF(text != '', {fields.ruled_out('text')}, char(0)))"
+        misfits = F.array_join(F.expr(f"transform({EXAMPLES}, texts -> {fields.ruled_out('texts')})"), "")
         starts = range(1, len(layouts.names) + 1, _BITMAP_BYTES)
-        merged = F.concat(*(F.bitmap_or_agg(F.col("misfits").substr(start, _BITMAP_BYTES)) for start in starts))
+        merged = F.concat(*(F.bitmap_or_agg(misfits.cast("binary").substr(start, _BITMAP_BYTES)) for start in starts))
         if infer_types:
-            records = records.withColumn("misfits", F.array_join(F.expr(misfits), "").cast("binary"))
             records, seen = observe(records, misfits=merged)
-        texts = (f"{_TEXTS}[{number}] AS text_{number}" for number in range(len(layouts.names)))
-        drawn = _drawn(records, fraction).selectExpr(*extras, *texts)
+        # Storing the emptied column costs less than copying every row without it.
+        drawn = records.where(F.isnull(EXAMPLES))
         drawn.write.parquet(folder)
         staged = spark.read.schema(drawn.schema).parquet(files.literal(folder))
         volume = Volume(staged.count(), files.size_of(spark, folder))
@@ -158,12 +160,11 @@ def _reading(found: CsvFiles) -> Iterator[None]:
 
 
 def _records(
-    found: CsvFiles, dialect: Dialect, fraction: float, seed: int, as_array: bool = False
+    found: CsvFiles, dialect: Dialect, fraction: float, seed: int, as_one: bool = False
 ) -> tuple[DataFrame, Layouts]:
     """The ``file_path``, ``slots`` and fields by position of every record, and the layouts that the slots are from.
 
-    Where no field will be pruned, they are better taken ``as_array``, in the order of the layouts' names. That
-    keeps the rows narrow, so Spark does not generate code for a hundred columns at every step.
+    Where no field will be pruned, they are better ``packed`` ``as_one``, with the ``layout`` instead of its slots.
     """
     check_fraction(fraction)
     headers = found.headers()
@@ -179,20 +180,15 @@ def _records(
     sides = [(scan, F.rand(seed))]
     if (hidden := found.hidden_lines(records_only=True)) is not None:
         sides.append((layouts.split(hidden), F.xxhash64(F.lit(seed), FILE_PATH, BLOCK, PLACE) / 2.0**64 + 0.5))
-    values = [f"array({', '.join(layouts.fields)}) AS {_TEXTS}"] if as_array else layouts.fields
-    kept = [FILE_PATH, *values, *[_TICKET] * (fraction < 1)]
+    kept = [FILE_PATH, *([packed(layouts.fields)] if as_one else layouts.fields), *[_TICKET] * (fraction < 1)]
     records, *more = (side.withColumn(_TICKET, ticket).selectExpr(*kept) for side, ticket in sides)
     records = records.union(*more) if more else records
 
+    per_file = filled.select(FILE_PATH, layout_key(HEADER).alias(LAYOUT))
     # A slot takes four bytes, where the header that was measured has one at least.
-    per_file, growth = layouts.with_slots(filled.select(FILE_PATH, layout_key(HEADER).alias(LAYOUT))), 5
-    if not as_array:
-        return records.join(headers.as_lookup(per_file, growth), FILE_PATH), layouts
-    places = f"transform(sequence(0, {len(layouts.names) - 1}), name -> int(array_position({SLOTS}, name)) - 1)"
-    growth = 1 + 5 * len(layouts.names) * headers.count / headers.size_bytes
-    placed = records.join(headers.as_lookup(per_file.selectExpr(FILE_PATH, f"{places} AS places"), growth), FILE_PATH)
-    return placed.withColumn(_TEXTS, F.expr(f"transform(places, at -> get({_TEXTS}, at))")).drop("places"), layouts
+    per_file, growth = (per_file, 1) if as_one else (layouts.with_slots(per_file), 5)
+    return records.join(headers.as_lookup(per_file, growth), FILE_PATH), layouts
 
 
-def _drawn(records: DataFrame, fraction: float) -> DataFrame:
-    return records.where(F.col(_TICKET) < fraction) if fraction < 1 else records
+def _is_drawn(fraction: float) -> Column:
+    return F.col(_TICKET) < fraction if fraction < 1 else F.lit(True)

@@ -127,6 +127,10 @@ class Layouts:
         lookup = records.sparkSession.createDataFrame(table)
         return records.join(F.broadcast(lookup) if table.nbytes <= workspace.BROADCAST_LIMIT_BYTES else lookup, LAYOUT)
 
+    def positions(self) -> dict[int, list[int | None]]:
+        """Per layout key: where each of the :attr:`names` stands, or ``None`` if the layout lacks it."""
+        return {layout.key: [places.get(layout.key) for places in self._positions.values()] for layout in self.layouts}
+
     def text_of(self, name: str) -> str:
         """SQL for the field called ``name`` in records :meth:`with_slots`, or null where there is none."""
         places = self._positions.get(name, {})

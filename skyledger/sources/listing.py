@@ -69,9 +69,13 @@ def list_files(spark: SparkSession, root: str, only: Sequence[str] | None = None
 def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
     """For rows that Spark has read from under ``root``, the ``file_path`` that a listing gives their file."""
     scheme_and_host = r"^[^/]*(//[^/]*)?"
-    folder = re.sub(scheme_and_host, "", files.qualified(spark, root))
+    base = files.qualified(spark, root)
+    folder = re.sub(scheme_and_host, "", base)
     unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(unescaped, f"{scheme_and_host}(\\Q{folder}\\E/|.*/)", "")
+    decoded = F.regexp_replace(unescaped, f"{scheme_and_host}(\\Q{folder}\\E/|.*/)", "")
+    # This runs for every row, and most paths need neither the decoding nor the pattern.
+    is_plain = F.col(uri).startswith(f"{base}/") & ~F.col(uri).contains("%")
+    return F.when(is_plain, F.substr(uri, F.lit(len(base) + 2))).otherwise(decoded)
 
 
 def in_blocks(listed: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
